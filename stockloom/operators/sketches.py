@@ -1,0 +1,49 @@
+"""Weighted heavy hitters from mergeable Misra-Gries summaries (Agarwal et al., PODS 2012).
+
+Spark's own frequent-item sketches count rows; they cannot weigh an order line by its quantity.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockloom.runtime import materialize
+
+
+def heavy_hitters(weights: DataFrame, share: float) -> DataFrame:
+    """The keys that carry at least ``share`` of the total, from ``(integer key, positive weight)`` rows.
+
+    Returns ``key, estimate, total``. No such key is missed, no key below three quarters of the share
+    is reported, and an estimate falls short by at most a quarter of the share. Each task sends a
+    fixed number of counters into the shuffle, however many keys it saw.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie above 0 and at most at 1")
+    capacity = math.ceil(4 / share)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counters, total = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        for batch in batches:
+            added = batch["weight"].to_numpy()
+            total += int(added.sum())
+            keys, slots = np.unique(np.concatenate([keys, batch["key"].to_numpy()]), return_inverse=True)
+            amounts, counters = np.concatenate([counters, added]), np.zeros(len(keys), np.int64)
+            np.add.at(counters, slots, amounts)
+            if len(keys) > capacity:
+                counters -= np.partition(counters, -capacity - 1)[-capacity - 1]
+                keys, counters = keys[counters > 0], counters[counters > 0]
+        # The null key carries the task's exact total.
+        summary = {"key": [None, *keys.tolist()], "weight": [total, *counters.tolist()]}
+        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in summary.items()})
+
+    typed = weights.toDF("key", "weight").selectExpr("bigint(key) AS key", "bigint(weight) AS weight")
+    summaries = typed.dropna().mapInArrow(summarise, "key bigint, weight bigint")
+    merged = materialize(summaries.groupBy("key").agg(F.sum("weight").alias("estimate")))
+    total = merged.where("key IS NULL").select(F.max("estimate")).scalar()
+    return merged.withColumn("total", total).where(f"key IS NOT NULL AND estimate >= total * {0.75 * share}D")
