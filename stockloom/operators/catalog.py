@@ -189,13 +189,19 @@ def malformed_specs(products: DataFrame) -> DataFrame:
     return with_parsed_specs(on_sale).where("NOT well_formed").select("product_id", "sku", "raw_specs")
 
 
+def nested(children: DataFrame, parent: str, order: str, fields: str) -> DataFrame:
+    """One list of ``fields`` per parent, in ``order``. Only for lists that a result must hold in one row."""
+    in_order = f"sort_array(collect_list(struct({order}, struct({fields}) AS child))).child"
+    return children.groupBy(parent).agg(F.expr(in_order))
+
+
 def product_documents(catalog: Catalog, uuids: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """One nested row per sellable product with well-formed specs, optionally only for some uuids."""
     catalog = catalog.with_uuids(uuids)
     pictures = linked_images(catalog.links.where(F.col("entity_type") == PRODUCT), catalog.images)
-    gallery = _nested(pictures, "entity_id", _LINK_ORDER, "url, is_primary").toDF("id", "images")
+    gallery = nested(pictures, "entity_id", _LINK_ORDER, "url, is_primary").toDF("id", "images")
     variant_fields = "name, sku, stock_count, image_url, price, uuid"
-    variants = _nested(variants_with_image(catalog), "product_id", "name, id", variant_fields)
+    variants = nested(variants_with_image(catalog), "product_id", "name, id", variant_fields)
     return (
         with_parsed_specs(sellable(catalog.products))
         .where("well_formed")
@@ -236,12 +242,6 @@ def _primary_urls(catalog: Catalog, entity_type: str) -> DataFrame:
     return linked_images(links, catalog.images).groupBy("entity_id").agg(first)
 
 
-def _nested(children: DataFrame, parent: str, order: str, fields: str) -> DataFrame:
-    """One list of ``fields`` per parent, in ``order``."""
-    in_order = f"sort_array(collect_list(struct({order}, struct({fields}) AS child))).child"
-    return children.groupBy(parent).agg(F.expr(in_order))
-
-
 def _listing_places(products: DataFrame) -> DataFrame:
     """Each product's ``place`` in the listing. Only the sort key goes through the sort."""
     keys = products.select("id", "created_at")

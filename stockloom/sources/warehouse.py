@@ -7,9 +7,11 @@ dies earlier has changed nothing, and no job overwrites or removes a file. One j
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from functools import partial
 from typing import Any
 
@@ -33,16 +35,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.version = self._newest_version()
-        self._manifest = {"seed_dir": seed_dir and str(seed_dir), "tables": {}, "progress": {}}
-        if self.version:
-            self._manifest = json.loads(spark.read.text(self._manifest_path(self.version)).first()[0])
+        self.version = 0
+        self._manifest = _first_manifest(seed_dir and str(seed_dir))
+        self.refresh()
 
     @classmethod
     def trial(cls, spark: SparkSession, seed_dir: str | None = None) -> Warehouse:
         """A new warehouse in the shared scratch folder, to run a job without touching its input."""
         return cls(spark, scratch_folder(spark, "warehouse"), seed_dir)
 
+    def refresh(self) -> None:
+        """Move on to the newest version, which another job may have published."""
+        if (newest := self._newest_version()) > self.version:
+            self.version, self._manifest = newest, self._read_manifest(newest)
+
+    def as_of_version(self, version: int) -> Warehouse:
+        """The warehouse as it was after ``version`` publications, for reading."""
+        earlier = copy.copy(self)
+        earlier.version, earlier._manifest = version, self._read_manifest(version)
+        return earlier
+
     def has(self, name: str) -> bool:
         """Whether the table was published or seeded."""
         return bool(self.folders(name))
@@ -60,10 +72,13 @@ class Warehouse:
                 raise FileNotFoundError(self._manifest["seed_dir"])
         return []
 
-    def table(self, name: str) -> DataFrame:
-        """The table as last published. A declared table that was never written is empty."""
-        entry = self._manifest["tables"].get(name) or {"format": "parquet", "layout": STORED_TABLES[name].ddl}
-        return self.spark.read.load(self.folders(name), format=entry["format"], schema=entry["layout"])
+    def table(self, name: str, layout: str | None = None) -> DataFrame:
+        """The table as last published. One never written is empty, in its declared or the given layout."""
+        entry = self._manifest["tables"].get(name, {})
+        layout = entry.get("layout") or layout or STORED_TABLES[name].ddl
+        if folders := self.folders(name):
+            return self.spark.read.load(folders, format=entry.get("format", "parquet"), schema=layout)
+        return self.spark.createDataFrame([], layout).limit(0)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""
@@ -80,9 +95,10 @@ class Warehouse:
         progress: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
     ) -> None:
-        """Replace some tables and append to others, in one step. Appending copies no stored row."""
-        replace, append = replace or {}, append or {}
-        outputs = {**replace, **{name: self._like_stored(name, rows) for name, rows in append.items()}}
+        """Replace some tables and then append to some, in one step. Appending copies no stored row."""
+        outputs, extended = dict(replace or {}), set(append or {}) - set(replace or {})
+        for name, rows in (append or {}).items():
+            outputs[name] = self._like_stored(name, rows) if name in extended else outputs[name].unionByName(rows)
         attempt = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
         targets = {name: f"{self.root}/{name}/{attempt}" for name in outputs}
         writes = (partial(rows.write.save, targets[name], file_format) for name, rows in outputs.items())
@@ -90,8 +106,8 @@ class Warehouse:
         written = {
             name: {
                 "format": file_format,
-                "layout": rows.schema.simpleString(),
-                "folders": [*(self.folders(name) if name in append else []), targets[name]],
+                "layout": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
+                "folders": [*(self.folders(name) if name in extended else []), targets[name]],
             }
             for name, rows in outputs.items()
         }
@@ -117,6 +133,13 @@ class Warehouse:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
+    def _read_manifest(self, version: int) -> dict[str, Any]:
+        if not version:
+            return _first_manifest(self._manifest["seed_dir"])
+        file_system, path = hadoop_path(self.spark, self._manifest_path(version))
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def _newest_version(self) -> int:
         file_system, pattern = hadoop_path(self.spark, f"{self.root}/manifests/*.json")
         in_name_order = file_system.globStatus(pattern)
@@ -125,12 +148,13 @@ class Warehouse:
     def _commit(self, manifest: dict[str, Any]) -> None:
         file_system, draft = hadoop_path(self.spark, f"{self.root}/manifests/{uuid.uuid4().hex}.draft")
         _, final = hadoop_path(self.spark, self._manifest_path(self.version + 1))
-        stream = file_system.create(draft, False)
-        try:
+        with closing(file_system.create(draft, False)) as stream:
             stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentWrite(f"version {self.version + 1} of {self.root} exists already")
         self.version += 1
         self._manifest = manifest
+
+
+def _first_manifest(seed_dir: str | None) -> dict[str, Any]:
+    return {"seed_dir": seed_dir, "tables": {}, "progress": {}}
