@@ -2,7 +2,8 @@
 
 ``from_json`` is forgiving: it reads ``5`` as ``"5"``, takes a lone object for an array and ignores
 whatever follows the document. Here a document is well-formed only if it is exactly one JSON value
-in which every declared field is missing, null or of the declared JSON type.
+in which every declared field is missing, null or of the declared JSON type. A bare ``null`` passes
+for an array but not for an object.
 
 A shape is written like the document itself: a dict for an object, a one-element list for an array,
 and a Spark type name for a scalar. ``ANY`` accepts every value and yields it as a variant.
@@ -30,6 +31,8 @@ def decode_json(rows: DataFrame, source: str, shape: Shape, name: str) -> DataFr
     envelope = f"""concat('{{"members": {{"value": ', {source}, ', "', {seal}, '": null}}}}')"""
     layout = f"members map<string, {_raw_type(shape)}>, corrupt string"
     sealed = f"_parsed.corrupt IS NULL AND map_keys(_parsed.members) = array('value', {seal})"
+    if isinstance(shape, dict):
+        sealed += " AND _raw IS NOT NULL"
     # Behind a generator the parse happens once; as a plain column, each later filter would repeat it.
     return (
         rows.selectExpr("*", f"explode(array(from_json({envelope}, '{layout}', {_OPTIONS}))) AS _parsed")

@@ -1,7 +1,8 @@
 import pytest
 
 from stockloom.runtime import GROUP_LIMIT_SETTING
-from tests.support import local_session, sample_dir, settings
+from tests.odd_tables import odd_tables
+from tests.support import local_session, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -10,10 +11,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_data():
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session", params=["sample_data", "odd_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Treat every group above 20 rows as hot, so that small inputs take the paths meant for skew."""

@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from collections import Counter, defaultdict
+from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import chain, count
+from operator import itemgetter
 
 SPACES = "".join(
     letter
@@ -46,3 +50,164 @@ def first_come(requests, firsts=(), seconds=()) -> list:
             seconds.add(request[1])
             granted.append(request)
     return granted
+
+
+def cents(text: str) -> Decimal | None:
+    """A number rounded half away from zero, or None if no price column could hold it."""
+    exact = Decimal(text)
+    rounded = exact.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(exact) < 10**9 else exact
+    return rounded if 0 <= rounded < 10**8 else None
+
+
+def read_row(row: dict) -> dict:
+    a, b, c, d, _, f, g, *_, l = ((text or "").strip(SPACES) for text in (row["cells"] + [""] * 12)[:12])
+    fields, delta, price = {"sku": b, "parent_sku": a, "name": c}, d, f
+    if row["sheet"] == "products":
+        fields, delta, price = {"sku": a, "name": b, "ready_for_sale": c == "Y", "short_desc": d}, g, l
+    hexadecimal, decimal = re.match("[+-]?0[xX][0-9a-fA-F]+", delta), re.match("[+-]?[0-9]+", delta)
+    amount = re.match(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", price)
+    delta = int(hexadecimal[0], 16) if hexadecimal else int(decimal[0]) if decimal else 0
+    return row | fields | {"delta": delta, "price": cents(amount[0] if amount else "0")}
+
+
+class Inventory:
+    """The sync. Afterwards each of ``rows`` has its outcome, its stock before and after, and its patches."""
+
+    def __init__(self, feed, products, variants, sheets=("products", "variants")):
+        self.products = {product["sku"]: dict(product) for product in products}
+        self.variants = {variant["sku"]: dict(variant) for variant in variants}
+        sku_of = {product["id"]: product["sku"] for product in products}
+        for variant in self.variants.values():
+            variant["parent_sku"] = sku_of.get(variant["product_id"])
+        untouched = {"outcome": "blank", "stock_before": None, "stock_after": None}
+        known = (row for row in feed if row["sheet"] in ("products", "variants"))
+        self.rows = [read_row(row) | untouched | {"patches": {}} for row in sorted(known, key=itemgetter("row_no"))]
+        self.created = []
+        for run_at in sorted({row["run_at"] for row in feed}):
+            named = [row for row in self.rows if row["run_at"] == run_at and row["sku"]]
+            listed = [row for row in named if row["sheet"] == "products"]
+            if "products" in sheets:
+                self._products(listed, {row.get("parent_sku") for row in self.rows if row["run_at"] == run_at})
+            if "variants" in sheets:
+                self._variants([row for row in named if row["sheet"] == "variants"], listed, run_at)
+
+    def _products(self, rows, parents):
+        counted = {row["sku"]: row for row in rows}
+        for row, slug in zip(counted.values(), unique_slugs([row["name"] for row in counted.values()])):
+            row.update(slug=slug, delta=0 if row["sku"] in parents else row["delta"])
+        for row, merged in self._merge(self.products, rows, ("name", "ready_for_sale", "short_desc", "price", "slug")):
+            row["patches"] = {"G": "0", "H": str(merged["stock_after"])}
+        self.created += [row for row in counted.values() if row["outcome"] == "inserted"]
+
+    def _variants(self, rows, product_rows, run_at):
+        for row in rows:
+            if parent := self.products.get(row["parent_sku"]):
+                row.update(product_id=parent.get("id"), price=parent["price"] if row["price"] == 0 else row["price"])
+            else:
+                row["outcome"] = "orphan"
+        totals = Counter()
+        for row, merged in self._merge(self.variants, rows, ("name", "price", "parent_sku", "product_id")):
+            row["patches"] = {"D": "0", "E": str(merged["stock_after"]), "F": f"{merged['price'].normalize():f}"}
+            if row is merged:
+                totals[row["parent_sku"]] += row["stock_after"]
+        totals = {sku: total for sku, total in totals.items() if total < 2**31}
+        for sku, total in totals.items():
+            self.products[sku].update(stock_count=total, updated_at=run_at)
+        for row in product_rows:
+            if row["sku"] in totals:
+                row["patches"]["H"] = str(totals[row["sku"]])
+
+    @staticmethod
+    def _merge(table, rows, fields):
+        placed = [row for row in rows if row["outcome"] != "orphan"]
+        counted = {row["sku"]: row for row in placed}
+        for row in placed:
+            before = table.get(row["sku"], {}).get("stock_count", 0)
+            if row is not counted[row["sku"]]:
+                row["outcome"] = "superseded"
+            elif len(row["sku"]) > 100 or len(row["name"]) > 255:
+                row["outcome"] = "too_long"
+            elif row["price"] is None:
+                row["outcome"] = "bad_price"
+            elif not 0 <= before + row["delta"] < 2**31:
+                row["outcome"] = "bad_stock"
+            else:
+                outcome = "updated" if row["sku"] in table else "inserted"
+                row.update(outcome=outcome, stock_before=before, stock_after=before + row["delta"])
+                values = {field: row[field] for field in ("sku", *fields)}
+                table.setdefault(row["sku"], {}).update(values, stock_count=row["stock_after"], updated_at=row["run_at"])
+        merged = {sku: row for sku, row in counted.items() if row["stock_after"] is not None}
+        return [(row, merged[row["sku"]]) for row in rows if row["sku"] in merged]
+
+
+DAY = timedelta(hours=24)
+ASKED = ("sku", "name", "category", "price", "stock", "description")
+STEPS = (*ASKED, "specs", "images", "confirm")
+
+
+def events_by_user(updates) -> dict[int, list[dict]]:
+    """Each user's distinct workflow events, in the order of sending."""
+    by_user = defaultdict(list)
+    for update in sorted({row["update_id"]: row for row in updates}.values(), key=itemgetter("sent_at", "update_id")):
+        event = None
+        if update["kind"] == "message":
+            event = "next" if update["reply_to_user_id"] == update["bot_id"] else {"add": "start"}.get(update["command"])
+        elif update["kind"] == "callback":
+            event = update["button"] if update["button"] in "skip done confirm reject cancel restart pause resume".split() else None
+        if event and update["user_id"] is not None:
+            by_user[update["user_id"]].append(update | {"event": event})
+    return by_user
+
+
+class Draft:
+    def __init__(self, state="init", **content):
+        self.state, self.before_pause, self.events, self.met = state, None, [], []
+        self.content = dict.fromkeys(ASKED) | {"specs": [], "file_ids": []} | content
+
+    def is_over_at(self, event) -> bool:
+        expired = self.events and event["sent_at"] - self.events[-1]["sent_at"] >= DAY
+        return expired or self.state in ("completed", "cancelled")
+
+    def take(self, event) -> None:
+        self.events.append(event)
+        self.met.append(self.state)
+        text, pattern = event["text"], {"price": r"[+-]?[0-9]+(\.[0-9]+)?", "stock": "[+-]?[0-9]+"}
+        match event["event"], self.state:
+            case "start", "init":
+                self.state = "sku"
+            case "next", "specs" if text:
+                self.content["specs"].append(text)
+            case "next", "images" if event["file_id"] is not None and len(self.content["file_ids"]) < 5:
+                self.content["file_ids"].append(event["file_id"])
+            case "next", field if field in ASKED and re.fullmatch(pattern.get(field, "(?s).+"), text or ""):
+                self.content[field], self.state = text, STEPS[STEPS.index(field) + 1]
+            case ("skip", "description") | ("skip" | "done", "specs" | "images"):
+                self.state = STEPS[STEPS.index(self.state) + 1]
+            case "confirm", "confirm":
+                self.state = "completed"
+            case ("reject", "confirm") | ("cancel", _):
+                self.state = "cancelled"
+            case "restart", _:
+                self.state, self.content = "sku", Draft().content
+            case "pause", state if state != "paused":
+                self.state, self.before_pause = "paused", state
+            case "resume", "paused":
+                self.state = self.before_pause
+
+
+def drafts_of(events) -> list[Draft]:
+    drafts = []
+    for event in events:
+        if not drafts or drafts[-1].is_over_at(event):
+            drafts.append(Draft())
+        drafts[-1].take(event)
+    return drafts
+
+
+def draft_rows(updates) -> list[dict]:
+    return [
+        {"user_id": user, "draft_no": number, "state": draft.state, **draft.content}
+        | {"first_at": draft.events[0]["sent_at"], "last_at": draft.events[-1]["sent_at"]}
+        for user, events in events_by_user(updates).items()
+        for number, draft in enumerate(drafts_of(events), 1)
+    ]

@@ -49,25 +49,23 @@ def at(**offset) -> datetime:
 
 def frame(spark: SparkSession, layout: str, rows) -> DataFrame:
     """A DataFrame from dicts, in which omitted columns are null, or from tuples."""
-    schema = StructType.fromDDL(layout)
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow(layout, rows), StructType.fromDDL(layout))
 
 
 def table(spark: SparkSession, name: str, rows=()) -> DataFrame:
     """Rows of a known table, with a neutral value in every required column that they omit."""
-    fields = STORED_TABLES[name].fields if name in STORED_TABLES else ()
-    fillers = {field.name: _FILLERS.get(field.type, Decimal(0)) for field in fields if field.required}
-    return frame(spark, LAYOUTS[name], [fillers | row if isinstance(row, dict) else row for row in rows])
+    return frame(spark, LAYOUTS[name], _filled(name, rows))
+
 
+def write_rows(path: Path, name: str, rows) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(LAYOUTS[name], _filled(name, rows)), path)
 
-def write_tables(spark: SparkSession, folder: Path, **tables) -> str:
+
+def write_tables(folder: Path, **tables) -> str:
     """A data folder with the given rows. The other tables are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, layout in LAYOUTS.items():
-        empty = to_arrow_schema(StructType.fromDDL(layout)).empty_table()
-        rows = table(spark, name, tables[name]).toArrow() if name in tables else empty
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in LAYOUTS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
@@ -85,6 +83,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def only(rows, *columns: str) -> list[dict]:
+    return [{column: row.get(column) for column in columns} for row in rows]
+
+
 def sql_records(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
@@ -125,6 +127,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow(layout: str, rows) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(layout))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def _filled(name: str, rows) -> list:
+    fields = STORED_TABLES[name].fields if name in STORED_TABLES else ()
+    fillers = {field.name: _FILLERS.get(field.type, Decimal(0)) for field in fields if field.required}
+    return [fillers | row if isinstance(row, dict) else row for row in rows]
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(sorted((key, _frozen(member)) for key, member in value.items()))

@@ -80,7 +80,7 @@ def test_a_hot_name_among_its_numbered_versions(spark, small_tasks):
     assert assign(spark, [names]) == [sequential.unique_slugs(names)]
 
 
-def test_sample_catalog(spark, data_dir):
+def test_whole_catalog(spark, data_dir):
     products = sorted(stored(data_dir, "products"), key=lambda product: product["id"])
     names = [product["name"] for product in products]
     ids = [product["id"] for product in products]
