@@ -6,7 +6,7 @@ in which every declared field is missing, null or of the declared JSON type. A b
 for an array but not for an object.
 
 A shape is written like the document itself: a dict for an object, a one-element list for an array,
-and a Spark type name for a scalar. ``ANY`` accepts every value and yields it as a variant.
+and ``TEXT``, ``INTEGER`` or ``ANY`` for a value. ``ANY`` accepts everything and yields a variant.
 """
 
 from __future__ import annotations
@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 Shape = dict | list | str
 
+TEXT = "string"
+INTEGER = "bigint"
 ANY = "variant"
 
 _OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt'
 )"""
 
+# A line that could be a number, boolean, object or array that was read as text.
+_MAYBE_NOT_TEXT = r"(?m)^([\[{]|(true|false|[-+.0-9eE]+)$)"
+
 
 def decode_json(rows: DataFrame, source: str, shape: Shape, name: str) -> DataFrame:
     """Add ``well_formed`` and the column ``name``: the decoded ``source``, null unless well-formed."""
@@ -29,17 +34,24 @@ def decode_json(rows: DataFrame, source: str, shape: Shape, name: str) -> DataFr
     # parser arrive at that key next.
     seal = f"string(xxhash64({source}))"
     envelope = f"""concat('{{"members": {{"value": ', {source}, ', "', {seal}, '": null}}}}')"""
-    layout = f"members map<string, {_raw_type(shape)}>, corrupt string"
-    sealed = f"_parsed.corrupt IS NULL AND map_keys(_parsed.members) = array('value', {seal})"
+
+    def parsed(text_type: str) -> str:
+        layout = f"members map<string, {_spark_type(shape, text_type)}>, corrupt string"
+        return f"array(from_json({envelope}, '{layout}', {_OPTIONS}))"
+
+    value = "document.members['value']"
+    checks = ["document.corrupt IS NULL", f"map_keys(document.members) = array('value', {seal})"]
     if isinstance(shape, dict):
-        sealed += " AND _raw IS NOT NULL"
-    # Behind a generator the parse happens once; as a plain column, each later filter would repeat it.
-    return (
-        rows.selectExpr("*", f"explode(array(from_json({envelope}, '{layout}', {_OPTIONS}))) AS _parsed")
-        .selectExpr("*", "_parsed.members['value'] AS _raw")
-        .selectExpr("*", f"coalesce({sealed} AND {_conforms('_raw', shape)}, false) AS well_formed")
-        .selectExpr("* EXCEPT (_parsed, _raw)", f"if(well_formed, {_typed('_raw', shape)}, NULL) AS {name}")
+        checks.append(f"{value} IS NOT NULL")
+    # Variants remember their JSON type but are slow, so only documents in doubt are parsed again.
+    checks.append(
+        f"({_texts(value, shape)} NOT RLIKE r'{_MAYBE_NOT_TEXT}'"
+        f" OR forall({parsed(ANY)}, document -> document.corrupt IS NULL AND {_are_texts(value, shape)}))"
     )
+    # Behind a generator the parse happens once; as a plain column, each later filter would repeat it.
+    verdict = f"struct(coalesce({' AND '.join(checks)}, false), {value})"
+    decoded = rows.selectExpr("*", f"inline(transform({parsed(TEXT)}, document -> {verdict})) AS (well_formed, {name})")
+    return decoded.withColumn(name, F.expr(f"if(well_formed, {name}, NULL)"))
 
 
 def string_at(variant: str, path: str = "$") -> Column:
@@ -48,38 +60,43 @@ def string_at(variant: str, path: str = "$") -> Column:
     return F.expr(f"if(schema_of_variant({member}) = 'STRING', CAST({member} AS string), NULL)")
 
 
+def number_at(variant: str, data_type: str) -> Column:
+    """A JSON number as ``data_type``: 0 if it is missing or null, and null if it is no number or too large."""
+    return F.expr(
+        f"""CASE WHEN coalesce(schema_of_variant({variant}), 'VOID') = 'VOID' THEN CAST(0 AS {data_type})
+        WHEN schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN try_cast({variant} AS {data_type})
+        END"""
+    )
+
+
 def texts_at(variant: str) -> Column:
     """The elements of a JSON array as text; an empty list for any other kind of value."""
     return F.expr(f"coalesce(try_variant_get({variant}, '$', 'array<string>'), array())")
 
 
-def _raw_type(shape: Shape) -> str:
-    """The shape with variants for scalars, which remember the JSON type that they were written in."""
+def _spark_type(shape: Shape, text_type: str) -> str:
     if isinstance(shape, dict):
-        return f"struct<{', '.join(f'`{key}`: {_raw_type(member)}' for key, member in shape.items())}>"
+        members = (f"`{key}`: {_spark_type(member, text_type)}" for key, member in shape.items())
+        return f"struct<{', '.join(members)}>"
     if isinstance(shape, list):
-        return f"array<{_raw_type(shape[0])}>"
-    return "variant"
+        return f"array<{_spark_type(shape[0], text_type)}>"
+    return text_type if shape == TEXT else shape
 
 
-def _conforms(raw: str, shape: Shape) -> str:
+def _texts(value: str, shape: Shape) -> str:
+    """All of a value's texts, one per line."""
     if isinstance(shape, dict):
-        return " AND ".join(_conforms(f"{raw}.`{key}`", member) for key, member in shape.items())
+        members = (_texts(f"{value}.`{key}`", member) for key, member in shape.items())
+        return f"concat_ws(chr(10), {', '.join(members)})"
     if isinstance(shape, list):
-        return f"coalesce(forall({raw}, item -> {_conforms('item', shape[0])}), true)"
-    if shape == ANY:
-        return "true"
-    kind = f"coalesce(schema_of_variant({raw}), 'VOID')"
-    if shape.startswith("decimal"):
-        fits = f"try_cast({raw} AS {shape}) IS NOT NULL"
-        return f"({kind} = 'VOID' OR {kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' AND {fits})"
-    return f"{kind} IN ('VOID', '{shape.upper()}')"
+        return f"concat_ws(chr(10), transform({value}, item -> {_texts('item', shape[0])}))"
+    return value if shape == TEXT else "''"
 
 
-def _typed(raw: str, shape: Shape) -> str:
+def _are_texts(value: str, shape: Shape) -> str:
+    """Whether each of a value's texts, read as a variant, is a JSON string or absent."""
     if isinstance(shape, dict):
-        members = (f"'{key}', {_typed(f'{raw}.`{key}`', member)}" for key, member in shape.items())
-        return f"named_struct({', '.join(members)})"
+        return " AND ".join(_are_texts(f"{value}.`{key}`", member) for key, member in shape.items())
     if isinstance(shape, list):
-        return f"transform({raw}, item -> {_typed('item', shape[0])})"
-    return f"try_cast({raw} AS {shape})"
+        return f"coalesce(forall({value}, item -> {_are_texts('item', shape[0])}), true)"
+    return f"coalesce(schema_of_variant({value}), 'VOID') IN ('VOID', 'STRING')" if shape == TEXT else "true"

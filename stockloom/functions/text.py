@@ -12,6 +12,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
+_WHITE_SPACE_CLASS = r"\t-\r\p{Z}\x{FEFF}"
 
 # The characters that a Unicode slug drops because they break URLs.
 URL_BREAKING = r"""[<>"'`%{}|\\^\[\]\x00-\x1f\x7f-\x9f]"""
@@ -37,7 +38,7 @@ def buyer_key(email: Column | str) -> Column:
 
 def unicode_slug(name: Column | str) -> Column:
     """A URL segment that keeps case, Chinese and emoji: ``Dog / 貓 100%`` gives ``Dog-貓-100``."""
-    return _hyphenate(name, separators=f"[/{WHITE_SPACE}]+", dropped=URL_BREAKING)
+    return _hyphenate(name, separators=f"[/{_WHITE_SPACE_CLASS}]+", dropped=URL_BREAKING)
 
 
 def ascii_slug(name: Column | str) -> Column:
@@ -47,7 +48,7 @@ def ascii_slug(name: Column | str) -> Column:
         ascii_uppercase + "".join(_LOWERS_INTO_ASCII),
         ascii_lowercase + "".join(_LOWERS_INTO_ASCII.values()),
     )
-    return _hyphenate(lowered, separators=f"[{WHITE_SPACE}]+", dropped="[^a-z0-9_-]+")
+    return _hyphenate(lowered, separators=f"[{_WHITE_SPACE_CLASS}]+", dropped="[^a-z0-9_-]+")
 
 
 def _hyphenate(text: Column | str, separators: str, dropped: str) -> Column:

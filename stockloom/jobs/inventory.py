@@ -1,7 +1,7 @@
 """The half-hourly inventory job.
 
 Stock deltas add up, so applying a run twice would corrupt the stock. Each run is therefore published
-in one step together with its row in ``sync_runs``, and runs found there are skipped.
+in one step together with its rows in ``sync_runs``, and the sheets found there are skipped.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from stockloom.functions.instants import from_micros
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
-from stockloom.operators.joins import matching, union_all
-from stockloom.operators.keys import highest_id
-from stockloom.operators.merge import update_rows
-from stockloom.runtime import materialize, scratch_scope
+from stockloom.operators.joins import matching
+from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH
+from stockloom.runtime import concurrently, in_background, materialize, scratch_scope
+from stockloom.schema import PRODUCT_VARIANTS, PRODUCTS, Table
 from stockloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,9 @@ QUARANTINE = "sync_quarantine"
 PATCHES = "sync_cell_patches"
 SHEET_REVISIONS = "sync_sheets"
 
+# A backlog is judged a day at a time, which bounds the fold over each SKU's runs.
+RUNS_PER_PASS = 48
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -48,20 +52,25 @@ class SyncOptions:
             raise ValueError(f"sheets must be among {SHEETS}")
 
 
-def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions = SyncOptions()) -> list[datetime]:
+FULL_SYNC = SyncOptions()
+
+
+def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions = FULL_SYNC) -> list[datetime]:
     """Apply every run of ``feed`` that the warehouse has not seen, oldest first, and return their times."""
-    pending = _pending_sheets(warehouse, feed, options.sheets)
-    with scratch_scope(warehouse.spark):
-        listed = None
-        if product_runs := [run_at for run_at, sheets in pending.items() if PRODUCT_SHEET in sheets]:
-            # Slugs depend on the feed alone, so one pass serves all runs.
-            listed = materialize(inventory.listed_products(feed.where(F.col("run_at").isin(product_runs))))
-            listed = materialize(inventory.with_slugs(listed, options.slug_batch_size))
-        for run_at, sheets in pending.items():
+    finished, applied = _finished_sheets(warehouse), []
+    per_pass = 1 if options.roll_up_all_variants else RUNS_PER_PASS
+    for done, alike in groupby(inventory.run_times(feed), key=lambda run_at: finished.get(run_at, set())):
+        sheets = tuple(sheet for sheet in options.sheets if sheet not in done)
+        runs, source = list(alike) if sheets else [], feed
+        if PRODUCT_SHEET in done:
+            # An earlier job reset the product deltas, so the roll-up goes into the sheet that it wrote.
+            reset = written_sheets(warehouse).where(F.col("sheet") == PRODUCT_SHEET)
+            source = feed.where(F.col("sheet") == VARIANT_SHEET).unionByName(reset)
+        for start in range(0, len(runs), per_pass):
             with scratch_scope(warehouse.spark):
-                _apply_run(warehouse, run_at, sheets, feed, listed, options)
-            log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
-    return list(pending)
+                _apply_runs(warehouse, source, runs[start : start + per_pass], sheets, options)
+        applied += runs
+    return applied
 
 
 def written_sheets(warehouse: Warehouse) -> DataFrame:
@@ -71,67 +80,64 @@ def written_sheets(warehouse: Warehouse) -> DataFrame:
     return matching(revisions, newest).drop("revision")
 
 
-def _pending_sheets(warehouse: Warehouse, feed: DataFrame, sheets: tuple[str, ...]) -> dict[datetime, tuple[str, ...]]:
-    finished = _finished_sheets(warehouse)
-    pending = {
-        run_at: tuple(sheet for sheet in sheets if (run_at, sheet) not in finished)
-        for run_at in inventory.run_times(feed)
-    }
-    return {run_at: remaining for run_at, remaining in pending.items() if remaining}
-
-
-def _finished_sheets(warehouse: Warehouse) -> set[tuple[datetime, str]]:
+def _finished_sheets(warehouse: Warehouse) -> dict[datetime, set[str]]:
     if not warehouse.has(RUNS):
-        return set()
-    finished = warehouse.table(RUNS).select(F.unix_micros("run_at"), "sheet").collect()
-    return {(from_micros(run), sheet) for run, sheet in finished}
+        return {}
+    per_run = warehouse.table(RUNS).groupBy(F.unix_micros("run_at")).agg(F.collect_set("sheet"))
+    return {from_micros(run): set(sheets) for run, sheets in per_run.collect()}
 
 
-def _apply_run(
+def _apply_runs(
+    warehouse: Warehouse, feed: DataFrame, runs: list[datetime], sheets: tuple[str, ...], options: SyncOptions
+) -> None:
+    """Work out all changes of the runs at once, then publish the runs one by one."""
+    spark, feed = warehouse.spark, feed.where(F.col("run_at").isin(runs))
+    with_products, with_variants = (F.lit(sheet in sheets) for sheet in SHEETS)
+    products, variants = warehouse.table(PRODUCTS.name), warehouse.table(PRODUCT_VARIANTS.name).where(with_variants)
+    listed = materialize(inventory.listed_products(feed).where(with_products))
+
+    with in_background(spark, lambda: materialize(inventory.run_slugs(listed, options.slug_batch_size))) as slugs:
+        variant_rows = feeds.variant_rows(feed).where(with_variants)
+        verdicts = inventory.judge(listed, variant_rows, products, variants, options.roll_up_all_variants)
+        ledger, product_keys, variant_keys = concurrently(
+            spark,
+            lambda: materialize(inventory.ledger(feed, verdicts)),
+            lambda: inventory.new_keys(verdicts.products, products, PRODUCT_ID_LENGTH, variants.select("product_id")),
+            lambda: inventory.new_keys(verdicts.variants, variants, VARIANT_ID_LENGTH),
+        )
+        changes = {}
+        if VARIANT_SHEET in sheets:
+            parents = products.select(*product_keys.columns).unionByName(product_keys)
+            changes[PRODUCT_VARIANTS] = materialize(inventory.variant_changes(verdicts.variants, parents, variant_keys))
+        changes[PRODUCTS] = materialize(inventory.product_changes(verdicts.products, slugs.result(), product_keys))
+
+    for run_at in runs:
+        _publish_run(warehouse, run_at, sheets, changes, ledger)
+        log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
+
+
+def _publish_run(
     warehouse: Warehouse,
     run_at: datetime,
     sheets: tuple[str, ...],
-    feed: DataFrame,
-    listed: DataFrame | None,
-    options: SyncOptions,
+    changes: dict[Table, DataFrame],
+    ledger: DataFrame,
 ) -> None:
-    in_run = F.col("run_at") == run_at
-    feed = feed.where(in_run)
-    products, stored_variants = warehouse.tables("products", "product_variants")
-    tables, ledgers, totals = {}, [], None
-
-    if PRODUCT_SHEET in sheets:
-        judged_products = materialize(inventory.verdicts(listed.where(in_run), products))
-        referring = [stored_variants.select("product_id")] if VARIANT_SHEET in options.sheets else []
-        products = inventory.merge_products(products, judged_products, highest_id(products.select("id"), *referring))
-
-    if VARIANT_SHEET in sheets:
-        rows = materialize(feeds.resolve_parents(feeds.variant_rows(feed), products))
-        judged = materialize(inventory.verdicts(inventory.listed_variants(rows), stored_variants))
-        variants = inventory.merge_variants(stored_variants, judged, highest_id(stored_variants.select("id")))
-        if options.roll_up_all_variants:
-            totals = materialize(inventory.catalog_totals(judged, stored_variants, variants, products))
-        else:
-            totals = inventory.run_totals(judged)
-        products = update_rows(products, totals.withColumn("updated_at", F.lit(run_at)), "sku")
-        tables["product_variants"] = variants
-        ledgers.append(inventory.variant_ledger(rows, judged))
-
-    if PRODUCT_SHEET in sheets:
-        ledgers.append(inventory.product_ledger(feed, judged_products, totals))
-    ledger = patched = materialize(union_all(ledgers))
-    if PRODUCT_SHEET not in sheets:
-        # If an earlier job reset the product deltas, the roll-up goes into the sheet that it wrote.
-        latest = written_sheets(warehouse) if (run_at, PRODUCT_SHEET) in _finished_sheets(warehouse) else feed
-        patched = ledger.unionByName(inventory.rollup_patches(latest.where(in_run), totals), allowMissingColumns=True)
-
+    in_run, revision = F.col("run_at") == run_at, F.lit(warehouse.version + 1)
+    # The product sheet is patched by a roll-up even when it is not itself applied.
+    patched = ledger.where(in_run)
+    applied = patched.where(F.col("sheet").isin(*sheets))
+    run = warehouse.spark.range(1, numPartitions=1).withColumn("run_at", F.lit(run_at))
     warehouse.publish(
-        replace={"products": products, **tables},
+        replace={
+            table.name: inventory.apply_changes(warehouse.table(table.name), table, rows.where(in_run))
+            for table, rows in changes.items()
+        },
         append={
-            RUNS: inventory.run_counts(ledger, feed, sheets),
-            CHANGE_LOG: inventory.change_log(ledger),
-            QUARANTINE: ledger.where(inventory.QUARANTINED).selectExpr(*ROW_KEY, "outcome AS reason", "cells"),
-            PATCHES: inventory.cell_patches(patched).withColumn("revision", F.lit(warehouse.version + 1)),
-            SHEET_REVISIONS: feeds.patched_rows(patched).withColumn("revision", F.lit(warehouse.version + 1)),
+            RUNS: inventory.run_counts(applied, run, sheets),
+            CHANGE_LOG: inventory.change_log(applied),
+            QUARANTINE: applied.where(inventory.QUARANTINED).selectExpr(*ROW_KEY, "outcome AS reason", "cells"),
+            PATCHES: inventory.cell_patches(patched).withColumn("revision", revision),
+            SHEET_REVISIONS: feeds.patched_rows(patched).withColumn("revision", revision),
         },
     )

@@ -94,7 +94,7 @@ def ingest_media(
         objects = without(objects, appended[DELETED_OBJECTS].select("object_key"))
         replaced = media.purge_owners(stored, owned).as_tables() | {OBJECTS: objects}
 
-    wanted = owned if clean_first else without(owned, stored.images.select("url"))
+    wanted = owned if clean_first else without(owned, stored.images.select("url").distinct())
     attempts = store.put(source.with_content(wanted.select("path", "object_key")))
     written = attempts.where("error IS NULL").select("object_key")
     added = media.new_image_rows(owned.join(written, "object_key"), stored, as_of)
@@ -131,7 +131,7 @@ def _register_in_replica(replica: Warehouse, uploads: DataFrame, cleaned: DataFr
     stored = ImageRows(*replica.tables("images", "image_entities"))
     wanted, replaced = uploads.where("entity_id IS NOT NULL"), {}
     if cleaned is None:
-        wanted = without(wanted, stored.images.select("url"))
+        wanted = without(wanted, stored.images.select("url").distinct())
     else:
         owners = media.replica_owners(cleaned, *replica.tables("products", "product_variants"))
         replaced = media.purge_owners(stored, owners).as_tables()

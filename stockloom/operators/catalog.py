@@ -8,10 +8,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.json_shapes import decode_json
+from stockloom.functions.json_shapes import TEXT, decode_json
 from stockloom.operators.joins import lookup, matching
 from stockloom.operators.ordering import hot_groups, number_rows, ordered_groups
 from stockloom.runtime import materialize
@@ -20,7 +21,7 @@ from stockloom.schema import PRODUCT, VARIANT
 PAGE_SIZE = 15
 MAX_PAGE_SIZE = 100
 
-# Pages that end within this many rows are found by a top-k scan; deeper ones by numbering all rows.
+# Pages that start within this many rows are found by a top-k scan; deeper ones by numbering all rows.
 _SHALLOW_ROWS = 1000
 
 CATALOG_TABLES = ("products", "product_variants", "image_entities", "images")
@@ -38,7 +39,7 @@ CARD_COLUMNS = (
     "primary_image_url",
     "has_variant",
 )
-SPECS_SHAPE = [{"spec_name": "string", "spec_value": "string"}]
+SPECS_SHAPE = [{"spec_name": TEXT, "spec_value": TEXT}]
 
 # Links are shown by their stored order, those without one last, and then by id.
 _LINK_ORDER = "sort_order IS NULL AS unordered, sort_order, link_id"
@@ -72,7 +73,7 @@ class Catalog:
 def find_by_key(table: DataFrame, column: str, values: Iterable | DataFrame) -> DataFrame:
     """The rows whose ``column`` is among ``values``: a short list, or a one-column table of any size."""
     if isinstance(values, DataFrame):
-        return matching(table, values.toDF(column))
+        return matching(table, values.toDF(column).distinct())
     return table.where(F.col(column).isin(list(values)))
 
 
@@ -129,6 +130,24 @@ def product_cards(catalog: Catalog) -> DataFrame:
     )
 
 
+def leading_cards(catalog: Catalog, ranking: DataFrame, count: int, first_place: int = 1) -> DataFrame:
+    """The cards of the first products in a sorted ``ranking`` of ids, with its columns and their ``place``.
+
+    At most a page of ids is fetched. As filters they reach the scans of the other tables.
+    """
+    _check_page(1, count)
+    leaders = ranking.limit(count).toArrow()
+    ids, places = leaders["id"].to_pylist(), pa.array(range(first_place, first_place + len(leaders)), pa.int64())
+    placed = ranking.sparkSession.createDataFrame(leaders.append_column("place", places))
+    narrowed = Catalog(
+        find_by_key(catalog.products, "id", ids).join(placed, "id"),
+        find_by_key(catalog.variants, "product_id", ids),
+        materialize(find_by_key(catalog.links, "entity_id", ids)),
+        catalog.images,
+    )
+    return product_cards(narrowed).orderBy("place").limit(count)
+
+
 def listing_pages(catalog: Catalog, per_page: int = PAGE_SIZE) -> DataFrame:
     """The card of every sellable product with its ``page`` and ``position``, newest first."""
     _check_page(1, per_page)
@@ -140,13 +159,12 @@ def listing_pages(catalog: Catalog, per_page: int = PAGE_SIZE) -> DataFrame:
 def listing_page(catalog: Catalog, page: int = 1, per_page: int = PAGE_SIZE) -> DataFrame:
     """One page of ``listing_pages``, in display order. Only that page's cards are built."""
     _check_page(page, per_page)
-    on_sale, last = sellable(catalog.products), page * per_page
-    candidates = on_sale.select("id", "created_at")
-    if last <= _SHALLOW_ROWS:
-        candidates = candidates.orderBy(F.desc("created_at"), "id").limit(last)
-    places = _listing_places(candidates).where(F.col("place").between(last - per_page + 1, last))
-    cards = product_cards(catalog.narrowed_to(on_sale.join(materialize(places), "id")))
-    return _paged(cards, per_page).orderBy("position")
+    on_sale, skipped = sellable(catalog.products), (page - 1) * per_page
+    if skipped < _SHALLOW_ROWS:
+        shown = on_sale.select("id", "created_at").orderBy(F.desc("created_at"), "id").offset(skipped)
+    else:
+        shown = _listing_places(on_sale).where(F.col("place") > skipped).orderBy("place")
+    return _paged(leading_cards(catalog, shown.select("id"), per_page, first_place=skipped + 1), per_page)
 
 
 def variants_with_image(catalog: Catalog) -> DataFrame:

@@ -1,13 +1,21 @@
-"""The inventory sync: judging a run's sheet rows and merging them into products and variants.
+"""The inventory sync: judging the sheet rows of some runs and merging them into products and variants.
 
-A run is decided on narrow columns first, giving one *verdict* per SKU. The merged tables, the roll-up
-and the *ledger*, which tells every sheet row what became of it, all follow from the verdicts.
-Runs must be taken one after another, because a row is rejected if it overdraws the stock that the
-earlier runs left.
+Runs depend on each other, because a row is rejected if it overdraws the stock that earlier runs
+left. Still, they need no pass each, since the dependencies point one way:
+
+1. An unknown product has no stock, so the run that creates it is known from its own rows.
+2. That tells which variant rows have a parent, so each variant's stock can be folded over the runs.
+3. That gives the roll-ups, so each product's stock and price can be folded over the runs.
+4. That gives the prices that variants inherit.
+
+The result is one *verdict* per run and SKU. The merged tables follow from the verdicts, and so does the
+*ledger*, which tells every sheet row what became of it. A fold sees one row per run, however often
+a sheet repeats the SKU.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,28 +25,40 @@ from stockloom.functions.instants import from_micros
 from stockloom.functions.numbers import plain_decimal
 from stockloom.operators import feeds
 from stockloom.operators.feeds import PRODUCT_LETTERS, ROW_KEY, ROW_RULES, SHEETS, VARIANT_LETTERS
-from stockloom.operators.joins import lookup, matching, union_all
-from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, assign_ids, assign_public_ids
+from stockloom.operators.joins import lookup
+from stockloom.operators.keys import PRODUCT_ID_LENGTH, assign_ids, assign_public_ids, highest_id
 from stockloom.operators.merge import update_rows, with_defaults
 from stockloom.operators.ordering import ordered_groups, top_per_group
 from stockloom.operators.slugs import unique_slugs
 from stockloom.runtime import materialize
-from stockloom.schema import PRICE, PRODUCT_VARIANTS, PRODUCTS, Table
+from stockloom.schema import PRICE, PRODUCTS, Table
 
 MERGED = "outcome IN ('inserted', 'updated')"
 QUARANTINED = "outcome NOT IN ('inserted', 'updated', 'superseded')"
 
-# The columns that a merged row overwrites, besides the stock and the audit time.
-_PRODUCT_FIELDS = ("name", "ready_for_sale", "short_desc", "price", "slug")
-_VARIANT_FIELDS = ("product_id", "name", "price")
+_RUN_AND_SKU = ["sku", "run_at"]
+_INSERTED = "outcome <=> 'inserted'"
 
-_OUTCOME = """CASE
+# What is wrong with a row whatever the stock is.
+_FAULT = """CASE
     WHEN {sku_length} OR {name_length} THEN 'too_long'
     WHEN {price_negative} OR {price_overflow} THEN 'bad_price'
-    WHEN {stock_negative} OR {stock_overflow} THEN 'bad_stock'
-    WHEN stored_stock IS NULL THEN 'inserted'
-    ELSE 'updated'
 END""".format(**ROW_RULES)
+_VALID_STOCK = f"BETWEEN 0 AND {2**31 - 1}"
+
+
+@dataclass(frozen=True)
+class Verdicts:
+    """The verdicts per run and SKU, and the variant sheet's rows with ``is_orphan``.
+
+    A verdict has the counted row's fields, its ``outcome``, ``stock_before``, and the resulting
+    ``stock_count`` and ``price``, which are null if it is rejected. A product's also has its
+    ``rolled_up`` stock, and no outcome if the roll-up is all that happened to it.
+    """
+
+    products: DataFrame
+    variants: DataFrame
+    variant_rows: DataFrame
 
 
 def run_times(feed: DataFrame) -> list[datetime]:
@@ -48,98 +68,62 @@ def run_times(feed: DataFrame) -> list[datetime]:
 
 
 def listed_products(feed: DataFrame) -> DataFrame:
-    """The product row that counts per run and SKU. A parent's stock comes from its variants, so its delta is 0."""
-    last = feeds.last_rows(feeds.product_rows(feed), "name", "ready_for_sale", "short_desc", "price", "delta")
-    flagged = last.join(feeds.named_parents(feed), ["run_at", "sku"], "left")
+    """The product row that counts per run and SKU. A parent's delta is 0, as its stock is its variants'."""
+    rows = feeds.product_rows(feed)
+    last = feeds.last_rows(rows, "name", "ready_for_sale", "short_desc", "price", "delta")
+    flagged = last.join(feeds.named_parents(feed), _RUN_AND_SKU, "left")
     return flagged.withColumn("delta", F.expr("if(variant_rows IS NULL, delta, 0)")).drop("variant_rows")
 
 
-def listed_variants(resolved_rows: DataFrame) -> DataFrame:
-    """The variant row that counts per run and SKU, among those whose parent is known."""
-    return feeds.last_rows(resolved_rows.where("NOT is_orphan"), "parent_sku", "product_id", "name", "price", "delta")
+def judge(
+    listed: DataFrame,
+    variant_rows: DataFrame,
+    products: DataFrame,
+    variants: DataFrame,
+    roll_up_all_variants: bool = False,
+) -> Verdicts:
+    """Judge ``listed_products`` and typed variant rows against the stored tables, on narrow columns only.
 
-
-def with_slugs(listed: DataFrame, batch_size: int | None = None) -> DataFrame:
-    """Slug each run's listed products in order of first appearance.
-
-    Slugs are unique within the run, or with ``batch_size`` only within each that many SKUs.
+    A parent's stock becomes the total of the variants merged under it in the run. With
+    ``roll_up_all_variants``, which takes one run at a time, unlisted variants count as well.
     """
-    names, scope = listed.select("run_at", "first_row_no", "name"), ["run_at"]
-    if batch_size:
-        placed = ordered_groups(names, scope, ["first_row_no"]).numbered("place").result()
-        names, scope = placed.withColumn("batch", F.expr(f"(place - 1) DIV {batch_size}")), ["run_at", "batch"]
-    slugs = unique_slugs(names, "first_row_no", scope).select("run_at", "first_row_no", "slug")
-    return listed.join(slugs, ["run_at", "first_row_no"])
-
-
-def verdicts(listed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge listed rows against the stored stock. ``stock_count`` is the result, null if rejected."""
-    known = listed.join(stored.selectExpr("sku", "stock_count AS stored_stock"), "sku", "left")
-    judged = known.selectExpr("*", "coalesce(stored_stock, 0) + delta AS stock", f"{_OUTCOME} AS outcome")
-    return judged.selectExpr(
-        "* EXCEPT (stored_stock, stock, delta, price)",
-        f"if({MERGED}, coalesce(stored_stock, 0), NULL) AS stock_before",
-        f"if({MERGED}, try_cast(stock AS int), NULL) AS stock_count",
-        f"if({MERGED}, try_cast(price AS {PRICE}), NULL) AS price",
+    stored = products.selectExpr("sku", "CAST(NULL AS timestamp) AS run_at")
+    created = _creatable(listed, products).groupBy("sku").agg(F.min("run_at").alias("run_at"))
+    parents = stored.unionByName(created).selectExpr("sku AS parent_sku", "struct(run_at AS since) AS parent")
+    variant_rows = lookup(variant_rows, parents, "parent_sku").selectExpr(
+        "* EXCEPT (parent)", "parent IS NULL OR coalesce(run_at < parent.since, false) AS is_orphan"
     )
 
-
-def merge_products(products: DataFrame, judged: DataFrame, last_id: int) -> DataFrame:
-    """The products after one run's slugged verdicts. New ones are numbered after ``last_id``."""
-    created = _new_rows(judged.where("outcome = 'inserted'"), products, PRODUCTS, PRODUCT_ID_LENGTH, last_id)
-    return _updated(products, judged, _PRODUCT_FIELDS).unionByName(created)
-
-
-def merge_variants(variants: DataFrame, judged: DataFrame, last_id: int) -> DataFrame:
-    """The variants after one run's verdicts. A stored variant keeps its uuid, even a null one."""
-    inserted = judged.where("outcome = 'inserted'")
-    created = _new_rows(inserted, variants, PRODUCT_VARIANTS, VARIANT_ID_LENGTH, last_id)
-    return _updated(variants, judged, _VARIANT_FIELDS).unionByName(created)
-
-
-def first_insertions(feed: DataFrame, products: DataFrame, last_id: int) -> DataFrame:
-    """The products that a feed creates, as they are on creation and without a slug.
-
-    An unknown SKU has no stock until it is first accepted, so all runs can be judged at once.
-    """
-    acceptable = verdicts(listed_products(feed), products).where("outcome = 'inserted'")
-    inserted = materialize(top_per_group(acceptable, ["sku"], ["run_at"], 1))
-    return _new_rows(inserted, products, PRODUCTS, PRODUCT_ID_LENGTH, last_id)
-
-
-def run_totals(judged_variants: DataFrame) -> DataFrame:
-    """Each parent's new stock: the total of the variants merged under it in this run, if that fits."""
-    return _stock_totals(judged_variants.where(MERGED).selectExpr("parent_sku AS sku", "stock_count"))
-
-
-def catalog_totals(judged_variants: DataFrame, before: DataFrame, after: DataFrame, products: DataFrame) -> DataFrame:
-    """Like ``run_totals``, but over all stored variants, and also for the parents that lost a variant."""
-    merged = judged_variants.where(MERGED)
-    touched = merged.select("product_id").union(matching(before, merged.select("sku")).select("product_id"))
-    parents = matching(products.selectExpr("id AS product_id", "sku"), touched)
-    sums = after.groupBy("product_id").agg(F.sum("stock_count").alias("stock_count"))
-    return _stock_totals(parents.join(sums, "product_id", "left").fillna({"stock_count": 0}))
-
-
-def product_ledger(feed: DataFrame, judged: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """What became of each product row. Merged SKUs show their stock and a delta of 0; a roll-up overrides."""
-    if totals is not None:
-        judged = judged.join(totals.withColumnRenamed("stock_count", "rolled_up"), "sku", "left")
-    stock = F.col("stock_count") if totals is None else F.coalesce("rolled_up", "stock_count")
-    rows = feeds.product_rows(feed).withColumn("is_orphan", F.lit(False))
-    return _ledger(rows, judged, _patches(PRODUCT_LETTERS, delta=F.expr(f"if({MERGED}, 0, NULL)"), stock=stock))
-
-
-def variant_ledger(resolved_rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """What became of each variant row. Merged SKUs show their stock, their price and a delta of 0."""
-    shown = {"stock": F.col("stock_count"), "price": plain_decimal(F.col("price"))}
-    return _ledger(resolved_rows, judged, _patches(VARIANT_LETTERS, delta=F.expr(f"if({MERGED}, 0, NULL)"), **shown))
+    counted = feeds.last_rows(variant_rows.where("NOT is_orphan"), "parent_sku", "name", "price", "delta")
+    of_variants = materialize(_fold_runs(counted.selectExpr("*", "int(NULL) AS rolled_up"), variants))
+    stock = of_variants.where(MERGED).select("run_at", "sku", "parent_sku", "stock_count")
+    if roll_up_all_variants:
+        stock = _with_unlisted_variants(stock, products, variants)
+    total = F.expr("try_cast(sum(stock_count) AS int) AS rolled_up")
+    totals = stock.groupBy(F.expr("parent_sku AS sku"), "run_at").agg(total)
+    of_products = materialize(_fold_runs(listed.join(totals, _RUN_AND_SKU, "full"), products))
+
+    prices = of_products.selectExpr("sku AS parent_sku", "run_at", "current_price AS parent_price")
+    priced = lookup(of_variants, prices, ["parent_sku", "run_at"])
+    of_variants = priced.withColumn("price", F.expr("if(price = 0, parent_price, price)"))
+    return Verdicts(of_products, of_variants, variant_rows)
+
+
+def ledger(feed: DataFrame, verdicts: Verdicts) -> DataFrame:
+    """Each sheet row's outcome, and the ``patches`` that show its SKU's new values and reset its delta."""
+    reset = F.expr(f"if({MERGED}, 0, NULL)")
+    product_patches = _patches(PRODUCT_LETTERS, delta=reset, stock=F.coalesce("rolled_up", "stock_count"))
+    price = plain_decimal(F.col("price"))
+    variant_patches = _patches(VARIANT_LETTERS, delta=reset, stock=F.col("stock_count"), price=price)
+    product_rows = feeds.product_rows(feed).withColumn("is_orphan", F.lit(False))
+    return _tell_rows(product_rows, verdicts.products, product_patches).unionByName(
+        _tell_rows(verdicts.variant_rows, verdicts.variants, variant_patches)
+    )
 
 
-def rollup_patches(feed: DataFrame, totals: DataFrame) -> DataFrame:
-    """The product sheet's rows with only the rolled-up stock as ``patches``."""
-    patches = totals.select("sku", _patches(PRODUCT_LETTERS, stock=F.col("stock_count")).alias("patches"))
-    return lookup(feeds.product_rows(feed), patches, "sku").select(*ROW_KEY, "cells", "patches")
+def preview(feed: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
+    """The ledger that syncing both sheets would give, without building any table."""
+    return ledger(feed, judge(materialize(listed_products(feed)), feeds.variant_rows(feed), products, variants))
 
 
 def cell_patches(ledger: DataFrame) -> DataFrame:
@@ -152,9 +136,9 @@ def change_log(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr(*ROW_KEY, "sku", "outcome", "stock_before", "stock_after")
 
 
-def run_counts(ledger: DataFrame, feed: DataFrame, sheets: tuple[str, ...] = SHEETS) -> DataFrame:
-    """The ledger's totals for each of the feed's runs and each sheet, with zeros for an empty sheet."""
-    expected = feed.select("run_at").distinct().withColumn("sheet", F.explode(F.lit(list(sheets))))
+def run_counts(ledger: DataFrame, runs: DataFrame, sheets: tuple[str, ...] = SHEETS) -> DataFrame:
+    """The ledger's totals for each ``run_at`` in ``runs`` and each sheet, with zeros for an empty sheet."""
+    expected = runs.select("run_at", F.explode(F.lit(list(sheets))).alias("sheet"))
     return (
         ledger.unionByName(expected, allowMissingColumns=True)
         .groupBy("run_at", "sheet")
@@ -172,24 +156,53 @@ def run_counts(ledger: DataFrame, feed: DataFrame, sheets: tuple[str, ...] = SHE
     )
 
 
-def preview(feed: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
-    """The ledger of a whole sync cycle. It tracks only prices and stock, and builds no table."""
-    listed = materialize(listed_products(feed))
-    products, variants = (table.select("sku", "id", "price", "stock_count") for table in (products, variants))
-    ledgers = []
-    # An empty feed takes one pass that matches nothing, which still gives the ledger its layout.
-    for run_at in run_times(feed) or [None]:
-        if ledgers:
-            products, variants = materialize(products), materialize(variants)
-        in_run = F.col("run_at") == run_at
-        judged_products = materialize(verdicts(listed.where(in_run), products))
-        products = _levels_after(products, judged_products)
-        rows = materialize(feeds.resolve_parents(feeds.variant_rows(feed.where(in_run)), products))
-        judged_variants = materialize(verdicts(listed_variants(rows), variants))
-        variants, totals = _levels_after(variants, judged_variants), run_totals(judged_variants)
-        products = update_rows(products, totals, "sku")
-        ledgers += [product_ledger(feed.where(in_run), judged_products, totals), variant_ledger(rows, judged_variants)]
-    return union_all(ledgers)
+def run_slugs(listed: DataFrame, batch_size: int | None = None) -> DataFrame:
+    """``(run_at, first_row_no, slug)`` for each run's listed products, in order of first appearance.
+
+    Slugs are unique within the run, or with ``batch_size`` only within each that many SKUs.
+    """
+    names, scope = listed.select("run_at", "first_row_no", "name"), ["run_at"]
+    if batch_size:
+        placed = ordered_groups(names, scope, ["first_row_no"]).numbered("place").result()
+        names, scope = placed.withColumn("batch", F.expr(f"(place - 1) DIV {batch_size}")), [*scope, "batch"]
+    return unique_slugs(names, "first_row_no", scope).select("run_at", "first_row_no", "slug")
+
+
+def new_keys(verdicts: DataFrame, stored: DataFrame, id_length: int, *referring: DataFrame) -> DataFrame:
+    """``(sku, id, uuid)`` for the inserted SKUs, numbered past the stored ids and the ``referring`` ones."""
+    inserted = verdicts.where(_INSERTED).select("run_at", "first_row_no", "sku")
+    return _with_keys(inserted, stored, id_length, *referring).select("sku", "id", "uuid")
+
+
+def product_changes(verdicts: DataFrame, slugs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The columns that each run sets on each product. A null leaves the stored value."""
+    changed = verdicts.where(f"{MERGED} OR rolled_up IS NOT NULL").join(keys, "sku", "left")
+    return lookup(changed, slugs, ["first_row_no", "run_at"]).selectExpr(
+        *("run_at", "outcome", "sku", "id", "uuid", "price"),
+        *(f"if({MERGED}, {name}, NULL) AS {name}" for name in ("name", "ready_for_sale", "short_desc", "slug")),
+        "coalesce(rolled_up, stock_count) AS stock_count",
+    )
+
+
+def variant_changes(verdicts: DataFrame, parents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The columns that each run sets on each variant. ``parents`` has the ``sku`` and ``id`` of all products."""
+    changed = verdicts.where(MERGED).join(keys, "sku", "left")
+    placed = lookup(changed, parents.selectExpr("sku AS parent_sku", "id AS product_id"), "parent_sku")
+    return placed.select("run_at", "outcome", "sku", "id", "uuid", "product_id", "name", "price", "stock_count")
+
+
+def apply_changes(stored: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
+    """A table after the changes of one run. Stored rows keep their id and uuid, even a null one."""
+    updates = changes.where(f"NOT {_INSERTED}").drop("outcome", "id", "uuid")
+    updated = update_rows(stored, updates.withColumnRenamed("run_at", "updated_at"), "sku", skip_nulls=True)
+    return updated.unionByName(with_defaults(changes.where(_INSERTED), table, F.col("run_at")))
+
+
+def first_insertions(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that a feed creates, as they are on creation and without a slug."""
+    inserted = materialize(top_per_group(_creatable(listed_products(feed), products), ["sku"], ["run_at"], 1))
+    keyed = _with_keys(inserted.withColumnRenamed("delta", "stock_count"), products, PRODUCT_ID_LENGTH)
+    return with_defaults(keyed, PRODUCTS, F.col("run_at"))
 
 
 def stock_drift(products: DataFrame, variants: DataFrame, as_of: datetime) -> DataFrame:
@@ -210,35 +223,65 @@ def stock_drift(products: DataFrame, variants: DataFrame, as_of: datetime) -> Da
     )
 
 
-def _new_rows(inserted: DataFrame, stored: DataFrame, table: Table, id_length: int, last_id: int) -> DataFrame:
-    numbered = assign_ids(inserted, ["run_at", "first_row_no"], last_id)
-    named = assign_public_ids(numbered, "sku", id_length, taken=stored.select("uuid"))
-    return with_defaults(named, table, F.col("run_at"))
-
-
-def _updated(table: DataFrame, judged: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    changes = judged.where("outcome = 'updated'").selectExpr("sku", *fields, "stock_count", "run_at AS updated_at")
-    return update_rows(table, changes, "sku")
+def _creatable(listed: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows that would insert their SKU if no earlier run had."""
+    return listed.where(f"{_FAULT} IS NULL AND delta {_VALID_STOCK}").join(products, "sku", "left_anti")
+
+
+def _fold_runs(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Judge each SKU's rows in run order, against the stock that the earlier ones and their roll-ups left."""
+    known = rows.join(stored.selectExpr("sku", "stock_count AS stored_stock", "price AS stored_price"), "sku", "left")
+    runs = "PARTITION BY sku ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    found = f"""aggregate(
+        collect_list(struct(if(fault IS NULL, delta, NULL) AS delta, rolled_up)) OVER ({runs} 1 PRECEDING),
+        bigint(stored_stock),
+        (stock, run) -> coalesce(
+            run.rolled_up,
+            if(coalesce(stock, 0) + run.delta {_VALID_STOCK}, coalesce(stock, 0) + run.delta, stock)))"""
+    outcome = f"""CASE
+        WHEN row_no IS NULL OR fault IS NOT NULL THEN fault
+        WHEN coalesce(found, 0) + delta NOT {_VALID_STOCK} THEN 'bad_stock'
+        WHEN found IS NULL THEN 'inserted'
+        ELSE 'updated' END"""
+    judged = (
+        known.withColumn("fault", F.expr(_FAULT))
+        .withColumn("found", F.expr(found))
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr(
+            "* EXCEPT (stored_stock, fault, found, delta, price)",
+            f"if({MERGED}, int(coalesce(found, 0)), NULL) AS stock_before",
+            f"if({MERGED}, try_cast(coalesce(found, 0) + delta AS int), NULL) AS stock_count",
+            f"if({MERGED}, try_cast(price AS {PRICE}), NULL) AS price",
+        )
+    )
+    current_price = F.expr(f"coalesce(last(price, true) OVER ({runs} CURRENT ROW), stored_price)")
+    return judged.withColumn("current_price", current_price).drop("stored_price")
 
 
-def _levels_after(levels: DataFrame, judged: DataFrame) -> DataFrame:
-    merged = judged.where(MERGED).select("sku", "price", "stock_count")
-    return levels.join(merged, "sku", "left_anti").unionByName(merged, allowMissingColumns=True)
+def _with_unlisted_variants(merged: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
+    """The stock of all variants of the parents that one run's merged variants have now or had before."""
+    parents = products.selectExpr("id AS product_id", "sku AS parent_sku")
+    stored = lookup(variants, parents, "product_id", "inner").select("sku", "parent_sku", "stock_count")
+    vacated = stored.join(merged.select(*_RUN_AND_SKU), "sku").withColumn("stock_count", F.lit(0))
+    moved = merged.unionByName(vacated)
+    touched = moved.select("run_at", "parent_sku").distinct()
+    return moved.unionByName(lookup(stored.join(merged, "sku", "left_anti"), touched, "parent_sku", "inner"))
 
 
-def _stock_totals(stock: DataFrame) -> DataFrame:
-    return stock.groupBy("sku").agg(F.expr("try_cast(sum(stock_count) AS int) AS stock_count")).dropna()
+def _with_keys(inserted: DataFrame, stored: DataFrame, id_length: int, *referring: DataFrame) -> DataFrame:
+    numbered = assign_ids(inserted, ["run_at", "first_row_no"], highest_id(stored.select("id"), *referring))
+    return assign_public_ids(numbered, "sku", id_length, taken=stored.select("uuid"))
 
 
 def _patches(letters: dict[str, str], **values: Column) -> Column:
-    entries = [part for field, value in values.items() for part in (F.lit(letters[field]), value.cast("string"))]
-    return F.map_filter(F.create_map(*entries), lambda _, text: text.isNotNull())
+    pairs = ((F.lit(letters[field]), value.cast("string")) for field, value in values.items())
+    return F.map_filter(F.create_map(*(part for pair in pairs for part in pair)), lambda _, text: text.isNotNull())
 
 
-def _ledger(rows: DataFrame, judged: DataFrame, patches: Column) -> DataFrame:
+def _tell_rows(rows: DataFrame, verdicts: DataFrame, patches: Column) -> DataFrame:
     """Every row of a SKU gets its patches, but only the row that counted gets its verdict."""
     verdict = F.expr("struct(row_no, outcome, stock_before, stock_count, copies) AS verdict")
-    told = lookup(rows, judged.select("sku", verdict, patches.alias("patches")), "sku")
+    told = lookup(rows, verdicts.select(*_RUN_AND_SKU, verdict, patches.alias("patches")), _RUN_AND_SKU)
     return told.withColumn("own", F.expr("if(row_no = verdict.row_no, verdict, NULL)")).selectExpr(
         *ROW_KEY,
         "sku",

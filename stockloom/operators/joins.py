@@ -26,13 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all of its columns. Nulls match nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").selectExpr(*rows.columns)
+    """The rows that equal some row of ``keys`` in all of its columns. Nulls match nothing.
+
+    Only ``rows`` can be split, so make ``keys`` distinct first if one of them may be hot.
+    """
+    return lookup(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``matching`` leaves out."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").selectExpr(*rows.columns)
+    return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -125,9 +125,10 @@ def new_image_rows(entries: DataFrame, stored: ImageRows, created_at: Column | d
 
 def purge_owners(stored: ImageRows, cleaned: DataFrame) -> ImageRows:
     """Delete the links and images of the ``cleaned`` owners, and other owners' links to those images."""
-    own_links = matching(stored.links, cleaned.select(*OWNER))
-    doomed = materialize(matching(stored.images.select("id"), own_links.selectExpr("image_id AS id")))
-    links = without(without(stored.links, cleaned.select(*OWNER)), doomed.toDF("image_id"))
+    cleaned = materialize(cleaned.select(*OWNER).distinct())
+    shown = matching(stored.links, cleaned).selectExpr("image_id AS id").distinct()
+    doomed = materialize(matching(stored.images.select("id"), shown))
+    links = without(without(stored.links, cleaned), doomed.toDF("image_id"))
     return ImageRows(without(stored.images, doomed), links)
 
 

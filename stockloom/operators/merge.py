@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from stockloom.schema import Table
 
 
-def update_rows(table: DataFrame, changes: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def update_rows(
+    table: DataFrame, changes: DataFrame, on: str | Sequence[str], skip_nulls: bool = False
+) -> DataFrame:
     """Overwrite the columns that ``changes`` has in the rows that it names, once per key.
 
-    A null in ``changes`` is written as a null. Keys that the table lacks change nothing.
+    A null in ``changes`` is written as a null, unless ``skip_nulls``. Keys that the table lacks change nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
     changed = [column for column in changes.columns if column not in keys]
     packed = changes.selectExpr(*keys, f"struct({', '.join(changed)}) AS _change")
-    columns = (
-        f"if(_change IS NULL, {column}, _change.{column}) AS {column}" if column in changed else column
-        for column in table.columns
-    )
+    merged = "coalesce(_change.{0}, {0}) AS {0}" if skip_nulls else "if(_change IS NULL, {0}, _change.{0}) AS {0}"
+    columns = (merged.format(column) if column in changed else column for column in table.columns)
     return table.join(packed, keys, "left").selectExpr(*columns)
 
 

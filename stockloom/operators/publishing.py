@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.json_shapes import decode_json
+from stockloom.functions.json_shapes import ANY, INTEGER, TEXT, decode_json, number_at
 from stockloom.operators.integrity import column_rules
 from stockloom.operators.joins import lookup
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, assign_ids, assign_public_ids, highest_id
@@ -23,15 +23,15 @@ CHAT_FILE_PREFIX = "telegram_file://"
 
 DRAFT_SHAPE = {
     "product": {
-        "sku": "string",
-        "name": "string",
-        "category": "string",
-        "description": "string",
-        "price": PRICE,
-        "stock": "bigint",
+        "sku": TEXT,
+        "name": TEXT,
+        "category": TEXT,
+        "description": TEXT,
+        "price": ANY,
+        "stock": INTEGER,
     },
-    "specs": ["string"],
-    "image_file_ids": ["string"],
+    "specs": [TEXT],
+    "image_file_ids": [TEXT],
 }
 
 _ENTERED_COLUMNS = ("sku", "name", "category", "price", "stock_count")
@@ -40,10 +40,11 @@ _ENTERED_COLUMNS = ("sku", "name", "category", "price", "stock_count")
 def stored_submissions(sessions: DataFrame) -> DataFrame:
     """The completed drafts in the sessions table. One with a mistyped member comes out empty, hence invalid."""
     completed = with_state_fields(sessions).where("fsm_state = 'completed'").select("id", "state")
-    return decode_json(completed, "state", DRAFT_SHAPE, "draft").selectExpr(
+    decoded = decode_json(completed, "state", DRAFT_SHAPE, "draft")
+    return decoded.withColumn("price", number_at("draft.product.price", PRICE)).selectExpr(
         "id AS session_id",
         *(f"coalesce(draft.product.{text}, '') AS {text}" for text in ("sku", "name", "category")),
-        f"coalesce(draft.product.price, CAST(0 AS {PRICE})) AS price",
+        "price",
         "try_cast(coalesce(draft.product.stock, 0) AS int) AS stock_count",
         "coalesce(draft.product.description, '') AS full_desc",
         "coalesce(transform(draft.specs, text -> coalesce(text, '')), array()) AS spec_lines",

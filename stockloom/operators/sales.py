@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.instants import utc_day, utc_month
 from stockloom.functions.text import buyer_key
-from stockloom.operators.catalog import CARD_COLUMNS, OWNER, Catalog, owners, product_cards, sellable
+from stockloom.operators.catalog import CARD_COLUMNS, OWNER, Catalog, leading_cards, owners, sellable
 from stockloom.operators.cooccurrence import top_partners
 from stockloom.operators.joins import lookup, matching, without
 from stockloom.operators.ordering import number_rows, top_per_group
@@ -85,11 +85,8 @@ def hot_selling(
 ) -> DataFrame:
     """The cards of the best sellers. Variants and images are looked up for the winners only."""
     candidates = with_recent_units(catalog.products, items, orders, as_of, days)
-    ranking_columns = candidates.select("id", "created_at", "units_sold", "tier")
-    winners = ranking_columns.orderBy(*best_seller_order()).limit(count)
-    ranked = number_rows(winners, best_seller_order(), "position").select("id", "position", "units_sold")
-    cards = product_cards(catalog.narrowed_to(catalog.products.drop("specs", "full_desc").join(ranked, "id")))
-    return cards.selectExpr("int(position)", *CARD_COLUMNS, "units_sold").orderBy("position").limit(count)
+    ranking = candidates.orderBy(*best_seller_order()).select("id", "units_sold")
+    return leading_cards(catalog, ranking, count).selectExpr("int(place) AS position", *CARD_COLUMNS, "units_sold")
 
 
 def sales_ranking(
@@ -132,7 +129,7 @@ def hot_selling_history(
     held = levels.where("units_sold > 0 AND until > since")
     totals = held.selectExpr("explode(sequence(since, date_sub(until, 1))) AS day", "product_id", "units_sold")
     best = top_per_group(totals, ["day"], [F.desc("units_sold"), "product_id"], count)
-    return matching(best, daily.select("day")).selectExpr("day", "int(position)", "product_id", "units_sold")
+    return matching(best, daily.select("day").distinct()).selectExpr("day", "int(position)", "product_id", "units_sold")
 
 
 def stock_cover(

@@ -181,7 +181,7 @@ def awaited_replies(updates: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def delete_sessions(sessions: DataFrame, keys: DataFrame) -> DataFrame:
     """The sessions without those whose user and type are in ``keys``."""
-    return without(sessions, keys.select(*SESSION_KEY))
+    return without(sessions, keys.select(*SESSION_KEY).distinct())
 
 
 def without_finished(sessions: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.instants import from_epoch_millis
-from stockloom.functions.json_shapes import decode_json
+from stockloom.functions.json_shapes import INTEGER, TEXT, decode_json
 from stockloom.functions.text import ascii_lower
 from stockloom.operators.components import connected_components
 from stockloom.operators.joins import lookup, without
@@ -24,20 +24,20 @@ ACCEPTED = "ACCEPTED"
 EMAIL_TAKEN = "EMAIL_TAKEN"
 
 EVENT_SHAPE = {
-    "type": "string",
-    "object": "string",
-    "instance_id": "string",
-    "timestamp": "bigint",
+    "type": TEXT,
+    "object": TEXT,
+    "instance_id": TEXT,
+    "timestamp": INTEGER,
     "data": {
-        "id": "string",
-        "first_name": "string",
-        "last_name": "string",
-        "image_url": "string",
-        "external_id": "string",
-        "created_at": "bigint",
-        "updated_at": "bigint",
+        "id": TEXT,
+        "first_name": TEXT,
+        "last_name": TEXT,
+        "image_url": TEXT,
+        "external_id": TEXT,
+        "created_at": INTEGER,
+        "updated_at": INTEGER,
         "email_addresses": [
-            {"id": "string", "email_address": "string", "verification": {"status": "string", "strategy": "string"}}
+            {"id": TEXT, "email_address": TEXT, "verification": {"status": TEXT, "strategy": TEXT}}
         ],
     },
 }
@@ -92,7 +92,7 @@ def profiles(events: DataFrame) -> DataFrame:
 def applications(deliveries: DataFrame, users: DataFrame) -> DataFrame:
     """The accepted deliveries of identities that have no stored user, not even a soft-deleted one."""
     accepted = deliveries.where(f"outcome = '{ACCEPTED}'").select(*ARRIVAL_ORDER, "auth_provider_id", "name", "email")
-    return without(accepted, users.where(f"auth_provider = '{SIGN_IN_PROVIDER}'").select("auth_provider_id"))
+    return without(accepted, users.where(f"auth_provider = '{SIGN_IN_PROVIDER}'").select("auth_provider_id").distinct())
 
 
 def successful(applied: DataFrame, users: DataFrame) -> DataFrame:

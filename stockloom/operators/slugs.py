@@ -32,8 +32,11 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
     """
     stem = [*scope, "base_slug"]
     rows = materialize(names.select(*scope, order, unicode_slug("name").alias("base_slug")))
+    if rows.isEmpty():
+        return rows.withColumn("slug", F.col("base_slug"))
     queue = rows.unionByName(_claims(rows, stem, order), allowMissingColumns=True)
-    hot = hot_groups(queue, stem)
+    own_and_stem = F.array_distinct(F.array("base_slug", F.regexp_replace("base_slug", _COUNTER, "")))
+    hot = hot_groups(rows.withColumn("base_slug", F.explode(own_and_stem)), stem)
     # For a row, ``served`` is its rank. For a claim, it counts the stem's rows that came earlier.
     counted = ordered_groups(queue, stem, [order], hot).running_sum(F.expr("int(number IS NULL)"), "served")
     queue = materialize(counted.result())
@@ -53,7 +56,7 @@ def _claims(rows: DataFrame, stem: list[str], order: str) -> DataFrame:
         "number": F.regexp_extract("base_slug", _COUNTER, 1).try_cast("bigint"),
         "base_slug": F.regexp_replace("base_slug", _COUNTER, ""),
     }
-    return matching(firsts.withColumns(split), rows.select(*stem))
+    return matching(firsts.withColumns(split), rows.select(*stem).distinct())
 
 
 def _holes(claims: DataFrame, stem: list[str], hot: dict[int, int]) -> DataFrame:

@@ -11,7 +11,6 @@ from stockloom.jobs.inventory import SyncOptions, sync_inventory
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, VARIANT_SHEET
 from stockloom.operators.joins import lookup
-from stockloom.operators.keys import highest_id
 from stockloom.plans.clock import SNAPSHOT_TIME
 from stockloom.schema import PRODUCT, VARIANT
 from stockloom.sources.tables import read_table, read_tables
@@ -44,8 +43,8 @@ def sync_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each run and sheet the full job merges, skips and rejects."""
-    feed = read_table(spark, data_dir, "feed_rows")
-    return inventory.run_counts(_preview(spark, data_dir), feed).drop("duplicate_skus")
+    runs = read_table(spark, data_dir, "feed_rows").select("run_at").distinct()
+    return inventory.run_counts(_preview(spark, data_dir), runs).drop("duplicate_skus")
 
 
 def feed_cell_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def feed_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the sheet creates, with their ids, public ids and column defaults."""
     feed, products = read_tables(spark, data_dir, "feed_rows", "products")
-    created = inventory.first_insertions(feed, products, highest_id(products.select("id")))
+    created = inventory.first_insertions(feed, products)
     return created.select(
         *("sku", "id", "uuid", "name", "stock_count", "reserved_count"),
         *("specs", "category", "original_price", "full_desc", "created_at"),

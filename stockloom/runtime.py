@@ -6,8 +6,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording Python call sites costs about ten gateway calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync compiles more than the default 100 classes, and a stream needs them again in each batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 
@@ -101,9 +103,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run Spark actions beside the enclosed block, which does not end before they do."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    with ExitStack() as running:
+        futures = [running.enter_context(in_background(spark, action)) for action in actions]
         return [future.result() for future in futures]

@@ -139,7 +139,7 @@ def test_new_products_get_consecutive_ids_and_defaults(spark, data_dir):
     assert_same_rows(only(rows, *columns), only(expected, *columns))
 
     feed, products = read_tables(spark, data_dir, "feed_rows", "products")
-    assert_same_rows(inventory.first_insertions(feed.repartition(5), products, first_id - 1).select(*rows[0]), rows)
+    assert_same_rows(inventory.first_insertions(feed.repartition(5), products).select(*rows[0]), rows)
 
 
 @pytest.fixture
@@ -189,8 +189,8 @@ def test_an_empty_feed_changes_nothing_and_a_missing_one_fails(spark, shop, tmp_
 
 def test_slugs_can_be_unique_per_batch_only(spark):
     feed = table(spark, "feed_rows", [(NOW, "products", row_no, [f"s{row_no}", "Bed"]) for row_no in range(2, 7)])
-    slugged = inventory.with_slugs(inventory.listed_products(feed), batch_size=2)
-    assert [slug for _, slug in tuples(slugged, "sku", "slug")] == ["Bed", "Bed-1", "Bed", "Bed-1", "Bed"]
+    slugged = inventory.run_slugs(inventory.listed_products(feed), batch_size=2)
+    assert [slug for _, slug in tuples(slugged, "first_row_no", "slug")] == ["Bed", "Bed-1", "Bed", "Bed-1", "Bed"]
 
 
 def test_a_stock_repair_is_written_and_leaves_nothing_to_repair(shop):
