@@ -29,35 +29,46 @@ PRIOR_PURCHASES = 5.0
 _PRIOR_BUYERS = 0.1
 _RANKS_PER_ROW = 1000
 
+# A list is named by the categories that it is restricted to: one, or none for the whole shop's.
+_BOTH_LISTS = "explode(array(array(category), array())) AS list"
+
 
 def recommend(
     products: DataFrame, purchases: DataFrame, count: int = LIST_LENGTH, prior: float = PRIOR_PURCHASES
 ) -> DataFrame:
     """``(buyer, position, product_id, score)``: the sellable products that suit each buyer and are new to them."""
-    categorised = with_filled_categories(products.select("id", "name", "category", "ready_for_sale"))
-    offered = materialize(sellable(categorised).selectExpr("id AS product_id", "coalesce(category, '') AS category"))
+    categorised = sellable(with_filled_categories(products.select("id", "name", "category", "ready_for_sale")))
+    offered = materialize(categorised.selectExpr("id AS product_id", "coalesce(category, '') AS category"))
     owned = materialize(lookup(purchases.select("buyer", "product_id").distinct(), offered, "product_id", "inner"))
 
-    popular = offered.join(owned.groupBy("product_id").count(), "product_id", "left")
-    popular = materialize(popular.selectExpr("product_id", "category", f"coalesce(count, 0) + {_PRIOR_BUYERS} AS weight"))
-    # A list is a category's, or the whole shop's where ``list`` is null.
-    both_lists = "explode(array(named_struct('of', category), named_struct('of', string(NULL)))) AS list"
-    listed = ordered_groups(popular.selectExpr("*", both_lists), ["list"], [F.desc("weight"), "product_id"])
-    tastes = materialize(owned.selectExpr("buyer", both_lists).groupBy("buyer", "list").agg(F.count("*").alias("bought")))
-    candidates = lookup(_leading_ranks(tastes, count), listed.numbered("rank").result(), ["rank", "list"], "inner")
-    candidates = candidates.drop("rank", "list").join(owned, ["buyer", "product_id"], "left_anti").distinct()
+    # A product offered by both of its lists keeps the higher score, which is the one that knows the taste.
+    tastes = owned.selectExpr("buyer", _BOTH_LISTS).groupBy("buyer", "list").agg(F.count("*").alias("bought"))
+    offers = lookup(_leading_ranks(tastes, count), _ranked_lists(offered, owned), ["rank", "list"], "inner")
+    scores = offers.selectExpr("buyer", "product_id", f"bought * category_share + {prior}D * shop_share AS score")
+    both = scores.unionByName(owned.select("buyer", "product_id"), allowMissingColumns=True)
+    per_product = both.groupBy("buyer", "product_id")
+    new = per_product.agg(F.max("score").alias("score"), F.expr("every(score IS NOT NULL) AS is_new")).where("is_new")
+
+    best = top_per_group(new, ["buyer"], [F.desc("score"), "product_id"], count)
+    chance = f"score / (count + {prior}D) AS score"
+    return best.join(owned.groupBy("buyer").count(), "buyer").selectExpr("buyer", "int(position)", "product_id", chance)
+
 
-    shop_weight = popular.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    scored = lookup(candidates, popular.groupBy("category").agg(F.sum("weight").alias("category_weight")), "category")
-    scored = lookup(scored, tastes.selectExpr("buyer", "list.of AS category", "bought"), ["buyer", "category"])
-    score = f"double(weight) * (coalesce(bought, 0) / double(category_weight) + {prior}D / {shop_weight}D)"
-    best = top_per_group(scored.withColumn("score", F.expr(score)), ["buyer"], [F.desc("score"), "product_id"], count)
-    totals = tastes.where("list.of IS NULL").selectExpr("buyer", f"bought + {prior}D AS total")
-    return best.join(totals, "buyer").selectExpr("buyer", "int(position)", "product_id", "score / total AS score")
+def _ranked_lists(offered: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each product's ``rank`` in its two lists, with its share of the shop's and its category's purchases."""
+    counted = offered.join(owned.groupBy("product_id").count(), "product_id", "left")
+    weighed = materialize(counted.withColumn("weight", F.expr(f"coalesce(count, 0) + {_PRIOR_BUYERS}")))
+    shop_weight = weighed.selectExpr("double(sum(weight))").scalar()
+    categories = weighed.groupBy(F.expr("category AS list")).agg(F.expr("double(sum(weight)) AS category_weight"))
+    ranked = ordered_groups(weighed.selectExpr("*", _BOTH_LISTS), ["list"], [F.desc("weight"), "product_id"])
+    listed = lookup(ranked.numbered("rank").result(), categories.withColumn("list", F.array("list")), "list")
+    return listed.withColumns(
+        {"shop_share": F.col("weight") / shop_weight, "category_share": F.expr("coalesce(weight / category_weight, 0)")}
+    )
 
 
 def _leading_ranks(tastes: DataFrame, count: int) -> DataFrame:
     """The ranks to look at per buyer and list. A long run of them is spread over tasks in blocks."""
     blocks = tastes.selectExpr("*", f"explode(sequence(1L, bought + {count}, {_RANKS_PER_ROW}L)) AS block")
     ranks = f"explode(sequence(block, least(block + {_RANKS_PER_ROW - 1}, bought + {count}))) AS rank"
-    return blocks.repartition("buyer", "block").selectExpr("buyer", "list", ranks)
+    return blocks.repartition("buyer", "block").selectExpr("buyer", "list", "bought", ranks)

@@ -65,7 +65,7 @@ def label_events(events: DataFrame, earlier: DataFrame | None = None, awaited_on
     )
     move_table = _move_table(events.sparkSession, moves)
     users = users.transform(lambda rows: rows.join(F.broadcast(move_table), ["place", "signal"]))
-    users = users.running_sum(F.expr("int(opens)"), "opened").running_sum(F.expr("int(event = 'restart')"), "attempt")
+    users = users.running_sums(opened=F.expr("int(opens)"), attempt=F.expr("int(event = 'restart')"))
     return users.result().withColumn("draft_no", F.expr("int(coalesce(seed.draft_no, 0) + opened)"))
 
 

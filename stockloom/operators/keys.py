@@ -56,7 +56,9 @@ def assign_public_ids(
         clashes = uses.agg(F.expr("count(*) > 1 AND sum(drawn) > 0 AS _clashes")).where("_clashes")
         if clashes.isEmpty():
             return drawn
+        if not rows.groupBy(key).count().where("count > 1").isEmpty():
+            raise ValueError(f"{key} does not identify the rows")
         fresh = public_id(key, length, f"{salt}:{attempt}")
         redrawn = F.when(F.col("_clashes"), fresh).otherwise(F.col(name))
         drawn = materialize(lookup(drawn, clashes, name).withColumn(name, redrawn).drop("_clashes"))
-    raise ValueError(f"cannot draw distinct ids of {length} characters; is {key} unique?")
+    raise ValueError(f"cannot draw distinct ids of only {length} characters")

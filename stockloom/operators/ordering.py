@@ -118,26 +118,21 @@ class OrderedGroups:
 
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 1."""
-        return self.running_sum(F.lit(1), name)
+        return self.running_sums(**{name: F.lit(1)})
 
-    def running_sum(self, value: Column, name: str) -> OrderedGroups:
-        """Add the sum of a never-null ``value`` over the group, up to and including each row."""
+    def running_sums(self, **values: Column) -> OrderedGroups:
+        """Add the sums of never-null values over the group, up to and including each row."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumn(name, F.sum(value).over(so_far))
-        if self.slices:
-            rows = self._carry_into(rows, F.sum(value), F.sum)
-            rows = rows.withColumn(name, F.expr(f"{name} + coalesce(_carry, 0)")).drop("_carry")
-        return replace(self, rows=rows)
+        sums = {name: F.sum(value) for name, value in values.items()}
+        rows = self.rows.withColumns({name: total.over(so_far) for name, total in sums.items()})
+        return self._with_carry(rows, sums, F.sum, merge="{own} + coalesce({carried}, 0)")
 
     def previous(self, column: str, name: str) -> OrderedGroups:
         """Add the latest non-null value among the group's earlier rows. The order must ascend."""
         earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
         rows = self.rows.withColumn(name, _latest(column).over(earlier))
-        if self.slices:
-            place = F.when(F.col(column).isNotNull(), F.struct(*self.order))
-            rows = self._carry_into(rows, F.max_by(column, place), _latest)
-            rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, rows=rows)
+        place = F.when(F.col(column).isNotNull(), F.struct(*self.order))
+        return self._with_carry(rows, {name: F.max_by(column, place)}, _latest, merge="coalesce({own}, {carried})")
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add the columns of a table that has one row per slice of a hot group."""
@@ -145,11 +140,19 @@ class OrderedGroups:
         summaries = per_slice.withColumn("_piece", piece).drop(*self.task_keys)
         return rows.withColumn("_piece", piece).join(F.broadcast(summaries), "_piece", "left").drop("_piece")
 
-    def _carry_into(self, rows: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
+    def _with_carry(
+        self, rows: DataFrame, summaries: dict[str, Column], combine: Callable[[str], Column], merge: str
+    ) -> OrderedGroups:
+        """Summarise each slice, ``combine`` the earlier slices' summaries and ``merge`` them into ``rows``."""
+        if not self.slices:
+            return replace(self, rows=rows)
         hot_rows = self.rows.where(F.col(SLICE).isNotNull())
-        per_slice = hot_rows.groupBy(*self.task_keys).agg(summary.alias("_carry"))
+        per_slice = hot_rows.groupBy(*self.task_keys).agg(*(value.alias(name) for name, value in summaries.items()))
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        return self.attach(rows, per_slice.withColumn("_carry", combine("_carry").over(earlier)))
+        carry = F.struct(*(combine(name).over(earlier).alias(name) for name in summaries))
+        carried = self.attach(rows, per_slice.select(*self.task_keys, carry.alias("_carry")))
+        merged = {name: F.expr(merge.format(own=name, carried=f"_carry.{name}")) for name in summaries}
+        return replace(self, rows=carried.withColumns(merged).drop("_carry"))
 
 
 def _latest(column: str) -> Column:

@@ -118,18 +118,21 @@ def hot_selling_history(
 ) -> DataFrame:
     """The best sellers over a moving window, for each day in a table of ``daily_units``.
 
-    A product's moving total changes only when a sale enters or leaves the window. Summing those
-    two changes gives one row per product and day, instead of one per sale and day of the window.
+    A product's moving total changes only when a sale enters or leaves the window, so it is constant
+    over spans of days. Among products with the same span only the best can make a list, which
+    leaves a number of rows to spread over the days that does not grow with the catalog.
     """
     on_sale = matching(daily, sellable(products).selectExpr("id AS product_id"))
     moves = f"stack(2, day, units_sold, date_add(day, {days}), -units_sold) AS (since, change)"
-    changes = on_sale.selectExpr("product_id", moves)
     by_day = Window.partitionBy("product_id").orderBy("since")
-    levels = changes.withColumns({"units_sold": F.sum("change").over(by_day), "until": F.lead("since").over(by_day)})
-    held = levels.where("units_sold > 0 AND until > since")
-    totals = held.selectExpr("explode(sequence(since, date_sub(until, 1))) AS day", "product_id", "units_sold")
-    best = top_per_group(totals, ["day"], [F.desc("units_sold"), "product_id"], count)
-    return matching(best, daily.select("day").distinct()).selectExpr("day", "int(position)", "product_id", "units_sold")
+    spans = on_sale.selectExpr("product_id", moves).withColumns(
+        {"units_sold": F.sum("change").over(by_day), "until": F.lead("since").over(by_day)}
+    )
+    order = [F.desc("units_sold"), "product_id"]
+    leaders = top_per_group(spans.where("units_sold > 0 AND until > since"), ["since", "until"], order, count)
+    totals = leaders.withColumn("day", F.expr("explode(sequence(since, date_sub(until, 1)))"))
+    best = top_per_group(matching(totals, daily.select("day").distinct()), ["day"], order, count)
+    return best.selectExpr("day", "int(position)", "product_id", "units_sold")
 
 
 def stock_cover(
@@ -154,26 +157,42 @@ def stock_cover(
     return covered.withColumn("days_of_cover", F.expr(f"if(units_sold > 0, {days}D * stock_count / units_sold, NULL)"))
 
 
-def categorised_lines(
-    products: DataFrame, items: DataFrame, orders: DataFrame, *order_columns: Column | str
-) -> DataFrame:
-    """``lines_of`` with the product's ``category``: ``''`` if it has none or the product is gone."""
+def order_categories(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per order and category, with the order's columns and its ``lines``, ``units`` and ``revenue``.
+
+    The category is ``''`` if the product has none or is gone.
+    """
     categories = products.where("category IS NOT NULL").selectExpr("id AS product_id", "category")
-    return lines_of(lookup(items, categories, "product_id").fillna({"category": ""}), orders, *order_columns)
+    lines = lookup(items, categories, "product_id").fillna({"category": ""})
+    sums = lines.groupBy(F.expr("order_id AS id"), "category").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.expr(f"sum({LINE_TOTAL.formula}) AS revenue")
+    )
+    return sums.join(orders, "id")
 
 
 def revenue_rollup(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders, units and line revenue per currency, month and category, with both levels of subtotals."""
-    month = F.coalesce(utc_month("created_at"), F.lit("")).alias("month")
-    lines = categorised_lines(products, items, sold_orders(orders), "currency", month)
-    keys = ["currency", "month", "category"]
-    totals = lines.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("units"),
-        F.expr(f"CAST(sum({LINE_TOTAL.formula}) AS {_TOTAL}) AS revenue"),
+    """Orders, units and line revenue per currency, month and category, with both levels of subtotals.
+
+    Subtotals count each order through its first category, which avoids a distinct count per level.
+    """
+    parts = order_categories(products, items, sold_orders(orders)).withColumns(
+        {
+            "month": F.coalesce(utc_month("created_at"), F.lit("")),
+            "is_first": F.row_number().over(Window.partitionBy("id").orderBy("category")) == 1,
+        }
+    )
+    keys, sums = ["currency", "month", "category"], [F.sum(name).alias(name) for name in ("units", "revenue")]
+    finest = parts.groupBy(*keys).agg(F.count("*").alias("orders"), F.count_if("is_first").alias("firsts"), *sums)
+    totals = finest.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
+        F.sum("orders").alias("orders"), F.sum("firsts").alias("firsts"), *sums
     )
-    level = "CASE WHEN month IS NULL THEN 'currency' WHEN category IS NULL THEN 'month' ELSE 'category' END"
-    return totals.selectExpr(f"{level} AS level", "*").fillna("", ["month", "category"])
+    return totals.selectExpr(
+        "CASE WHEN month IS NULL THEN 'currency' WHEN category IS NULL THEN 'month' ELSE 'category' END AS level",
+        *keys,
+        "if(category IS NULL, firsts, orders) AS order_count",
+        "units",
+        f"CAST(revenue AS {_TOTAL})",
+    ).fillna("", ["month", "category"])
 
 
 def bought_together(
@@ -248,10 +267,9 @@ def approx_distinct_buyers(
 
     The default sketch size has a standard error of 0.8%.
     """
-    order_columns = (utc_month("created_at").alias("month"), F.xxhash64(buyer_key("email")).alias("buyer"))
-    lines = categorised_lines(products, items, dated_sales(orders), *order_columns)
-    monthly = lines.groupBy("category", "month").agg(
-        F.count("*").alias("lines"), F.hll_sketch_agg("buyer", sketch_bits).alias("sketch")
+    parts = order_categories(products, items, dated_sales(orders))
+    monthly = parts.groupBy("category", utc_month("created_at").alias("month")).agg(
+        F.sum("lines").alias("lines"), F.hll_sketch_agg(F.xxhash64(buyer_key("email")), sketch_bits).alias("sketch")
     )
     periods = monthly.withColumn("month", F.expr("explode(array(month, 'all'))")).groupBy("category", "month")
     buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -38,13 +38,13 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
     own_and_stem = F.array_distinct(F.array("base_slug", F.regexp_replace("base_slug", _COUNTER, "")))
     hot = hot_groups(rows.withColumn("base_slug", F.explode(own_and_stem)), stem)
     # For a row, ``served`` is its rank. For a claim, it counts the stem's rows that came earlier.
-    counted = ordered_groups(queue, stem, [order], hot).running_sum(F.expr("int(number IS NULL)"), "served")
+    counted = ordered_groups(queue, stem, [order], hot).running_sums(served=F.expr("int(number IS NULL)"))
     queue = materialize(counted.result())
 
     holes = _holes(queue.where("number IS NOT NULL").drop(order), stem, hot)
     ranked = queue.where("number IS NULL").selectExpr(*stem, order, "served", "0 AS holes")
     numbers = ordered_groups(ranked.unionByName(holes, allowMissingColumns=True), stem, ["served", "holes"], hot)
-    skipping = numbers.running_sum(F.col("holes"), "skipped").result().where("holes = 0")
+    skipping = numbers.running_sums(skipped=F.col("holes")).result().where("holes = 0")
     slug = "concat_ws('-', base_slug, string(nullif(served - 1 + skipped, 0))) AS slug"
     return skipping.selectExpr(*scope, order, "base_slug", slug)
 

@@ -4,3 +4,29 @@
 writing job runs that job on a trial warehouse in the shared scratch folder and returns what was
 written. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from typing import get_type_hints
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query in this package, by name."""
+    modules = [import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    hints = get_type_hints(function)
+    return list(hints)[:2] == ["spark", "data_dir"] and hints["return"] is DataFrame

@@ -17,15 +17,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
-    """Scan a table. Parquet fills a missing column with nulls; ``strict`` makes that an error."""
-    path = table_path(data_dir, name)
+def read_parquet(spark: SparkSession, path: str, name: str, strict: bool = True) -> DataFrame:
+    """Scan files in the layout of the table ``name``.
+
+    Parquet fills a missing column with nulls. ``strict`` makes that an error, for the price of reading a footer.
+    """
     rows = spark.read.schema(LAYOUTS[name]).parquet(path)
     if strict:
         require_layout(name, found=spark.read.parquet(path).schema, declared=rows.schema)
     return rows
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """Scan one table of a folder."""
+    return read_parquet(spark, table_path(data_dir, name), name, strict)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables of one folder."""
     return [read_table(spark, data_dir, name) for name in names]

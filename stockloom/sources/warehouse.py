@@ -74,11 +74,10 @@ class Warehouse:
 
     def table(self, name: str, layout: str | None = None) -> DataFrame:
         """The table as last published. One never written is empty, in its declared or the given layout."""
-        entry = self._manifest["tables"].get(name, {})
-        layout = entry.get("layout") or layout or STORED_TABLES[name].ddl
         if folders := self.folders(name):
-            return self.spark.read.load(folders, format=entry.get("format", "parquet"), schema=layout)
-        return self.spark.createDataFrame([], layout).limit(0)
+            file_format = self._manifest["tables"].get(name, {}).get("format", "parquet")
+            return self.spark.read.load(folders, format=file_format, schema=self._layout(name))
+        return self.spark.createDataFrame([], layout or self._layout(name)).limit(0)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""
@@ -123,10 +122,13 @@ class Warehouse:
         """Rewrite tables that many appends have spread over small files."""
         self.publish(replace={name: self.table(name).hint("rebalance") for name in names})
 
+    def _layout(self, name: str) -> str:
+        return self._manifest["tables"][name]["layout"] if name in self._manifest["tables"] else STORED_TABLES[name].ddl
+
     def _like_stored(self, name: str, rows: DataFrame) -> DataFrame:
         if not self.has(name):
             return rows
-        layout: StructType = self.table(name).schema
+        layout = StructType.fromDDL(self._layout(name))
         require_layout(name, found=rows.schema, declared=layout)
         return rows.selectExpr(*layout.names)
 

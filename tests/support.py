@@ -124,7 +124,7 @@ def settings(spark: SparkSession, values: dict):
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def _arrow(layout: str, rows) -> pa.Table:

@@ -33,7 +33,7 @@ def with_history(rows):
 def test_position_sum_and_previous_value(spark, any_task_size):
     rows = skewed_rows()
     groups = ordered_groups(frame(spark, LAYOUT, rows).repartition(5), ["key"], ["place"])
-    groups = groups.numbered("position").running_sum(F.zeroifnull("value"), "total").previous("value", "last")
+    groups = groups.numbered("position").running_sums(total=F.zeroifnull("value")).previous("value", "last")
     expected = []
     for row, earlier in with_history(rows):
         known = [value for value in earlier if value]
