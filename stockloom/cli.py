@@ -70,7 +70,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables, which is only read."""
-    return plans.all_queries()[options.name](spark, options.data)
+    query = plans.all_queries()[options.name]
+    if options.as_of and "as_of" in inspect.signature(query).parameters:
+        return query(spark, options.data, as_of=options.as_of)
+    return query(spark, options.data)
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -151,6 +154,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, on_warehouse=False)
     query.add_argument("name", choices=sorted(plans.all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")
+    query.add_argument("--as-of", type=_instant, help="the time to take for now, in queries that need one")
 
     load = command("load", _load)
     load.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")

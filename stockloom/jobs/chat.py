@@ -34,10 +34,9 @@ def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     entered = materialize(drafts.replay(draft_events(updates), awaited_only=True))
     submitted = publishing.chat_submissions(entered)
     judged = materialize(publishing.judge(submitted, warehouse.table("products"), ["completed_at", "update_id"]))
-    unfinished = top_per_group(entered, ["user_id"], [F.desc("draft_no")], 1).where(f"NOT {_FINISHED}")
     saved, added = concurrently(
         warehouse.spark,
-        lambda: sessions.upsert_sessions(warehouse.table(SESSIONS), materialize(sessions.draft_writes(unfinished))),
+        lambda: _with_latest_drafts(warehouse.table(SESSIONS), entered),
         lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
     )
     warehouse.publish(replace={SESSIONS: saved}, append=added)
@@ -93,6 +92,13 @@ def clean_sessions(warehouse: Warehouse, updates: DataFrame) -> None:
     warehouse.publish({SESSIONS: sessions.without_finished(warehouse.table(SESSIONS), updates)})
 
 
+def _with_latest_drafts(stored: DataFrame, entered: DataFrame) -> DataFrame:
+    """The sessions with each user's latest draft saved, or without the user's session if that draft is finished."""
+    latest = materialize(top_per_group(entered, ["user_id"], [F.desc("draft_no")], 1))
+    saved = sessions.upsert_sessions(stored, sessions.draft_writes(latest.where(f"NOT {_FINISHED}")))
+    return sessions.delete_sessions(saved, sessions.draft_writes(latest.where(_FINISHED)))
+
+
 def _catalog_rows(warehouse: Warehouse, judged: DataFrame, published_at: Column) -> dict[str, DataFrame]:
     stored = {name: warehouse.table(name) for name in ("products", "product_specs", "images", "image_entities")}
     published = judged.where("status = 'published'").withColumn("published_at", published_at)

@@ -38,7 +38,8 @@ def delete_with_findings(warehouse: Warehouse, name: str, condition: Column) ->
     An order takes its payments and shipments along, while a shipment protects its address.
     """
     deletion = delete_rows(warehouse, name, condition)
-    gone = (_findings(table, rows, "'deleted'") for table, rows in deletion.deleted.items() if table in FULFILMENT_TABLES)
+    reached = (table for table in FULFILMENT_TABLES if table in deletion.deleted)
+    gone = (_findings(table, deletion.deleted[table], "'deleted'") for table in reached)
     return union_all([_findings(name, deletion.requests.where("blocking_rows > 0"), "'delete_blocked'"), *gone])
 
 

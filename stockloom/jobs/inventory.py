@@ -101,21 +101,26 @@ def _apply_runs(
         verdicts = inventory.judge(listed, variant_rows, products, variants, options.roll_up_all_variants)
         ledger, product_keys, variant_keys = concurrently(
             spark,
-            lambda: materialize(inventory.ledger(feed, verdicts)),
+            lambda: _by_run(inventory.ledger(feed, verdicts)),
             lambda: inventory.new_keys(verdicts.products, products, PRODUCT_ID_LENGTH, variants.select("product_id")),
             lambda: inventory.new_keys(verdicts.variants, variants, VARIANT_ID_LENGTH),
         )
         changes = {}
         if VARIANT_SHEET in sheets:
             parents = products.select(*product_keys.columns).unionByName(product_keys)
-            changes[PRODUCT_VARIANTS] = materialize(inventory.variant_changes(verdicts.variants, parents, variant_keys))
-        changes[PRODUCTS] = materialize(inventory.product_changes(verdicts.products, slugs.result(), product_keys))
+            changes[PRODUCT_VARIANTS] = _by_run(inventory.variant_changes(verdicts.variants, parents, variant_keys))
+        changes[PRODUCTS] = _by_run(inventory.product_changes(verdicts.products, slugs.result(), product_keys))
 
     for run_at in runs:
         _publish_run(warehouse, run_at, sheets, changes, ledger)
         log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
 
 
+def _by_run(rows: DataFrame) -> DataFrame:
+    """Write rows down in order of run, so that reading one run skips the pages of the others."""
+    return materialize(rows.sortWithinPartitions("run_at"))
+
+
 def _publish_run(
     warehouse: Warehouse,
     run_at: datetime,

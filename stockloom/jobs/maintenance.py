@@ -80,7 +80,11 @@ def purge_abandoned_orders(
     items = deleted.get("order_items", warehouse.table("order_items"))
     lost = items.groupBy(F.expr("order_id AS id")).agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     return deleted["shop_orders"].join(lost, "id", "left").selectExpr(
-        "id AS order_id", "status", "created_at", "coalesce(lines, 0) AS lines_deleted", "coalesce(units, 0) AS units_deleted"
+        "id AS order_id",
+        "status",
+        "created_at",
+        "coalesce(lines, 0) AS lines_deleted",
+        "coalesce(units, 0) AS units_deleted",
     )
 
 

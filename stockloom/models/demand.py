@@ -53,10 +53,8 @@ def _rates(offered: DataFrame, history: DataFrame, held_out: int) -> DataFrame:
     per_product = history.groupBy("product_id").agg(
         F.expr(f"array({', '.join(sums)}) AS sums"), F.expr(f"sum(if(age < {held_out}, units, 0)) AS since")
     )
-    rates = (
-        f"coalesce(sums[{index}], 0) / (expm1(({held_out} - age - 1) / {memory}) / expm1(-1 / {memory}) + {_PRIOR_DAYS})"
-        for index, memory in enumerate(MEMORY_DAYS)
-    )
+    days_offered = (f"expm1(({held_out} - age - 1) / {memory}) / expm1(-1 / {memory})" for memory in MEMORY_DAYS)
+    rates = (f"coalesce(sums[{index}], 0) / ({days} + {_PRIOR_DAYS})" for index, days in enumerate(days_offered))
     both = offered.where(f"age >= {held_out}").join(per_product, "product_id", "left")
     return both.selectExpr("product_id", f"array({', '.join(rates)}) AS rates", "coalesce(since, 0) AS since")
 

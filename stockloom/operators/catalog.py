@@ -135,7 +135,8 @@ def leading_cards(catalog: Catalog, ranking: DataFrame, count: int, first_place:
 
     At most a page of ids is fetched. As filters they reach the scans of the other tables.
     """
-    _check_page(1, count)
+    if not 1 <= count <= MAX_PAGE_SIZE:
+        raise ValueError(f"a list holds between 1 and {MAX_PAGE_SIZE} cards")
     leaders = ranking.limit(count).toArrow()
     ids, places = leaders["id"].to_pylist(), pa.array(range(first_place, first_place + len(leaders)), pa.int64())
     placed = ranking.sparkSession.createDataFrame(leaders.append_column("place", places))

@@ -128,7 +128,8 @@ def _place() -> Column:
     """The number of a draft's place."""
     photos = f"if(coalesce(paused_from, state) = 'images', least(size(file_ids), {MAX_PHOTOS}), 0)"
     names = ", ".join(f"'{state}/{paused_from or ''}/{count}'" for state, paused_from, count in PLACES)
-    return F.expr(f"int(array_position(array({names}), concat_ws('/', state, coalesce(paused_from, ''), {photos})) - 1)")
+    name = f"concat_ws('/', state, coalesce(paused_from, ''), {photos})"
+    return F.expr(f"int(array_position(array({names}), {name}) - 1)")
 
 
 def _assemble(labelled: DataFrame) -> DataFrame:
@@ -138,13 +139,14 @@ def _assemble(labelled: DataFrame) -> DataFrame:
         return f"sort_array(collect_list(struct({_TURN}, {value} AS entry)) FILTER (WHERE fills = '{field}')).entry"
 
     texts = ", ".join(f"max(text) FILTER (WHERE fills = '{field}') AS {field}" for field in TEXT_FIELDS)
+    lists = f"{entries('specs', 'text')} AS specs, {entries('images', 'file_id')} AS file_ids"
     attempts = labelled.groupBy("user_id", "draft_no", "attempt").agg(
         F.expr("min(sent_at) AS first_at"),
         F.expr("count(*) AS events"),
         F.expr("bool_or(event = 'restart') AS restarted"),
         F.expr("max(struct(sent_at AS last_at, update_id AS last_update_id, chat_id, state, paused_from)) AS ending"),
         F.expr(f"max(struct({_TURN}, prompt_id)) FILTER (WHERE prompt_id IS NOT NULL) AS prompt"),
-        F.expr(f"struct({texts}, {entries('specs', 'text')} AS specs, {entries('images', 'file_id')} AS file_ids) AS content"),
+        F.expr(f"struct({texts}, {lists}) AS content"),
     )
     drafts = attempts.groupBy("user_id", "draft_no").agg(
         F.expr("min(first_at) AS first_at"),
@@ -160,7 +162,8 @@ def _assemble(labelled: DataFrame) -> DataFrame:
 def _continued(drafts: DataFrame, earlier: DataFrame) -> DataFrame:
     """Put what the earlier drafts held before what the events added, unless they were restarted."""
     held = f"struct({', '.join(TEXT_FIELDS)}, specs, file_ids) AS held"
-    both = drafts.join(earlier.selectExpr("user_id", "draft_no", "first_at AS began", held), ["user_id", "draft_no"], "left")
+    key = ["user_id", "draft_no"]
+    both = drafts.join(earlier.selectExpr(*key, "first_at AS began", held), key, "left")
     photos = f"slice(concat(held.file_ids, file_ids), 1, greatest(size(held.file_ids), {MAX_PHOTOS}))"
     merged = {field: f"coalesce({field}, held.{field})" for field in TEXT_FIELDS} | {
         "specs": "coalesce(concat(held.specs, specs), specs)",

@@ -41,7 +41,9 @@ def with_state_fields(sessions: DataFrame) -> DataFrame:
 
 def draft_state() -> Column:
     """A draft row as the JSON state of a session. It notes its last event, so that none is applied twice."""
-    price, stock = (rf"try_parse_json(regexp_replace({text}, r'^\+?(-?)0*(?=[0-9])', '$1'))" for text in ("price", "stock"))
+    # JSON numbers have neither a plus sign nor leading zeros.
+    as_number = r"try_parse_json(regexp_replace({}, r'^\+?(-?)0*(?=[0-9])', '$1'))"
+    price, stock = as_number.format("price"), as_number.format("stock")
     return F.expr(
         f"""to_json(struct(
             struct(sku, name, category, {price} AS price, {stock} AS stock, description) AS product,
@@ -88,7 +90,8 @@ def merge_activity(activity: DataFrame) -> DataFrame:
     A user has at most about one stretch per day, however busy, so these windows stay small.
     """
     in_time = Window.partitionBy("user_id").orderBy("opened_at", "last")
-    alive_until = shifted(F.max("last.sent_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), SESSION_LIFETIME)
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    alive_until = shifted(F.max("last.sent_at").over(earlier), SESSION_LIFETIME)
     marked = activity.withColumn("opens", F.when(F.col("opened_at") < alive_until, 0).otherwise(1))
     numbered = marked.withColumn("session_no", F.sum("opens").over(in_time).cast("int"))
     return numbered.groupBy("user_id", "session_no").agg(

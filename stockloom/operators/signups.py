@@ -141,8 +141,9 @@ def linked_identities(events: DataFrame, users: DataFrame) -> DataFrame:
     """
     seen = decode_deliveries(events).selectExpr("auth_provider_id", "explode_outer(all_emails) AS email")
     uses = seen.unionByName(users.select("auth_provider_id", "email")).where("auth_provider_id != ''")
-    uses = materialize(uses.select(F.col("auth_provider_id").alias("node"), ascii_lower("email").alias("email")).distinct())
-    per_email = uses.where("email != ''").groupBy("email").agg(F.min("node").alias("lowest"), F.count("*").alias("users"))
+    uses = materialize(uses.withColumn("email", ascii_lower("email")).toDF("node", "email").distinct())
+    addressed = uses.where("email != ''")
+    per_email = addressed.groupBy("email").agg(F.min("node").alias("lowest"), F.count("*").alias("users"))
     labels = connected_components(lookup(uses, per_email.where("users > 1"), "email", "inner").select("node", "lowest"))
     groups = labels.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("members"))
     grouped = uses.select("node").distinct().join(lookup(labels, groups, "component"), "node", "left")

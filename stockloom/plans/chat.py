@@ -53,17 +53,16 @@ def publish_drafts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     products, specs, links, images = warehouse.tables("products", "product_specs", "image_entities", "images")
     pictures = linked_images(links.where(F.col("entity_type") == PRODUCT), images)
     spec_lists = nested(specs, "product_id", "sort_order", "spec_name AS name, spec_value AS value")
+    image_lists = nested(pictures, "entity_id", "sort_order", "url, alt_text, is_primary")
+    entered = ("sku", "name", "category", "price", "stock_count", "full_desc")
     published = (
         judged.where("status = 'published'")
         .select("session_id", "status", "sku")
-        .join(products.select("id", "sku", "name", "category", "price", "stock_count", "full_desc"), "sku")
-        .join(spec_lists.toDF("id", "specs"), "id", "left")
-        .join(nested(pictures, "entity_id", "sort_order", "url, alt_text, is_primary").toDF("id", "images"), "id", "left")
-        .selectExpr(
-            *("session_id", "status", "id AS product_id", "sku", "name", "category", "price", "stock_count", "full_desc"),
-            "coalesce(specs, array()) AS specs",
-            "coalesce(images, array()) AS images",
-        )
+        .join(products.selectExpr("id AS product_id", *entered), "sku")
+        .join(spec_lists.toDF("product_id", "specs"), "product_id", "left")
+        .join(image_lists.toDF("product_id", "images"), "product_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("specs", "images")})
+        .select("session_id", "status", "product_id", *entered, "specs", "images")
     )
     refused = judged.where("status != 'published'").select("session_id", "status")
     return published.unionByName(refused, allowMissingColumns=True)

@@ -16,7 +16,8 @@ CHAT_UPDATE_ROUTING = f"SELECT update_id, user_id, route, draft_event FROM ({ROU
 # The sessions of the rows in ``counted``.
 SPANS = """
 SELECT user_id, session_no::INT AS session_no, min(sent_at) AS opened_at, max(sent_at) AS last_at,
-    max(sent_at) + INTERVAL 24 HOURS AS expires_at, count(*) AS events, arg_max(chat_id, (sent_at, update_id)) AS chat_id
+    max(sent_at) + INTERVAL 24 HOURS AS expires_at, count(*) AS events,
+    arg_max(chat_id, (sent_at, update_id)) AS chat_id
 FROM (
     SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY sent_at, update_id) AS session_no
     FROM (
@@ -30,7 +31,8 @@ FROM (
 CHAT_SESSION_SPANS = f"WITH counted AS ({ROUTED_UPDATES}) {SPANS}"
 
 SESSION_STATES = """
-SELECT *, TRY_CAST(state AS JSON) AS j, if(json_type(j, '$.fsm_state') = 'VARCHAR', j ->> '$.fsm_state', NULL) AS fsm_state
+SELECT *, TRY_CAST(state AS JSON) AS j,
+    if(json_type(j, '$.fsm_state') = 'VARCHAR', j ->> '$.fsm_state', NULL) AS fsm_state
 FROM user_sessions
 """
 
@@ -43,7 +45,8 @@ FROM ({SESSION_STATES}) WHERE expires_at > TIMESTAMPTZ '2025-07-01 00:00:00+00'
 """
 
 EXPECTED_REPLY_UPDATE = """
-SELECT DISTINCT ON (s.id) s.id AS session_id, coalesce(prompt_id, expected_reply_message_id) AS expected_reply_message_id,
+SELECT DISTINCT ON (s.id) s.id AS session_id,
+    coalesce(prompt_id, expected_reply_message_id) AS expected_reply_message_id,
     coalesce(sent_at, updated_at) AS updated_at, expires_at, prompt_id IS NOT NULL AS prompted
 FROM user_sessions s LEFT JOIN chat_updates u
     ON u.user_id = s.user_id AND u.chat_id = s.chat_id AND session_type = 'add_product' AND prompt_id IS NOT NULL

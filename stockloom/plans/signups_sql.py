@@ -52,8 +52,9 @@ FROM ({DELIVERIES})
 USER_EVENT_PROFILES = f"""
 SELECT delivery_id, auth_provider_id,
     coalesce(nullif(concat(first, if(first != '' AND last IS NOT NULL, ' ', ''), last), ''), 'User') AS name,
-    CASE WHEN len(entries) > 0 THEN coalesce(if(len(verified) > 0, verified[1], entries[1]) ->> '$.email_address', '') END
-        AS email,
+    CASE WHEN len(entries) > 0
+        THEN coalesce(if(len(verified) > 0, verified[1], entries[1]) ->> '$.email_address', '')
+    END AS email,
     len(verified) > 0 AS email_verified,
     make_timestamptz(if(created BETWEEN -62135596800000 AND 253402300799999, created, NULL) * 1000) AS created_at,
     make_timestamptz(if(updated BETWEEN -62135596800000 AND 253402300799999, updated, NULL) * 1000) AS updated_at

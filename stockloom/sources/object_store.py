@@ -52,7 +52,8 @@ class ObjectStore:
     def objects_of(self, skus: DataFrame) -> DataFrame:
         """``object_key, sku`` of the objects in the folders of the given SKUs."""
         filed = self.objects().where("contains(object_key, '/')")
-        return matching(filed.selectExpr("object_key", "substring_index(object_key, '/', 1) AS sku"), skus.select("sku").distinct())
+        by_sku = filed.withColumn("sku", F.substring_index("object_key", "/", 1))
+        return matching(by_sku, skus.select("sku").distinct())
 
     def delete(self, skus: DataFrame, dry_run: bool = False) -> DataFrame:
         """Delete ``objects_of`` the SKUs and return them. A dry run only returns them."""

@@ -66,8 +66,9 @@ def read_download(spark: SparkSession, path: str, run_at: datetime, sheet: str,
         raise FileNotFoundError(path)
     layout = ", ".join(f"{letter} string" for letter in _letters(width))
     lines = spark.read.schema(layout).options(**_DIALECT, **_READING).csv(path)
-    row_no = F.monotonically_increasing_id() + FIRST_DATA_ROW
-    return lines.select(F.lit(run_at).alias("run_at"), F.lit(sheet).alias("sheet"), row_no.alias("row_no"), F.expr(_cells(width)))
+    labelled = lines.withColumns({"run_at": F.lit(run_at), "sheet": F.lit(sheet)})
+    row_no = f"monotonically_increasing_id() + {FIRST_DATA_ROW} AS row_no"
+    return labelled.selectExpr("run_at", "sheet", row_no, _cells(width))
 
 
 def within_range(feed: DataFrame, cell_range: str) -> DataFrame:

@@ -143,9 +143,12 @@ class Warehouse:
             return json.loads(stream.readAllBytes())
 
     def _newest_version(self) -> int:
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/manifests/*.json")
-        in_name_order = file_system.globStatus(pattern)
-        return int(in_name_order[-1].getPath().getName().removesuffix(".json")) if in_name_order else 0
+        """Versions have no gaps, so a search by doubling steps finds the last without listing them all."""
+        newest, step = self.version, 1
+        while step:
+            file_system, path = hadoop_path(self.spark, self._manifest_path(newest + step))
+            newest, step = (newest + step, 2 * step) if file_system.exists(path) else (newest, step // 2)
+        return newest
 
     def _commit(self, manifest: dict[str, Any]) -> None:
         file_system, draft = hadoop_path(self.spark, f"{self.root}/manifests/{uuid.uuid4().hex}.draft")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +19,20 @@ def watch_folder(spark: SparkSession, folder: str, table: str, **options: str |
     return spark.readStream.schema(LAYOUTS[table]).options(recursiveFileLookup="true", **options).parquet(str(folder))
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows that repeat an integer ``key`` within one Arrow batch.
+
+    A streaming ``dropDuplicates`` has no partial step, so without this every copy of a delivery that
+    is retried without end would travel to the same task. Define the watermark afterwards.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its checkpoint beside the warehouse.
 

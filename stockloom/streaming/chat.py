@@ -24,7 +24,7 @@ from stockloom.operators.sessions import SESSION_LIFETIME
 from stockloom.runtime import materialize
 from stockloom.schema import LAYOUTS
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import is_new, start, start_batches
+from stockloom.streaming.base import is_new, start, start_batches, thin_out_copies
 
 DRAFT_STREAM = "draft_workflow"
 PENDING_EVENTS = "pending_draft_events"
@@ -125,8 +125,9 @@ def start_reply_matching(updates: DataFrame, warehouse: Warehouse, every: str |
     Updates may come in any order, so copies are recognised without a watermark. That is done after
     the join, where only the few matches need to be remembered.
     """
-    matches = sessions.awaited_replies(updates, warehouse.table("user_sessions")).dropDuplicates(["update_id"])
-    writer = matches.writeStream.format("parquet").option("path", f"{warehouse.root}/{REPLIES}")
+    matches = sessions.awaited_replies(updates, warehouse.table("user_sessions"))
+    distinct = thin_out_copies(matches, "update_id").dropDuplicates(["update_id"])
+    writer = distinct.writeStream.format("parquet").option("path", f"{warehouse.root}/{REPLIES}")
     return start(writer, warehouse, REPLIES, every)
 
 
@@ -138,7 +139,7 @@ def matched_replies(warehouse: Warehouse) -> DataFrame:
 
 def _distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:
     """Routed updates without copies. A copy shares its original's arrival time, so old ids can be forgotten."""
-    routed = route_updates(updates).select("received_at", *columns)
+    routed = thin_out_copies(route_updates(updates).select("received_at", *columns), "update_id")
     return routed.withWatermark("received_at", "24 hours").dropDuplicates(["update_id", "received_at"])
 
 

@@ -10,8 +10,6 @@ from stockloom.runtime import materialize
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.base import start_batches
 
-SYNC_INTERVAL = "30 minutes"
-
 
 def start_inventory_sync(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None, options: SyncOptions = SyncOptions()

@@ -7,30 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.operators import sales
-from stockloom.runtime import materialize
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.base import is_new, start_batches
 
 DAILY_UNITS = "daily_units_sold"
 
+# So many batches are appended as partial sums before the table is summed up and rewritten.
+BATCHES_PER_REWRITE = 20
+
 
 def start_daily_units(items: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each line to its order's day, looking the order up in the warehouse.
 
     No line is too late, so no watermark could ever release a day from Spark's state store. The totals
-    live in the table instead, and each batch is summed before it is added to them.
+    live in a table instead, and most batches write only their own sums to it.
     """
 
-    def add_lines(batch: DataFrame, number: int) -> None:
-        if is_new(warehouse, DAILY_UNITS, number):
-            lines = materialize(batch, warehouse.spark)
-            both = daily_units(warehouse).unionByName(sales.daily_units(lines, warehouse.table("shop_orders")))
-            sums = (F.sum(measure).alias(measure) for measure in ("units_sold", "line_count"))
-            warehouse.publish({DAILY_UNITS: both.groupBy("day", "product_id").agg(*sums)}, progress={DAILY_UNITS: number})
+    def add_lines(lines: DataFrame, number: int) -> None:
+        if not is_new(warehouse, DAILY_UNITS, number):
+            return
+        added = {DAILY_UNITS: sales.daily_units(lines, warehouse.table("shop_orders"))}
+        crowded = len(warehouse.folders(DAILY_UNITS)) >= BATCHES_PER_REWRITE
+        warehouse.publish({DAILY_UNITS: daily_units(warehouse)} if crowded else {}, added, {DAILY_UNITS: number})
 
     return start_batches(items.select("order_id", "product_id", "quantity"), warehouse, DAILY_UNITS, add_lines, every)
 
 
 def daily_units(warehouse: Warehouse) -> DataFrame:
-    """The totals that ``start_daily_units`` keeps."""
-    return warehouse.table(DAILY_UNITS, layout="day date, product_id bigint, units_sold bigint, line_count bigint")
+    """Units and lines sold per day and product, as of the last batch."""
+    parts = warehouse.table(DAILY_UNITS, layout="day date, product_id bigint, units_sold bigint, line_count bigint")
+    return parts.groupBy("day", "product_id").agg(*(F.sum(name).alias(name) for name in ("units_sold", "line_count")))

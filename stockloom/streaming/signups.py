@@ -11,7 +11,7 @@ from stockloom.operators.merge import upsert_rows
 from stockloom.operators.signups import decode_deliveries
 from stockloom.runtime import materialize
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import start_batches
+from stockloom.streaming.base import start_batches, thin_out_copies
 
 HEALTH = "webhook_health"
 
@@ -28,7 +28,7 @@ def start_webhook_health(
 
     The log comes in order of arrival, give or take ``disorder``. Older state is dropped.
     """
-    outcomes = decode_deliveries(events).select("delivery_id", "received_at", "outcome")
+    outcomes = thin_out_copies(decode_deliveries(events).select("delivery_id", "received_at", "outcome"), "delivery_id")
     distinct = outcomes.withWatermark("received_at", disorder).dropDuplicates(["delivery_id", "received_at"])
     counts = distinct.groupBy(F.window("received_at", "1 hour"), "outcome").count()
     hours = counts.selectExpr("window.start AS hour_start", "outcome", "count AS deliveries")

@@ -26,11 +26,13 @@ PRICES = [
     *("99999999.994", "99999999.995", "-1e30", "1e999", "0e999", "1e-999999999", "0.00001e7"),
 ]
 SPECS = [
-    *(None, "null", "[]", "[null]", "[{}]", '[{"spec_name": "a", "spec_value": " b ", "unit": 1}, {"spec_name": null}]'),
+    *(None, "null", "[]", "[null]", "[{}]", '[{"spec_name": "12", "spec_value": "{true}"}]'),
+    '[{"spec_name": "a", "spec_value": " b ", "unit": 1}, {"spec_name": null}]',
     *("", "{}", "7", '"x"', '["a:b"]', '[{"spec_value": 5}]', '[{"spec_name": ["a"]}]', "[[]]", "[{", "[] []", "[]}"),
 ]
 BROKEN_BODIES = [
-    *(None, "", "null", "[]", "[{}]", "7", '{"type": "user.created"', "{'type': 'user.created'}", "{} {}", '{}, "x": {}'),
+    *(None, "", "null", "[]", "[{}]", "7", '{"type": "user.created"', "{'type': 'user.created'}"),
+    *("{} {}", '{}, "x": {}', '{"type": true}', '{"object": -1.5e3}', '{"data": {"last_name": {}}}'),
     *('{"type": 5}', '{"data": "x"}', '{"data": ""}', '{"data": []}', '{"data": {"id": 7}}', '{"timestamp": "5"}'),
     *('{"timestamp": 1.0}', '{"timestamp": 9223372036854775808}', '{"data": {"email_addresses": {}}}'),
     *('{"data": {"email_addresses": ["a"]}}', '{"data": {"email_addresses": [{"verification": {"status": true}}]}}'),
@@ -69,7 +71,7 @@ def _catalog(draw: random.Random) -> dict[str, list[dict]]:
             "original_price": pick([None, Decimal("99999999.99")]),
             "category": pick([None, "", "toys", "Toys", "beds"]),
             "stock_count": pick([0, 3, 10, INT_MAX]),
-            "specs": SPECS[number % len(SPECS)] if number > 20 else pick(SPECS[:6]),
+            "specs": SPECS[number % len(SPECS)] if number > 20 else pick(SPECS[:7]),
             "created_at": at(days=-pick([1, 2, 45, 200, 400])),
             "ready_for_sale": number % 5 != 0,
             "full_desc": pick([None, "long\r\ntext \N{LINE SEPARATOR}" * 900]),
@@ -143,7 +145,9 @@ def _orders(draw: random.Random) -> dict[str, list[dict]]:
 
 def _feed(draw: random.Random, skus: list[str], variant_skus: list[str]) -> list[dict]:
     pick = draw.choice
-    listed = [*skus[:25], *(f"n-{number}" for number in range(12)), "", None, f"{WIDE_SPACE}p-3\n", "x" * 101, "🐾" * 100]
+    listed = [
+        *skus[:25], *(f"n-{number}" for number in range(12)), "", None, f"{WIDE_SPACE}p-3\n", "x" * 101, "🐾" * 100
+    ]
     children = [*variant_skus[:25], *(f"w-{number}" for number in range(12)), "", " v-1 ", "y" * 101]
     names = [*NAMES, "n" * 256]
 
@@ -180,7 +184,9 @@ def _files(draw: random.Random, skus: list[str]) -> list[dict]:
     for path in paths:
         content = draw.choice([b"", b"same", draw.randbytes(40), draw.randbytes(9000)])
         readable = draw.random() < 0.85
-        files.append({"path": path, "size_bytes": len(content), "modified_at": NOW, "content": content if readable else None})
+        files.append(
+            {"path": path, "size_bytes": len(content), "modified_at": NOW, "content": content if readable else None}
+        )
     return files
 
 
@@ -224,7 +230,10 @@ def _accounts(draw: random.Random) -> dict[str, list[dict]]:
 def _chat(draw: random.Random) -> dict[str, list[dict]]:
     pick = draw.choice
     noise = [
-        *({"kind": "callback", "button": button} for button in ("pause", "pause", "resume", "restart", "cancel", "Done")),
+        *(
+            {"kind": "callback", "button": button}
+            for button in ("pause", "pause", "resume", "restart", "cancel", "Done")
+        ),
         *({"kind": "message", "reply_to_user_id": BOT, "text": text} for text in (None, "", "abc", "5\n", "٣", "1.")),
         {"kind": "edited_message", "command": "add", "reply_to_user_id": BOT},
         {"kind": "message", "command": "Add", "button": "cancel"},
@@ -275,8 +284,12 @@ def _chat(draw: random.Random) -> dict[str, list[dict]]:
         files = pick([None, [], ["f1", "f1", None], [f"f{number}" for number in range(4)], ["f"] * 7])
         return json.dumps({"product": product, "specs": specs, "image_file_ids": files, "fsm_state": fsm_state})
 
-    waiting = ["init", "sku", "category", "price", "specs", "specs", "images", "images", "confirm", "paused", "cancelled", 5]
-    states = [*(state(pick(waiting)) for _ in range(20)), "{}", "[]", "oops", '"completed"', '{"product": 1, "specs": {}}']
+    waiting = [
+        "init", "sku", "category", "price", "specs", "specs", "images", "images", "confirm", "paused", "cancelled", 5
+    ]
+    states = [
+        *(state(pick(waiting)) for _ in range(20)), "{}", "[]", "oops", '"completed"', '{"product": 1, "specs": {}}'
+    ]
     states += [state("completed") for _ in range(50)]
     sessions = [
         {

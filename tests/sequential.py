@@ -60,10 +60,10 @@ def cents(text: str) -> Decimal | None:
 
 
 def read_row(row: dict) -> dict:
-    a, b, c, d, _, f, g, *_, l = ((text or "").strip(SPACES) for text in (row["cells"] + [""] * 12)[:12])
+    a, b, c, d, _, f, g, *_, last = ((text or "").strip(SPACES) for text in (row["cells"] + [""] * 12)[:12])
     fields, delta, price = {"sku": b, "parent_sku": a, "name": c}, d, f
     if row["sheet"] == "products":
-        fields, delta, price = {"sku": a, "name": b, "ready_for_sale": c == "Y", "short_desc": d}, g, l
+        fields, delta, price = {"sku": a, "name": b, "ready_for_sale": c == "Y", "short_desc": d}, g, last
     hexadecimal, decimal = re.match("[+-]?0[xX][0-9a-fA-F]+", delta), re.match("[+-]?[0-9]+", delta)
     amount = re.match(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", price)
     delta = int(hexadecimal[0], 16) if hexadecimal else int(decimal[0]) if decimal else 0
@@ -135,13 +135,16 @@ class Inventory:
                 outcome = "updated" if row["sku"] in table else "inserted"
                 row.update(outcome=outcome, stock_before=before, stock_after=before + row["delta"])
                 values = {field: row[field] for field in ("sku", *fields)}
-                table.setdefault(row["sku"], {}).update(values, stock_count=row["stock_after"], updated_at=row["run_at"])
+                table.setdefault(row["sku"], {}).update(
+                    values, stock_count=row["stock_after"], updated_at=row["run_at"]
+                )
         merged = {sku: row for sku, row in counted.items() if row["stock_after"] is not None}
         return [(row, merged[row["sku"]]) for row in rows if row["sku"] in merged]
 
 
 DAY = timedelta(hours=24)
 ASKED = ("sku", "name", "category", "price", "stock", "description")
+BUTTONS = ("skip", "done", "confirm", "reject", "cancel", "restart", "pause", "resume")
 STEPS = (*ASKED, "specs", "images", "confirm")
 
 
@@ -151,9 +154,10 @@ def events_by_user(updates) -> dict[int, list[dict]]:
     for update in sorted({row["update_id"]: row for row in updates}.values(), key=itemgetter("sent_at", "update_id")):
         event = None
         if update["kind"] == "message":
-            event = "next" if update["reply_to_user_id"] == update["bot_id"] else {"add": "start"}.get(update["command"])
-        elif update["kind"] == "callback":
-            event = update["button"] if update["button"] in "skip done confirm reject cancel restart pause resume".split() else None
+            is_reply = update["reply_to_user_id"] == update["bot_id"]
+            event = "next" if is_reply else {"add": "start"}.get(update["command"])
+        elif update["kind"] == "callback" and update["button"] in BUTTONS:
+            event = update["button"]
         if event and update["user_id"] is not None:
             by_user[update["user_id"]].append(update | {"event": event})
     return by_user

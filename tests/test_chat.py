@@ -41,9 +41,13 @@ def test_drafts(spark, data_dir, any_task_size):
 
 
 def test_funnel(spark, data_dir):
-    drafts = [draft for events in events_by_user(stored(data_dir, "chat_updates")).values() for draft in drafts_of(events)]
+    drafts = [
+        draft for events in events_by_user(stored(data_dir, "chat_updates")).values() for draft in drafts_of(events)
+    ]
     reached = Counter(state for draft in drafts for state in {*draft.met, draft.state})
-    ended, received = Counter(draft.state for draft in drafts), Counter(state for draft in drafts for state in draft.met)
+    ended, received = Counter(draft.state for draft in drafts), Counter(
+        state for draft in drafts for state in draft.met
+    )
     states = enumerate(("init", *STEPS, "completed", "cancelled", "paused"), 1)
     expected = [(state, position, reached[state], ended[state], received[state]) for position, state in states]
     assert tuples(queries.draft_funnel(spark, data_dir)) == sorted(expected)
@@ -79,9 +83,13 @@ def submission(state: dict) -> dict | None:
 
     try:
         product = member(state.get("product"), {})
-        sku, name, category, description = (member(product.get(text), "") for text in ("sku", "name", "category", "description"))
+        sku, name, category, description = (
+            member(product.get(text), "") for text in ("sku", "name", "category", "description")
+        )
         price, stock = cents(member(product.get("price"), 0, Decimal)), member(product.get("stock"), 0)
-        lines, files = ([member(text, "") for text in member(state.get(key), [])] for key in ("specs", "image_file_ids"))
+        lines, files = (
+            [member(text, "") for text in member(state.get(key), [])] for key in ("specs", "image_file_ids")
+        )
     except TypeError:
         return None
     specs = {}
@@ -104,7 +112,9 @@ def test_publishing_stored_drafts(spark, data_dir):
         if saved_draft(session).get("fsm_state") == "completed":
             product = submission(saved_draft(session))
             status = status_of(product, taken) if product else "invalid"
-            expected.append({"session_id": session["id"], "status": status} | (product if status == "published" else {}))
+            expected.append(
+                {"session_id": session["id"], "status": status} | (product if status == "published" else {})
+            )
     rows = records(queries.publish_drafts(spark, data_dir))
     new_ids = {row.pop("product_id") for row in rows} - {None, *(product["id"] for product in products)}
     assert len(new_ids) == len(taken) - len(products) > 0
@@ -119,7 +129,9 @@ def test_resuming_stored_drafts(spark, data_dir, any_task_size):
         if not alive or state.get("fsm_state") not in ("init", *STEPS):
             continue
         texts = {key: text for key, text in state.get("product", {}).items() if text and isinstance(text, str)}
-        specs, files = (found if isinstance(found := state.get(key), list) else [] for key in ("specs", "image_file_ids"))
+        specs, files = (
+            found if isinstance(found := state.get(key), list) else [] for key in ("specs", "image_file_ids")
+        )
         draft = Draft(state["fsm_state"], **texts, specs=specs, file_ids=files)
         for event in events:
             if draft.is_over_at(event):
@@ -169,14 +181,33 @@ def dialogue(spark, steps, start=0):
 
 def test_a_draft_is_saved_resumed_and_never_advanced_twice(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
-    finished = ["/add", "a-1", "Lead", "walking", "abc", "29.995", "3", "[skip]", "k:v:w", "k:x", "plain", "[done]", "<f1>", "<f2>"]
+    finished = [
+        "/add",
+        "a-1",
+        "Lead",
+        "walking",
+        "abc",
+        "29.995",
+        "3",
+        "[skip]",
+        "k:v:w",
+        "k:x",
+        "plain",
+        "[done]",
+        "<f1>",
+        "<f2>",
+    ]
     updates = dialogue(spark, [*finished, "[done]", "[confirm]", "/add", "a-2", "Mat", "beds", "+007.50", "4", "soft"])
     for _ in range(2):
         jobs.enter_products(warehouse, updates)
-    assert tuples(warehouse.table("products"), "id", "sku", "price", "ready_for_sale") == [(1, "a-1", Decimal("30.00"), False)]
+    assert tuples(warehouse.table("products"), "id", "sku", "price", "ready_for_sale") == [
+        (1, "a-1", Decimal("30.00"), False)
+    ]
     specs = tuples(warehouse.table("product_specs"), "sort_order", "spec_name", "spec_value")
     assert specs == [(0, "k", "v:w"), (1, "plain", "plain")]
-    assert tuples(warehouse.table("image_entities"), "entity_id", "sort_order", "is_primary") == [(1, 0, True), (1, 1, False)]
+    assert tuples(warehouse.table("image_entities"), "entity_id", "sort_order", "is_primary") == [
+        (1, 0, True), (1, 1, False)
+    ]
 
     for taken in (1, 0):
         assert jobs.resume_drafts(warehouse, dialogue(spark, ["size:S"], start=100)).count() == taken

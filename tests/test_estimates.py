@@ -41,7 +41,9 @@ def test_heavy_hitters_among_far_more_keys_than_counters(spark):
 def test_distinct_buyers(spark, data_dir):
     exact = f"""SELECT category, coalesce(month, 'all') AS period, count(*) AS lines, count(DISTINCT buyer) AS buyers
         FROM ({SOLD_LINES}) WHERE month IS NOT NULL GROUP BY category, ROLLUP (month) ORDER BY ALL"""
-    for found, true in zip(tuples(sales.approx_distinct_buyers(spark, data_dir)), sql_records(data_dir, exact), strict=True):
+    for found, true in zip(
+        tuples(sales.approx_distinct_buyers(spark, data_dir)), sql_records(data_dir, exact), strict=True
+    ):
         assert found[:3] == (true["category"], true["period"], true["lines"])
         assert abs(found[3] - true["buyers"]) <= max(2, 0.05 * true["buyers"])
 
@@ -69,13 +71,17 @@ def test_categories_of_later_products(spark, scale, accuracy):
 def test_categories_with_little_or_nothing_to_learn_from(spark):
     products = frame(spark, "name string, category string", [("Rope 繩", "toys"), ("", None), ("🐾", None)])
     assert set(tuples(predict_categories(products, products), "predicted_category", "confidence")) == {("toys", 1.0)}
-    assert set(tuples(predict_categories(products.limit(0), products), "predicted_category", "confidence")) == {(None, None)}
+    assert set(tuples(predict_categories(products.limit(0), products), "predicted_category", "confidence")) == {
+        (None, None)
+    }
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_last_month(spark, scale):
     rows = records(predictions.demand_forecast(spark, sample_dir(scale)))
-    model, baseline = (sum(abs(row[guess] - row["actual_units"]) for row in rows) for guess in ("forecast_units", "previous_units"))
+    model, baseline = (
+        sum(abs(row[guess] - row["actual_units"]) for row in rows) for guess in ("forecast_units", "previous_units")
+    )
     assert model < baseline
     assert all(0 <= row["forecast_units"] < math.inf for row in rows)
 
@@ -90,7 +96,9 @@ def test_later_sales_change_no_forecast(spark, odd_data):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_personal_lists_beat_the_most_bought_products(spark, scale):
     data_dir, before, after, lists = sample_dir(scale), defaultdict(set), defaultdict(set), defaultdict(list)
-    for line in sql_records(data_dir, f"SELECT buyer, product_id, created_at FROM ({SOLD_LINES}) WHERE on_sale AND day IS NOT NULL"):
+    for line in sql_records(
+        data_dir, f"SELECT buyer, product_id, created_at FROM ({SOLD_LINES}) WHERE on_sale AND day IS NOT NULL"
+    ):
         (before if line["created_at"] < SALES_CUTOFF else after)[line["buyer"]].add(line["product_id"])
     for buyer, _, product, _ in tuples(predictions.buyer_recommendations(spark, data_dir)):
         lists[buyer].append(product)
@@ -101,7 +109,9 @@ def test_personal_lists_beat_the_most_bought_products(spark, scale):
     buyers = Counter(product for owned in before.values() for product in owned)
     popular = sorted(on_sale, key=lambda product: (-buyers[product], product))
     shared = {buyer: list(islice((p for p in popular if p not in owned), 6)) for buyer, owned in before.items()}
-    model, baseline = (sum(not after[buyer].isdisjoint(offers[buyer]) for buyer in before) for offers in (lists, shared))
+    model, baseline = (
+        sum(not after[buyer].isdisjoint(offers[buyer]) for buyer in before) for offers in (lists, shared)
+    )
     assert model > baseline
 
 
@@ -116,8 +126,12 @@ def test_lists_equal_scoring_every_product_for_every_buyer(spark, any_task_size)
         liking = sum(category[other] == category[product] for other in bought) / in_category[category[product]]
         return weight[product] * (liking + PRIOR_PURCHASES / sum(weight.values())) / (len(bought) + PRIOR_PURCHASES)
 
-    products = table(spark, "products", [{"id": key, "category": name, "ready_for_sale": True} for key, name in category.items()])
-    purchases = frame(spark, "buyer int, product_id bigint", [(buyer, product) for buyer in owned for product in owned[buyer]])
+    products = table(
+        spark, "products", [{"id": key, "category": name, "ready_for_sale": True} for key, name in category.items()]
+    )
+    purchases = frame(
+        spark, "buyer int, product_id bigint", [(buyer, product) for buyer in owned for product in owned[buyer]]
+    )
     found = tuples(recommend(products, purchases))
     for buyer, bought in owned.items():
         best = sorted((chance(bought, product) for product in category if product not in bought), reverse=True)[:6]

@@ -19,12 +19,16 @@ from tests.support import NOW, assert_same_rows, at, frame, stored, table, tuple
 
 def test_tables_come_after_those_they_refer_to():
     names = list(STORED_TABLES)
-    assert all(names.index(key.parent) < names.index(name) for name in names for key in STORED_TABLES[name].foreign_keys)
+    assert all(
+        names.index(key.parent) < names.index(name) for name in names for key in STORED_TABLES[name].foreign_keys
+    )
 
 
 def test_only_omitted_columns_take_defaults(spark):
     rows = frame(spark, "id int, chat_id int, user_id int, state string, other int", [(1, 2, 3, None, 4)])
-    assert tuples(with_defaults(rows, USER_SESSIONS, NOW)) == [(1, 2, 3, "add_product", None, NOW, NOW, at(hours=24), None)]
+    assert tuples(with_defaults(rows, USER_SESSIONS, NOW)) == [
+        (1, 2, 3, "add_product", None, NOW, NOW, at(hours=24), None)
+    ]
     with pytest.raises(ValueError, match="user_id"):
         with_defaults(rows.drop("user_id"), USER_SESSIONS, NOW)
 
@@ -59,17 +63,23 @@ def test_deletes_lose_no_row_and_break_no_order_line(spark, odd_data):
     warehouse = Warehouse.trial(spark, odd_data)
 
     def broken_lines():
-        return integrity.broken_references({name: warehouse.table(name) for name in STORED_TABLES}).where("rule LIKE 'item%'")
+        return integrity.broken_references({name: warehouse.table(name) for name in STORED_TABLES}).where(
+            "rule LIKE 'item%'"
+        )
 
     before = broken_lines()
     statuses = tuples(maintenance.delete_unsellable_products(warehouse), "status", "variants_deleted")
     assert {status for status, _ in statuses} == {"blocked", "deleted"}
-    assert warehouse.table("product_variants").count() + sum(n for _, n in statuses) == len(stored(odd_data, "product_variants"))
+    assert warehouse.table("product_variants").count() + sum(n for _, n in statuses) == len(
+        stored(odd_data, "product_variants")
+    )
     assert_same_rows(broken_lines(), before)
 
     purged = tuples(maintenance.purge_abandoned_orders(warehouse, NOW), "lines_deleted")
     assert warehouse.table("shop_orders").count() + len(purged) == len(stored(odd_data, "shop_orders"))
-    assert warehouse.table("order_items").count() + sum(lines for (lines,) in purged) == len(stored(odd_data, "order_items"))
+    assert warehouse.table("order_items").count() + sum(lines for (lines,) in purged) == len(
+        stored(odd_data, "order_items")
+    )
     assert maintenance.purge_abandoned_orders(warehouse, NOW).isEmpty()
 
 
@@ -106,17 +116,25 @@ def test_fulfilment_rules(spark, tmp_path):
 def test_upgrading_old_layouts(spark, odd_data):
     products = read_table(spark, odd_data, "products")
     assert_same_rows(upgrade("products", products, NOW)["products"], products)
-    old = products.withColumnsRenamed({"short_desc": "description", "full_desc": "full_description", "ready_for_sale": "is_active"})
+    old = products.withColumnsRenamed(
+        {"short_desc": "description", "full_desc": "full_description", "ready_for_sale": "is_active"}
+    )
     upgraded = upgrade("products", old.drop("reserved_count", "slug"), NOW)["products"]
     assert upgraded.columns == PRODUCTS.columns
-    assert_same_rows(upgraded, products.withColumns({"ready_for_sale": F.lit(False), "slug": F.lit(None).cast("string")}))
+    assert_same_rows(
+        upgraded, products.withColumns({"ready_for_sale": F.lit(False), "slug": F.lit(None).cast("string")})
+    )
 
     variants = table(spark, "product_variants", [{"id": 1}]).drop("price", "uuid")
     assert tuples(upgrade("product_variant", variants, NOW)["product_variants"], "price", "uuid") == [(0, None)]
 
-    split = upgrade("product_images", frame(spark, "id int, product_id int, url string, sort_order int", [(4, 7, "u", None)]), NOW)
+    split = upgrade(
+        "product_images", frame(spark, "id int, product_id int, url string, sort_order int", [(4, 7, "u", None)]), NOW
+    )
     assert tuples(split["images"], "id", "url") == [(4, "u")]
-    assert tuples(split["image_entities"], *IMAGE_ENTITIES.columns) == [(4, 7, None, False, None, NOW, NOW, 4, "product")]
+    assert tuples(split["image_entities"], *IMAGE_ENTITIES.columns) == [
+        (4, 7, None, False, None, NOW, NOW, 4, "product")
+    ]
 
 
 def test_colliding_public_ids_are_drawn_again(spark):

@@ -36,7 +36,9 @@ def expected_log(expected: Inventory) -> list[dict]:
 
 
 def expected_patches(expected: Inventory) -> list[dict]:
-    patches = (row | {"letter": letter, "value": value} for row in expected.rows for letter, value in row["patches"].items())
+    patches = (
+        row | {"letter": letter, "value": value} for row in expected.rows for letter, value in row["patches"].items()
+    )
     return only(patches, *ROW_KEY, "letter", "value")
 
 
@@ -92,7 +94,11 @@ def test_cycle_survives_a_crash_and_a_repeat(spark, data_dir, tmp_path, monkeypa
     assert_same_rows(warehouse.table(job.CHANGE_LOG), expected_log(expected))
     assert_same_rows(warehouse.table(job.PATCHES).drop("revision"), expected_patches(expected))
     assert_same_rows(written_sheets(warehouse), expected_sheets(expected))
-    bad = (row | {"reason": row["outcome"]} for row in expected.rows if row["outcome"] not in ("inserted", "updated", "superseded"))
+    bad = (
+        row | {"reason": row["outcome"]}
+        for row in expected.rows
+        if row["outcome"] not in ("inserted", "updated", "superseded")
+    )
     assert_same_rows(warehouse.table(job.QUARANTINE), only(bad, *ROW_KEY, "reason", "cells"))
 
 
@@ -132,7 +138,9 @@ def test_new_products_get_consecutive_ids_and_defaults(spark, data_dir):
     rows = records(queries.new_product_rows(spark, data_dir))
     first_id = max(product["id"] for product in stored(data_dir, "products")) + 1
     expected = [
-        row | {"id": number, "stock_count": row["delta"], "created_at": row["run_at"], "reserved_count": 0, "specs": "[]"}
+        row | {
+            "id": number, "stock_count": row["delta"], "created_at": row["run_at"], "reserved_count": 0, "specs": "[]"
+        }
         for number, row in enumerate(expected_sync(data_dir, "products").created, first_id)
     ]
     columns = [column for column in rows[0] if column != "uuid"]
@@ -144,13 +152,17 @@ def test_new_products_get_consecutive_ids_and_defaults(spark, data_dir):
 
 @pytest.fixture
 def shop(spark, tmp_path):
-    products = [{"id": 1, "sku": "bed", "stock_count": 10, "price": Decimal("20.50")}, {"id": 2, "sku": "mat", "stock_count": 4}]
+    products = [
+        {"id": 1, "sku": "bed", "stock_count": 10, "price": Decimal("20.50")}, {"id": 2, "sku": "mat", "stock_count": 4}
+    ]
     variants = [
         {"id": 1, "product_id": 1, "sku": "bed-s", "stock_count": 2},
         {"id": 2, "product_id": 2, "sku": "bed-m", "stock_count": 4},
         {"id": 3, "product_id": 1, "sku": "bed-l", "stock_count": 9},
     ]
-    return Warehouse(spark, tmp_path / "shop", write_tables(tmp_path / "seed", products=products, product_variants=variants))
+    return Warehouse(
+        spark, tmp_path / "shop", write_tables(tmp_path / "seed", products=products, product_variants=variants)
+    )
 
 
 @pytest.fixture
@@ -195,7 +207,9 @@ def test_slugs_can_be_unique_per_batch_only(spark):
 
 def test_a_stock_repair_is_written_and_leaves_nothing_to_repair(shop):
     repair_parent_stock(shop, at(days=1))
-    assert tuples(shop.table("products"), "sku", "stock_count", "updated_at") == [("bed", 11, at(days=1)), ("mat", 4, NOW)]
+    assert tuples(shop.table("products"), "sku", "stock_count", "updated_at") == [
+        ("bed", 11, at(days=1)), ("mat", 4, NOW)
+    ]
     assert repair_parent_stock(shop, at(days=2)).isEmpty()
 
 

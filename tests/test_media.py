@@ -78,11 +78,15 @@ def store(spark, tmp_path):
 
 
 def test_a_dry_run_predicts_a_clean_upload_to_two_catalogs(spark, store, tmp_path):
-    source = MediaSource.tree(spark, grow_tree(tmp_path / "in box", {"bed/2.jpg": b"two", "bed/10.JPG": b"ten", "mat/1.png": b"m"}))
+    source = MediaSource.tree(
+        spark, grow_tree(tmp_path / "in box", {"bed/2.jpg": b"two", "bed/10.JPG": b"ten", "mat/1.png": b"m"})
+    )
     planned = dict(tuples(ingest_media(store, source, NOW, dry_run=True, clean_first=True).files, "path", "url"))
     assert store.warehouse.version == 0 and not held(store)
 
-    replica = Warehouse(spark, tmp_path / "replica", write_tables(tmp_path / "other", products=[{"id": 70, "sku": "bed"}]))
+    replica = Warehouse(
+        spark, tmp_path / "replica", write_tables(tmp_path / "other", products=[{"id": 70, "sku": "bed"}])
+    )
     for _ in range(2):
         upload = ingest_media(store, source, NOW, clean_first=True, replica=replica)
     beds = [(0, planned["bed/10.JPG"]), (1, planned["bed/2.jpg"])]

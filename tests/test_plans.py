@@ -54,5 +54,5 @@ def test_the_fold_reuses_the_shuffle_and_sort_of_the_windows_below_it(spark, sam
 
 
 def test_filters_do_not_repeat_the_json_parse(spark, sample_data):
-    steps = final_plan(signups.user_event_profiles(spark, sample_data)).splitlines()
+    steps = final_plan(signups.user_event_profiles(spark, sample_data)).split("+- ")
     assert sum("from_json" in step for step in steps) == 1

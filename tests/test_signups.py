@@ -64,7 +64,9 @@ def test_linked_identities(spark, data_dir):
     uses = [(user["auth_provider_id"], user["email"]) for user in stored(data_dir, "shop_users")]
     for delivery in sql_records(data_dir, f"SELECT j::VARCHAR AS body FROM ({DELIVERIES}) WHERE well_formed"):
         person = json.loads(delivery["body"]).get("data") or {}
-        uses += [(person.get("id"), (entry or {}).get("email_address")) for entry in person.get("email_addresses") or [{}]]
+        uses += [
+            (person.get("id"), (entry or {}).get("email_address")) for entry in person.get("email_addresses") or [{}]
+        ]
     first_user = {}
     edges = [(who, first_user.setdefault(email.encode().lower(), who) if email else who) for who, email in uses if who]
     expected = sorted((who, min(group), len(group)) for who, group in sequential.components(edges).items())
@@ -86,16 +88,22 @@ def test_display_names(spark):
 
 def test_the_last_of_a_repeated_member_counts(spark):
     body = '{"type": "user.updated", "type": "user.created", "x": {"a": 1, "a": 2}, "data": {"id": "u"}}'
-    assert tuples(signups.routed_deliveries(table(spark, "user_events", [(1, at(), body)])), "outcome") == [("ACCEPTED",)]
+    assert tuples(signups.routed_deliveries(table(spark, "user_events", [(1, at(), body)])), "outcome") == [
+        ("ACCEPTED",)
+    ]
 
 
 def test_failures_are_quarantined_once_and_a_replay_adds_nobody(spark, tmp_path):
-    deliveries = [sign_up(1, "A", "x"), sign_up(2, "B", "x"), sign_up(3, "B", "y"), sign_up(4, "B", "x"), sign_up(5, "")]
+    deliveries = [
+        sign_up(1, "A", "x"), sign_up(2, "B", "x"), sign_up(3, "B", "y"), sign_up(4, "B", "x"), sign_up(5, "")
+    ]
     events = table(spark, "user_events", [*deliveries, (6, at(), "{"), (7, at(), "{}")])
     warehouse = Warehouse(spark, tmp_path)
     for _ in range(2):
         ingest_signups(warehouse, events)
-        assert tuples(warehouse.table("shop_users"), "id", "auth_provider_id", "email") == [(1, "A", "x"), (2, "B", "y")]
+        assert tuples(warehouse.table("shop_users"), "id", "auth_provider_id", "email") == [
+            (1, "A", "x"), (2, "B", "y")
+        ]
         assert tuples(warehouse.table(QUARANTINE), "delivery_id", "reason") == [
             (2, "EMAIL_TAKEN"),
             (5, "INVALID_WEBHOOK_PAYLOAD"),

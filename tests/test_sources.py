@@ -1,5 +1,6 @@
-"""Round trips through the warehouse, CSV sheets and a relational database."""
+"""Reading back what was written to the warehouse, CSV sheets and a relational database."""
 
+import json
 import uuid
 from decimal import Decimal
 from pathlib import Path
@@ -9,9 +10,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from stockloom.jobs.transfer import extract, write_back
+from stockloom.operators.chat import route_updates
 from stockloom.operators.feeds import apply_cell_patches
 from stockloom.runtime import materialize, scratch_scope, shared_folder
 from stockloom.sources import sheets
+from stockloom.sources.chat_log import flatten_updates
 from stockloom.sources.database import Database
 from stockloom.sources.tables import LayoutMismatch, read_table
 from stockloom.sources.warehouse import ConcurrentWrite, Warehouse
@@ -54,7 +57,9 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     assert not inside.exists() and outside.count() == 3
 
 
-@pytest.mark.parametrize("columns", [("id", "url"), ("int(id) AS id", "url", "created_at", "updated_at"), ("*", "1 AS more")])
+@pytest.mark.parametrize(
+    "columns", [("id", "url"), ("int(id) AS id", "url", "created_at", "updated_at"), ("*", "1 AS more")]
+)
 def test_a_strict_read_refuses_another_layout(spark, tmp_path, columns):
     table(spark, "images", [{"id": 1}]).selectExpr(*columns).write.parquet(str(tmp_path / "images.parquet"))
     with pytest.raises(LayoutMismatch):
@@ -63,8 +68,26 @@ def test_a_strict_read_refuses_another_layout(spark, tmp_path, columns):
 
 def test_sheets_survive_csv_unchanged(spark, odd_data, tmp_path):
     # Made-up cells with everything that a CSV dialect might swallow.
-    nasty = ['"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", " 007 ", "#x", ",", "\0", "null", "\N{ZERO WIDTH NO-BREAK SPACE}x", "y" * 50_000]
-    rows = [(at(microseconds=1), "products", number, [text, text + "z", *[None] * 9, text]) for number, text in enumerate(nasty)]
+    nasty = [
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\r\nb",
+        "\r",
+        "\n",
+        " 007 ",
+        "#x",
+        ",",
+        "\0",
+        "null",
+        "\N{ZERO WIDTH NO-BREAK SPACE}x",
+        "y" * 50_000,
+    ]
+    rows = [
+        (at(microseconds=1), "products", number, [text, text + "z", *[None] * 9, text])
+        for number, text in enumerate(nasty)
+    ]
     feed = read_table(spark, odd_data, "feed_rows").unionByName(table(spark, "feed_rows", rows))
     sheets.write_sheets(feed, str(tmp_path / "export"))
     assert_same_rows(sheets.as_columns(sheets.read_sheets(spark, str(tmp_path / "export"))), sheets.as_columns(feed))
@@ -83,7 +106,9 @@ def test_a_missing_or_damaged_export_fails(spark, tmp_path):
 def test_a_download_is_numbered_and_cut_to_a_range(spark, tmp_path):
     (tmp_path / "sheet.csv").write_bytes(b'sku,name\r\na,"two\nlines",x\r\n,\r\nb\r\nc,d\r\n')
     feed = sheets.read_download(spark, str(tmp_path / "sheet.csv"), NOW, "products")
-    assert tuples(sheets.within_range(feed, "A2:B4"), "row_no", "cells") == [(2, ["a", "two\nlines"]), (3, ["", ""]), (4, ["b", ""])]
+    assert tuples(sheets.within_range(feed, "A2:B4"), "row_no", "cells") == [
+        (2, ["a", "two\nlines"]), (3, ["", ""]), (4, ["b", ""])
+    ]
     assert tuples(sheets.within_range(feed, "A5:A"), "cells") == [(["c"],)]
 
 
@@ -100,7 +125,9 @@ def database(spark):
     """An embedded database inside Spark's own process, with 30 made-up users and no products."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3, batch_size=4)
-    database.append("users", table(spark, "shop_users", [{"id": 3 * n, "name": "名", "created_at": NOW} for n in range(30)]))
+    database.append(
+        "users", table(spark, "shop_users", [{"id": 3 * n, "name": "名", "created_at": NOW} for n in range(30)])
+    )
     database.append("products", table(spark, "products"))
     return database
 
@@ -126,3 +153,27 @@ def test_a_retried_task_does_not_insert_twice(spark, database):
     user = frame(spark, "id bigint, name string", [(1000, "once")])
     database.upsert({"shop_users": user.union(user)}, NOW)
     assert tuples(database.read("shop_users").where("id = 1000"), "name", "auth_provider") == [("once", "clerk")]
+
+
+def test_raw_chat_updates_are_flattened(spark):
+    # Made-up requests in the chat service's format.
+    post = {"message_id": 5, "date": int(NOW.timestamp()), "from": {"id": 1}, "chat": {"id": 2}}
+    command = {"text": "/add@shop_bot now", "entities": [{"type": "bot_command", "offset": 0, "length": 13}]}
+    photo = {"photo": [{"file_id": "small"}, {"file_id": "large"}], "reply_to_message": post | {"from": {"id": 9}}}
+    bodies = [
+        {"update_id": 1, "message": post | command},
+        {"update_id": 2, "message": post | photo},
+        {"update_id": 3, "callback_query": {"from": {"id": 1}, "data": "done", "message": post}},
+        {"update_id": 4, "edited_message": post | {"text": "12"}},
+        {"update_id": 5, "poll": {}},
+        {"update_id": "6", "message": post},
+    ]
+    requests = frame(spark, "received_at timestamp, body string", [(at(hours=1), json.dumps(body)) for body in bodies])
+    updates, others = flatten_updates(requests, bot_id=9)
+    assert updates.dtypes == table(spark, "chat_updates").dtypes and others.count() == 2
+    assert tuples(route_updates(updates), "update_id", "sent_at", "chat_id", "route", "event", "file_id") == [
+        (1, NOW, 2, "command", "start", None),
+        (2, NOW, 2, "reply", "next", "large"),
+        (3, at(hours=1), 2, "no_message", "done", None),
+        (4, NOW, 2, "no_message", None, None),
+    ]

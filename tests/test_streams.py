@@ -29,7 +29,9 @@ def feed_stream(spark, odd_data, tmp_path, monkeypatch):
 
     def feed(start, name, batches) -> Warehouse:
         def run():
-            start(watch_folder(spark, tmp_path / "inbox", name), Warehouse(spark, tmp_path, odd_data)).awaitTermination()
+            start(
+                watch_folder(spark, tmp_path / "inbox", name), Warehouse(spark, tmp_path, odd_data)
+            ).awaitTermination()
 
         for number, rows in enumerate(batches):
             write_rows(tmp_path / "inbox" / f"{number}.parquet", name, rows)
@@ -69,7 +71,8 @@ def test_webhook_health(odd_data, feed_stream):
     assert_same_rows(signups.webhook_health(warehouse), sql_records(odd_data, streams_sql.STREAM_WEBHOOK_HEALTH))
 
 
-def test_daily_units(odd_data, feed_stream):
+def test_daily_units(odd_data, feed_stream, monkeypatch):
+    monkeypatch.setattr(sales, "BATCHES_PER_REWRITE", 2)
     lines = stored(odd_data, "order_items")
     warehouse = feed_stream(sales.start_daily_units, "order_items", [lines[::3], lines[1::3], lines[2::3]])
     assert_same_rows(sales.daily_units(warehouse), sql_records(odd_data, streams_sql.STREAM_DAILY_UNITS_SOLD))
@@ -81,7 +84,9 @@ def late_ids(updates) -> set[int]:
 
 def test_drafts_follow_the_order_of_sending(odd_data, feed_stream):
     updates = stored(odd_data, "chat_updates")
-    warehouse, late = feed_stream(chat.start_draft_workflow, "chat_updates", in_three(updates, "received_at")), late_ids(updates)
+    warehouse, late = feed_stream(
+        chat.start_draft_workflow, "chat_updates", in_three(updates, "received_at")
+    ), late_ids(updates)
     assert_same_rows(chat.current_drafts(warehouse), draft_rows(row for row in updates if row["update_id"] not in late))
     assert chat.arrivals(warehouse, chat.DRAFT_STREAM).late_updates == len(late) > 0
     assert warehouse.table(chat.PENDING_EVENTS).count() < len(updates) / 4
