@@ -15,7 +15,7 @@ from stockloom.jobs import chat, export, inventory, maintenance, media, signups
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
 from stockloom.operators.feeds import SHEETS
 from stockloom.plans.integrity import SNAPSHOT_TABLES
-from stockloom.runtime import build_session
+from stockloom.runtime import build_session, scratch_scope
 from stockloom.sources import sheets
 from stockloom.sources.object_store import DEFAULT_BASE_URL, ObjectStore
 from stockloom.sources.tables import read_parquet, read_table
@@ -61,11 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"stockloom {options.command}")
-    result = options.run(spark, options)
-    if result is not None and options.out:
-        result.write.parquet(options.out)
-    elif result is not None:
-        result.show()
+    with scratch_scope(spark):
+        result = options.run(spark, options)
+        if result is not None and options.out:
+            result.write.parquet(options.out)
+        elif result is not None:
+            result.show()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:

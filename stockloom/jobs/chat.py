@@ -31,9 +31,10 @@ def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     Returns the confirmed drafts with their ``status``.
     """
+    (products,) = warehouse.require("products")
     entered = materialize(drafts.replay(draft_events(updates), awaited_only=True))
     submitted = publishing.chat_submissions(entered)
-    judged = materialize(publishing.judge(submitted, warehouse.table("products"), ["completed_at", "update_id"]))
+    judged = materialize(publishing.judge(submitted, products, ["completed_at", "update_id"]))
     saved, added = concurrently(
         warehouse.spark,
         lambda: _with_latest_drafts(warehouse.table(SESSIONS), entered),
@@ -45,8 +46,9 @@ def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 def publish_stored_drafts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Publish the completed drafts in the sessions table, and return each with its ``status``."""
-    submitted = materialize(publishing.stored_submissions(warehouse.table(SESSIONS)))
-    judged = materialize(publishing.judge(submitted, warehouse.table("products"), ["session_id"]))
+    products, stored = warehouse.require("products", SESSIONS)
+    submitted = materialize(publishing.stored_submissions(stored))
+    judged = materialize(publishing.judge(submitted, products, ["session_id"]))
     warehouse.publish(append=_catalog_rows(warehouse, judged, F.lit(as_of)))
     return judged
 

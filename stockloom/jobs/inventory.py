@@ -57,6 +57,7 @@ FULL_SYNC = SyncOptions()
 
 def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions = FULL_SYNC) -> list[datetime]:
     """Apply every run of ``feed`` that the warehouse has not seen, oldest first, and return their times."""
+    warehouse.require(PRODUCTS.name, *([PRODUCT_VARIANTS.name] if VARIANT_SHEET in options.sheets else []))
     finished, applied = _finished_sheets(warehouse), []
     per_pass = 1 if options.roll_up_all_variants else RUNS_PER_PASS
     for done, alike in groupby(inventory.run_times(feed), key=lambda run_at: finished.get(run_at, set())):

@@ -50,6 +50,7 @@ def upgrade_tables(warehouse: Warehouse, old_tables: Mapping[str, DataFrame], as
 
 def delete_rows(warehouse: Warehouse, name: str, condition: Column) -> Deletion:
     """Delete the rows that meet a condition, following the cascade and blocking rules of every table."""
+    warehouse.require(name)
     tables = {table: warehouse.table(table) for table in STORED_TABLES if table == name or warehouse.has(table)}
     deletion = integrity.cascade_delete(tables, name, tables[name].where(condition))
     warehouse.publish(deletion.remaining)
@@ -58,7 +59,8 @@ def delete_rows(warehouse: Warehouse, name: str, condition: Column) -> Deletion:
 
 def delete_unsellable_products(warehouse: Warehouse) -> DataFrame:
     """Delete the products that are not on sale and were never ordered, and report on each request."""
-    skus = warehouse.table("products").where("NOT ready_for_sale").select("id", "sku")
+    products, _, _ = warehouse.require("products", "product_variants", "order_items")
+    skus = products.where("NOT ready_for_sale").select("id", "sku")
     deletion = delete_rows(warehouse, "products", ~F.col("ready_for_sale"))
     variants = deletion.deleted.get("product_variants", warehouse.table("product_variants"))
     lost = variants.groupBy(F.expr("product_id AS id")).count()
@@ -90,7 +92,7 @@ def purge_abandoned_orders(
 
 def repair_parent_stock(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Reset each parent's stock to the total of its variants, and return the parents that had drifted."""
-    products, variants = warehouse.tables("products", "product_variants")
+    products, variants = warehouse.require("products", "product_variants")
     drift = materialize(inventory.stock_drift(products, variants, as_of))
     repairs = drift.selectExpr("product_id AS id", "new_stock AS stock_count", "updated_at")
     warehouse.publish({"products": update_rows(products, repairs, "id")})
@@ -99,7 +101,7 @@ def repair_parent_stock(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def backfill_variant_ids(warehouse: Warehouse) -> None:
     """Give a public id to every variant that has none."""
-    variants = warehouse.table("product_variants")
+    (variants,) = warehouse.require("product_variants")
     with scratch_scope(warehouse.spark):
         kept = variants.where("uuid IS NOT NULL")
         named = assign_public_ids(variants.where("uuid IS NULL"), "id", VARIANT_ID_LENGTH, kept.select("uuid"))

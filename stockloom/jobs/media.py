@@ -81,7 +81,7 @@ def ingest_media(
     URLs. Files that are registered already are left alone, so a stopped job is simply run again.
     """
     warehouse = store.warehouse
-    plan = media.upload_plan(source.listing, *warehouse.tables("products", "product_variants"))
+    plan = media.upload_plan(source.listing, *warehouse.require("products", "product_variants"))
     plan = plan.withColumn("url", store.url())
     if dry_run:
         return Upload(_with_status(plan.withColumn("error", F.lit(None).cast("string")), success="planned"))
@@ -111,7 +111,7 @@ def ingest_media(
 
 def sweep_orphan_media(warehouse: Warehouse) -> DataFrame:
     """Delete the links of lost owners and then the unused images, and report on each deleted image."""
-    remaining, report = media.sweep_orphans(Catalog(*warehouse.tables(*CATALOG_TABLES)))
+    remaining, report = media.sweep_orphans(Catalog(*warehouse.require(*CATALOG_TABLES)))
     warehouse.publish(remaining.as_tables())
     return report
 
@@ -122,7 +122,7 @@ def _with_status(files: DataFrame, success: str) -> DataFrame:
 
 
 def _replica_owners(replica: Warehouse, files: DataFrame) -> DataFrame:
-    catalog = replica.tables("products", "product_variants")
+    catalog = replica.require("products", "product_variants")
     return materialize(media.replica_owners(files.where("status = 'stored'"), *catalog))
 
 
@@ -133,6 +133,6 @@ def _register_in_replica(replica: Warehouse, uploads: DataFrame, cleaned: DataFr
     if cleaned is None:
         wanted = without(wanted, stored.images.select("url").distinct())
     else:
-        owners = media.replica_owners(cleaned, *replica.tables("products", "product_variants"))
+        owners = media.replica_owners(cleaned, *replica.require("products", "product_variants"))
         replaced = media.purge_owners(stored, owners).as_tables()
     replica.publish(replaced, media.new_image_rows(wanted, stored, as_of).as_tables())

@@ -23,7 +23,7 @@ def ingest_signups(warehouse: Warehouse, events: DataFrame) -> None:
     The users table itself remembers which ids and emails are claimed, so events that come again,
     however much later, add nothing.
     """
-    users = warehouse.table(SHOP_USERS.name)
+    (users,) = warehouse.require(SHOP_USERS.name)
     with scratch_scope(warehouse.spark):
         deliveries = materialize(signups.routed_deliveries(events), warehouse.spark)
         applied = signups.applications(deliveries, users)

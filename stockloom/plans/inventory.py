@@ -93,8 +93,8 @@ def stock_list(warehouse: Warehouse) -> DataFrame:
 
 
 def _synced(spark: SparkSession, data_dir: str, options: SyncOptions) -> Warehouse:
-    warehouse = Warehouse.trial(spark, data_dir)
-    sync_inventory(warehouse, read_table(spark, data_dir, "feed_rows", strict=True), options)
+    feed, warehouse = read_table(spark, data_dir, "feed_rows", strict=True), Warehouse.trial(spark, data_dir)
+    sync_inventory(warehouse, feed, options)
     return warehouse
 
 

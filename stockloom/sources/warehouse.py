@@ -12,15 +12,16 @@ import json
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockloom.runtime import concurrently, hadoop_path, scratch_folder
 from stockloom.schema import STORED_TABLES
-from stockloom.sources.tables import require_layout, table_path
+from stockloom.sources.tables import read_table, require_layout, table_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -29,14 +30,30 @@ class ConcurrentWrite(RuntimeError):
     """Another job published after this one had read the warehouse."""
 
 
+class _Files(TypedDict):
+    format: str
+    layout: str
+    folders: list[str]
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    seed_dir: str | None
+    tables: dict[str, _Files] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+
 class Warehouse:
-    """The tables under ``root``. Those not written yet are read in place from ``seed_dir``."""
+    """The tables under ``root``. Those not written yet are read in place from ``seed_dir``.
+
+    The seed is remembered from the first publication on, and must not change after that.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = self._qualified(root)
         self.version = 0
-        self._manifest = _first_manifest(seed_dir and str(seed_dir))
+        self._manifest = _Manifest(self._qualified(seed_dir) if seed_dir else None)
         self.refresh()
 
     @classmethod
@@ -46,8 +63,15 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move on to the newest version, which another job may have published."""
-        if (newest := self._newest_version()) > self.version:
+        # Versions have no gaps, so a search by doubling steps finds the last without listing them all.
+        newest, step = self.version, 1
+        while step:
+            found = self._exists(self._manifest_path(newest + step))
+            newest, step = (newest + step, 2 * step) if found else (newest, step // 2)
+        if newest > self.version:
             self.version, self._manifest = newest, self._read_manifest(newest)
+        if self._manifest.seed_dir and not self._exists(self._manifest.seed_dir):
+            raise FileNotFoundError(self._manifest.seed_dir)
 
     def as_of_version(self, version: int) -> Warehouse:
         """The warehouse as it was after ``version`` publications, for reading."""
@@ -57,35 +81,36 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table was published or seeded."""
-        return bool(self.folders(name))
+        return name in self._manifest.tables or self._is_seeded(name)
 
     def folders(self, name: str) -> list[str]:
         """Where the table's current files are, for tools that read them directly."""
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]["folders"]
-        if name in STORED_TABLES and self._manifest["seed_dir"]:
-            seed = table_path(self._manifest["seed_dir"], name)
-            file_system, path = hadoop_path(self.spark, seed)
-            if file_system.exists(path):
-                return [seed]
-            if not file_system.exists(path.getParent()):
-                raise FileNotFoundError(self._manifest["seed_dir"])
-        return []
+        if name in self._manifest.tables:
+            return self._manifest.tables[name]["folders"]
+        return [table_path(self._manifest.seed_dir, name)] if self._is_seeded(name) else []
 
     def table(self, name: str, layout: str | None = None) -> DataFrame:
         """The table as last published. One never written is empty, in its declared or the given layout."""
-        if folders := self.folders(name):
-            file_format = self._manifest["tables"].get(name, {}).get("format", "parquet")
-            return self.spark.read.load(folders, format=file_format, schema=self._layout(name))
-        return self.spark.createDataFrame([], layout or self._layout(name)).limit(0)
+        if files := self._manifest.tables.get(name):
+            return self.spark.read.load(files["folders"], format=files["format"], schema=files["layout"])
+        if self._is_seeded(name):
+            return read_table(self.spark, self._manifest.seed_dir, name)
+        # The limit tells the optimizer that there are no rows, so it drops the joins with this table.
+        return self.spark.createDataFrame([], layout or STORED_TABLES[name].ddl).limit(0)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""
         return [self.table(name) for name in names]
 
+    def require(self, *names: str) -> list[DataFrame]:
+        """Like ``tables``, but one that the seed lacks is an error rather than empty."""
+        if self._manifest.seed_dir and (missing := [name for name in names if not self.has(name)]):
+            raise FileNotFoundError(f"{self._manifest.seed_dir} lacks the tables {missing}")
+        return self.tables(*names)
+
     def progress(self, name: str, default: Any = None) -> Any:
         """A value that a job published along with its tables, to know later how far it got."""
-        return self._manifest["progress"].get(name, default)
+        return self._manifest.progress.get(name, default)
 
     def publish(
         self,
@@ -95,71 +120,67 @@ class Warehouse:
         file_format: str = "parquet",
     ) -> None:
         """Replace some tables and then append to some, in one step. Appending copies no stored row."""
-        outputs, extended = dict(replace or {}), set(append or {}) - set(replace or {})
+        outputs, kept = dict(replace or {}), {}
         for name, rows in (append or {}).items():
-            outputs[name] = self._like_stored(name, rows) if name in extended else outputs[name].unionByName(rows)
+            if name in outputs:
+                outputs[name] = outputs[name].unionByName(rows)
+            else:
+                outputs[name], kept[name] = self._like_stored(name, rows), self.folders(name)
+
         attempt = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
-        targets = {name: f"{self.root}/{name}/{attempt}" for name in outputs}
-        writes = (partial(rows.write.save, targets[name], file_format) for name, rows in outputs.items())
-        concurrently(self.spark, *writes)
-        written = {
-            name: {
-                "format": file_format,
-                "layout": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
-                "folders": [*(self.folders(name) if name in extended else []), targets[name]],
-            }
-            for name, rows in outputs.items()
-        }
-        self._commit(
-            {
-                "seed_dir": self._manifest["seed_dir"],
-                "tables": self._manifest["tables"] | written,
-                "progress": self._manifest["progress"] | dict(progress or {}),
-            }
-        )
+        written, actions = {}, []
+        for name, rows in outputs.items():
+            target = f"{self.root}/{name}/{attempt}"
+            layout = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+            written[name] = _Files(format=file_format, layout=layout, folders=[*kept.get(name, []), target])
+            actions.append(partial(rows.write.save, target, file_format))
+            if self._is_seeded(name):
+                # A seed's missing column reads as nulls, which must not become part of the warehouse.
+                actions.append(partial(read_table, self.spark, self._manifest.seed_dir, name, strict=True))
+        concurrently(self.spark, *actions)
+
+        before = self._manifest
+        self._commit(_Manifest(before.seed_dir, before.tables | written, before.progress | dict(progress or {})))
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many appends have spread over small files."""
         self.publish(replace={name: self.table(name).hint("rebalance") for name in names})
 
-    def _layout(self, name: str) -> str:
-        return self._manifest["tables"][name]["layout"] if name in self._manifest["tables"] else STORED_TABLES[name].ddl
+    def _is_seeded(self, name: str) -> bool:
+        seed_dir, unwritten = self._manifest.seed_dir, name not in self._manifest.tables
+        return bool(seed_dir) and unwritten and name in STORED_TABLES and self._exists(table_path(seed_dir, name))
 
     def _like_stored(self, name: str, rows: DataFrame) -> DataFrame:
-        if not self.has(name):
+        files = self._manifest.tables.get(name)
+        if not files and name not in STORED_TABLES:
             return rows
-        layout = StructType.fromDDL(self._layout(name))
+        layout = StructType.fromDDL(files["layout"] if files else STORED_TABLES[name].ddl)
         require_layout(name, found=rows.schema, declared=layout)
-        return rows.selectExpr(*layout.names)
+        return rows if rows.columns == layout.names else rows.select(*layout.names)
+
+    def _qualified(self, location: str) -> str:
+        file_system, path = hadoop_path(self.spark, str(location))
+        return file_system.makeQualified(path).toString()
+
+    def _exists(self, location: str) -> bool:
+        file_system, path = hadoop_path(self.spark, location)
+        return file_system.exists(path)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
-    def _read_manifest(self, version: int) -> dict[str, Any]:
+    def _read_manifest(self, version: int) -> _Manifest:
         if not version:
-            return _first_manifest(self._manifest["seed_dir"])
+            return _Manifest(self._manifest.seed_dir)
         file_system, path = hadoop_path(self.spark, self._manifest_path(version))
         with closing(file_system.open(path)) as stream:
-            return json.loads(stream.readAllBytes())
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a search by doubling steps finds the last without listing them all."""
-        newest, step = self.version, 1
-        while step:
-            file_system, path = hadoop_path(self.spark, self._manifest_path(newest + step))
-            newest, step = (newest + step, 2 * step) if file_system.exists(path) else (newest, step // 2)
-        return newest
+            return _Manifest(**json.loads(stream.readAllBytes()))
 
-    def _commit(self, manifest: dict[str, Any]) -> None:
+    def _commit(self, manifest: _Manifest) -> None:
         file_system, draft = hadoop_path(self.spark, f"{self.root}/manifests/{uuid.uuid4().hex}.draft")
         _, final = hadoop_path(self.spark, self._manifest_path(self.version + 1))
         with closing(file_system.create(draft, False)) as stream:
-            stream.write(json.dumps(manifest).encode())
+            stream.write(json.dumps(asdict(manifest)).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentWrite(f"version {self.version + 1} of {self.root} exists already")
-        self.version += 1
-        self._manifest = manifest
-
-
-def _first_manifest(seed_dir: str | None) -> dict[str, Any]:
-    return {"seed_dir": seed_dir, "tables": {}, "progress": {}}
+        self.version, self._manifest = self.version + 1, manifest

@@ -56,7 +56,7 @@ def cents(text: str) -> Decimal | None:
     """A number rounded half away from zero, or None if no price column could hold it."""
     exact = Decimal(text)
     rounded = exact.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(exact) < 10**9 else exact
-    return rounded if 0 <= rounded < 10**8 else None
+    return abs(rounded) if 0 <= rounded < 10**8 else None
 
 
 def read_row(row: dict) -> dict:

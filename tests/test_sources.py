@@ -41,6 +41,16 @@ def test_appending_compacting_and_reading_an_earlier_version(spark, tmp_path):
         warehouse.publish(append={"log": spark.range(1).toDF("other")})
 
 
+def test_a_seed_table_that_is_missing_or_laid_out_differently_stops_a_job(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "seed" / "images.parquet"))
+    warehouse = Warehouse(spark, tmp_path / "shop", tmp_path / "seed")
+    with pytest.raises(FileNotFoundError, match="products"):
+        warehouse.require("images", "products")
+    with pytest.raises(LayoutMismatch):
+        warehouse.publish({"images": warehouse.table("images")})
+    assert warehouse.version == 0
+
+
 def test_a_job_that_was_overtaken_cannot_publish(spark, tmp_path):
     first, second = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path)
     first.publish(progress={"by": "first"})
