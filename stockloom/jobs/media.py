@@ -14,9 +14,9 @@ from stockloom.operators import media
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
 from stockloom.operators.joins import without
 from stockloom.operators.media import ImageRows
-from stockloom.runtime import materialize
+from stockloom.runtime import materialize, shuffle_partitions
 from stockloom.sources import media_tree
-from stockloom.sources.object_store import DELETED_OBJECTS, OBJECTS, ObjectStore
+from stockloom.sources.object_store import ObjectStore
 from stockloom.sources.warehouse import Warehouse
 
 REPORTS = "media_upload_reports"
@@ -31,8 +31,12 @@ class MediaSource:
 
     @classmethod
     def table(cls, files: DataFrame) -> MediaSource:
-        """Files held in a table like ``media_files``."""
-        return cls(files, lambda rows: files.select("path", "content").join(rows, "path"))
+        """Files held in a table like ``media_files``.
+
+        Storing costs time per file rather than per byte, so the files are spread over all tasks.
+        """
+        contents, tasks = files.select("path", "content"), shuffle_partitions(files.sparkSession)
+        return cls(files, lambda rows: contents.join(rows, "path").repartition(tasks, "path"))
 
     @classmethod
     def tree(cls, spark: SparkSession, root: str) -> MediaSource:
@@ -87,23 +91,18 @@ def ingest_media(
         return Upload(_with_status(plan.withColumn("error", F.lit(None).cast("string")), success="planned"))
 
     owned = plan.where("entity_id IS NOT NULL")
-    stored, objects = ImageRows(*warehouse.tables("images", "image_entities")), store.objects()
-    replaced, appended = {} if warehouse.has(OBJECTS) else {OBJECTS: objects}, {}
-    if clean_first:
-        appended[DELETED_OBJECTS] = materialize(store.objects_of(owned))
-        objects = without(objects, appended[DELETED_OBJECTS].select("object_key"))
-        replaced = media.purge_owners(stored, owned).as_tables() | {OBJECTS: objects}
-
-    wanted = owned if clean_first else without(owned, stored.images.select("url").distinct())
+    stored = ImageRows(*warehouse.tables("images", "image_entities"))
+    wanted = owned if clean_first else _unregistered(owned, stored)
     attempts = store.put(source.with_content(wanted.select("path", "object_key")))
     written = attempts.where("error IS NULL").select("object_key")
-    added = media.new_image_rows(owned.join(written, "object_key"), stored, as_of)
-
     files = _with_status(plan.join(attempts, "object_key", "left"), success="stored")
-    upload = Upload(files, replica and _replica_owners(replica, files))
-    report = upload.report().withColumn("uploaded_at", F.lit(as_of))
-    appended |= added.as_tables() | {OBJECTS: without(written, objects), REPORTS: report}
-    warehouse.publish(replaced, appended)
+    upload = Upload(files, _in_replica(replica, files.where("status = 'stored'")) if replica else None)
+
+    replaced, appended = store.list_changes(materialize(store.objects_of(owned)) if clean_first else None, written)
+    if clean_first:
+        replaced |= media.purge_owners(stored, owned).as_tables()
+    appended |= media.new_image_rows(owned.join(written, "object_key"), stored, as_of).as_tables()
+    warehouse.publish(replaced, appended | {REPORTS: upload.report().withColumn("uploaded_at", F.lit(as_of))})
     if replica:
         _register_in_replica(replica, upload.replicated, owned if clean_first else None, as_of)
     return upload
@@ -121,9 +120,12 @@ def _with_status(files: DataFrame, success: str) -> DataFrame:
     return files.withColumn("status", F.expr(status)).withColumn("url", F.expr(f"if(status = '{success}', url, NULL)"))
 
 
-def _replica_owners(replica: Warehouse, files: DataFrame) -> DataFrame:
-    catalog = replica.require("products", "product_variants")
-    return materialize(media.replica_owners(files.where("status = 'stored'"), *catalog))
+def _unregistered(files: DataFrame, stored: ImageRows) -> DataFrame:
+    return without(files, stored.images.select("url").distinct())
+
+
+def _in_replica(replica: Warehouse, files: DataFrame) -> DataFrame:
+    return materialize(media.replica_owners(files, *replica.require("products", "product_variants")))
 
 
 def _register_in_replica(replica: Warehouse, uploads: DataFrame, cleaned: DataFrame | None, as_of: datetime) -> None:
@@ -131,8 +133,7 @@ def _register_in_replica(replica: Warehouse, uploads: DataFrame, cleaned: DataFr
     stored = ImageRows(*replica.tables("images", "image_entities"))
     wanted, replaced = uploads.where("entity_id IS NOT NULL"), {}
     if cleaned is None:
-        wanted = without(wanted, stored.images.select("url").distinct())
+        wanted = _unregistered(wanted, stored)
     else:
-        owners = media.replica_owners(cleaned, *replica.require("products", "product_variants"))
-        replaced = media.purge_owners(stored, owners).as_tables()
+        replaced = media.purge_owners(stored, _in_replica(replica, cleaned)).as_tables()
     replica.publish(replaced, media.new_image_rows(wanted, stored, as_of).as_tables())

@@ -228,7 +228,7 @@ def product_documents(catalog: Catalog, uuids: Iterable[str] | DataFrame | None
         .join(variants.toDF("id", "variants"), "id", "left")
         .fillna("", ["slug", "short_desc", "full_desc"])
         .selectExpr(
-            *("uuid", "sku", "name", "slug", "price", "original_price", "short_desc", "full_desc"),
+            "uuid", "sku", "name", "slug", "price", "original_price", "short_desc", "full_desc",
             "stock_count",
             "coalesce(images, array()) AS images",
             "specs",

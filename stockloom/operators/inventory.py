@@ -178,7 +178,7 @@ def product_changes(verdicts: DataFrame, slugs: DataFrame, keys: DataFrame) -> D
     """The columns that each run sets on each product. A null leaves the stored value."""
     changed = verdicts.where(f"{MERGED} OR rolled_up IS NOT NULL").join(keys, "sku", "left")
     return lookup(changed, slugs, ["first_row_no", "run_at"]).selectExpr(
-        *("run_at", "outcome", "sku", "id", "uuid", "price"),
+        "run_at", "outcome", "sku", "id", "uuid", "price",
         *(f"if({MERGED}, {name}, NULL) AS {name}" for name in ("name", "ready_for_sale", "short_desc", "slug")),
         "coalesce(rolled_up, stock_count) AS stock_count",
     )
@@ -216,7 +216,7 @@ def stock_drift(products: DataFrame, variants: DataFrame, as_of: datetime) -> Da
         parents.join(totals, "product_id")
         .where("old_stock != variant_stock")
         .select(
-            *("product_id", "sku", "variant_count", "old_stock", "variant_stock"),
+            "product_id", "sku", "variant_count", "old_stock", "variant_stock",
             F.coalesce(total, "old_stock").alias("new_stock"),
             F.when(total.isNull(), F.col("updated_at")).otherwise(as_of).alias("updated_at"),
         )

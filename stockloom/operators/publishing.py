@@ -58,7 +58,7 @@ def chat_submissions(drafts: DataFrame) -> DataFrame:
         "last_update_id AS update_id",
         "user_id",
         "last_at AS completed_at",
-        *("sku", "name", "category"),
+        "sku", "name", "category",
         f"try_cast(price AS {PRICE}) AS price",
         "try_cast(stock AS int) AS stock_count",
         "coalesce(description, '') AS full_desc",

@@ -70,7 +70,7 @@ def resumable_drafts(sessions: DataFrame) -> DataFrame:
         "string(NULL) AS paused_from",
         "expected_reply_message_id AS prompt_id",
         *(f"nullif({text}, '') AS {text}" for text in ("sku", "name", "category", "description")),
-        *("price", "stock", "specs", "file_ids", "last_event"),
+        "price", "stock", "specs", "file_ids", "last_event",
     )
 
 
@@ -125,7 +125,7 @@ def activity_writes(sessions: DataFrame, updates: DataFrame) -> DataFrame:
     return per_user.join(stored, "user_id", "left").selectExpr(
         "user_id",
         f"'{DRAFT_SESSION}' AS session_type",
-        *("chat_id", "created_at", "updated_at"),
+        "chat_id", "created_at", "updated_at",
         "spans - if(expires_at > created_at, 1, 0) AS times_opened",
         f"if(times_opened > 0, '{EMPTY_DRAFT}', state) AS state",
     )
@@ -136,7 +136,7 @@ def draft_writes(drafts: DataFrame) -> DataFrame:
     return drafts.withColumn("state", draft_state()).selectExpr(
         "user_id",
         f"'{DRAFT_SESSION}' AS session_type",
-        *("chat_id", "state"),
+        "chat_id", "state",
         "first_at AS created_at",
         "last_at AS updated_at",
         "prompt_id AS expected_reply_message_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.text import unicode_slug
 from stockloom.operators.folds import running_state
 from stockloom.operators.joins import lookup, matching
-from stockloom.operators.ordering import hot_groups, ordered_groups
+from stockloom.operators.ordering import OrderedGroups, hot_groups, ordered_groups
 from stockloom.runtime import materialize
 
 # An ending that counting could produce. No table has enough rows to count past 18 digits.
@@ -41,7 +41,10 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
     counted = ordered_groups(queue, stem, [order], hot).running_sums(served=F.expr("int(number IS NULL)"))
     queue = materialize(counted.result())
 
-    holes = _holes(queue.where("number IS NOT NULL").drop(order), stem, hot)
+    claims = queue.where("number IS NOT NULL").selectExpr(*stem, "number", "number - served AS room")
+    by_number = ordered_groups(claims, stem, ["number"], hot_groups(claims, stem) if hot else {})
+    holes = _holes(materialize(_contest(by_number)), stem)
+
     ranked = queue.where("number IS NULL").selectExpr(*stem, order, "served", "0 AS holes")
     numbers = ordered_groups(ranked.unionByName(holes, allowMissingColumns=True), stem, ["served", "holes"], hot)
     skipping = numbers.running_sums(skipped=F.col("holes")).result().where("holes = 0")
@@ -59,16 +62,29 @@ def _claims(rows: DataFrame, stem: list[str], order: str) -> DataFrame:
     return matching(firsts.withColumns(split), rows.select(*stem).distinct())
 
 
-def _holes(claims: DataFrame, stem: list[str], hot: dict[int, int]) -> DataFrame:
-    """How many numbers each stem must skip once ``served`` of its rows have a slug.
+def _contest(by_number: OrderedGroups) -> DataFrame:
+    """Give each claim ``won_below``: how many of its stem's lower claims won.
 
-    A claim wins if the stem's earlier rows fit below its number, together with the lower claims
-    that won. The contest is first settled as if every stem got its own plain slug.
+    A claim wins if those fit into its ``room``, the numbers below it that the stem's earlier rows do not
+    need. For now every stem is taken to have got its own plain slug.
     """
-    by_number = ordered_groups(claims.selectExpr(*stem, "number", "number - served AS room"), stem, ["number"], hot)
-    settled = running_state(by_number, "room", lambda won, room: won + (won <= room), F.lit(0), "won_below")
-    contest = materialize(settled.result())
-
+    if not by_number.slices:
+        return running_state(by_number, "room", lambda won, room: won + (won <= room), F.lit(0), "won_below").result()
+
+    # With very many claims, fold only those that can lose. A claim loses unless ``shortfall`` lower ones
+    # did, so of those with an equal shortfall, all but that many are safe.
+    stem, shortfall = list(by_number.keys), F.expr("rank - 1 - room")
+    ranked = by_number.numbered("rank").transform(lambda rows: materialize(rows.withColumn("shortfall", shortfall)))
+    alike = ordered_groups(ranked.result().where("shortfall > 0"), [*stem, "shortfall"], ["number"]).numbered("turn")
+    at_risk = ordered_groups(materialize(alike.result().where("turn <= shortfall")), stem, ["number"])
+    folded = running_state(at_risk, "shortfall", lambda lost, needed: lost + (lost < needed), F.lit(0), "lost_below")
+    losers = folded.result().where("lost_below < shortfall").selectExpr(*stem, "number", "0 AS wins")
+    flagged = ranked.transform(lambda rows: materialize(rows.join(losers, [*stem, "number"], "left").fillna(1, "wins")))
+    return flagged.running_sums(won=F.col("wins")).result().withColumn("won_below", F.expr("won - wins"))
+
+
+def _holes(contest: DataFrame, stem: list[str]) -> DataFrame:
+    """How many numbers each stem must skip once ``served`` of its rows have a slug."""
     # A stem that lost its plain slug needs one number more. That pushes its rows up by one as far
     # as the lowest claim that won with no room to spare, which now loses and absorbs the push.
     tightest = contest.where("won_below = room").groupBy(*stem).agg(F.min("number").alias("absorber"))

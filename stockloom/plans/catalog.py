@@ -59,7 +59,7 @@ def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr(
         "data.sku",
         "document",
-        *("data.name", "data.price", "data.original_price", "data.full_desc"),
+        "data.name", "data.price", "data.original_price", "data.full_desc",
         "size(data.images) AS image_count",
         "size(data.specs) AS spec_count",
         "size(data.variants) AS variant_count",

@@ -38,7 +38,7 @@ def draft_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_product_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bot's whole job over the chat log, and say what became of each confirmed draft."""
     return jobs.enter_products(Warehouse.trial(spark, data_dir), _updates(spark, data_dir)).selectExpr(
-        *("update_id", "user_id", "completed_at", "status", "sku", "name", "category"),
+        "update_id", "user_id", "completed_at", "status", "sku", "name", "category",
         "if(status = 'invalid', NULL, price) AS price",
         "if(status = 'invalid', NULL, stock_count) AS stock_count",
         "size(spec_lines) AS spec_count",
@@ -71,7 +71,7 @@ def publish_drafts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
 def resume_stored_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the drafts in live sessions with the chat events since, and show where each stops."""
     return jobs.resume_drafts(Warehouse.trial(spark, data_dir), _updates(spark, data_dir)).selectExpr(
-        *("session_id", "stored_state", "state", "events", "last_at", "sku", "name"),
+        "session_id", "stored_state", "state", "events", "last_at", "sku", "name",
         "size(specs) AS spec_count",
         "size(file_ids) AS image_count",
     )
@@ -81,7 +81,7 @@ def active_sessions(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
     """The sessions that are still alive, with how far their drafts have come."""
     alive = sessions.active(read_table(spark, data_dir, SESSIONS), as_of)
     return sessions.with_state_fields(alive).selectExpr(
-        *("id AS session_id", *SESSION_KEY, "expires_at", "fsm_state", "sku"),
+        "id AS session_id", *SESSION_KEY, "expires_at", "fsm_state", "sku",
         "size(specs) AS spec_count",
         "size(file_ids) AS image_count",
     )
@@ -98,7 +98,7 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     openings = jobs.record_activity(warehouse, _updates(spark, data_dir))
     written = sessions.with_state_fields(warehouse.table(SESSIONS))
     return written.join(openings, list(SESSION_KEY), "left").selectExpr(
-        *(*SESSION_KEY, "id", "chat_id", "fsm_state", "created_at", "updated_at", "expires_at"),
+        *SESSION_KEY, "id", "chat_id", "fsm_state", "created_at", "updated_at", "expires_at",
         "expected_reply_message_id",
         "coalesce(times_opened, 0) AS times_opened",
     )

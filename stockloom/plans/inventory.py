@@ -64,8 +64,8 @@ def new_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, products = read_tables(spark, data_dir, "feed_rows", "products")
     created = inventory.first_insertions(feed, products)
     return created.select(
-        *("sku", "id", "uuid", "name", "stock_count", "reserved_count"),
-        *("specs", "category", "original_price", "full_desc", "created_at"),
+        "sku", "id", "uuid", "name", "stock_count", "reserved_count",
+        "specs", "category", "original_price", "full_desc", "created_at",
     )
 
 

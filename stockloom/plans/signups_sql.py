@@ -3,8 +3,8 @@
 # The JSON type that each member of a body must have unless it is missing or null.
 _MEMBER_TYPES = {
     "VARCHAR": (
-        *("type", "object", "instance_id"),
-        *("data.id", "data.first_name", "data.last_name", "data.image_url", "data.external_id"),
+        "type", "object", "instance_id",
+        "data.id", "data.first_name", "data.last_name", "data.image_url", "data.external_id",
     ),
     "OBJECT": ("data",),
     "ARRAY": ("data.email_addresses",),

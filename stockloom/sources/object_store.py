@@ -59,10 +59,19 @@ class ObjectStore:
         """Delete ``objects_of`` the SKUs and return them. A dry run only returns them."""
         doomed = materialize(self.objects_of(skus))
         if not dry_run:
-            remaining = without(self.objects(), doomed.select("object_key"))
-            self.warehouse.publish(replace={OBJECTS: remaining}, append={DELETED_OBJECTS: doomed})
+            self.warehouse.publish(*self.list_changes(deleted=doomed))
         return doomed
 
+    def list_changes(self, deleted: DataFrame | None = None, added: DataFrame | None = None) -> tuple[dict, dict]:
+        """The tables to replace and to append so that ``deleted`` objects leave the list and ``added`` ones join."""
+        listed, appended = self.objects(), {}
+        if deleted is not None:
+            listed, appended[DELETED_OBJECTS] = without(listed, deleted.select("object_key")), deleted
+        if added is not None:
+            appended[OBJECTS] = without(added, listed)
+        rewritten = deleted is not None or not self.warehouse.has(OBJECTS)
+        return {OBJECTS: listed} if rewritten else {}, appended
+
     def reclaimable(self) -> DataFrame:
         """The keys that were deleted and not stored again, whose bytes the storage may drop."""
         if not self.warehouse.has(DELETED_OBJECTS):

@@ -18,25 +18,25 @@ WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 NAMES = ["Bowl", "Bowl", "Bowl 1", "bowl", "Bowl/2", "", "%", f"貓{WIDE_SPACE}砂 🐾", 'a "b"\n\\c', "🐾" * 255]
 DELTAS = [
-    *("1", "2", "+7", "-1", "-3.9", "-40", "12abc", "1,200", "1e3", "0x10", "-0X0a", "0x", "$5", "", None),
-    *("-0.9", "- 4", "\N{MINUS SIGN}4", "４", str(INT_MAX), str(-INT_MAX - 1), "-" + "9" * 400, "0x" + "f" * 30),
+    "1", "2", "+7", "-1", "-3.9", "-40", "12abc", "1,200", "1e3", "0x10", "-0X0a", "0x", "$5", "", None,
+    "-0.9", "- 4", "\N{MINUS SIGN}4", "４", str(INT_MAX), str(-INT_MAX - 1), "-" + "9" * 400, "0x" + "f" * 30,
 ]
 PRICES = [
-    *("20.50", "200", "0", "", None, ".5", "5.", "1e3", "1.005", "1,200", "$5", "-0.004", "-0.005", "499e"),
-    *("99999999.994", "99999999.995", "-1e30", "1e999", "0e999", "1e-999999999", "0.00001e7"),
+    "20.50", "200", "0", "", None, ".5", "5.", "1e3", "1.005", "1,200", "$5", "-0.004", "-0.005", "499e",
+    "99999999.994", "99999999.995", "-1e30", "1e999", "0e999", "1e-999999999", "0.00001e7",
 ]
 SPECS = [
-    *(None, "null", "[]", "[null]", "[{}]", '[{"spec_name": "12", "spec_value": "{true}"}]'),
+    None, "null", "[]", "[null]", "[{}]", '[{"spec_name": "12", "spec_value": "{true}"}]',
     '[{"spec_name": "a", "spec_value": " b ", "unit": 1}, {"spec_name": null}]',
-    *("", "{}", "7", '"x"', '["a:b"]', '[{"spec_value": 5}]', '[{"spec_name": ["a"]}]', "[[]]", "[{", "[] []", "[]}"),
+    "", "{}", "7", '"x"', '["a:b"]', '[{"spec_value": 5}]', '[{"spec_name": ["a"]}]', "[[]]", "[{", "[] []", "[]}",
 ]
 BROKEN_BODIES = [
-    *(None, "", "null", "[]", "[{}]", "7", '{"type": "user.created"', "{'type': 'user.created'}"),
-    *("{} {}", '{}, "x": {}', '{"type": true}', '{"object": -1.5e3}', '{"data": {"last_name": {}}}'),
-    *('{"type": 5}', '{"data": "x"}', '{"data": ""}', '{"data": []}', '{"data": {"id": 7}}', '{"timestamp": "5"}'),
-    *('{"timestamp": 1.0}', '{"timestamp": 9223372036854775808}', '{"data": {"email_addresses": {}}}'),
-    *('{"data": {"email_addresses": ["a"]}}', '{"data": {"email_addresses": [{"verification": {"status": true}}]}}'),
-    *("{}", ' {"type": "user.created", "data": null} ', '{"type": "user.created", "extra": [1, {"a": "b"}]}'),
+    None, "", "null", "[]", "[{}]", "7", '{"type": "user.created"', "{'type': 'user.created'}",
+    "{} {}", '{}, "x": {}', '{"type": true}', '{"object": -1.5e3}', '{"data": {"last_name": {}}}',
+    '{"type": 5}', '{"data": "x"}', '{"data": ""}', '{"data": []}', '{"data": {"id": 7}}', '{"timestamp": "5"}',
+    '{"timestamp": 1.0}', '{"timestamp": 9223372036854775808}', '{"data": {"email_addresses": {}}}',
+    '{"data": {"email_addresses": ["a"]}}', '{"data": {"email_addresses": [{"verification": {"status": true}}]}}',
+    "{}", ' {"type": "user.created", "data": null} ', '{"type": "user.created", "extra": [1, {"a": "b"}]}',
 ]
 TYPED_ANSWERS = {
     "sku": ["p-1", "new-1", "new-2", "new-3", " new-4", "new-5", "new-6", "s" * 101],
