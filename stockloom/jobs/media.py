@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.text import ascii_lower
 from stockloom.operators import media
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
-from stockloom.operators.joins import without
+from stockloom.operators.joins import not_yet_in
 from stockloom.operators.media import ImageRows
 from stockloom.runtime import materialize, shuffle_partitions
 from stockloom.sources import media_tree
@@ -86,7 +86,7 @@ def ingest_media(
     """
     warehouse = store.warehouse
     plan = media.upload_plan(source.listing, *warehouse.require("products", "product_variants"))
-    plan = plan.withColumn("url", store.url())
+    plan = materialize(plan).withColumn("url", store.url())
     if dry_run:
         return Upload(_with_status(plan.withColumn("error", F.lit(None).cast("string")), success="planned"))
 
@@ -121,7 +121,7 @@ def _with_status(files: DataFrame, success: str) -> DataFrame:
 
 
 def _unregistered(files: DataFrame, stored: ImageRows) -> DataFrame:
-    return without(files, stored.images.select("url").distinct())
+    return not_yet_in(files, stored.images.select("url"))
 
 
 def _in_replica(replica: Warehouse, files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators import signups
-from stockloom.operators.joins import without
+from stockloom.operators.joins import not_yet_in
 from stockloom.operators.keys import assign_ids, highest_id
 from stockloom.operators.merge import with_defaults
 from stockloom.runtime import materialize, scratch_scope
@@ -26,12 +26,12 @@ def ingest_signups(warehouse: Warehouse, events: DataFrame) -> None:
     (users,) = warehouse.require(SHOP_USERS.name)
     with scratch_scope(warehouse.spark):
         deliveries = materialize(signups.routed_deliveries(events), warehouse.spark)
-        applied = signups.applications(deliveries, users)
+        applied = materialize(signups.applications(deliveries, users))
         created = signups.successful(applied, users)
         created = assign_ids(created, signups.ARRIVAL_ORDER, highest_id(users.select("id")))
         refused = signups.refusals(deliveries, applied, created)
         if warehouse.has(QUARANTINE):
-            refused = without(refused, warehouse.table(QUARANTINE).select("delivery_id"))
+            refused = not_yet_in(materialize(refused), warehouse.table(QUARANTINE).select("delivery_id"))
         warehouse.publish(
             append={
                 SHOP_USERS.name: with_defaults(created, SHOP_USERS, F.col("received_at")),

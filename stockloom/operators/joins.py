@@ -38,6 +38,16 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
+def not_yet_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Like ``without``, for new rows and the keys of a stored table that may be far larger.
+
+    An anti join would shuffle the whole stored table. Looking for the new keys in it first lets Spark
+    merely scan it whenever they are few, as in most batches of a stream.
+    """
+    clashing = matching(stored_keys, rows.selectExpr(*stored_keys.columns).distinct())
+    return without(rows, clashing.distinct())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name."""
     return reduce(DataFrame.unionByName, parts)

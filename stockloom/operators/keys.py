@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators.joins import lookup, union_all
+from stockloom.operators.joins import lookup, matching, union_all
 from stockloom.operators.ordering import Order, number_rows
 from stockloom.runtime import materialize
 
@@ -49,11 +49,12 @@ def assign_public_ids(
     one of its kind draw again with another salt until none is left.
     """
     salt = f"{rows.sparkSession.conf.get(SALT_SETTING, '')}:{length}"
-    stored = [] if taken is None else [taken.toDF(name).selectExpr(name, "0 AS drawn")]
     drawn = rows.withColumn(name, public_id(key, length, salt))
     for attempt in range(_MAX_DRAWS):
-        uses = union_all([drawn.selectExpr(name, "1 AS drawn"), *stored]).groupBy(name)
-        clashes = uses.agg(F.expr("count(*) > 1 AND sum(drawn) > 0 AS _clashes")).where("_clashes")
+        uses = drawn.select(name)
+        if taken is not None:
+            uses = uses.union(matching(taken.toDF(name), uses))
+        clashes = uses.groupBy(name).agg(F.expr("count(*) > 1 AS _clashes")).where("_clashes")
         if clashes.isEmpty():
             return drawn
         if not rows.groupBy(key).count().where("count > 1").isEmpty():

@@ -9,7 +9,7 @@ from stockloom.functions.instants import from_epoch_millis
 from stockloom.functions.json_shapes import INTEGER, TEXT, decode_json
 from stockloom.functions.text import ascii_lower
 from stockloom.operators.components import connected_components
-from stockloom.operators.joins import lookup, without
+from stockloom.operators.joins import lookup, not_yet_in, without
 from stockloom.operators.matching import granted_requests
 from stockloom.runtime import materialize
 from stockloom.schema import SIGN_IN_PROVIDER
@@ -92,12 +92,12 @@ def profiles(events: DataFrame) -> DataFrame:
 def applications(deliveries: DataFrame, users: DataFrame) -> DataFrame:
     """The accepted deliveries of identities that have no stored user, not even a soft-deleted one."""
     accepted = deliveries.where(f"outcome = '{ACCEPTED}'").select(*ARRIVAL_ORDER, "auth_provider_id", "name", "email")
-    return without(accepted, users.where(f"auth_provider = '{SIGN_IN_PROVIDER}'").select("auth_provider_id").distinct())
+    return not_yet_in(accepted, users.where(f"auth_provider = '{SIGN_IN_PROVIDER}'").select("auth_provider_id"))
 
 
 def successful(applied: DataFrame, users: DataFrame) -> DataFrame:
     """The applications that create a user: in arrival order, those whose id and email are both free."""
-    return granted_requests(without(applied, users.select("email")), ("auth_provider_id", "email"), ARRIVAL_ORDER)
+    return granted_requests(not_yet_in(applied, users.select("email")), ("auth_provider_id", "email"), ARRIVAL_ORDER)
 
 
 def refusals(deliveries: DataFrame, applied: DataFrame, created: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def refusals(deliveries: DataFrame, applied: DataFrame, created: DataFrame) -> D
 
 def locked_out(events: DataFrame, users: DataFrame) -> DataFrame:
     """The identities whose every sign-up met a taken email, with the holder of the last one tried."""
-    applied = materialize(applications(routed_deliveries(events), users))
+    applied = materialize(applications(materialize(routed_deliveries(events).drop("body")), users))
     created = successful(applied, users)
     attempts = without(applied, created.select("auth_provider_id")).groupBy("auth_provider_id").agg(
         F.count("*").alias("attempts"),

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators.joins import matching, without
+from stockloom.operators.joins import matching, not_yet_in, without
 from stockloom.runtime import materialize
 from stockloom.sources.media_tree import arrow_uri
 from stockloom.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ class ObjectStore:
         if deleted is not None:
             listed, appended[DELETED_OBJECTS] = without(listed, deleted.select("object_key")), deleted
         if added is not None:
-            appended[OBJECTS] = without(added, listed)
+            appended[OBJECTS] = not_yet_in(added, listed)
         rewritten = deleted is not None or not self.warehouse.has(OBJECTS)
         return {OBJECTS: listed} if rewritten else {}, appended
 

@@ -23,6 +23,8 @@ FIRST_DATA_ROW = 2
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be NUL, which then vanishes from any cell that also holds a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -54,8 +54,9 @@ def first_come(requests, firsts=(), seconds=()) -> list:
 
 def cents(text: str) -> Decimal | None:
     """A number rounded half away from zero, or None if no price column could hold it."""
-    exact = Decimal(text)
-    rounded = exact.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(exact) < 10**9 else exact
+    if not 1e-9 < abs(float(text)) < 1e9:
+        return Decimal(0) if abs(float(text)) < 1 else None
+    rounded = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
     return abs(rounded) if 0 <= rounded < 10**8 else None
 
 
