@@ -121,9 +121,14 @@ def ledger(feed: DataFrame, verdicts: Verdicts) -> DataFrame:
     )
 
 
+def judge_feed(feed: DataFrame, products: DataFrame, variants: DataFrame) -> Verdicts:
+    """The verdicts on both sheets of every run in a feed."""
+    return judge(materialize(listed_products(feed)), feeds.variant_rows(feed), products, variants)
+
+
 def preview(feed: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """The ledger that syncing both sheets would give, without building any table."""
-    return ledger(feed, judge(materialize(listed_products(feed)), feeds.variant_rows(feed), products, variants))
+    return ledger(feed, judge_feed(feed, products, variants))
 
 
 def cell_patches(ledger: DataFrame) -> DataFrame:

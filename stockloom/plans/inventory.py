@@ -59,6 +59,13 @@ def feed_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("patched_sheets")
 
 
+def parent_stock_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that each run of the full job gives each parent from its variants."""
+    feed, products, variants = read_tables(spark, data_dir, "feed_rows", "products", "product_variants")
+    rolled_up = inventory.judge_feed(feed, products, variants).products.where("rolled_up IS NOT NULL")
+    return rolled_up.selectExpr("run_at", "sku", "rolled_up AS stock_count")
+
+
 def new_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the sheet creates, with their ids, public ids and column defaults."""
     feed, products = read_tables(spark, data_dir, "feed_rows", "products")

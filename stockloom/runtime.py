@@ -18,14 +18,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.stockloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-SESSION_DEFAULTS = {
+# These apply wherever the cluster or the submit command says nothing else.
+RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These cannot change once a session exists.
+STARTUP_SETTINGS = {
     # Recording Python call sites costs about ten gateway calls per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync compiles more than the default 100 classes, and a stream needs them again in each batch.
@@ -38,8 +41,10 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def build_session(app_name: str = "stockloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    options = SESSION_DEFAULTS | (settings or {})
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in RUNTIME_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
 
 
 def group_limit(spark: SparkSession) -> int:

@@ -26,8 +26,8 @@ UPDATE_SHAPE = {
 }
 
 
-def flatten_updates(requests: DataFrame, bot_id: int) -> tuple[DataFrame, DataFrame]:
-    """Split a log of ``(received_at, body)`` into chat updates and the requests that are none. Works on streams.
+def flatten_updates(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a log of ``(received_at, bot_id, body)`` into chat updates and other requests. Works on streams.
 
     The log may also have the ``prompt_id`` of the bot's answer. A button press carries no time of its
     own, so it counts as sent when it arrived. Of a photo's sizes the last, which is the largest, is kept.
@@ -63,6 +63,6 @@ def flatten_updates(requests: DataFrame, bot_id: int) -> tuple[DataFrame, DataFr
         "post.reply_to_message.message_id AS reply_to_message_id",
         "post.reply_to_message.`from`.id AS reply_to_user_id",
         "prompt_id" if "prompt_id" in requests.columns else "bigint(NULL) AS prompt_id",
-        f"{int(bot_id)}L AS bot_id",
+        "bot_id",
     )
     return updates, decoded.where(f"NOT ({is_update})").select(*requests.columns)

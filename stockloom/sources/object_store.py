@@ -8,6 +8,7 @@ thus never leave the live catalog pointing at a file that is gone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -81,7 +82,7 @@ class ObjectStore:
     def put(self, objects: DataFrame) -> DataFrame:
         """Write ``(object_key, content)`` rows from the executors; return ``(object_key, error)`` for each.
 
-        One failure does not stop the others. An object that is there in full already is not written
+        One failure does not stop the others. An object that is there already is not written
         again, so retried tasks and restarted jobs are harmless. The caller lists the new objects.
         """
         uri = arrow_uri(objects.sparkSession, self.root)
@@ -89,17 +90,26 @@ class ObjectStore:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, base = fs.FileSystem.from_uri(uri)
 
+            def create(target: str, content: bytes) -> None:
+                # Object stores show a file only once it is whole. Elsewhere a rename must see to that,
+                # or a speculative task that is killed could cut short what its twin has finished.
+                in_place = storage.type_name not in ("local", "hdfs")
+                draft = target if in_place else f"{target}.{uuid.uuid4().hex}.part"
+                if not in_place:
+                    storage.create_dir(target.rpartition("/")[0])
+                with storage.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content)
+                if not in_place:
+                    storage.move(draft, target)
+
             def error_of(key: str, content: bytes | None) -> str | None:
                 if content is None:
                     return "the file cannot be read"
                 if {"", ".", ".."} & set(key.split("/")):
                     return "the key leads outside its folder"
-                target = f"{base}/{key}"
                 try:
-                    if storage.get_file_info(target).size != len(content):
-                        storage.create_dir(target.rpartition("/")[0])
-                        with storage.open_output_stream(target, compression=None) as stream:
-                            stream.write(content)
+                    if not storage.get_file_info(f"{base}/{key}").is_file:
+                        create(f"{base}/{key}", content)
                 except OSError as failure:
                     return str(failure)
                 return None

@@ -6,8 +6,8 @@ from tests.support import local_session, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    return local_session(tmp_path_factory.mktemp("shared"))
+def spark():
+    return local_session()
 
 
 @pytest.fixture(scope="session")

@@ -83,7 +83,7 @@ class Inventory:
         untouched = {"outcome": "blank", "stock_before": None, "stock_after": None}
         known = (row for row in feed if row["sheet"] in ("products", "variants"))
         self.rows = [read_row(row) | untouched | {"patches": {}} for row in sorted(known, key=itemgetter("row_no"))]
-        self.created = []
+        self.created, self.rollups = [], []
         for run_at in sorted({row["run_at"] for row in feed}):
             named = [row for row in self.rows if row["run_at"] == run_at and row["sku"]]
             listed = [row for row in named if row["sheet"] == "products"]
@@ -114,6 +114,7 @@ class Inventory:
         totals = {sku: total for sku, total in totals.items() if total < 2**31}
         for sku, total in totals.items():
             self.products[sku].update(stock_count=total, updated_at=run_at)
+            self.rollups.append((run_at, sku, total))
         for row in product_rows:
             if row["sku"] in totals:
                 row["patches"]["H"] = str(totals[row["sku"]])

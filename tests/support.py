@@ -24,12 +24,11 @@ NOW = datetime(2025, 7, 1, tzinfo=UTC)
 _FILLERS = {"bigint": 0, "int": 0, "string": "", "boolean": False, "timestamp": NOW}
 
 
-def local_session(scratch: Path) -> SparkSession:
+def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(scratch),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that no result can depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,6 +1,7 @@
 """Single pages, lookups by public id, the best-seller fallback and the JSON export."""
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -38,6 +39,14 @@ def test_unknown_and_unsellable_uuids_give_no_row(spark, odd_data):
     assert_same_rows(queries.product_variant_lists(spark, odd_data, as_table), variants)
 
 
+def test_the_positions_of_an_owner_with_very_many_children(spark, odd_data, small_tasks):
+    assert_same_rows(queries.entity_galleries(spark, odd_data), sql_records(odd_data, catalog_sql.ENTITY_GALLERIES))
+    variants = [{"id": number, "product_id": 1, "sku": str(number), "name": "ba"[number % 2]} for number in range(90)]
+    shop = replace(queries.read_catalog(spark, odd_data), variants=table(spark, "product_variants", variants))
+    shown = [int(sku) for _, sku in tuples(catalog.variant_lists(shop), "position", "sku")]
+    assert shown == [*range(1, 90, 2), *range(0, 90, 2)]
+
+
 def test_without_sales_the_newest_products_fill_the_list(spark, odd_data):
     newest = tuples(queries.product_listing_page(spark, odd_data, per_page=6), "position", "sku")
     assert tuples(sales.hot_selling_products(spark, odd_data, as_of=at(days=400)), "position", "sku") == newest

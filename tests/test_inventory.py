@@ -114,6 +114,10 @@ def test_previews_agree_with_the_job(spark, odd_data, query, expectation):
     assert_same_rows(query(spark, odd_data), expectation(expected_sync(odd_data)))
 
 
+def test_rollups(spark, odd_data):
+    assert tuples(queries.parent_stock_rollups(spark, odd_data)) == sorted(expected_sync(odd_data).rollups)
+
+
 def test_run_counts(spark, odd_data):
     counts, expected = records(queries.sync_run_counts(spark, odd_data)), expected_sync(odd_data)
     assert len(counts) == 2 * len({row["run_at"] for row in stored(odd_data, "feed_rows")})

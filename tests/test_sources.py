@@ -4,6 +4,7 @@ import json
 import uuid
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -59,11 +60,23 @@ def test_a_job_that_was_overtaken_cannot_publish(spark, tmp_path):
     assert Warehouse(spark, tmp_path).progress("by") == "first"
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_given_settings_win_over_the_recommended_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
 def test_a_scope_removes_only_its_own_scratch(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
         inside = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert inside.exists() and inside.is_relative_to(shared_folder(spark))
+        assert inside.exists() and inside.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not inside.exists() and outside.count() == 3
 
 
@@ -179,7 +192,7 @@ def test_raw_chat_updates_are_flattened(spark):
         {"update_id": "6", "message": post},
     ]
     requests = frame(spark, "received_at timestamp, body string", [(at(hours=1), json.dumps(body)) for body in bodies])
-    updates, others = flatten_updates(requests, bot_id=9)
+    updates, others = flatten_updates(requests.withColumn("bot_id", F.lit(9).cast("bigint")))
     assert updates.dtypes == table(spark, "chat_updates").dtypes and others.count() == 2
     assert tuples(route_updates(updates), "update_id", "sent_at", "chat_id", "route", "event", "file_id") == [
         (1, NOW, 2, "command", "start", None),
