@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom import plans
-from stockloom.jobs import chat, export, inventory, maintenance, media, signups
+from stockloom.jobs import chat, export, inventory, maintenance, media, signups, transfer
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
 from stockloom.operators.feeds import SHEETS
 from stockloom.plans.integrity import SNAPSHOT_TABLES
 from stockloom.runtime import build_session, scratch_scope
 from stockloom.sources import sheets
+from stockloom.sources.database import Database
 from stockloom.sources.object_store import DEFAULT_BASE_URL, ObjectStore
 from stockloom.sources.tables import read_parquet, read_table
 from stockloom.sources.warehouse import Warehouse
@@ -90,8 +94,10 @@ def _sync(spark: SparkSession, options: Namespace) -> DataFrame | None:
     how = inventory.SyncOptions(tuple(options.sheets), options.roll_up_all_variants)
     if not (runs := inventory.sync_inventory(warehouse, feed, how)):
         return None
-    counts = warehouse.table(inventory.RUNS)
-    return counts.where(counts.run_at.isin(runs)).orderBy("run_at", "sheet")
+    just_applied = F.col("run_at").isin(runs)
+    if options.write_sheets:
+        sheets.write_sheets(inventory.written_sheets(warehouse).where(just_applied), options.write_sheets, width=26)
+    return warehouse.table(inventory.RUNS).where(just_applied).orderBy("run_at", "sheet")
 
 
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -123,6 +129,21 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     print(export.export_documents(warehouse, Catalog(*warehouse.tables(*CATALOG_TABLES))))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite tables that many appends have spread over small files."""
+    _warehouse(spark, options).compact(*options.tables)
+
+
+def _transfer(spark: SparkSession, options: Namespace) -> None:
+    """Copy tables out of the shop's database, or send it what jobs have changed since."""
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    database, warehouse = Database(spark, options.url, properties), _warehouse(spark, options)
+    if options.direction == "extract":
+        transfer.extract(database, warehouse, options.tables)
+    else:
+        transfer.write_back(warehouse, database, options.tables, options.as_of)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder and keep the warehouse current."""
     start, layout = STREAMS[options.name]
@@ -166,6 +187,7 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--csv", action="store_true", help="the feed is a folder of CSV exports instead")
     sync.add_argument("--sheets", nargs="+", choices=SHEETS, default=SHEETS)
     sync.add_argument("--roll-up-all-variants", action="store_true", help="count unlisted variants too")
+    sync.add_argument("--write-sheets", help="a new folder for the patched sheets, columns A to Z, as CSV")
 
     upload = command("upload", _upload)
     upload.add_argument("--folder", required=True, help="the tree of picture folders")
@@ -183,6 +205,13 @@ def _parser() -> ArgumentParser:
 
     command("maintain", _maintain).add_argument("task", choices=MAINTENANCE_TASKS)
     command("export", _export)
+    command("compact", _compact).add_argument("tables", nargs="+")
+
+    database = command("database", _transfer)
+    database.add_argument("direction", choices=("extract", "write-back"))
+    database.add_argument("--url", required=True, help="the JDBC URL")
+    database.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the password")
+    database.add_argument("--tables", nargs="+", default=SNAPSHOT_TABLES)
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

@@ -54,7 +54,10 @@ def label_events(events: DataFrame, earlier: DataFrame | None = None, awaited_on
     if awaited_only:
         users = users.previous("prompt_id", "awaited")
         users = users.transform(lambda rows: rows.where("event != 'next' OR reply_to_message_id = awaited"))
-    users = users.previous("sent_at", "previous_at").transform(lambda rows: rows.withColumn("signal", _signal()))
+    # Spark cannot prune columns through the fold, so those that have served their purpose go here.
+    spent = ("awaited", "reply_to_message_id", "previous_at")
+    users = users.previous("sent_at", "previous_at")
+    users = users.transform(lambda rows: rows.withColumn("signal", _signal()).drop(*spent))
 
     moves = _moves()
     successors, width = [move["next_place"] for move in moves], 2 * len(SIGNALS)

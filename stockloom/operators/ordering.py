@@ -78,6 +78,8 @@ def ordered_groups(
     wanted = 2 * sum(hot.values()) // group_limit(spark)
     slices = min(wanted, _SLICES_PER_TASK * shuffle_partitions(spark))
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    # Otherwise the rows' joins would run once per branch, and for the hot keys alone they might go unsplit.
+    rows = materialize(rows)
     # Range bounds differ from one evaluation to the next, so the slices are written down once.
     spread = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
     sliced = materialize(spread.withColumn(SLICE, F.spark_partition_id()))

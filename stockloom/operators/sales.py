@@ -146,7 +146,7 @@ def stock_cover(
     """How many days the stock of each sellable variant, or product without variants, will last."""
     on_sale = sellable(products)
     stocked = owners(
-        without(on_sale, variants.selectExpr("product_id AS id")),
+        without(on_sale, variants.selectExpr("product_id AS id").distinct()),
         matching(variants, on_sale.selectExpr("id AS product_id")),
         "sku",
         "stock_count",

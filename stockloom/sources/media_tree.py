@@ -7,8 +7,10 @@ listed in parallel, and the listing is a table.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,24 +39,25 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         raise NotADirectoryError(root)
     prefix = f"{base.rstrip('/')}/"
 
+    def entries(task_storage: fs.FileSystem, folder: str) -> Iterator[tuple]:
+        if isinstance(task_storage, fs.LocalFileSystem):
+            # Arrow lists a folder all at once; a mounted one can be streamed, however crowded it is.
+            for entry in os.scandir((prefix + folder).encode()):
+                if entry.is_dir(follow_symlinks=False) or entry.is_file():
+                    yield entry.path.decode(), entry.is_dir(), entry.stat().st_size, entry.stat().st_mtime_ns
+        else:
+            for entry in task_storage.get_file_info(fs.FileSelector(prefix + folder)):
+                yield entry.path, not entry.is_file, entry.size or 0, entry.mtime_ns or 0
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_storage, _ = fs.FileSystem.from_uri(uri)
-        found = []
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for entry in task_storage.get_file_info(fs.FileSelector(prefix + folder)):
-                found.append(
-                    {
-                        "path": entry.path.removeprefix(prefix),
-                        "is_folder": entry.type == fs.FileType.Directory,
-                        "size_bytes": entry.size or 0,
-                        "modified_ns": entry.mtime_ns or 0,
-                    }
-                )
-                if len(found) == _ENTRIES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(found)
-                    found = []
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
+        waiting = (path for batch in batches for path in batch["path"].to_pylist())
+        for found in batched(
+            (entry for folder in waiting for entry in entries(task_storage, folder)), _ENTRIES_PER_BATCH
+        ):
+            paths, *details = zip(*found)
+            columns = [[path.removeprefix(prefix) for path in paths], *map(list, details)]
+            yield pa.record_batch(columns, names=["path", "is_folder", "size_bytes", "modified_ns"])
 
     folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
     while not levels or not folders.isEmpty():

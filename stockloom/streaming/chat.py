@@ -125,9 +125,10 @@ def start_reply_matching(updates: DataFrame, warehouse: Warehouse, every: str |
     Updates may come in any order, so copies are recognised without a watermark. That is done after
     the join, where only the few matches need to be remembered.
     """
-    matches = sessions.awaited_replies(updates, warehouse.table("user_sessions"))
-    distinct = thin_out_copies(matches, "update_id").dropDuplicates(["update_id"])
-    writer = distinct.writeStream.format("parquet").option("path", f"{warehouse.root}/{REPLIES}")
+    needed = ("update_id", "sent_at", "kind", "user_id", "text", "reply_to_message_id", "reply_to_user_id", "bot_id")
+    replies = thin_out_copies(updates.where("reply_to_user_id = bot_id").select(*needed), "update_id")
+    matches = sessions.awaited_replies(replies, warehouse.table("user_sessions")).dropDuplicates(["update_id"])
+    writer = matches.writeStream.format("parquet").option("path", f"{warehouse.root}/{REPLIES}")
     return start(writer, warehouse, REPLIES, every)
 
 

@@ -1,10 +1,11 @@
 """The command line reaches the jobs and queries."""
 
+import json
+
 import pytest
 
 from stockloom.cli import main
-from stockloom.sources.sheets import write_sheets
-from stockloom.sources.warehouse import Warehouse
+from stockloom.sources.sheets import as_columns, read_sheets, write_sheets
 from tests.support import NOW, stored, table, tuples
 
 
@@ -18,10 +19,18 @@ def test_an_unknown_query_is_refused():
         main(["query", "unknown", "--data", "anywhere"])
 
 
-def test_from_a_csv_sheet_to_the_storefront_export(spark, tmp_path, capsys):
-    write_sheets(table(spark, "feed_rows", [(NOW, "products", 2, ["bed", "Big Bed", "Y"])]), str(tmp_path / "csv"))
-    shop = ["--warehouse", str(tmp_path / "shop")]
-    main(["sync", *shop, "--feed", str(tmp_path / "csv"), "--csv", "--sheets", "products"])
-    assert tuples(Warehouse(spark, tmp_path / "shop").table("products"), "id", "slug") == [(1, "Big-Bed")]
+def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, capsys):
+    row = (NOW, "products", 2, ["bed", "Big Bed", "Y", "", "", "", "4"])
+    write_sheets(table(spark, "feed_rows", [row]), f"{tmp_path}/sheets")
+    shop = ["--warehouse", f"{tmp_path}/shop"]
+    main(["sync", *shop, "--feed", f"{tmp_path}/sheets", "--csv", "--write-sheets", f"{tmp_path}/patched"])
+    assert tuples(as_columns(read_sheets(spark, f"{tmp_path}/patched")), "a", "g", "h") == [("bed", "0", "4")]
+
+    (tmp_path / "photos" / "bed").mkdir(parents=True)
+    (tmp_path / "photos" / "bed" / "1.jpg").write_bytes(b"picture")
+    main(["upload", *shop, "--folder", f"{tmp_path}/photos", "--store", f"{tmp_path}/cdn", "--base-url", "/pictures"])
+    main(["compact", *shop, "images"])
     main(["export", *shop])
-    assert '"slug":"Big-Bed"' in spark.read.text(capsys.readouterr().out.splitlines()[-1]).first()[0]
+    document = json.loads(spark.read.text(capsys.readouterr().out.splitlines()[-1]).first()[0])["data"]
+    assert (document["slug"], document["stock_count"]) == ("Big-Bed", 4)
+    assert (tmp_path / "cdn" / document["images"][0]["url"].removeprefix("/pictures/")).read_bytes() == b"picture"

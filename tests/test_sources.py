@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from stockloom.jobs.transfer import extract, write_back
+from stockloom.cli import main
+from stockloom.jobs.transfer import write_back
 from stockloom.operators.chat import route_updates
 from stockloom.operators.feeds import apply_cell_patches
 from stockloom.runtime import materialize, scratch_scope, shared_folder
@@ -156,10 +157,11 @@ def database(spark):
 
 
 def test_extract_and_write_back_only_what_changed(spark, database, tmp_path):
-    names, warehouse = ["shop_users", "products"], Warehouse(spark, tmp_path)
+    names = ["shop_users", "products"]
     assert database.read("shop_users").rdd.getNumPartitions() == 3
-    extract(database, warehouse, names)
-    renamed = warehouse.table("shop_users").withColumn("name", F.expr("if(id = 3, 'new', name)"))
+    main(["database", "extract", "--warehouse", str(tmp_path), "--url", database.url, "--tables", *names])
+    warehouse = Warehouse(spark, tmp_path)
+    renamed = warehouse.table("shop_users").where("id != 6").withColumn("name", F.expr("if(id = 3, 'new', name)"))
     product = table(spark, "products", [{"id": 1, "sku": "bed", "price": Decimal("20.50")}])
     warehouse.publish({"shop_users": renamed}, append={"products": product})
 
@@ -167,14 +169,14 @@ def test_extract_and_write_back_only_what_changed(spark, database, tmp_path):
     assert {name: rows.count() for name, rows in sent.items()} == {"shop_users": 1, "products": 1}
     stamped = database.read("shop_users", changed_since=at(days=1))
     assert tuples(stamped, "id", "name", "created_at", "updated_at") == [(3, "new", NOW, at(days=1))]
-    assert database.read("shop_users").count() == 30
+    assert tuples(database.read("shop_users"), "id") == [(3 * n,) for n in range(30) if n != 2]
     assert_same_rows(database.read("products").drop("updated_at"), product.drop("updated_at"))
     assert write_back(warehouse, database, names, at(days=2)) == {}
 
 
 def test_a_retried_task_does_not_insert_twice(spark, database):
     user = frame(spark, "id bigint, name string", [(1000, "once")])
-    database.upsert({"shop_users": user.union(user)}, NOW)
+    database.apply({"shop_users": user.union(user)}, NOW)
     assert tuples(database.read("shop_users").where("id = 1000"), "name", "auth_provider") == [("once", "clerk")]
 
 
