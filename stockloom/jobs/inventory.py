@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.instants import from_micros
+from stockloom.jobs.maintenance import highest_retired_id
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
 from stockloom.operators.joins import matching
-from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH
+from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, highest_id
 from stockloom.runtime import concurrently, in_background, materialize, scratch_scope
 from stockloom.schema import PRODUCT_VARIANTS, PRODUCTS, Table
 from stockloom.sources.warehouse import Warehouse
@@ -62,7 +63,9 @@ def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions =
     per_pass = 1 if options.roll_up_all_variants else RUNS_PER_PASS
     for done, alike in groupby(inventory.run_times(feed), key=lambda run_at: finished.get(run_at, set())):
         sheets = tuple(sheet for sheet in options.sheets if sheet not in done)
-        runs, source = list(alike) if sheets else [], feed
+        if not sheets:
+            continue
+        runs, source = list(alike), feed
         if PRODUCT_SHEET in done:
             # An earlier job reset the product deltas, so the roll-up goes into the sheet that it wrote.
             reset = written_sheets(warehouse).where(F.col("sheet") == PRODUCT_SHEET)
@@ -103,8 +106,8 @@ def _apply_runs(
         ledger, product_keys, variant_keys = concurrently(
             spark,
             lambda: _by_run(inventory.ledger(feed, verdicts)),
-            lambda: inventory.new_keys(verdicts.products, products, PRODUCT_ID_LENGTH, variants.select("product_id")),
-            lambda: inventory.new_keys(verdicts.variants, variants, VARIANT_ID_LENGTH),
+            lambda: _new_keys(warehouse, PRODUCTS, verdicts.products, PRODUCT_ID_LENGTH, variants.select("product_id")),
+            lambda: _new_keys(warehouse, PRODUCT_VARIANTS, verdicts.variants, VARIANT_ID_LENGTH),
         )
         changes = {}
         if VARIANT_SHEET in sheets:
@@ -117,6 +120,13 @@ def _apply_runs(
         log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
 
 
+def _new_keys(warehouse: Warehouse, table: Table, verdicts: DataFrame, length: int, *referring: DataFrame) -> DataFrame:
+    """Keys for the inserted rows, clear of the ids of stored, deleted and still referred-to rows."""
+    stored = warehouse.table(table.name)
+    last_id = max(highest_id(stored.select("id"), *referring), highest_retired_id(warehouse, table.name))
+    return inventory.new_keys(verdicts, stored, length, last_id)
+
+
 def _by_run(rows: DataFrame) -> DataFrame:
     """Write rows down in order of run, so that reading one run skips the pages of the others."""
     return materialize(rows.sortWithinPartitions("run_at"))

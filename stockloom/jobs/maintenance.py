@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockloom.operators import integrity, inventory, upgrades
 from stockloom.operators.integrity import Deletion
 from stockloom.operators.joins import union_all
-from stockloom.operators.keys import VARIANT_ID_LENGTH, assign_public_ids
+from stockloom.operators.keys import VARIANT_ID_LENGTH, assign_public_ids, highest_id
 from stockloom.operators.merge import update_rows
 from stockloom.runtime import materialize, scratch_scope
 from stockloom.schema import STORED_TABLES
@@ -53,10 +53,20 @@ def delete_rows(warehouse: Warehouse, name: str, condition: Column) -> Deletion:
     warehouse.require(name)
     tables = {table: warehouse.table(table) for table in STORED_TABLES if table == name or warehouse.has(table)}
     deletion = integrity.cascade_delete(tables, name, tables[name].where(condition))
-    warehouse.publish(deletion.remaining)
+    # Image links outlive their owners, so an owner's id must never be given to another row.
+    retired = {
+        f"{owner}_retired_id": max(highest_id(tables[owner].select("id")), highest_retired_id(warehouse, owner))
+        for owner in deletion.remaining.keys() & {"products", "product_variants"}
+    }
+    warehouse.publish(deletion.remaining, progress=retired)
     return deletion
 
 
+def highest_retired_id(warehouse: Warehouse, name: str) -> int:
+    """No product or variant that was deleted from the table had an id above this."""
+    return warehouse.progress(f"{name}_retired_id", default=0)
+
+
 def delete_unsellable_products(warehouse: Warehouse) -> DataFrame:
     """Delete the products that are not on sale and were never ordered, and report on each request."""
     products, _, _ = warehouse.require("products", "product_variants", "order_items")

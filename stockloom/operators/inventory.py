@@ -173,10 +173,10 @@ def run_slugs(listed: DataFrame, batch_size: int | None = None) -> DataFrame:
     return unique_slugs(names, "first_row_no", scope).select("run_at", "first_row_no", "slug")
 
 
-def new_keys(verdicts: DataFrame, stored: DataFrame, id_length: int, *referring: DataFrame) -> DataFrame:
-    """``(sku, id, uuid)`` for the inserted SKUs, numbered past the stored ids and the ``referring`` ones."""
+def new_keys(verdicts: DataFrame, stored: DataFrame, id_length: int, last_id: int) -> DataFrame:
+    """``(sku, id, uuid)`` for the inserted SKUs, numbered after ``last_id`` in order of first appearance."""
     inserted = verdicts.where(_INSERTED).select("run_at", "first_row_no", "sku")
-    return _with_keys(inserted, stored, id_length, *referring).select("sku", "id", "uuid")
+    return _with_keys(inserted, stored, id_length, last_id).select("sku", "id", "uuid")
 
 
 def product_changes(verdicts: DataFrame, slugs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -206,8 +206,8 @@ def apply_changes(stored: DataFrame, table: Table, changes: DataFrame) -> DataFr
 def first_insertions(feed: DataFrame, products: DataFrame) -> DataFrame:
     """The products that a feed creates, as they are on creation and without a slug."""
     inserted = materialize(top_per_group(_creatable(listed_products(feed), products), ["sku"], ["run_at"], 1))
-    keyed = _with_keys(inserted.withColumnRenamed("delta", "stock_count"), products, PRODUCT_ID_LENGTH)
-    return with_defaults(keyed, PRODUCTS, F.col("run_at"))
+    keyed = _with_keys(inserted, products, PRODUCT_ID_LENGTH, highest_id(products.select("id")))
+    return with_defaults(keyed.withColumnRenamed("delta", "stock_count"), PRODUCTS, F.col("run_at"))
 
 
 def stock_drift(products: DataFrame, variants: DataFrame, as_of: datetime) -> DataFrame:
@@ -273,8 +273,8 @@ def _with_unlisted_variants(merged: DataFrame, products: DataFrame, variants: Da
     return moved.unionByName(lookup(stored.join(merged, "sku", "left_anti"), touched, "parent_sku", "inner"))
 
 
-def _with_keys(inserted: DataFrame, stored: DataFrame, id_length: int, *referring: DataFrame) -> DataFrame:
-    numbered = assign_ids(inserted, ["run_at", "first_row_no"], highest_id(stored.select("id"), *referring))
+def _with_keys(inserted: DataFrame, stored: DataFrame, id_length: int, last_id: int) -> DataFrame:
+    numbered = assign_ids(inserted, ["run_at", "first_row_no"], last_id)
     return assign_public_ids(numbered, "sku", id_length, taken=stored.select("uuid"))
 
 

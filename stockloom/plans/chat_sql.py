@@ -1,4 +1,4 @@
-"""What the session queries return, in DuckDB SQL over views named after the tables."""
+"""What the session and draft queries return, in DuckDB SQL over views named after the tables."""
 
 ROUTED_UPDATES = """
 SELECT *,
@@ -59,3 +59,74 @@ FROM ({SESSION_STATES}) s
 WHERE coalesce(fsm_state, '') NOT IN ('completed', 'cancelled') AND NOT (session_type = 'add_product'
     AND EXISTS (FROM chat_updates u WHERE u.user_id = s.user_id AND kind = 'callback' AND button = 'cancel'))
 """
+
+# Each event in ``counted`` with the state that it met and the draft that it left, one step per recursion.
+DRAFT_STEPS = r"""
+turns AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY sent_at, update_id) AS turn
+    FROM counted WHERE draft_event IS NOT NULL
+), steps AS (
+    SELECT DISTINCT user_id, 0::BIGINT AS turn, NULL::TIMESTAMPTZ AS sent_at, 0 AS draft_no, '' AS met,
+        'cancelled' AS state, '' AS resumes, []::STRUCT(field VARCHAR, value VARCHAR)[] AS entries
+    FROM turns
+    UNION ALL
+    SELECT user_id, turn, sent_at, draft_no, met,
+        CASE WHEN takes THEN coalesce(MAP {'sku': 'name', 'name': 'category', 'category': 'price', 'price': 'stock',
+                'stock': 'description', 'description': 'specs'}[met], met)
+            ELSE coalesce(
+                MAP {'cancel': 'cancelled', 'pause': 'paused', 'restart': 'sku'}[draft_event],
+                MAP {'start init': 'sku', 'skip description': 'specs', 'skip specs': 'images', 'skip images': 'confirm',
+                    'done specs': 'images', 'done images': 'confirm', 'confirm confirm': 'completed',
+                    'reject confirm': 'cancelled', 'resume paused': resumes}[draft_event || ' ' || met],
+                met) END,
+        if(met = 'paused', resumes, met),
+        CASE WHEN opens OR draft_event = 'restart' THEN []
+            WHEN takes THEN list_append(entries, {'field': met, 'value': if(met = 'images', file_id, text)})
+            ELSE entries END
+    FROM (
+        SELECT t.*, resumes, entries,
+            s.state IN ('completed', 'cancelled') OR t.sent_at >= s.sent_at + INTERVAL 24 HOURS AS opens,
+            s.draft_no + opens::INT AS draft_no, if(opens, 'init', s.state) AS met,
+            draft_event = 'next' AND CASE
+                WHEN met IN ('sku', 'name', 'category', 'description', 'specs') THEN text != ''
+                WHEN met = 'price' THEN regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?')
+                WHEN met = 'stock' THEN regexp_full_match(text, '[+-]?[0-9]+')
+                WHEN met = 'images' THEN file_id IS NOT NULL AND entries[-5].field IS DISTINCT FROM 'images'
+            END AS takes
+        FROM (SELECT * EXCLUDE (met) FROM steps) s JOIN turns t ON t.user_id = s.user_id AND t.turn = s.turn + 1
+    )
+)
+"""
+
+_TYPED_FIELDS = ", ".join(
+    f"list_filter(entries, lambda e: e.field = '{field}')[1].value AS {field}"
+    for field in ("sku", "name", "category", "price", "stock", "description")
+)
+
+DRAFTS = f"""
+{DRAFT_STEPS}
+SELECT * EXCLUDE (entries), {_TYPED_FIELDS},
+    [e.value FOR e IN entries IF e.field = 'specs'] AS specs,
+    [e.value FOR e IN entries IF e.field = 'images'] AS file_ids
+FROM (
+    SELECT user_id, draft_no, min(sent_at) AS first_at, max(sent_at) AS last_at, arg_max(state, turn) AS state,
+        arg_max(entries, turn) AS entries
+    FROM steps WHERE turn > 0 GROUP BY user_id, draft_no
+)
+"""
+
+DRAFT_WORKFLOW = f"WITH RECURSIVE counted AS ({ROUTED_UPDATES}), {DRAFTS}"
+
+DRAFT_FUNNEL = f"""
+WITH RECURSIVE counted AS ({ROUTED_UPDATES}), {DRAFT_STEPS}, names AS (
+    SELECT ['init', 'sku', 'name', 'category', 'price', 'stock', 'description', 'specs', 'images', 'confirm',
+        'completed', 'cancelled', 'paused'] AS names
+), drafts AS (
+    SELECT list(met) AS met, arg_max(state, turn) AS final FROM steps WHERE turn > 0 GROUP BY user_id, draft_no
+)
+SELECT state, position::INT AS position,
+    (SELECT count(*) FROM drafts WHERE list_contains(met, state) OR final = state) AS reached,
+    (SELECT count(*) FROM drafts WHERE final = state) AS ended,
+    (SELECT count(*) FROM steps WHERE met = n.state) AS events
+FROM (SELECT unnest(names) AS state, generate_subscripts(names, 1) AS position FROM names) n
+"""

@@ -1,6 +1,6 @@
 """What the streams end with, in DuckDB SQL over views named after the tables."""
 
-from stockloom.plans.chat_sql import ROUTED_UPDATES, SPANS
+from stockloom.plans.chat_sql import DRAFTS, ROUTED_UPDATES, SPANS
 from stockloom.plans.sales_sql import DAILY_UNITS_SOLD
 from stockloom.plans.signups_sql import DELIVERIES
 
@@ -12,8 +12,12 @@ SELECT make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(rece
 FROM ({DELIVERIES}) GROUP BY ALL
 """
 
+TIMELY_UPDATES = f"SELECT * FROM ({ROUTED_UPDATES}) WHERE received_at < sent_at + INTERVAL 24 HOURS"
+
+STREAM_DRAFT_WORKFLOW = f"WITH RECURSIVE counted AS ({TIMELY_UPDATES}), {DRAFTS}"
+
 STREAM_SESSION_EXPIRY = f"""
-WITH counted AS (SELECT * FROM ({ROUTED_UPDATES}) WHERE received_at < sent_at + INTERVAL 24 HOURS)
+WITH counted AS ({TIMELY_UPDATES})
 SELECT user_id, opened_at, expires_at, events, expires_at <= (SELECT max(received_at) FROM chat_updates) AS expired
 FROM ({SPANS})
 """

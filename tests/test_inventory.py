@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from stockloom.jobs import inventory as job
 from stockloom.jobs.inventory import SyncOptions, sync_inventory, written_sheets
-from stockloom.jobs.maintenance import backfill_variant_ids, repair_parent_stock
+from stockloom.jobs.maintenance import backfill_variant_ids, delete_unsellable_products, repair_parent_stock
 from stockloom.operators import inventory
 from stockloom.plans import inventory as queries
 from stockloom.sources.tables import read_table, read_tables
@@ -197,6 +197,12 @@ def test_the_two_sheets_can_be_applied_by_separate_jobs(shop, export):
     assert all(before == after for before, after in tuples(again, "stock_before", "stock_after"))
 
 
+def test_a_new_product_never_gets_the_id_of_a_deleted_one(spark, shop):
+    delete_unsellable_products(shop)
+    sync_inventory(shop, table(spark, "feed_rows", [(NOW, "products", 2, ["lead"])]))
+    assert tuples(shop.table("products"), "id", "sku") == [(3, "lead")]
+
+
 def test_an_empty_feed_changes_nothing_and_a_missing_one_fails(spark, shop, tmp_path):
     assert sync_inventory(shop, table(spark, "feed_rows")) == [] and shop.version == 0
     with pytest.raises(AnalysisException):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockloom.jobs.inventory import RUNS
 from stockloom.jobs.signups import created_users
-from stockloom.plans import streams_sql
+from stockloom.plans import streams, streams_sql
 from stockloom.plans.inventory import stock_list
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import chat, inventory, sales, signups
@@ -65,6 +65,11 @@ def test_signups_ignore_copies_from_long_ago(odd_data, feed_stream):
     assert_created_users(records(created_users(warehouse)), odd_data)
 
 
+def test_backfills_equal_the_batch_jobs(spark, odd_data):
+    assert_same_rows(streams.stream_inventory_sync(spark, odd_data), expected_stock_list(expected_sync(odd_data)))
+    assert_created_users(records(streams.stream_user_signups(spark, odd_data)), odd_data)
+
+
 def test_webhook_health(odd_data, feed_stream):
     batches = in_three(stored(odd_data, "user_events"), "received_at")
     warehouse = feed_stream(signups.start_webhook_health, "user_events", batches)
