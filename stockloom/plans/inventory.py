@@ -12,7 +12,9 @@ from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, VARIANT_SHEET
 from stockloom.operators.joins import lookup
 from stockloom.plans.clock import SNAPSHOT_TIME
+from stockloom.runtime import scratch_folder
 from stockloom.schema import PRODUCT, VARIANT
+from stockloom.sources.sheets import archive_sheets
 from stockloom.sources.tables import read_table, read_tables
 from stockloom.sources.warehouse import Warehouse
 
@@ -52,11 +54,9 @@ def feed_cell_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.cell_patches(_preview(spark, data_dir))
 
 
-def feed_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both sheets of every run with those updates applied, and return them as written."""
-    warehouse = Warehouse.trial(spark)
-    warehouse.publish({"patched_sheets": feeds.patched_rows(_preview(spark, data_dir))})
-    return warehouse.table("patched_sheets")
+def feed_write_back(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write both sheets of every run to a new folder with those updates applied, and return them as written."""
+    return archive_sheets(feeds.patched_rows(_preview(spark, data_dir)), folder or scratch_folder(spark, "sheets"))
 
 
 def parent_stock_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 from datetime import datetime
 from string import ascii_lowercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.runtime import hadoop_path
@@ -39,9 +39,16 @@ def as_columns(feed: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
 
 def write_sheets(feed: DataFrame, folder: str, width: int = SHEET_WIDTH) -> None:
     """Write a feed to a new folder, as one or more CSV files per run and sheet."""
-    lines = as_columns(feed, width).withColumn("run_at", F.unix_micros("run_at"))
     options = _DIALECT | {"quoteAll": "true", "maxRecordsPerFile": ROWS_PER_FILE}
-    lines.write.partitionBy("run_at", "sheet").options(**options).csv(folder)
+    _per_run_and_sheet(as_columns(feed, width)).options(**options).csv(folder)
+
+
+def archive_sheets(feed: DataFrame, folder: str) -> DataFrame:
+    """Write a feed to a new folder as Parquet, which unlike CSV keeps nulls and ragged rows, and read it back."""
+    _per_run_and_sheet(feed).parquet(folder)
+    layout = "row_no bigint, cells array<string>, run_at bigint, sheet string"
+    written = feed.sparkSession.read.schema(layout).parquet(folder)
+    return written.selectExpr("timestamp_micros(run_at) AS run_at", "sheet", "row_no", "cells")
 
 
 def read_sheets(spark: SparkSession, folder: str, width: int = SHEET_WIDTH) -> DataFrame:
@@ -83,6 +90,10 @@ def within_range(feed: DataFrame, cell_range: str) -> DataFrame:
     return rows.withColumn("cells", F.slice("cells", 1, ord(last_letter) - ord("A") + 1))
 
 
+def _per_run_and_sheet(rows: DataFrame) -> DataFrameWriter:
+    return rows.withColumn("run_at", F.unix_micros("run_at")).write.partitionBy("run_at", "sheet")
+
+
 def _letters(width: int) -> str:
     if not 1 <= width <= len(ascii_lowercase):
         raise ValueError("a sheet has the columns A to Z at most")

@@ -8,6 +8,7 @@ very busy user is spread over tasks exactly as in the batch jobs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ from stockloom.schema import LAYOUTS
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.base import is_new, start, start_batches, thin_out_copies
 
+log = logging.getLogger(__name__)
+
 DRAFT_STREAM = "draft_workflow"
 PENDING_EVENTS = "pending_draft_events"
 LATEST_DRAFTS = "latest_drafts"
@@ -152,6 +155,8 @@ def _admit(batch: DataFrame, before: Arrivals) -> tuple[DataFrame, Arrivals]:
     """
     late = f"unix_micros(sent_at) <= greatest(unix_micros(received_at) - {_LIFETIME}, {before.horizon})"
     latest, late_updates = batch.selectExpr("max(unix_micros(received_at))", f"count_if({late})").first()
+    if late_updates:
+        log.info("left out %d late chat updates", late_updates)
     after = Arrivals(max(before.latest, latest), before.late_updates + late_updates)
     return batch.where(f"event IS NOT NULL AND NOT {late}"), after
 
