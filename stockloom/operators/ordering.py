@@ -54,13 +54,14 @@ def top_per_group(
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The row count of each group that is too large for one task, by the hash of its key.
 
-    The answer is bounded by the number of tasks, not by the data: every group beyond the listed
-    ones holds less than a quarter of one task's share.
+    Such a group exceeds both the group limit and a quarter of one task's fair share of the rows. The
+    answer is thus bounded by the number of tasks, not by the data.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {group_limit(spark)}")
-    largest = sizes.orderBy(F.desc("count")).limit(_SLICES_PER_TASK * shuffle_partitions(spark))
-    return dict(largest.collect())
+    most = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {group_limit(rows.sparkSession)}")
+    largest = sizes.orderBy(F.desc("count")).limit(most).collect()
+    total = rows.count() if largest else 0
+    return {key: size for key, size in largest if size * most > total}
 
 
 def ordered_groups(

@@ -47,7 +47,7 @@ def build_session(app_name: str = "stockloom", settings: dict[str, str] | None =
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given; larger groups are split."""
+    """How many rows of one group a single task can always be given."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 

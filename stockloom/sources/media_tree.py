@@ -52,9 +52,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_storage, _ = fs.FileSystem.from_uri(uri)
         waiting = (path for batch in batches for path in batch["path"].to_pylist())
-        for found in batched(
-            (entry for folder in waiting for entry in entries(task_storage, folder)), _ENTRIES_PER_BATCH
-        ):
+        listing = (entry for folder in waiting for entry in entries(task_storage, folder))
+        for found in batched(listing, _ENTRIES_PER_BATCH):
             paths, *details = zip(*found)
             columns = [[path.removeprefix(prefix) for path in paths], *map(list, details)]
             yield pa.record_batch(columns, names=["path", "is_folder", "size_bytes", "modified_ns"])

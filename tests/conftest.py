@@ -27,7 +27,7 @@ def data_dir(request):
 
 @pytest.fixture
 def small_tasks(spark):
-    """Treat every group above 20 rows as hot, so that small inputs take the paths meant for skew."""
+    """Let a group be hot from 21 rows on, so that small inputs take the paths meant for skew."""
     with settings(spark, {GROUP_LIMIT_SETTING: 20}):
         yield
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators.folds import running_state
-from stockloom.operators.ordering import SLICE, number_rows, ordered_groups, top_per_group
+from stockloom.operators.ordering import SLICE, hot_groups, number_rows, ordered_groups, top_per_group
 from tests.support import assert_same_rows, frame, settings, tuples
 
 LAYOUT = "key string, place int, value int"
@@ -65,6 +65,10 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, small_tasks):
     assert pieces.agg(F.max("count")).first()[0] <= 20
 
 
+def test_groups_that_are_large_but_balanced_are_left_whole(spark, small_tasks):
+    assert hot_groups(spark.range(5000).selectExpr("id % 100 AS key"), ["key"]) == {}
+
+
 def test_rows_are_numbered_across_partitions(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(1000).repartition(7), [F.desc("id")], "position")
