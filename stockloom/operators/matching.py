@@ -24,8 +24,8 @@ def granted_requests(requests: DataFrame, keys: tuple[str, str], order: Sequence
     """The requests that are granted when they are served by ``order``, which identifies them.
 
     The first key is never null. A null in the second collides with nothing. Two kinds of pass
-    alternate until no request is open: one grants those that lead on both keys, which settles hot
-    keys by aggregation, and one replays what is left, each tangle of requests in a task of its own.
+    alternate until the open requests fit one task: one grants those that lead on both keys, which
+    settles hot keys by aggregation, and one replays each tangle of requests in a task of its own.
     """
     details = [*order, *(column for column in requests.columns if column not in (*keys, *order))]
     earliest = requests.groupBy(*keys).agg(F.min(F.struct(*details)))
@@ -34,10 +34,10 @@ def granted_requests(requests: DataFrame, keys: tuple[str, str], order: Sequence
     for grant in cycle((_leaders, _replayed)):
         winners = materialize(grant(undecided))
         granted.append(winners)
-        undecided = without(without(undecided, winners.select("first")), winners.select("second"))
-        undecided = materialize(undecided)
-        if undecided.isEmpty():
+        undecided = materialize(without(without(undecided, winners.select("first")), winners.select("second")))
+        if undecided.count() <= group_limit(requests.sparkSession):
             break
+    granted.append(materialize(_served(undecided.withColumn("tangle", F.lit(0)))))
     named = union_all(granted).selectExpr(f"first AS {keys[0]}", f"second AS {keys[1]}", "request.*")
     return named.select(*requests.columns)
 
@@ -54,16 +54,17 @@ def _leaders(undecided: DataFrame) -> DataFrame:
 
 def _replayed(undecided: DataFrame) -> DataFrame:
     """Serve each tangle in order. Of one too large for a task, later requests wait for the next pass."""
-    limit = group_limit(undecided.sparkSession)
-    if undecided.count() <= limit:
-        queues = undecided.withColumn("tangle", F.lit(0))
-    else:
-        # A hash collision only puts two tangles in one queue, which is harmless.
-        links = undecided.where("second IS NOT NULL").selectExpr("xxhash64(1, first)", "xxhash64(2, second)")
-        nodes = undecided.withColumn("node", F.expr("xxhash64(1, first)"))
-        labelled = lookup(nodes, connected_components(links), "node")
-        tangles = labelled.selectExpr(*undecided.columns, "coalesce(component, node) AS tangle")
-        queues = top_per_group(tangles, ["tangle"], ["request"], limit).drop("position")
+    # A hash collision only puts two tangles in one queue, which is harmless.
+    links = undecided.where("second IS NOT NULL").selectExpr("xxhash64(1, first)", "xxhash64(2, second)")
+    labelled = lookup(undecided.withColumn("node", F.expr("xxhash64(1, first)")), connected_components(links), "node")
+    tangles = labelled.selectExpr(*undecided.columns, "coalesce(component, node) AS tangle")
+    return _served(
+        top_per_group(tangles, ["tangle"], ["request"], group_limit(undecided.sparkSession)).drop("position")
+    )
+
+
+def _served(queues: DataFrame) -> DataFrame:
+    """The requests granted in each ``tangle``, which the caller has kept within the group limit."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, firsts, seconds = None, set(), set()
