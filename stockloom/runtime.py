@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.stockloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These apply wherever the cluster or the submit command says nothing else.
 RUNTIME_DEFAULTS = {
@@ -36,6 +43,7 @@ STARTUP_SETTINGS = {
 }
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(app_name: str = "stockloom", settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,10 +72,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockloom-"))
+    context.setCheckpointDir(_local_scratch().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """The scratch folder of local sessions that name none. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="stockloom-", ignore_cleanup_errors=True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/stockloom/{label}-{uuid.uuid4().hex}"
@@ -86,12 +100,76 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     column pruning, and gives the planner a true size on which to base its choice of join.
     """
     spark = session or rows.sparkSession
+    return _written(spark, rows, _step_folder(spark))
+
+
+def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of several steps leave nothing on disk but its result, which is materialized.
+
+    Each step's shuffle files go as soon as the step is written, and the steps' tables when the result
+    is. The operator's first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        spark = rows.sparkSession
+        folder = _step_folder(spark)
+        with scratch_scope(spark), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            return _written(spark, operator(rows, *args, **kwargs), folder)
+
+    return run
+
+
+def _step_folder(spark: SparkSession) -> str:
     scope = _scope_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
+    """Change settings for the enclosed block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    context = spark.sparkContext
+    if context in _shipped_to:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    file_system, path = hadoop_path(spark, f"{scratch_folder(spark, 'package')}.zip")
+    with closing(file_system.create(path)) as stream:
+        stream.write(content.getvalue())
+    context.addPyFile(file_system.makeQualified(path).toString())
+    _shipped_to.add(context)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the enclosed ``materialize`` calls a new folder, and remove that folder afterwards.

@@ -8,7 +8,6 @@ listed in parallel, and the listing is a table.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import batched
 
@@ -18,19 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stockloom.operators.joins import union_all
-from stockloom.runtime import hadoop_path, materialize, shuffle_partitions
+from stockloom.runtime import materialize, shuffle_partitions
+from stockloom.sources.files import arrow_uri
 
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_ns bigint"
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
-def arrow_uri(spark: SparkSession, location: str) -> str:
-    """A Spark location as the URI under which Arrow's file systems know it."""
-    file_system, path = hadoop_path(spark, location)
-    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
-
-
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``path, size_bytes, modified_at`` of every file under ``root``, with paths relative to it."""
     uri = arrow_uri(spark, root)

@@ -8,7 +8,6 @@ thus never leave the live catalog pointing at a file that is gone.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import matching, not_yet_in, without
-from stockloom.runtime import materialize
-from stockloom.sources.media_tree import arrow_uri
+from stockloom.runtime import materialize, ship_package
+from stockloom.sources.files import arrow_uri, write_whole
 from stockloom.sources.warehouse import Warehouse
 
 OBJECTS = "stored_objects"
@@ -86,22 +85,11 @@ class ObjectStore:
         again, so retried tasks and restarted jobs are harmless. The caller lists the new objects.
         """
         uri = arrow_uri(objects.sparkSession, self.root)
+        ship_package(objects.sparkSession)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, base = fs.FileSystem.from_uri(uri)
 
-            def create(target: str, content: bytes) -> None:
-                # Object stores show a file only once it is whole. Elsewhere a rename must see to that,
-                # or a speculative task that is killed could cut short what its twin has finished.
-                in_place = storage.type_name not in ("local", "hdfs")
-                draft = target if in_place else f"{target}.{uuid.uuid4().hex}.part"
-                if not in_place:
-                    storage.create_dir(target.rpartition("/")[0])
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content)
-                if not in_place:
-                    storage.move(draft, target)
-
             def error_of(key: str, content: bytes | None) -> str | None:
                 if content is None:
                     return "the file cannot be read"
@@ -109,7 +97,7 @@ class ObjectStore:
                     return "the key leads outside its folder"
                 try:
                     if not storage.get_file_info(f"{base}/{key}").is_file:
-                        create(f"{base}/{key}", content)
+                        write_whole(storage, f"{base}/{key}", content)
                 except OSError as failure:
                     return str(failure)
                 return None

@@ -1,8 +1,11 @@
+import threading
+import uuid
+
 import pytest
 
-from stockloom.runtime import GROUP_LIMIT_SETTING
+from stockloom.runtime import GROUP_LIMIT_SETTING, session_settings
 from tests.odd_tables import odd_tables
-from tests.support import local_session, sample_dir, settings, write_tables
+from tests.support import local_session, records, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +31,7 @@ def data_dir(request):
 @pytest.fixture
 def small_tasks(spark):
     """Let a group be hot from 21 rows on, so that small inputs take the paths meant for skew."""
-    with settings(spark, {GROUP_LIMIT_SETTING: 20}):
+    with session_settings(spark, {GROUP_LIMIT_SETTING: 20}):
         yield
 
 
@@ -36,3 +39,41 @@ def small_tasks(spark):
 def any_task_size(request):
     if request.param == "split groups":
         request.getfixturevalue("small_tasks")
+
+
+@pytest.fixture
+def with_losses(spark):
+    """Run an action while Spark is made to forget all map output every few tenths of a second."""
+    context = spark.sparkContext
+    tracker, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+    executor = context.getConf().get("spark.executor.id")
+
+    def retries(group: str) -> int:
+        jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+        stages = (stage for job in jobs if job for stage in job.stageIds)
+        return sum(info.currentAttemptId for info in map(status.getStageInfo, set(stages)) if info)
+
+    def run(action):
+        finished, group = threading.Event(), uuid.uuid4().hex
+
+        def lose_output():
+            # Spark itself gives up on a stage after four failed attempts in a row.
+            while not finished.wait(0.3) and retries(group) < 2:
+                tracker.removeOutputsOnExecutor(executor)
+
+        saboteur = threading.Thread(target=lose_output)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        saboteur.start()
+        try:
+            # A loss only matters if it falls between two stages, so try until one has.
+            for _ in range(20):
+                rows = records(action())
+                if retries(group):
+                    return rows
+            pytest.fail("no stage was ever retried")
+        finally:
+            finished.set()
+            saboteur.join()
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    return run

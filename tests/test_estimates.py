@@ -16,8 +16,9 @@ from stockloom.operators.sketches import heavy_hitters
 from stockloom.plans import predictions, sales
 from stockloom.plans.predictions import SALES_CUTOFF
 from stockloom.plans.sales_sql import SOLD_LINES, SOLD_ORDERS
+from stockloom.runtime import session_settings
 from stockloom.sources.tables import read_tables
-from tests.support import assert_same_rows, frame, records, sample_dir, settings, sql_records, stored, table, tuples
+from tests.support import assert_same_rows, frame, records, sample_dir, sql_records, stored, table, tuples
 
 
 def test_best_sellers(spark, data_dir):
@@ -33,7 +34,7 @@ def test_best_sellers(spark, data_dir):
 
 def test_heavy_hitters_among_far_more_keys_than_counters(spark):
     weights = spark.range(30_000, numPartitions=3).selectExpr("if(id % 10 = 0, -1, id) AS key", "1 + id % 3 AS weight")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
         ((key, estimate, total),) = tuples(heavy_hitters(weights, share=0.1))
     assert (key, total) == (-1, 60_000) and 6000 - 1500 <= estimate < 6000
 

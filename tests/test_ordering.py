@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.folds import running_state
 from stockloom.operators.ordering import SLICE, hot_groups, number_rows, ordered_groups, top_per_group
-from tests.support import assert_same_rows, frame, settings, tuples
+from stockloom.runtime import session_settings
+from tests.support import assert_same_rows, frame, tuples
 
 LAYOUT = "key string, place int, value int"
 
@@ -55,7 +56,7 @@ def test_running_state(spark, any_task_size, states):
         for value in earlier:
             state = step(state, value)
         expected.append(row | {"state": state})
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
         assert_same_rows(running_state(groups, "value", step, F.lit(2), "state", states).result(), expected)
 
 
@@ -70,7 +71,7 @@ def test_groups_that_are_large_but_balanced_are_left_whole(spark, small_tasks):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(1000).repartition(7), [F.desc("id")], "position")
     assert tuples(numbered) == [(value, 1000 - value) for value in range(1000)]
 

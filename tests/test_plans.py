@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.joins import lookup
 from stockloom.plans import catalog, chat, media, sales, signups
-from tests.support import final_plan, settings
+from stockloom.runtime import session_settings
+from tests.support import final_plan
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -19,7 +20,7 @@ EAGER_SKEW_HANDLING = {
 def test_a_lookup_is_split_where_a_plain_join_is_not(spark):
     rows = spark.range(20_000, numPartitions=8).selectExpr("if(id % 10 < 9, -1, id) AS key", "id")
     sizes = rows.groupBy("key").count()
-    with settings(spark, EAGER_SKEW_HANDLING):
+    with session_settings(spark, EAGER_SKEW_HANDLING):
         plain, looked_up = (
             final_plan(joined.groupBy("key").agg(F.sum("id"), F.max("count")))
             for joined in (rows.join(sizes, "key", "left"), lookup(rows, sizes, "key"))
@@ -28,7 +29,7 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark):
 
 
 def test_order_filters_reach_the_scan_and_leaders_are_picked_before_the_shuffle(spark, sample_data):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = final_plan(sales.hot_selling_by_category(spark, sample_data))
     assert re.search(r"PushedFilters: \[.*In\(status.*GreaterThanOrEqual\(created_at", plan)
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:int>" in plan
@@ -40,7 +41,7 @@ def test_planning_an_upload_reads_no_file_content(spark, sample_data):
 
 
 def test_documents_shuffle_the_wide_product_rows_once(spark, sample_data):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = final_plan(catalog.product_documents(spark, sample_data))
     above_product_scan = plan[: plan.index("FileScan")]
     assert "full_desc" in plan[len(above_product_scan) :].splitlines()[0]
