@@ -14,7 +14,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm import arrays
@@ -35,6 +35,8 @@ MISS_RATE = 1e-4
 _SET_KEY = ["set_sum", "set_xor"]
 _SKETCH = "id long, digest long, n_shingles long, set_sum long, set_xor long, buckets array<long>"
 
+Counts = np.ndarray | Column
+
 
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
@@ -76,7 +78,7 @@ def _classes(texts: DataFrame, shingling: Shingling, block_bytes: int) -> DataFr
     candidate_texts = texts.join(candidates.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi")
     once_each = candidate_texts.dropDuplicates(["doc_id", "digest"])
     sets = materialize(map_portions(once_each, shingling.payloads, "id long, payload binary"))
-    classes = verified_classes(stars, sets, shingling, block_bytes)
+    classes = verified_classes(stars, sets, shingling, block_bytes, shingling.too_original)
 
     labels = distinct_sets.join(classes, "id", "left").selectExpr(*_SET_KEY, "coalesce(component_id, id) AS label")
     labelled = lookup(sketches, labels, _SET_KEY).withColumn("component_id", F.coalesce("label", "id"))
@@ -147,7 +149,24 @@ class Shingling:
         a, b = _unpacked(left), _unpacked(right)
         return wanted & self._similar(overlaps(a, b), np.diff(a[1])[:, None], np.diff(b[1]))
 
-    def _similar(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    def too_original(self, members: DataFrame) -> DataFrame:
+        """The ``id`` of sets with so many shingles of their own that no other clan can reach the threshold.
+
+        Documents that merely share boilerplate can crowd a bucket. This clears them in linear time.
+        """
+
+        def unpack(rows: pa.RecordBatch) -> dict:
+            shingles, offsets = _unpacked(rows["payload"])
+            holders = rows.select(["id", "clan"]).take(arrays.owners(offsets))
+            return {"shingle": shingles.view(np.int64), "id": holders["id"], "clan": holders["clan"]}
+
+        held = materialize(map_portions(members, unpack, "shingle long, id long, clan long", by="payload"))
+        common = held.groupBy("shingle").agg((F.min("clan") < F.max("clan")).alias("common")).where("common")
+        per_set = lookup(held.where("id = clan"), common, "shingle").groupBy("id")
+        shares = per_set.agg(F.count("common").alias("shared"), F.count("*").alias("size"))
+        return shares.where(~self._similar(F.col("shared"), F.col("size"), F.col("shared"))).select("id")
+
+    def _similar(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
         ratio = Fraction(self.threshold).limit_denominator(10**6)
         return shared * ratio.denominator >= (size + other_size - shared) * ratio.numerator
 

@@ -8,6 +8,7 @@ bucket is therefore lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.frames import map_portions
 from stockloom.llm.tiles import Tile, compare_in_tiles, forest, smallest_reachable
 from stockloom.operators.components import connected_components
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, matching, without
 from stockloom.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
@@ -49,8 +50,18 @@ def star_members(stars: DataFrame) -> DataFrame:
     return stars.selectExpr("explode(array(hub, id)) AS id").distinct()
 
 
-def verified_classes(stars: DataFrame, payloads: DataFrame, verifier: Verifier, block_bytes: int) -> DataFrame:
-    """``id, component_id`` of everything that has a link, given a stored table of ``id, payload``."""
+def verified_classes(
+    stars: DataFrame,
+    payloads: DataFrame,
+    verifier: Verifier,
+    block_bytes: int,
+    unlinkable: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``id, component_id`` of everything that has a link, given a stored table of ``id, payload``.
+
+    ``unlinkable`` gets the ``id, clan, payload`` of the leaves of crowded stars, and returns the ``id`` of those
+    that provably have no link to another clan among them. They are spared the tiles.
+    """
 
     def verify_edges(edges: pa.RecordBatch) -> dict:
         linked = verifier.pairs(edges["hub_payload"], edges["payload"])
@@ -67,6 +78,11 @@ def verified_classes(stars: DataFrame, payloads: DataFrame, verifier: Verifier,
     leaves = stars.join(joined.toDF("id", "clan"), "id", "left").selectExpr("hub", "id", "coalesce(clan, id) AS clan")
     unsettled = leaves.groupBy("hub").agg((F.min("clan") < F.max("clan")).alias("mixed")).where("mixed")
     rest = materialize(lookup(leaves, unsettled, "hub", "left_semi").withColumnRenamed("hub", "bucket"))
+    crowded = rest.groupBy("bucket").count().where(F.col("count") * _ROW_WEIGHT > block_bytes)
+    if unlinkable and not crowded.isEmpty():
+        in_crowds = matching(rest, crowded.select("bucket"))
+        loners = unlinkable(in_crowds.select("id", "clan").distinct().join(payloads.hint("merge"), "id"))
+        rest = materialize(without(rest, matching(in_crowds, loners).select("id", "bucket")))
     members = rest.join(payloads.withColumn("weight", F.length("payload") + _ROW_WEIGHT).hint("merge"), "id")
     bridges = compare_in_tiles(members, verify_tile, "node long, component long", block_bytes)
     return smallest_reachable(joined.unionByName(bridges))
