@@ -38,7 +38,7 @@ class FragmentMemo:
         """The ids of each text, as a ragged array. A null text has none."""
         data, offsets = arrays.from_binary(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        is_cut[1:-1] = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
         fragments = arrays.to_binary(data, bounds).dictionary_encode()

@@ -33,6 +33,7 @@ BLOCK_TOKENS = 2**22
 _BYTES_PER_TOKEN = 2
 _RANGE_SHIFT = 32
 _FRAGMENTS_PER_CALL = 1024
+_PROBE_WORDS = ("It's", string.ascii_letters, "12", "", " ")
 
 # Punctuation before which a word may be cut off, and that which ends a sentence in various scripts.
 _CLAUSE_MARKS = ".,;:!?"
@@ -80,19 +81,29 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> FragmentMemo:
-        """Texts are cut into words if the tokenizer drops white space and a probe confirms it; else they stay whole."""
+        """The fastest way to encode word by word that probes confirm for this tokenizer; else texts stay whole."""
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(string.whitespace.encode())] = True
         cuts[np.ix_(list(string.ascii_letters.encode()), list(_CLAUSE_MARKS.encode()))] = True
-        by_word = FragmentMemo(cuts, self._encode_each)
 
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [*added, *(f"It's{mark}the 12{mark}end{mark}{mark} " for mark in string.whitespace + _CLAUSE_MARKS)]
-        agrees = arrays.to_lists(*by_word.encode(pa.array(probes))).to_pylist() == list(self._encode_each(probes))
-        if agrees and not any(self._encode_each(list(string.whitespace))):
-            return by_word
+        probes = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes += [mark.join(_PROBE_WORDS) for mark in string.whitespace + _CLAUSE_MARKS]
+        drops_white_space = not any(self._encode_each(list(string.whitespace)))
+        for memo in (FragmentMemo(cuts, self._encode_words), FragmentMemo(cuts, self._encode_each)):
+            found = arrays.to_lists(*memo.encode(pa.array(probes))).to_pylist()
+            if drops_white_space and found == list(self._encode_each(probes)):
+                return memo
         return FragmentMemo(np.zeros_like(cuts), self._encode_each)
 
+    def _encode_words(self, fragments: list[str]) -> Iterator[list[int]]:
+        """Words of ASCII letters need only lower-casing, so they go straight to the tokenizer's model."""
+        words = [fragment.lstrip(string.whitespace) for fragment in fragments]
+        are_plain = [word.isascii() and word.isalpha() for word in words]
+        others = self._encode_each([word for word, is_plain in zip(words, are_plain, strict=True) if not is_plain])
+        tokenize = self._tokenizer.model.tokenize
+        for word, is_plain in zip(words, are_plain, strict=True):
+            yield [token.id for token in tokenize(word.lower())] if is_plain else next(others)
+
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         for some in batched(texts, _FRAGMENTS_PER_CALL):
             yield from [encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
