@@ -1,48 +1,48 @@
-"""Suggesting a product's category from its name, with naive Bayes over hashed terms.
+"""Suggesting a product's category from its name, with naive Bayes over its terms.
 
-Training is one aggregation and prediction needs no shuffle. The model's size is fixed in advance: the
-more categories there are, the fewer hash buckets each gets.
+The model is two tables of counts, so it can have any number of terms and categories. Names are never
+paired with all categories: each term nominates those that it is most often seen in, and the nominees are
+then scored exactly, on all of the name's terms.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import ascii_lower
+from stockloom.operators.joins import lookup
+from stockloom.operators.ordering import top_per_group
+from stockloom.runtime import materialize
 
-MAX_CATEGORIES = 2**12
-_MAX_BUCKETS = 2**15
-_MAX_WEIGHTS = 2**24
+NOMINEES_PER_TERM = 3
 _SMOOTHING = 0.05
 
 # Chinese has no spaces, so its characters and their overlapping pairs stand in for words.
 _TERM_PATTERNS = (r"([\p{L}&&[^\p{IsHan}]]+)", r"(\p{IsHan})", r"(?=(\p{IsHan}{2}))")
 
 
-def predict_categories(examples: DataFrame, products: DataFrame) -> DataFrame:
+def predict_categories(examples: DataFrame, products: DataFrame, nominees: int = NOMINEES_PER_TERM) -> DataFrame:
     """Add ``predicted_category`` and ``confidence``, learnt from the examples that have a category.
 
-    Both are null if there is nothing to learn from. A name without known terms gets the commonest category.
+    The confidence is the winner's probability among the nominees. Both are null if there is nothing to learn
+    from. A name without known terms gets the commonest category, and its share of the examples.
     """
     examples = examples.where("category IS NOT NULL").select("name", "category")
-    categories = sorted(category for (category,) in examples.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; train on a coarser level")
-    if not categories:
-        return products.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(categories))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
-    labelled = StringIndexerModel.from_labels(categories, "category", "label").transform(_with_terms(examples))
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labelled))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    scored = naming.transform(model.transform(hashing.transform(_with_terms(products))))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*products.columns, "predicted_category", confidence.alias("confidence"))
+    counts = materialize(_terms(examples).groupBy("term", "category").count())
+    sizes = examples.groupBy("category").agg(F.count("*").alias("examples"))
+    uses = counts.groupBy("category").agg(F.sum("count").alias("uses"))
+    categories = materialize(sizes.join(uses, "category", "left"))
+
+    scored = _scores(products.select("name").distinct(), counts, categories, nominees)
+    ranked = scored.groupBy("name").agg(F.expr("sort_array(collect_list(struct(-score AS cost, category))) AS ranks"))
+    chance = "1 / aggregate(ranks, 0D, (odds, other) -> odds + exp(ranks[0].cost - other.cost))"
+    winners = ranked.selectExpr("name", f"struct(ranks[0].category AS category, {chance} AS confidence) AS _winner")
+
+    commonest = "min(struct(-examples, category)).category AS category"
+    fallback = categories.selectExpr(f"struct({commonest}, max(examples) / sum(examples) AS confidence)").scalar()
+    guessed = lookup(products, winners, "name").withColumn("_winner", F.coalesce("_winner", fallback))
+    return guessed.selectExpr(*products.columns, "_winner.category AS predicted_category", "_winner.confidence")
 
 
 def with_filled_categories(products: DataFrame) -> DataFrame:
@@ -52,6 +52,21 @@ def with_filled_categories(products: DataFrame) -> DataFrame:
     return products.where("category IS NOT NULL").unionByName(filled)
 
 
-def _with_terms(products: DataFrame) -> DataFrame:
+def _scores(names: DataFrame, counts: DataFrame, categories: DataFrame, nominees: int) -> DataFrame:
+    """The log probability of each name and nominee. A name's lists are bounded by its length."""
+    leading = top_per_group(counts, ["term"], [F.desc("count"), "category"], nominees)
+    per_name = lookup(_terms(names), leading, "term", "inner").groupBy("name")
+    listed = per_name.agg(F.collect_set("term").alias("terms"), F.collect_set("category").alias("nominees"))
+    asked = listed.select("name", F.explode("nominees").alias("category"), F.explode("terms").alias("term"))
+    # Decimals add up to the same value in any order, so a rerun breaks ties the same way.
+    weight = f"CAST(ln(coalesce(count, 0) + {_SMOOTHING}) AS decimal(8,6))"
+    per_nominee = lookup(asked, counts, ["term", "category"]).groupBy("name", "category")
+    summed = per_nominee.agg(F.expr(f"double(sum({weight})) AS evidence"), F.count("*").alias("terms"))
+    vocabulary = counts.select(F.count_distinct("term")).scalar()
+    score = F.ln("examples") + F.col("evidence") - F.col("terms") * F.ln(F.col("uses") + _SMOOTHING * vocabulary)
+    return lookup(summed, categories, "category").select("name", "category", score.alias("score"))
+
+
+def _terms(products: DataFrame) -> DataFrame:
     found = (F.regexp_extract_all(ascii_lower("name"), F.lit(pattern)) for pattern in _TERM_PATTERNS)
-    return products.withColumn("terms", F.concat(*found))
+    return products.withColumn("term", F.explode(F.array_distinct(F.concat(*found))))

@@ -29,17 +29,22 @@ OFFSETS = (0.0, 0.25, 0.5, 0.75, 1.0)
 _PRIOR_DAYS = 3
 
 
-def forecast_units(products: DataFrame, sales: DataFrame, cutoff: datetime, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_units(
+    products: DataFrame, sales: DataFrame, cutoff: datetime, days: int = HORIZON_DAYS, backdated_share: float = 0.001
+) -> DataFrame:
     """``(product_id, forecast_units)`` for the products created before ``cutoff``.
 
     ``sales`` has ``product_id, created_at, quantity``. Those from the cutoff on are not looked at.
+
+    No product counts as offered before the shop opened. The model takes the oldest ``backdated_share`` of the
+    daily sales to be misdated and the shop to have opened after them; their units still count. With 0, it
+    opened on the day of the oldest sale.
     """
     age = f"({micros(cutoff - EPOCH)} - 1 - unix_micros(created_at)) DIV {micros(timedelta(days=1))} AS age"
     known = sales.where(F.col("created_at") < cutoff).groupBy("product_id", F.expr(age))
     history = materialize(known.agg(F.sum("quantity").alias("units")))
     offered = products.where(F.col("created_at") < cutoff).selectExpr("id AS product_id", age)
-    # The shop's records begin where nearly all sales do; a few back-dated orders do not count.
-    shop_age = history.selectExpr("coalesce(percentile(age, 0.999), 0)").first()[0]
+    shop_age = history.selectExpr(f"coalesce(percentile(age, {1 - backdated_share}), 0)").first()[0]
     offered = offered.withColumn("age", F.least("age", F.lit(shop_age)))
 
     memory, growth, offset = _best_setting(_rates(offered, history, held_out=days), days)
