@@ -24,6 +24,9 @@ MAX_PAGE_SIZE = 100
 # Pages that start within this many rows are found by a top-k scan; deeper ones by numbering all rows.
 _SHALLOW_ROWS = 1000
 
+# Up to this many ids are handed to a scan as a filter; more are left to the join.
+_PUSHED_DOWN_IDS = 1000
+
 CATALOG_TABLES = ("products", "product_variants", "image_entities", "images")
 OWNER = ("entity_type", "entity_id")
 CARD_COLUMNS = (
@@ -140,11 +143,13 @@ def leading_cards(catalog: Catalog, ranking: DataFrame, count: int, first_place:
     leaders = ranking.limit(count).toArrow()
     ids, places = leaders["id"].to_pylist(), pa.array(range(first_place, first_place + len(leaders)), pa.int64())
     placed = ranking.sparkSession.createDataFrame(leaders.append_column("place", places))
+    links = find_by_key(catalog.links, "entity_id", ids).where("is_primary")
+    image_ids = [image_id for (image_id,) in links.select("image_id").orderBy("image_id").take(_PUSHED_DOWN_IDS + 1)]
     narrowed = Catalog(
         find_by_key(catalog.products, "id", ids).join(placed, "id"),
         find_by_key(catalog.variants, "product_id", ids),
-        materialize(find_by_key(catalog.links, "entity_id", ids)),
-        catalog.images,
+        links,
+        find_by_key(catalog.images, "id", image_ids) if len(image_ids) <= _PUSHED_DOWN_IDS else catalog.images,
     )
     return product_cards(narrowed).orderBy("place").limit(count)
 
@@ -217,14 +222,15 @@ def nested(children: DataFrame, parent: str, order: str, fields: str) -> DataFra
 def product_documents(catalog: Catalog, uuids: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """One nested row per sellable product with well-formed specs, optionally only for some uuids."""
     catalog = catalog.with_uuids(uuids)
-    pictures = linked_images(catalog.links.where(F.col("entity_type") == PRODUCT), catalog.images)
-    gallery = nested(pictures, "entity_id", _LINK_ORDER, "url, is_primary").toDF("id", "images")
+    shown = with_parsed_specs(sellable(catalog.products)).where("well_formed")
+    # Lists are built for these products only, so a huge gallery of any other product costs no memory.
+    links = matching(catalog.links.where(F.col("entity_type") == PRODUCT), shown.selectExpr("id AS entity_id"))
+    children = replace(catalog, variants=matching(catalog.variants, shown.selectExpr("id AS product_id")))
+    gallery = nested(linked_images(links, catalog.images), "entity_id", _LINK_ORDER, "url, is_primary")
     variant_fields = "name, sku, stock_count, image_url, price, uuid"
-    variants = nested(variants_with_image(catalog), "product_id", "name, id", variant_fields)
+    variants = nested(variants_with_image(children), "product_id", "name, id", variant_fields)
     return (
-        with_parsed_specs(sellable(catalog.products))
-        .where("well_formed")
-        .join(gallery, "id", "left")
+        shown.join(gallery.toDF("id", "images"), "id", "left")
         .join(variants.toDF("id", "variants"), "id", "left")
         .fillna("", ["slug", "short_desc", "full_desc"])
         .selectExpr(

@@ -5,38 +5,47 @@ Larger baskets are never expanded into item pairs:
 
 * Items that lie in the same set of large baskets are interchangeable there, so each such *class*
   is handled once, and only its few lowest items can be anyone's best partner.
-* Partners must share two baskets, so they meet in one that is not the largest of either. Classes
-  are matched without their largest basket, whose share is then added by a lookup. A basket that
-  holds much of the table is therefore never a join key.
+* Those items are cut into blocks. A task multiplies the basket memberships of two blocks as
+  matrices, and passes on only each item's best partners and the pairs that small baskets hold too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import lookup, matching, without
-from stockloom.operators.ordering import top_per_group
-from stockloom.runtime import materialize
+from stockloom.operators.ordering import number_rows, top_per_group
+from stockloom.runtime import materialize, ship_package
 
 MIN_TOGETHER = 2
-SMALL_BASKET = 256
+SMALL_BASKET = 128
+BLOCK_ITEMS = 1024
+
+_BASKETS_PER_PRODUCT = 1024
 
 
-def top_partners(contents: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """Rank each item's partners from ``(basket, item)`` rows, by shared baskets, then lowest partner.
+def top_partners(
+    contents: DataFrame, count: int, small_basket: int = SMALL_BASKET, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
+    """Rank each item's partners from integer ``(basket, item)`` rows, by shared baskets, then lowest partner.
 
     Returns ``item, position, partner, together`` and ``baskets``, the number that hold the item.
     """
     contents = materialize(contents.toDF("basket", "item").distinct())
+    baskets = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= MIN_TOGETHER)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > small_basket))
     counts = _count_small_baskets(without(contents, large.select("basket")))
     if not large.isEmpty():
-        counts = _add_large_baskets(materialize(counts), lookup(contents, large, "basket", "inner"), count)
+        lines = matching(lookup(contents, large, "basket", "inner"), baskets.select("item"))
+        counts = _add_large_baskets(materialize(counts), materialize(lines), count, block_items)
     frequent = counts.where(F.col("together") >= MIN_TOGETHER)
     best = top_per_group(frequent, ["item"], [F.desc("together"), "partner"], count)
-    baskets = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     return best.join(baskets, "item").select("item", "position", "partner", "together", "baskets")
 
 
@@ -48,48 +57,78 @@ def _count_small_baskets(contents: DataFrame) -> DataFrame:
     return counted.selectExpr("stack(2, low, high, high, low) AS (item, partner)", "together")
 
 
-def _add_large_baskets(small_counts: DataFrame, contents: DataFrame, count: int) -> DataFrame:
+def _add_large_baskets(small_counts: DataFrame, contents: DataFrame, count: int, block_items: int) -> DataFrame:
     """Exact totals for every pair that can still be among an item's best ``count``."""
-    contents = materialize(contents)
+    # One partner more than needed is kept throughout, as one may be the item itself.
     classes = materialize(_classes(contents))
-    lowest = materialize(top_per_group(classes, ["class"], ["item"], count + 1))
-    class_baskets = matching(contents, lowest.where("position = 1").select("item"))
-    class_baskets = lookup(class_baskets, classes, "item").select("class", "basket")
-
-    known = lookup(lookup(small_counts, classes, "item"), classes.toDF("partner", "partner_class"), "partner")
-    class_pair = ["class", "partner_class"]
-    overlaps = materialize(_class_overlaps(class_baskets, also=known.select(*class_pair).dropna()))
-    known = lookup(known, overlaps, class_pair)
+    lowest = number_rows(top_per_group(classes, ["class"], ["item"], count + 1), ["class", "item"], "place")
+    places = materialize(lookup(classes, lowest.where("position = 1").select("class", "place"), "class").drop("class"))
+
+    pair = ["place", "partner_place"]
+    known = lookup(lookup(small_counts, places, "item"), places.toDF("partner", "partner_place"), "partner")
+    lines, asked = lookup(contents, lowest, "item", "inner"), known.select(*pair).dropna().distinct()
+    overlaps = materialize(_block_overlaps(lines, asked, count + 1, block_items))
+    known = lookup(known, overlaps.drop("partner"), pair)
     totals = known.selectExpr("item", "partner", "together + coalesce(overlap, 0) AS together")
 
-    # Partners met in large baskets alone. One more than needed is kept, as one may be the item itself.
-    candidates = lowest.selectExpr("class AS partner_class", "item AS partner")
-    offers = lookup(overlaps.where(F.col("overlap") >= MIN_TOGETHER), candidates, "partner_class", "inner")
-    offers = top_per_group(offers, ["class"], [F.desc("overlap"), "partner"], count + 1)
-    strangers = lookup(classes, offers, "class", "inner").where("item != partner")
+    offers = top_per_group(overlaps, ["place"], [F.desc("overlap"), "partner"], count + 1)
+    strangers = lookup(places, offers, "place", "inner").where("item != partner")
     both = totals.unionByName(strangers.selectExpr("item", "partner", "overlap AS together"))
     return both.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
 
 def _classes(contents: DataFrame) -> DataFrame:
-    """Name each item's set of baskets by a 120-bit digest and its largest basket, without listing it."""
+    """Name each item's set of baskets by its largest and a 120-bit digest, so that a basket's items sort together."""
     digest = "sha2(string(basket), 256)"
     high, low = (f"bit_xor(bigint(conv(substring({digest}, {start}, 15), 16, 10)))" for start in (1, 16))
     largest = "max_by(basket, struct(size, basket))"
     return contents.groupBy("item").agg(
-        F.expr(f"named_struct('high', {high}, 'low', {low}, 'largest', {largest}) AS class")
+        F.expr(f"named_struct('largest', {largest}, 'high', {high}, 'low', {low}) AS class")
     )
 
 
-def _class_overlaps(class_baskets: DataFrame, also: DataFrame) -> DataFrame:
-    """Count the shared baskets of the classes that may share several, and of the pairs in ``also``."""
-    lesser = class_baskets.where("basket != class.largest")
-    meetings = lookup(lesser, lesser.toDF("partner_class", "basket"), "basket", "inner")
-    pairs = meetings.unionByName(also, allowMissingColumns=True).groupBy("class", "partner_class")
-    pairs = pairs.agg(F.count("basket").alias("overlap"))
-    for holder, other in (("class", "partner_class"), ("partner_class", "class")):
-        holdings = class_baskets.toDF(holder, "basket").withColumn(f"{holder}_holds", F.lit(1))
-        asked = pairs.withColumn("basket", F.col(f"{other}.largest"))
-        pairs = lookup(asked, holdings, [holder, "basket"])
-    last_shared = "coalesce(class_holds, partner_class_holds, 0)"
-    return pairs.selectExpr("class", "partner_class", f"overlap + {last_shared} AS overlap")
+def _block_overlaps(lines: DataFrame, asked: DataFrame, keep: int, block_items: int) -> DataFrame:
+    """The shared baskets of each place with its ``keep`` best partners per block, and of the ``asked`` pairs."""
+
+    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, wanted = np.zeros((block_items, block_items)), np.zeros((block_items, block_items), bool)
+        partners = np.zeros(block_items, np.int64)
+        for batch in batches:
+            questions, baskets = batch.filter(batch["partners"].is_null()), batch.drop_null()
+            wanted[_flat(questions["slots"]), _flat(questions["partner_slots"])] = True
+            partners[_flat(baskets["partner_slots"])] = _flat(baskets["partners"])
+            for start in range(0, len(baskets), _BASKETS_PER_PRODUCT):
+                some = baskets.slice(start, _BASKETS_PER_PRODUCT)
+                shared += _memberships(some["slots"], block_items).T @ _memberships(some["partner_slots"], block_items)
+
+        merit = shared * block_items - partners.argsort().argsort()
+        wanted |= (merit >= np.sort(merit, axis=1)[:, [-min(keep, block_items)]]) & (shared >= MIN_TOGETHER)
+        rows, columns = np.nonzero(wanted & (shared > 0))
+        first_row, first_column = (block.as_py() * block_items for block in key)
+        found = {"place": first_row + rows, "partner_place": first_column + columns, "partner": partners[columns]}
+        yield pa.record_batch(found | {"overlap": shared[rows, columns].astype(np.int64)})
+
+    ship_package(lines.sparkSession)
+    block, slot = f"place DIV {block_items}", f"int(place % {block_items})"
+    per_block = lines.groupBy("basket", F.expr(f"{block} AS block"))
+    parts = per_block.agg(F.expr(f"collect_list(struct({slot} AS slot, item)) AS members"))
+    across = parts.selectExpr("basket", "block partner_block", "members.slot partner_slots", "members.item partners")
+    meetings = lookup(parts.selectExpr("basket", "block", "members.slot AS slots"), across, "basket", "inner")
+    questions = asked.selectExpr(
+        f"{block} AS block",
+        f"array({slot}) AS slots",
+        f"partner_place DIV {block_items} AS partner_block",
+        f"array(int(partner_place % {block_items})) AS partner_slots",
+    )
+    tiles = meetings.drop("basket").unionByName(questions, allowMissingColumns=True).groupBy("block", "partner_block")
+    return tiles.applyInArrow(multiply, "place long, partner_place long, partner long, overlap long")
+
+
+def _flat(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy()
+
+
+def _memberships(slots: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(slots), width), np.float32)
+    matrix[np.repeat(np.arange(len(slots)), slots.value_lengths()), _flat(slots)] = 1
+    return matrix

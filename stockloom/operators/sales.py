@@ -17,7 +17,7 @@ from stockloom.operators.catalog import CARD_COLUMNS, OWNER, Catalog, leading_ca
 from stockloom.operators.cooccurrence import top_partners
 from stockloom.operators.joins import lookup, matching, without
 from stockloom.operators.ordering import number_rows, top_per_group
-from stockloom.operators.sketches import heavy_hitters
+from stockloom.runtime import materialize
 from stockloom.schema import GRAND_TOTAL, LINE_TOTAL, PRODUCT, VARIANT
 
 # The order statuses that count as a sale.
@@ -157,42 +157,30 @@ def stock_cover(
     return covered.withColumn("days_of_cover", F.expr(f"if(units_sold > 0, {days}D * stock_count / units_sold, NULL)"))
 
 
-def order_categories(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per order and category, with the order's columns and its ``lines``, ``units`` and ``revenue``.
-
-    The category is ``''`` if the product has none or is gone.
-    """
+def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each line's ``category``, which is ``''`` if the product has none or is gone."""
     categories = products.where("category IS NOT NULL").selectExpr("id AS product_id", "category")
-    lines = lookup(items, categories, "product_id").fillna({"category": ""})
-    sums = lines.groupBy(F.expr("order_id AS id"), "category").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.expr(f"sum({LINE_TOTAL.formula}) AS revenue")
-    )
-    return sums.join(orders, "id")
+    return lookup(lines, categories, "product_id").fillna({"category": ""})
 
 
 def revenue_rollup(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders, units and line revenue per currency, month and category, with both levels of subtotals.
 
-    Subtotals count each order through its first category, which avoids a distinct count per level.
+    Sold lines are summed per order and category and per whole order in one step, so that every level
+    counts its orders without a distinct count of its own.
     """
-    parts = order_categories(products, items, sold_orders(orders)).withColumns(
-        {
-            "month": F.coalesce(utc_month("created_at"), F.lit("")),
-            "is_first": F.row_number().over(Window.partitionBy("id").orderBy("category")) == 1,
-        }
+    month = F.coalesce(utc_month("created_at"), F.lit("")).alias("month")
+    lines = with_category(lines_of(items, sold_orders(orders), "currency", month), products)
+    order = ["order_id", "currency", "month"]
+    parts = lines.groupingSets([[*order, "category"], order], *order, "category").agg(
+        F.sum("quantity").alias("units"), F.expr(f"sum({LINE_TOTAL.formula}) AS revenue")
     )
-    keys, sums = ["currency", "month", "category"], [F.sum(name).alias(name) for name in ("units", "revenue")]
-    finest = parts.groupBy(*keys).agg(F.count("*").alias("orders"), F.count_if("is_first").alias("firsts"), *sums)
-    totals = finest.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        F.sum("orders").alias("orders"), F.sum("firsts").alias("firsts"), *sums
+    levels = F.expr("explode(if(category IS NULL, array('month', 'currency'), array('category')))")
+    keys = F.expr("if(level = 'currency', '', month) AS month"), F.expr("coalesce(category, '') AS category")
+    per_level = parts.withColumn("level", levels).groupBy("level", "currency", *keys)
+    return per_level.agg(
+        F.count("*").alias("order_count"), F.sum("units").alias("units"), F.sum("revenue").cast(_TOTAL).alias("revenue")
     )
-    return totals.selectExpr(
-        "CASE WHEN month IS NULL THEN 'currency' WHEN category IS NULL THEN 'month' ELSE 'category' END AS level",
-        *keys,
-        "if(category IS NULL, firsts, orders) AS order_count",
-        "units",
-        f"CAST(revenue AS {_TOTAL})",
-    ).fillna("", ["month", "category"])
 
 
 def bought_together(
@@ -254,10 +242,14 @@ def user_order_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def approx_best_sellers(items: DataFrame, orders: DataFrame, share: float = 0.001) -> DataFrame:
-    """The products that make up at least ``share`` of all units ever sold; see ``heavy_hitters``."""
-    lines = lines_of(items.where("quantity > 0"), sold_orders(orders))
-    hitters = heavy_hitters(lines.select("product_id", "quantity"), share)
-    return hitters.toDF("product_id", "estimated_units", "total_units")
+    """The products that make up at least ``share`` of all units ever sold.
+
+    Tasks sum their lines per product before the shuffle. That is faster than a sketch, so the estimates are exact.
+    """
+    units = units_sold(lines_of(items.where("quantity > 0"), sold_orders(orders)), "product_id")
+    stored = materialize(units.toDF("product_id", "estimated_units"))
+    with_total = stored.withColumn("total_units", stored.select(F.sum("estimated_units")).scalar())
+    return with_total.where(f"estimated_units >= total_units * {share}BD")
 
 
 def approx_distinct_buyers(
@@ -267,9 +259,10 @@ def approx_distinct_buyers(
 
     The default sketch size has a standard error of 0.8%.
     """
-    parts = order_categories(products, items, dated_sales(orders))
-    monthly = parts.groupBy("category", utc_month("created_at").alias("month")).agg(
-        F.sum("lines").alias("lines"), F.hll_sketch_agg(F.xxhash64(buyer_key("email")), sketch_bits).alias("sketch")
+    month, buyer = utc_month("created_at").alias("month"), F.xxhash64(buyer_key("email")).alias("buyer")
+    lines = with_category(lines_of(items, dated_sales(orders), month, buyer), products)
+    monthly = lines.groupBy("category", "month").agg(
+        F.count("*").alias("lines"), F.hll_sketch_agg("buyer", sketch_bits).alias("sketch")
     )
     periods = monthly.withColumn("month", F.expr("explode(array(month, 'all'))")).groupBy("category", "month")
     buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

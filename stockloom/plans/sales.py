@@ -70,7 +70,7 @@ def order_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with at least a thousandth of all units ever sold, from fixed-size summaries."""
+    """The products with at least a thousandth of all units ever sold."""
     return sales.approx_best_sellers(*read_tables(spark, data_dir, *ORDER_TABLES))
 
 

@@ -12,11 +12,9 @@ from stockloom.models.categories import predict_categories
 from stockloom.models.demand import forecast_units
 from stockloom.models.recommendations import PRIOR_PURCHASES, recommend
 from stockloom.operators.sales import dated_sales, lines_of
-from stockloom.operators.sketches import heavy_hitters
 from stockloom.plans import predictions, sales
 from stockloom.plans.predictions import SALES_CUTOFF
 from stockloom.plans.sales_sql import SOLD_LINES, SOLD_ORDERS
-from stockloom.runtime import session_settings
 from stockloom.sources.tables import read_tables
 from tests.support import assert_same_rows, frame, records, sample_dir, sql_records, stored, table, tuples
 
@@ -29,14 +27,7 @@ def test_best_sellers(spark, data_dir):
     assert {product for product, _, _ in found} >= {product for product in units if units[product] >= 0.001 * total}
     for product, estimate, reported_total in found:
         assert reported_total == total
-        assert units[product] >= 0.0005 * total >= abs(estimate - units[product])
-
-
-def test_heavy_hitters_among_far_more_keys_than_counters(spark):
-    weights = spark.range(30_000, numPartitions=3).selectExpr("if(id % 10 = 0, -1, id) AS key", "1 + id % 3 AS weight")
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
-        ((key, estimate, total),) = tuples(heavy_hitters(weights, share=0.1))
-    assert (key, total) == (-1, 60_000) and 6000 - 1500 <= estimate < 6000
+        assert estimate == units[product] >= 0.001 * total
 
 
 def test_distinct_buyers(spark, data_dir):
@@ -69,6 +60,20 @@ def test_categories_of_later_products(spark, scale, accuracy):
     assert all(0 < row["confidence"] <= 1 for row in rows)
 
 
+def test_ten_thousand_categories(spark):
+    letters = "translate(string(id % 10000), '0123456789', 'abcdefghij')"
+    products = spark.range(30_000).selectExpr(
+        "id",
+        f"concat('pet ', {letters}) AS name",
+        "if(id < 20000, string(id % 10000), NULL) AS category",
+        "true AS ready_for_sale",
+    )
+    predicted = predict_categories(products, products.where("category IS NULL"))
+    assert predicted.where("predicted_category = string(id % 10000)").count() == 10_000
+    purchases = frame(spark, "buyer int, product_id bigint", [(1, 9_999), (2, 5)])
+    assert {(2, 10_005), (2, 20_005)} <= set(tuples(recommend(products, purchases), "buyer", "product_id"))
+
+
 def test_categories_with_little_or_nothing_to_learn_from(spark):
     products = frame(spark, "name string, category string", [("Rope 繩", "toys"), ("", None), ("🐾", None)])
     assert set(tuples(predict_categories(products, products), "predicted_category", "confidence")) == {("toys", 1.0)}

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from stockloom.operators.components import connected_components
@@ -48,8 +49,8 @@ def test_chains_hot_keys_and_noise(spark, any_task_size):
     assert granted == expected
 
 
-@pytest.mark.parametrize("small_basket", [100, 12, 3])
-def test_partners_are_exact_wherever_large_baskets_begin(spark, small_basket):
+@pytest.mark.parametrize(("small_basket", "block_items"), [(100, 1024), (12, 3), (3, 16)])
+def test_partners_are_exact_wherever_large_baskets_begin(spark, small_basket, block_items):
     draw = random.Random(11)
     sizes = [70, 60, 55, 20, 14] + [draw.randint(1, 6) for _ in range(70)]
     baskets = [draw.sample(range(80 if size > 6 else 45), size) for size in sizes]
@@ -61,4 +62,13 @@ def test_partners_are_exact_wherever_large_baskets_begin(spark, small_basket):
         expected += [(item, place, b, -shared, holding) for place, (shared, b) in enumerate(ranked[:4], 1)]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     rows = frame(spark, "basket bigint, item bigint", contents + contents[:50])
-    assert tuples(top_partners(rows, 4, small_basket)) == expected
+    assert tuples(top_partners(rows, 4, small_basket, block_items)) == expected
+
+
+def test_two_dozen_orders_of_thousands_of_products(spark):
+    holds = np.random.default_rng(3).integers(2, size=(24, 4000)).astype(float)
+    together = (holds.T @ holds).astype(int) * ~np.eye(4000, dtype=bool)
+    best = np.argsort(-together, axis=1, kind="stable")[:, :6]
+    found = top_partners(frame(spark, "basket bigint, item bigint", np.argwhere(holds).tolist()), 6)
+    expected = [(item, place + 1, other, together[item, other]) for (item, place), other in np.ndenumerate(best)]
+    assert tuples(found.drop("baskets")) == expected

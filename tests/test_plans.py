@@ -57,3 +57,16 @@ def test_the_fold_reuses_the_shuffle_and_sort_of_the_windows_below_it(spark, sam
 def test_filters_do_not_repeat_the_json_parse(spark, sample_data):
     steps = final_plan(signups.user_event_profiles(spark, sample_data)).split("+- ")
     assert sum("from_json" in step for step in steps) == 1
+
+
+def test_documents_collect_lists_for_the_shown_products_only(spark, sample_data):
+    plan = final_plan(catalog.product_documents(spark, sample_data))
+    below_lists = [part.partition("FileScan")[0] for part in plan.split("partial_collect_list")[1:]]
+    assert len(below_lists) == 2 and all("LeftSemi" in steps for steps in below_lists)
+
+
+def test_the_rollup_drops_unsold_lines_after_their_first_shuffle(spark, sample_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(sales.category_revenue_rollup(spark, sample_data))
+    assert re.findall(r"Join \[(\w+)", plan) == ["product_id", "order_id"]
+    assert plan.count("Exchange") == 6
