@@ -6,18 +6,20 @@ holds one integer of state and one batch, however long the group is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import replace
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
 from stockloom.operators.ordering import SLICE, OrderedGroups
-from stockloom.runtime import materialize
+from stockloom.runtime import materialize, ship_package
 
 Step = Callable[[int, Any], int]
 
@@ -27,50 +29,110 @@ def running_state(
 ) -> OrderedGroups:
     """Add the state in which each row finds its group, folding ``step(state, value)`` from ``start``.
 
-    If the state is always below ``states``, the slices of a hot group are folded at the same time
-    from every possible state, and the outcomes are chained. Otherwise the slices hand their state
-    on one after another, which is slower but still keeps every task small.
+    If the state is always below ``states``, each value becomes a table of moves, and tables are composed with
+    NumPy instead of visiting rows one by one. The slices of a hot group are then folded at the same time
+    and their outcomes chained. Otherwise the slices hand their state on one after another, which is slower
+    but still keeps every task small.
     """
+    ship_package(groups.rows.sparkSession)
+    fold = _TableFold(step, states) if states else _RowFold(step)
     groups = groups.transform(lambda rows: rows.withColumn("_start", start.cast("bigint")))
     if not groups.slices:
-        return replace(groups, rows=_walk(groups, column, step, name))
+        return replace(groups, rows=_walk(groups, column, fold, name))
     hot = groups.transform(lambda rows: rows.where(F.col(SLICE).isNotNull()))
-    entries = _chained_entries(hot, column, step, states) if states else _relayed_entries(hot, column, step)
+    entries = _chained_entries(hot, column, fold) if states else _relayed_entries(hot, column, fold)
     entered = groups.attach(groups.rows, entries).withColumn("_start", F.coalesce("_entry", "_start"))
-    walked = _walk(replace(groups, rows=entered.drop("_entry")), column, step, name)
+    walked = _walk(replace(groups, rows=entered.drop("_entry")), column, fold, name)
     return replace(groups, rows=materialize(walked))
 
 
-def _chained_entries(hot: OrderedGroups, column: str, step: Step, states: int) -> DataFrame:
+@dataclass(frozen=True)
+class _RowFold:
+    """Applies the step to one value after the other."""
+
+    step: Step
+
+    def states_before(self, values: pa.Array, resets: pa.Array, state: int) -> Sequence[int]:
+        """The state that each value meets. A reset that is not null replaces the state first."""
+        seen = []
+        for reset, value in zip(resets.to_pylist(), values.to_pylist()):
+            seen.append(state if reset is None else reset)
+            state = self.step(seen[-1], value)
+        return seen
+
+    def states_after(self, values: pa.Array, entries: list[int]) -> list[int]:
+        """Where all the values lead from each of the entries."""
+        listed = values.to_pylist()
+        return [reduce(self.step, listed, state) for state in entries]
+
+
+@dataclass(frozen=True)
+class _TableFold(_RowFold):
+    """Calls the step only once per distinct value and state."""
+
+    states: int
+
+    def states_before(self, values: pa.Array, resets: pa.Array, state: int) -> np.ndarray:
+        moves, restarts, starts = self._moves(values), np.flatnonzero(resets.is_valid()), resets.drop_null().to_numpy()
+        moves[restarts] = moves[restarts, starts][:, None]
+        seen = _scan(moves, state)
+        seen[restarts] = starts
+        return seen
+
+    def states_after(self, values: pa.Array, entries: list[int]) -> list[int]:
+        moves = self._moves(values)
+        while len(moves) > 1:
+            moves = _paired(moves)
+        return moves[0, entries].tolist()
+
+    def _moves(self, values: pa.Array) -> np.ndarray:
+        coded = values.dictionary_encode(null_encoding="encode")
+        table = [[self.step(state, value) for state in range(self.states)] for value in coded.dictionary.to_pylist()]
+        return np.array(table, np.min_scalar_type(self.states))[coded.indices.to_numpy()]
+
+
+def _paired(moves: np.ndarray) -> np.ndarray:
+    """Compose each two consecutive tables of moves. An odd last one stays as it is."""
+    pairs, states = len(moves) // 2, moves.shape[1]
+    seconds = np.arange(states, 2 * pairs * states, 2 * states)[:, None]
+    return np.concatenate([moves.take(seconds + moves[: 2 * pairs : 2]), moves[2 * pairs :]])
+
+
+def _scan(moves: np.ndarray, state: int) -> np.ndarray:
+    """The state before each move. Those at even places follow from the composed pairs, and give the others."""
+    seen = np.full(len(moves), state)
+    if len(moves) > 1:
+        seen[::2] = _scan(_paired(moves), state)
+        seen[1::2] = moves[np.arange(0, len(moves) - 1, 2), seen[:-1:2]]
+    return seen
+
+
+def _chained_entries(hot: OrderedGroups, column: str, fold: _TableFold) -> DataFrame:
     """The state on entering each slice, by a fold over the slices' transition tables."""
-    tables = _exits(hot, column, step, F.sequence(F.lit(0), F.lit(states - 1)))
+    tables = _exits(hot, column, fold, F.sequence(F.lit(0), F.lit(fold.states - 1)))
     chain = OrderedGroups(tables, hot.keys, (SLICE,), slices=0)
-    return _walk(chain, "_exits", lambda state, exits: exits[state], "_entry").drop("_exits")
+    return _walk(chain, "_exits", _RowFold(lambda state, exits: exits[state]), "_entry").drop("_exits")
 
 
-def _relayed_entries(hot: OrderedGroups, column: str, step: Step) -> DataFrame:
+def _relayed_entries(hot: OrderedGroups, column: str, fold: _RowFold) -> DataFrame:
     """The state on entering each slice, found by folding the slices in turn."""
     entries = hot.rows.select(*hot.task_keys, F.col("_start").alias("_entry")).limit(0)
     for index in range(hot.slices - 1):
         rows = hot.attach(hot.rows.where(F.col(SLICE) == index), entries)
-        exits = _exits(replace(hot, rows=rows), column, step, F.array(F.coalesce("_entry", "_start")))
+        exits = _exits(replace(hot, rows=rows), column, fold, F.array(F.coalesce("_entry", "_start")))
         handed_on = exits.selectExpr(*hot.keys, f"{SLICE} + 1 AS {SLICE}", "_exits[0] AS _entry")
         entries = materialize(entries.unionByName(handed_on).repartition(1))
     return entries
 
 
-def _walk(groups: OrderedGroups, column: str, step: Step, name: str) -> DataFrame:
+def _walk(groups: OrderedGroups, column: str, fold: _RowFold, name: str) -> DataFrame:
     """Fold each slice from its ``_start``, and put the state before each row in place of that."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
+        state = 0
         for batch in batches:
-            seen = []
-            for reset, value in zip(batch["_reset"].to_pylist(), batch[column].to_pylist()):
-                if reset is not None:
-                    state = reset
-                seen.append(state)
-                state = step(state, value)
+            seen = fold.states_before(batch[column], batch["_reset"], state)
+            state = fold.step(int(seen[-1]), batch[column][-1].as_py())
             yield batch.select(kept).append_column(name, pa.array(seen, pa.int64()))
 
     kept = [other for other in groups.rows.columns if other != "_start"]
@@ -78,17 +140,16 @@ def _walk(groups: OrderedGroups, column: str, step: Step, name: str) -> DataFram
     return rows.mapInArrow(walk, _layout(rows, kept, name, LongType()))
 
 
-def _exits(groups: OrderedGroups, column: str, step: Step, entries: Column) -> DataFrame:
+def _exits(groups: OrderedGroups, column: str, fold: _RowFold, entries: Column) -> DataFrame:
     """One row per slice, with the state that it ends in for each of the ``entries``."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step_all = lru_cache(maxsize=2**16)(lambda states, value: tuple(step(one, value) for one in states))
-        states = ()
+        states = []
         for batch in batches:
-            exits = []
-            for reset, value, last in zip(*(batch[name].to_pylist() for name in ("_reset", column, "_last"))):
-                states = step_all(states if reset is None else tuple(reset), value)
-                if last:
+            exits, bounds = [], sorted({0, *np.flatnonzero(batch["_reset"].is_valid()).tolist(), len(batch)})
+            for first, end in pairwise(bounds):
+                states = fold.states_after(batch[column][first:end], batch["_reset"][first].as_py() or states)
+                if batch["_last"][end - 1].as_py():
                     exits.append(states)
             closing = batch.filter(batch["_last"]).select(kept)
             yield closing.append_column("_exits", pa.array(exits, pa.list_(pa.int64())))

@@ -8,7 +8,6 @@ the rule.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,28 +15,29 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.components import connected_components
 from stockloom.operators.joins import lookup, union_all, without
-from stockloom.operators.ordering import top_per_group
 from stockloom.runtime import group_limit, materialize
 
 
 def granted_requests(requests: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
     """The requests that are granted when they are served by ``order``, which identifies them.
 
-    The first key is never null. A null in the second collides with nothing. Two kinds of pass
-    alternate until the open requests fit one task: one grants those that lead on both keys, which
-    settles hot keys by aggregation, and one replays each tangle of requests in a task of its own.
+    The first key is never null. A null in the second collides with nothing. Requests that lead on both keys
+    are granted by aggregation, which settles hot keys, for as long as that makes headway. What is left
+    are chains. They are labelled once, and each tangle is then streamed through a task once.
     """
     details = [*order, *(column for column in requests.columns if column not in (*keys, *order))]
     earliest = requests.groupBy(*keys).agg(F.min(F.struct(*details)))
     undecided = materialize(earliest.toDF("first", "second", "request"))
-    granted = []
-    for grant in cycle((_leaders, _replayed)):
-        winners = materialize(grant(undecided))
-        granted.append(winners)
+    granted, sizes, limit = [], [], group_limit(requests.sparkSession)
+    while not sizes or (sizes[-1] > limit and _makes_headway(sizes)):
+        granted.append(winners := materialize(_leaders(undecided)))
         undecided = materialize(without(without(undecided, winners.select("first")), winners.select("second")))
-        if undecided.count() <= group_limit(requests.sparkSession):
-            break
-    granted.append(materialize(_served(undecided.withColumn("tangle", F.lit(0)))))
+        sizes.append(undecided.count())
+    if sizes[-1] > limit:
+        granted.append(materialize(_served(_tangled(undecided))))
+    elif sizes[-1]:
+        one_queue = undecided.selectExpr("*", "0 AS tangle", "true AS first_recurs", "true AS second_recurs")
+        granted.append(materialize(_served(one_queue)))
     named = union_all(granted).selectExpr(f"first AS {keys[0]}", f"second AS {keys[1]}", "request.*")
     return named.select(*requests.columns)
 
@@ -52,33 +52,40 @@ def _leaders(undecided: DataFrame) -> DataFrame:
     return both.where("leads_both OR leader.second IS NULL").select("leader.*")
 
 
-def _replayed(undecided: DataFrame) -> DataFrame:
-    """Serve each tangle in order. Of one too large for a task, later requests wait for the next pass."""
+def _makes_headway(sizes: list[int]) -> bool:
+    """Whether the last two passes, if there were that many after the first, settled a quarter of the requests."""
+    return len(sizes) < 3 or 4 * sizes[-1] <= 3 * sizes[-3]
+
+
+def _tangled(undecided: DataFrame) -> DataFrame:
+    """Add each request's ``tangle``, and for both of its keys whether a later request has the same."""
+    marked = undecided
+    for key in ("first", "second"):
+        last_uses = undecided.groupBy(key).agg(F.max("request").alias("last_use"))
+        marked = lookup(marked, last_uses, key).selectExpr("* EXCEPT (last_use)", f"request < last_use AS {key}_recurs")
     # A hash collision only puts two tangles in one queue, which is harmless.
     links = undecided.where("second IS NOT NULL").selectExpr("xxhash64(1, first)", "xxhash64(2, second)")
-    labelled = lookup(undecided.withColumn("node", F.expr("xxhash64(1, first)")), connected_components(links), "node")
-    tangles = labelled.selectExpr(*undecided.columns, "coalesce(component, node) AS tangle")
-    return _served(
-        top_per_group(tangles, ["tangle"], ["request"], group_limit(undecided.sparkSession)).drop("position")
-    )
+    labelled = lookup(marked.withColumn("node", F.expr("xxhash64(1, first)")), connected_components(links), "node")
+    return labelled.selectExpr(*marked.columns, "coalesce(component, node) AS tangle")
 
 
 def _served(queues: DataFrame) -> DataFrame:
-    """The requests granted in each ``tangle``, which the caller has kept within the group limit."""
+    """The requests granted in each ``tangle``. A claim is forgotten at its last use, so chains need little memory."""
+    read = ("first", "second", "first_recurs", "second_recurs")
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, firsts, seconds = None, set(), set()
+        firsts, seconds = set(), set()
         for batch in batches:
             verdicts = []
-            for tangle, first, second in zip(*(batch[name].to_pylist() for name in ("tangle", "first", "second"))):
-                if tangle != current:
-                    current, firsts, seconds = tangle, set(), set()
+            for first, second, first_recurs, second_recurs in zip(*(batch[name].to_pylist() for name in read)):
                 free = first not in firsts and (second is None or second not in seconds)
-                if free:
-                    firsts.add(first)
-                    seconds.add(second)
+                for claims, value, recurs in ((firsts, first, first_recurs), (seconds, second, second_recurs)):
+                    if not recurs:
+                        claims.discard(value)
+                    elif free:
+                        claims.add(value)
                 verdicts.append(free)
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
     in_turn = queues.repartition("tangle").sortWithinPartitions("tangle", "request")
-    return in_turn.mapInArrow(serve, in_turn.schema).drop("tangle")
+    return in_turn.mapInArrow(serve, in_turn.schema).select("first", "second", "request")

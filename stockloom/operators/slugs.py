@@ -1,7 +1,10 @@
 """Unique URL slugs: in order, each row takes the first free one of ``base``, ``base-1``, ``base-2``, ...
 
 Numbering the rows of each base is not enough, because a name may itself end in a number: the bases
-``a, a, a-1`` must give ``a, a-1, a-1-1``. The slug ``a-3`` has just two possible takers, though:
+``a, a, a-1`` must give ``a, a-1, a-1-1``. Only bases of one *family*, which differ in such endings alone,
+can compete. A family with a single base is simply ranked, and one with several is served in order by a task.
+
+A family too large for a task is solved by counting. The slug ``a-3`` has just two possible takers:
 the rows of the *stem* ``a`` counting upwards, and the first row of the base ``a-3``, its *claim*.
 So only claims need to be settled. Every claim that wins leaves a hole in its stem's numbers, and a
 row's suffix is its rank plus the holes before it. Ranks and holes are running sums, which split
@@ -10,9 +13,12 @@ over many tasks when one name is very common.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import unicode_slug
@@ -23,6 +29,7 @@ from stockloom.runtime import materialize
 
 # An ending that counting could produce. No table has enough rows to count past 18 digits.
 _COUNTER = r"-([1-9][0-9]{0,17})\z"
+_NUMBERED_ENDINGS = r"(-[0-9]++)++\z"
 
 
 def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -30,10 +37,48 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
 
     Returns the scope and order columns, ``base_slug`` and ``slug``. Slugs are unique per scope.
     """
+    family, columns = [*scope, "family"], [*scope, order, "base_slug"]
+    bases = names.select(*scope, order, unicode_slug("name").alias("base_slug"))
+    rows = materialize(bases.withColumn("family", F.regexp_replace("base_slug", _NUMBERED_ENDINGS, "")))
+    hot = hot_groups(rows, family)
+    if not hot:
+        return _served_by_family(rows, family, order).select(*columns, "slug")
+    is_hot = F.xxhash64(*family).isin(*hot)
+    counted = _served_by_counting(rows.where(is_hot).select(*columns), scope, order)
+    return counted.unionByName(_served_by_family(rows.where(~is_hot), family, order).select(*columns, "slug"))
+
+
+def _served_by_family(rows: DataFrame, family: list[str], order: str) -> DataFrame:
+    """Add the ``slug``, for families that each fit one task."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, tried = set(), Counter()
+        for batch in batches:
+            contested, slugs = batch.filter(batch["contested"]), []
+            for rank, base in zip(contested["rank"].to_pylist(), contested["base_slug"].to_pylist()):
+                if rank == 1:
+                    taken, tried = set(), Counter()
+                slug = base
+                while slug in taken:
+                    tried[base] += 1
+                    slug = f"{base}-{tried[base]}"
+                taken.add(slug)
+                slugs.append(slug)
+            served = pc.replace_with_mask(batch["slug"], batch["contested"], pa.array(slugs, batch["slug"].type))
+            yield batch.drop_columns("slug").append_column("slug", served)
+
+    in_turn = Window.partitionBy(*family).orderBy(order)
+    whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    several_bases = F.min("base_slug").over(whole) < F.max("base_slug").over(whole)
+    ranked = rows.withColumns({"rank": F.row_number().over(in_turn), "contested": several_bases})
+    plain = ranked.withColumn("slug", F.expr("concat_ws('-', base_slug, string(nullif(rank - 1, 0)))"))
+    # The window leaves the rows like this already, so Spark plans no second shuffle or sort.
+    return plain.repartition(*family).sortWithinPartitions(*family, order).mapInArrow(serve, plain.schema)
+
+
+def _served_by_counting(rows: DataFrame, scope: Sequence[str], order: str) -> DataFrame:
+    """Add the ``slug``, for families of any size."""
     stem = [*scope, "base_slug"]
-    rows = materialize(names.select(*scope, order, unicode_slug("name").alias("base_slug")))
-    if rows.isEmpty():
-        return rows.withColumn("slug", F.col("base_slug"))
     queue = rows.unionByName(_claims(rows, stem, order), allowMissingColumns=True)
     own_and_stem = F.array_distinct(F.array("base_slug", F.regexp_replace("base_slug", _COUNTER, "")))
     hot = hot_groups(rows.withColumn("base_slug", F.explode(own_and_stem)), stem)
