@@ -81,8 +81,9 @@ def ingest_media(
 ) -> Upload:
     """Store the images of every folder named after a SKU and register them in the store's warehouse.
 
-    ``clean_first`` replaces those owners' earlier pictures, and ``replica`` gets links to the same
-    URLs. Files that are registered already are left alone, so a stopped job is simply run again.
+    ``clean_first`` deletes those owners' earlier objects and then stores every file anew; otherwise files
+    that are registered already are left alone. ``replica`` gets links to the same URLs. A stopped job is
+    simply run again.
     """
     warehouse = store.warehouse
     plan = media.upload_plan(source.listing, *warehouse.require("products", "product_variants"))
@@ -92,13 +93,15 @@ def ingest_media(
 
     owned = plan.where("entity_id IS NOT NULL")
     stored = ImageRows(*warehouse.tables("images", "image_entities"))
+    if clean_first:
+        store.delete(owned)
     wanted = owned if clean_first else _unregistered(owned, stored)
-    attempts = store.put(source.with_content(wanted.select("path", "object_key")))
+    attempts = store.put(source.with_content(wanted.select("path", "object_key")), overwrite=clean_first)
     written = attempts.where("error IS NULL").select("object_key")
     files = _with_status(plan.join(attempts, "object_key", "left"), success="stored")
     upload = Upload(files, _in_replica(replica, files.where("status = 'stored'")) if replica else None)
 
-    replaced, appended = store.list_changes(materialize(store.objects_of(owned)) if clean_first else None, written)
+    replaced, appended = store.list_changes(added=written)
     if clean_first:
         replaced |= media.purge_owners(stored, owned).as_tables()
     appended |= media.new_image_rows(owned.join(written, "object_key"), stored, as_of).as_tables()

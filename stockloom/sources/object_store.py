@@ -1,7 +1,7 @@
 """The public picture store: files under ``<sku>/<id>.<extension>``, and a table that lists them.
 
-The table, not a listing of the storage, says what the store holds, so it changes in the same step as
-the catalog rows that point into it. Deleting takes an object off that table and logs it. The bytes
+The table, not a listing of the storage, says what the store holds. Objects join it in the same step as
+the catalog rows that point at them. Deleting takes an object off that table and logs it. The bytes
 are left to the storage's own expiry or bulk removal, fed from ``reclaimable``; a failed job can
 thus never leave the live catalog pointing at a file that is gone.
 """
@@ -78,11 +78,11 @@ class ObjectStore:
             return self.objects().limit(0)
         return without(self.warehouse.table(DELETED_OBJECTS).select("object_key").distinct(), self.objects())
 
-    def put(self, objects: DataFrame) -> DataFrame:
+    def put(self, objects: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write ``(object_key, content)`` rows from the executors; return ``(object_key, error)`` for each.
 
-        One failure does not stop the others. An object that is there already is not written
-        again, so retried tasks and restarted jobs are harmless. The caller lists the new objects.
+        One failure does not stop the others. An object that is there already is written again only
+        with ``overwrite``. Retried tasks and restarted jobs are harmless. The caller lists the new objects.
         """
         uri = arrow_uri(objects.sparkSession, self.root)
         ship_package(objects.sparkSession)
@@ -96,7 +96,7 @@ class ObjectStore:
                 if {"", ".", ".."} & set(key.split("/")):
                     return "the key leads outside its folder"
                 try:
-                    if not storage.get_file_info(f"{base}/{key}").is_file:
+                    if overwrite or not storage.get_file_info(f"{base}/{key}").is_file:
                         write_whole(storage, f"{base}/{key}", content)
                 except OSError as failure:
                     return str(failure)
