@@ -7,8 +7,10 @@ in one step together with its rows in ``sync_runs``, and the sheets found there
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -18,10 +20,12 @@ from stockloom.functions.instants import from_micros
 from stockloom.jobs.maintenance import highest_retired_id
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
-from stockloom.operators.joins import matching
+from stockloom.operators.joins import matching, union_all
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, highest_id
 from stockloom.runtime import concurrently, in_background, materialize, scratch_scope
 from stockloom.schema import PRODUCT_VARIANTS, PRODUCTS, Table
+from stockloom.sources.downloads import read_downloads, write_downloads
+from stockloom.sources.sheets import within_range
 from stockloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +39,9 @@ SHEET_REVISIONS = "sync_sheets"
 # A backlog is judged a day at a time, which bounds the fold over each SKU's runs.
 RUNS_PER_PASS = 48
 
+# The cells of a download that the sync reads: all rows below the header.
+CELL_RANGES = {PRODUCT_SHEET: "A2:L", VARIANT_SHEET: "A2:H"}
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -59,9 +66,10 @@ FULL_SYNC = SyncOptions()
 def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions = FULL_SYNC) -> list[datetime]:
     """Apply every run of ``feed`` that the warehouse has not seen, oldest first, and return their times."""
     warehouse.require(PRODUCTS.name, *([PRODUCT_VARIANTS.name] if VARIANT_SHEET in options.sheets else []))
-    finished, applied = _finished_sheets(warehouse), []
+    run_times = inventory.run_times(feed)
+    finished, applied = _finished_sheets(warehouse, run_times), []
     per_pass = 1 if options.roll_up_all_variants else RUNS_PER_PASS
-    for done, alike in groupby(inventory.run_times(feed), key=lambda run_at: finished.get(run_at, set())):
+    for done, alike in groupby(run_times, key=lambda run_at: finished.get(run_at, set())):
         sheets = tuple(sheet for sheet in options.sheets if sheet not in done)
         if not sheets:
             continue
@@ -77,6 +85,30 @@ def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions =
     return applied
 
 
+def sync_downloads(
+    warehouse: Warehouse,
+    folder: str,
+    patched_folder: str,
+    ranges: Mapping[str, str] = CELL_RANGES,
+    options: SyncOptions = FULL_SYNC,
+) -> list[datetime]:
+    """Apply the cell ``ranges`` of the sheets downloaded to ``folder``, and return the times of the new runs.
+
+    Every download is written to the new ``patched_folder``, also if its run was applied before, so a job that
+    stopped is simply run again. Cells outside the ranges stay as they are.
+    """
+    with scratch_scope(warehouse.spark):
+        downloads = materialize(read_downloads(warehouse.spark, folder, list(ranges)))
+        parts = (within_range(downloads.where(F.col("sheet") == sheet), cells) for sheet, cells in ranges.items())
+        applied = sync_inventory(warehouse, union_all(parts), options)
+        if warehouse.has(PATCHES):
+            patches = matching(warehouse.table(PATCHES), downloads.select("run_at").distinct())
+            newest = patches.groupBy(*ROW_KEY, "letter").agg(F.max_by("value", "revision").alias("value"))
+            downloads = feeds.apply_cell_patches(downloads, newest)
+        write_downloads(downloads, patched_folder)
+    return applied
+
+
 def written_sheets(warehouse: Warehouse) -> DataFrame:
     """Each applied run's sheets as staff will next see them, in the layout of a feed."""
     revisions = warehouse.table(SHEET_REVISIONS)
@@ -84,10 +116,11 @@ def written_sheets(warehouse: Warehouse) -> DataFrame:
     return matching(revisions, newest).drop("revision")
 
 
-def _finished_sheets(warehouse: Warehouse) -> dict[datetime, set[str]]:
-    if not warehouse.has(RUNS):
+def _finished_sheets(warehouse: Warehouse, runs: list[datetime]) -> dict[datetime, set[str]]:
+    if not runs or not warehouse.has(RUNS):
         return {}
-    per_run = warehouse.table(RUNS).groupBy(F.unix_micros("run_at")).agg(F.collect_set("sheet"))
+    meanwhile = warehouse.table(RUNS).where(F.col("run_at").between(runs[0], runs[-1]))
+    per_run = meanwhile.groupBy(F.unix_micros("run_at")).agg(F.collect_set("sheet"))
     return {from_micros(run): set(sheets) for run, sheets in per_run.collect()}
 
 
@@ -96,37 +129,50 @@ def _apply_runs(
 ) -> None:
     """Work out all changes of the runs at once, then publish the runs one by one."""
     spark, feed = warehouse.spark, feed.where(F.col("run_at").isin(runs))
-    with_products, with_variants = (F.lit(sheet in sheets) for sheet in SHEETS)
-    products, variants = warehouse.table(PRODUCTS.name), warehouse.table(PRODUCT_VARIANTS.name).where(with_variants)
-    listed = materialize(inventory.listed_products(feed).where(with_products))
-
-    with in_background(spark, lambda: materialize(inventory.run_slugs(listed, options.slug_batch_size))) as slugs:
-        variant_rows = feeds.variant_rows(feed).where(with_variants)
+    with_products, with_variants = (sheet in sheets for sheet in SHEETS)
+    products = warehouse.table(PRODUCTS.name)
+    variants = warehouse.table(PRODUCT_VARIANTS.name).where(F.lit(with_variants))
+    listed = inventory.listed_products(feed)
+    listed = materialize(listed) if with_products else listed.limit(0)
+
+    def new_slugs() -> DataFrame:
+        if not with_products:
+            return listed.selectExpr("run_at", "first_row_no", "name AS slug")
+        return materialize(inventory.run_slugs(listed, options.slug_batch_size))
+
+    def new_keys(applies: bool, table: Table, verdicts: DataFrame, length: int, *referring: DataFrame) -> DataFrame:
+        """Keys for the inserted rows, clear of the ids of stored, deleted and still referred-to rows."""
+        stored = warehouse.table(table.name)
+        if not applies:
+            return stored.select("sku", "id", "uuid").limit(0)
+        last_id = max(highest_id(stored.select("id"), *referring), highest_retired_id(warehouse, table.name))
+        return inventory.new_keys(verdicts, stored, length, last_id)
+
+    def timeline(table: Table, changes: DataFrame) -> DataFrame:
+        rows = inventory.timeline(warehouse.table(table.name), table, changes)
+        return materialize(rows) if len(runs) > 1 else rows
+
+    with in_background(spark, new_slugs) as slugs:
+        variant_rows = feeds.variant_rows(feed).where(F.lit(with_variants))
         verdicts = inventory.judge(listed, variant_rows, products, variants, options.roll_up_all_variants)
-        ledger, product_keys, variant_keys = concurrently(
+    with in_background(spark, lambda: _by_run(inventory.ledger(feed, verdicts))) as ledger:
+        parent_ids = variants.select("product_id")
+        product_keys, variant_keys = concurrently(
             spark,
-            lambda: _by_run(inventory.ledger(feed, verdicts)),
-            lambda: _new_keys(warehouse, PRODUCTS, verdicts.products, PRODUCT_ID_LENGTH, variants.select("product_id")),
-            lambda: _new_keys(warehouse, PRODUCT_VARIANTS, verdicts.variants, VARIANT_ID_LENGTH),
+            lambda: new_keys(with_products, PRODUCTS, verdicts.products, PRODUCT_ID_LENGTH, parent_ids),
+            lambda: new_keys(with_variants, PRODUCT_VARIANTS, verdicts.variants, VARIANT_ID_LENGTH),
         )
-        changes = {}
-        if VARIANT_SHEET in sheets:
+        changes = {PRODUCTS: inventory.product_changes(verdicts.products, slugs.result(), product_keys)}
+        if with_variants:
             parents = products.select(*product_keys.columns).unionByName(product_keys)
-            changes[PRODUCT_VARIANTS] = _by_run(inventory.variant_changes(verdicts.variants, parents, variant_keys))
-        changes[PRODUCTS] = _by_run(inventory.product_changes(verdicts.products, slugs.result(), product_keys))
+            changes[PRODUCT_VARIANTS] = inventory.variant_changes(verdicts.variants, parents, variant_keys)
+        timelines = dict(zip(changes, concurrently(spark, *(partial(timeline, *entry) for entry in changes.items()))))
 
     for run_at in runs:
-        _publish_run(warehouse, run_at, sheets, changes, ledger)
+        _publish_run(warehouse, run_at, sheets, timelines, ledger.result())
         log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
 
 
-def _new_keys(warehouse: Warehouse, table: Table, verdicts: DataFrame, length: int, *referring: DataFrame) -> DataFrame:
-    """Keys for the inserted rows, clear of the ids of stored, deleted and still referred-to rows."""
-    stored = warehouse.table(table.name)
-    last_id = max(highest_id(stored.select("id"), *referring), highest_retired_id(warehouse, table.name))
-    return inventory.new_keys(verdicts, stored, length, last_id)
-
-
 def _by_run(rows: DataFrame) -> DataFrame:
     """Write rows down in order of run, so that reading one run skips the pages of the others."""
     return materialize(rows.sortWithinPartitions("run_at"))
@@ -136,7 +182,7 @@ def _publish_run(
     warehouse: Warehouse,
     run_at: datetime,
     sheets: tuple[str, ...],
-    changes: dict[Table, DataFrame],
+    timelines: dict[Table, DataFrame],
     ledger: DataFrame,
 ) -> None:
     in_run, revision = F.col("run_at") == run_at, F.lit(warehouse.version + 1)
@@ -145,10 +191,7 @@ def _publish_run(
     applied = patched.where(F.col("sheet").isin(*sheets))
     run = warehouse.spark.range(1, numPartitions=1).withColumn("run_at", F.lit(run_at))
     warehouse.publish(
-        replace={
-            table.name: inventory.apply_changes(warehouse.table(table.name), table, rows.where(in_run))
-            for table, rows in changes.items()
-        },
+        replace={table.name: inventory.snapshot(rows, table, run_at) for table, rows in timelines.items()},
         append={
             RUNS: inventory.run_counts(applied, run, sheets),
             CHANGE_LOG: inventory.change_log(applied),

@@ -10,13 +10,14 @@ left. Still, they need no pass each, since the dependencies point one way:
 
 The result is one *verdict* per run and SKU. The merged tables follow from the verdicts, and so does the
 *ledger*, which tells every sheet row what became of it. A fold sees one row per run, however often
-a sheet repeats the SKU.
+a sheet repeats the SKU, and a long feed is judged in passes of a bounded number of runs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from stockloom.functions.instants import from_micros
 from stockloom.functions.numbers import plain_decimal
 from stockloom.operators import feeds
 from stockloom.operators.feeds import PRODUCT_LETTERS, ROW_KEY, ROW_RULES, SHEETS, VARIANT_LETTERS
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, union_all
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, assign_ids, assign_public_ids, highest_id
-from stockloom.operators.merge import update_rows, with_defaults
+from stockloom.operators.merge import upsert_rows, with_defaults
 from stockloom.operators.ordering import ordered_groups, top_per_group
 from stockloom.operators.slugs import unique_slugs
 from stockloom.runtime import materialize
@@ -36,6 +37,9 @@ from stockloom.schema import PRICE, PRODUCTS, Table
 MERGED = "outcome IN ('inserted', 'updated')"
 QUARANTINED = "outcome NOT IN ('inserted', 'updated', 'superseded')"
 
+# A report judges this many runs at once, which bounds what is held per SKU.
+RUNS_PER_REPORT_PASS = 256
+
 _RUN_AND_SKU = ["sku", "run_at"]
 _INSERTED = "outcome <=> 'inserted'"
 
@@ -47,8 +51,7 @@ END""".format(**ROW_RULES)
 _VALID_STOCK = f"BETWEEN 0 AND {2**31 - 1}"
 
 
-@dataclass(frozen=True)
-class Verdicts:
+class Verdicts(NamedTuple):
     """The verdicts per run and SKU, and the variant sheet's rows with ``is_orphan``.
 
     A verdict has the counted row's fields, its ``outcome``, ``stock_before``, and the resulting
@@ -121,9 +124,17 @@ def ledger(feed: DataFrame, verdicts: Verdicts) -> DataFrame:
     )
 
 
-def judge_feed(feed: DataFrame, products: DataFrame, variants: DataFrame) -> Verdicts:
-    """The verdicts on both sheets of every run in a feed."""
-    return judge(materialize(listed_products(feed)), feeds.variant_rows(feed), products, variants)
+def judge_feed(
+    feed: DataFrame, products: DataFrame, variants: DataFrame, runs_per_pass: int = RUNS_PER_REPORT_PASS
+) -> Verdicts:
+    """The verdicts on both sheets of every run in a feed. Each pass hands its stock and prices on to the next."""
+    parts = [feed.where(F.col("run_at").between(runs[0], runs[-1])) for runs in batched(run_times(feed), runs_per_pass)]
+    passes = []
+    for part in parts or [feed]:
+        if passes:
+            products, variants = _carried(products, passes[-1].products), _carried(variants, passes[-1].variants)
+        passes.append(judge(materialize(listed_products(part)), feeds.variant_rows(part), products, variants))
+    return Verdicts(*map(union_all, zip(*passes)))
 
 
 def preview(feed: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
@@ -196,11 +207,25 @@ def variant_changes(verdicts: DataFrame, parents: DataFrame, keys: DataFrame) ->
     return placed.select("run_at", "outcome", "sku", "id", "uuid", "product_id", "name", "price", "stock_count")
 
 
-def apply_changes(stored: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
-    """A table after the changes of one run. Stored rows keep their id and uuid, even a null one."""
-    updates = changes.where(f"NOT {_INSERTED}").drop("outcome", "id", "uuid")
-    updated = update_rows(stored, updates.withColumnRenamed("run_at", "updated_at"), "sku", skip_nulls=True)
-    return updated.unionByName(with_defaults(changes.where(_INSERTED), table, F.col("run_at")))
+def timeline(stored: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
+    """The stored and the inserted rows, each with the run ``since`` which it exists and its ``updates`` in order.
+
+    This is the only join of the wide table, however many runs there are.
+    """
+    inserted = with_defaults(changes.where(_INSERTED), table, F.col("run_at")).withColumn("since", F.col("created_at"))
+    values = changes.drop("run_at", "outcome", "sku", "id", "uuid").columns
+    in_order = F.expr(f"sort_array(collect_list(struct(run_at AS updated_at, {', '.join(values)}))) AS updates")
+    updates = changes.where(f"NOT {_INSERTED}").groupBy("sku").agg(in_order)
+    return stored.unionByName(inserted, allowMissingColumns=True).join(updates, "sku", "left")
+
+
+def snapshot(timeline: DataFrame, table: Table, run_at: datetime) -> DataFrame:
+    """The table as it is after one of a ``timeline``'s runs. Stored rows keep their id and uuid, even a null one."""
+    existing = timeline.where(F.col("since").isNull() | (F.col("since") <= run_at))
+    so_far = existing.withColumn("updates", F.filter("updates", lambda update: update["updated_at"] <= run_at))
+    changed = timeline.schema["updates"].dataType.elementType.names
+    latest = "coalesce(try_element_at(array_compact(updates.{0}), -1), {0}) AS {0}"
+    return so_far.selectExpr(*(latest.format(column) if column in changed else column for column in table.columns))
 
 
 def first_insertions(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -235,34 +260,43 @@ def _creatable(listed: DataFrame, products: DataFrame) -> DataFrame:
 
 def _fold_runs(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Judge each SKU's rows in run order, against the stock that the earlier ones and their roll-ups left."""
-    known = rows.join(stored.selectExpr("sku", "stock_count AS stored_stock", "price AS stored_price"), "sku", "left")
-    runs = "PARTITION BY sku ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    found = f"""aggregate(
-        collect_list(struct(if(fault IS NULL, delta, NULL) AS delta, rolled_up)) OVER ({runs} 1 PRECEDING),
-        bigint(stored_stock),
-        (stock, run) -> coalesce(
-            run.rolled_up,
-            if(coalesce(stock, 0) + run.delta {_VALID_STOCK}, coalesce(stock, 0) + run.delta, stock)))"""
+    fields = ", ".join(rows.drop(*_RUN_AND_SKU).columns)
+    in_order = F.expr(f"sort_array(collect_list(struct(run_at, {fields}, {_FAULT} AS fault))) AS runs")
+    levels = stored.selectExpr("sku", "bigint(stock_count) AS stored_stock", "price AS stored_price")
+    stock = "element_at(stocks, -1)"
+    merged = f"coalesce({stock}, 0) + run.delta"
+    after = f"coalesce(run.rolled_up, if(run.fault IS NULL AND {merged} {_VALID_STOCK}, {merged}, {stock}))"
+    found = f"aggregate(runs, array(stored_stock), (stocks, run) -> array_append(stocks, {after}))"
+    folded = rows.groupBy("sku").agg(in_order).join(levels, "sku", "left").selectExpr(
+        "sku", "stored_price", f"inline(arrays_zip(runs, slice({found}, 1, size(runs)))) AS (run, found)"
+    )
     outcome = f"""CASE
         WHEN row_no IS NULL OR fault IS NOT NULL THEN fault
         WHEN coalesce(found, 0) + delta NOT {_VALID_STOCK} THEN 'bad_stock'
         WHEN found IS NULL THEN 'inserted'
         ELSE 'updated' END"""
     judged = (
-        known.withColumn("fault", F.expr(_FAULT))
-        .withColumn("found", F.expr(found))
+        folded.select("sku", "run.*", "found", "stored_price")
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
-            "* EXCEPT (stored_stock, fault, found, delta, price)",
+            "* EXCEPT (fault, found, delta, price)",
             f"if({MERGED}, int(coalesce(found, 0)), NULL) AS stock_before",
             f"if({MERGED}, try_cast(coalesce(found, 0) + delta AS int), NULL) AS stock_count",
             f"if({MERGED}, try_cast(price AS {PRICE}), NULL) AS price",
         )
     )
-    current_price = F.expr(f"coalesce(last(price, true) OVER ({runs} CURRENT ROW), stored_price)")
+    current_price = F.expr("coalesce(last(price, true) OVER (PARTITION BY sku ORDER BY run_at), stored_price)")
     return judged.withColumn("current_price", current_price).drop("stored_price")
 
 
+def _carried(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every SKU's stock and price after a pass."""
+    level = "struct(coalesce(rolled_up, stock_count) AS stock_count, current_price AS price)"
+    changed = verdicts.where(f"{MERGED} OR rolled_up IS NOT NULL").groupBy("sku")
+    latest = changed.agg(F.expr(f"max_by({level}, run_at) AS level")).select("sku", "level.*")
+    return materialize(upsert_rows(stored.select(*latest.columns), latest, "sku"))
+
+
 def _with_unlisted_variants(merged: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """The stock of all variants of the parents that one run's merged variants have now or had before."""
     parents = products.selectExpr("id AS product_id", "sku AS parent_sku")

@@ -8,20 +8,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.schema import Table
+from stockloom.schema import Field, Table
 
 
-def update_rows(
-    table: DataFrame, changes: DataFrame, on: str | Sequence[str], skip_nulls: bool = False
-) -> DataFrame:
+def update_rows(table: DataFrame, changes: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Overwrite the columns that ``changes`` has in the rows that it names, once per key.
 
-    A null in ``changes`` is written as a null, unless ``skip_nulls``. Keys that the table lacks change nothing.
+    A null in ``changes`` is written as a null. Keys that the table lacks change nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
     changed = [column for column in changes.columns if column not in keys]
     packed = changes.selectExpr(*keys, f"struct({', '.join(changed)}) AS _change")
-    merged = "coalesce(_change.{0}, {0}) AS {0}" if skip_nulls else "if(_change IS NULL, {0}, _change.{0}) AS {0}"
+    merged = "if(_change IS NULL, {0}, _change.{0}) AS {0}"
     columns = (merged.format(column) if column in changed else column for column in table.columns)
     return table.join(packed, keys, "left").selectExpr(*columns)
 
@@ -32,18 +30,21 @@ def upsert_rows(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> D
     return table.join(rows, keys, "left_anti").unionByName(rows).selectExpr(*table.columns)
 
 
-def with_defaults(rows: DataFrame, table: Table, written_at: Column | datetime) -> DataFrame:
+def with_defaults(rows: DataFrame, table: Table, written_at: Column | datetime, fill_nulls: bool = False) -> DataFrame:
     """Bring rows into a table's layout, as an ``INSERT`` would.
 
-    Omitted columns take their default, or null if they have none, while an explicit null stays.
-    Columns that the table lacks are dropped.
+    Omitted columns take their default, or null if they have none. An explicit null stays, unless
+    ``fill_nulls`` says that it stands for an omitted field. Columns that the table lacks are dropped.
     """
     given = set(rows.columns)
     missing = [field.name for field in table.fields if field.required and not field.default]
     if missing := [name for name in missing if name not in given]:
         raise ValueError(f"new rows of {table.name} need the columns {missing}")
-    columns = (
-        f"CAST({field.name if field.name in given else field.default or 'NULL'} AS {field.type}) AS {field.name}"
-        for field in table.fields
-    )
+
+    def value(field: Field) -> str:
+        if field.name not in given:
+            return field.default or "NULL"
+        return f"coalesce({field.name}, {field.default})" if fill_nulls and field.default else field.name
+
+    columns = (f"CAST({value(field)} AS {field.type}) AS {field.name}" for field in table.fields)
     return rows.withColumn("written_at", F.lit(written_at)).selectExpr(*columns)

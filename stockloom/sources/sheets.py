@@ -7,18 +7,16 @@ file; a large sheet is spread over many files instead, and each line carries its
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from functools import reduce
+from itertools import count, islice, product
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.runtime import hadoop_path
-
 # The columns A to L, which hold all that the sync reads.
 SHEET_WIDTH = 12
 ROWS_PER_FILE = 1_000_000
-FIRST_DATA_ROW = 2
 
 _DIALECT = {
     "header": "true",
@@ -37,8 +35,9 @@ def as_columns(feed: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
     return feed.selectExpr("run_at", "sheet", "row_no", *cells)
 
 
-def write_sheets(feed: DataFrame, folder: str, width: int = SHEET_WIDTH) -> None:
-    """Write a feed to a new folder, as one or more CSV files per run and sheet."""
+def write_sheets(feed: DataFrame, folder: str) -> None:
+    """Write all cells of a feed to a new folder, as one or more CSV files per run and sheet."""
+    width = feed.selectExpr(f"greatest(max(size(cells)), {SHEET_WIDTH})").first()[0]
     options = _DIALECT | {"quoteAll": "true", "maxRecordsPerFile": ROWS_PER_FILE}
     _per_run_and_sheet(as_columns(feed, width)).options(**options).csv(folder)
 
@@ -51,6 +50,12 @@ def archive_sheets(feed: DataFrame, folder: str) -> DataFrame:
     return written.selectExpr("timestamp_micros(run_at) AS run_at", "sheet", "row_no", "cells")
 
 
+def widest_sheet(spark: SparkSession, folder: str) -> int:
+    """The most cells that any header in a folder like those of ``write_sheets`` names, and at least A to L."""
+    headers = spark.read.text(folder).where(F.col("value").rlike('^"?row_no"?,'))
+    return headers.selectExpr(f"greatest(max(regexp_count(value, ',')), {SHEET_WIDTH})").first()[0]
+
+
 def read_sheets(spark: SparkSession, folder: str, width: int = SHEET_WIDTH) -> DataFrame:
     """The feed in a folder like those of ``write_sheets``. A lost file or a damaged line fails the job."""
     layout = ", ".join(f"{name} string" for name in ("row_no", *_letters(width), "run_at", "sheet"))
@@ -64,40 +69,25 @@ def read_sheets(spark: SparkSession, folder: str, width: int = SHEET_WIDTH) -> D
     )
 
 
-def read_download(spark: SparkSession, path: str, run_at: datetime, sheet: str, width: int = SHEET_WIDTH) -> DataFrame:
-    """One sheet as a spreadsheet program saves it: a single file with a header and no row numbers.
-
-    Rows are numbered as they are read, which is sound because the file is never split. The reader
-    skips wholly empty lines, so blank rows must keep their commas, as spreadsheet programs do.
-    """
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.isFile(location):
-        raise FileNotFoundError(path)
-    layout = ", ".join(f"{letter} string" for letter in _letters(width))
-    lines = spark.read.schema(layout).options(**_DIALECT, **_READING).csv(path)
-    labelled = lines.withColumns({"run_at": F.lit(run_at), "sheet": F.lit(sheet)})
-    row_no = f"monotonically_increasing_id() + {FIRST_DATA_ROW} AS row_no"
-    return labelled.selectExpr("run_at", "sheet", row_no, _cells(width))
-
-
 def within_range(feed: DataFrame, cell_range: str) -> DataFrame:
     """Keep the part of a feed inside a range such as ``A2:L1000`` or ``A2:L``, which starts in column A."""
-    bounds = re.fullmatch(r"A([0-9]+):([A-Z])([0-9]*)", cell_range)
+    bounds = re.fullmatch(r"A([0-9]+):([A-Z]+)([0-9]*)", cell_range)
     if not bounds:
         raise ValueError(f"not a range that starts in column A: {cell_range!r}")
-    first_row, last_letter, last_row = bounds.groups()
+    first_row, last_column, last_row = bounds.groups()
+    width = reduce(lambda number, letter: 26 * number + ord(letter) - ord("A") + 1, last_column, 0)
     rows = feed.where(f"row_no BETWEEN {first_row} AND {last_row}" if last_row else f"row_no >= {first_row}")
-    return rows.withColumn("cells", F.slice("cells", 1, ord(last_letter) - ord("A") + 1))
+    return rows.withColumn("cells", F.slice("cells", 1, width))
 
 
 def _per_run_and_sheet(rows: DataFrame) -> DataFrameWriter:
     return rows.withColumn("run_at", F.unix_micros("run_at")).write.partitionBy("run_at", "sheet")
 
 
-def _letters(width: int) -> str:
-    if not 1 <= width <= len(ascii_lowercase):
-        raise ValueError("a sheet has the columns A to Z at most")
-    return ascii_lowercase[:width]
+def _letters(width: int) -> list[str]:
+    """The names of a sheet's first columns: a to z, aa, ab and so on."""
+    names = ("".join(letters) for length in count(1) for letters in product(ascii_lowercase, repeat=length))
+    return [f"`{name}`" for name in islice(names, width)]
 
 
 def _cells(width: int) -> str:

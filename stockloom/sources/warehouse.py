@@ -25,6 +25,9 @@ from stockloom.sources.tables import read_table, require_layout, table_path
 
 Tables = Mapping[str, DataFrame]
 
+# So many folders of appended rows are merged into one, and so many of those again, like the digits of a counter.
+FOLDERS_PER_MERGE = 32
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job published after this one had read the warehouse."""
@@ -34,6 +37,7 @@ class _Files(TypedDict):
     format: str
     layout: str
     folders: list[str]
+    appends: int
 
 
 @dataclass(frozen=True)
@@ -119,20 +123,26 @@ class Warehouse:
         progress: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
     ) -> None:
-        """Replace some tables and then append to some, in one step. Appending copies no stored row."""
-        outputs, kept = dict(replace or {}), {}
+        """Replace some tables and then append to some, in one step.
+
+        An append copies no stored row, except that it now and then merges the latest appended folders. A
+        log's folders and the copies of each row thus grow with the logarithm of the number of appends.
+        """
+        outputs, kept, appends = dict(replace or {}), {}, {}
         for name, rows in (append or {}).items():
             if name in outputs:
                 outputs[name] = outputs[name].unionByName(rows)
             else:
-                outputs[name], kept[name] = self._like_stored(name, rows), self.folders(name)
+                appends[name] = self._manifest.tables.get(name, {}).get("appends", 0) + 1
+                outputs[name], kept[name] = self._merged(name, self._like_stored(name, rows), appends[name])
 
         attempt = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
         written, actions = {}, []
         for name, rows in outputs.items():
             target = f"{self.root}/{name}/{attempt}"
             layout = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-            written[name] = _Files(format=file_format, layout=layout, folders=[*kept.get(name, []), target])
+            folders = [*kept.get(name, []), target]
+            written[name] = _Files(format=file_format, layout=layout, folders=folders, appends=appends.get(name, 0))
             actions.append(partial(rows.write.save, target, file_format))
             if self._is_seeded(name):
                 # A seed's missing column reads as nulls, which must not become part of the warehouse.
@@ -146,6 +156,18 @@ class Warehouse:
         """Rewrite tables that many appends have spread over small files."""
         self.publish(replace={name: self.table(name).hint("rebalance") for name in names})
 
+    def _merged(self, name: str, rows: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
+        """What the append with this number writes, and the folders that stay beside it."""
+        folders = self.folders(name)
+        staying = len(folders)
+        while number % FOLDERS_PER_MERGE == 0:
+            staying, number = staying - (FOLDERS_PER_MERGE - 1), number // FOLDERS_PER_MERGE
+        if staying < len(folders):
+            files = self._manifest.tables[name]
+            latest = self.spark.read.load(folders[staying:], format=files["format"], schema=files["layout"])
+            rows = latest.unionByName(rows).hint("rebalance")
+        return rows, folders[:staying]
+
     def _is_seeded(self, name: str) -> bool:
         seed_dir, unwritten = self._manifest.seed_dir, name not in self._manifest.tables
         return bool(seed_dir) and unwritten and name in STORED_TABLES and self._exists(table_path(seed_dir, name))

@@ -1,5 +1,6 @@
 """The inventory sync against a row-by-row version, and its behaviour on restarts."""
 
+import random
 import re
 from collections import Counter
 from decimal import Decimal
@@ -114,6 +115,22 @@ def test_previews_agree_with_the_job(spark, odd_data, query, expectation):
     assert_same_rows(query(spark, odd_data), expectation(expected_sync(odd_data)))
 
 
+def test_five_hundred_runs_are_judged_in_passes(spark, tmp_path):
+    draw, feed = random.Random(4), []
+    for run_at in (at(minutes=30 * run) for run in range(500)):
+        for row_no in range(2, 5):
+            parent, child = f"p{draw.randrange(1 + len(feed) // 200)}", f"v{draw.randrange(4)}"
+            delta, price = str(draw.randint(-6, 5)), draw.choice(["0", "3", "7.5", "-1"])
+            feed.append((run_at, "products", row_no, [parent, "Bed", "Y", "", "", "", delta, "", "", "", "", price]))
+            feed.append((run_at, "variants", row_no, [f"p{draw.randrange(16)}", child, "S", delta, "", "0"]))
+    data_dir = write_tables(tmp_path, feed_rows=feed, products=[{"id": 1, "sku": "p0", "stock_count": 3}])
+    tables = read_tables(spark, data_dir, "feed_rows", "products", "product_variants")
+    expected = expected_sync(data_dir)
+    ledger = inventory.ledger(tables[0], inventory.judge_feed(*tables, runs_per_pass=200))
+    assert_same_rows(inventory.change_log(ledger), expected_log(expected))
+    assert_same_rows(inventory.cell_patches(ledger), expected_patches(expected))
+
+
 def test_rollups(spark, odd_data):
     assert tuples(queries.parent_stock_rollups(spark, odd_data)) == sorted(expected_sync(odd_data).rollups)
 

@@ -14,10 +14,11 @@ from stockloom.cli import main
 from stockloom.jobs.transfer import write_back
 from stockloom.operators.chat import route_updates
 from stockloom.operators.feeds import apply_cell_patches
-from stockloom.runtime import materialize, scratch_scope, shared_folder
+from stockloom.runtime import materialize, scratch_scope, self_cleaning, session_settings, shared_folder
 from stockloom.sources import sheets
 from stockloom.sources.chat_log import flatten_updates
 from stockloom.sources.database import Database
+from stockloom.sources.downloads import read_downloads, write_downloads
 from stockloom.sources.tables import LayoutMismatch, read_table
 from stockloom.sources.warehouse import ConcurrentWrite, Warehouse
 from tests.support import NOW, assert_same_rows, at, frame, table, tuples
@@ -127,13 +128,57 @@ def test_a_missing_or_damaged_export_fails(spark, tmp_path):
         sheets.read_sheets(spark, str(tmp_path)).collect()
 
 
+def download(spark, tmp_path, content: bytes):
+    folder = tmp_path / "in" / "run_at=0" / "sheet=products"
+    folder.mkdir(parents=True)
+    (folder / "Stock list.csv").write_bytes(content)
+    return read_downloads(spark, str(tmp_path / "in"), ["products"])
+
+
 def test_a_download_is_numbered_and_cut_to_a_range(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_bytes(b'sku,name\r\na,"two\nlines",x\r\n,\r\nb\r\nc,d\r\n')
-    feed = sheets.read_download(spark, str(tmp_path / "sheet.csv"), NOW, "products")
-    assert tuples(sheets.within_range(feed, "A2:B4"), "row_no", "cells") == [
-        (2, ["a", "two\nlines"]), (3, ["", ""]), (4, ["b", ""])
+    feed = download(spark, tmp_path, b'\xef\xbb\xbf"sku",name\r\na,"two\n\nlines",x\r\n,\r\n\r\nb\nc,d\r\n\r\n')
+    assert tuples(sheets.within_range(feed, "A2:B5"), "row_no", "cells") == [
+        (2, ["a", "two\n\nlines"]), (3, []), (4, []), (5, ["b"])
     ]
-    assert tuples(sheets.within_range(feed, "A5:A"), "cells") == [(["c"],)]
+    assert tuples(sheets.within_range(feed, "A6:A"), "row_no", "cells") == [(6, ["c"]), (7, [])]
+
+
+def test_downloads_keep_every_cell_when_many_tasks_read_one_file(spark, tmp_path, any_task_size):
+    texts = ['"', '""a"', "a,b", " \\ ", "\r", "\r\n", "\n\n", "\0", "貓🐾\u2028", "", '"\n' * 3000]
+    rows = [(NOW, "products", row, [*texts[row % 11 :][: row % 30], "end"] if row % 7 else []) for row in range(1, 99)]
+    write_downloads(table(spark, "feed_rows", rows).repartition(5), str(tmp_path / "out"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        assert tuples(read_downloads(spark, str(tmp_path / "out"), ["products"])) == rows
+
+
+# Files that are damaged on purpose.
+@pytest.mark.parametrize("content", [b'sku\n"open\nb\n', b'sku\n12" bowl\n5" bowl\n', b"sku\n\xff\n"])
+def test_an_unreadable_download_fails(spark, tmp_path, content):
+    with pytest.raises(PySparkException):
+        download(spark, tmp_path, content).collect()
+
+
+def test_a_missing_download_fails(spark, tmp_path):
+    download(spark, tmp_path, b"sku\n")
+    with pytest.raises(FileNotFoundError, match="variants"):
+        read_downloads(spark, str(tmp_path / "in"))
+
+
+def test_many_appends_keep_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockloom.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    warehouse, folders = Warehouse(spark, tmp_path), []
+    warehouse.publish({"log": spark.range(1)})
+    for number in range(1, 11):
+        warehouse.publish(append={"log": spark.range(number, number + 1)})
+        folders.append(len(warehouse.folders("log")))
+    assert folders == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert tuples(warehouse.table("log")) == [(number,) for number in range(11)]
+
+
+def test_a_self_cleaning_operator_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockloom.runtime.shared_folder", lambda _: str(tmp_path))
+    doubled = self_cleaning(lambda rows: materialize(rows).union(materialize(rows)))(spark.range(3))
+    assert doubled.count() == 6 and len(list(tmp_path.rglob("_SUCCESS"))) == 1
 
 
 def test_later_patch_sets_win_and_short_rows_grow(spark):
