@@ -30,30 +30,27 @@ _MAYBE_NOT_TEXT = r"(?m)^([\[{]|(true|false|[-+.0-9eE]+)$)"
 
 def decode_json(rows: DataFrame, source: str, shape: Shape, name: str) -> DataFrame:
     """Add ``well_formed`` and the column ``name``: the decoded ``source``, null unless well-formed."""
-    # The text is embedded before a key that it cannot know. Only if it is one whole value does the
-    # parser arrive at that key next.
-    seal = f"string(xxhash64({source}))"
-    envelope = f"""concat('{{"members": {{"value": ', {source}, ', "', {seal}, '": null}}}}')"""
-
-    def parsed(text_type: str) -> str:
-        layout = f"members map<string, {_spark_type(shape, text_type)}>, corrupt string"
-        return f"array(from_json({envelope}, '{layout}', {_OPTIONS}))"
-
-    value = "document.members['value']"
-    checks = ["document.corrupt IS NULL", f"map_keys(document.members) = array('value', {seal})"]
+    value, checks = "document.members['value']", [_is_whole(source)]
     if isinstance(shape, dict):
         checks.append(f"{value} IS NOT NULL")
     # Variants remember their JSON type but are slow, so only documents in doubt are parsed again.
     checks.append(
         f"({_texts(value, shape)} NOT RLIKE r'{_MAYBE_NOT_TEXT}'"
-        f" OR forall({parsed(ANY)}, document -> document.corrupt IS NULL AND {_are_texts(value, shape)}))"
+        f" OR forall({_parsed(source, shape, ANY)},"
+        f" document -> document.corrupt IS NULL AND {_are_texts(value, shape)}))"
     )
     # Behind a generator the parse happens once; as a plain column, each later filter would repeat it.
     verdict = f"struct(coalesce({' AND '.join(checks)}, false), {value})"
-    decoded = rows.selectExpr("*", f"inline(transform({parsed(TEXT)}, document -> {verdict})) AS (well_formed, {name})")
+    verdicts = f"transform({_parsed(source, shape, TEXT)}, document -> {verdict})"
+    decoded = rows.selectExpr("*", f"inline({verdicts}) AS (well_formed, {name})")
     return decoded.withColumn(name, F.expr(f"if(well_formed, {name}, NULL)"))
 
 
+def is_json(source: str) -> str:
+    """SQL for whether a text is exactly one JSON value, of any type. A null is none."""
+    return f"coalesce(forall({_parsed(source, TEXT, TEXT)}, document -> {_is_whole(source)}), false)"
+
+
 def string_at(variant: str, path: str = "$") -> Column:
     """The JSON string at ``path`` of a variant column; null for any other kind of value."""
     member = f"try_variant_get({variant}, '{path}')"
@@ -74,6 +71,18 @@ def texts_at(variant: str) -> Column:
     return F.expr(f"coalesce(try_variant_get({variant}, '$', 'array<string>'), array())")
 
 
+def _parsed(source: str, shape: Shape, text_type: str) -> str:
+    """A list of one ``document``, in which the text is embedded before a key that it cannot know."""
+    envelope = f"""concat('{{"members": {{"value": ', {source}, ', "', xxhash64({source}), '": null}}}}')"""
+    layout = f"members map<string, {_spark_type(shape, text_type)}>, corrupt string"
+    return f"array(from_json({envelope}, '{layout}', {_OPTIONS}))"
+
+
+def _is_whole(source: str) -> str:
+    """Only after one whole value does the parser arrive at the unknown key next."""
+    return f"document.corrupt IS NULL AND map_keys(document.members) = array('value', string(xxhash64({source})))"
+
+
 def _spark_type(shape: Shape, text_type: str) -> str:
     if isinstance(shape, dict):
         members = (f"`{key}`: {_spark_type(member, text_type)}" for key, member in shape.items())

@@ -21,9 +21,12 @@ FULFILMENT_TABLES = ("addresses", "payments", "shipments")
 def load_fulfilment(warehouse: Warehouse, incoming: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     """Fill in defaults, check the three tables against each other and the stored orders, and publish them.
 
-    Returns ``(table_name, row_id, finding)`` for each rule that kept a row out.
+    A null is a field that the record left out. Returns ``(table_name, row_id, finding)`` for each rule that
+    kept a row out.
     """
-    complete = {name: with_defaults(incoming[name], STORED_TABLES[name], as_of) for name in FULFILMENT_TABLES}
+    complete = {
+        name: with_defaults(incoming[name], STORED_TABLES[name], as_of, fill_nulls=True) for name in FULFILMENT_TABLES
+    }
     with scratch_scope(warehouse.spark):
         checked = integrity.validate(complete, trusted={"shop_orders": warehouse.table("shop_orders")})
         warehouse.publish(checked.sound | {quarantine_of(name): rows for name, rows in checked.quarantined.items()})

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.functions.json_shapes import is_json
 from stockloom.operators.catalog import OWNER, owners
 from stockloom.operators.joins import lookup, union_all
 from stockloom.runtime import concurrently, materialize
@@ -62,6 +63,8 @@ def column_rules(table: Table, columns: Sequence[str] | None = None) -> dict[str
             rules[f"{field.name}_unknown"] = f"{field.name} NOT IN ({', '.join(map(repr, field.allowed))})"
         if field.pattern:
             rules[f"{field.name}_malformed"] = rf"{field.name} NOT RLIKE r'\A(?:{field.pattern})\z'"
+        if field.is_json:
+            rules[f"{field.name}_not_json"] = f"{field.name} IS NOT NULL AND NOT {is_json(field.name)}"
     for value in table.derived:
         fitted = f"try_cast({value.formula} AS {value.type})"
         rules[f"{value.name}_overflows"] = f"{fitted} IS NULL AND {value.formula} IS NOT NULL"
@@ -69,7 +72,7 @@ def column_rules(table: Table, columns: Sequence[str] | None = None) -> dict[str
 
 
 def check_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """``(id, rule)`` for each not-null, length, range, enum, pattern or overflow rule that a row breaks."""
+    """``(id, rule)`` for each not-null, length, range, enum, pattern, JSON or overflow rule that a row breaks."""
     broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in column_rules(table).items())
     return rows.selectExpr("id", f"explode(array({broken})) AS rule").where("rule IS NOT NULL")
 

@@ -59,9 +59,16 @@ WHERE status IN ('canceled', 'pending_payment') AND created_at < TIMESTAMPTZ '20
 GROUP BY ALL
 """
 
+
+def json_or_null(column: str) -> str:
+    """DuckDB's own check, less the trailing commas and non-numbers that it lets pass."""
+    outside_strings = rf"""regexp_replace({column}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    return rf"coalesce(json_valid({column}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[]}}]|nan|inf'), true)"
+
+
 _SOUND_ROWS = {
-    "products": """length(sku) <= 100 AND length(name) <= 255 AND length(coalesce(category, '')) <= 100
-        AND least(price, original_price, stock_count, reserved_count) >= 0
+    "products": f"""length(sku) <= 100 AND length(name) <= 255 AND length(coalesce(category, '')) <= 100
+        AND least(price, original_price, stock_count, reserved_count) >= 0 AND {json_or_null("specs")}
         AND id IN (SELECT min(id) FROM products GROUP BY sku) AND id IN (SELECT min(id) FROM products GROUP BY uuid)""",
     "product_variants": """length(sku) <= 100 AND length(name) <= 255 AND least(price, stock_count, reserved_count) >= 0
         AND id IN (SELECT min(id) FROM product_variants GROUP BY sku) AND product_id IN (FROM sound_products)""",
@@ -71,12 +78,13 @@ _SOUND_ROWS = {
     "shop_orders": r"""regexp_full_match(email, '[^@]+@[^@]+\.[^@]+')
         AND status IN ('pending_payment', 'paid', 'processing', 'shipped', 'delivered', 'canceled', 'refunded')
         AND abs(subtotal - discount_total + shipping_total + tax_total) < 10000000000""",
-    "order_items": """quantity > 0 AND abs(unit_price::DECIMAL(20,2) * quantity) < 100000000
+    "order_items": f"""quantity > 0 AND abs(unit_price::DECIMAL(20,2) * quantity) < 100000000
         AND order_id IN (FROM sound_shop_orders) AND product_id IN (FROM sound_products)
-        AND (variant_id IS NULL OR variant_id IN (FROM sound_product_variants))""",
+        AND (variant_id IS NULL OR variant_id IN (FROM sound_product_variants)) AND {json_or_null("metadata")}""",
     "shop_users": """coalesce(auth_provider, 'clerk') = 'clerk'
         AND (email IS NULL OR id IN (SELECT min(id) FROM shop_users GROUP BY email))""",
-    "user_sessions": "id IN (SELECT min(id) FROM user_sessions GROUP BY user_id, session_type)",
+    "user_sessions": f"""length(session_type) <= 50 AND {json_or_null("state")}
+        AND id IN (SELECT min(id) FROM user_sessions GROUP BY user_id, session_type)""",
 }
 
 VALIDATED_SNAPSHOT_LOAD = (

@@ -49,6 +49,7 @@ class Field:
     minimum: int | None = None
     allowed: tuple[str, ...] = ()
     pattern: str | None = None
+    is_json: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,9 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def max_length(self, column: str) -> int | None:
+        return self.fields[self.columns.index(column)].max_length
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
@@ -115,7 +119,7 @@ PRODUCTS = Table(
         Field("original_price", PRICE, minimum=0),
         Field("category", "string", max_length=100),
         _STOCK,
-        Field("specs", "string", default="'[]'"),
+        Field("specs", "string", default="'[]'", is_json=True),
         *_audit_times(required=True),
         Field("ready_for_sale", "boolean", required=True, default="false"),
         Field("full_desc", "string"),
@@ -202,7 +206,7 @@ ORDER_ITEMS = Table(
         Field("image_url", "string"),
         Field("unit_price", PRICE, required=True),
         Field("quantity", "int", required=True, minimum=1),
-        Field("metadata", "string"),
+        Field("metadata", "string", is_json=True),
     ),
     foreign_keys=(
         ForeignKey("order_id", "shop_orders", cascade=True),
@@ -241,7 +245,7 @@ PAYMENTS = Table(
         Field("amount_authorized", AMOUNT),
         Field("amount_captured", AMOUNT),
         Field("captured_at", "timestamp"),
-        Field("raw_response", "string"),
+        Field("raw_response", "string", is_json=True),
         *_audit_times(required=False),
     ),
     foreign_keys=(ForeignKey("order_id", "shop_orders", cascade=True),),
@@ -261,11 +265,11 @@ SHIPMENTS = Table(
         Field("shipping_cost", AMOUNT, required=True),
         Field("insurance_cost", AMOUNT, default="0"),
         Field("weight_kg", "decimal(8,3)", default="0"),
-        Field("dimensions_cm", "string"),
+        Field("dimensions_cm", "string", is_json=True),
         Field("eta", "timestamp"),
         Field("shipped_at", "timestamp"),
         Field("delivered_at", "timestamp"),
-        Field("carrier_payload", "string"),
+        Field("carrier_payload", "string", is_json=True),
         *_audit_times(required=False),
     ),
     unique=(("tracking_number",),),
@@ -292,8 +296,8 @@ USER_SESSIONS = Table(
         _ID,
         Field("chat_id", "bigint", required=True),
         Field("user_id", "bigint", required=True),
-        Field("session_type", "string", required=True, default=f"'{DRAFT_SESSION}'"),
-        Field("state", "string", required=True, default="'{}'"),
+        Field("session_type", "string", required=True, default=f"'{DRAFT_SESSION}'", max_length=50),
+        Field("state", "string", required=True, default="'{}'", is_json=True),
         *_audit_times(required=True),
         Field("expires_at", "timestamp", required=True, default=IN_A_DAY),
         Field("expected_reply_message_id", "bigint"),

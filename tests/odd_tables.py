@@ -9,7 +9,7 @@ import json
 import random
 from decimal import Decimal
 
-from stockloom.schema import ORDER_STATUSES
+from stockloom.schema import ORDER_STATUSES, PAYMENT_STATUSES, SHIPPING_STATUSES
 from tests.support import NOW, at
 
 INT_MAX = 2**31 - 1
@@ -52,10 +52,11 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     tables = _catalog(draw)
     skus = [row["sku"] for row in tables["products"]]
     variant_skus = [row["sku"] for row in tables["product_variants"]]
-    return tables | _orders(draw) | _accounts(draw) | _chat(draw) | {
+    tables |= _orders(draw) | _accounts(draw) | _chat(draw) | {
         "feed_rows": _feed(draw, skus, variant_skus),
         "media_files": _files(draw, skus[:8] + skus[-3:] + variant_skus[:6] + variant_skus[-3:]),
     }
+    return tables | _fulfilment(draw)
 
 
 def _catalog(draw: random.Random) -> dict[str, list[dict]]:
@@ -143,6 +144,41 @@ def _orders(draw: random.Random) -> dict[str, list[dict]]:
     return {"shop_orders": orders, "order_items": items}
 
 
+def _fulfilment(draw: random.Random) -> dict[str, list[dict]]:
+    pick = draw.choice
+    documents = [*BROKEN_BODIES, "[1,]", "NaN", "01", '"\t"', '"a,]"', '{"a": 1, "a": 2}', " ", *[None] * 80]
+    moments = [None, NOW, at(microseconds=-1), *(at(minutes=-50 * step) for step in range(1, 9))]
+    addresses = [
+        {"id": number, "kind": pick(["shipping", "billing", "shipping", "Billing", None]), "updated_at": updated_at}
+        for number, updated_at in enumerate([None, at(days=-90), at(days=-91), at(days=-300)] * 10)
+    ]
+    payments = [
+        {
+            "id": number,
+            "order_id": pick([None, 7, *(draw.randint(1, 125) for _ in range(4))]),
+            "status": pick([None, "Captured", *PAYMENT_STATUSES, *["captured"] * 6]),
+            "currency": pick([None, "USD", *["TWD"] * 6]),
+            "amount_captured": pick([None, *map(Decimal, ["120.50", "-120.50", "60", "9999999999.99"])]),
+            "raw_response": documents[number % len(documents)],
+        }
+        for number in range(300)
+    ]
+    shipments = [
+        {
+            "id": number,
+            "order_id": draw.randint(1, 125),
+            "address_id": pick([None, 99, *range(30)]),
+            "status": pick([None, "lost", *SHIPPING_STATUSES, *["delivered"] * 9]),
+            "carrier": pick([None, "", "Post", *["post"] * 6]),
+            "tracking_number": pick([None, "N/A", f"T{number}", f"T{number}"]),
+            "carrier_payload": pick(documents),
+            **{column: pick(moments) for column in ("eta", "shipped_at", "delivered_at")},
+        }
+        for number in range(400)
+    ]
+    return {"addresses": addresses, "payments": payments, "shipments": shipments}
+
+
 def _feed(draw: random.Random, skus: list[str], variant_skus: list[str]) -> list[dict]:
     pick = draw.choice
     listed = [
