@@ -42,7 +42,8 @@ STREAMS = {
 }
 
 CHAT_TASKS = {
-    "enter-products": chat.enter_products,
+    "enter-products": chat.continue_product_entry,
+    "replay-history": chat.enter_products,
     "resume-drafts": chat.resume_drafts,
     "record-activity": chat.record_activity,
     "record-prompts": chat.record_prompts,
@@ -90,14 +91,29 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Apply the sheet exports that the warehouse has not seen yet."""
     warehouse = _warehouse(spark, options)
-    feed = sheets.read_sheets(spark, options.feed) if options.csv else read_parquet(spark, options.feed, "feed_rows")
     how = inventory.SyncOptions(tuple(options.sheets), options.roll_up_all_variants)
-    if not (runs := inventory.sync_inventory(warehouse, feed, how)):
+    apply = _sync_downloads if options.downloads else _sync_feed
+    if not (runs := apply(warehouse, options, how)):
         return None
-    just_applied = F.col("run_at").isin(runs)
-    if options.write_sheets:
-        sheets.write_sheets(inventory.written_sheets(warehouse).where(just_applied), options.write_sheets, width=26)
-    return warehouse.table(inventory.RUNS).where(just_applied).orderBy("run_at", "sheet")
+    return warehouse.table(inventory.RUNS).where(F.col("run_at").isin(runs)).orderBy("run_at", "sheet")
+
+
+def _sync_downloads(warehouse: Warehouse, options: Namespace, how: inventory.SyncOptions) -> list[datetime]:
+    if not options.write_sheets:
+        raise SystemExit("--downloads needs --write-sheets")
+    ranges = {sheet: getattr(options, f"{sheet}_range") for sheet in SHEETS}
+    return inventory.sync_downloads(warehouse, options.feed, options.write_sheets, ranges, how)
+
+
+def _sync_feed(warehouse: Warehouse, options: Namespace, how: inventory.SyncOptions) -> list[datetime]:
+    if options.csv:
+        feed = sheets.read_sheets(warehouse.spark, options.feed, sheets.widest_sheet(warehouse.spark, options.feed))
+    else:
+        feed = read_parquet(warehouse.spark, options.feed, "feed_rows")
+    runs = inventory.sync_inventory(warehouse, feed, how)
+    if runs and options.write_sheets:
+        sheets.write_sheets(inventory.written_sheets(warehouse).where(F.col("run_at").isin(runs)), options.write_sheets)
+    return runs
 
 
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -115,7 +131,11 @@ def _signups(spark: SparkSession, options: Namespace) -> None:
 
 def _chat(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Process a log of the product-entry bot's updates."""
-    return CHAT_TASKS[options.task](_warehouse(spark, options), read_parquet(spark, options.updates, "chat_updates"))
+    warehouse = _warehouse(spark, options)
+    if options.task == "enter-products" and warehouse.has(chat.SESSIONS):
+        # A user's next draft takes the place of a completed one in the sessions table.
+        chat.publish_stored_drafts(warehouse, options.as_of)
+    return CHAT_TASKS[options.task](warehouse, read_parquet(spark, options.updates, "chat_updates"))
 
 
 def _maintain(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -184,10 +204,14 @@ def _parser() -> ArgumentParser:
 
     sync = command("sync", _sync)
     sync.add_argument("--feed", required=True, help="the sheet exports, as Parquet feed rows")
-    sync.add_argument("--csv", action="store_true", help="the feed is a folder of CSV exports instead")
+    layout = sync.add_mutually_exclusive_group()
+    layout.add_argument("--csv", action="store_true", help="the feed is a folder of CSV files with row numbers")
+    layout.add_argument("--downloads", action="store_true", help="the feed is a folder of plain CSV downloads")
+    for sheet, cells in inventory.CELL_RANGES.items():
+        sync.add_argument(f"--{sheet}-range", default=cells, help=f"the cells to read of a download (default {cells})")
     sync.add_argument("--sheets", nargs="+", choices=SHEETS, default=SHEETS)
     sync.add_argument("--roll-up-all-variants", action="store_true", help="count unlisted variants too")
-    sync.add_argument("--write-sheets", help="a new folder for the patched sheets, columns A to Z, as CSV")
+    sync.add_argument("--write-sheets", help="a new folder for the patched sheets, as CSV; downloads need it")
 
     upload = command("upload", _upload)
     upload.add_argument("--folder", required=True, help="the tree of picture folders")

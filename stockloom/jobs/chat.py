@@ -13,34 +13,80 @@ from pyspark.sql import functions as F
 from stockloom.operators import drafts, publishing, sessions
 from stockloom.operators.chat import draft_events
 from stockloom.operators.joins import lookup
-from stockloom.operators.merge import update_rows
+from stockloom.operators.merge import update_rows, upsert_rows
 from stockloom.operators.ordering import top_per_group
 from stockloom.operators.sessions import SESSION_KEY
 from stockloom.operators.workflow import FINAL_STATES
 from stockloom.runtime import concurrently, materialize
+from stockloom.schema import DRAFT_SESSION
 from stockloom.sources.warehouse import Warehouse
 
 SESSIONS = "user_sessions"
+CURSORS = "chat_cursors"
 FINISHED_DRAFTS = "finished_drafts"
+CONFIRMED_DRAFTS = "confirmed_drafts"
+OVERLONG_DETAILS = "overlong_product_details"
 
 _FINISHED = f"state IN {FINAL_STATES}"
+_UNSEEN = "last_event IS NULL OR array(unix_micros(sent_at), update_id) > last_event"
+_CONFIRMATION_ORDER = ("completed_at", "update_id")
+
+
+def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Run the bot over the next log of updates, going on from the stored sessions, paused ones included.
+
+    Confirmed drafts are published and logged, unfinished ones saved and the sessions of finished ones removed,
+    all in one step. Logs must follow each other in order of sending; where they are cut changes nothing, and
+    events that were applied before are skipped. Returns the confirmed drafts with their ``status``. Their
+    ``session_id`` is null unless they were in the sessions table before this job first ran.
+    """
+    (products,), stored = warehouse.require("products"), warehouse.table(SESSIONS)
+    cursors = warehouse.table(CURSORS, sessions.CURSOR_LAYOUT)
+    before, waiting = concurrently(
+        warehouse.spark,
+        lambda: materialize(sessions.standings(stored, cursors)),
+        lambda: materialize(sessions.open_drafts(stored)),
+    )
+    known = before.selectExpr("user_id", "last_event", "prompt_id AS earlier_prompt")
+    events = lookup(draft_events(updates), known, "user_id").where(_UNSEEN).drop("last_event")
+    origins = before.where("NOT began_afresh").selectExpr("user_id", "0 AS draft_no", "session_id")
+    replayed = drafts.replay(events, waiting, awaited_only=True)
+    entered = materialize(lookup(replayed, origins, ["user_id", "draft_no"]))
+    submitted = publishing.chat_submissions(entered, "session_id")
+    judged, moved = concurrently(
+        warehouse.spark,
+        lambda: materialize(publishing.judge(submitted, products, _CONFIRMATION_ORDER)),
+        lambda: materialize(sessions.moved_cursors(events, before, entered)),
+    )
+    saved, added = concurrently(
+        warehouse.spark,
+        lambda: _with_latest_drafts(stored, entered),
+        lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
+    )
+    # A reply that was not awaited renews no session, but the prompt that answered it is awaited next.
+    prompts = moved.selectExpr("user_id", f"'{DRAFT_SESSION}' session_type", "prompt_id expected_reply_message_id")
+    replaced = {SESSIONS: update_rows(saved, prompts, SESSION_KEY), CURSORS: upsert_rows(cursors, moved, "user_id")}
+    warehouse.publish(replaced, append=added | {CONFIRMED_DRAFTS: judged})
+    return judged
 
 
 def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Run the bot over a log of updates: publish confirmed drafts and save each user's unfinished one.
+    """Run the bot over a whole history of updates: publish confirmed drafts and save each user's unfinished one.
 
-    Returns the confirmed drafts with their ``status``.
+    Stored drafts are not looked at; for the logs that follow, use ``continue_product_entry``. Overlong specs and
+    alt texts do not hold a product back here, but are listed. Returns the confirmed drafts with their ``status``.
     """
     (products,) = warehouse.require("products")
     entered = materialize(drafts.replay(draft_events(updates), awaited_only=True))
     submitted = publishing.chat_submissions(entered)
-    judged = materialize(publishing.judge(submitted, products, ["completed_at", "update_id"]))
+    judged = materialize(publishing.judge(submitted, products, _CONFIRMATION_ORDER, strict=False))
     saved, added = concurrently(
         warehouse.spark,
         lambda: _with_latest_drafts(warehouse.table(SESSIONS), entered),
         lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
     )
-    warehouse.publish(replace={SESSIONS: saved}, append=added)
+    overlong = publishing.overlong_details(judged.where("status = 'published'"))
+    warehouse.publish(replace={SESSIONS: saved}, append=added | {OVERLONG_DETAILS: overlong})
     return judged
 
 
@@ -56,12 +102,13 @@ def publish_stored_drafts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 def resume_drafts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Continue the stored drafts with the events that they have not seen, and return those that moved on.
 
-    Drafts that finish leave the sessions table and are kept in ``finished_drafts``.
+    Drafts that finish leave the sessions table and are logged in ``finished_drafts``. The confirmed ones
+    are published in the same step.
     """
     stored = warehouse.table(SESSIONS)
     waiting = materialize(sessions.resumable_drafts(stored))
     events = lookup(draft_events(updates), waiting.select("user_id", "last_event"), "user_id", "inner")
-    unseen = events.where("last_event IS NULL OR array(unix_micros(sent_at), update_id) > last_event")
+    unseen = events.where(_UNSEEN)
     continued = drafts.replay(unseen.drop("last_event"), waiting).where("draft_no = 0")
     origins = waiting.selectExpr("user_id", "session_id", "state AS stored_state", "prompt_id AS stored_prompt")
     continued = continued.join(origins, "user_id").withColumn("prompt_id", F.coalesce("prompt_id", "stored_prompt"))
@@ -70,7 +117,9 @@ def resume_drafts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     finished = continued.where(_FINISHED)
     remaining = sessions.delete_sessions(stored, sessions.draft_writes(finished))
     saved = sessions.update_sessions(remaining, sessions.draft_writes(continued))
-    warehouse.publish(replace={SESSIONS: saved}, append={FINISHED_DRAFTS: finished})
+    judged = publishing.judge(publishing.chat_submissions(finished), warehouse.table("products"), _CONFIRMATION_ORDER)
+    added = _catalog_rows(warehouse, materialize(judged), F.col("completed_at"))
+    warehouse.publish(replace={SESSIONS: saved}, append=added | {FINISHED_DRAFTS: finished})
     return continued
 
 

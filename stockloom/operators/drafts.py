@@ -35,7 +35,8 @@ def replay(events: DataFrame, earlier: DataFrame | None = None, awaited_only: bo
     """One row per draft that the events touch, with the ``DRAFT_COLUMNS`` and how to go on from there.
 
     ``earlier`` holds at most one draft per user for the events to continue. With ``awaited_only``,
-    a reply counts only if it answers the latest prompt sent to its user.
+    a reply counts only if it answers the latest prompt sent to its user. Events may name the one that was sent
+    before them all in a column ``earlier_prompt``.
     """
     drafts = _assemble(label_events(events, earlier, awaited_only))
     return drafts.drop("restarted") if earlier is None else _continued(drafts, earlier)
@@ -53,9 +54,10 @@ def label_events(events: DataFrame, earlier: DataFrame | None = None, awaited_on
     users = ordered_groups(rows, ["user_id"], SEND_ORDER, hot_groups(events, ["user_id"]))
     if awaited_only:
         users = users.previous("prompt_id", "awaited")
-        users = users.transform(lambda rows: rows.where("event != 'next' OR reply_to_message_id = awaited"))
+        awaited = "coalesce(awaited, earlier_prompt)" if "earlier_prompt" in events.columns else "awaited"
+        users = users.transform(lambda rows: rows.where(f"event != 'next' OR reply_to_message_id = {awaited}"))
     # Spark cannot prune columns through the fold, so those that have served their purpose go here.
-    spent = ("awaited", "reply_to_message_id", "previous_at")
+    spent = ("awaited", "earlier_prompt", "reply_to_message_id", "previous_at")
     users = users.previous("sent_at", "previous_at")
     users = users.transform(lambda rows: rows.withColumn("signal", _signal()).drop(*spent))
 

@@ -7,40 +7,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.json_shapes import ANY, INTEGER, TEXT, decode_json, number_at
+from stockloom.functions.json_shapes import INTEGER, decode_json, number_at
 from stockloom.operators.integrity import column_rules
 from stockloom.operators.joins import lookup
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, assign_ids, assign_public_ids, highest_id
 from stockloom.operators.media import ImageRows, new_image_rows
 from stockloom.operators.merge import with_defaults
 from stockloom.operators.ordering import ordered_groups
-from stockloom.operators.sessions import with_state_fields
+from stockloom.operators.sessions import draft_shape, with_state_fields
 from stockloom.runtime import concurrently, materialize
-from stockloom.schema import PRICE, PRODUCT, PRODUCT_SPECS, PRODUCTS
+from stockloom.schema import IMAGE_ENTITIES, PRICE, PRODUCT, PRODUCT_SPECS, PRODUCTS
 
 # A photo sent in the chat is known only by its file id, behind this prefix.
 CHAT_FILE_PREFIX = "telegram_file://"
 
-DRAFT_SHAPE = {
-    "product": {
-        "sku": TEXT,
-        "name": TEXT,
-        "category": TEXT,
-        "description": TEXT,
-        "price": ANY,
-        "stock": INTEGER,
-    },
-    "specs": [TEXT],
-    "image_file_ids": [TEXT],
-}
-
 _ENTERED_COLUMNS = ("sku", "name", "category", "price", "stock_count")
 
+# A spec line is split at its first colon, or used whole as name and value. Of equal names the first stays.
+_SPEC_NAME = "substring_index(line, ':', 1)"
+_SPEC_VALUE = "substring(line, instr(line, ':') + 1)"
+_ALT_TEXT = "concat(name, ' image ', {number})"
+
+_DETAIL_RULES = {
+    "spec_name_too_long": f"exists(spec_lines, line -> length({_SPEC_NAME}) > {PRODUCT_SPECS.max_length('spec_name')})",
+    "spec_value_too_long": f"""size(filter(spec_lines, (line, index) ->
+        length({_SPEC_VALUE}) > {PRODUCT_SPECS.max_length("spec_value")}
+        AND array_position(transform(spec_lines, line -> {_SPEC_NAME}), {_SPEC_NAME}) = index + 1)) > 0""",
+    "alt_text_too_long": f"""size(file_ids) > 0
+        AND length({_ALT_TEXT.format(number="size(file_ids)")}) > {IMAGE_ENTITIES.max_length("alt_text")}""",
+}
+
 
 def stored_submissions(sessions: DataFrame) -> DataFrame:
     """The completed drafts in the sessions table. One with a mistyped member comes out empty, hence invalid."""
     completed = with_state_fields(sessions).where("fsm_state = 'completed'").select("id", "state")
-    decoded = decode_json(completed, "state", DRAFT_SHAPE, "draft")
+    decoded = decode_json(completed, "state", draft_shape(stock=INTEGER), "draft")
     return decoded.withColumn("price", number_at("draft.product.price", PRICE)).selectExpr(
         "id AS session_id",
         *(f"coalesce(draft.product.{text}, '') AS {text}" for text in ("sku", "name", "category")),
@@ -52,24 +53,32 @@ def stored_submissions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def chat_submissions(drafts: DataFrame) -> DataFrame:
-    """The completed ones of replayed drafts, known by the update that confirmed them."""
+def chat_submissions(drafts: DataFrame, *kept_columns: str) -> DataFrame:
+    """The completed ones of replayed drafts, known by the update that confirmed them.
+
+    A field that a stored draft lacked and no event filled is empty or 0, as in ``stored_submissions``.
+    """
     return drafts.where("state = 'completed'").selectExpr(
         "last_update_id AS update_id",
+        *kept_columns,
         "user_id",
         "last_at AS completed_at",
-        "sku", "name", "category",
-        f"try_cast(price AS {PRICE}) AS price",
-        "try_cast(stock AS int) AS stock_count",
+        *(f"coalesce({text}, '') AS {text}" for text in ("sku", "name", "category")),
+        f"try_cast(coalesce(price, '0') AS {PRICE}) AS price",
+        "try_cast(coalesce(stock, '0') AS int) AS stock_count",
         "coalesce(description, '') AS full_desc",
-        "specs AS spec_lines",
-        "file_ids",
+        "transform(specs, text -> coalesce(text, '')) AS spec_lines",
+        "transform(file_ids, text -> coalesce(text, '')) AS file_ids",
     )
 
 
-def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``status``: invalid, sku_taken by a product or an earlier valid draft, or published."""
-    broken = " OR ".join(column_rules(PRODUCTS, _ENTERED_COLUMNS).values())
+def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str], strict: bool = True) -> DataFrame:
+    """Add a ``status``: invalid, sku_taken by a product or an earlier valid draft, or published.
+
+    Unless ``strict``, only the product's own rules count, and ``overlong_details`` tells what was let through.
+    """
+    rules = column_rules(PRODUCTS, _ENTERED_COLUMNS) | (_DETAIL_RULES if strict else {})
+    broken = " OR ".join(rules.values())
     checked = submissions.selectExpr(
         "*", f"NOT ('' IN (sku, name, category) OR {broken}) AS valid", f"struct({', '.join(order)}) AS turn"
     )
@@ -79,6 +88,12 @@ def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str]) ->
     return lookup(checked, free, "sku").selectExpr(*submissions.columns, f"{status} AS status")
 
 
+def overlong_details(submissions: DataFrame) -> DataFrame:
+    """``sku, rule`` for each length rule that a draft's spec rows or image links break."""
+    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in _DETAIL_RULES.items())
+    return submissions.selectExpr("sku", f"explode(array_compact(array({broken}))) AS rule")
+
+
 def catalog_rows(published: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The new rows of four tables for drafts with distinct SKUs and a ``published_at``.
 
@@ -100,10 +115,9 @@ def catalog_rows(published: DataFrame, stored: Mapping[str, DataFrame]) -> dict[
 
 
 def _spec_rows(drafts: DataFrame, last_id: int) -> DataFrame:
-    """Split each line at its first colon, or use it whole as name and value. Of equal names the first stays."""
     lines = drafts.selectExpr("id AS product_id", "published_at", "posexplode(spec_lines) AS (line_no, line)")
-    per_name = lines.groupBy("product_id", "published_at", F.expr("substring_index(line, ':', 1) AS spec_name"))
-    value = F.expr("min_by(substring(line, instr(line, ':') + 1), line_no) AS spec_value")
+    per_name = lines.groupBy("product_id", "published_at", F.expr(f"{_SPEC_NAME} AS spec_name"))
+    value = F.expr(f"min_by({_SPEC_VALUE}, line_no) AS spec_value")
     firsts = materialize(per_name.agg(F.min("line_no").alias("line_no"), value))
     placed = ordered_groups(firsts, ["product_id"], ["line_no"]).numbered("place").result()
     return assign_ids(placed.withColumn("sort_order", F.expr("place - 1")), ["product_id", "place"], last_id)
@@ -115,7 +129,7 @@ def _picture_entries(drafts: DataFrame) -> DataFrame:
         f"'{PRODUCT}' AS entity_type",
         "id AS entity_id",
         f"concat('{CHAT_FILE_PREFIX}', file_id) AS url",
-        "concat(name, ' image ', sort_order + 1) AS alt_text",
+        f"{_ALT_TEXT.format(number='sort_order + 1')} AS alt_text",
         "sort_order = 0 AS is_primary",
         "sort_order",
         "published_at",

@@ -8,28 +8,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.instants import period_number, shifted
-from stockloom.functions.json_shapes import ANY, decode_json, string_at, texts_at
+from stockloom.functions.json_shapes import ANY, TEXT, Shape, decode_json, string_at, texts_at
 from stockloom.operators.chat import SEND_ORDER, draft_events
-from stockloom.operators.joins import without
+from stockloom.operators.joins import lookup, without
 from stockloom.operators.keys import assign_ids, highest_id
 from stockloom.operators.merge import update_rows, with_defaults
-from stockloom.operators.workflow import ASKING_STATES, FINAL_STATES
+from stockloom.operators.workflow import ASKING_STATES, FINAL_STATES, PAUSED
 from stockloom.schema import DRAFT_SESSION, USER_SESSIONS
 
 SESSION_LIFETIME = timedelta(hours=24)
 SESSION_KEY = ("user_id", "session_type")
 
+# How far each user's events are applied. Unlike a session this outlives the draft, as the last prompt does.
+CURSOR_LAYOUT = "user_id bigint, last_event array<bigint>, prompt_id bigint, began_afresh boolean"
+
 EMPTY_DRAFT = '{"product":{},"specs":[],"image_file_ids":[],"fsm_state":"init"}'
 
 _STATE_SHAPE = dict.fromkeys(("product", "specs", "image_file_ids", "fsm_state", "last_event"), ANY)
+_DRAFT_TEXTS = ("sku", "name", "category", "description")
 _IS_DRAFT = f"session_type = '{DRAFT_SESSION}'"
 
 
+def draft_shape(stock: Shape) -> dict[str, Shape]:
+    """The JSON types that the fields of a stored draft must have."""
+    product = dict.fromkeys(_DRAFT_TEXTS, TEXT) | {"price": ANY, "stock": stock}
+    return {"product": product, "specs": [TEXT], "image_file_ids": [TEXT]}
+
+
 def with_state_fields(sessions: DataFrame) -> DataFrame:
     """Add what each ``state`` says about a draft. A member of the wrong JSON type counts as missing."""
     fields = {
         "fsm_state": string_at("saved.fsm_state"),
-        **{text: string_at("saved.product", f"$.{text}") for text in ("sku", "name", "category", "description")},
+        **{text: string_at("saved.product", f"$.{text}") for text in _DRAFT_TEXTS},
         "price": F.expr("try_variant_get(saved.product, '$.price', 'string')"),
         "stock": F.expr("try_variant_get(saved.product, '$.stock', 'string')"),
         "specs": texts_at("saved.specs"),
@@ -41,8 +51,10 @@ def with_state_fields(sessions: DataFrame) -> DataFrame:
 
 def draft_state() -> Column:
     """A draft row as the JSON state of a session. It notes its last event, so that none is applied twice."""
-    # JSON numbers have neither a plus sign nor leading zeros.
-    as_number = r"try_parse_json(regexp_replace({}, r'^\+?(-?)0*(?=[0-9])', '$1'))"
+    # JSON numbers have neither a plus sign nor leading zeros. Digits that can change no verdict are cut,
+    # so that the number is read back exactly.
+    plain = r"regexp_replace({0}, r'^\+?(-?)0*(?=[0-9])|(?<=\.[0-9]{{6}})[0-9]+\z', '$1')"
+    as_number = f"try_parse_json(if(abs(try_cast({{0}} AS double)) >= 1e30, '1e30', {plain}))"
     price, stock = as_number.format("price"), as_number.format("stock")
     return F.expr(
         f"""to_json(struct(
@@ -69,11 +81,77 @@ def resumable_drafts(sessions: DataFrame) -> DataFrame:
         "fsm_state AS state",
         "string(NULL) AS paused_from",
         "expected_reply_message_id AS prompt_id",
-        *(f"nullif({text}, '') AS {text}" for text in ("sku", "name", "category", "description")),
+        *(f"nullif({text}, '') AS {text}" for text in _DRAFT_TEXTS),
         "price", "stock", "specs", "file_ids", "last_event",
     )
 
 
+def open_drafts(sessions: DataFrame) -> DataFrame:
+    """Like ``resumable_drafts``, but with the paused drafts and without those that have a mistyped field.
+
+    A paused draft that does not say where it was resumes at its first empty text, or else at the price.
+    """
+    shape = draft_shape(stock=ANY) | dict.fromkeys(("fsm_state", "paused_from"), ANY)
+    decoded = decode_json(sessions.where(_IS_DRAFT), "state", shape, "saved")
+    steps = {"state": string_at("saved.fsm_state"), "step": string_at("saved.paused_from")}
+    fields = decoded.withColumns(steps | {"last_at": shifted("expires_at", -SESSION_LIFETIME)})
+    is_number = "coalesce(schema_of_variant({}), 'VOID') RLIKE '^(VOID|BIGINT|DECIMAL|DOUBLE)'"
+    # An integer beyond 64 bits is read as another kind of number. It is too large, but not mistyped.
+    is_whole = f"schema_of_variant(stock) IN ('VOID', 'BIGINT') OR abs(try_cast(stock AS double)) >= {2**63}"
+    sound = f"{is_number.format('price')} AND {is_number.format('stock')} AND (stock IS NULL OR {is_whole})"
+    unanswered = " ".join(f"WHEN coalesce({text}, '') = '' THEN '{text}'" for text in ("sku", "name", "category"))
+    resumes_at = f"CASE WHEN step IN {ASKING_STATES} THEN step {unanswered} ELSE 'price' END"
+    unfinished = fields.select("*", "saved.product.*").where(f"state IN {(*ASKING_STATES, PAUSED)} AND {sound}")
+    return unfinished.selectExpr(
+        "user_id",
+        "0 AS draft_no",
+        "created_at AS first_at",
+        "last_at",
+        "state",
+        f"if(state = '{PAUSED}', {resumes_at}, NULL) AS paused_from",
+        *_DRAFT_TEXTS,
+        *(f"try_cast({number} AS string) AS {number}" for number in ("price", "stock")),
+        "coalesce(saved.specs, array()) AS specs",
+        "coalesce(saved.image_file_ids, array()) AS file_ids",
+    )
+
+
+def standings(sessions: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The cursor of every user who has one or a draft session, with the ``session_id`` of that session.
+
+    A session that another job saved notes its last event too, and the prompt in it is always current.
+    """
+    saved = with_state_fields(sessions.where(_IS_DRAFT)).selectExpr(
+        "user_id", "id AS session_id", "last_event AS saved_event", "expected_reply_message_id"
+    )
+    return saved.join(cursors, "user_id", "full").selectExpr(
+        "user_id",
+        "greatest(last_event, saved_event) AS last_event",
+        "coalesce(expected_reply_message_id, prompt_id) AS prompt_id",
+        "coalesce(began_afresh, false) AS began_afresh",
+        "session_id",
+    )
+
+
+def moved_cursors(events: DataFrame, before: DataFrame, drafts: DataFrame) -> DataFrame:
+    """The cursors of the users of ``events``, given their ``standings`` and the drafts that the events touched."""
+    turn = "array(unix_micros(sent_at), update_id)"
+    marks = events.selectExpr("user_id", f"{turn} AS turn", "prompt_id").unionByName(
+        drafts.select("user_id", "draft_no"), allowMissingColumns=True
+    )
+    seen = marks.groupBy("user_id").agg(
+        F.expr("max(turn) AS turn"),
+        F.expr("max_by(prompt_id, turn) FILTER (WHERE prompt_id IS NOT NULL) AS prompt"),
+        F.expr("count_if(draft_no > 0) > 0 AS began"),
+    )
+    return seen.join(before, "user_id", "left").selectExpr(
+        "user_id",
+        "turn AS last_event",
+        "coalesce(prompt, prompt_id) AS prompt_id",
+        "began OR coalesce(began_afresh, false) AS began_afresh",
+    )
+
+
 def daily_activity(events: DataFrame) -> DataFrame:
     """Each user's distinct events summed up per 24 hours. No session can end within such a period."""
     periods = events.groupBy("user_id", period_number("sent_at", SESSION_LIFETIME).alias("period"))
@@ -170,15 +248,12 @@ def latest_prompts(updates: DataFrame) -> DataFrame:
 
 
 def awaited_replies(updates: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The replies to the prompt that a live draft session awaits. Works on a stream of updates.
-
-    The message id is part of the join key, so a busy user's replies spread over all tasks.
-    """
+    """The replies to the prompt that a live draft session awaits."""
     awaited = sessions.where(_IS_DRAFT).selectExpr(
         "id AS session_id", "user_id", "expected_reply_message_id AS reply_to_message_id", "expires_at"
     )
     replies = updates.where("kind = 'message' AND reply_to_user_id = bot_id")
-    matched = replies.join(awaited, ["user_id", "reply_to_message_id"]).where("expires_at > sent_at")
+    matched = lookup(replies, awaited, ["user_id", "reply_to_message_id"], "inner").where("expires_at > sent_at")
     return matched.select("update_id", "session_id", "user_id", "sent_at", "text")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from stockloom.jobs.chat import SESSIONS
 from stockloom.operators import drafts, sessions
 from stockloom.operators.catalog import linked_images, nested
 from stockloom.operators.chat import draft_events, route_updates
+from stockloom.operators.joins import matching
 from stockloom.operators.sessions import SESSION_KEY
 from stockloom.plans.clock import SNAPSHOT_TIME
+from stockloom.runtime import scratch_scope
 from stockloom.schema import PRODUCT
 from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
 
+LOG_CUTS = (timedelta(minutes=30), timedelta(hours=1))
+
+_CONFIRMATION = (
+    "user_id", "completed_at", "status", "sku", "name", "category",
+    "if(status = 'invalid', NULL, price) AS price",
+    "if(status = 'invalid', NULL, stock_count) AS stock_count",
+    "size(spec_lines) AS spec_count",
+    "size(file_ids) AS image_count",
+)
+
 
 def chat_update_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the bot routes each update, and which workflow event the update carries."""
@@ -37,13 +50,26 @@ def draft_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_product_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bot's whole job over the chat log, and say what became of each confirmed draft."""
-    return jobs.enter_products(Warehouse.trial(spark, data_dir), _updates(spark, data_dir)).selectExpr(
-        "update_id", "user_id", "completed_at", "status", "sku", "name", "category",
-        "if(status = 'invalid', NULL, price) AS price",
-        "if(status = 'invalid', NULL, stock_count) AS stock_count",
-        "size(spec_lines) AS spec_count",
-        "size(file_ids) AS image_count",
-    )
+    judged = jobs.enter_products(Warehouse.trial(spark, data_dir), _updates(spark, data_dir))
+    return judged.selectExpr("update_id", *_CONFIRMATION)
+
+
+def incremental_product_entry(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, cuts: Sequence[timedelta] = LOG_CUTS
+) -> DataFrame:
+    """Publish the drafts left complete at ``as_of``, then go on with the chat log in several runs.
+
+    The log is cut at the given times after ``as_of``. Says what became of each draft that an event confirmed,
+    and which stored session it continued.
+    """
+    warehouse, rest = Warehouse.trial(spark, data_dir), _updates(spark, data_dir)
+    with scratch_scope(spark):
+        jobs.publish_stored_drafts(warehouse, as_of)
+        for is_earlier in (F.col("sent_at") < as_of + cut for cut in sorted(cuts)):
+            jobs.continue_product_entry(warehouse, rest.where(is_earlier))
+            rest = rest.where(~is_earlier)
+        jobs.continue_product_entry(warehouse, rest)
+    return warehouse.table(jobs.CONFIRMED_DRAFTS).selectExpr("update_id", "session_id", *_CONFIRMATION)
 
 
 def publish_drafts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -51,15 +77,15 @@ def publish_drafts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     warehouse = Warehouse.trial(spark, data_dir)
     judged = jobs.publish_stored_drafts(warehouse, as_of)
     products, specs, links, images = warehouse.tables("products", "product_specs", "image_entities", "images")
-    pictures = linked_images(links.where(F.col("entity_type") == PRODUCT), images)
+    entered = ("sku", "name", "category", "price", "stock_count", "full_desc")
+    accepted = judged.where("status = 'published'").select("session_id", "status", "sku")
+    new = accepted.join(products.selectExpr("id AS product_id", *entered), "sku")
+    links = matching(links.where(F.col("entity_type") == PRODUCT), new.selectExpr("product_id AS entity_id"))
+    specs, pictures = matching(specs, new.select("product_id")), linked_images(links, images)
     spec_lists = nested(specs, "product_id", "sort_order", "spec_name AS name, spec_value AS value")
     image_lists = nested(pictures, "entity_id", "sort_order", "url, alt_text, is_primary")
-    entered = ("sku", "name", "category", "price", "stock_count", "full_desc")
     published = (
-        judged.where("status = 'published'")
-        .select("session_id", "status", "sku")
-        .join(products.selectExpr("id AS product_id", *entered), "sku")
-        .join(spec_lists.toDF("product_id", "specs"), "product_id", "left")
+        new.join(spec_lists.toDF("product_id", "specs"), "product_id", "left")
         .join(image_lists.toDF("product_id", "images"), "product_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("specs", "images")})
         .select("session_id", "status", "product_id", *entered, "specs", "images")

@@ -26,6 +26,10 @@ def status_of(product: dict, taken: set) -> str:
     texts_fit = all(0 < len(product[text]) <= limit for text, limit in (("sku", 100), ("name", 255), ("category", 100)))
     if not texts_fit or product["price"] is None or not 0 <= product["stock_count"] < 2**31:
         return "invalid"
+    if any(len(spec["name"]) > 100 or len(spec["value"]) > 255 for spec in product.get("spec_rows", ())):
+        return "invalid"
+    if any(len(image["alt_text"]) > 255 for image in product.get("images", ())):
+        return "invalid"
     status = "sku_taken" if product["sku"] in taken else "published"
     taken.add(product["sku"])
     return status
@@ -111,7 +115,7 @@ def test_publishing_stored_drafts(spark, data_dir):
     for session in sorted(stored(data_dir, "user_sessions"), key=itemgetter("id")):
         if saved_draft(session).get("fsm_state") == "completed":
             product = submission(saved_draft(session))
-            status = status_of(product, taken) if product else "invalid"
+            status = status_of(product | {"spec_rows": product["specs"]}, taken) if product else "invalid"
             expected.append(
                 {"session_id": session["id"], "status": status} | (product if status == "published" else {})
             )
@@ -219,6 +223,7 @@ def test_a_draft_is_saved_resumed_and_never_advanced_twice(spark, tmp_path):
     jobs.resume_drafts(warehouse, dialogue(spark, ["[done]", "[skip]", "[confirm]"], start=101))
     assert warehouse.table("user_sessions").isEmpty()
     assert tuples(warehouse.table(jobs.FINISHED_DRAFTS), "state", "sku", "stock") == [("completed", "a-2", "4")]
+    assert tuples(warehouse.table("products"), "sku", "stock_count") == [("a-1", 3), ("a-2", 4)]
 
 
 def test_a_second_publication_and_a_second_cleanup_change_nothing(spark, odd_data):

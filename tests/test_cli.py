@@ -20,11 +20,12 @@ def test_an_unknown_query_is_refused():
 
 
 def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, capsys):
-    row = (NOW, "products", 2, ["bed", "Big Bed", "Y", "", "", "", "4"])
+    row = (NOW, "products", 2, ["bed", "Big Bed", "Y", "", "", "", "4", *[""] * 22, "note"])
     write_sheets(table(spark, "feed_rows", [row]), f"{tmp_path}/sheets")
     shop = ["--warehouse", f"{tmp_path}/shop"]
     main(["sync", *shop, "--feed", f"{tmp_path}/sheets", "--csv", "--write-sheets", f"{tmp_path}/patched"])
-    assert tuples(as_columns(read_sheets(spark, f"{tmp_path}/patched")), "a", "g", "h") == [("bed", "0", "4")]
+    patched = as_columns(read_sheets(spark, f"{tmp_path}/patched", width=30), width=30)
+    assert tuples(patched, "a", "g", "h", "ad") == [("bed", "0", "4", "note")]
 
     (tmp_path / "photos" / "bed").mkdir(parents=True)
     (tmp_path / "photos" / "bed" / "1.jpg").write_bytes(b"picture")
@@ -34,3 +35,15 @@ def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, caps
     document = json.loads(spark.read.text(capsys.readouterr().out.splitlines()[-1]).first()[0])["data"]
     assert (document["slug"], document["stock_count"]) == ("Big-Bed", 4)
     assert (tmp_path / "cdn" / document["images"][0]["url"].removeprefix("/pictures/")).read_bytes() == b"picture"
+
+
+def test_downloads_come_back_patched_in_place_and_apply_once(spark, tmp_path):
+    files = {"products": "SKU,Name\n\nbed,Bed,Y,,,,4,,,,,9,kept\n\nmat,Mat,Y,,,,2\n", "variants": "Parent\n"}
+    for sheet, content in files.items():
+        (folder := tmp_path / "in" / "run_at=0" / f"sheet={sheet}").mkdir(parents=True)
+        (folder / "download.csv").write_text(content)
+    sync = ["sync", "--warehouse", f"{tmp_path}/shop", "--feed", f"{tmp_path}/in", "--downloads"]
+    for attempt in ("first", "second"):
+        main([*sync, "--products-range", "A2:L4", "--write-sheets", f"{tmp_path}/{attempt}"])
+        (patched,) = tmp_path.glob(f"{attempt}/run_at=0/sheet=products/part-*")
+        assert patched.read_text() == "SKU,Name\n\nbed,Bed,Y,,,,0,4,,,,9,kept\n\nmat,Mat,Y,,,,2\n"
