@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.runtime import scratch_scope
 from stockloom.schema import LAYOUTS
@@ -33,25 +33,13 @@ def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_copies, rows.schema)
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its checkpoint beside the warehouse.
+def start_batches(
+    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
+    """Start a stream that passes each batch and its number to ``handle``, with its checkpoint in the warehouse.
 
     With ``every``, such as ``"30 minutes"``, it runs until stopped. Without, it ends once it has
     drained its input.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").trigger(**trigger).start()
-
-
-def start_batches(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    handle: Callable[[DataFrame, int], object],
-    every: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Start a stream that passes each batch and its number to ``handle``.
 
     After a failure Spark offers the last batch again. A handler that adds to what is stored must
     publish the batch's number as progress under ``name``, and check ``is_new`` first.
@@ -62,7 +50,9 @@ def start_batches(
         with scratch_scope(warehouse.spark):
             handle(batch, number)
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(in_own_scratch), warehouse, name, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(in_own_scratch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
 
 
 def is_new(warehouse: Warehouse, name: str, number: int) -> bool:

@@ -19,13 +19,14 @@ from stockloom.functions.instants import micros, shifted
 from stockloom.operators import drafts, sessions
 from stockloom.operators.chat import EVENT_COLUMNS, SEND_ORDER, draft_events, route_updates
 from stockloom.operators.drafts import DRAFT_COLUMNS, DRAFT_LAYOUT
+from stockloom.operators.joins import not_yet_in
 from stockloom.operators.merge import upsert_rows
 from stockloom.operators.ordering import top_per_group
 from stockloom.operators.sessions import SESSION_LIFETIME
 from stockloom.runtime import materialize
 from stockloom.schema import LAYOUTS
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import is_new, start, start_batches, thin_out_copies
+from stockloom.streaming.base import is_new, start_batches, thin_out_copies
 
 log = logging.getLogger(__name__)
 
@@ -123,22 +124,24 @@ def tracked_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def start_reply_matching(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the replies that the sessions, as stored when the stream starts, are waiting for.
+    """Append the replies that the stored sessions are waiting for.
 
-    Updates may come in any order, so copies are recognised without a watermark. That is done after
-    the join, where only the few matches need to be remembered.
+    Updates may come in any order, so the output table itself tells which were passed on before, and Spark
+    keeps no state. Each batch is an ordinary job, in which a prompt with very many replies is split.
     """
-    needed = ("update_id", "sent_at", "kind", "user_id", "text", "reply_to_message_id", "reply_to_user_id", "bot_id")
-    replies = thin_out_copies(updates.where("reply_to_user_id = bot_id").select(*needed), "update_id")
-    matches = sessions.awaited_replies(replies, warehouse.table("user_sessions")).dropDuplicates(["update_id"])
-    writer = matches.writeStream.format("parquet").option("path", f"{warehouse.root}/{REPLIES}")
-    return start(writer, warehouse, REPLIES, every)
+
+    def match_batch(batch: DataFrame, _: int) -> None:
+        matches = sessions.awaited_replies(batch, warehouse.table("user_sessions")).distinct()
+        new = not_yet_in(materialize(matches, warehouse.spark), matched_replies(warehouse).select("update_id"))
+        warehouse.publish(append={REPLIES: new})
+
+    return start_batches(updates, warehouse, REPLIES, match_batch, every)
 
 
 def matched_replies(warehouse: Warehouse) -> DataFrame:
     """The replies that ``start_reply_matching`` has passed on."""
     layout = "update_id bigint, session_id bigint, user_id bigint, sent_at timestamp, text string"
-    return warehouse.spark.read.schema(layout).parquet(f"{warehouse.root}/{REPLIES}")
+    return warehouse.table(REPLIES, layout)
 
 
 def _distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:

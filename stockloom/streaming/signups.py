@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockloom.functions.instants import from_micros, micros, period_number
 from stockloom.jobs.signups import ingest_signups
-from stockloom.operators.merge import upsert_rows
+from stockloom.operators.joins import not_yet_in
 from stockloom.operators.signups import decode_deliveries
 from stockloom.runtime import materialize
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import start_batches, thin_out_copies
+from stockloom.streaming.base import start_batches
 
 HEALTH = "webhook_health"
+COUNTED = "counted_webhook_deliveries"
+
+_HOUR = timedelta(hours=1)
 
 
 def start_signups(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -21,24 +27,28 @@ def start_signups(events: DataFrame, warehouse: Warehouse, every: str | None = N
     return start_batches(events, warehouse, "signups", lambda batch, _: ingest_signups(warehouse, batch), every)
 
 
-def start_webhook_health(
-    events: DataFrame, warehouse: Warehouse, every: str | None = None, disorder: str = "1 hour"
-) -> StreamingQuery:
+def start_webhook_health(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the number of distinct deliveries per hour and outcome current, the running hour included.
 
-    The log comes in order of arrival, give or take ``disorder``. Older state is dropped.
+    Deliveries may come in any order and however late, since those counted are remembered in a table. A copy
+    shares its original's arrival time, so a batch scans only that table's rows from its earliest time on.
     """
-    outcomes = thin_out_copies(decode_deliveries(events).select("delivery_id", "received_at", "outcome"), "delivery_id")
-    distinct = outcomes.withWatermark("received_at", disorder).dropDuplicates(["delivery_id", "received_at"])
-    counts = distinct.groupBy(F.window("received_at", "1 hour"), "outcome").count()
-    hours = counts.selectExpr("window.start AS hour_start", "outcome", "count AS deliveries")
-
-    def store_counts(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch, warehouse.spark)
-        if not changed.isEmpty():
-            warehouse.publish({HEALTH: upsert_rows(webhook_health(warehouse), changed, ["hour_start", "outcome"])})
 
-    return start_batches(hours, warehouse, HEALTH, store_counts, every, mode="update")
+    def count_batch(batch: DataFrame, _: int) -> None:
+        decoded = decode_deliveries(batch).select("delivery_id", "received_at", "outcome")
+        deliveries = materialize(decoded.distinct(), warehouse.spark)
+        earliest = deliveries.select(F.unix_micros(F.min("received_at"))).first()[0]
+        if earliest is None:
+            return
+        counted = warehouse.table(COUNTED, layout="delivery_id bigint, received_at timestamp")
+        new = not_yet_in(deliveries, counted.where(F.col("received_at") >= from_micros(earliest)).select("delivery_id"))
+        hour_start = F.timestamp_micros(period_number("received_at", _HOUR) * micros(_HOUR))
+        added = new.select(hour_start.alias("hour_start"), "outcome", F.lit(1).alias("deliveries"))
+        per_hour = webhook_health(warehouse).unionByName(added).groupBy("hour_start", "outcome")
+        totals = per_hour.agg(F.sum("deliveries").alias("deliveries"))
+        warehouse.publish(replace={HEALTH: totals}, append={COUNTED: new.select(*counted.columns)})
+
+    return start_batches(events, warehouse, HEALTH, count_batch, every)
 
 
 def webhook_health(warehouse: Warehouse) -> DataFrame:

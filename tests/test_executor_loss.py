@@ -2,7 +2,7 @@
 
 from stockloom.plans import catalog, catalog_sql, chat, media
 from tests.sequential import draft_rows
-from tests.support import assert_same_rows, records, sql_records, stored
+from tests.support import assert_same_rows, sql_records, stored
 
 
 def test_global_numbering(spark, sample_data, with_losses):

@@ -70,12 +70,19 @@ def test_backfills_equal_the_batch_jobs(spark, odd_data):
     assert_created_users(records(streams.stream_user_signups(spark, odd_data)), odd_data)
 
 
-def test_webhook_health(odd_data, feed_stream):
-    batches = in_three(stored(odd_data, "user_events"), "received_at")
+@pytest.mark.parametrize("direction", [1, -1], ids=["in order", "late"])
+def test_webhook_health(odd_data, feed_stream, direction):
+    batches = in_three(stored(odd_data, "user_events"), "received_at")[::direction]
     warehouse = feed_stream(signups.start_webhook_health, "user_events", batches)
     assert_same_rows(signups.webhook_health(warehouse), sql_records(odd_data, streams_sql.STREAM_WEBHOOK_HEALTH))
 
 
+def test_replies_are_passed_on_once_whatever_their_order(odd_data, feed_stream):
+    updates = stored(odd_data, "chat_updates")
+    warehouse = feed_stream(chat.start_reply_matching, "chat_updates", [updates[1::2], updates[::3], updates])
+    assert_same_rows(chat.matched_replies(warehouse), sql_records(odd_data, streams_sql.STREAM_REPLY_MATCHING))
+
+
 def test_daily_units(odd_data, feed_stream, monkeypatch):
     monkeypatch.setattr(sales, "BATCHES_PER_REWRITE", 2)
     lines = stored(odd_data, "order_items")
