@@ -45,8 +45,12 @@ def learn_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("doc_id", "text")
+    # Rows are thinned to twice the sample before the shuffle, or every task would send a full sample of its own.
+    rates = [(language, 2 * sample_rows / rows) for language, rows in usable.groupBy("lang").count().collect()]
+    rate = F.create_map(*(F.lit(part) for entry in rates for part in entry)).cast("map<string, double>")[F.col("lang")]
+    thinned = usable.where(draw / 2.0**64 + 0.5 <= rate)
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
+    excerpts = thinned.select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
     drawn = sorted(top_per_group(excerpts, ["lang"], ["draw"], sample_rows).collect())
     samples = {
         language: b" ".join(dict.fromkeys(letters(row.excerpt) for row in rows)).strip()[:sample_bytes]
