@@ -111,8 +111,8 @@ def _quantile_keys(keys: DataFrame, ranges: Ranges, parts: np.ndarray, target: f
     weight = target / _SAMPLES_PER_RANGE
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(len(ranges))), 11) / 2**53
     drawn = keys.where(chance * weight < F.col("size")).withColumn("range", ranges.index(F.col("key")))
-    sample = drawn.where(F.get(constant_array((parts > 1).tolist(), "boolean"), "range")).select("range", "key.*", "size")
-    ordered = sample.toArrow().sort_by([("major", "ascending"), ("minor", "ascending")])
+    sample = drawn.where(F.get(constant_array((parts > 1).tolist(), "boolean"), "range"))
+    ordered = sample.select("range", "key.*", "size").toArrow().sort_by("minor").sort_by("major")
     for rows in sorted_groups(ordered.to_batches(), "range"):
         weights = np.maximum(rows["size"].to_numpy(), weight)
         middles = (np.cumsum(weights) - weights / 2) / weights.sum()
