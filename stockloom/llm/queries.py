@@ -49,8 +49,8 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives back its text. Null counts as empty."""
     model = sentence_pieces.PieceModel.from_file(tokenizer_file(PIECE_MODEL))
     texts = read_documents(spark, data_dir).selectExpr("doc_id", "coalesce(text, '') AS text")
-    decoded = sentence_pieces.decode(sentence_pieces.encode(texts, model), model)
-    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded = text AS round_trips")
+    encoded = sentence_pieces.encode_checked(texts, model)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trips")
 
 
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

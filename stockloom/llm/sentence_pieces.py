@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from stockloom.llm import arrays
 from stockloom.llm.fragments import FragmentMemo
-from stockloom.llm.frames import computed
+from stockloom.llm.frames import computed, with_fields
 
 # SentencePiece's stand-in for a space, and how far below the rarest piece it scores an unknown character.
 _SPACE_MARK = "▁"
@@ -56,6 +56,20 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", computed(lambda ids: shared.value.decode(ids), "string", "ids"))
 
 
+def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like ``encode``, and add ``round_trips``: whether decoding the ids gives back the text. Null gives null.
+
+    One Python worker does both, where ``encode`` followed by ``decode`` takes two per task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode(ids), texts)], ["ids", "round_trips"])
+
+    return with_fields(docs, computed(there_and_back, "ids array<int>, round_trips boolean", "text"))
+
+
 class StreamingViterbi:
     """Splits a stream of characters into pieces while holding only the part that is still undecided."""
 
