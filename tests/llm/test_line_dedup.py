@@ -21,8 +21,8 @@ def brute_force(rows, size):
             earliest[lines] = min(earliest.get(lines, (doc_id, first)), (doc_id, first))
     for doc_id, text in rows:
         if doc_id is not None and text is not None:
-            later = [range(first, last + 1) for lines, first, last in windows(text) if (doc_id, first) > earliest[lines]]
-            gone = set().union(*later)
+            later = [(first, last) for lines, first, last in windows(text) if (doc_id, first) > earliest[lines]]
+            gone = {number for first, last in later for number in range(first, last + 1)}
             text = "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
         yield {"doc_id": doc_id, "text": text}
 

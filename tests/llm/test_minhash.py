@@ -55,6 +55,13 @@ def test_leaves_link_exactly_at_the_threshold_although_neither_matches_the_hub(s
     assert tuples(classes) == [(2, 2), (3, 2)]
 
 
+def test_sets_that_share_only_boilerplate_are_cleared_without_comparing_them(spark):
+    sets = {1: range(17), 2: range(20), 3: [*range(17), *range(100, 104)], 4: [*range(17), *range(200, 203)]}
+    members = [(doc_id, doc_id, np.array(shingles, np.uint64).tobytes()) for doc_id, shingles in sets.items()]
+    cleared = Shingling(1, 0.85).too_original(frame(spark, "id long, clan long, payload binary", members))
+    assert tuples(cleared) == [(3,)]
+
+
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_densified_signatures_estimate_similarity_at_any_set_size(size):
     def text(pair, first):

@@ -21,7 +21,8 @@ def shard_sizes(result):
 
 
 def test_a_hot_text_is_split_and_small_groups_stay_together(spark):
-    rows = [(doc_id, "hot " * 20 if doc_id < 2000 else prose(doc_id // 2, doc_id // 2 % 30 + 3)) for doc_id in range(6000)]
+    rows = [(doc_id, "hot " * 20) for doc_id in range(2000)]
+    rows += [(doc_id, prose(doc_id // 2, doc_id // 2 % 30 + 3)) for doc_id in range(2000, 6000)]
     docs = documents(spark, rows)
     result = records(assign_shards(docs, 8))
     sizes = shard_sizes(result)
