@@ -37,9 +37,9 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
 
     Returns the scope and order columns, ``base_slug`` and ``slug``. Slugs are unique per scope.
     """
-    family, columns = [*scope, "family"], [*scope, order, "base_slug"]
+    family, columns = [*scope, "_family"], [*scope, order, "base_slug"]
     bases = names.select(*scope, order, unicode_slug("name").alias("base_slug"))
-    rows = materialize(bases.withColumn("family", F.regexp_replace("base_slug", _NUMBERED_ENDINGS, "")))
+    rows = materialize(bases.withColumn("_family", F.regexp_replace("base_slug", _NUMBERED_ENDINGS, "")))
     hot = hot_groups(rows, family)
     if not hot:
         return _served_by_family(rows, family, order).select(*columns, "slug")

@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import ascii_slug, unicode_slug
+from stockloom.operators import slugs
 from stockloom.operators.slugs import unique_slugs
 from stockloom.plans import catalog
 from tests import sequential
@@ -25,6 +27,17 @@ def assign(spark, families):
     return result
 
 
+@pytest.fixture(params=["one task per family", "counting"])
+def either_method(request, monkeypatch):
+    """Also send small families down the path for those that are too large for a task."""
+
+    def by_counting(rows, family, order):
+        return slugs._served_by_counting(rows.drop(family[-1]), family[:-1], order)
+
+    if request.param == "counting":
+        monkeypatch.setattr(slugs, "_served_by_family", by_counting)
+
+
 def test_unicode_slug(spark):
     expected = {
         "Dog / Cat 100%": "Dog-Cat-100",
@@ -48,7 +61,7 @@ def test_ascii_slug_is_stable(spark):
     assert slug_each(spark, lambda name: ascii_slug(ascii_slug(F.col(name))), expected) == expected
 
 
-def test_numbered_names_compete_with_counters(spark):
+def test_numbered_names_compete_with_counters(spark, either_method):
     families = [["a", "a", "a 1"], ["a 1", "a", "a"], ["", "%"], ["a", "a", "a 01", "A"], ["a 9" + "9" * 30, "a"]]
     assert assign(spark, families) == [
         ["a", "a-1", "a-1-1"],
@@ -59,12 +72,12 @@ def test_numbered_names_compete_with_counters(spark):
     ]
 
 
-def test_a_lost_slug_cascades_down_a_chain_of_endings(spark):
+def test_a_lost_slug_cascades_down_a_chain_of_endings(spark, either_method):
     names = ["a", *("a" + " 1" * depth for depth in range(6))]
     assert assign(spark, [names]) == [["a" + "-1" * depth for depth in range(7)]]
 
 
-def test_random_tangles_of_names(spark):
+def test_random_tangles_of_names(spark, either_method):
     draw = random.Random(7)
 
     def name(spread):
