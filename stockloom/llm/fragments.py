@@ -26,12 +26,17 @@ def tokenizer_file(name: str) -> str:
 class FragmentMemo:
     """Encodes texts by cutting them where no token can span the cut, and remembers the fragments' ids.
 
-    ``cuts[a, b]`` says whether a text may be cut between the bytes a and b. The memo starts afresh
-    when it is full, which costs time but changes no result.
+    ``cuts[a, b]`` says whether a text may be cut between the bytes a and b. ``canonical`` gives fragments
+    that encode alike the same form. The memo starts afresh when it is full, which costs time but changes no result.
     """
 
-    def __init__(self, cuts: np.ndarray, encode_each: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._cuts, self._encode_each = cuts.ravel(), encode_each
+    def __init__(
+        self,
+        cuts: np.ndarray,
+        encode_each: Callable[[list[str]], Iterable[list[int]]],
+        canonical: Callable[[pa.StringArray], pa.StringArray] = lambda fragments: fragments,
+    ) -> None:
+        self._cuts, self._encode_each, self._canonical = cuts.ravel(), encode_each, canonical
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +47,8 @@ class FragmentMemo:
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
         fragments = arrays.to_binary(data, bounds).dictionary_encode()
-        ids = self._ids_of(fragments.dictionary.view(pa.string())).take(fragments.indices)
+        forms = self._canonical(fragments.dictionary.view(pa.string())).dictionary_encode()
+        ids = self._ids_of(forms.dictionary).take(forms.indices).take(fragments.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)].astype(np.int64)
 
     def _ids_of(self, distinct: pa.StringArray) -> pa.ListArray:

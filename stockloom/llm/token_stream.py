@@ -11,12 +11,13 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, batched
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,10 +34,12 @@ BLOCK_TOKENS = 2**22
 _BYTES_PER_TOKEN = 2
 _RANGE_SHIFT = 32
 _FRAGMENTS_PER_CALL = 1024
-_PROBE_WORDS = ("It's", string.ascii_letters, "12", "", " ")
+_PROBE_WORDS = ("It's", string.ascii_letters, "Größe", "ΟΔΟΣ", "Да", "12", "", " ")
 
-# Punctuation before which a word may be cut off, and that which ends a sentence in various scripts.
-_CLAUSE_MARKS = ".,;:!?"
+# The Latin, Greek and Cyrillic letters lie below this code point. Normalising never joins two of them.
+_END_OF_ALPHABETS = 0x530
+
+# The punctuation that ends a sentence in various scripts.
 _SENTENCE_MARKS = (".", "!", "?", "…", "。", "！", "？", "।", "؟")
 
 
@@ -84,31 +87,50 @@ class Encoder:
         """The fastest way to encode word by word that probes confirm for this tokenizer; else texts stay whole."""
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(string.whitespace.encode())] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(_CLAUSE_MARKS.encode()))] = True
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        for neighbours in (pair for token in added for pair in pairwise(token.encode())):
+            cuts[neighbours] = False
 
-        probes = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes += [mark.join(_PROBE_WORDS) for mark in string.whitespace + _CLAUSE_MARKS]
+        probes = added + [mark.join(_PROBE_WORDS) for mark in string.whitespace + string.punctuation]
         drops_white_space = not any(self._encode_each(list(string.whitespace)))
-        for memo in (FragmentMemo(cuts, self._encode_words), FragmentMemo(cuts, self._encode_each)):
+        for memo in (FragmentMemo(cuts, self._encode_words, _as_words), FragmentMemo(cuts, self._encode_each)):
             found = arrays.to_lists(*memo.encode(pa.array(probes))).to_pylist()
             if drops_white_space and found == list(self._encode_each(probes)):
                 return memo
         return FragmentMemo(np.zeros_like(cuts), self._encode_each)
 
-    def _encode_words(self, fragments: list[str]) -> Iterator[list[int]]:
-        """Words of ASCII letters need only lower-casing, so they go straight to the tokenizer's model."""
-        words = [fragment.lstrip(string.whitespace) for fragment in fragments]
-        are_plain = [word.isascii() and word.isalpha() for word in words]
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """What the tokenizer's model gets to see of each letter that stands inside a word."""
+        normalizer, splitter, spellings = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        if normalizer is None or splitter is None:
+            return spellings
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS))):
+            (word, _), *others = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if not others:
+                spellings[letter] = word[1:-1]
+        return spellings
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Words of letters with known spellings need no normalising or splitting, so they go straight to the model."""
+        are_plain = list(map(frozenset(self._spellings).issuperset, words))
         others = self._encode_each([word for word, is_plain in zip(words, are_plain, strict=True) if not is_plain])
-        tokenize = self._tokenizer.model.tokenize
+        tokenize, spellings = self._tokenizer.model.tokenize, str.maketrans(self._spellings)
         for word, is_plain in zip(words, are_plain, strict=True):
-            yield [token.id for token in tokenize(word.lower())] if is_plain else next(others)
+            yield [token.id for token in tokenize(word.translate(spellings))] if is_plain else next(others)
 
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
         for some in batched(texts, _FRAGMENTS_PER_CALL):
             yield from [encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
 
+def _as_words(fragments: pa.StringArray) -> pa.StringArray:
+    """The fragments without white space, and with A to Z lower-cased in those that hold only letters."""
+    words = pc.ascii_ltrim_whitespace(fragments)
+    return pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+
+
 class Block(NamedTuple):
     """Consecutive documents and their ids, as a ragged array."""
 
