@@ -49,7 +49,8 @@ def fingerprint(text: str = "text") -> Column:
 def likeness(first: str, second: str) -> Column:
     """The likeness of two fingerprint columns: the estimated share of steps on which their best walks agree.
 
-    It is 1 for equal texts, near 0 for unrelated ones, and null if a fingerprint is.
+    It is 1 for equal texts and null if a fingerprint is. Unrelated texts of one language and length average
+    just under 0.2, since their letters agree by chance and the best of four walks counts.
     """
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:

@@ -71,7 +71,7 @@ def test_likeness_falls_with_edit_distance_and_sees_the_whole_text(spark):
     pairs = texts.withColumns({name: edit.fingerprint(name) for name in "ab"})
     means = pairs.withColumn("likeness", edit.likeness("a", "b")).groupBy("kind").avg("likeness")
     same, few_typos, many_typos, half_replaced, unrelated = (mean for _, mean in tuples(means))
-    assert same == 1 > few_typos > 0.95 > many_typos > 0.65 > half_replaced > 0.45 > 0.15 > unrelated
+    assert same == 1 > few_typos > 0.95 > many_typos > 0.65 > half_replaced > 0.45 > 0.2 > unrelated
 
 
 def test_likeness_of_null_is_null(spark):
@@ -79,7 +79,7 @@ def test_likeness_of_null_is_null(spark):
     assert rows.select(edit.likeness("a", "b")).first()[0] is None
 
 
-@pytest.mark.parametrize("max_edits", [None, 3])
+@pytest.mark.parametrize("max_edits", [None, 6])
 def test_classes_match_brute_force(spark, max_edits):
     texts = {doc_id: with_typos(prose(doc_id % 3, 150), doc_id % 20, doc_id) for doc_id in range(150)}
     digits = {doc_id: np.array(list(step_by_step(text))).reshape(edit.WALKS, -1) for doc_id, text in texts.items()}
