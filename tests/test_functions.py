@@ -125,4 +125,4 @@ def test_any_cells_survive_csv(spark, tmp_path):
     for path in (tmp_path / "export").rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             for row_no, *cells in list(csv.reader(file))[1:]:
-                assert cells == (rows[int(row_no)][3] + [""] * 12)[:12]
+                assert cells == (rows[int(row_no)][3] + [""] * 13)[:13]
