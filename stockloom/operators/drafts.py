@@ -71,7 +71,8 @@ def label_events(events: DataFrame, earlier: DataFrame | None = None, awaited_on
     move_table = _move_table(events.sparkSession, moves)
     users = users.transform(lambda rows: rows.join(F.broadcast(move_table), ["place", "signal"]))
     users = users.running_sums(opened=F.expr("int(opens)"), attempt=F.expr("int(event = 'restart')"))
-    return users.result().withColumn("draft_no", F.expr("int(coalesce(seed.draft_no, 0) + opened)"))
+    labelled = users.result().withColumn("draft_no", F.expr("int(coalesce(seed.draft_no, 0) + opened)"))
+    return _without_discarded_values(labelled) if users.slices else labelled
 
 
 def funnel(labelled: DataFrame) -> DataFrame:
@@ -137,6 +138,14 @@ def _place() -> Column:
     return F.expr(f"int(array_position(array({names}), {name}) - 1)")
 
 
+def _without_discarded_values(labelled: DataFrame) -> DataFrame:
+    """Clear ``fills`` before a draft's last restart, so that no task gathers the specs that a busy user gave up."""
+    key = ["user_id", "draft_no"]
+    restarts = labelled.where("event = 'restart'").groupBy(*key).agg(F.max("attempt").alias("last_attempt"))
+    fills = F.expr("if(attempt < last_attempt, NULL, fills)")
+    return lookup(labelled, restarts, key).withColumn("fills", fills).select(*labelled.columns)
+
+
 def _assemble(labelled: DataFrame) -> DataFrame:
     """Gather what each attempt stored, then keep each draft's last attempt: a restart begins a new one."""
 

@@ -7,6 +7,8 @@ from operator import itemgetter
 
 from stockloom.jobs import chat as jobs
 from stockloom.operators import sessions, workflow
+from stockloom.operators.chat import draft_events
+from stockloom.operators.drafts import label_events, replay
 from stockloom.plans import chat as queries
 from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
@@ -44,6 +46,22 @@ def test_drafts(spark, data_dir, any_task_size):
     assert_same_rows(queries.draft_workflow(spark, data_dir), draft_rows(stored(data_dir, "chat_updates")))
 
 
+def test_specs_that_a_busy_user_gave_up_are_not_gathered(spark, small_tasks):
+    def attempt(specs):
+        answers = ["SKU-1", "Leash", "dogs", "9.50", "3", "Long and red", *specs]
+        replies = [{"kind": "message", "reply_to_user_id": 9, "text": text} for text in answers]
+        return [{"kind": "callback", "button": "restart"}, *replies]
+
+    dialogue = attempt([f"old {number}" for number in range(200)]) + attempt(["new 1", "new 2"])
+    updates = [
+        update | {"update_id": number, "sent_at": at(seconds=number), "user_id": 1, "chat_id": 1, "bot_id": 9}
+        for number, update in enumerate(dialogue)
+    ]
+    events = draft_events(table(spark, "chat_updates", updates))
+    assert tuples(label_events(events).where("fills = 'specs'"), "text") == [("new 1",), ("new 2",)]
+    assert tuples(replay(events), "sku", "specs", "events") == [("SKU-1", ["new 1", "new 2"], len(updates))]
+
+
 def test_funnel(spark, data_dir):
     drafts = [
         draft for events in events_by_user(stored(data_dir, "chat_updates")).values() for draft in drafts_of(events)
