@@ -9,6 +9,7 @@ very busy user is spread over tasks exactly as in the batch jobs.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,8 @@ from stockloom.operators.ordering import top_per_group
 from stockloom.operators.sessions import SESSION_LIFETIME
 from stockloom.runtime import materialize
 from stockloom.schema import LAYOUTS
-from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import is_new, start_batches, thin_out_copies
+from stockloom.sources.warehouse import Tables, Warehouse
+from stockloom.streaming.base import is_new, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -68,22 +69,15 @@ def arrivals(warehouse: Warehouse, stream: str) -> Arrivals:
 def start_draft_workflow(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Fold settled events into each user's latest draft, and hold back those that may yet be overtaken."""
 
-    def fold_batch(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch, warehouse.spark)
-        if batch.isEmpty() or not is_new(warehouse, DRAFT_STREAM, number):
-            return
-        timely, seen = _admit(batch, arrivals(warehouse, DRAFT_STREAM))
-        events = _pending_events(warehouse).unionByName(timely.select(*EVENT_COLUMNS))
-        settled = F.unix_micros("sent_at") <= seen.horizon
+    def fold(timely: DataFrame, horizon: int) -> tuple[Tables, Tables]:
+        events = _pending_events(warehouse).unionByName(timely)
+        settled = F.unix_micros("sent_at") <= horizon
         folded = _advanced_drafts(warehouse, events.where(settled))
         latest = top_per_group(folded, ["user_id"], [F.desc("draft_no")], 1).drop("position")
-        warehouse.publish(
-            replace={LATEST_DRAFTS: latest, PENDING_EVENTS: events.where(~settled)},
-            append={PAST_DRAFTS: folded.join(latest, ["user_id", "draft_no"], "left_anti")},
-            progress=_progress(DRAFT_STREAM, number, seen),
-        )
+        past = folded.join(latest, ["user_id", "draft_no"], "left_anti")
+        return {LATEST_DRAFTS: latest, PENDING_EVENTS: events.where(~settled)}, {PAST_DRAFTS: past}
 
-    return start_batches(_distinct_updates(updates, *EVENT_COLUMNS), warehouse, DRAFT_STREAM, fold_batch, every)
+    return _start_on_events(updates, EVENT_COLUMNS, warehouse, DRAFT_STREAM, fold, every)
 
 
 def current_drafts(warehouse: Warehouse) -> DataFrame:
@@ -95,22 +89,14 @@ def current_drafts(warehouse: Warehouse) -> DataFrame:
 def start_session_expiry(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the open sessions, and retire those that no delayed event can still extend."""
 
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch, warehouse.spark)
-        if batch.isEmpty() or not is_new(warehouse, SESSION_STREAM, number):
-            return
-        timely, seen = _admit(batch, arrivals(warehouse, SESSION_STREAM))
+    def merge(timely: DataFrame, horizon: int) -> tuple[Tables, Tables]:
         activity = warehouse.table(OPEN_SESSIONS, _ACTIVITY_LAYOUT).unionByName(sessions.daily_activity(timely))
         merged = materialize(sessions.merge_activity(activity).drop("session_no"))
-        over = F.unix_micros("last.sent_at") + _LIFETIME <= seen.horizon
-        warehouse.publish(
-            replace={OPEN_SESSIONS: merged.where(~over)},
-            append={EXPIRED_SESSIONS: merged.where(over)},
-            progress=_progress(SESSION_STREAM, number, seen),
-        )
+        over = F.unix_micros("last.sent_at") + _LIFETIME <= horizon
+        return {OPEN_SESSIONS: merged.where(~over)}, {EXPIRED_SESSIONS: merged.where(over)}
 
-    distinct = _distinct_updates(updates, "user_id", *SEND_ORDER, "chat_id", "event")
-    return start_batches(distinct, warehouse, SESSION_STREAM, merge_batch, every)
+    columns = ("user_id", *SEND_ORDER, "chat_id", "event")
+    return _start_on_events(updates, columns, warehouse, SESSION_STREAM, merge, every)
 
 
 def tracked_sessions(warehouse: Warehouse) -> DataFrame:
@@ -144,23 +130,49 @@ def matched_replies(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(REPLIES, layout)
 
 
-def _distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:
-    """Routed updates without copies. A copy shares its original's arrival time, so old ids can be forgotten."""
-    routed = thin_out_copies(route_updates(updates).select("received_at", *columns), "update_id")
-    return routed.withWatermark("received_at", "24 hours").dropDuplicates(["update_id", "received_at"])
+def _start_on_events(
+    updates: DataFrame,
+    columns: Sequence[str],
+    warehouse: Warehouse,
+    stream: str,
+    apply: Callable[[DataFrame, int], tuple[Tables, Tables]],
+    every: str | None,
+) -> StreamingQuery:
+    """Give ``apply`` each batch's new, timely events and the horizon, and publish what it replaces and appends.
+
+    A copy shares its original's arrival time, so only the ids received after the horizon are remembered. Unlike a
+    streaming ``dropDuplicates``, this merges copies before the shuffle and drops no straggler uncounted.
+    """
+    recent_name = f"{stream}_recent_updates"
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not is_new(warehouse, stream, number) or batch.isEmpty():
+            return
+        recent = warehouse.table(recent_name, "update_id bigint, received_at timestamp")
+        new = materialize(batch.distinct(), warehouse.spark)
+        if warehouse.has(recent_name):
+            new = materialize(not_yet_in(new, recent.select("update_id")))
+        timely, seen = _admit(new, arrivals(warehouse, stream))
+        replaced, appended = apply(timely.select(*columns), seen.horizon)
+        remembered = recent.unionByName(new.select(*recent.columns)).where(F.unix_micros("received_at") > seen.horizon)
+        warehouse.publish({**replaced, recent_name: remembered}, appended, _progress(stream, number, seen))
+
+    return start_batches(route_updates(updates).select("received_at", *columns), warehouse, stream, handle, every)
 
 
 def _admit(batch: DataFrame, before: Arrivals) -> tuple[DataFrame, Arrivals]:
     """A batch's timely events, and the progress after it.
 
-    In a log that keeps its order, nothing timely is sent before the horizon. Should it happen, the
-    update is counted as late instead of disturbing the settled past.
+    In a log that keeps its order, nothing timely is sent or received before the horizon. Should it happen,
+    the update is counted as late, copy or not, instead of disturbing the settled past.
     """
-    late = f"unix_micros(sent_at) <= greatest(unix_micros(received_at) - {_LIFETIME}, {before.horizon})"
-    latest, late_updates = batch.selectExpr("max(unix_micros(received_at))", f"count_if({late})").first()
+    deadline = f"greatest(unix_micros(received_at) - {_LIFETIME}, {before.horizon})"
+    late = f"unix_micros(least(sent_at, received_at)) <= {deadline}"
+    newest = f"greatest(max(unix_micros(received_at)), {before.latest})"
+    latest, late_updates = batch.selectExpr(newest, f"count_if({late})").first()
     if late_updates:
         log.info("left out %d late chat updates", late_updates)
-    after = Arrivals(max(before.latest, latest), before.late_updates + late_updates)
+    after = Arrivals(latest, before.late_updates + late_updates)
     return batch.where(f"event IS NOT NULL AND NOT {late}"), after
 
 

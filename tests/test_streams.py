@@ -13,7 +13,7 @@ from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import chat, inventory, sales, signups
 from stockloom.streaming.base import watch_folder
 from tests.sequential import DAY, draft_rows
-from tests.support import assert_same_rows, records, sql_records, stored, write_rows
+from tests.support import assert_same_rows, at, records, sql_records, stored, tuples, write_rows
 from tests.test_inventory import expected_stock_list, expected_sync
 from tests.test_signups import assert_created_users
 
@@ -110,3 +110,16 @@ def test_session_expiry(odd_data, feed_stream):
     assert_same_rows(chat.tracked_sessions(warehouse), sql_records(odd_data, streams_sql.STREAM_SESSION_EXPIRY))
     assert chat.arrivals(warehouse, chat.SESSION_STREAM).late_updates == len(late_ids(updates))
     assert warehouse.table(chat.OPEN_SESSIONS).count() < warehouse.table(chat.EXPIRED_SESSIONS).count()
+
+
+def test_copies_count_once_and_a_log_that_comes_days_late_is_counted(feed_stream):
+    def press(update_id, when):
+        sender = {"kind": "callback", "button": "skip", "user_id": 1, "chat_id": 1, "bot_id": 9}
+        return sender | {"update_id": update_id, "sent_at": when, "received_at": when}
+
+    first, recent, straggler = press(1, at()), press(3, at(days=5)), press(2, at(hours=1))
+    batches = [[first, *[recent] * 500], [recent] * 500, [straggler] * 2]
+    warehouse = feed_stream(chat.start_session_expiry, "chat_updates", batches)
+    assert tuples(chat.tracked_sessions(warehouse), "opened_at", "events") == [(at(), 1), (at(days=5), 1)]
+    assert chat.arrivals(warehouse, chat.SESSION_STREAM).late_updates == 1
+    assert tuples(warehouse.table(f"{chat.SESSION_STREAM}_recent_updates"), "update_id") == [(3,)]
