@@ -5,6 +5,9 @@ its nearest E8 point. A vector enters that cell and probes the nearest neighbour
 meet in a cell are compared by exact cosine inside a task, which passes on only link counts and a spanning
 forest. A pair counts in the first cell that it shares, so it counts once.
 
+The tables are searched in turn, each in a few passes over a share of its cells. A pass drops its shuffle
+files before the next begins, so the disk that a search needs does not grow with the number of tables.
+
 Vectors within half the linking angle of a common centre are all linked with each other. Such centres
 are looked for in a sample, so the members of a huge group of copies need not be compared at all.
 """
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from stockloom.llm import arrays
 from stockloom.llm.frames import map_portions
 from stockloom.llm.tiles import Tile, compare_in_tiles, forest, overlaps, smallest_reachable
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, union_all
 from stockloom.runtime import materialize, self_cleaning
 
 # The variance per dimension of a point that is uniform in an E8 cell (Conway and Sloane).
@@ -35,6 +38,9 @@ _CELLS_PER_BLOCK = (16, 1024)
 _CALIBRATION_PAIRS = 4096
 _MIN_SAMPLED_COPIES = 4
 
+# One pass shuffles each vector about this many times.
+_CELLS_PER_PASS = 2
+
 
 @self_cleaning
 def near_duplicate_vectors(
@@ -62,22 +68,18 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    is_usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    by_id = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS id", "embedding").groupBy("id")
-    vectors = materialize(by_id.agg(F.expr(f"min(embedding) FILTER (WHERE {is_usable}) AS embedding")))
-    usable = vectors.where("embedding IS NOT NULL")
-
+    vectors = _in_clans(embeddings, threshold, sample_rows)
+    usable, in_balls = vectors.where("embedding IS NOT NULL"), vectors.where("in_ball")
     lattice = Lattice.tuned(usable.count() * (probes + 1) / cell_rows, probes, threshold, recall)
-    sample = usable.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
-    members = materialize(_hashed(usable, lattice, _centres(sample, threshold), threshold))
-
-    clans = members.where("in_ball").groupBy("clan").agg((F.count("*") - 1).alias("links"), F.min("id").alias("root"))
-    within_clans = lookup(members.where("in_ball"), clans, "clan").select("id", "root", "links")
-    entries = members.selectExpr("explode(cells) AS bucket", "id", "clan", "1 AS weight", "cells", "embedding")
-    between_clans = compare_in_tiles(
-        entries, lambda tile: _links(tile, threshold), "id long, root long, links long", block_rows
-    )
-    found = materialize(within_clans.unionByName(between_clans))
+
+    clans = in_balls.groupBy("clan").agg((F.count("*") - 1).alias("links"), F.min("id").alias("root"))
+    parts = [materialize(lookup(in_balls, clans, "clan").select("id", "root", "links"))]
+    shares = math.ceil((probes + 1) / _CELLS_PER_PASS)
+    for table, share in product(range(lattice.tables), range(shares)):
+        entries = _entries(usable, lattice, table).where(F.pmod("bucket", F.lit(shares)) == share)
+        compare = partial(_links, lattice=lattice, table=table, threshold=threshold)
+        parts.append(materialize(compare_in_tiles(entries, compare, "id long, root long, links long", block_rows)))
+    found = union_all(parts)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     labelled = vectors.join(counts, "id", "left").join(smallest_reachable(found.select("id", "root")), "id", "left")
@@ -114,14 +116,12 @@ class Lattice:
         miss_rate = (missed + 1) / (_CALIBRATION_PAIRS + 2)
         return replace(one_table, tables=math.ceil(math.log(1 - recall, miss_rate)))
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """The keys of all cells that each unit vector enters."""
-        keys = []
-        for table in range(self.tables):
-            seed = 2 * (units.shape[1] << 16 | table)
-            projected = self.scale * units @ _gaussian(seed, units.shape[1], 8 * self.blocks)
-            keys.append(self._probed_cells(projected + 2 * arrays.uniform(seed + 1, 8 * self.blocks)) + seed)
-        return arrays.mix(np.hstack(keys)).view(np.int64)
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """The keys of the cells that each unit vector enters in one table."""
+        seed = 2 * (units.shape[1] << 16 | table)
+        projected = self.scale * units @ _gaussian(seed, units.shape[1], 8 * self.blocks)
+        keys = self._probed_cells(projected + 2 * arrays.uniform(seed + 1, 8 * self.blocks))
+        return arrays.mix(keys + seed).view(np.int64)
 
     def _probed_cells(self, points: np.ndarray) -> np.ndarray:
         """Linear hashes of each point's own cell, and of the nearest cells that differ from it in one block."""
@@ -158,25 +158,39 @@ def e8_roots() -> np.ndarray:
     return candidates[(np.square(candidates).sum(axis=1) == 2) & (candidates.sum(axis=1) % 2 == 0)]
 
 
-def _hashed(vectors: DataFrame, lattice: Lattice, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
-    """Add each vector's ``cells`` and its ``clan``: one for all that are ``in_ball`` of a centre, else its own."""
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+@self_cleaning
+def _in_clans(embeddings: DataFrame, threshold: float, sample_rows: int) -> DataFrame:
+    """Each ``id`` with its usable ``embedding``, if any, and a ``clan`` that those ``in_ball`` of a centre share."""
+    is_usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
+    by_id = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS id", "embedding").groupBy("id")
+    vectors = materialize(by_id.agg(F.expr(f"min(embedding) FILTER (WHERE {is_usable}) AS embedding")))
+    sample = vectors.where("embedding IS NOT NULL").orderBy(F.xxhash64("id")).limit(sample_rows)
+    centres, half_angle_cosine = _centres(sample.toArrow(), threshold), math.sqrt((1 + threshold) / 2) + 1e-9
 
     def place(rows: pa.RecordBatch) -> dict:
-        cells = np.empty((len(rows), lattice.tables * (lattice.probes + 1)), np.int64)
         clans, in_ball = rows["id"].to_numpy().copy(), np.zeros(len(rows), bool)
         for index, units in _units_by_length(rows["embedding"]):
-            cells[index] = lattice.cells(units)
             if (length := units.shape[1]) in centres:
                 inside = units @ centres[length].T >= half_angle_cosine
                 in_ball[index] = found = inside.any(axis=1)
                 clans[index[found]] = arrays.noise(length, inside.shape[1]).view(np.int64)[inside[found].argmax(axis=1)]
-        placed = {"clan": clans, "in_ball": in_ball, "cells": arrays.rows_to_lists(cells)}
-        return {"id": rows["id"], "embedding": rows["embedding"], **placed}
+        return {"id": rows["id"], "embedding": rows["embedding"], "clan": clans, "in_ball": in_ball}
 
-    embedding = vectors.schema["embedding"].dataType.simpleString()
-    schema = f"id long, embedding {embedding}, clan long, in_ball boolean, cells array<long>"
-    return map_portions(vectors, place, schema, by="embedding")
+    return map_portions(vectors, place, f"{vectors.schema.toDDL()}, clan long, in_ball boolean", by="embedding")
+
+
+def _entries(vectors: DataFrame, lattice: Lattice, table: int) -> DataFrame:
+    """Each vector once per cell that it enters in one table, as a member of that ``bucket``."""
+    members = vectors.select("id", "clan", "embedding")
+
+    def place(rows: pa.RecordBatch) -> dict:
+        cells = np.empty((len(rows), lattice.probes + 1), np.int64)
+        for index, units in _units_by_length(rows["embedding"]):
+            cells[index] = lattice.cells(units, table)
+        return {name: rows[name] for name in rows.column_names} | {"cells": arrays.rows_to_lists(cells)}
+
+    placed = map_portions(members, place, f"{members.schema.toDDL()}, cells array<long>", by="embedding")
+    return placed.selectExpr("explode(cells) AS bucket", *members.columns, "1 AS weight")
 
 
 def _centres(sample: pa.Table, threshold: float) -> dict[int, np.ndarray]:
@@ -189,36 +203,43 @@ def _centres(sample: pa.Table, threshold: float) -> dict[int, np.ndarray]:
                 sums.append(units[group].sum(axis=0))
                 free &= ~group
         if sums:
-            centres[units.shape[1]] = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+            centres[units.shape[1]] = _units(np.array(sums))
     return centres
 
 
-def _links(tile: Tile, threshold: float) -> dict | None:
-    """The links in one tile whose ends share no cell with a smaller key."""
+def _links(tile: Tile, lattice: Lattice, table: int, threshold: float) -> dict | None:
+    """The links in one tile whose ends share no cell in an earlier table, and none with a smaller key in this one.
+
+    Those cells are worked out again for the few vectors that have links, rather than shuffled with all.
+    """
     a, b = _matrix(tile.left["embedding"]), _matrix(tile.right["embedding"])
     a_squares, b_squares = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
     left, right = np.nonzero(tile.wanted & (a @ b.T / np.sqrt(np.outer(a_squares, b_squares)) >= threshold))
-    if not len(left):
-        return None
-
-    def earlier_cells(rows: pa.RecordBatch, linked: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        distinct, places = np.unique(linked, return_inverse=True)
-        cells = rows["cells"].flatten().to_numpy().reshape(len(rows), -1)[distinct]
-        earlier = cells < rows["bucket"][0].as_py()
-        return (cells[earlier], arrays.offsets_of(earlier.sum(axis=1))), places
-
-    (left_cells, rows), (right_cells, columns) = earlier_cells(tile.left, left), earlier_cells(tile.right, right)
-    new = overlaps(left_cells, right_cells)[rows, columns] == 0
-    ids, roots, links = forest(tile.left["id"].to_numpy()[left[new]], tile.right["id"].to_numpy()[right[new]])
+
+    def earlier_cells(vectors: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+        cells = lattice.cells(_units(vectors), number)
+        earlier = (number < table) | (cells < tile.left["bucket"][0].as_py())
+        return cells[earlier], arrays.offsets_of(earlier.sum(axis=1))
+
+    for number in range(table + 1):
+        if not len(left):
+            return None
+        (lefts, rows), (rights, columns) = (np.unique(side, return_inverse=True) for side in (left, right))
+        new = overlaps(earlier_cells(a[lefts], number), earlier_cells(b[rights], number))[rows, columns] == 0
+        left, right = left[new], right[new]
+    ids, roots, links = forest(tile.left["id"].to_numpy()[left], tile.right["id"].to_numpy()[right])
     return {"id": ids, "root": roots, "links": links}
 
 
 def _units_by_length(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their unit vectors."""
+    """For each length that occurs, the rows that have it and their unit vectors. Nulls are passed over."""
     lengths = arrays.sizes(embeddings)
-    groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-    matrices = ((index, _matrix(embeddings.take(index))) for index in groups)
-    return [(index, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)) for index, matrix in matrices]
+    groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths) if length]
+    return [(index, _units(_matrix(embeddings.take(index)))) for index in groups]
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:

@@ -37,7 +37,10 @@ def test_no_neighbour_is_nearer_than_the_decoded_point():
 def test_recall_at_the_threshold_holds_for_coarse_and_fine_lattices(cells):
     draw, lattice = np.random.default_rng(1), Lattice.tuned(cells, probes=3, threshold=0.9, recall=0.99)
     vectors = unit(draw.normal(size=(1000, 64)))
-    own, near = lattice.cells(vectors), lattice.cells(partners(vectors, 0.9, draw))
+    own, near = (
+        np.hstack([lattice.cells(side, table) for table in range(lattice.tables)])
+        for side in (vectors, partners(vectors, 0.9, draw))
+    )
     assert np.mean([bool({*a} & {*b}) for a, b in zip(own, near)]) > 0.97
     assert np.mean(own[1:, ::4] == own[:-1, ::4]) < 3 / max(cells, 16) + 0.001
 
