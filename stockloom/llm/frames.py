@@ -48,9 +48,12 @@ def merged_spans(spans: DataFrame, name: str) -> DataFrame:
     """Merge half-open ``doc_id, digest, start, end`` spans that overlap or touch, into one sorted list per text.
 
     With starts and ends sorted apart, a merged span ends wherever the next start lies beyond the end.
+    Equal spans are gathered once, so a list is bounded by its text however often the row repeats.
     """
+    distinct = "collect_set(shiftleft(bigint(start), 32) + end)"
     bounds = spans.groupBy("doc_id", "digest").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
+        F.expr(f"sort_array(transform({distinct}, span -> int(shiftright(span, 32)))) AS starts"),
+        F.expr(f"sort_array(transform({distinct}, span -> int(span & {2**32 - 1}))) AS ends"),
     )
     first = "filter(starts, (bound, i) -> coalesce(bound > get(ends, i - 1), true))"
     last = "filter(ends, (bound, i) -> coalesce(get(starts, i + 1) > bound, true))"

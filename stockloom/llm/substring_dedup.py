@@ -141,7 +141,7 @@ def _shared_anchors(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     holders = postings.groupBy("anchor").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     shared = lookup(postings, holders.where("earliest < latest"), "anchor", "inner")
     led = F.when(F.col("doc_id") == F.col("earliest"), F.col("anchor"))
-    return shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"), F.collect_list(led).alias("led"))
+    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"), F.collect_set(led).alias("led"))
 
 
 @self_cleaning
