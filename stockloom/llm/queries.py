@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm import packing, sentence_pieces
+from stockloom.llm.edit_fingerprints import fingerprint, similar_classes
 from stockloom.llm.fragments import tokenizer_file
 from stockloom.llm.frames import span_total
 from stockloom.llm.language_id import identify_languages, learn_languages
@@ -19,7 +20,7 @@ from stockloom.llm.sharding import assign_shards
 from stockloom.llm.substring_dedup import remove_repeated_passages
 from stockloom.llm.token_shards import write_token_shards
 from stockloom.llm.token_stream import Encoder
-from stockloom.runtime import scratch_folder
+from stockloom.runtime import materialize, scratch_folder
 from stockloom.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -53,6 +54,12 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trips")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its class of texts whose fingerprints are at least 0.9 alike."""
+    fingerprinted = materialize(read_documents(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint")))
+    return fingerprinted.join(similar_classes(fingerprinted), "doc_id", "left")
+
+
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and return each document's place and checksum as read back from them."""
     shards = write_token_shards(read_documents(spark, data_dir), scratch_folder(spark, "tokens"), word_encoder())
