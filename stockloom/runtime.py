@@ -42,6 +42,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PROCESS_ID = uuid.uuid4().hex
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -121,8 +123,16 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
 
 def _step_folder(spark: SparkSession) -> str:
-    scope = _scope_folder.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This process's own folder for what it writes outside a ``scratch_scope``. It is removed when the JVM ends."""
+    folder = f"{shared_folder(spark)}/stockloom/application-{_PROCESS_ID}"
+    file_system, own_folder = hadoop_path(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
 
 
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -155,7 +165,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    file_system, path = hadoop_path(spark, f"{scratch_folder(spark, 'package')}.zip")
+    file_system, path = hadoop_path(spark, f"{_application_folder(spark)}/package-{uuid.uuid4().hex}.zip")
     with closing(file_system.create(path)) as stream:
         stream.write(content.getvalue())
     context.addPyFile(file_system.makeQualified(path).toString())
