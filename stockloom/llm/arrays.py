@@ -5,7 +5,7 @@ A ragged array is a flat array of values and the ``offsets`` at which its rows s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 # Tasks work on about this much text at a time, whatever the size of Spark's batches.
 PORTION_BYTES = 4 * 2**20
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one. The constants are those of the SplitMix64 finalizer."""
@@ -109,6 +111,22 @@ def portions(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(run_offsets(parts).tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its workers, so they would hold it through later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(task: Task) -> Task:
+    """The same task, followed by ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows with the same ``key``, which the caller knows to be bounded."""
 

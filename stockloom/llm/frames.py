@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import PORTION_BYTES, portions
+from stockloom.llm.arrays import PORTION_BYTES, portions, release_memory, releasing
 from stockloom.runtime import ship_package
 
 
@@ -81,7 +81,9 @@ def computed(compute: Callable[..., pa.Array], result_type: str, *columns: str,
     ship_package(SparkSession.active())
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in portions(arrays[0], portion)])
+        results = [compute(*(array[part] for array in arrays)) for part in portions(arrays[0], portion)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # The function is deterministic, but Spark would then evaluate it again for every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
@@ -98,4 +100,4 @@ def map_portions(
             for part in portions(batch[by]):
                 yield pa.record_batch(compute(batch[part]))
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(releasing(apply), schema)

@@ -168,7 +168,7 @@ def map_blocks(
     ranges = document_ranges(docs, key, block_tokens * _BYTES_PER_TOKEN)
     keyed = docs.select(F.col("doc_id").cast("long"), "text", key.alias("key"))
     dealt = keyed.withColumn("range", ranges.index(F.col("key"))).repartitionById(len(ranges), "range")
-    return dealt.sortWithinPartitions("key.major", "key.minor").drop("key").mapInArrow(apply, schema)
+    return dealt.sortWithinPartitions("key.major", "key.minor").drop("key").mapInArrow(arrays.releasing(apply), schema)
 
 
 def with_block_starts(blocks: DataFrame, size: str, name: str) -> DataFrame:
