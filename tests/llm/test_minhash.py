@@ -1,12 +1,13 @@
 import random
-from itertools import combinations
+from itertools import combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from stockloom.llm import queries, queries_sql
-from stockloom.llm.minhash import Shingling, drop_near_duplicates, near_duplicate_classes, signatures
+from stockloom.llm.arrays import noise
+from stockloom.llm.minhash import BINS, Shingling, drop_near_duplicates, near_duplicate_classes, signatures
 from stockloom.llm.stars import star_edges, verified_classes
 from tests.llm.corpus import assert_other_columns_kept, documents, odd_rows, prose, smallest_reachable, words_of
 from tests.support import assert_same_rows, frame, records, sql_records, tuples
@@ -73,6 +74,18 @@ def test_densified_signatures_estimate_similarity_at_any_set_size(size):
     assert np.mean(found[::2] == found[1::2]) == pytest.approx(0.5, abs=0.03)
 
 
+def test_an_empty_bin_borrows_from_the_first_filled_one_that_it_probes():
+    texts = [prose(seed, words) for seed, words in enumerate([1, 2, 20, 2000, *[100] * 500])]
+    shingles, offsets = Shingling(1, 0.8).sets(pa.array([*texts, None]))
+    found = signatures(shingles, offsets)
+    assert not found[-1].any()
+    for signature, (start, stop) in zip(found.tolist(), pairwise(offsets[:6])):
+        minima = {value * BINS >> 64: value for value in reversed(shingles[start:stop].tolist())}
+        for own in range(BINS):
+            probes = (int(noise(attempt, BINS)[own]) % BINS for attempt in count())
+            assert signature[own] == minima[own if own in minima else next(filter(minima.__contains__, probes))]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = [row for row in odd_rows() if row[0] != 9101] + [(9200, prose(4, 30)), (9200, prose(5, 30))]
     result = records(drop_near_duplicates(documents(spark, rows, clashing=True)))
