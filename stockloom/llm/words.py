@@ -6,14 +6,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from stockloom.llm.arrays import mix, offsets_of, sizes
+from stockloom.llm.arrays import from_binary, mix
 
 # Any odd multiplier with well-spread bits will do; this is 2^64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
+# Words up to this length are hashed side by side, eight bytes a step, and longer ones one by one.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The word hashes of several texts, as a ragged array."""
@@ -24,14 +27,18 @@ class Words(NamedTuple):
 
 def hash_words(texts: pa.Array) -> Words:
     """Hash every word of every text. A null text has no words."""
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    codes = coded.indices.to_numpy()
-    # Splitting leaves an empty string where a text starts or ends with white space.
-    is_word = (sizes(coded.dictionary) > 0)[codes]
-    return Words(hashes[codes[is_word]], offsets_of(is_word)[offsets_of(sizes(split))])
+    data, offsets = from_binary(texts)
+    starts, ends = word_bounds(data, offsets)
+    lengths, padded = ends - starts, data.tobytes() + bytes(8)
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    hashes, unfinished = mix(lengths), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        chunks = eight_from[starts[unfinished] + done] & _FIRST_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = mix(hashes[unfinished] ^ chunks)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    long_words = map(slice, starts[unfinished].tolist(), ends[unfinished].tolist())
+    hashes[unfinished] = np.fromiter((xxh3_64_intdigest(padded[word]) for word in long_words), np.uint64)
+    return Words(hashes, np.searchsorted(starts, offsets))
 
 
 def hash_grams(hashes: np.ndarray, length: int) -> np.ndarray:
