@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, pairwise
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ BINS = 2**_BIN_BITS
 # The chance, at most, that a pair exactly at the threshold shares no bucket. It falls fast above the threshold.
 MISS_RATE = 1e-4
 
+_PROBES_PER_STEP = 2**16
 _SET_KEY = ["set_sum", "set_xor"]
 _SKETCH = "id long, digest long, n_shingles long, set_sum long, set_xor long, buckets array<long>"
 
@@ -181,14 +183,23 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     # Each empty bin probes its own sequence of bins, the same in every document, until it finds a filled one.
     empty = np.flatnonzero(~filled & np.repeat(np.diff(offsets) > 0, BINS))
-    for attempt in count():
-        if not len(empty):
-            return values.reshape(rows, BINS)
-        own_bins = empty % BINS
-        donors = empty - own_bins + (arrays.noise(attempt, BINS) % BINS).view(np.int64)[own_bins]
-        found = filled[donors]
-        values[empty[found]] = values[donors[found]]
-        empty = empty[~found]
+    tried = 0
+    while len(empty):
+        # The few bins that stay empty for long, those of tiny sets, make many attempts at once.
+        attempts = range(tried, tried + min(1 + _PROBES_PER_STEP // len(empty), BINS))
+        donors = empty + np.stack([_donor_distances(attempt) for attempt in attempts]).take(empty & (BINS - 1), axis=1)
+        hits = filled.take(donors)
+        found = hits.any(axis=0)
+        served = np.flatnonzero(found)
+        values[empty[served]] = values[donors[hits[:, served].argmax(axis=0), served]]
+        empty, tried = empty[~found], attempts.stop
+    return values.reshape(rows, BINS)
+
+
+@cache
+def _donor_distances(attempt: int) -> np.ndarray:
+    """How far from each bin the one lies that it probes in an attempt."""
+    return (arrays.noise(attempt, BINS) % BINS).astype(np.int16) - np.arange(BINS, dtype=np.int16)
 
 
 def _unpacked(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
