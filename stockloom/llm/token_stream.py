@@ -36,6 +36,9 @@ _RANGE_SHIFT = 32
 _FRAGMENTS_PER_CALL = 1024
 _PROBE_WORDS = ("It's", string.ascii_letters, "Größe", "ΟΔΟΣ", "Да", "12", "", " ")
 
+# Encoding briefly takes about twenty times the memory of its text, so it gets small portions.
+_PORTION_BYTES = 2 * 2**20
+
 # The Latin, Greek and Cyrillic letters lie below this code point. Normalising never joins two of them.
 _END_OF_ALPHABETS = 0x530
 
@@ -152,8 +155,9 @@ def map_blocks(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for rows in (batch[part] for batch in batches for part in arrays.portions(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in arrays.portions(batch["text"], _PORTION_BYTES)):
             ids = shared.value.encode(rows["text"])
+            arrays.release_memory()
             starts = seen + arrays.offsets_of(arrays.sizes(ids))
             numbers = (rows["range"][0].as_py() << _RANGE_SHIFT) + starts[:-1] // block_tokens
             seen = starts[-1]
