@@ -1,8 +1,14 @@
 """Suggesting a product's category from its name, with naive Bayes over its terms.
 
-The model is two tables of counts, so it can have any number of terms and categories. Names are never
-paired with all categories: each term nominates those that it is most often seen in, and the nominees are
-then scored exactly, on all of the name's terms.
+The model is two tables of counts, so it can have any number of terms and categories. Every category counts
+for every name, yet names are not paired with all categories. A term only raises the scores of the categories
+that it was seen in, so a score is built in three layers, each on as few rows as it depends on:
+
+1. every category as if it had none of the terms, once per number of terms;
+2. the categories of the widespread terms, once for all names that agree in those and in their number of terms;
+3. the nominees, which are the few categories of each other term, once per name.
+
+The winner is the best of any layer, and the probabilities that the layers add sum to that of all categories.
 """
 
 from __future__ import annotations
@@ -11,13 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import ascii_lower
-from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import top_per_group
+from stockloom.operators.joins import lookup, union_all
 from stockloom.runtime import materialize
 
+# A term that is seen in more categories is widespread. This divides the work and never changes a result.
 NOMINEES_PER_TERM = 3
 _SMOOTHING = 0.05
 
+# What a term adds to a score. Decimals add up to the same value in any order, so a rerun breaks ties the same way.
+_GAIN = f"CAST(ln(1 + count / {_SMOOTHING}D) AS decimal(14,12))"
+_PROFILE = ["length", "widespread"]
+
 # Chinese has no spaces, so its characters and their overlapping pairs stand in for words.
 _TERM_PATTERNS = (r"([\p{L}&&[^\p{IsHan}]]+)", r"(\p{IsHan})", r"(?=(\p{IsHan}{2}))")
 
@@ -25,19 +35,17 @@ _TERM_PATTERNS = (r"([\p{L}&&[^\p{IsHan}]]+)", r"(\p{IsHan})", r"(?=(\p{IsHan}{2
 def predict_categories(examples: DataFrame, products: DataFrame, nominees: int = NOMINEES_PER_TERM) -> DataFrame:
     """Add ``predicted_category`` and ``confidence``, learnt from the examples that have a category.
 
-    The confidence is the winner's probability among the nominees. Both are null if there is nothing to learn
+    The confidence is the winner's probability among all categories. Both are null if there is nothing to learn
     from. A name without known terms gets the commonest category, and its share of the examples.
     """
     examples = examples.where("category IS NOT NULL").select("name", "category")
     counts = materialize(_terms(examples).groupBy("term", "category").count())
     sizes = examples.groupBy("category").agg(F.count("*").alias("examples"))
     uses = counts.groupBy("category").agg(F.sum("count").alias("uses"))
-    categories = materialize(sizes.join(uses, "category", "left"))
-
-    scored = _scores(products.select("name").distinct(), counts, categories, nominees)
-    ranked = scored.groupBy("name").agg(F.expr("sort_array(collect_list(struct(-score AS cost, category))) AS ranks"))
-    chance = "1 / aggregate(ranks, 0D, (odds, other) -> odds + exp(ranks[0].cost - other.cost))"
-    winners = ranked.selectExpr("name", f"struct(ranks[0].category AS category, {chance} AS confidence) AS _winner")
+    vocabulary = counts.select(F.count_distinct("term")).scalar()
+    unseen = -F.ln(F.coalesce("uses", F.lit(0)) / _SMOOTHING + vocabulary)
+    categories = materialize(sizes.join(uses, "category", "left").withColumn("unseen", unseen))
+    winners = _winners(products.select("name").distinct(), counts, categories, nominees)
 
     commonest = "min(struct(-examples, category)).category AS category"
     fallback = categories.selectExpr(f"struct({commonest}, max(examples) / sum(examples) AS confidence)").scalar()
@@ -52,19 +60,54 @@ def with_filled_categories(products: DataFrame) -> DataFrame:
     return products.where("category IS NOT NULL").unionByName(filled)
 
 
-def _scores(names: DataFrame, counts: DataFrame, categories: DataFrame, nominees: int) -> DataFrame:
-    """The log probability of each name and nominee. A name's lists are bounded by its length."""
-    leading = top_per_group(counts, ["term"], [F.desc("count"), "category"], nominees)
-    per_name = lookup(_terms(names), leading, "term", "inner").groupBy("name")
-    listed = per_name.agg(F.collect_set("term").alias("terms"), F.collect_set("category").alias("nominees"))
-    asked = listed.select("name", F.explode("nominees").alias("category"), F.explode("terms").alias("term"))
-    # Decimals add up to the same value in any order, so a rerun breaks ties the same way.
-    weight = f"CAST(ln(coalesce(count, 0) + {_SMOOTHING}) AS decimal(8,6))"
-    per_nominee = lookup(asked, counts, ["term", "category"]).groupBy("name", "category")
-    summed = per_nominee.agg(F.expr(f"double(sum({weight})) AS evidence"), F.count("*").alias("terms"))
-    vocabulary = counts.select(F.count_distinct("term")).scalar()
-    score = F.ln("examples") + F.col("evidence") - F.col("terms") * F.ln(F.col("uses") + _SMOOTHING * vocabulary)
-    return lookup(summed, categories, "category").select("name", "category", score.alias("score"))
+def _winners(names: DataFrame, counts: DataFrame, categories: DataFrame, nominees: int) -> DataFrame:
+    """The ``_winner`` of each name that has a known term. A name's lists are bounded by its length."""
+    spread = counts.groupBy("term").agg((F.count("*") > nominees).alias("is_widespread"))
+    known = materialize(lookup(_terms(names), spread, "term", "inner"))
+    widespread = F.expr("sort_array(collect_list(if(is_widespread, term, NULL))) AS widespread")
+    profiled = materialize(known.groupBy("name").agg(F.count("*").alias("length"), widespread))
+
+    lengths = profiled.select(F.collect_set("length")).scalar()
+    bare = categories.withColumn("lengths", lengths).selectExpr("*", "explode(lengths) AS length", "0 AS gain")
+    shared = lookup(_profile_gains(profiled, counts), categories, "category")
+    own = lookup(_nominee_gains(known, profiled, counts), categories, "category")
+    layers = (
+        lookup(profiled, _tally(bare, ["length"], "1"), "length", "inner"),
+        lookup(profiled, _tally(shared, _PROFILE, "-expm1(-gain)"), _PROFILE, "inner"),
+        _tally(own, ["name"], "-expm1(-own_gain)"),
+    )
+    per_name = union_all(layer.select("name", "best", "scale", "mass") for layer in layers).groupBy("name")
+    summed = per_name.agg(F.min("best").alias("best"), F.expr("sort_array(collect_list(struct(scale, mass))) AS parts"))
+    odds = "aggregate(parts, 0D, (odds, part) -> odds + part.mass * exp(part.scale + best.cost))"
+    return summed.selectExpr("name", f"struct(best.category AS category, round(1 / {odds}, 9) AS confidence) _winner")
+
+
+def _profile_gains(profiled: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``gain`` of each category from the widespread terms of each distinct profile."""
+    asked = profiled.select(*_PROFILE).distinct().withColumn("term", F.explode("widespread"))
+    return lookup(asked, counts, "term", "inner").groupBy(*_PROFILE, "category").agg(F.expr(f"sum({_GAIN}) AS gain"))
+
+
+def _nominee_gains(known: DataFrame, profiled: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each nominee's ``gain`` from all terms of a name, and its ``own_gain`` from those that are not widespread."""
+    nominated = lookup(known.where("NOT is_widespread"), counts, "term", "inner").groupBy("name", "category")
+    nominees = lookup(nominated.agg(F.expr(f"sum({_GAIN}) AS own_gain")), profiled, "name")
+    asked = nominees.withColumn("term", F.explode_outer("widespread"))
+    per_nominee = lookup(asked, counts, ["term", "category"]).groupBy("name", "length", "category", "own_gain")
+    return per_nominee.agg(F.expr(f"own_gain + coalesce(sum({_GAIN}), 0) AS gain"))
+
+
+def _tally(gains: DataFrame, keys: list[str], new_share: str) -> DataFrame:
+    """A layer's ``best`` category per key, and the probability that it adds, as ``mass`` times e to the ``scale``.
+
+    ``new_share`` is the part of a category's probability that no earlier layer has counted. A key has one row
+    per scale, since the probabilities of a long name are too small for a double.
+    """
+    scored = gains.withColumn("score", F.expr("ln(examples) + length * unseen + double(gain)"))
+    return scored.groupBy(*keys, F.expr("100 * floor(score / 100) AS scale")).agg(
+        F.expr("min(struct(-score AS cost, category)) AS best"),
+        F.expr(f"sum(exp(score - 100 * floor(score / 100)) * {new_share}) AS mass"),
+    )
 
 
 def _terms(products: DataFrame) -> DataFrame:

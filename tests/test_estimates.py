@@ -1,6 +1,7 @@
 """Sketches stay within their error bounds, and models beat simple baselines on data that they did not see."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import islice
@@ -74,6 +75,43 @@ def test_ten_thousand_categories(spark):
     assert {(2, 10_005), (2, 20_005)} <= set(tuples(recommend(products, purchases), "buyer", "product_id"))
 
 
+def naive_bayes(examples, name):
+    """The likeliest category and its probability, from scoring every category."""
+    sizes, counts = Counter(category for _, category in examples), defaultdict(Counter)
+    for text, category in examples:
+        counts[category].update(set(text.split()))
+    vocabulary = set().union(*counts.values())
+    scores = {}
+    for category, seen in sorted(counts.items()):
+        total = seen.total() + 0.05 * len(vocabulary)
+        evidence = math.fsum(math.log((seen[term] + 0.05) / total) for term in vocabulary.intersection(name.split()))
+        scores[category] = math.log(sizes[category]) + evidence
+    best = max(scores, key=scores.get)
+    return best, pytest.approx(1 / sum(math.exp(score - scores[best]) for score in scores.values()), abs=1e-8)
+
+
+def test_a_small_category_wins_although_each_term_is_commoner_elsewhere(spark):
+    examples = [(term, term + letter) for term in ("dog", "rope") for letter in "abc"] * 100 + [("dog rope", "x")] * 50
+    products = frame(spark, "name string, category string", examples)
+    [found] = tuples(predict_categories(products, frame(spark, "name string", [("dog rope",)])))
+    assert found == ("dog rope", "x", pytest.approx(0.977, abs=0.001))
+
+
+@pytest.mark.parametrize("nominees", [0, 3, 100])
+def test_skewed_categories_equal_scoring_every_category(spark, nominees):
+    draw = random.Random(1)
+    words = [a + b + c for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefgh"]
+
+    def name():
+        return " ".join(draw.choices(words, [1 / rank for rank in range(1, len(words) + 1)], k=draw.randint(1, 6)))
+
+    examples = [(name(), f"c{rank}") for rank in range(1, 41) for _ in range(200 // rank)] + [("", "unnamed")] * 30
+    names = {name() for _ in range(300)} | {"", "unknown", "aaa unknown", " ".join(words)}
+    products = frame(spark, "name string", [(name,) for name in names])
+    predicted = predict_categories(frame(spark, "name string, category string", examples), products, nominees)
+    assert tuples(predicted) == [(name, *naive_bayes(examples, name)) for name in sorted(names)]
+
+
 def test_categories_with_little_or_nothing_to_learn_from(spark):
     products = frame(spark, "name string, category string", [("Rope 繩", "toys"), ("", None), ("🐾", None)])
     assert set(tuples(predict_categories(products, products), "predicted_category", "confidence")) == {("toys", 1.0)}
