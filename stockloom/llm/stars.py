@@ -56,19 +56,25 @@ def verified_classes(
     verifier: Verifier,
     block_bytes: int,
     unlinkable: Callable[[DataFrame], DataFrame] | None = None,
+    confirm: Callable[[pa.Scalar, pa.Scalar], bool] | None = None,
 ) -> DataFrame:
     """``id, component_id`` of everything that has a link, given a stored table of ``id, payload``.
 
     ``unlinkable`` gets the ``id, clan, payload`` of the leaves of crowded stars, and returns the ``id`` of those
-    that provably have no link to another clan among them. They are spared the tiles.
+    that provably have no link to another clan among them. They are spared the tiles. ``confirm`` is a costly
+    second test of two payloads, which each of the verifier's links must pass as well.
     """
 
     def verify_edges(edges: pa.RecordBatch) -> dict:
         linked = verifier.pairs(edges["hub_payload"], edges["payload"])
+        if confirm:
+            rows = np.flatnonzero(linked)
+            linked[rows] = [confirm(edges["hub_payload"][row], edges["payload"][row]) for row in rows]
         return {"hub": edges["hub"].filter(linked), "id": edges["id"].filter(linked)}
 
     def verify_tile(tile: Tile) -> dict:
-        left, right = np.nonzero(verifier.matrix(tile.left["payload"], tile.right["payload"], tile.wanted))
+        linked = verifier.matrix(tile.left["payload"], tile.right["payload"], tile.wanted)
+        left, right = np.nonzero(_confirmed_bridges(tile, linked, confirm) if confirm else linked)
         clans, roots, _ = forest(tile.left["clan"].to_numpy()[left], tile.right["clan"].to_numpy()[right])
         return {"node": clans, "component": roots}
 
@@ -86,3 +92,18 @@ def verified_classes(
     members = rest.join(payloads.withColumn("weight", F.length("payload") + _ROW_WEIGHT).hint("merge"), "id")
     bridges = compare_in_tiles(members, verify_tile, "node long, component long", block_bytes)
     return smallest_reachable(joined.unionByName(bridges))
+
+
+def _confirmed_bridges(tile: Tile, proposed: np.ndarray, confirm: Callable[[pa.Scalar, pa.Scalar], bool]) -> np.ndarray:
+    """Confirm the proposed links, except between clans that are connected by then, where they change no class."""
+    left, right = (side["payload"] for side in (tile.left, tile.right))
+    clans = np.concatenate([side["clan"].to_numpy() for side in (tile.left, tile.right)])
+    bridges, right_clans = np.zeros_like(proposed), clans[len(left) :]
+    for row in np.flatnonzero(proposed.any(axis=1)):
+        columns = np.flatnonzero(proposed[row])
+        while len(columns := columns[right_clans[columns] != clans[row]]):
+            column, columns = columns[0], columns[1:]
+            if confirm(left[row], right[column]):
+                bridges[row, column] = True
+                clans[clans == right_clans[column]] = clans[row]
+    return bridges
