@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.operators.feeds import ROW_KEY, SHEETS
@@ -20,6 +20,10 @@ from stockloom.schema import LAYOUTS
 _FILE = ["run_at", "sheet"]
 _READING = {"lineSep": "\n", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Rows are sorted in ranges of 2 ** _RANGE_BITS row numbers, and each range is cut into parts of about this size.
+_RANGE_BITS = 12
+_PART_BYTES = 2**20
+
 # A cell as RFC 4180 has it, up to its comma and right after the cell before.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
@@ -55,7 +59,10 @@ def read_downloads(spark: SparkSession, folder: str, sheets: Collection[str] = S
 
 
 def write_downloads(feed: DataFrame, folder: str) -> None:
-    """Write feed rows, headers included, to a new folder. Each file is streamed by one task, in ``row_no`` order."""
+    """Write feed rows, headers included, to a new folder, in ``row_no`` order.
+
+    Many tasks sort and render the parts of a file. Its own task only joins the finished parts.
+    """
 
     def quoted(cell: Column) -> Column:
         wrapped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -63,7 +70,13 @@ def write_downloads(feed: DataFrame, folder: str) -> None:
 
     record = F.array_join(F.transform("cells", quoted), ",", "")
     records = feed.select(F.unix_micros("run_at").alias("run_at"), "sheet", "row_no", record.alias("value"))
-    in_order = records.repartition(*_FILE).sortWithinPartitions(*ROW_KEY).drop("row_no")
+    so_far = Window.partitionBy(*_FILE, "range").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.octet_length("value")).over(so_far), F.lit(0))
+    placed = records.withColumn("range", F.shiftright("row_no", _RANGE_BITS))
+    per_part = placed.withColumn("part", F.floor(start / _PART_BYTES)).groupBy(*_FILE, "range", "part")
+    values = F.expr("sort_array(collect_list(struct(row_no, value))).value")
+    parts = per_part.agg(F.array_join(values, "\r\n", "").alias("value"))
+    in_order = parts.repartition(*_FILE).sortWithinPartitions(*_FILE, "range", "part").drop("range", "part")
     in_order.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
 
 

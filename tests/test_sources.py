@@ -4,10 +4,11 @@ import json
 import uuid
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockloom.cli import main
@@ -151,6 +152,18 @@ def test_downloads_keep_every_cell_when_many_tasks_read_one_file(spark, tmp_path
         assert tuples(read_downloads(spark, str(tmp_path / "out"), ["products"])) == rows
 
 
+def test_the_task_that_writes_a_download_only_joins_its_parts(spark, tmp_path):
+    cells = {row: [str(row) * (10_000 if 0 < row < 200 else 1)] if row % 9 else None for row in range(-5, 18_001)}
+    feed = table(spark, "feed_rows", [(NOW, "products", row, own) for row, own in cells.items()])
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as write:
+        write_downloads(feed.repartition(5), str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("*/*/part-*")
+    assert file.read_bytes() == "".join(f"{own[0] if own else ''}\r\n" for own in cells.values()).encode()
+    sizes = [size for size, in write.call_args.args[0]._df.select(F.octet_length("value")).collect()]
+    assert 1 < len(sizes) < 20
+    assert max(sizes) < 2**21
+
+
 # Files that are damaged on purpose.
 @pytest.mark.parametrize("content", [b'sku\n"open\nb\n', b'sku\n12" bowl\n5" bowl\n', b"sku\n\xff\n"])
 def test_an_unreadable_download_fails(spark, tmp_path, content):
