@@ -19,6 +19,9 @@ COMMANDS = (
     queries.wavelet_token_shards,
     queries.sequence_packing,
     queries.balanced_shards,
+    queries.collapsed_runs,
+    queries.conversation_prefixes,
+    queries.exact_top_k,
 )
 
 
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(metavar="query", required=True)
     for query in COMMANDS:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.add_argument("--data", required=True, help="the folder with documents.parquet or embeddings.parquet")
+        command.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")
         command.add_argument("--out", required=True, help="a new folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)

@@ -1,6 +1,7 @@
 """The corpus operators with production settings, as queries of the form ``query(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet`` and ``embeddings.parquet``. Vocabulary files come from ``TOKENIZER_DIR``.
+``data_dir`` holds ``documents.parquet``, ``embeddings.parquet`` and ``conversations.parquet``. Vocabulary files come
+from ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from stockloom.llm.language_id import identify_languages, learn_languages
 from stockloom.llm.lattice_dedup import near_duplicate_vectors
 from stockloom.llm.line_dedup import remove_repeated_lines
 from stockloom.llm.minhash import near_duplicate_classes
+from stockloom.llm.periodic_runs import collapse_periodic_runs
+from stockloom.llm.prefix_trie import prefix_trie
 from stockloom.llm.sharding import assign_shards
 from stockloom.llm.substring_dedup import remove_repeated_passages
 from stockloom.llm.token_shards import write_token_shards
 from stockloom.llm.token_stream import Encoder
+from stockloom.llm.top_k import nearest_neighbours
 from stockloom.runtime import materialize, scratch_folder
 from stockloom.sources.tables import table_path
 
@@ -105,3 +109,19 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(docs, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs of 12 words or more, and its text with each cut down to one period."""
+    return collapse_periodic_runs(read_documents(spark, data_dir)).select("doc_id", "n_words", "runs", "text")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening of a conversation, with how many share it and how much text that saves below it."""
+    return prefix_trie(spark.read.parquet(table_path(data_dir, "conversations"))).nodes.drop("node", "parent")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the highest inner product, in 64ths."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64)

@@ -1,4 +1,4 @@
-"""The results of the deduplication queries by brute force, in DuckDB SQL."""
+"""The results of the deduplication and search queries by brute force, in DuckDB SQL."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -67,3 +67,16 @@ SELECT doc_id, count(number) AS n_words, count(gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY number) FILTER (gone IS NULL), '')) AS kept_sha256
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN covered USING (doc_id, number) GROUP BY doc_id
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
