@@ -50,10 +50,11 @@ def merged_spans(spans: DataFrame, name: str) -> DataFrame:
     With starts and ends sorted apart, a merged span ends wherever the next start lies beyond the end.
     Equal spans are gathered once, so a list is bounded by its text however often the row repeats.
     """
-    distinct = "collect_set(shiftleft(bigint(start), 32) + end)"
+    # The JVM hashes a long by the exclusive or of its halves, so start and end together would nearly always collide.
+    distinct, start = "collect_set(shiftleft(bigint(start), 32) + (end - start))", "int(shiftright(span, 32))"
     bounds = spans.groupBy("doc_id", "digest").agg(
-        F.expr(f"sort_array(transform({distinct}, span -> int(shiftright(span, 32)))) AS starts"),
-        F.expr(f"sort_array(transform({distinct}, span -> int(span & {2**32 - 1}))) AS ends"),
+        F.expr(f"sort_array(transform({distinct}, span -> {start})) AS starts"),
+        F.expr(f"sort_array(transform({distinct}, span -> {start} + int(span & {2**32 - 1}))) AS ends"),
     )
     first = "filter(starts, (bound, i) -> coalesce(bound > get(ends, i - 1), true))"
     last = "filter(ends, (bound, i) -> coalesce(get(starts, i + 1) > bound, true))"

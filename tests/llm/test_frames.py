@@ -1,3 +1,5 @@
+import time
+
 from stockloom.llm.frames import merged_spans
 from tests.support import final_plan, frame
 
@@ -8,3 +10,10 @@ def test_the_spans_of_a_much_repeated_row_are_gathered_once(spark):
     merged = merged_spans(spans.selectExpr("*", "explode(sequence(1, 10000)) AS copy"), "spans")
     assert [tuple(span) for span in merged.first().spans] == [(0, 5), (7, 9), bounds[-1]]
     assert "partial_collect_set" in final_plan(merged)
+
+
+def test_two_hundred_thousand_spans_of_one_text_take_seconds(spark):
+    spans = spark.range(200_000).selectExpr("1 AS doc_id", "1 AS digest", "int(4 * id) AS start", "start + 3 AS end")
+    started = time.monotonic()
+    assert merged_spans(spans, "spans").selectExpr("size(spans)").first()[0] == 200_000
+    assert time.monotonic() - started < 20
