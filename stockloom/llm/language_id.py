@@ -17,17 +17,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import offsets_of
 from stockloom.llm.frames import computed, spare_name, with_fields
 from stockloom.operators.ordering import top_per_group
+from stockloom.runtime import materialize
 
 UNDETERMINED = "und"
 
-# Texts are parsed as stretches of this many bytes side by side. Each starts a new phrase, in every language alike.
-STRETCH_BYTES = 256
+# Texts are parsed as stretches of this many bytes side by side. Phrases run on from one into the next.
+STRETCH_BYTES = 512
+
+# A worker needs about 250 bytes for each byte of the model.
+MAX_MODEL_BYTES = 8 * 2**20
+MAX_LANGUAGES = 1000
+
+_RUN_UP_BYTES = 96
+_SHORT_ROW_BYTES = 2048
+_OVERSAMPLING = 4
 
 _UNSEEN, _PADDING = 0, 1
 _LITERAL_BITS = 8
@@ -35,26 +44,31 @@ _PREDICTION = "lang_pred string, score double"
 
 
 def learn_languages(
-    labelled: DataFrame, sample_rows: int = 1000, excerpt_chars: int = 400, sample_bytes: int = 2**16
+    labelled: DataFrame, sample_rows: int = 64, max_model_bytes: int = MAX_MODEL_BYTES
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows in which either is null, or that have no letter, teach nothing.
+    """Learn from ``sample_rows`` whole rows per language, of those that have a ``lang`` and a ``text`` with a letter.
 
-    Per language, ``sample_rows`` rows are drawn by hash and give ``excerpt_chars`` characters each, from a
-    random place. The distinct excerpts are kept up to ``sample_bytes``. A worker needs about 250 bytes per
-    byte kept, so lower that bound for dozens of languages.
+    Four times as many rows are drawn by hash, and the short ones among them come first, as they give the most variety
+    per byte. No text is cut. A row that would take its language beyond an equal share of ``max_model_bytes`` is passed
+    over, unless it is the first. A model that is still too large to broadcast is refused before it is fetched.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("doc_id", "text")
-    # Rows are thinned to twice the sample before the shuffle, or every task would send a full sample of its own.
-    rates = [(language, 2 * sample_rows / rows) for language, rows in usable.groupBy("lang").count().collect()]
-    rate = F.create_map(*(F.lit(part) for entry in rates for part in entry)).cast("map<string, double>")[F.col("lang")]
-    thinned = usable.where(draw / 2.0**64 + 0.5 <= rate)
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = thinned.select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
-    drawn = sorted(top_per_group(excerpts, ["lang"], ["draw"], sample_rows).collect())
+    counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    # Rows are thinned before the shuffle, or every task would send a full sample of its own.
+    rates = (F.lit(part) for language, rows in counts for part in (language, _OVERSAMPLING * sample_rows / rows))
+    rate, draw = F.create_map(*rates).cast("map<string, double>")[F.col("lang")], F.xxhash64("doc_id", "text")
+    thinned = usable.where(draw / 2.0**64 + 0.5 <= rate).select("lang", "text", draw.alias("draw"))
+    size = F.octet_length("text")
+    drawn = top_per_group(thinned, ["lang"], [F.greatest(size, F.lit(_SHORT_ROW_BYTES)), "draw"], sample_rows)
+    fits = F.sum(size).over(Window.partitionBy("lang").orderBy("position")) * len(counts) <= max_model_bytes
+    sample = materialize(drawn.withColumn("fits", fits).where("fits OR position = 1"))
+    if (total := sample.select(F.sum(size)).first()[0] or 0) > max_model_bytes:
+        raise ValueError(f"the sample has {total} bytes, but max_model_bytes is {max_model_bytes}")
     samples = {
-        language: b" ".join(dict.fromkeys(letters(row.excerpt) for row in rows)).strip()[:sample_bytes]
-        for language, rows in groupby(drawn, itemgetter(0))
+        language: b" ".join(dict.fromkeys(letters(row.text) for row in rows)).strip()
+        for language, rows in groupby(sorted(sample.select("lang", "position", "text").collect()), itemgetter(0))
     }
     return LanguageModel({language: sample for language, sample in samples.items() if sample})
 
@@ -107,11 +121,12 @@ class LanguageModel:
         padded = b"".join(text + bytes(-len(text) % STRETCH_BYTES) for text in words)
         steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, STRETCH_BYTES).T)
         first_stretches = offsets_of(-(-lengths // STRETCH_BYTES))
+        continues = ~np.isin(np.arange(first_stretches[-1]), first_stretches)
 
         winner, best = np.full(len(words), UNDETERMINED, object), np.full(len(words), np.inf)
         runner_up = _LITERAL_BITS * np.maximum(lengths, 1.0)
         for language, parser in self._parsers.items():
-            phrases = np.diff(offsets_of(parser.count_phrases(steps))[first_stretches])
+            phrases = np.diff(offsets_of(parser.count_phrases(steps, continues))[first_stretches])
             bits = np.where(lengths > 0, phrases * parser.phrase_bits, np.inf)
             winner[bits < best] = language
             best, runner_up = np.minimum(best, bits), np.minimum(runner_up, np.maximum(best, bits))
@@ -142,13 +157,35 @@ class CrossParser:
         table[:, _PADDING] = width
         self._table = table.ravel()
 
-    def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes, padded with zeros."""
-        states, phrases = np.full(steps.shape[1], _UNSEEN), np.zeros(steps.shape[1], np.int32)
+    def count_phrases(self, steps: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many phrases start in each column of a matrix of bytes, padded with zeros.
+
+        A column that ``continues`` the one before starts in that one's last state. Parses from different places soon
+        agree, so a short run-up nearly always finds that state. Where it was wrong, the column is parsed again.
+        """
+        guesses, _ = self._side_by_side(steps[-_RUN_UP_BYTES:], np.full(len(continues), _UNSEEN))
+        entries = np.where(continues, np.roll(guesses, 1), _UNSEEN)
+        exits, phrases = self._side_by_side(steps, entries)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while column < len(continues) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                exits[column], phrases[column] = self._alone(steps[:, column], int(entries[column]))
+                column += 1
+        return phrases
+
+    def _side_by_side(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int32)
         for step in steps:
             states = self._table.take(states.astype(np.intp) * self._width + self._symbols.take(step))
             phrases += states < self._width
-        return phrases
+        return states, phrases
+
+    def _alone(self, column: np.ndarray, state: int) -> tuple[int, int]:
+        table, width, phrases = self._table.data, self._width, 0
+        for symbol in self._symbols.take(column).tolist():
+            state = table[state * width + symbol]
+            phrases += state < width
+        return state, phrases
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:

@@ -1,14 +1,23 @@
+import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockloom.llm import queries
-from stockloom.llm.language_id import CrossParser, LanguageModel, identify_languages, keep_identified, learn_languages
-from tests.llm.corpus import assert_other_columns_kept, documents, with_clashing_columns
+from stockloom.llm.language_id import (
+    CrossParser,
+    LanguageModel,
+    identify_languages,
+    keep_identified,
+    learn_languages,
+    letters,
+)
+from tests.llm.corpus import assert_other_columns_kept, documents, prose, with_clashing_columns
 from tests.support import frame, records, stored, tuples
 
 LAYOUT = "doc_id long, text string, lang string"
@@ -27,7 +36,40 @@ def test_phrases_equal_a_greedy_substring_search(sample, text):
         longest = max((size for size in range(1, len(rest) + 1) if rest[:size] in sample), default=1)
         phrases, rest = phrases + 1, rest[longest:]
     steps = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert CrossParser(sample.encode()).count_phrases(steps).tolist() == [phrases]
+    assert CrossParser(sample.encode()).count_phrases(steps, np.array([False])).tolist() == [phrases]
+
+
+def bits_by_search(sample: bytes, text: bytes) -> float:
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases * math.log2(len(sample) + 256)
+
+
+def test_predictions_of_long_texts_equal_a_greedy_substring_search():
+    samples = {"a": letters(prose(1, 1500, 300)), "b": letters(prose(2, 1200)), "c": b"abcabca"}
+    texts = [prose(1, 1500, 300), prose(3, 2000, 300), prose(4, 900) + prose(2, 1200), "abc" * 3000, prose(5, 3000)]
+    for text, found in zip(texts, LanguageModel(samples).predict(pa.array(texts)).to_pylist(), strict=True):
+        (best, winner), (second, _), _ = sorted((bits_by_search(samples[key], letters(text)), key) for key in samples)
+        assert found == {"lang_pred": winner, "score": pytest.approx(1 - best / min(second, 8 * len(letters(text))))}
+
+
+def test_the_sample_is_whole_rows_and_its_size_is_checked(spark):
+    texts = [prose(seed, 700) for seed in range(30)]
+    labelled = frame(spark, LAYOUT, [(doc_id, text, "en") for doc_id, text in enumerate(texts)])
+
+    def rows_learned(**bounds) -> int:
+        sample = learn_languages(labelled, **bounds).samples["en"]
+        whole = [letters(text) for text in texts if letters(text) in sample]
+        assert len(b" ".join(whole)) == len(sample)
+        return len(whole)
+
+    assert [rows_learned(sample_rows=5), rows_learned(), rows_learned(max_model_bytes=7000)] == [5, 30, 2]
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        learn_languages(labelled, max_model_bytes=1000)
 
 
 def test_odd_rows(spark):
