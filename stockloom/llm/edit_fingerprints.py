@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from stockloom.llm import arrays
 from stockloom.llm.frames import computed, map_portions
 from stockloom.llm.stars import BLOCK_BYTES, star_edges, star_members, verified_classes
-from stockloom.operators.joins import matching, union_all
 from stockloom.operators.ordering import top_per_group
 from stockloom.runtime import materialize, self_cleaning
 
@@ -36,12 +34,8 @@ COIN_STEPS = 1024
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 _BY_CHANCE = SAMPLES / len(_HEX)
 _SEGMENT = 256
-_ANCHOR = 24
 _PORTION_BYTES = 12 * 2**20
 
-# Texts are fetched in this many passes, so that only a part of the corpus lies in shuffle files at a time.
-_FETCH_PASSES = 3
-
 
 def fingerprint(text: str = "text") -> Column:
     """The fingerprint of each whole text in a column: 256 hexadecimal digits.
@@ -78,42 +72,16 @@ def similar_classes(
     Rows without an id or fingerprint are left out. Empty texts are equal, so they form one class. Of rows that
     share an id the smallest fingerprint stands for all. Other columns are ignored, and no rows give no rows.
     """
-    verifier = _Verifier(min_likeness, max_edits, by_length=False)
+    verifier = _Verifier(min_likeness, max_edits)
     usable = fingerprinted.where("doc_id IS NOT NULL AND fingerprint IS NOT NULL")
     documents = _payloads(usable, with_text=max_edits is not None)
-    stars = _stars(documents, verifier)
+    stars = star_edges(materialize(map_portions(documents, verifier.bands, "id long, buckets array<long>", "payload")))
     candidates = materialize(documents.join(star_members(stars).hint("shuffle_hash"), "id"))
     confirm = None if max_edits is None else verifier.confirm
     classes = documents.join(verified_classes(stars, candidates, verifier, block_bytes, confirm=confirm), "id", "left")
     return classes.selectExpr("id AS doc_id", "coalesce(component_id, id) AS component_id")
 
 
-@self_cleaning
-def confirmed_classes(
-    fingerprinted: DataFrame, docs: DataFrame, min_likeness: float = 0.9, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Like ``similar_classes``, but each link is confirmed on the whole texts, since samples can agree by chance.
-
-    ``docs`` has the ``doc_id, text`` that the fingerprints were made from. The edit distance of two linked texts
-    is at most ``1 - min_likeness`` of the longer one's length. Only texts whose fingerprints have a link are stored.
-    """
-    sampled = similar_classes(fingerprinted, min_likeness, block_bytes=block_bytes).toDF("id", "hub")
-    members = materialize(star_members(sampled.where("id != hub")).toDF("doc_id"))
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    shares = (f"pmod(xxhash64(doc_id), {_FETCH_PASSES}) = {turn}" for turn in range(_FETCH_PASSES))
-    parts = (matching(texts.where(share), members).withColumn("fingerprint", fingerprint()) for share in shares)
-    candidates = union_all(_payloads(part, with_text=True) for part in parts)
-
-    verifier = _Verifier(min_likeness, None, by_length=True)
-    stars = _stars(candidates, verifier)
-    confirmed = verified_classes(stars, candidates, verifier, block_bytes, confirm=verifier.confirm)
-    return sampled.join(confirmed, "id", "left").selectExpr("id AS doc_id", "coalesce(component_id, id) component_id")
-
-
-def _stars(payloads: DataFrame, verifier: _Verifier) -> DataFrame:
-    return star_edges(materialize(map_portions(payloads, verifier.bands, "id long, buckets array<long>", "payload")))
-
-
 def _payloads(fingerprinted: DataFrame, with_text: bool) -> DataFrame:
     """A stored table of the smallest ``payload`` of each ``id``."""
     content = "concat(fingerprint, coalesce(text, ''))" if with_text else "fingerprint"
@@ -225,52 +193,12 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     return furthest.get(goal) == len(a)
 
 
-def within_share(a: str, b: str, share: float) -> bool:
-    """Whether the Levenshtein distance is at most ``share`` of the longer text's length."""
-    bound = math.floor(share * max(len(a), len(b)) + 1e-6)
-    return abs(len(a) - len(b)) <= bound and (_anchored_edits(a, b) <= bound or edit_distance(a, b) <= bound)
-
-
-def _anchored_edits(a: str, b: str) -> int:
-    """An upper bound on the distance, from cutting both texts at stretches that they share. Linear for near copies."""
-    edits = row = column = 0
-    for cut in range(_SEGMENT, len(a) - _ANCHOR, _SEGMENT):
-        found = b.find(a[cut : cut + _ANCHOR], column, column + 2 * (cut - row))
-        if found >= 0:
-            edits += edit_distance(a[row:cut], b[column:found])
-            row, column = cut, found
-    return edits + edit_distance(a[row:], b[column:])
-
-
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance, with each column of its table held as the bits of two integers (Myers, 1999)."""
-    if a == b:
-        return 0
-    for _ in range(2):
-        shared = len(commonprefix([a, b]))
-        a, b = a[shared:][::-1], b[shared:][::-1]
-    points = np.frombuffer(a.encode("utf-32-le"), "<u4")
-    places = {
-        character: int.from_bytes(np.packbits(points == ord(character), bitorder="little").tobytes(), "little")
-        for character in set(a) & set(b)
-    }
-    ones = (1 << len(a)) - 1
-    rises, falls = ones, 0
-    for character in b:
-        free = places.get(character, 0) | falls
-        level = (((free & rises) + rises) ^ rises) | free
-        grown = (falls | (ones ^ (level | rises))) << 1 | 1
-        rises, falls = ((rises & level) << 1 | (ones ^ (grown | level))) & ones, grown & level
-    return len(b) + rises.bit_count() - (falls & ones).bit_count()
-
-
 @dataclass(frozen=True)
 class _Verifier:
     """Works on payloads that start with a fingerprint, followed by the text if there is a bound on edits."""
 
     min_likeness: float
     max_edits: int | None
-    by_length: bool
 
     def __post_init__(self) -> None:
         if not 0 < self.min_likeness <= 1:
@@ -278,9 +206,8 @@ class _Verifier:
 
     def bands(self, documents: pa.RecordBatch) -> dict:
         differing = math.floor((1 - self.min_likeness) * (SAMPLES - _BY_CHANCE) + 1e-9)
-        width = SAMPLES // (differing + 1)
-        banded = _digits(documents["payload"])[:, :, : width * (differing + 1)].reshape(len(documents), -1)
-        return {"id": documents["id"], "buckets": arrays.rows_to_lists(arrays.band_keys(banded, width))}
+        buckets = sample_bands(documents["payload"], SAMPLES // (differing + 1), differing + 1)
+        return {"id": documents["id"], "buckets": buckets}
 
     def pairs(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         return _agreement(_digits(left), _digits(right)) >= self.min_likeness
@@ -291,9 +218,13 @@ class _Verifier:
 
     def confirm(self, left: pa.Scalar, right: pa.Scalar) -> bool:
         a, b = (payload.as_py()[DIGITS:].decode() for payload in (left, right))
-        if self.max_edits is not None and not within_edits(a, b, self.max_edits):
-            return False
-        return not self.by_length or a == b or within_share(a, b, 1 - self.min_likeness)
+        return within_edits(a, b, self.max_edits)
+
+
+def sample_bands(payloads: pa.Array, width: int, bands: int) -> pa.ListArray:
+    """The bucket keys of fingerprints: so many bands of ``width`` samples from each walk."""
+    banded = _digits(payloads)[:, :, : width * bands].reshape(len(payloads), -1)
+    return arrays.rows_to_lists(arrays.band_keys(banded, width))
 
 
 def _digits(payloads: pa.Array) -> np.ndarray:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm import packing, sentence_pieces
-from stockloom.llm.edit_fingerprints import confirmed_classes, fingerprint
+from stockloom.llm.edit_classes import edit_classes
+from stockloom.llm.edit_fingerprints import fingerprint
 from stockloom.llm.fragments import tokenizer_file
 from stockloom.llm.frames import span_total
 from stockloom.llm.language_id import identify_languages, learn_languages
@@ -59,10 +60,10 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and its class of texts that are at least 0.9 alike, by fingerprint and in full."""
+    """Every document's fingerprint, and its class of texts of n characters that are at most √n / 4 edits apart."""
     docs = read_documents(spark, data_dir)
     fingerprinted = materialize(docs.select("doc_id", fingerprint().alias("fingerprint")))
-    return fingerprinted.join(confirmed_classes(fingerprinted, docs), "doc_id", "left")
+    return fingerprinted.join(edit_classes(fingerprinted, docs), "doc_id", "left")
 
 
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

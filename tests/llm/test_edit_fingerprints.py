@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from stockloom.llm import edit_fingerprints as edit
 from stockloom.llm.arrays import mix, noise
-from stockloom.llm.queries import document_fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, smallest_reachable
 from tests.support import frame, tuples
 
@@ -61,21 +60,6 @@ def test_bounded_edit_distance_equals_the_full_table(a, b, bound):
     assert edit.within_edits(a, b, bound) == (levenshtein(a, b) <= bound)
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.text("ab😀", max_size=70), st.text("abé😀", max_size=70))
-def test_edit_distance_equals_the_full_table(a, b):
-    assert edit.edit_distance(a, b) == levenshtein(a, b)
-
-
-@pytest.mark.parametrize("text", [prose(1, 160), "abc " * 160], ids=["prose", "repetitive"])
-def test_the_share_of_edits_is_exact_at_its_bound(text):
-    # The typos and the moved passage are made up for the test.
-    for other in (with_typos(text, 40, 1), text[90:] + text[:90]):
-        distance, length = levenshtein(text, other), max(len(text), len(other))
-        assert edit.within_share(text, other, distance / length)
-        assert not edit.within_share(text, other, (distance - 1) / length)
-
-
 def test_likeness_falls_with_edit_distance_and_sees_the_whole_text(spark):
     rows = []
     for seed in range(40):
@@ -111,32 +95,12 @@ def test_classes_match_brute_force(spark, max_edits):
     assert 3 < len(set(classes.values())) < 120
 
 
-def test_texts_with_another_ending_stay_apart_although_their_samples_agree(spark, tmp_path):
-    # The endings and the typos are made up for the test.
-    endings = {doc_id: prose(doc_id % 3, 160) + prose(100 + doc_id % 30, 40) for doc_id in range(120)}
-    texts = {doc_id: with_typos(text, doc_id % 7, doc_id) for doc_id, text in endings.items()}
-    digits = {doc_id: np.array(list(step_by_step(text))).reshape(edit.WALKS, -1) for doc_id, text in texts.items()}
-    alike = [(a, b) for a, b in combinations(texts, 2) if (digits[a] != digits[b]).sum(axis=1).min() <= 6]
-    links = [
-        (a, b) for a, b in alike if 10 * edit.edit_distance(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))
-    ]
-    documents(spark, list(texts.items())).write.parquet(str(tmp_path / "documents.parquet"))
-    classes = dict(tuples(document_fingerprints(spark, str(tmp_path)), "doc_id", "component_id"))
-    assert classes == smallest_reachable(texts, links) != smallest_reachable(texts, alike)
-
-
-@pytest.mark.parametrize("confirmed", [False, True])
-def test_odd_rows(spark, confirmed):
+def test_odd_rows(spark):
     docs = documents(spark, odd_rows()[:-1], clashing=True).withColumn("fingerprint", edit.fingerprint())
-    classes = edit.confirmed_classes(docs, docs) if confirmed else edit.similar_classes(docs)
+    classes = edit.similar_classes(docs)
     merged = {doc_id: label for doc_id, label in tuples(classes) if doc_id != label}
     assert merged == {9001: 9000, 9101: 9100, 2**62: -(2**62)}
 
 
-def test_nothing_to_confirm(spark):
-    docs = documents(spark, [(1, prose(1, 50)), (2, prose(2, 50))]).withColumn("fingerprint", edit.fingerprint())
-    assert tuples(edit.confirmed_classes(docs, docs)) == [(1, 1), (2, 2)]
-
-
 def test_no_rows(spark):
     assert edit.similar_classes(documents(spark, []).withColumn("fingerprint", edit.fingerprint())).collect() == []
