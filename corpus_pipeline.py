@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``documents``. Null, empty and letterless texts go in the first stage, and rows without
-an id and repeated rows in the third. No rows give no rows.
+an id and repeated rows in the third. Texts of any length are processed whole, of equal texts or passages the one
+with the smallest id stays, and extra columns are dropped. No rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from stockloom.runtime import self_cleaning
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+MIN_OWN_SHARE = 0.5
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them.
@@ -30,8 +33,13 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line windows that occurred before. Documents left without a word go."""
-    return _shortened(remove_repeated_lines(docs))
+    """Remove three-line windows that occurred before.
+
+    A document goes if that leaves it no word, or less than ``MIN_OWN_SHARE`` of its characters. It is then mostly
+    a copy, and its few changed lines would no longer resemble the original enough for the next stage to tell.
+    """
+    measured = docs.select(*DOCUMENT_COLUMNS).withColumn("n_chars", F.length("text"))
+    return _shortened(remove_repeated_lines(measured).where(F.length("text") >= MIN_OWN_SHARE * F.col("n_chars")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
