@@ -18,6 +18,8 @@ def test_each_stage_removes_its_case_and_clean_documents_pass(spark, tmp_path):
     clean |= {1: f"{one_line(1, 30)}\n{footer}", 2: article, 3: one_line(3, 100) + passage}
     clean[4] = one_line(4, 100) + " ".join(passage.split()[:40])
     dropped = {10: "12345 !!!", 11: None, 12: article, 13: article + "and more", 14: clean[1]}
+    clean[5] = "\n".join(one_line(200 + line, 25) for line in range(16))
+    dropped[17] = clean[5].replace(one_line(204, 25), "new " + one_line(204, 25)).replace(one_line(211, 3), "other ")
     shortened = {15: (one_line(15, 30), f"\n{footer}"), 16: (one_line(16, 100), passage.rstrip())}
     texts = clean | dropped | {doc_id: own + repeat for doc_id, (own, repeat) in shortened.items()}
     rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in texts.items()]
