@@ -2,6 +2,9 @@
 
 Stock deltas add up, so applying a run twice would corrupt the stock. Each run is therefore published
 in one step together with its rows in ``sync_runs``, and the sheets found there are skipped.
+
+Products and variants are dealt into parts by SKU. The job reads the parts that its sheets name, and each run
+rewrites only those in which it touches a row.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from stockloom.functions.instants import from_micros
 from stockloom.jobs.maintenance import highest_retired_id
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
-from stockloom.operators.joins import matching, union_all
+from stockloom.operators.joins import matching, union_all, without
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, highest_id
 from stockloom.runtime import concurrently, in_background, materialize, scratch_scope
-from stockloom.schema import PRODUCT_VARIANTS, PRODUCTS, Table
+from stockloom.schema import PRICE, PRODUCT, PRODUCT_VARIANTS, PRODUCTS, VARIANT, Table
 from stockloom.sources.downloads import read_downloads, write_downloads
+from stockloom.sources.parts import Parts
 from stockloom.sources.sheets import within_range
-from stockloom.sources.warehouse import Warehouse
+from stockloom.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +39,7 @@ CHANGE_LOG = "sync_change_log"
 QUARANTINE = "sync_quarantine"
 PATCHES = "sync_cell_patches"
 SHEET_REVISIONS = "sync_sheets"
+CHANGE_FEED = "catalog_changes"
 
 # A backlog is judged a day at a time, which bounds the fold over each SKU's runs.
 RUNS_PER_PASS = 48
@@ -42,18 +47,33 @@ RUNS_PER_PASS = 48
 # The cells of a download that the sync reads: all rows below the header.
 CELL_RANGES = {PRODUCT_SHEET: "A2:L", VARIANT_SHEET: "A2:H"}
 
+# A table is dealt anew once it should have this many times its parts.
+_OUTGROWN = 4
+
+_ENTITY_TYPES = {PRODUCTS: PRODUCT, PRODUCT_VARIANTS: VARIANT}
+_CHANGE_LAYOUT = (
+    "run_at timestamp, entity_type string, sku string, action string, changed_fields string, "
+    f"old_price {PRICE}, new_price {PRICE}, old_stock int, new_stock int, revision int"
+)
+
+
+class LateRows(RuntimeError):
+    """Rows came for a sheet that was applied without them. They are now in the quarantine, so a rerun passes."""
+
 
 @dataclass(frozen=True)
 class SyncOptions:
-    """Which sheets to apply, and two choices on how.
+    """Which sheets to apply, and how.
 
     ``roll_up_all_variants`` totals every stored variant of a parent instead of those in the run.
     ``slug_batch_size`` keeps slugs unique only within batches of that many SKUs instead of the run.
+    ``change_feed`` logs the old and new values of every touched row, for ``catalog_changes``.
     """
 
     sheets: tuple[str, ...] = SHEETS
     roll_up_all_variants: bool = False
     slug_batch_size: int | None = None
+    change_feed: bool = False
 
     def __post_init__(self) -> None:
         if not set(self.sheets) <= set(SHEETS):
@@ -64,10 +84,14 @@ FULL_SYNC = SyncOptions()
 
 
 def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions = FULL_SYNC) -> list[datetime]:
-    """Apply every run of ``feed`` that the warehouse has not seen, oldest first, and return their times."""
+    """Apply every run of ``feed`` that the warehouse has not seen, oldest first, and return their times.
+
+    Each run must be complete, since a sheet without rows counts as empty. Should further rows come for it in a later
+    feed, they are quarantined as ``late``, and the job raises ``LateRows`` after it has applied the new runs.
+    """
     warehouse.require(PRODUCTS.name, *([PRODUCT_VARIANTS.name] if VARIANT_SHEET in options.sheets else []))
     run_times = inventory.run_times(feed)
-    finished, applied = _finished_sheets(warehouse, run_times), []
+    finished, applied = finished_sheets(warehouse, run_times), []
     per_pass = 1 if options.roll_up_all_variants else RUNS_PER_PASS
     for done, alike in groupby(run_times, key=lambda run_at: finished.get(run_at, set())):
         sheets = tuple(sheet for sheet in options.sheets if sheet not in done)
@@ -82,9 +106,28 @@ def sync_inventory(warehouse: Warehouse, feed: DataFrame, options: SyncOptions =
             with scratch_scope(warehouse.spark):
                 _apply_runs(warehouse, source, runs[start : start + per_pass], sheets, options)
         applied += runs
+    if finished:
+        with scratch_scope(warehouse.spark):
+            _refuse_late_rows(warehouse, feed, min(finished), max(finished))
     return applied
 
 
+def deal_catalog(warehouse: Warehouse) -> None:
+    """Store products and variants in parts now. Otherwise the first run that touches a table writes all of it."""
+    names = [table.name for table in _ENTITY_TYPES]
+    tables = dict(zip(names, warehouse.require(*names)))
+    warehouse.publish(tables, parts={name: Parts.fitting("sku", rows.count()) for name, rows in tables.items()})
+
+
+def catalog_changes(warehouse: Warehouse, after_version: int = 0) -> DataFrame:
+    """Each row that a run touched, with its changed fields and its price and stock before and after.
+
+    Only syncs with ``change_feed`` are logged. ``revision`` is the warehouse version that brought a change, so a
+    consumer passes the version at which it last read to get what is new.
+    """
+    return warehouse.table(CHANGE_FEED, _CHANGE_LAYOUT).where(F.col("revision") > after_version)
+
+
 def sync_downloads(
     warehouse: Warehouse,
     folder: str,
@@ -116,7 +159,8 @@ def written_sheets(warehouse: Warehouse) -> DataFrame:
     return matching(revisions, newest).drop("revision")
 
 
-def _finished_sheets(warehouse: Warehouse, runs: list[datetime]) -> dict[datetime, set[str]]:
+def finished_sheets(warehouse: Warehouse, runs: list[datetime]) -> dict[datetime, set[str]]:
+    """The sheets that were applied, by run, from the first to the last of some ascending runs."""
     if not runs or not warehouse.has(RUNS):
         return {}
     meanwhile = warehouse.table(RUNS).where(F.col("run_at").between(runs[0], runs[-1]))
@@ -124,16 +168,56 @@ def _finished_sheets(warehouse: Warehouse, runs: list[datetime]) -> dict[datetim
     return {from_micros(run): set(sheets) for run, sheets in per_run.collect()}
 
 
+def _refuse_late_rows(warehouse: Warehouse, feed: DataFrame, first_run: datetime, last_run: datetime) -> None:
+    meanwhile = F.col("run_at").between(first_run, last_run)
+    counted, logged = (warehouse.table(name).where(meanwhile) for name in (RUNS, CHANGE_LOG))
+    repeated = matching(feed.where(meanwhile), counted.select("run_at", "sheet"))
+    late = materialize(without(repeated, logged.select(*ROW_KEY)))
+    if count := late.count():
+        ledger = inventory.late_ledger(late)
+        warehouse.publish(append={CHANGE_LOG: inventory.change_log(ledger), QUARANTINE: inventory.quarantine(ledger)})
+        raise LateRows(f"{count} rows came after their sheet was applied; they are in {QUARANTINE} as 'late'")
+
+
+@dataclass(frozen=True)
+class _Changes:
+    """What some runs do to the ``parts`` of a table: their rows' timeline, the SKUs touched, and those SKUs' parts."""
+
+    parts: Parts
+    timeline: DataFrame
+    skus: DataFrame
+    numbers: dict[datetime, list[int]]
+
+
+def _parts_in_reach(warehouse: Warehouse, table: Table, skus: DataFrame | None) -> Parts:
+    """The parts that hold the SKUs. Without any, or if the table has yet to be dealt to suit its size, all."""
+    stored, fitting = warehouse.parts(table.name), Parts.fitting("sku", warehouse.table(table.name).count())
+    if not stored or fitting.count >= _OUTGROWN * stored.count:
+        return fitting
+    return stored if skus is None else stored.holding(skus)
+
+
 def _apply_runs(
     warehouse: Warehouse, feed: DataFrame, runs: list[datetime], sheets: tuple[str, ...], options: SyncOptions
 ) -> None:
     """Work out all changes of the runs at once, then publish the runs one by one."""
     spark, feed = warehouse.spark, feed.where(F.col("run_at").isin(runs))
     with_products, with_variants = (sheet in sheets for sheet in SHEETS)
-    products = warehouse.table(PRODUCTS.name)
-    variants = warehouse.table(PRODUCT_VARIANTS.name).where(F.lit(with_variants))
-    listed = inventory.listed_products(feed)
-    listed = materialize(listed) if with_products else listed.limit(0)
+    variant_rows = feeds.variant_rows(feed).where(F.lit(with_variants))
+    named = {
+        PRODUCTS: feeds.product_rows(feed).select("sku").union(variant_rows.select("parent_sku")),
+        PRODUCT_VARIANTS: variant_rows.select("sku"),
+    }
+    # Unlisted variants and former parents may lie in any part.
+    reach = {table: None if options.roll_up_all_variants else skus for table, skus in named.items()}
+    counted = inventory.listed_products(feed)
+    listed, product_parts, variant_parts = concurrently(
+        spark,
+        lambda: materialize(counted) if with_products else counted.limit(0),
+        *(partial(_parts_in_reach, warehouse, table, skus) for table, skus in reach.items()),
+    )
+    products = warehouse.rows_in(PRODUCTS.name, product_parts)
+    variants = warehouse.rows_in(PRODUCT_VARIANTS.name, variant_parts).where(F.lit(with_variants))
 
     def new_slugs() -> DataFrame:
         if not with_products:
@@ -148,31 +232,39 @@ def _apply_runs(
         last_id = max(highest_id(stored.select("id"), *referring), highest_retired_id(warehouse, table.name))
         return inventory.new_keys(verdicts, stored, length, last_id)
 
-    def timeline(table: Table, changes: DataFrame) -> DataFrame:
-        rows = inventory.timeline(warehouse.table(table.name), table, changes)
-        return materialize(rows) if len(runs) > 1 else rows
-
     with in_background(spark, new_slugs) as slugs:
-        variant_rows = feeds.variant_rows(feed).where(F.lit(with_variants))
         verdicts = inventory.judge(listed, variant_rows, products, variants, options.roll_up_all_variants)
     with in_background(spark, lambda: _by_run(inventory.ledger(feed, verdicts))) as ledger:
-        parent_ids = variants.select("product_id")
+        parent_ids = warehouse.table(PRODUCT_VARIANTS.name).where(F.lit(with_variants)).select("product_id")
         product_keys, variant_keys = concurrently(
             spark,
             lambda: new_keys(with_products, PRODUCTS, verdicts.products, PRODUCT_ID_LENGTH, parent_ids),
             lambda: new_keys(with_variants, PRODUCT_VARIANTS, verdicts.variants, VARIANT_ID_LENGTH),
         )
-        changes = {PRODUCTS: inventory.product_changes(verdicts.products, slugs.result(), product_keys)}
+        values = inventory.product_changes(verdicts.products, slugs.result(), product_keys)
+        steps = {PRODUCTS: partial(_changes, PRODUCTS, product_parts, products, verdicts.products, values, runs)}
         if with_variants:
             parents = products.select(*product_keys.columns).unionByName(product_keys)
-            changes[PRODUCT_VARIANTS] = inventory.variant_changes(verdicts.variants, parents, variant_keys)
-        timelines = dict(zip(changes, concurrently(spark, *(partial(timeline, *entry) for entry in changes.items()))))
+            values = inventory.variant_changes(verdicts.variants, parents, variant_keys)
+            step = partial(_changes, PRODUCT_VARIANTS, variant_parts, variants, verdicts.variants, values, runs)
+            steps[PRODUCT_VARIANTS] = step
+        changes = dict(zip(steps, concurrently(spark, *steps.values())))
 
     for run_at in runs:
-        _publish_run(warehouse, run_at, sheets, timelines, ledger.result())
+        _publish_run(warehouse, run_at, sheets, changes, ledger.result(), options.change_feed)
         log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
 
 
+def _changes(
+    table: Table, parts: Parts, stored: DataFrame, verdicts: DataFrame, values: DataFrame, runs: list[datetime]
+) -> _Changes:
+    rows, skus = inventory.timeline(stored, table, values), inventory.touched_skus(verdicts)
+    per_run = skus.groupBy(F.unix_micros("run_at")).agg(F.collect_set(parts.number()))
+    with in_background(rows.sparkSession, per_run.collect) as numbers:
+        timeline = materialize(rows) if len(runs) > 1 else rows
+    return _Changes(parts, timeline, skus, {from_micros(run): touched for run, touched in numbers.result()})
+
+
 def _by_run(rows: DataFrame) -> DataFrame:
     """Write rows down in order of run, so that reading one run skips the pages of the others."""
     return materialize(rows.sortWithinPartitions("run_at"))
@@ -182,21 +274,37 @@ def _publish_run(
     warehouse: Warehouse,
     run_at: datetime,
     sheets: tuple[str, ...],
-    timelines: dict[Table, DataFrame],
+    changes: dict[Table, _Changes],
     ledger: DataFrame,
+    change_feed: bool,
 ) -> None:
     in_run, revision = F.col("run_at") == run_at, F.lit(warehouse.version + 1)
+    touched = {table: own.parts.only(own.numbers[run_at]) for table, own in changes.items() if run_at in own.numbers}
+
+    def rewritten(table: Table) -> Parts:
+        whole = Parts(touched[table].key, touched[table].count)
+        return touched[table] if warehouse.parts(table.name) == whole else whole
+
+    def compared(after: Warehouse, table: Table) -> DataFrame:
+        skus = changes[table].skus.where(in_run).selectExpr("run_at", f"'{_ENTITY_TYPES[table]}' AS entity_type", "sku")
+        return inventory.row_changes(skus, *(side.rows_in(table.name, touched[table]) for side in (warehouse, after)))
+
+    def read_back(after: Warehouse) -> Tables:
+        return {CHANGE_FEED: union_all(compared(after, table) for table in touched).withColumn("revision", revision)}
+
     # The product sheet is patched by a roll-up even when it is not itself applied.
     patched = ledger.where(in_run)
     applied = patched.where(F.col("sheet").isin(*sheets))
     run = warehouse.spark.range(1, numPartitions=1).withColumn("run_at", F.lit(run_at))
     warehouse.publish(
-        replace={table.name: inventory.snapshot(rows, table, run_at) for table, rows in timelines.items()},
+        replace={table.name: inventory.snapshot(changes[table].timeline, table, run_at) for table in touched},
+        parts={table.name: rewritten(table) for table in touched},
         append={
             RUNS: inventory.run_counts(applied, run, sheets),
             CHANGE_LOG: inventory.change_log(applied),
-            QUARANTINE: applied.where(inventory.QUARANTINED).selectExpr(*ROW_KEY, "outcome AS reason", "cells"),
+            QUARANTINE: inventory.quarantine(applied),
             PATCHES: inventory.cell_patches(patched).withColumn("revision", revision),
             SHEET_REVISIONS: feeds.patched_rows(patched).withColumn("revision", revision),
         },
+        derive=read_back if change_feed and touched else None,
     )

@@ -37,6 +37,9 @@ from stockloom.schema import PRICE, PRODUCTS, Table
 MERGED = "outcome IN ('inserted', 'updated')"
 QUARANTINED = "outcome NOT IN ('inserted', 'updated', 'superseded')"
 
+# The fields that the change feed watches, in the order in which it names them.
+WATCHED_FIELDS = ("name", "price", "product_id", "ready_for_sale", "short_desc", "slug", "stock_count")
+
 # A report judges this many runs at once, which bounds what is held per SKU.
 RUNS_PER_REPORT_PASS = 256
 
@@ -152,6 +155,17 @@ def change_log(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr(*ROW_KEY, "sku", "outcome", "stock_before", "stock_after")
 
 
+def quarantine(ledger: DataFrame) -> DataFrame:
+    """The feed rows that were refused, with the ``reason`` and their cells."""
+    return ledger.where(QUARANTINED).selectExpr(*ROW_KEY, "outcome AS reason", "cells")
+
+
+def late_ledger(feed: DataFrame) -> DataFrame:
+    """The ledger of rows that came after their sheet was applied, and so change nothing."""
+    outcome = ("sku", "'late' AS outcome", "int(NULL) AS stock_before", "int(NULL) AS stock_after", "cells")
+    return union_all(typed(feed).selectExpr(*ROW_KEY, *outcome) for typed in (feeds.product_rows, feeds.variant_rows))
+
+
 def run_counts(ledger: DataFrame, runs: DataFrame, sheets: tuple[str, ...] = SHEETS) -> DataFrame:
     """The ledger's totals for each ``run_at`` in ``runs`` and each sheet, with zeros for an empty sheet."""
     expected = runs.select("run_at", F.explode(F.lit(list(sheets))).alias("sheet"))
@@ -228,6 +242,32 @@ def snapshot(timeline: DataFrame, table: Table, run_at: datetime) -> DataFrame:
     return so_far.selectExpr(*(latest.format(column) if column in changed else column for column in table.columns))
 
 
+def touched_skus(verdicts: DataFrame) -> DataFrame:
+    """``(run_at, sku)`` of the rows that each run inserts, updates or rolls up, even if no value changes."""
+    return verdicts.where(f"{MERGED} OR rolled_up IS NOT NULL").select("run_at", "sku")
+
+
+def row_changes(touched: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare one run's ``touched_skus`` in two versions of their table.
+
+    ``changed_fields`` lists the ``WATCHED_FIELDS`` that differ, where null differs from empty text. An inserted
+    row has none, and no old values.
+    """
+    fields = [field for field in WATCHED_FIELDS if field in after.columns]
+    values = f"struct({', '.join(fields)})"
+    differing = ", ".join(f"if(old.{field} <=> new.{field}, NULL, '{field}')" for field in fields)
+    written = touched.join(after.selectExpr("sku", f"{values} AS new"), "sku")
+    return written.join(before.selectExpr("sku", f"{values} AS old"), "sku", "left").selectExpr(
+        *touched.columns,
+        "if(old IS NULL, 'inserted', 'updated') AS action",
+        f"if(old IS NULL, '', concat_ws(',', {differing})) AS changed_fields",
+        "old.price AS old_price",
+        "new.price AS new_price",
+        "old.stock_count AS old_stock",
+        "new.stock_count AS new_stock",
+    )
+
+
 def first_insertions(feed: DataFrame, products: DataFrame) -> DataFrame:
     """The products that a feed creates, as they are on creation and without a slug."""
     inserted = materialize(top_per_group(_creatable(listed_products(feed), products), ["sku"], ["run_at"], 1))

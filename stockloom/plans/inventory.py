@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.jobs import maintenance
-from stockloom.jobs.inventory import SyncOptions, sync_inventory
+from stockloom.jobs.inventory import SyncOptions, catalog_changes, deal_catalog, sync_inventory
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, VARIANT_SHEET
 from stockloom.operators.joins import lookup
@@ -38,6 +38,14 @@ def inventory_sync_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_list(_synced(spark, data_dir, SyncOptions()))
 
 
+def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog in parts, run the full job on it, and list each run's touched rows with old and new values."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    deal_catalog(warehouse)
+    sync_inventory(warehouse, read_table(spark, data_dir, "feed_rows", strict=True), SyncOptions(change_feed=True))
+    return catalog_changes(warehouse).drop("revision")
+
+
 def sync_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the full job does with each feed row, with the stock before and after."""
     return inventory.change_log(_preview(spark, data_dir))

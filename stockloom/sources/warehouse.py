@@ -3,6 +3,8 @@
 Parquet has no transactions, so a job writes its output to new folders and then adds one small
 manifest that lists the folders of every table. Readers see only the newest manifest. A job that
 dies earlier has changed nothing, and no job overwrites or removes a file. One job writes at a time.
+
+A table that is dealt into ``Parts`` has a folder per part, so a job can replace some parts and keep the others.
 """
 
 from __future__ import annotations
@@ -10,17 +12,18 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.runtime import concurrently, hadoop_path, scratch_folder
+from stockloom.runtime import concurrently, hadoop_path, materialize, scratch_folder
 from stockloom.schema import STORED_TABLES
+from stockloom.sources.parts import Parts
 from stockloom.sources.tables import read_table, require_layout, table_path
 
 Tables = Mapping[str, DataFrame]
@@ -38,6 +41,7 @@ class _Files(TypedDict):
     layout: str
     folders: list[str]
     appends: int
+    parts: NotRequired[tuple[str, int]]
 
 
 @dataclass(frozen=True)
@@ -93,14 +97,24 @@ class Warehouse:
             return self._manifest.tables[name]["folders"]
         return [table_path(self._manifest.seed_dir, name)] if self._is_seeded(name) else []
 
+    def parts(self, name: str) -> Parts | None:
+        """The parts into which the table is dealt, if it is."""
+        dealt = self._manifest.tables.get(name, {}).get("parts")
+        return Parts(*dealt) if dealt else None
+
     def table(self, name: str, layout: str | None = None) -> DataFrame:
         """The table as last published. One never written is empty, in its declared or the given layout."""
-        if files := self._manifest.tables.get(name):
-            return self.spark.read.load(files["folders"], format=files["format"], schema=files["layout"])
+        if name in self._manifest.tables:
+            return self._scan(name, self.folders(name))
         if self._is_seeded(name):
             return read_table(self.spark, self._manifest.seed_dir, name)
-        # The limit tells the optimizer that there are no rows, so it drops the joins with this table.
-        return self.spark.createDataFrame([], layout or STORED_TABLES[name].ddl).limit(0)
+        return self._no_rows(layout or STORED_TABLES[name].ddl)
+
+    def rows_in(self, name: str, parts: Parts) -> DataFrame:
+        """The table's rows in some parts. If it is dealt that way, no other file is opened."""
+        if self._is_dealt(name, parts):
+            return self._scan(name, list(filter(parts.covers, self.folders(name))))
+        return parts.rows_of(self.table(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""
@@ -122,51 +136,91 @@ class Warehouse:
         append: Tables | None = None,
         progress: Mapping[str, Any] | None = None,
         file_format: str = "parquet",
+        parts: Mapping[str, Parts] | None = None,
+        sort_by: Mapping[str, str] | None = None,
+        derive: Callable[[Warehouse], Tables] | None = None,
     ) -> None:
         """Replace some tables and then append to some, in one step.
 
-        An append copies no stored row, except that it now and then merges the latest appended folders. A
-        log's folders and the copies of each row thus grow with the logarithm of the number of appends.
-        """
-        outputs, kept, appends = dict(replace or {}), {}, {}
-        for name, rows in (append or {}).items():
-            if name in outputs:
-                outputs[name] = outputs[name].unionByName(rows)
-            else:
-                appends[name] = self._manifest.tables.get(name, {}).get("appends", 0) + 1
-                outputs[name], kept[name] = self._merged(name, self._like_stored(name, rows), appends[name])
-
-        attempt = f"{self.version + 1:010d}-{uuid.uuid4().hex}"
-        written, actions = {}, []
-        for name, rows in outputs.items():
-            target = f"{self.root}/{name}/{attempt}"
-            layout = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-            folders = [*kept.get(name, []), target]
-            written[name] = _Files(format=file_format, layout=layout, folders=folders, appends=appends.get(name, 0))
-            actions.append(partial(rows.write.save, target, file_format))
-            if self._is_seeded(name):
-                # A seed's missing column reads as nulls, which must not become part of the warehouse.
-                actions.append(partial(read_table, self.spark, self._manifest.seed_dir, name, strict=True))
-        concurrently(self.spark, *actions)
+        A table named in ``parts`` is dealt into those from now on, and only the chosen ones are replaced. Appending
+        to a dealt table rewrites the parts that gain a row.
+
+        Any other append copies no stored row, except that it now and then merges the latest appended folders. A
+        log's folders and the copies of each row thus grow with the logarithm of the number of appends. The files of
+        a log in ``sort_by`` are kept in order of that column, so that a filter on it skips most of them.
 
+        ``derive`` reads the tables as just written, and returns further rows to append in the same step.
+        """
+        replace, append, parts, sort_by = (given or {} for given in (replace, append, parts, sort_by))
+        attempt, writes = f"{self.version + 1:010d}-{uuid.uuid4().hex}", {}
+        for name, rows in replace.items():
+            rows = rows.unionByName(append[name]) if name in append else rows
+            writes[name] = partial(self._replaced, name, rows, attempt, file_format, parts.get(name, self.parts(name)))
+        for name in append.keys() - replace.keys():
+            writes[name] = partial(self._appended, name, append[name], attempt, file_format, sort_by.get(name))
+        after = self._after(writes)
+        if derive:
+            derived = derive(after).items()
+            after = after._after({name: partial(after._appended, name, rows, attempt) for name, rows in derived})
         before = self._manifest
-        self._commit(_Manifest(before.seed_dir, before.tables | written, before.progress | dict(progress or {})))
+        self._commit(_Manifest(before.seed_dir, after._manifest.tables, before.progress | dict(progress or {})))
 
     def compact(self, *names: str) -> None:
         """Rewrite tables that many appends have spread over small files."""
         self.publish(replace={name: self.table(name).hint("rebalance") for name in names})
 
-    def _merged(self, name: str, rows: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
-        """What the append with this number writes, and the folders that stay beside it."""
-        folders = self.folders(name)
-        staying = len(folders)
+    def _after(self, writes: Mapping[str, Callable[[], _Files]]) -> Warehouse:
+        """Do the writes side by side, and return the warehouse as it would be with them."""
+        # A seed's missing column reads as nulls, which must not become part of the warehouse.
+        seeded = filter(self._is_seeded, writes)
+        checks = [partial(read_table, self.spark, self._manifest.seed_dir, name, strict=True) for name in seeded]
+        written = dict(zip(writes, concurrently(self.spark, *writes.values(), *checks)))
+        after, before = copy.copy(self), self._manifest
+        after._manifest = _Manifest(before.seed_dir, before.tables | written, before.progress)
+        return after
+
+    def _replaced(self, name: str, rows: DataFrame, attempt: str, file_format: str, parts: Parts | None) -> _Files:
+        target = f"{self.root}/{name}/{attempt}"
+        layout = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        if not parts:
+            rows.write.save(target, file_format)
+            return _Files(format=file_format, layout=layout, folders=[target], appends=0)
+        if parts.chosen is not None:
+            if not self._is_dealt(name, parts):
+                raise ValueError(f"{name} is not dealt into {parts.count} parts by {parts.key}")
+            rows = self._like_stored(name, rows)
+        folders = [folder for folder in self.folders(name) if not parts.covers(folder)] + parts.write(rows, target)
+        return _Files(format="parquet", layout=layout, folders=folders, appends=0, parts=(parts.key, parts.count))
+
+    def _appended(
+        self, name: str, rows: DataFrame, attempt: str, file_format: str = "parquet", order: str | None = None
+    ) -> _Files:
+        rows = self._like_stored(name, rows)
+        if parts := self.parts(name):
+            gaining = parts.holding(rows := materialize(rows))
+            return self._replaced(name, self.rows_in(name, gaining).unionByName(rows), attempt, file_format, gaining)
+        folders, appends = self.folders(name), self._manifest.tables.get(name, {}).get("appends", 0) + 1
+        staying, number = len(folders), appends
         while number % FOLDERS_PER_MERGE == 0:
             staying, number = staying - (FOLDERS_PER_MERGE - 1), number // FOLDERS_PER_MERGE
         if staying < len(folders):
-            files = self._manifest.tables[name]
-            latest = self.spark.read.load(folders[staying:], format=files["format"], schema=files["layout"])
-            rows = latest.unionByName(rows).hint("rebalance")
-        return rows, folders[:staying]
+            rows = self._scan(name, folders[staying:]).unionByName(rows)
+            rows = rows.repartitionByRange(order) if order else rows.hint("rebalance")
+        files = self._replaced(name, rows.sortWithinPartitions(order) if order else rows, attempt, file_format, None)
+        return files | {"folders": folders[:staying] + files["folders"], "appends": appends}
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        files = self._manifest.tables[name]
+        if not folders:
+            return self._no_rows(files["layout"])
+        return self.spark.read.load(folders, format=files["format"], schema=files["layout"])
+
+    def _no_rows(self, layout: str) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops the joins with this table.
+        return self.spark.createDataFrame([], layout).limit(0)
+
+    def _is_dealt(self, name: str, parts: Parts) -> bool:
+        return self.parts(name) == Parts(parts.key, parts.count)
 
     def _is_seeded(self, name: str) -> bool:
         seed_dir, unwritten = self._manifest.seed_dir, name not in self._manifest.tables
