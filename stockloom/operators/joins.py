@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_RANGES_AROUND = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -48,6 +50,18 @@ def not_yet_in(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return without(rows, clashing.distinct())
 
 
+def around(rows: DataFrame, key: str) -> Column:
+    """A filter of a few dozen ranges that lets all values of an integer ``key`` in ``rows`` pass, and little else.
+
+    Unlike a join, it reaches Parquet's statistics, so a table sorted by the key is read only near those values.
+    """
+    low, high = rows.select(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretches = rows.groupBy(F.expr(f"{key} DIV {(high - low) // _RANGES_AROUND + 1}")).agg(F.min(key), F.max(key))
+    return F.expr(" OR ".join(f"{key} BETWEEN {first}L AND {last}L" for _, first, last in stretches.dropna().collect()))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name."""
     return reduce(DataFrame.unionByName, parts)

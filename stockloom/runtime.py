@@ -31,6 +31,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state lies off the heap, and a batch uploads only its changes to it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # These cannot change once a session exists.
@@ -110,6 +115,9 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
 
     Each step's shuffle files go as soon as the step is written, and the steps' tables when the result
     is. The operator's first argument must be a DataFrame.
+
+    Spark offers the shuffle clean-up only as a setting of the whole session. A query that another thread starts
+    meanwhile thus loses its shuffle files when it ends too, and computes them again if it is run a second time.
     """
 
     @wraps(operator)

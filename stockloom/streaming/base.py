@@ -36,7 +36,12 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(in_own_scratch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
+    return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).start()
+
+
+def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
+    """Where Spark keeps a stream's offsets and state."""
+    return f"{warehouse.root}/checkpoints/{name}"
 
 
 def is_new(warehouse: Warehouse, name: str, number: int) -> bool:

@@ -1,193 +1,137 @@
-"""Streaming jobs on the bot's updates, which come in order of arrival but count in order of sending.
+"""Streaming jobs on the bot's updates: drafts, sessions and awaited replies.
 
-An update that took a session's whole lifetime to arrive is late and left out. Nothing that still
-counts can therefore have been sent more than a lifetime before the latest arrival: up to that
-*horizon* the past is settled. State lives in warehouse tables rather than in per-key state, so one
-very busy user is spread over tasks exactly as in the batch jobs.
+Events come settled and once from ``send_order``, and are folded by the batch operators, so one very busy user is
+spread over tasks exactly as in the batch jobs. A batch appends new versions of the drafts or sessions that it
+changes and writes nothing else. Both lapse after a day of silence, so it reads only the last day of those logs.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockloom.functions.instants import micros, shifted
+from stockloom.functions.instants import shifted
 from stockloom.operators import drafts, sessions
-from stockloom.operators.chat import EVENT_COLUMNS, SEND_ORDER, draft_events, route_updates
+from stockloom.operators.chat import EVENT_COLUMNS, SEND_ORDER
 from stockloom.operators.drafts import DRAFT_COLUMNS, DRAFT_LAYOUT
-from stockloom.operators.joins import not_yet_in
-from stockloom.operators.merge import upsert_rows
-from stockloom.operators.ordering import top_per_group
+from stockloom.operators.joins import around, lookup, matching, not_yet_in
+from stockloom.operators.ordering import ordered_groups, top_per_group
 from stockloom.operators.sessions import SESSION_LIFETIME
 from stockloom.runtime import materialize
-from stockloom.schema import LAYOUTS
 from stockloom.sources.warehouse import Tables, Warehouse
-from stockloom.streaming.base import is_new, start_batches
-
-log = logging.getLogger(__name__)
+from stockloom.streaming.base import start_batches
+from stockloom.streaming.send_order import LIFETIME, UNTIL, SendOrder
 
-DRAFT_STREAM = "draft_workflow"
-PENDING_EVENTS = "pending_draft_events"
-LATEST_DRAFTS = "latest_drafts"
-PAST_DRAFTS = "past_drafts"
+DRAFT_STREAM = SendOrder("draft_workflow", EVENT_COLUMNS)
+DRAFT_VERSIONS = "draft_versions"
 
-SESSION_STREAM = "session_expiry"
-OPEN_SESSIONS = "open_chat_sessions"
+SESSION_STREAM = SendOrder("session_expiry", ("user_id", *SEND_ORDER, "chat_id", "event"))
+SESSION_VERSIONS = "chat_session_versions"
 EXPIRED_SESSIONS = "expired_chat_sessions"
 
 REPLIES = "awaited_replies"
 
-_LIFETIME = micros(SESSION_LIFETIME)
-_ACTIVITY_LAYOUT = (
+# A user who returns after their last draft has lapsed begins a new ``series``, in which drafts count from 1 again.
+_DRAFT_VERSION_LAYOUT = f"{DRAFT_LAYOUT}, series int, revision int, {UNTIL} bigint"
+_SESSION_LAYOUT = (
     "user_id bigint, opened_at timestamp, "
-    "last struct<sent_at: timestamp, update_id: bigint, chat_id: bigint>, events bigint"
+    f"last struct<sent_at: timestamp, update_id: bigint, chat_id: bigint>, events bigint, {UNTIL} bigint"
 )
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """How far a stream has read, in epoch microseconds, and how many updates came too late."""
-
-    latest: int = -(2**62)
-    late_updates: int = 0
-
-    @property
-    def horizon(self) -> int:
-        return self.latest - _LIFETIME
-
-
-def arrivals(warehouse: Warehouse, stream: str) -> Arrivals:
-    """The published progress of ``DRAFT_STREAM`` or ``SESSION_STREAM``."""
-    return Arrivals(**warehouse.progress(f"{stream}_arrivals", default={}))
-
-
 def start_draft_workflow(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Fold settled events into each user's latest draft, and hold back those that may yet be overtaken."""
+    """Fold settled events into their users' latest drafts, and log the drafts that they touch."""
 
-    def fold(timely: DataFrame, horizon: int) -> tuple[Tables, Tables]:
-        events = _pending_events(warehouse).unionByName(timely)
-        settled = F.unix_micros("sent_at") <= horizon
-        folded = _advanced_drafts(warehouse, events.where(settled))
-        latest = top_per_group(folded, ["user_id"], [F.desc("draft_no")], 1).drop("position")
-        past = folded.join(latest, ["user_id", "draft_no"], "left_anti")
-        return {LATEST_DRAFTS: latest, PENDING_EVENTS: events.where(~settled)}, {PAST_DRAFTS: past}
+    def fold(events: DataFrame, _: int) -> Tables:
+        return {} if events.isEmpty() else {DRAFT_VERSIONS: _touched_drafts(warehouse, events)}
 
-    return _start_on_events(updates, EVENT_COLUMNS, warehouse, DRAFT_STREAM, fold, every)
+    return DRAFT_STREAM.start(updates, warehouse, fold, every)
 
 
 def current_drafts(warehouse: Warehouse) -> DataFrame:
     """All drafts as they stand if no more updates come: the settled ones with the held-back events applied."""
-    recent = _advanced_drafts(warehouse, _pending_events(warehouse))
-    return warehouse.table(PAST_DRAFTS, DRAFT_LAYOUT).unionByName(recent).selectExpr(*DRAFT_COLUMNS)
+    logged = warehouse.table(DRAFT_VERSIONS, _DRAFT_VERSION_LAYOUT)
+    versions = logged.unionByName(_touched_drafts(warehouse, DRAFT_STREAM.unsettled(warehouse)))
+    newest = materialize(top_per_group(versions, ["user_id", "series", "draft_no"], [F.desc("revision")], 1))
+    numbered = ordered_groups(newest, ["user_id"], ["series", "draft_no"]).numbered("number").result()
+    return numbered.withColumn("draft_no", F.col("number").cast("int")).select(*DRAFT_COLUMNS)
 
 
 def start_session_expiry(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the open sessions, and retire those that no delayed event can still extend."""
+    """Extend the sessions of the users with settled events, and retire those whose end the horizon has passed."""
 
-    def merge(timely: DataFrame, horizon: int) -> tuple[Tables, Tables]:
-        activity = warehouse.table(OPEN_SESSIONS, _ACTIVITY_LAYOUT).unionByName(sessions.daily_activity(timely))
-        merged = materialize(sessions.merge_activity(activity).drop("session_no"))
-        over = F.unix_micros("last.sent_at") + _LIFETIME <= horizon
-        return {OPEN_SESSIONS: merged.where(~over)}, {EXPIRED_SESSIONS: merged.where(over)}
+    def merge(events: DataFrame, horizon: int) -> Tables:
+        activity, is_over = sessions.daily_activity(events), F.col(UNTIL) <= horizon
+        recent = _recent_sessions(warehouse)
+        users = activity.select("user_id").union(recent.where(is_over).select("user_id")).distinct()
+        merged = materialize(_extended(matching(recent, users), activity))
+        grew = F.unix_micros("last.sent_at") > SESSION_STREAM.published(warehouse).horizon
+        return {SESSION_VERSIONS: merged.where(grew & ~is_over), EXPIRED_SESSIONS: merged.where(is_over)}
 
-    columns = ("user_id", *SEND_ORDER, "chat_id", "event")
-    return _start_on_events(updates, columns, warehouse, SESSION_STREAM, merge, every)
+    return SESSION_STREAM.start(updates, warehouse, merge, every)
 
 
 def tracked_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions seen so far, and whether each had expired when the latest update arrived."""
-    retired, remaining = (warehouse.table(name, _ACTIVITY_LAYOUT) for name in (EXPIRED_SESSIONS, OPEN_SESSIONS))
-    expires_at = shifted("last.sent_at", SESSION_LIFETIME)
-    expired = F.unix_micros(expires_at) <= arrivals(warehouse, SESSION_STREAM).latest
-    return retired.unionByName(remaining).select(
-        "user_id", "opened_at", expires_at.alias("expires_at"), "events", expired.alias("expired")
+    remaining = _extended(_recent_sessions(warehouse), sessions.daily_activity(SESSION_STREAM.unsettled(warehouse)))
+    return remaining.unionByName(warehouse.table(EXPIRED_SESSIONS, _SESSION_LAYOUT)).select(
+        "user_id",
+        "opened_at",
+        shifted("last.sent_at", SESSION_LIFETIME).alias("expires_at"),
+        "events",
+        (F.col(UNTIL) <= SESSION_STREAM.published(warehouse).latest).alias("expired"),
     )
 
 
 def start_reply_matching(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the replies that the stored sessions are waiting for.
 
-    Updates may come in any order, so the output table itself tells which were passed on before, and Spark
-    keeps no state. Each batch is an ordinary job, in which a prompt with very many replies is split.
+    Updates may come in any order and however late, so the output table itself tells which were passed on before,
+    and Spark keeps no state. Each batch is an ordinary job, in which a prompt with very many replies is split.
     """
 
     def match_batch(batch: DataFrame, _: int) -> None:
         matches = sessions.awaited_replies(batch, warehouse.table("user_sessions")).distinct()
-        new = not_yet_in(materialize(matches, warehouse.spark), matched_replies(warehouse).select("update_id"))
-        warehouse.publish(append={REPLIES: new})
+        pass_on_once(warehouse, materialize(matches, warehouse.spark))
 
     return start_batches(updates, warehouse, REPLIES, match_batch, every)
 
 
-def matched_replies(warehouse: Warehouse) -> DataFrame:
-    """The replies that ``start_reply_matching`` has passed on."""
-    layout = "update_id bigint, session_id bigint, user_id bigint, sent_at timestamp, text string"
-    return warehouse.table(REPLIES, layout)
-
-
-def _start_on_events(
-    updates: DataFrame,
-    columns: Sequence[str],
-    warehouse: Warehouse,
-    stream: str,
-    apply: Callable[[DataFrame, int], tuple[Tables, Tables]],
-    every: str | None,
-) -> StreamingQuery:
-    """Give ``apply`` each batch's new, timely events and the horizon, and publish what it replaces and appends.
+def pass_on_once(warehouse: Warehouse, replies: DataFrame) -> None:
+    """Append those of some distinct replies that the table lacks.
 
-    A copy shares its original's arrival time, so only the ids received after the horizon are remembered. Unlike a
-    streaming ``dropDuplicates``, this merges copies before the shuffle and drops no straggler uncounted.
+    The table is sorted by id and read only around the new ids, so the cost does not grow with its history.
     """
-    recent_name = f"{stream}_recent_updates"
-
-    def handle(batch: DataFrame, number: int) -> None:
-        if not is_new(warehouse, stream, number) or batch.isEmpty():
-            return
-        recent = warehouse.table(recent_name, "update_id bigint, received_at timestamp")
-        new = materialize(batch.distinct(), warehouse.spark)
-        if warehouse.has(recent_name):
-            new = materialize(not_yet_in(new, recent.select("update_id")))
-        timely, seen = _admit(new, arrivals(warehouse, stream))
-        replaced, appended = apply(timely.select(*columns), seen.horizon)
-        remembered = recent.unionByName(new.select(*recent.columns)).where(F.unix_micros("received_at") > seen.horizon)
-        warehouse.publish({**replaced, recent_name: remembered}, appended, _progress(stream, number, seen))
-
-    return start_batches(route_updates(updates).select("received_at", *columns), warehouse, stream, handle, every)
-
+    nearby = matched_replies(warehouse).where(around(replies, "update_id")).select("update_id")
+    warehouse.publish(append={REPLIES: not_yet_in(replies, nearby)}, sort_by={REPLIES: "update_id"})
 
-def _admit(batch: DataFrame, before: Arrivals) -> tuple[DataFrame, Arrivals]:
-    """A batch's timely events, and the progress after it.
 
-    In a log that keeps its order, nothing timely is sent or received before the horizon. Should it happen,
-    the update is counted as late, copy or not, instead of disturbing the settled past.
-    """
-    deadline = f"greatest(unix_micros(received_at) - {_LIFETIME}, {before.horizon})"
-    late = f"unix_micros(least(sent_at, received_at)) <= {deadline}"
-    newest = f"greatest(max(unix_micros(received_at)), {before.latest})"
-    latest, late_updates = batch.selectExpr(newest, f"count_if({late})").first()
-    if late_updates:
-        log.info("left out %d late chat updates", late_updates)
-    after = Arrivals(latest, before.late_updates + late_updates)
-    return batch.where(f"event IS NOT NULL AND NOT {late}"), after
+def matched_replies(warehouse: Warehouse) -> DataFrame:
+    """The replies that ``start_reply_matching`` has passed on."""
+    layout = "update_id bigint, session_id bigint, user_id bigint, sent_at timestamp, text string"
+    return warehouse.table(REPLIES, layout)
 
 
-def _progress(stream: str, number: int, seen: Arrivals) -> dict:
-    return {stream: number, f"{stream}_arrivals": asdict(seen)}
+def _touched_drafts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The next versions of the drafts that some events continue or open."""
+    logged, revision = warehouse.table(DRAFT_VERSIONS, _DRAFT_VERSION_LAYOUT), F.lit(warehouse.version + 1)
+    recent = logged.where(F.col(UNTIL) > DRAFT_STREAM.published(warehouse).horizon)
+    of_senders = matching(recent, events.select("user_id").distinct())
+    latest = materialize(top_per_group(of_senders, ["user_id"], [F.desc("revision"), F.desc("draft_no")], 1))
+    touched = lookup(drafts.replay(events, latest), latest.select("user_id", "series"), "user_id")
+    marks = {"series": F.coalesce("series", revision), "revision": revision, UNTIL: F.unix_micros("last_at") + LIFETIME}
+    return touched.withColumns(marks).select(*logged.columns)
 
 
-def _pending_events(warehouse: Warehouse) -> DataFrame:
-    if warehouse.has(PENDING_EVENTS):
-        return warehouse.table(PENDING_EVENTS)
-    return draft_events(warehouse.table(PENDING_EVENTS, LAYOUTS["chat_updates"]))
+def _recent_sessions(warehouse: Warehouse) -> DataFrame:
+    """Versions of the sessions that were open at the horizon, among them the newest of each."""
+    logged = warehouse.table(SESSION_VERSIONS, _SESSION_LAYOUT)
+    return logged.where(F.col(UNTIL) > SESSION_STREAM.published(warehouse).horizon)
 
 
-def _advanced_drafts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Each user's latest draft, continued and followed by what the events make of it."""
-    latest = warehouse.table(LATEST_DRAFTS, DRAFT_LAYOUT)
-    touched = materialize(drafts.replay(events, latest).selectExpr(*latest.columns))
-    return upsert_rows(latest, touched, ["user_id", "draft_no"])
+def _extended(versions: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each user's newest version merged with later activity, into one session or several."""
+    newest = top_per_group(versions, ["user_id"], [F.desc(UNTIL)], 1).select(*activity.columns)
+    merged = sessions.merge_activity(newest.unionByName(activity)).drop("session_no")
+    return merged.withColumn(UNTIL, F.unix_micros("last.sent_at") + LIFETIME)
