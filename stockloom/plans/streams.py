@@ -21,7 +21,6 @@ INSTALMENTS = 2
 
 # What puts each log into its order of arrival.
 _ARRIVAL = {
-    "feed_rows": "unix_micros(run_at)",
     "user_events": "unix_micros(received_at)",
     "chat_updates": "unix_micros(received_at)",
     "order_items": "id",
@@ -29,8 +28,11 @@ _ARRIVAL = {
 
 
 def stream_inventory_sync(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
-    """All products and variants after the sheet exports have come in as a stream."""
-    return stock_list(_backfill(spark, data_dir, "feed_rows", inventory.start_inventory_sync, instalments))
+    """All products and variants after the sheet exports have come in as a stream, each sealed as complete."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    exports = inventory.with_seals(read_table(spark, data_dir, "feed_rows"))
+    replay(exports, "unix_micros(run_at)", lambda rows: inventory.start_inventory_sync(rows, warehouse), instalments)
+    return stock_list(warehouse)
 
 
 def stream_user_signups(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:

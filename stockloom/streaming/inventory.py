@@ -1,26 +1,105 @@
-"""Keeping products and variants current from a stream of sheet exports."""
+"""Keeping products and variants current from a stream of sheet exports.
+
+A run's two sheets depend on each other, but their files may appear at different times. Rows therefore wait in a
+table until their run is complete, and so do all later runs. Rows alone cannot tell an empty sheet from one that is
+still to come, so an exporter may add a *seal*: a row that states how many rows a sheet has.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockloom.jobs.inventory import SyncOptions, sync_inventory
+from stockloom.functions.instants import from_micros
+from stockloom.jobs.inventory import FULL_SYNC, SyncOptions, finished_sheets, sync_inventory
+from stockloom.operators.feeds import SHEETS
 from stockloom.runtime import materialize
+from stockloom.schema import LAYOUTS
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.base import start_batches
+from stockloom.streaming.base import is_new, start_batches
+
+log = logging.getLogger(__name__)
+
+STREAM = "inventory_sync"
+WAITING_ROWS = "sync_waiting_rows"
+
+# A seal has its sheet's name with this ending, and the number of rows as its ``row_no``.
+SEAL_ENDING = ":sealed"
+PATIENCE = timedelta(hours=2)
+
+
+class OverdueSheet(RuntimeError):
+    """A run still lacks a sheet although much later runs have arrived. Deliver the sheet, or seal it as empty."""
+
+
+def with_seals(feed: DataFrame) -> DataFrame:
+    """A feed of complete runs, with a seal for each of their sheets."""
+    counts = F.create_map(*(part for sheet in SHEETS for part in (F.lit(sheet + SEAL_ENDING), _rows_of(sheet))))
+    per_run = feed.groupBy("run_at").agg(counts.alias("counts"))
+    return feed.unionByName(per_run.selectExpr("run_at", "explode(counts) AS (sheet, row_no)", "array() AS cells"))
 
 
 def start_inventory_sync(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None, options: SyncOptions = SyncOptions()
+    feed: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    options: SyncOptions = FULL_SYNC,
+    require_seals: bool = False,
+    patience: timedelta = PATIENCE,
 ) -> StreamingQuery:
-    """Apply each export that arrives, once. A run's sheets must arrive whole and in the same batch.
+    """Apply each run once and whole, oldest first, as soon as both of its sheets have arrived.
+
+    A sealed sheet has arrived when all of its rows have. Any other has with its first rows, which suits exports
+    of one file per sheet; with ``require_seals`` it waits for its seal. The stream fails with ``OverdueSheet`` when
+    an incomplete run is more than ``patience`` older than the newest. No row is lost by that, and a restart goes on
+    with the next files.
 
     The warehouse records finished runs, so a stop inside a batch resumes at the next run, and an
     export that is delivered again changes nothing.
     """
 
-    def apply_runs(batch: DataFrame, _: int) -> None:
-        sync_inventory(warehouse, materialize(batch, warehouse.spark), options)
+    def apply_runs(batch: DataFrame, number: int) -> None:
+        if not is_new(warehouse, STREAM, number):
+            return
+        rows = materialize(batch.unionByName(waiting_rows(warehouse)).distinct(), warehouse.spark)
+        lacking = _lacking_sheets(warehouse, rows, require_seals)
+        blocked = min((run_at for run_at, sheets in lacking.items() if sheets), default=None)
+        is_ready = F.col("run_at") < blocked if blocked else F.lit(True)
+        sync_inventory(warehouse, rows.where(is_ready), options)
+        held = {WAITING_ROWS: rows.where(~is_ready)} if blocked or warehouse.has(WAITING_ROWS) else {}
+        warehouse.publish(held, progress={STREAM: number})
+        if blocked:
+            message = f"the run at {blocked} lacks its {' and '.join(lacking[blocked])} sheet"
+            if max(lacking) - blocked > patience:
+                raise OverdueSheet(message)
+            log.warning(message)
+
+    return start_batches(feed, warehouse, STREAM, apply_runs, every)
+
+
+def waiting_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows and seals that have arrived, but wait for a sheet of their own or of an earlier run."""
+    return warehouse.table(WAITING_ROWS, LAYOUTS["feed_rows"])
+
+
+def _rows_of(sheet: str) -> Column:
+    return F.count_if(F.col("sheet") == sheet)
+
 
-    return start_batches(feed, warehouse, "inventory_sync", apply_runs, every)
+def _lacking_sheets(warehouse: Warehouse, rows: DataFrame, require_seals: bool) -> dict[datetime, list[str]]:
+    """The sheets that each run still waits for. The driver gets one row per run."""
+    arrivals = {}
+    for sheet in SHEETS:
+        announced = F.max(F.when(F.col("sheet") == sheet + SEAL_ENDING, F.col("row_no")))
+        arrivals[sheet] = _rows_of(sheet) >= (announced if require_seals else F.coalesce(announced, F.lit(1)))
+    per_run = rows.groupBy(F.unix_micros("run_at")).agg(*(is_in.alias(sheet) for sheet, is_in in arrivals.items()))
+    arrived = {from_micros(run[0]): run for run in per_run.collect()}
+    # A part of a finished run may come again on its own.
+    finished = finished_sheets(warehouse, sorted(arrived))
+    return {
+        run_at: [sheet for sheet in SHEETS if not (run[sheet] or run_at in finished)] for run_at, run in arrived.items()
+    }

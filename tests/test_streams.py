@@ -9,6 +9,7 @@ from stockloom.jobs.inventory import RUNS
 from stockloom.jobs.signups import created_users
 from stockloom.plans import streams, streams_sql
 from stockloom.plans.inventory import stock_list
+from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import chat, inventory, sales, signups
 from stockloom.streaming.base import watch_folder
@@ -51,8 +52,8 @@ def in_three(rows, *order):
     return [rows[: size + 1], rows[size : 2 * size + 1], rows[2 * size :]]
 
 
-def test_inventory_sync_ignores_an_export_delivered_again(odd_data, feed_stream):
-    rows = stored(odd_data, "feed_rows")
+def test_inventory_sync_ignores_an_export_delivered_again(spark, odd_data, feed_stream):
+    rows = records(inventory.with_seals(read_table(spark, odd_data, "feed_rows")))
     oldest = [row for row in rows if row["run_at"] == min(other["run_at"] for other in rows)]
     warehouse = feed_stream(inventory.start_inventory_sync, "feed_rows", [oldest, rows, oldest])
     assert_same_rows(stock_list(warehouse), expected_stock_list(expected_sync(odd_data)))
@@ -100,16 +101,16 @@ def test_drafts_follow_the_order_of_sending(odd_data, feed_stream):
         chat.start_draft_workflow, "chat_updates", in_three(updates, "received_at")
     ), late_ids(updates)
     assert_same_rows(chat.current_drafts(warehouse), draft_rows(row for row in updates if row["update_id"] not in late))
-    assert chat.arrivals(warehouse, chat.DRAFT_STREAM).late_updates == len(late) > 0
-    assert warehouse.table(chat.PENDING_EVENTS).count() < len(updates) / 4
+    assert chat.DRAFT_STREAM.arrivals(warehouse).late_updates == len(late) > 0
+    assert chat.DRAFT_STREAM.unsettled(warehouse).count() < len(updates) / 4
 
 
 def test_session_expiry(odd_data, feed_stream):
     updates = stored(odd_data, "chat_updates")
     warehouse = feed_stream(chat.start_session_expiry, "chat_updates", in_three(updates, "received_at"))
     assert_same_rows(chat.tracked_sessions(warehouse), sql_records(odd_data, streams_sql.STREAM_SESSION_EXPIRY))
-    assert chat.arrivals(warehouse, chat.SESSION_STREAM).late_updates == len(late_ids(updates))
-    assert warehouse.table(chat.OPEN_SESSIONS).count() < warehouse.table(chat.EXPIRED_SESSIONS).count()
+    assert chat.SESSION_STREAM.arrivals(warehouse).late_updates == len(late_ids(updates))
+    assert warehouse.table(chat.SESSION_VERSIONS).count() < warehouse.table(chat.EXPIRED_SESSIONS).count()
 
 
 def test_copies_count_once_and_a_log_that_comes_days_late_is_counted(feed_stream):
@@ -121,5 +122,5 @@ def test_copies_count_once_and_a_log_that_comes_days_late_is_counted(feed_stream
     batches = [[first, *[recent] * 500], [recent] * 500, [straggler] * 2]
     warehouse = feed_stream(chat.start_session_expiry, "chat_updates", batches)
     assert tuples(chat.tracked_sessions(warehouse), "opened_at", "events") == [(at(), 1), (at(days=5), 1)]
-    assert chat.arrivals(warehouse, chat.SESSION_STREAM).late_updates == 1
-    assert tuples(warehouse.table(f"{chat.SESSION_STREAM}_recent_updates"), "update_id") == [(3,)]
+    assert chat.SESSION_STREAM.arrivals(warehouse).late_updates == 1
+    assert tuples(chat.SESSION_STREAM.unsettled(warehouse), "update_id") == [(3,)]
