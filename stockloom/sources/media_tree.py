@@ -7,7 +7,6 @@ listed in parallel, and the listing is a table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from itertools import batched
 
@@ -17,46 +16,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stockloom.operators.joins import union_all
-from stockloom.runtime import materialize, shuffle_partitions
+from stockloom.runtime import materialize, ship_package, shuffle_partitions
 from stockloom.sources.files import arrow_uri
+from stockloom.sources.listings import Entry, FileSystemListing, Listing
 
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_ns bigint"
+_FOLDER_NAME = r"\A[^/\x00]*\z"
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path, size_bytes, modified_at`` of every file under ``root``, with paths relative to it."""
-    uri = arrow_uri(spark, root)
-    storage, base = fs.FileSystem.from_uri(uri)
-    if storage.get_file_info(base).type != fs.FileType.Directory:
+def list_files(spark: SparkSession, root: str | Listing, within: DataFrame | None = None) -> DataFrame:
+    """``path, size_bytes, modified_at`` of every file under ``root``, with paths relative to it.
+
+    ``root`` is a location, or for a remote storage with crowded folders a paged ``Listing``. ``within`` is a column
+    of names: only the root's folders of these names are then listed, as far as they exist. A missing root, or a
+    folder that cannot be listed, is an error.
+    """
+    listing = FileSystemListing(arrow_uri(spark, root)) if isinstance(root, str) else root
+    if not listing.exists():
         raise NotADirectoryError(root)
-    prefix = f"{base.rstrip('/')}/"
-
-    def entries(task_storage: fs.FileSystem, folder: str) -> Iterator[tuple]:
-        if isinstance(task_storage, fs.LocalFileSystem):
-            # Arrow lists a folder all at once; a mounted one can be streamed, however crowded it is.
-            for entry in os.scandir((prefix + folder).encode()):
-                if entry.is_dir(follow_symlinks=False) or entry.is_file():
-                    yield entry.path.decode(), entry.is_dir(), entry.stat().st_size, entry.stat().st_mtime_ns
-        else:
-            for entry in task_storage.get_file_info(fs.FileSelector(prefix + folder)):
-                yield entry.path, not entry.is_file, entry.size or 0, entry.mtime_ns or 0
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task_storage, _ = fs.FileSystem.from_uri(uri)
-        waiting = (path for batch in batches for path in batch["path"].to_pylist())
-        listing = (entry for folder in waiting for entry in entries(task_storage, folder))
-        for found in batched(listing, _ENTRIES_PER_BATCH):
-            paths, *details = zip(*found)
-            columns = [[path.removeprefix(prefix) for path in paths], *map(list, details)]
-            yield pa.record_batch(columns, names=["path", "is_folder", "size_bytes", "modified_ns"])
-
-    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
-    while not levels or not folders.isEmpty():
-        spread = folders.repartition(shuffle_partitions(spark), "path") if levels else folders
-        levels.append(materialize(spread.mapInArrow(list_folders, _ENTRY)))
-        folders = levels[-1].where("is_folder").select("path")
+    ship_package(spark)
+
+    def level(folders: DataFrame, may_lack: bool) -> DataFrame:
+        def entries(folder: str) -> Iterator[Entry]:
+            try:
+                yield from listing.entries(folder)
+            except (FileNotFoundError, NotADirectoryError):
+                if not may_lack:
+                    raise
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = (path for batch in batches for path in batch["path"].to_pylist())
+            for found in batched((entry for folder in waiting for entry in entries(folder)), _ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*found))), names=Entry._fields)
+
+        return materialize(folders.mapInArrow(list_folders, _ENTRY))
+
+    tasks = shuffle_partitions(spark)
+    if within is None:
+        levels = [level(spark.range(1, numPartitions=1).selectExpr("'' AS path"), may_lack=False)]
+    else:
+        names = within.toDF("name").where(f"name NOT IN ('', '.', '..') AND name RLIKE r'{_FOLDER_NAME}'").distinct()
+        levels = [level(names.selectExpr("concat(name, '/') AS path").repartition(tasks, "path"), may_lack=True)]
+    while not (folders := levels[-1].where("is_folder").select("path")).isEmpty():
+        levels.append(level(folders.repartition(tasks, "path"), may_lack=False))
     files = union_all(levels).where("NOT is_folder")
     return files.selectExpr("path", "size_bytes", "timestamp_micros(modified_ns DIV 1000) AS modified_at")
 
