@@ -154,3 +154,27 @@ def sweep_orphans(catalog: Catalog) -> tuple[ImageRows, DataFrame]:
         "coalesce(links, 0) AS dead_links",
         "in_use IS NOT NULL AS url_in_use",
     )
+
+
+def hosted_images(images: DataFrame, url_prefix: str) -> DataFrame:
+    """The images that are served from under ``url_prefix``, with the rest of their URL as ``object_key``."""
+    hosted = images.where(F.col("url").startswith(url_prefix))
+    return hosted.withColumn("object_key", F.expr(f"substring(url, {len(url_prefix) + 1})"))
+
+
+def reconcile_files(files: DataFrame, images: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per ``object_key`` of a storage's files or of ``hosted_images``, with its size, images and links.
+
+    Its ``status`` is missing without a file, unregistered without an image, and otherwise ok. Links and images are
+    counted before they are joined, so a picture that the whole catalog shares is one row in either join.
+    """
+    per_image = links.groupBy(F.col("image_id").alias("id")).agg(F.count("*").alias("links"))
+    per_key = images.join(per_image, "id", "left").groupBy("object_key")
+    uses = per_key.agg(F.count("*").alias("images"), F.sum("links").alias("links"))
+    return files.join(uses, "object_key", "full").selectExpr(
+        "object_key",
+        "CASE WHEN size_bytes IS NULL THEN 'missing' WHEN images IS NULL THEN 'unregistered' ELSE 'ok' END AS status",
+        "size_bytes",
+        "coalesce(images, 0) AS image_count",
+        "coalesce(links, 0) AS link_count",
+    )

@@ -3,7 +3,7 @@
 The table, not a listing of the storage, says what the store holds. Objects join it in the same step as
 the catalog rows that point at them. Deleting takes an object off that table and logs it. The bytes
 are left to the storage's own expiry or bulk removal, fed from ``reclaimable``; a failed job can
-thus never leave the live catalog pointing at a file that is gone.
+thus never leave the live catalog pointing at a file that is gone. ``reconcile`` checks both against the storage.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import matching, not_yet_in, without
+from stockloom.operators.media import ImageRows, hosted_images, reconcile_files
 from stockloom.runtime import materialize, ship_package
 from stockloom.sources.files import arrow_uri, write_whole
+from stockloom.sources.listings import Listing
+from stockloom.sources.media_tree import list_files
 from stockloom.sources.warehouse import Warehouse
 
 OBJECTS = "stored_objects"
@@ -28,11 +31,15 @@ DEFAULT_BASE_URL = "https://media.example/products/"
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """The files under ``root``, served at ``base_url`` and listed in ``warehouse``."""
+    """The files under ``root``, served at ``base_url`` and listed in ``warehouse``.
+
+    ``listing`` is a paged way to list ``root``, for a remote storage with crowded folders.
+    """
 
     warehouse: Warehouse
     root: str
     base_url: str = DEFAULT_BASE_URL
+    listing: Listing | None = None
 
     @property
     def _url_prefix(self) -> str:
@@ -46,14 +53,38 @@ class ObjectStore:
         """The ``object_key`` of everything held. A store without a list yet holds what the catalog shows."""
         if self.warehouse.has(OBJECTS):
             return self.warehouse.table(OBJECTS)
-        hosted = self.warehouse.table("images").where(F.col("url").startswith(self._url_prefix))
-        return hosted.selectExpr(f"substring(url, {len(self._url_prefix) + 1}) AS object_key").distinct()
+        return self._shown()
 
     def objects_of(self, skus: DataFrame) -> DataFrame:
         """``object_key, sku`` of the objects in the folders of the given SKUs."""
-        filed = self.objects().where("contains(object_key, '/')")
-        by_sku = filed.withColumn("sku", F.substring_index("object_key", "/", 1))
-        return matching(by_sku, skus.select("sku").distinct())
+        return _in_folders(self.objects(), skus)
+
+    def files(self, skus: DataFrame | None = None) -> DataFrame:
+        """``object_key, size_bytes`` of what the storage itself holds, in all or in the given SKUs' folders."""
+        within = None if skus is None else skus.select("sku")
+        found = list_files(self.warehouse.spark, self.listing or self.root, within)
+        return found.selectExpr("path AS object_key", "size_bytes")
+
+    def reconcile(self, skus: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
+        """Compare the storage with the catalog and the store's table, for all or the given SKUs. Nothing is changed.
+
+        Returns the columns of ``reconcile_files``, and ``listed_as``: held, deleted, or null if the table never had
+        the key. A deleted key thus appears for as long as its bytes are not reclaimed. ``files`` is a listing of the
+        storage that the caller has already, such as its provider's inventory report.
+        """
+        stored = ImageRows(*self.warehouse.tables("images", "image_entities"))
+        held, deleted = F.lit("held").alias("listed_as"), F.lit("deleted").alias("listed_as")
+        sides = [
+            self.files(skus) if files is None else files,
+            hosted_images(stored.images, self._url_prefix),
+            self.objects().select("*", held).union(self._deleted().select("*", deleted)),
+        ]
+        if skus is not None:
+            sides = [_in_folders(side, skus).drop("sku") for side in sides]
+        found, images, listed = sides
+        both = reconcile_files(found, images, stored.links).join(listed, "object_key", "full")
+        current = both.where("status IS NOT NULL OR listed_as = 'held'")
+        return current.fillna({"status": "missing", "image_count": 0, "link_count": 0})
 
     def delete(self, skus: DataFrame, dry_run: bool = False) -> DataFrame:
         """Delete ``objects_of`` the SKUs and return them. A dry run only returns them."""
@@ -73,10 +104,15 @@ class ObjectStore:
         return {OBJECTS: listed} if rewritten else {}, appended
 
     def reclaimable(self) -> DataFrame:
-        """The keys that were deleted and not stored again, whose bytes the storage may drop."""
-        if not self.warehouse.has(DELETED_OBJECTS):
-            return self.objects().limit(0)
-        return without(self.warehouse.table(DELETED_OBJECTS).select("object_key").distinct(), self.objects())
+        """The keys whose bytes the storage may drop: deleted, not stored again, and shown by no image."""
+        return without(self._deleted(), self._shown())
+
+    def _deleted(self) -> DataFrame:
+        logged = self.warehouse.table(DELETED_OBJECTS, "object_key string")
+        return without(logged.select("object_key").distinct(), self.objects())
+
+    def _shown(self) -> DataFrame:
+        return hosted_images(self.warehouse.table("images"), self._url_prefix).select("object_key").distinct()
 
     def put(self, objects: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write ``(object_key, content)`` rows from the executors; return ``(object_key, error)`` for each.
@@ -108,3 +144,9 @@ class ObjectStore:
                 yield batch.select(["object_key"]).append_column("error", pa.array(errors, pa.string()))
 
         return materialize(objects.select("object_key", "content").mapInArrow(write, "object_key string, error string"))
+
+
+def _in_folders(objects: DataFrame, skus: DataFrame) -> DataFrame:
+    """The rows whose ``object_key`` lies under one of the SKUs, with that ``sku``."""
+    by_sku = objects.where("contains(object_key, '/')").withColumn("sku", F.substring_index("object_key", "/", 1))
+    return matching(by_sku, skus.select("sku").distinct())

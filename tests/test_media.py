@@ -112,6 +112,37 @@ def test_deleting_objects_with_and_without_a_dry_run(spark, store):
     assert tuples(store.objects()) == [("bed-2/old.jpg",)]
 
 
+def test_a_deleted_picture_is_not_reclaimable_while_the_catalog_shows_it(spark, store):
+    store.delete(frame(spark, "sku string", [("bed",)]))
+    assert store.reclaimable().isEmpty()
+    store.warehouse.publish({"images": store.warehouse.table("images").where("id != 1")})
+    assert tuples(store.reclaimable()) == [("bed/old.jpg",)]
+
+
+def test_reconciling_finds_lost_unknown_and_unreclaimed_files(spark, store):
+    with pytest.raises(NotADirectoryError):
+        store.reconcile()
+    files = {"bed/old.jpg": b"old", "bed/deep/_.x": b"", "BED/.y": b"y", "mat/gone.jpg": b"gone", "top": b"t"}
+    grow_tree(Path(store.root), files)
+    listed = frame(spark, "object_key string", [("mat/gone.jpg",), ("mat/reclaimed.jpg",), ("rug/lost.jpg",)])
+    store.warehouse.publish(*store.list_changes(added=listed))
+    store.delete(frame(spark, "sku string", [("mat",)]))
+    version = store.warehouse.version
+
+    in_bed = [("bed/deep/_.x", "unregistered", 0, 0, 0, None), ("bed/old.jpg", "ok", 3, 1, 2, "held")]
+    assert tuples(store.reconcile()) == [
+        ("BED/.y", "unregistered", 1, 0, 0, None),
+        ("bed-2/old.jpg", "missing", None, 1, 1, "held"),
+        *in_bed,
+        ("mat/gone.jpg", "unregistered", 4, 0, 0, "deleted"),
+        ("rug/lost.jpg", "missing", None, 0, 0, "held"),
+        ("top", "unregistered", 1, 0, 0, None),
+    ]
+    skus = frame(spark, "sku string", [(sku,) for sku in ("bed", "bed", "top", "absent", "..", "", "bed/deep", None)])
+    assert tuples(store.reconcile(skus)) == in_bed
+    assert held(store) == files and store.warehouse.version == version
+
+
 def test_a_second_sweep_finds_nothing(spark, odd_data):
     warehouse = Warehouse.trial(spark, odd_data)
     swept = sweep_orphan_media(warehouse).count()
