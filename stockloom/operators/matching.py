@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators.components import connected_components
-from stockloom.operators.joins import lookup, union_all, without
+from stockloom.operators.chains import granted_in_slices
+from stockloom.operators.joins import union_all, without
 from stockloom.runtime import group_limit, materialize
 
 
@@ -23,7 +23,7 @@ def granted_requests(requests: DataFrame, keys: tuple[str, str], order: Sequence
 
     The first key is never null. A null in the second collides with nothing. Requests that lead on both keys
     are granted by aggregation, which settles hot keys, for as long as that makes headway. What is left
-    are chains. They are labelled once, and each tangle is then streamed through a task once.
+    are chains. One task serves them in order if they fit it, and otherwise they are contracted in slices.
     """
     details = [*order, *(column for column in requests.columns if column not in (*keys, *order))]
     earliest = requests.groupBy(*keys).agg(F.min(F.struct(*details)))
@@ -34,10 +34,9 @@ def granted_requests(requests: DataFrame, keys: tuple[str, str], order: Sequence
         undecided = materialize(without(without(undecided, winners.select("first")), winners.select("second")))
         sizes.append(undecided.count())
     if sizes[-1] > limit:
-        granted.append(materialize(_served(_tangled(undecided))))
+        granted.append(materialize(granted_in_slices(undecided)))
     elif sizes[-1]:
-        one_queue = undecided.selectExpr("*", "0 AS tangle", "true AS first_recurs", "true AS second_recurs")
-        granted.append(materialize(_served(one_queue)))
+        granted.append(materialize(_served(undecided)))
     named = union_all(granted).selectExpr(f"first AS {keys[0]}", f"second AS {keys[1]}", "request.*")
     return named.select(*requests.columns)
 
@@ -57,35 +56,18 @@ def _makes_headway(sizes: list[int]) -> bool:
     return len(sizes) < 3 or 4 * sizes[-1] <= 3 * sizes[-3]
 
 
-def _tangled(undecided: DataFrame) -> DataFrame:
-    """Add each request's ``tangle``, and for both of its keys whether a later request has the same."""
-    marked = undecided
-    for key in ("first", "second"):
-        last_uses = undecided.groupBy(key).agg(F.max("request").alias("last_use"))
-        marked = lookup(marked, last_uses, key).selectExpr("* EXCEPT (last_use)", f"request < last_use AS {key}_recurs")
-    # A hash collision only puts two tangles in one queue, which is harmless.
-    links = undecided.where("second IS NOT NULL").selectExpr("xxhash64(1, first)", "xxhash64(2, second)")
-    labelled = lookup(marked.withColumn("node", F.expr("xxhash64(1, first)")), connected_components(links), "node")
-    return labelled.selectExpr(*marked.columns, "coalesce(component, node) AS tangle")
-
-
-def _served(queues: DataFrame) -> DataFrame:
-    """The requests granted in each ``tangle``. A claim is forgotten at its last use, so chains need little memory."""
-    read = ("first", "second", "first_recurs", "second_recurs")
+def _served(queue: DataFrame) -> DataFrame:
+    """The granted ones of requests that the caller has checked to fit one task."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, seconds = set(), set()
         for batch in batches:
             verdicts = []
-            for first, second, first_recurs, second_recurs in zip(*(batch[name].to_pylist() for name in read)):
-                free = first not in firsts and (second is None or second not in seconds)
-                for claims, value, recurs in ((firsts, first, first_recurs), (seconds, second, second_recurs)):
-                    if not recurs:
-                        claims.discard(value)
-                    elif free:
-                        claims.add(value)
-                verdicts.append(free)
+            for first, second in zip(batch["first"].to_pylist(), batch["second"].to_pylist()):
+                verdicts.append(first not in firsts and (second is None or second not in seconds))
+                if verdicts[-1]:
+                    firsts.add(first)
+                    seconds.add(second)
             yield batch.filter(pa.array(verdicts, pa.bool_()))
 
-    in_turn = queues.repartition("tangle").sortWithinPartitions("tangle", "request")
-    return in_turn.mapInArrow(serve, in_turn.schema).select("first", "second", "request")
+    return queue.coalesce(1).sortWithinPartitions("request").mapInArrow(serve, queue.schema)

@@ -7,9 +7,11 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from stockloom.operators import chains
 from stockloom.operators.components import connected_components
 from stockloom.operators.cooccurrence import top_partners
 from stockloom.operators.matching import granted_requests
+from stockloom.runtime import GROUP_LIMIT_SETTING, session_settings
 from tests import sequential
 from tests.support import frame, tuples
 
@@ -49,6 +51,38 @@ def test_chains_hot_keys_and_noise(spark, any_task_size):
     assert granted == expected
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The table that each pass of the contraction writes."""
+    written, followed = [], chains._followed
+    monkeypatch.setattr(chains, "_followed", lambda rows: written.append(followed(rows)) or written[-1])
+    return written
+
+
+def test_a_chain_of_a_million_claims_is_spread_over_tasks(spark, passes):
+    requests = spark.range(1_000_000).selectExpr("(id + 1) DIV 2 AS person", "id DIV 2 AS email", "id AS turn")
+    granted = granted_requests(requests, ("person", "email"), ["turn"]).select("turn").toArrow()["turn"].to_pylist()
+    expected = sequential.first_come(((turn + 1) // 2, turn // 2, turn) for turn in range(1_000_000))
+    assert sorted(granted) == [turn for _, _, turn in expected]
+    assert len(passes) <= 5 and len(passes[0].inputFiles()) > 1
+    assert max(size for _, size in tuples(passes[0].groupBy("slice").count())) <= 100_000
+
+
+@pytest.mark.parametrize("shape", ["tree", "cycles"])
+def test_contraction_equals_serving_one_by_one(spark, passes, shape):
+    draw, pairs, newest = random.Random(8), [], [0, 0]
+    for step in range(4000):
+        pair = [max(key - draw.choice([0, 0, 0, 1, 2]), 0) for key in newest]
+        if shape == "tree" or draw.random() < 0.6:
+            pair[step % 2] = newest[step % 2] = newest[step % 2] + 1
+        pairs.append((step + draw.choice([0] * 30 + [-900, 900]), pair[0], draw.choice([pair[1]] * 99 + [None])))
+    requests = [(first, second, turn) for turn, (_, first, second) in enumerate(sorted(pairs, key=lambda p: p[0]))]
+    with session_settings(spark, {GROUP_LIMIT_SETTING: 50}):
+        granted = tuples(chains.granted_in_slices(frame(spark, "first int, second int, request int", requests)))
+    assert sorted(granted, key=lambda request: request[2]) == sequential.first_come(requests)
+    assert 1 < len(passes) <= 12
+
+
 @pytest.mark.parametrize(("small_basket", "block_items"), [(100, 1024), (12, 3), (3, 16)])
 def test_partners_are_exact_wherever_large_baskets_begin(spark, small_basket, block_items):
     draw = random.Random(11)
