@@ -2,13 +2,17 @@
 
 Spark partitions and sorts the rows. They then stream through a task in Arrow batches, so a task
 holds one integer of state and one batch, however long the group is.
+
+The slices of a hot group are first *summarised*, all at the same time: a summary tells the state that a slice
+ends in for any state that it starts from. Chaining the summaries gives each slice its true start, so the number
+of Spark jobs is the same for any number of slices.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import pairwise
 from typing import Any
 
@@ -25,22 +29,29 @@ Step = Callable[[int, Any], int]
 
 
 def running_state(
-    groups: OrderedGroups, column: str, step: Step, start: Column, name: str, states: int | None = None
+    groups: OrderedGroups, column: str, step: Step, start: Column, name: str, states: int
 ) -> OrderedGroups:
     """Add the state in which each row finds its group, folding ``step(state, value)`` from ``start``.
 
-    If the state is always below ``states``, each value becomes a table of moves, and tables are composed with
-    NumPy instead of visiting rows one by one. The slices of a hot group are then folded at the same time
-    and their outcomes chained. Otherwise the slices hand their state on one after another, which is slower
-    but still keeps every task small.
+    The state must stay below ``states``. Each value then becomes a table of moves, and tables are composed with
+    NumPy instead of visiting rows one by one.
     """
+    return _folded(groups, column, _TableFold(step, states), start, name)
+
+
+def running_admissions(groups: OrderedGroups, limit: str, name: str) -> OrderedGroups:
+    """Add how many earlier rows of the group were admitted. A row is, if that number is below its own ``limit``."""
+    return _folded(groups, limit, _AdmissionFold(lambda count, own: count + (count < own)), F.lit(0), name)
+
+
+def _folded(groups: OrderedGroups, column: str, fold: _SliceFold, start: Column, name: str) -> OrderedGroups:
     ship_package(groups.rows.sparkSession)
-    fold = _TableFold(step, states) if states else _RowFold(step)
     groups = groups.transform(lambda rows: rows.withColumn("_start", start.cast("bigint")))
     if not groups.slices:
         return replace(groups, rows=_walk(groups, column, fold, name))
     hot = groups.transform(lambda rows: rows.where(F.col(SLICE).isNotNull()))
-    entries = _chained_entries(hot, column, fold) if states else _relayed_entries(hot, column, fold)
+    chain = OrderedGroups(_summaries(hot, column, fold), hot.keys, (SLICE,), slices=0)
+    entries = _walk(chain, "_summary", _RowFold(fold.leap), "_entry").drop("_summary")
     entered = groups.attach(groups.rows, entries).withColumn("_start", F.coalesce("_entry", "_start"))
     walked = _walk(replace(groups, rows=entered.drop("_entry")), column, fold, name)
     return replace(groups, rows=materialize(walked))
@@ -60,14 +71,25 @@ class _RowFold:
             state = self.step(seen[-1], value)
         return seen
 
-    def states_after(self, values: pa.Array, entries: list[int]) -> list[int]:
-        """Where all the values lead from each of the entries."""
-        listed = values.to_pylist()
-        return [reduce(self.step, listed, state) for state in entries]
+
+class _SliceFold(_RowFold, ABC):
+    """A fold whose effect on any state can be written down for a whole stretch of values."""
+
+    @abstractmethod
+    def summary(self, values: pa.Array) -> np.ndarray:
+        """The effect of one or more values."""
+
+    @abstractmethod
+    def composed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The summary of two consecutive stretches."""
+
+    @abstractmethod
+    def leap(self, state: int, summary: Sequence[int]) -> int:
+        """The state after a summarised stretch."""
 
 
 @dataclass(frozen=True)
-class _TableFold(_RowFold):
+class _TableFold(_SliceFold):
     """Calls the step only once per distinct value and state."""
 
     states: int
@@ -79,11 +101,17 @@ class _TableFold(_RowFold):
         seen[restarts] = starts
         return seen
 
-    def states_after(self, values: pa.Array, entries: list[int]) -> list[int]:
+    def summary(self, values: pa.Array) -> np.ndarray:
         moves = self._moves(values)
         while len(moves) > 1:
             moves = _paired(moves)
-        return moves[0, entries].tolist()
+        return moves[0].astype(np.int64)
+
+    def composed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return second[first]
+
+    def leap(self, state: int, summary: Sequence[int]) -> int:
+        return summary[state]
 
     def _moves(self, values: pa.Array) -> np.ndarray:
         coded = values.dictionary_encode(null_encoding="encode")
@@ -91,6 +119,44 @@ class _TableFold(_RowFold):
         return np.array(table, np.min_scalar_type(self.states))[coded.indices.to_numpy()]
 
 
+class _AdmissionFold(_SliceFold):
+    """Counts admissions.
+
+    Starting one higher costs a stretch at most one admission. Its effect is therefore a set of distinct *bars*:
+    it admits one row for each bar above the starting count. A summary holds the bounds of their consecutive runs.
+    """
+
+    def summary(self, values: pa.Array) -> np.ndarray:
+        def bars(limits: np.ndarray) -> np.ndarray:
+            middle = len(limits) // 2
+            return _bars_of_both(bars(limits[:middle]), bars(limits[middle:])) if middle else limits[limits > 0]
+
+        return _as_runs(bars(values.to_numpy().astype(np.int64)))
+
+    def composed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return _as_runs(_bars_of_both(_from_runs(first), _from_runs(second)))
+
+    def leap(self, state: int, summary: Sequence[int]) -> int:
+        above = np.maximum(np.array(summary, np.int64), state + 1)
+        return state + int((above[1::2] - above[::2]).sum())
+
+
+def _bars_of_both(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Move each later bar to the lowest start from which the first stretch reaches it."""
+    lowered = second - len(first)
+    moved = lowered + np.searchsorted(first - np.arange(len(first)), lowered, "right")
+    return np.sort(np.concatenate([first, moved[moved > 0]]))
+
+
+def _as_runs(bars: np.ndarray) -> np.ndarray:
+    return np.setxor1d(bars, bars + 1, assume_unique=True)
+
+
+def _from_runs(bounds: np.ndarray) -> np.ndarray:
+    lengths = bounds[1::2] - bounds[::2]
+    return np.repeat(bounds[1::2] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
 def _paired(moves: np.ndarray) -> np.ndarray:
     """Compose each two consecutive tables of moves. An odd last one stays as it is."""
     pairs, states = len(moves) // 2, moves.shape[1]
@@ -107,24 +173,6 @@ def _scan(moves: np.ndarray, state: int) -> np.ndarray:
     return seen
 
 
-def _chained_entries(hot: OrderedGroups, column: str, fold: _TableFold) -> DataFrame:
-    """The state on entering each slice, by a fold over the slices' transition tables."""
-    tables = _exits(hot, column, fold, F.sequence(F.lit(0), F.lit(fold.states - 1)))
-    chain = OrderedGroups(tables, hot.keys, (SLICE,), slices=0)
-    return _walk(chain, "_exits", _RowFold(lambda state, exits: exits[state]), "_entry").drop("_exits")
-
-
-def _relayed_entries(hot: OrderedGroups, column: str, fold: _RowFold) -> DataFrame:
-    """The state on entering each slice, found by folding the slices in turn."""
-    entries = hot.rows.select(*hot.task_keys, F.col("_start").alias("_entry")).limit(0)
-    for index in range(hot.slices - 1):
-        rows = hot.attach(hot.rows.where(F.col(SLICE) == index), entries)
-        exits = _exits(replace(hot, rows=rows), column, fold, F.array(F.coalesce("_entry", "_start")))
-        handed_on = exits.selectExpr(*hot.keys, f"{SLICE} + 1 AS {SLICE}", "_exits[0] AS _entry")
-        entries = materialize(entries.unionByName(handed_on).repartition(1))
-    return entries
-
-
 def _walk(groups: OrderedGroups, column: str, fold: _RowFold, name: str) -> DataFrame:
     """Fold each slice from its ``_start``, and put the state before each row in place of that."""
 
@@ -140,24 +188,25 @@ def _walk(groups: OrderedGroups, column: str, fold: _RowFold, name: str) -> Data
     return rows.mapInArrow(walk, _layout(rows, kept, name, LongType()))
 
 
-def _exits(groups: OrderedGroups, column: str, fold: _RowFold, entries: Column) -> DataFrame:
-    """One row per slice, with the state that it ends in for each of the ``entries``."""
+def _summaries(groups: OrderedGroups, column: str, fold: _SliceFold) -> DataFrame:
+    """One row per slice, with its ``_summary``."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = []
+        so_far = None
         for batch in batches:
-            exits, bounds = [], sorted({0, *np.flatnonzero(batch["_reset"].is_valid()).tolist(), len(batch)})
+            finished, bounds = [], sorted({0, *(np.flatnonzero(batch["_last"]) + 1).tolist(), len(batch)})
             for first, end in pairwise(bounds):
-                states = fold.states_after(batch[column][first:end], batch["_reset"][first].as_py() or states)
+                summary = fold.summary(batch[column][first:end])
+                so_far = summary if so_far is None else fold.composed(so_far, summary)
                 if batch["_last"][end - 1].as_py():
-                    exits.append(states)
+                    finished.append(so_far)
+                    so_far = None
             closing = batch.filter(batch["_last"]).select(kept)
-            yield closing.append_column("_exits", pa.array(exits, pa.list_(pa.int64())))
+            yield closing.append_column("_summary", pa.array(finished, pa.list_(pa.int64())))
 
     kept = [*groups.task_keys, "_start"]
-    marks = {"_reset": _on_first_row(groups, entries), "_last": F.lead(SLICE).over(groups.window).isNull()}
-    rows = _in_task_order(groups, marks).select(*kept, column, *marks)
-    return rows.mapInArrow(summarise, _layout(rows, kept, "_exits", ArrayType(LongType())))
+    rows = _in_task_order(groups, {"_last": F.lead(SLICE).over(groups.window).isNull()}).select(*kept, column, "_last")
+    return rows.mapInArrow(summarise, _layout(rows, kept, "_summary", ArrayType(LongType())))
 
 
 def _on_first_row(groups: OrderedGroups, value: Column) -> Column:

@@ -17,12 +17,11 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import unicode_slug
-from stockloom.operators.folds import running_state
+from stockloom.operators.folds import running_admissions
 from stockloom.operators.joins import lookup, matching
 from stockloom.operators.ordering import OrderedGroups, hot_groups, ordered_groups
 from stockloom.runtime import materialize
@@ -49,13 +48,13 @@ def unique_slugs(names: DataFrame, order: str, scope: Sequence[str] = ()) -> Dat
 
 
 def _served_by_family(rows: DataFrame, family: list[str], order: str) -> DataFrame:
-    """Add the ``slug``, for families that each fit one task."""
+    """Add the ``slug``, for families that each fit one task. Only those with several bases pass through Python."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, tried = set(), Counter()
         for batch in batches:
-            contested, slugs = batch.filter(batch["contested"]), []
-            for rank, base in zip(contested["rank"].to_pylist(), contested["base_slug"].to_pylist()):
+            slugs = []
+            for rank, base in zip(batch["rank"].to_pylist(), batch["base_slug"].to_pylist()):
                 if rank == 1:
                     taken, tried = set(), Counter()
                 slug = base
@@ -64,16 +63,16 @@ def _served_by_family(rows: DataFrame, family: list[str], order: str) -> DataFra
                     slug = f"{base}-{tried[base]}"
                 taken.add(slug)
                 slugs.append(slug)
-            served = pc.replace_with_mask(batch["slug"], batch["contested"], pa.array(slugs, batch["slug"].type))
-            yield batch.drop_columns("slug").append_column("slug", served)
+            yield batch.append_column("slug", pa.array(slugs, batch["base_slug"].type))
 
     in_turn = Window.partitionBy(*family).orderBy(order)
     whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    several_bases = F.min("base_slug").over(whole) < F.max("base_slug").over(whole)
+    several_bases = ~F.min("base_slug").over(whole).eqNullSafe(F.max("base_slug").over(whole))
     ranked = rows.withColumns({"rank": F.row_number().over(in_turn), "contested": several_bases})
-    plain = ranked.withColumn("slug", F.expr("concat_ws('-', base_slug, string(nullif(rank - 1, 0)))"))
+    plain = ranked.where("NOT contested").selectExpr("*", "concat_ws('-', base_slug, string(nullif(rank - 1, 0))) slug")
     # The window leaves the rows like this already, so Spark plans no second shuffle or sort.
-    return plain.repartition(*family).sortWithinPartitions(*family, order).mapInArrow(serve, plain.schema)
+    contested = ranked.where("contested").repartition(*family).sortWithinPartitions(*family, order)
+    return plain.unionByName(contested.mapInArrow(serve, plain.schema))
 
 
 def _served_by_counting(rows: DataFrame, scope: Sequence[str], order: str) -> DataFrame:
@@ -114,7 +113,8 @@ def _contest(by_number: OrderedGroups) -> DataFrame:
     need. For now every stem is taken to have got its own plain slug.
     """
     if not by_number.slices:
-        return running_state(by_number, "room", lambda won, room: won + (won <= room), F.lit(0), "won_below").result()
+        limited = by_number.transform(lambda rows: rows.withColumn("places", F.col("room") + 1))
+        return running_admissions(limited, "places", "won_below").result()
 
     # With very many claims, fold only those that can lose. A claim loses unless ``shortfall`` lower ones
     # did, so of those with an equal shortfall, all but that many are safe.
@@ -122,7 +122,7 @@ def _contest(by_number: OrderedGroups) -> DataFrame:
     ranked = by_number.numbered("rank").transform(lambda rows: materialize(rows.withColumn("shortfall", shortfall)))
     alike = ordered_groups(ranked.result().where("shortfall > 0"), [*stem, "shortfall"], ["number"]).numbered("turn")
     at_risk = ordered_groups(materialize(alike.result().where("turn <= shortfall")), stem, ["number"])
-    folded = running_state(at_risk, "shortfall", lambda lost, needed: lost + (lost < needed), F.lit(0), "lost_below")
+    folded = running_admissions(at_risk, "shortfall", "lost_below")
     losers = folded.result().where("lost_below < shortfall").selectExpr(*stem, "number", "0 AS wins")
     flagged = ranked.transform(lambda rows: materialize(rows.join(losers, [*stem, "number"], "left").fillna(1, "wins")))
     return flagged.running_sums(won=F.col("wins")).result().withColumn("won_below", F.expr("won - wins"))

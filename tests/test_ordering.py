@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stockloom.operators.folds import running_state
+from stockloom.operators.folds import running_admissions, running_state
 from stockloom.operators.ordering import SLICE, hot_groups, number_rows, ordered_groups, top_per_group
 from stockloom.runtime import session_settings
 from tests.support import assert_same_rows, frame, tuples
@@ -43,8 +43,7 @@ def test_position_sum_and_previous_value(spark, any_task_size):
     assert_same_rows(groups.result(), expected)
 
 
-@pytest.mark.parametrize("states", [7, None], ids=["finite state", "unbounded state"])
-def test_running_state(spark, any_task_size, states):
+def test_running_state(spark, any_task_size):
     def step(state, value):
         return (3 * state + (value or 5)) % 7
 
@@ -57,7 +56,32 @@ def test_running_state(spark, any_task_size, states):
             state = step(state, value)
         expected.append(row | {"state": state})
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        assert_same_rows(running_state(groups, "value", step, F.lit(2), "state", states).result(), expected)
+        assert_same_rows(running_state(groups, "value", step, F.lit(2), "state", 7).result(), expected)
+
+
+@pytest.mark.parametrize("batch_rows", [4, 10_000])
+def test_running_admissions(spark, any_task_size, batch_rows):
+    draw = random.Random(2)
+    rows = [row | {"value": draw.randint(-3, 2 + row["place"] // 4)} for row in skewed_rows(900)]
+    admitted, expected = defaultdict(int), []
+    for row in rows:
+        expected.append(row | {"before": admitted[row["key"]]})
+        admitted[row["key"]] += admitted[row["key"]] < row["value"]
+    groups = ordered_groups(frame(spark, LAYOUT, rows).repartition(5), ["key"], ["place"])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert_same_rows(running_admissions(groups, "value", "before").result(), expected)
+
+
+def test_more_slices_take_no_more_jobs(spark, small_tasks):
+    context, jobs = spark.sparkContext, {}
+    for count in (40, 320):
+        groups = ordered_groups(spark.range(count).selectExpr("1 AS key", "id", "id DIV 2 AS value"), ["key"], ["id"])
+        context.setLocalProperty("spark.jobGroup.id", label := f"admissions of {count}")
+        running_admissions(groups, "value", "before").result().collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs[groups.slices] = len(context.statusTracker().getJobIdsForGroup(label))
+    assert jobs[4] == jobs[32]
 
 
 def test_a_hot_group_is_spread_over_many_tasks(spark, small_tasks):

@@ -10,7 +10,7 @@ from stockloom.operators import slugs
 from stockloom.operators.slugs import unique_slugs
 from stockloom.plans import catalog
 from tests import sequential
-from tests.support import frame, stored, tuples
+from tests.support import final_plan, frame, stored, tuples
 
 
 def slug_each(spark, slug, names):
@@ -93,6 +93,13 @@ def test_a_hot_name_among_its_numbered_versions(spark, small_tasks):
     assert assign(spark, [names]) == [sequential.unique_slugs(names)]
 
 
+def test_uncontested_names_skip_python_and_share_the_shuffle(spark, odd_data):
+    plan = final_plan(catalog.unique_slugs(spark, odd_data))
+    below_python = plan.partition("MapInArrow")[2]
+    assert below_python.index("Filter") < below_python.index("Window")
+    assert plan.count("- Exchange") == plan.count("- ReusedExchange") == 1
+
+
 def test_whole_catalog(spark, data_dir):
     products = sorted(stored(data_dir, "products"), key=lambda product: product["id"])
     names = [product["name"] for product in products]
