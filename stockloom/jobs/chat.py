@@ -25,7 +25,6 @@ SESSIONS = "user_sessions"
 CURSORS = "chat_cursors"
 FINISHED_DRAFTS = "finished_drafts"
 CONFIRMED_DRAFTS = "confirmed_drafts"
-OVERLONG_DETAILS = "overlong_product_details"
 
 _FINISHED = f"state IN {FINAL_STATES}"
 _UNSEEN = "last_event IS NULL OR array(unix_micros(sent_at), update_id) > last_event"
@@ -73,20 +72,19 @@ def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFram
 def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Run the bot over a whole history of updates: publish confirmed drafts and save each user's unfinished one.
 
-    Stored drafts are not looked at; for the logs that follow, use ``continue_product_entry``. Overlong specs and
-    alt texts do not hold a product back here, but are listed. Returns the confirmed drafts with their ``status``.
+    Stored drafts are not looked at; for the logs that follow, use ``continue_product_entry``. Returns the confirmed
+    drafts with their ``status``.
     """
     (products,) = warehouse.require("products")
     entered = materialize(drafts.replay(draft_events(updates), awaited_only=True))
     submitted = publishing.chat_submissions(entered)
-    judged = materialize(publishing.judge(submitted, products, _CONFIRMATION_ORDER, strict=False))
+    judged = materialize(publishing.judge(submitted, products, _CONFIRMATION_ORDER))
     saved, added = concurrently(
         warehouse.spark,
         lambda: _with_latest_drafts(warehouse.table(SESSIONS), entered),
         lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
     )
-    overlong = publishing.overlong_details(judged.where("status = 'published'"))
-    warehouse.publish(replace={SESSIONS: saved}, append=added | {OVERLONG_DETAILS: overlong})
+    warehouse.publish(replace={SESSIONS: saved}, append=added)
     return judged
 
 

@@ -72,12 +72,9 @@ def chat_submissions(drafts: DataFrame, *kept_columns: str) -> DataFrame:
     )
 
 
-def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str], strict: bool = True) -> DataFrame:
-    """Add a ``status``: invalid, sku_taken by a product or an earlier valid draft, or published.
-
-    Unless ``strict``, only the product's own rules count, and ``overlong_details`` tells what was let through.
-    """
-    rules = column_rules(PRODUCTS, _ENTERED_COLUMNS) | (_DETAIL_RULES if strict else {})
+def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``status``: invalid, sku_taken by a product or an earlier valid draft, or published."""
+    rules = column_rules(PRODUCTS, _ENTERED_COLUMNS) | _DETAIL_RULES
     broken = " OR ".join(rules.values())
     checked = submissions.selectExpr(
         "*", f"NOT ('' IN (sku, name, category) OR {broken}) AS valid", f"struct({', '.join(order)}) AS turn"
@@ -88,12 +85,6 @@ def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str], str
     return lookup(checked, free, "sku").selectExpr(*submissions.columns, f"{status} AS status")
 
 
-def overlong_details(submissions: DataFrame) -> DataFrame:
-    """``sku, rule`` for each length rule that a draft's spec rows or image links break."""
-    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in _DETAIL_RULES.items())
-    return submissions.selectExpr("sku", f"explode(array_compact(array({broken}))) AS rule")
-
-
 def catalog_rows(published: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The new rows of four tables for drafts with distinct SKUs and a ``published_at``.
 

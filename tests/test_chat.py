@@ -87,6 +87,8 @@ def test_product_entry_takes_only_awaited_replies(spark, odd_data, any_task_size
     taken = {product["sku"] for product in stored(odd_data, "products")}
     for draft in sorted(completed, key=itemgetter("sent_at", "update_id")):
         draft.update(price=cents(draft["price"]), stock_count=int(draft["stock"]), completed_at=draft["sent_at"])
+        details = submission(draft | {"product": {"name": draft["name"]}, "image_file_ids": draft["file_ids"]})
+        draft.update(spec_rows=details["specs"], images=details["images"])
         draft.update(status=status_of(draft, taken), spec_count=len(draft["specs"]), image_count=len(draft["file_ids"]))
         if draft["status"] == "invalid":
             draft.update(price=None, stock_count=None)
@@ -244,6 +246,14 @@ def test_a_draft_is_saved_resumed_and_never_advanced_twice(spark, tmp_path):
     assert tuples(warehouse.table("products"), "sku", "stock_count") == [("a-1", 3), ("a-2", 4)]
 
 
+def test_a_draft_with_an_overlong_spec_is_invalid_and_leaves_its_sku_free(spark, tmp_path):
+    def entry(spec):
+        return ["/add", "a-1", "Lead", "walking", "5", "3", "[skip]", spec, "[done]", "[skip]", "[confirm]"]
+
+    judged = jobs.enter_products(Warehouse(spark, tmp_path), dialogue(spark, entry("n" * 101) + entry("n" * 100)))
+    assert tuples(judged, "update_id", "status", "stock_count") == [(10, "invalid", None), (21, "published", 3)]
+
+
 def test_a_second_publication_and_a_second_cleanup_change_nothing(spark, odd_data):
     warehouse, updates = Warehouse.trial(spark, odd_data), read_table(spark, odd_data, "chat_updates")
     jobs.publish_stored_drafts(warehouse, NOW)
