@@ -22,7 +22,8 @@ def load_fulfilment(warehouse: Warehouse, incoming: Mapping[str, DataFrame], as_
     """Fill in defaults, check the three tables against each other and the stored orders, and publish them.
 
     A null is a field that the record left out. Returns ``(table_name, row_id, finding)`` for each rule that
-    kept a row out.
+    kept a row out: the column's name, followed by ``_missing``, ``_invalid``, ``_repeated``, or ``_unknown`` for a
+    reference to nothing.
     """
     complete = {
         name: with_defaults(incoming[name], STORED_TABLES[name], as_of, fill_nulls=True) for name in FULFILMENT_TABLES
@@ -30,9 +31,9 @@ def load_fulfilment(warehouse: Warehouse, incoming: Mapping[str, DataFrame], as_
     with scratch_scope(warehouse.spark):
         checked = integrity.validate(complete, trusted={"shop_orders": warehouse.table("shop_orders")})
         warehouse.publish(checked.sound | {quarantine_of(name): rows for name, rows in checked.quarantined.items()})
-    return union_all(
-        _findings(name, warehouse.table(quarantine_of(name)), "explode(broken_rules)") for name in FULFILMENT_TABLES
-    )
+    finding = "regexp_replace(regexp_replace(rule, '_(unknown|not_json)$', '_invalid'), '_dangling$', '_unknown')"
+    findings = f"explode(transform(broken_rules, rule -> {finding}))"
+    return union_all(_findings(name, warehouse.table(quarantine_of(name)), findings) for name in FULFILMENT_TABLES)
 
 
 def delete_with_findings(warehouse: Warehouse, name: str, condition: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ TRANSIT_MARKS = {"median_hours": 50, "p90_hours": 90}
 
 _TOTAL = "decimal(30,2)"
 _SERVICE_MONTH = ["carrier", "service_level", "month"]
+_STAGE_TIMES = {"pay": "paid_at", "ship": "shipped_at", "deliver": "delivered_at"}
 
 
 def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def delivery_performance(shipments: DataFrame, as_of: datetime) -> DataFrame:
 
     A parcel that is recorded as arriving before it left does not count as delivered.
     """
-    hours = f"(unix_micros(delivered_at) - unix_micros(shipped_at)) / {micros(timedelta(hours=1))}"
+    hours = _hours_between("shipped_at", "delivered_at")
     transit = F.expr(f"if(status = 'delivered' AND delivered_at >= shipped_at, {hours}, NULL)")
     shipped = shipments.where("shipped_at IS NOT NULL").fillna("", ["carrier", "service_level"])
     parcels = shipped.withColumns({"month": utc_month("shipped_at"), "transit": transit})
@@ -72,3 +74,36 @@ def delivery_performance(shipments: DataFrame, as_of: datetime) -> DataFrame:
     )
     times = lookup(ranked, counts, _SERVICE_MONTH).groupBy(*_SERVICE_MONTH).agg(*marks)
     return counts.join(times, _SERVICE_MONTH, "left")
+
+
+def order_timeline(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+    """When each order was placed, first paid, first shipped and wholly delivered, and the hours to each.
+
+    Its ``stage`` is the last of these that has a time, whatever its status says, and ``out_of_order`` marks times
+    that run backwards. Payments and parcels are summed up first, so each side has one row per order.
+    """
+    charged = payments.where("status IN ('captured', 'refunded')")
+    paid = charged.groupBy("order_id").agg(F.min("captured_at").alias("paid_at"))
+    sent = shipments.groupBy("order_id").agg(
+        F.count("*").alias("parcels"),
+        F.expr("count_if(status = 'delivered') AS parcels_delivered"),
+        F.min("shipped_at").alias("shipped_at"),
+        F.expr("if(bool_and(status <=> 'delivered'), max(delivered_at), NULL) AS delivered_at"),
+    )
+    placed = orders.selectExpr("id AS order_id", "status", "created_at AS placed_at")
+    times = ["placed_at", *_STAGE_TIMES.values()]
+    backwards = " OR ".join(f"{later} < {earlier}" for earlier, later in combinations(times, 2))
+    return placed.join(paid, "order_id", "left").join(sent, "order_id", "left").selectExpr(
+        "order_id",
+        "status",
+        """CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN shipped_at IS NOT NULL THEN 'shipped'
+            WHEN paid_at IS NOT NULL THEN 'paid' ELSE 'placed' END AS stage""",
+        *times,
+        *(f"coalesce({count}, 0) AS {count}" for count in ("parcels", "parcels_delivered")),
+        *(f"{_hours_between('placed_at', time)} AS hours_to_{step}" for step, time in _STAGE_TIMES.items()),
+        f"coalesce({backwards}, false) AS out_of_order",
+    )
+
+
+def _hours_between(start: str, end: str) -> str:
+    return f"(unix_micros({end}) - unix_micros({start})) / {micros(timedelta(hours=1))}"

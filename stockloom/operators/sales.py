@@ -241,6 +241,26 @@ def user_order_summary(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Buyers by the month of their first purchase, and how many of them buy in that and each later month.
+
+    Orders are first counted per buyer and month, so both windows hold one row per month however much anyone buys.
+    """
+    active = dated_sales(orders).groupBy(buyer_key("email").alias("buyer"), utc_month("created_at").alias("month"))
+    months = active.agg(F.count("*").alias("orders"), F.min(F.trunc(utc_day("created_at"), "month")).alias("first_day"))
+    per_buyer = Window.partitionBy("buyer")
+    elapsed = F.months_between("first_day", F.min("first_day").over(per_buyer)).cast("int")
+    dated = months.withColumns({"cohort": F.min_by("month", "first_day").over(per_buyer), "months_since": elapsed})
+    cells = dated.groupBy("cohort", "month", "months_since").agg(
+        F.count("*").alias("active_buyers"), F.sum("orders").alias("order_count")
+    )
+    sized = cells.withColumn("cohort_buyers", F.max("active_buyers").over(Window.partitionBy("cohort")))
+    return sized.selectExpr(
+        "cohort", "month", "months_since", "cohort_buyers", "active_buyers", "order_count",
+        "active_buyers / cohort_buyers AS retention",
+    )
+
+
 def approx_best_sellers(items: DataFrame, orders: DataFrame, share: float = 0.001) -> DataFrame:
     """The products that make up at least ``share`` of all units ever sold.
 

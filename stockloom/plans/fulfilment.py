@@ -27,6 +27,11 @@ def carrier_delivery_performance(spark: SparkSession, data_dir: str, as_of: date
     return fulfilment.delivery_performance(read_table(spark, data_dir, "shipments"), as_of)
 
 
+def order_fulfilment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order from placement through payment and dispatch to delivery: where it stands and how long it took."""
+    return fulfilment.order_timeline(*read_tables(spark, data_dir, "shop_orders", "payments", "shipments"))
+
+
 def fulfilment_integrity_checks(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Load the fulfilment records under their rules, then delete cancelled orders and stale addresses.
 

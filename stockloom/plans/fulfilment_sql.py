@@ -37,31 +37,50 @@ SELECT * EXCLUDE (times), times[(delivered + 1) // 2] AS median_hours, times[(9
 FROM grouped
 """
 
+ORDER_FULFILMENT_TIMELINE = """
+WITH timed AS (
+    SELECT o.id AS order_id, o.status, o.created_at AS placed_at,
+        (SELECT min(captured_at) FROM payments p WHERE p.order_id = o.id AND p.status IN ('captured', 'refunded'))
+            AS paid_at,
+        min(s.shipped_at) AS shipped_at, count(s.id) AS parcels,
+        count(s.id) FILTER (s.status = 'delivered') AS parcels_delivered,
+        if(parcels = parcels_delivered, max(s.delivered_at), NULL) AS delivered_at
+    FROM shop_orders o LEFT JOIN shipments s ON s.order_id = o.id GROUP BY o.id, o.status, o.created_at
+), listed AS (SELECT *, [epoch_us(time) FOR time IN [placed_at, paid_at, shipped_at, delivered_at]] AS times FROM timed)
+SELECT * EXCLUDE (times),
+    ['placed', 'paid', 'shipped', 'delivered'][list_max([n FOR n IN [1, 2, 3, 4] IF n = 1 OR times[n] IS NOT NULL])]
+        AS stage,
+    (times[2] - times[1]) / 3600e6 AS hours_to_pay, (times[3] - times[1]) / 3600e6 AS hours_to_ship,
+    (times[4] - times[1]) / 3600e6 AS hours_to_deliver,
+    [t FOR t IN times IF t IS NOT NULL] != list_sort([t FOR t IN times IF t IS NOT NULL]) AS out_of_order
+FROM listed
+"""
+
 
 def _missing(*columns: str) -> dict[str, str]:
     return {f"{column}_missing": f"{column} IS NULL" for column in columns}
 
 
-_LOST_ORDER = {"order_id_dangling": "order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders)"}
+_LOST_ORDER = {"order_id_unknown": "order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders)"}
 _BROKEN_RULES = {
     "addresses": {
         **_missing("kind", "name", "address_line_1", "city", "postal_code"),
-        "kind_unknown": "kind NOT IN ('shipping', 'billing')",
+        "kind_invalid": "kind NOT IN ('shipping', 'billing')",
     },
     "payments": {
         **_missing("order_id", "provider", "currency"),
         **_LOST_ORDER,
-        "status_unknown": "status NOT IN ('initiated', 'authorized', 'captured', 'failed', 'refunded')",
-        "raw_response_not_json": f"NOT {json_or_null('raw_response')}",
+        "status_invalid": "status NOT IN ('initiated', 'authorized', 'captured', 'failed', 'refunded')",
+        "raw_response_invalid": f"NOT {json_or_null('raw_response')}",
     },
     "shipments": {
         **_missing("order_id", "address_id", "carrier", "service_level", "shipping_cost"),
         **_LOST_ORDER,
-        "address_id_dangling": "address_id IS NOT NULL AND address_id NOT IN (SELECT id FROM sound_addresses)",
-        "status_unknown": """status NOT IN ('pending_label', 'label_purchased', 'in_transit', 'out_for_delivery',
+        "address_id_unknown": "address_id IS NOT NULL AND address_id NOT IN (SELECT id FROM sound_addresses)",
+        "status_invalid": """status NOT IN ('pending_label', 'label_purchased', 'in_transit', 'out_for_delivery',
             'delivered', 'delivery_failed', 'returned')""",
-        "dimensions_cm_not_json": f"NOT {json_or_null('dimensions_cm')}",
-        "carrier_payload_not_json": f"NOT {json_or_null('carrier_payload')}",
+        "dimensions_cm_invalid": f"NOT {json_or_null('dimensions_cm')}",
+        "carrier_payload_invalid": f"NOT {json_or_null('carrier_payload')}",
         "tracking_number_repeated": """tracking_number IS NOT NULL
             AND id NOT IN (SELECT min(id) FROM shipments GROUP BY tracking_number)""",
     },

@@ -58,6 +58,11 @@ def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.user_order_summary(*read_tables(spark, data_dir, "shop_users", "shop_orders"))
 
 
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers who first bought in each month, and the share of them who buy in each month since."""
+    return sales.cohort_retention(read_table(spark, data_dir, "shop_orders"))
+
+
 def order_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit price times quantity for every order line."""
     lines = sales.line_totals(read_table(spark, data_dir, "order_items"))

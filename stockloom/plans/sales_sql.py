@@ -107,6 +107,17 @@ LEFT JOIN ({SOLD_ORDERS}) o USING (buyer)
 GROUP BY u.id
 """
 
+BUYER_COHORT_RETENTION = f"""
+WITH dated AS (FROM ({SOLD_ORDERS}) WHERE day IS NOT NULL),
+buyers AS (SELECT buyer, min(month) AS cohort, min(day) AS first_day FROM dated GROUP BY buyer),
+sizes AS (SELECT cohort, count(*) AS cohort_buyers FROM buyers GROUP BY cohort)
+SELECT *, active_buyers / cohort_buyers AS retention FROM (
+    SELECT cohort, month, date_diff('month', date_trunc('month', first_day), day)::INTEGER AS months_since,
+        cohort_buyers, count(DISTINCT buyer) AS active_buyers, count(*) AS order_count
+    FROM dated JOIN buyers USING (buyer) JOIN sizes USING (cohort) GROUP BY ALL
+)
+"""
+
 ORDER_LINE_TOTALS = """
 SELECT id AS item_id, order_id, unit_price, quantity,
     TRY_CAST(unit_price::DECIMAL(20,2) * quantity AS DECIMAL(10,2)) AS line_total

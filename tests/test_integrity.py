@@ -96,10 +96,10 @@ def test_fulfilment_rules(spark, tmp_path):
         "shipments": table(spark, "shipments", shipments).drop("status"),
     }
     assert tuples(load_fulfilment(warehouse, incoming, NOW)) == [
-        ("addresses", 3, "kind_unknown"),
-        ("payments", 2, "order_id_dangling"),
+        ("addresses", 3, "kind_invalid"),
+        ("payments", 2, "order_id_unknown"),
         ("shipments", 2, "tracking_number_repeated"),
-        ("shipments", 4, "address_id_dangling"),
+        ("shipments", 4, "address_id_unknown"),
     ]
     assert tuples(warehouse.table("addresses"), "country") == [("TW",), ("TW",)]
     assert tuples(warehouse.table("payments"), "status") == [("initiated",)]
