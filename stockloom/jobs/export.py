@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
 from stockloom.operators.catalog import Catalog, json_responses, malformed_specs, product_documents
+from stockloom.sources.files import arrow_uri, write_whole
 from stockloom.sources.warehouse import Warehouse
 
 DOCUMENTS = "product_documents_json"
 SKIPPED = "product_documents_skipped"
 
+# The one place in a warehouse that readers need to know. It holds the name of the newest export's folder.
+CURRENT_EXPORT = f"{DOCUMENTS}/current.txt"
+
 
 def export_documents(warehouse: Warehouse, catalog: Catalog) -> str:
     """Write every product document as a line of UTF-8 JSON, and return the folder that holds them.
 
-    The products left out for malformed specs are listed beside the export. A rerun replaces both
-    at once, so a reader never sees half of an export.
+    The products left out for malformed specs are listed beside the export. A rerun replaces both at once and then
+    points ``CURRENT_EXPORT`` at the new folder, so a reader never sees half of an export, or parts of two.
     """
     skipped = malformed_specs(catalog.products).selectExpr("to_json(struct(*)) AS product")
     documents = json_responses(product_documents(catalog))
     warehouse.publish(replace={DOCUMENTS: documents, SKIPPED: skipped}, file_format="text")
-    return warehouse.folders(DOCUMENTS)[0]
+    (folder,) = warehouse.folders(DOCUMENTS)
+    storage, pointer = fs.FileSystem.from_uri(arrow_uri(warehouse.spark, f"{warehouse.root}/{CURRENT_EXPORT}"))
+    write_whole(storage, pointer, folder.rpartition("/")[2].encode())
+    return folder
+
+
+def read_export(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The lines of the newest export, in the column ``value``."""
+    (newest,) = spark.read.text(f"{warehouse_root}/{CURRENT_EXPORT}").first()
+    return spark.read.text(f"{warehouse_root}/{DOCUMENTS}/{newest}")

@@ -55,8 +55,8 @@ def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export.export_documents(warehouse, read_catalog(spark, data_dir))
     layout = f"""data struct<sku: string, name: string, price: {PRICE}, original_price: {PRICE},
         full_desc: string, images: array<string>, specs: array<string>, variants: array<string>>"""
-    lines = warehouse.table(export.DOCUMENTS).withColumn("data", F.from_json("document", layout)["data"])
-    return lines.selectExpr(
+    lines = export.read_export(spark, warehouse.root).toDF("document")
+    return lines.withColumn("data", F.from_json("document", layout)["data"]).selectExpr(
         "data.sku",
         "document",
         "data.name", "data.price", "data.original_price", "data.full_desc",
