@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from stockloom.plans.integrity import SNAPSHOT_TABLES
 from stockloom.runtime import build_session, scratch_scope
 from stockloom.sources import sheets
 from stockloom.sources.database import Database
+from stockloom.sources.listings import paged_listing
 from stockloom.sources.object_store import DEFAULT_BASE_URL, ObjectStore
 from stockloom.sources.tables import read_parquet, read_table
 from stockloom.sources.warehouse import Warehouse
@@ -54,6 +56,7 @@ MAINTENANCE_TASKS = {
     "repair-parent-stock": maintenance.repair_parent_stock,
     "purge-abandoned-orders": maintenance.purge_abandoned_orders,
     "publish-stored-drafts": chat.publish_stored_drafts,
+    "deal-catalog": lambda warehouse, _: inventory.deal_catalog(warehouse),
     "backfill-variant-ids": lambda warehouse, _: maintenance.backfill_variant_ids(warehouse),
     "delete-unsellable-products": lambda warehouse, _: maintenance.delete_unsellable_products(warehouse),
     "sweep-orphan-media": lambda warehouse, _: media.sweep_orphan_media(warehouse),
@@ -91,7 +94,7 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Apply the sheet exports that the warehouse has not seen yet."""
     warehouse = _warehouse(spark, options)
-    how = inventory.SyncOptions(tuple(options.sheets), options.roll_up_all_variants)
+    how = inventory.SyncOptions(tuple(options.sheets), options.roll_up_all_variants, change_feed=options.change_feed)
     apply = _sync_downloads if options.downloads else _sync_feed
     if not (runs := apply(warehouse, options, how)):
         return None
@@ -116,6 +119,11 @@ def _sync_feed(warehouse: Warehouse, options: Namespace, how: inventory.SyncOpti
     return runs
 
 
+def _changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the products and variants that syncs have touched, with their old and new values."""
+    return inventory.catalog_changes(_warehouse(spark, options), options.after_version)
+
+
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the pictures in folders named after SKUs and link them in the catalog."""
     store = ObjectStore(_warehouse(spark, options), options.store, options.base_url)
@@ -124,6 +132,14 @@ def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     return media.ingest_media(store, source, options.as_of, options.dry_run, options.clean_first, replica).report()
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the pictures whose file is gone, and the files that nobody registered."""
+    listing = paged_listing(options.list_through.read_text().strip()) if options.list_through else None
+    store = ObjectStore(_warehouse(spark, options), options.store, options.base_url, listing)
+    skus = spark.createDataFrame([(sku,) for sku in options.skus], "sku string") if options.skus else None
+    return store.reconcile(skus).where("status != 'ok'")
+
+
 def _signups(spark: SparkSession, options: Namespace) -> None:
     """Create users from a log of sign-up webhooks."""
     signups.ingest_signups(_warehouse(spark, options), read_parquet(spark, options.events, "user_events"))
@@ -167,6 +183,9 @@ def _transfer(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder and keep the warehouse current."""
     start, layout = STREAMS[options.name]
+    if start is start_inventory_sync:
+        how = inventory.SyncOptions(change_feed=options.change_feed)
+        start = partial(start, options=how, require_seals=options.require_seals)
     start(watch_folder(spark, options.inbox, layout), _warehouse(spark, options), options.every).awaitTermination()
 
 
@@ -211,8 +230,12 @@ def _parser() -> ArgumentParser:
         sync.add_argument(f"--{sheet}-range", default=cells, help=f"the cells to read of a download (default {cells})")
     sync.add_argument("--sheets", nargs="+", choices=SHEETS, default=SHEETS)
     sync.add_argument("--roll-up-all-variants", action="store_true", help="count unlisted variants too")
+    sync.add_argument("--change-feed", action="store_true", help="log old and new values for the changes command")
     sync.add_argument("--write-sheets", help="a new folder for the patched sheets, as CSV; downloads need it")
 
+    changes = command("changes", _changes)
+    changes.add_argument("--after-version", type=int, default=0, help="the last revision that was read before")
+
     upload = command("upload", _upload)
     upload.add_argument("--folder", required=True, help="the tree of picture folders")
     upload.add_argument("--store", required=True, help="where the pictures are served from")
@@ -221,6 +244,12 @@ def _parser() -> ArgumentParser:
     upload.add_argument("--clean-first", action="store_true", help="replace the owners' earlier pictures")
     upload.add_argument("--replica", help="a second warehouse that gets the same links")
 
+    reconcile = command("reconcile", _reconcile)
+    reconcile.add_argument("--store", required=True, help="where the pictures are served from")
+    reconcile.add_argument("--base-url", default=DEFAULT_BASE_URL)
+    reconcile.add_argument("--skus", nargs="+", help="look only into the folders of these SKUs")
+    reconcile.add_argument("--list-through", type=Path, help="a file with the store's signed blob or WebHDFS address")
+
     command("signups", _signups).add_argument("--events", required=True, help="the webhook log, as Parquet")
 
     bot = command("chat", _chat)
@@ -241,4 +270,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which new Parquet files appear")
     stream.add_argument("--every", help='such as "30 minutes"; without it the stream ends when the inbox is drained')
+    stream.add_argument("--change-feed", action="store_true", help="inventory: log old and new values")
+    stream.add_argument("--require-seals", action="store_true", help="inventory: wait for each sheet's row count")
     return parser

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from stockloom.cli import main
+from stockloom.jobs.export import read_export
 from stockloom.sources.sheets import as_columns, read_sheets, write_sheets
-from tests.support import NOW, stored, table, tuples
+from tests.support import NOW, at, stored, table, tuples, write_rows
 
 
 def test_a_query_writes_its_result(spark, odd_data, tmp_path):
@@ -36,6 +37,17 @@ def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, caps
     assert (document["slug"], document["stock_count"]) == ("Big-Bed", 4)
     assert (tmp_path / "cdn" / document["images"][0]["url"].removeprefix("/pictures/")).read_bytes() == b"picture"
 
+    (tmp_path / "cdn" / "bed" / "stray.jpg").write_bytes(b"by hand")
+    main(["reconcile", *shop, "--store", f"{tmp_path}/cdn", "--base-url", "/pictures", "--out", f"{tmp_path}/findings"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/findings"), "object_key") == [("bed/stray.jpg",)]
+
+    write_rows(tmp_path / "next.parquet", "feed_rows", [(at(hours=1), "products", 2, ["bed", "Bed", "Y"])])
+    main(["sync", *shop, "--feed", f"{tmp_path}/next.parquet", "--change-feed"])
+    main(["changes", *shop, "--out", f"{tmp_path}/changes"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/changes"), "sku", "changed_fields") == [("bed", "name,slug")]
+    main(["export", *shop])
+    assert [json.loads(line)["data"]["slug"] for (line,) in tuples(read_export(spark, f"{tmp_path}/shop"))] == ["Bed"]
+
 
 def test_downloads_come_back_patched_in_place_and_apply_once(spark, tmp_path):
     files = {"products": "SKU,Name\n\nbed,Bed,Y,,,,4,,,,,9,kept\n\nmat,Mat,Y,,,,2\n", "variants": "Parent\n"}
