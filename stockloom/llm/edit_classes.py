@@ -61,7 +61,8 @@ def edit_classes(
         return {"id": rows["id"], "buckets": sample_bands(rows["fingerprint"], width, SAMPLES // width)}
 
     stars = star_edges(materialize(map_portions(usable, bands, "id long, buckets array<long>", "fingerprint")))
-    members = materialize(star_members(stars))
+    # Candidates grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    members = materialize(star_members(stars)).hint("shuffle_hash")
     texts = docs.selectExpr("bigint(doc_id) AS id", "binary(coalesce(text, '')) AS payload")
     shares = (texts.where(f"pmod(xxhash64(id), {_FETCH_PASSES}) = {turn}") for turn in range(_FETCH_PASSES))
     fetched = (top_per_group(matching(share, members), ["id"], ["payload"], 1).drop("position") for share in shares)
