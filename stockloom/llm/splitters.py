@@ -18,8 +18,11 @@ from stockloom.llm.arrays import sorted_groups
 from stockloom.llm.frames import constant_array
 from stockloom.runtime import materialize, scratch_scope
 
-# Beyond this many, ranges grow in size instead of in number. It bounds the sample and the list of splitters.
-MAX_RANGES = 2**15
+# One sample makes about this many ranges at most, which bounds it. More are made level by level.
+RANGES_PER_SAMPLE = 2**15
+
+# Tasks that stream through their documents need no more ranges than keep a large cluster busy.
+MAX_STREAMED_RANGES = 2**15
 
 _SAMPLES_PER_RANGE = 64
 _OVERFULL = 1.5
@@ -80,17 +83,23 @@ def weighed_keys(rows: DataFrame, key: Column, size: Column) -> DataFrame:
     return materialize(narrow.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
 
 
-def balanced_ranges(keys: DataFrame, range_size: int, at_least: int = 1) -> tuple[Ranges, np.ndarray]:
+def balanced_ranges(
+    keys: DataFrame, range_size: int, at_least: int = 1, at_most: float = math.inf
+) -> tuple[Ranges, np.ndarray]:
     """Ranges of about ``range_size`` over ``weighed_keys``, and their exact sizes.
 
     Every range that turns out overfull is sampled again and subdivided, until none is left that can be.
     """
     ranges = Ranges()
     sizes, _ = ranges.loads(keys)
-    count = min(max(math.ceil(sizes[0] / range_size), at_least), MAX_RANGES)
+    count = min(max(math.ceil(sizes[0] / range_size), at_least), at_most)
     target = float(sizes[0] / count)
     while (overfull := sizes > _OVERFULL * target).any():
-        finer = ranges.subdivided(_quantile_keys(keys, ranges, np.where(overfull, np.rint(sizes / target), 1), target))
+        goals = np.maximum(target, sizes / RANGES_PER_SAMPLE)
+        parts = np.where(overfull, np.rint(sizes / goals), 0)
+        turns = np.cumsum(parts) // RANGES_PER_SAMPLE
+        wanted = (np.where(turns == turn, parts, 0) for turn in np.unique(turns[overfull]))
+        finer = ranges.subdivided(key for some in wanted for key in _quantile_keys(keys, ranges, some, goals))
         if finer == ranges:
             break
         ranges, (sizes, _) = finer, finer.loads(keys)
@@ -98,23 +107,27 @@ def balanced_ranges(keys: DataFrame, range_size: int, at_least: int = 1) -> tupl
 
 
 def document_ranges(docs: DataFrame, key: Column, range_bytes: int) -> Ranges:
-    """Ranges of a ``sort_key`` that hold about ``range_bytes`` of documents each."""
+    """Ranges of a ``sort_key`` that hold about ``range_bytes`` of documents each.
+
+    Beyond ``MAX_STREAMED_RANGES`` they grow in size instead of in number, so a task must not hold its range in memory.
+    """
     with scratch_scope(docs.sparkSession):
-        return balanced_ranges(weighed_keys(docs, key, record_size()), range_bytes)[0]
+        return balanced_ranges(weighed_keys(docs, key, record_size()), range_bytes, at_most=MAX_STREAMED_RANGES)[0]
 
 
-def _quantile_keys(keys: DataFrame, ranges: Ranges, parts: np.ndarray, target: float) -> Iterator[Key]:
-    """Sampled keys that cut each range into its number of ``parts``.
+def _quantile_keys(keys: DataFrame, ranges: Ranges, parts: np.ndarray, goals: np.ndarray) -> Iterator[Key]:
+    """Sampled keys that cut each range into its number of ``parts``, of the size in ``goals``.
 
     A key is drawn in proportion to its size, so that each sample stands for the same weight.
     """
-    weight = target / _SAMPLES_PER_RANGE
+    rates = np.where(parts > 1, _SAMPLES_PER_RANGE / goals, 0)
     chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(len(ranges))), 11) / 2**53
-    drawn = keys.where(chance * weight < F.col("size")).withColumn("range", ranges.index(F.col("key")))
-    sample = drawn.where(F.get(constant_array((parts > 1).tolist(), "boolean"), "range"))
+    drawn = keys.where(chance < F.col("size") * float(rates.max())).withColumn("range", ranges.index(F.col("key")))
+    sample = drawn.where(chance < F.col("size") * F.get(constant_array(rates.tolist(), "double"), "range"))
     ordered = sample.select("range", "key.*", "size").toArrow().sort_by("minor").sort_by("major")
     for rows in sorted_groups(ordered.to_batches(), "range"):
-        weights = np.maximum(rows["size"].to_numpy(), weight)
+        index = rows["range"][0].as_py()
+        weights = np.maximum(rows["size"].to_numpy(), 1 / rates[index])
         middles = (np.cumsum(weights) - weights / 2) / weights.sum()
-        firsts = rows.take(np.flatnonzero(np.diff(np.floor(middles * parts[rows["range"][0].as_py()]))) + 1)
+        firsts = rows.take(np.flatnonzero(np.diff(np.floor(middles * parts[index]))) + 1)
         yield from zip(firsts["major"].to_pylist(), firsts["minor"].to_pylist(), strict=True)

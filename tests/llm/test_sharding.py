@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stockloom.llm import queries, splitters
@@ -40,6 +42,28 @@ def test_ranges_that_a_poor_sample_left_overfull_are_subdivided(spark, monkeypat
     assert len(ranges) > 100 and sizes.max() <= 3_000_000 and sizes.sum() == sum(range(20_000))
 
 
+def test_ranges_keep_their_size_when_one_sample_cannot_make_them_all(spark, monkeypatch):
+    monkeypatch.setattr(splitters, "RANGES_PER_SAMPLE", 12)
+    keys = splitters.weighed_keys(spark.range(20_000), splitters.sort_key(F.col("id"), F.lit(0)), F.lit(10))
+    ranges, sizes = splitters.balanced_ranges(keys, range_size=2000)
+    assert 90 < len(ranges) < 115 and sizes.max() <= 3000 and sizes.sum() == 200_000
+
+
+def test_shards_equal_cutting_the_whole_sorted_table(spark):
+    rows = [(doc_id, prose(doc_id % 450, doc_id % 450 % 30 + 1)) for doc_id in range(900)]
+    signed = {text: int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True) for _, text in rows}
+    rows.sort(key=lambda row: (signed[row[1]], row[0]))
+    before = list(accumulate((len(text) + 8 for _, text in rows), initial=0))
+
+    def nearest_cut(goal: float) -> int:
+        slack = 0.01 * before[-1] / 6
+        return min(range(1, len(rows)), key=lambda n: abs(before[n] - goal) + slack * (rows[n][1] == rows[n - 1][1]))
+
+    cuts = [0, *(nearest_cut(before[-1] * shard / 6) for shard in range(1, 6)), len(rows)]
+    expected = [(rows[n][0], shard, n - cuts[shard]) for shard in range(6) for n in range(cuts[shard], cuts[shard + 1])]
+    assert tuples(assign_shards(documents(spark, rows), 6), "doc_id", "shard", "slot") == sorted(expected)
+
+
 @pytest.mark.parametrize("shards", [1, 5, 50])
 def test_odd_rows(spark, shards):
     result = records(assign_shards(documents(spark, odd_rows(), clashing=True), shards))
