@@ -79,3 +79,15 @@ def test_no_rows(spark):
 def test_query_matches_brute_force(spark, sample_data):
     ids, vectors = zip(*((row["vec_id"], row["embedding"]) for row in stored(sample_data, "embeddings")))
     assert tuples(queries.embedding_dedup(spark, sample_data)) == brute_force(ids, np.array(vectors))
+
+
+def test_query_finds_chains_of_near_copies(spark, tmp_path):
+    # The vectors and their near copies are made up for the test.
+    draw = np.random.default_rng(4)
+    first = unit(draw.normal(size=(100, 64)))
+    second = partners(first, 0.96, draw)
+    vectors = np.concatenate([first, second, partners(second, 0.89, draw), partners(second[:50], 0.98, draw)])
+    frame(spark, LAYOUT, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force(range(len(vectors)), vectors)
+    assert tuples(queries.embedding_dedup(spark, str(tmp_path))) == expected
+    assert sum(kept for *_, kept in expected) == 200
