@@ -2,31 +2,32 @@
 
 The model is two tables of counts, so it can have any number of terms and categories. Every category counts
 for every name, yet names are not paired with all categories. A term only raises the scores of the categories
-that it was seen in, so a score is built in three layers, each on as few rows as it depends on:
-
-1. every category as if it had none of the terms, once per number of terms;
-2. the categories of the widespread terms, once for all names that agree in those and in their number of terms;
-3. the nominees, which are the few categories of each other term, once per name.
+that it was seen in, so a score is built in layers, each on as few rows as it depends on. The first has every
+category as if it had none of the terms, once per number of terms. Then come the terms in *tiers*, from those that
+are seen in the most categories down. A layer visits only the categories of its own tier's terms, once for all names
+that agree down to that tier. A word that every category has is thus scored once, not once per name.
 
 The winner is the best of any layer, and the probabilities that the layers add sum to that of all categories.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import ascii_lower
 from stockloom.operators.joins import lookup, union_all
 from stockloom.runtime import materialize
 
-# A term that is seen in more categories is widespread. This divides the work and never changes a result.
+# Terms of up to so many categories form the last tier, and each tier above it spans this factor.
+# Both divide the work and never change a result.
 NOMINEES_PER_TERM = 3
+_TIER_FACTOR = 4
 _SMOOTHING = 0.05
 
 # What a term adds to a score. Decimals add up to the same value in any order, so a rerun breaks ties the same way.
 _GAIN = f"CAST(ln(1 + count / {_SMOOTHING}D) AS decimal(14,12))"
-_PROFILE = ["length", "widespread"]
+_PROFILE = ["own", "commoner", "length"]
 
 # Chinese has no spaces, so its characters and their overlapping pairs stand in for words.
 _TERM_PATTERNS = (r"([\p{L}&&[^\p{IsHan}]]+)", r"(\p{IsHan})", r"(?=(\p{IsHan}{2}))")
@@ -62,19 +63,13 @@ def with_filled_categories(products: DataFrame) -> DataFrame:
 
 def _winners(names: DataFrame, counts: DataFrame, categories: DataFrame, nominees: int) -> DataFrame:
     """The ``_winner`` of each name that has a known term. A name's lists are bounded by its length."""
-    spread = counts.groupBy("term").agg((F.count("*") > nominees).alias("is_widespread"))
-    known = materialize(lookup(_terms(names), spread, "term", "inner"))
-    widespread = F.expr("sort_array(collect_list(if(is_widespread, term, NULL))) AS widespread")
-    profiled = materialize(known.groupBy("name").agg(F.count("*").alias("length"), widespread))
-
+    profiled = materialize(_profiles(names, counts, nominees))
     lengths = profiled.select(F.collect_set("length")).scalar()
     bare = categories.withColumn("lengths", lengths).selectExpr("*", "explode(lengths) AS length", "0 AS gain")
-    shared = lookup(_profile_gains(profiled, counts), categories, "category")
-    own = lookup(_nominee_gains(known, profiled, counts), categories, "category")
+    raised = lookup(_profile_gains(profiled, counts), categories, "category")
     layers = (
-        lookup(profiled, _tally(bare, ["length"], "1"), "length", "inner"),
-        lookup(profiled, _tally(shared, _PROFILE, "-expm1(-gain)"), _PROFILE, "inner"),
-        _tally(own, ["name"], "-expm1(-own_gain)"),
+        lookup(profiled.where("size(commoner) = 0"), _tally(bare, ["length"], "1"), "length", "inner"),
+        lookup(profiled, _tally(raised, _PROFILE, "-expm1(-own_gain)"), _PROFILE, "inner"),
     )
     per_name = union_all(layer.select("name", "best", "scale", "mass") for layer in layers).groupBy("name")
     summed = per_name.agg(F.min("best").alias("best"), F.expr("sort_array(collect_list(struct(scale, mass))) AS parts"))
@@ -82,19 +77,24 @@ def _winners(names: DataFrame, counts: DataFrame, categories: DataFrame, nominee
     return summed.selectExpr("name", f"struct(best.category AS category, round(1 / {odds}, 9) AS confidence) _winner")
 
 
+def _profiles(names: DataFrame, counts: DataFrame, nominees: int) -> DataFrame:
+    """Per name and tier, its ``own`` terms, those of the ``commoner`` tiers, and the ``length`` of all tiers."""
+    tier = F.expr(f"if(count(*) <= {nominees}, 0, ceil(log({_TIER_FACTOR}, count(*)))) AS tier")
+    known = lookup(_terms(names), counts.groupBy("term").agg(tier), "term", "inner")
+    tiers = known.repartition("name").groupBy("name", "tier").agg(F.expr("sort_array(collect_list(term)) AS own"))
+    downwards = Window.partitionBy("name").orderBy(F.desc("tier"))
+    commoner = F.collect_list("own").over(downwards.rowsBetween(Window.unboundedPreceding, -1))
+    length = F.sum(F.size("own")).over(downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return tiers.select("name", "own", F.flatten(commoner).alias("commoner"), length.alias("length"))
+
+
 def _profile_gains(profiled: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``gain`` of each category from the widespread terms of each distinct profile."""
-    asked = profiled.select(*_PROFILE).distinct().withColumn("term", F.explode("widespread"))
-    return lookup(asked, counts, "term", "inner").groupBy(*_PROFILE, "category").agg(F.expr(f"sum({_GAIN}) AS gain"))
-
-
-def _nominee_gains(known: DataFrame, profiled: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each nominee's ``gain`` from all terms of a name, and its ``own_gain`` from those that are not widespread."""
-    nominated = lookup(known.where("NOT is_widespread"), counts, "term", "inner").groupBy("name", "category")
-    nominees = lookup(nominated.agg(F.expr(f"sum({_GAIN}) AS own_gain")), profiled, "name")
-    asked = nominees.withColumn("term", F.explode_outer("widespread"))
-    per_nominee = lookup(asked, counts, ["term", "category"]).groupBy("name", "length", "category", "own_gain")
-    return per_nominee.agg(F.expr(f"own_gain + coalesce(sum({_GAIN}), 0) AS gain"))
+    """For each distinct profile and category of its own terms, the ``own_gain`` from those and the ``gain`` of all."""
+    asked = profiled.select(*_PROFILE).distinct().withColumn("term", F.explode("own"))
+    nominated = lookup(asked, counts, "term", "inner").groupBy(*_PROFILE, "category")
+    nominees = nominated.agg(F.expr(f"sum({_GAIN}) AS own_gain"))
+    shared = lookup(nominees.withColumn("term", F.explode_outer("commoner")), counts, ["term", "category"])
+    return shared.groupBy(*nominees.columns).agg(F.expr(f"own_gain + coalesce(sum({_GAIN}), 0) AS gain"))
 
 
 def _tally(gains: DataFrame, keys: list[str], new_share: str) -> DataFrame:

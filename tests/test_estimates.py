@@ -9,6 +9,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.models import categories
 from stockloom.models.categories import predict_categories
 from stockloom.models.demand import forecast_units
 from stockloom.models.recommendations import PRIOR_PURCHASES, recommend
@@ -112,6 +113,18 @@ def test_skewed_categories_equal_scoring_every_category(spark, nominees):
     assert tuples(predicted) == [(name, *naive_bayes(examples, name)) for name in sorted(names)]
 
 
+def test_a_word_of_every_category_does_not_pair_names_with_categories(spark, monkeypatch):
+    scored, profile_gains = [], categories._profile_gains
+    monkeypatch.setattr(categories, "_profile_gains", lambda *sides: scored.append(profile_gains(*sides)) or scored[-1])
+    words = [a + b + c for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefgh"]
+    examples = [(f"pet {words[n // 5]} {words[100 + n % 100]}", f"c{n}") for n in range(500)]
+    names = sorted({name for name, _ in examples})
+    products = frame(spark, "name string", [(name,) for name in names])
+    predicted = tuples(predict_categories(frame(spark, "name string, category string", examples), products))
+    assert predicted[:20] == [(name, *naive_bayes(examples, name)) for name in names[:20]]
+    assert scored[0].count() <= len(examples) + 10 * len(names)
+
+
 def test_categories_with_little_or_nothing_to_learn_from(spark):
     products = frame(spark, "name string, category string", [("Rope 繩", "toys"), ("", None), ("🐾", None)])
     assert set(tuples(predict_categories(products, products), "predicted_category", "confidence")) == {("toys", 1.0)}
