@@ -1,6 +1,7 @@
 """The jobs behind the product-entry bot: keeping sessions and publishing finished drafts.
 
-A published draft's SKU is taken from then on, so no rerun publishes it again.
+A published draft's SKU is taken from then on, so no rerun publishes it again. Sessions and cursors are dealt into
+parts by user, and a job reads and rewrites only the parts of the users in its log.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from stockloom.operators import drafts, publishing, sessions
 from stockloom.operators.chat import draft_events
 from stockloom.operators.joins import lookup
+from stockloom.operators.keys import highest_id
 from stockloom.operators.merge import update_rows, upsert_rows
 from stockloom.operators.ordering import top_per_group
 from stockloom.operators.sessions import SESSION_KEY
 from stockloom.operators.workflow import FINAL_STATES
 from stockloom.runtime import concurrently, materialize
 from stockloom.schema import DRAFT_SESSION
+from stockloom.sources.parts import Parts
 from stockloom.sources.warehouse import Warehouse
 
 SESSIONS = "user_sessions"
@@ -39,8 +42,8 @@ def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFram
     events that were applied before are skipped. Returns the confirmed drafts with their ``status``. Their
     ``session_id`` is null unless they were in the sessions table before this job first ran.
     """
-    (products,), stored = warehouse.require("products"), warehouse.table(SESSIONS)
-    cursors = warehouse.table(CURSORS, sessions.CURSOR_LAYOUT)
+    (products,), (stored, parts) = warehouse.require("products"), _of_senders(warehouse, updates)
+    cursors, cursor_parts = _of_senders(warehouse, updates, CURSORS, sessions.CURSOR_LAYOUT)
     before, waiting = concurrently(
         warehouse.spark,
         lambda: materialize(sessions.standings(stored, cursors)),
@@ -59,13 +62,13 @@ def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFram
     )
     saved, added = concurrently(
         warehouse.spark,
-        lambda: _with_latest_drafts(stored, entered),
+        lambda: _with_latest_drafts(stored, entered, _last_session_id(warehouse)),
         lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
     )
     # A reply that was not awaited renews no session, but the prompt that answered it is awaited next.
     prompts = moved.selectExpr("user_id", f"'{DRAFT_SESSION}' session_type", "prompt_id expected_reply_message_id")
     replaced = {SESSIONS: update_rows(saved, prompts, SESSION_KEY), CURSORS: upsert_rows(cursors, moved, "user_id")}
-    warehouse.publish(replaced, append=added | {CONFIRMED_DRAFTS: judged})
+    warehouse.publish(replaced, append=added | {CONFIRMED_DRAFTS: judged}, parts=parts | cursor_parts)
     return judged
 
 
@@ -76,15 +79,19 @@ def enter_products(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     drafts with their ``status``.
     """
     (products,) = warehouse.require("products")
-    entered = materialize(drafts.replay(draft_events(updates), awaited_only=True))
+    entered, (stored, parts) = concurrently(
+        warehouse.spark,
+        lambda: materialize(drafts.replay(draft_events(updates), awaited_only=True)),
+        lambda: _of_senders(warehouse, updates),
+    )
     submitted = publishing.chat_submissions(entered)
     judged = materialize(publishing.judge(submitted, products, _CONFIRMATION_ORDER))
     saved, added = concurrently(
         warehouse.spark,
-        lambda: _with_latest_drafts(warehouse.table(SESSIONS), entered),
+        lambda: _with_latest_drafts(stored, entered, _last_session_id(warehouse)),
         lambda: _catalog_rows(warehouse, judged, F.col("completed_at")),
     )
-    warehouse.publish(replace={SESSIONS: saved}, append=added)
+    warehouse.publish(replace={SESSIONS: saved}, append=added, parts=parts)
     return judged
 
 
@@ -103,7 +110,7 @@ def resume_drafts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     Drafts that finish leave the sessions table and are logged in ``finished_drafts``. The confirmed ones
     are published in the same step.
     """
-    stored = warehouse.table(SESSIONS)
+    stored, parts = _of_senders(warehouse, updates)
     waiting = materialize(sessions.resumable_drafts(stored))
     events = lookup(draft_events(updates), waiting.select("user_id", "last_event"), "user_id", "inner")
     unseen = events.where(_UNSEEN)
@@ -117,22 +124,23 @@ def resume_drafts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     saved = sessions.update_sessions(remaining, sessions.draft_writes(continued))
     judged = publishing.judge(publishing.chat_submissions(finished), warehouse.table("products"), _CONFIRMATION_ORDER)
     added = _catalog_rows(warehouse, materialize(judged), F.col("completed_at"))
-    warehouse.publish(replace={SESSIONS: saved}, append=added | {FINISHED_DRAFTS: finished})
+    warehouse.publish(replace={SESSIONS: saved}, append=added | {FINISHED_DRAFTS: finished}, parts=parts)
     return continued
 
 
 def record_activity(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Resume or open the draft session of every active user, and return how often each was opened."""
-    stored = warehouse.table(SESSIONS)
+    stored, parts = _of_senders(warehouse, updates)
     writes = materialize(sessions.activity_writes(stored, updates))
-    warehouse.publish({SESSIONS: sessions.upsert_sessions(stored, writes)})
+    warehouse.publish({SESSIONS: sessions.upsert_sessions(stored, writes, _last_session_id(warehouse))}, parts=parts)
     return writes.select(*SESSION_KEY, "times_opened")
 
 
 def record_prompts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Note in each draft session the latest prompt sent in its chat, and return those prompts."""
     prompts = materialize(sessions.latest_prompts(updates))
-    warehouse.publish({SESSIONS: update_rows(warehouse.table(SESSIONS), prompts, [*SESSION_KEY, "chat_id"])})
+    stored, parts = _of_senders(warehouse, prompts)
+    warehouse.publish({SESSIONS: update_rows(stored, prompts, [*SESSION_KEY, "chat_id"])}, parts=parts)
     return prompts
 
 
@@ -141,10 +149,22 @@ def clean_sessions(warehouse: Warehouse, updates: DataFrame) -> None:
     warehouse.publish({SESSIONS: sessions.without_finished(warehouse.table(SESSIONS), updates)})
 
 
-def _with_latest_drafts(stored: DataFrame, entered: DataFrame) -> DataFrame:
+def _of_senders(
+    warehouse: Warehouse, updates: DataFrame, name: str = SESSIONS, layout: str | None = None
+) -> tuple[DataFrame, dict[str, Parts]]:
+    """A table's rows in the parts that hold the users of some updates, and those parts for ``publish``."""
+    parts = warehouse.parts_to_change(name, "user_id", updates.selectExpr("bigint(user_id) AS user_id").dropna())
+    return warehouse.rows_in(name, parts, layout), {name: parts}
+
+
+def _last_session_id(warehouse: Warehouse) -> int:
+    return highest_id(warehouse.table(SESSIONS).select("id"))
+
+
+def _with_latest_drafts(stored: DataFrame, entered: DataFrame, last_id: int) -> DataFrame:
     """The sessions with each user's latest draft saved, or without the user's session if that draft is finished."""
     latest = materialize(top_per_group(entered, ["user_id"], [F.desc("draft_no")], 1))
-    saved = sessions.upsert_sessions(stored, sessions.draft_writes(latest.where(f"NOT {_FINISHED}")))
+    saved = sessions.upsert_sessions(stored, sessions.draft_writes(latest.where(f"NOT {_FINISHED}")), last_id)
     return sessions.delete_sessions(saved, sessions.draft_writes(latest.where(_FINISHED)))
 
 

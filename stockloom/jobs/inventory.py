@@ -25,7 +25,7 @@ from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
 from stockloom.operators.joins import matching, union_all, without
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, highest_id
-from stockloom.runtime import concurrently, in_background, materialize, scratch_scope
+from stockloom.runtime import concurrently, in_background, materialize, scratch_scope, step_folder
 from stockloom.schema import PRICE, PRODUCT, PRODUCT_VARIANTS, PRODUCTS, VARIANT, Table
 from stockloom.sources.downloads import read_downloads, write_downloads
 from stockloom.sources.parts import Parts
@@ -47,9 +47,6 @@ RUNS_PER_PASS = 48
 # The cells of a download that the sync reads: all rows below the header.
 CELL_RANGES = {PRODUCT_SHEET: "A2:L", VARIANT_SHEET: "A2:H"}
 
-# A table is dealt anew once it should have this many times its parts.
-_OUTGROWN = 4
-
 _ENTITY_TYPES = {PRODUCTS: PRODUCT, PRODUCT_VARIANTS: VARIANT}
 _CHANGE_LAYOUT = (
     "run_at timestamp, entity_type string, sku string, action string, changed_fields string, "
@@ -179,22 +176,41 @@ def _refuse_late_rows(warehouse: Warehouse, feed: DataFrame, first_run: datetime
         raise LateRows(f"{count} rows came after their sheet was applied; they are in {QUARANTINE} as 'late'")
 
 
-@dataclass(frozen=True)
 class _Changes:
-    """What some runs do to the ``parts`` of a table: their rows' timeline, the SKUs touched, and those SKUs' parts."""
+    """What some runs do to the ``stored`` rows in the given ``parts`` of one table.
+
+    For several runs the timeline is dealt into those parts once. Each run then copies the parts that it touches
+    from there, without a shuffle.
+    """
+
+    def __init__(
+        self, table: Table, parts: Parts, stored: DataFrame, verdicts: DataFrame, values: DataFrame, runs: int
+    ) -> None:
+        self._table, self._parts = table, Parts(parts.key, parts.count, clustered=runs > 1)
+        self._timeline, self._skus = inventory.timeline(stored, table, values), inventory.touched_skus(verdicts)
+        per_run = self._skus.groupBy(F.unix_micros("run_at")).agg(F.collect_set(parts.number()))
+        with in_background(stored.sparkSession, per_run.collect) as numbers:
+            self._folders = parts.write(self._timeline, step_folder(stored.sparkSession)) if runs > 1 else None
+        self._touched = {from_micros(run): self._parts.only(own) for run, own in numbers.result()}
 
-    parts: Parts
-    timeline: DataFrame
-    skus: DataFrame
-    numbers: dict[datetime, list[int]]
+    def touches(self, run_at: datetime) -> bool:
+        return run_at in self._touched
 
+    def rewritten(self, warehouse: Warehouse, run_at: datetime) -> Parts:
+        """The parts that a run touches, or all if the table is not yet dealt this way."""
+        return self._touched[run_at] if warehouse.parts(self._table.name) == self._parts else self._parts
 
-def _parts_in_reach(warehouse: Warehouse, table: Table, skus: DataFrame | None) -> Parts:
-    """The parts that hold the SKUs. Without any, or if the table has yet to be dealt to suit its size, all."""
-    stored, fitting = warehouse.parts(table.name), Parts.fitting("sku", warehouse.table(table.name).count())
-    if not stored or fitting.count >= _OUTGROWN * stored.count:
-        return fitting
-    return stored if skus is None else stored.holding(skus)
+    def rows_after(self, run_at: datetime, parts: Parts) -> DataFrame:
+        rows = self._timeline
+        if self._folders is not None:
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(*filter(parts.covers, self._folders))
+        return inventory.snapshot(rows, self._table, run_at)
+
+    def compared(self, run_at: datetime, before: Warehouse, after: Warehouse) -> DataFrame:
+        entity_type = F.lit(_ENTITY_TYPES[self._table]).alias("entity_type")
+        skus = self._skus.where(F.col("run_at") == run_at).select("run_at", entity_type, "sku")
+        versions = (side.rows_in(self._table.name, self._touched[run_at]) for side in (before, after))
+        return inventory.row_changes(skus, *versions)
 
 
 def _apply_runs(
@@ -214,7 +230,7 @@ def _apply_runs(
     listed, product_parts, variant_parts = concurrently(
         spark,
         lambda: materialize(counted) if with_products else counted.limit(0),
-        *(partial(_parts_in_reach, warehouse, table, skus) for table, skus in reach.items()),
+        *(partial(warehouse.parts_to_change, table.name, "sku", skus) for table, skus in reach.items()),
     )
     products = warehouse.rows_in(PRODUCTS.name, product_parts)
     variants = warehouse.rows_in(PRODUCT_VARIANTS.name, variant_parts).where(F.lit(with_variants))
@@ -242,29 +258,19 @@ def _apply_runs(
             lambda: new_keys(with_variants, PRODUCT_VARIANTS, verdicts.variants, VARIANT_ID_LENGTH),
         )
         values = inventory.product_changes(verdicts.products, slugs.result(), product_keys)
-        steps = {PRODUCTS: partial(_changes, PRODUCTS, product_parts, products, verdicts.products, values, runs)}
+        steps = {PRODUCTS: (product_parts, products, verdicts.products, values)}
         if with_variants:
             parents = products.select(*product_keys.columns).unionByName(product_keys)
             values = inventory.variant_changes(verdicts.variants, parents, variant_keys)
-            step = partial(_changes, PRODUCT_VARIANTS, variant_parts, variants, verdicts.variants, values, runs)
-            steps[PRODUCT_VARIANTS] = step
-        changes = dict(zip(steps, concurrently(spark, *steps.values())))
+            steps[PRODUCT_VARIANTS] = (variant_parts, variants, verdicts.variants, values)
+        prepared = concurrently(spark, *(partial(_Changes, table, *step, len(runs)) for table, step in steps.items()))
+        changes = {table.name: own for table, own in zip(steps, prepared)}
 
     for run_at in runs:
         _publish_run(warehouse, run_at, sheets, changes, ledger.result(), options.change_feed)
         log.info("applied %s of the run at %s as version %d", " and ".join(sheets), run_at, warehouse.version)
 
 
-def _changes(
-    table: Table, parts: Parts, stored: DataFrame, verdicts: DataFrame, values: DataFrame, runs: list[datetime]
-) -> _Changes:
-    rows, skus = inventory.timeline(stored, table, values), inventory.touched_skus(verdicts)
-    per_run = skus.groupBy(F.unix_micros("run_at")).agg(F.collect_set(parts.number()))
-    with in_background(rows.sparkSession, per_run.collect) as numbers:
-        timeline = materialize(rows) if len(runs) > 1 else rows
-    return _Changes(parts, timeline, skus, {from_micros(run): touched for run, touched in numbers.result()})
-
-
 def _by_run(rows: DataFrame) -> DataFrame:
     """Write rows down in order of run, so that reading one run skips the pages of the others."""
     return materialize(rows.sortWithinPartitions("run_at"))
@@ -274,31 +280,24 @@ def _publish_run(
     warehouse: Warehouse,
     run_at: datetime,
     sheets: tuple[str, ...],
-    changes: dict[Table, _Changes],
+    changes: dict[str, _Changes],
     ledger: DataFrame,
     change_feed: bool,
 ) -> None:
     in_run, revision = F.col("run_at") == run_at, F.lit(warehouse.version + 1)
-    touched = {table: own.parts.only(own.numbers[run_at]) for table, own in changes.items() if run_at in own.numbers}
-
-    def rewritten(table: Table) -> Parts:
-        whole = Parts(touched[table].key, touched[table].count)
-        return touched[table] if warehouse.parts(table.name) == whole else whole
-
-    def compared(after: Warehouse, table: Table) -> DataFrame:
-        skus = changes[table].skus.where(in_run).selectExpr("run_at", f"'{_ENTITY_TYPES[table]}' AS entity_type", "sku")
-        return inventory.row_changes(skus, *(side.rows_in(table.name, touched[table]) for side in (warehouse, after)))
+    rewritten = {name: own.rewritten(warehouse, run_at) for name, own in changes.items() if own.touches(run_at)}
 
     def read_back(after: Warehouse) -> Tables:
-        return {CHANGE_FEED: union_all(compared(after, table) for table in touched).withColumn("revision", revision)}
+        compared = union_all(changes[name].compared(run_at, warehouse, after) for name in rewritten)
+        return {CHANGE_FEED: compared.withColumn("revision", revision)}
 
     # The product sheet is patched by a roll-up even when it is not itself applied.
     patched = ledger.where(in_run)
     applied = patched.where(F.col("sheet").isin(*sheets))
     run = warehouse.spark.range(1, numPartitions=1).withColumn("run_at", F.lit(run_at))
     warehouse.publish(
-        replace={table.name: inventory.snapshot(changes[table].timeline, table, run_at) for table in touched},
-        parts={table.name: rewritten(table) for table in touched},
+        replace={name: changes[name].rows_after(run_at, parts) for name, parts in rewritten.items()},
+        parts=rewritten,
         append={
             RUNS: inventory.run_counts(applied, run, sheets),
             CHANGE_LOG: inventory.change_log(applied),
@@ -306,5 +305,5 @@ def _publish_run(
             PATCHES: inventory.cell_patches(patched).withColumn("revision", revision),
             SHEET_REVISIONS: feeds.patched_rows(patched).withColumn("revision", revision),
         },
-        derive=read_back if change_feed and touched else None,
+        derive=read_back if change_feed and rewritten else None,
     )

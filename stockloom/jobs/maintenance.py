@@ -105,7 +105,9 @@ def repair_parent_stock(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     products, variants = warehouse.require("products", "product_variants")
     drift = materialize(inventory.stock_drift(products, variants, as_of))
     repairs = drift.selectExpr("product_id AS id", "new_stock AS stock_count", "updated_at")
-    warehouse.publish({"products": update_rows(products, repairs, "id")})
+    parts = warehouse.parts_to_change("products", "sku", drift)
+    repaired = update_rows(warehouse.rows_in("products", parts), repairs, "id")
+    warehouse.publish({"products": repaired}, parts={"products": parts})
     return drift
 
 

@@ -11,7 +11,7 @@ from stockloom.functions.instants import period_number, shifted
 from stockloom.functions.json_shapes import ANY, TEXT, Shape, decode_json, string_at, texts_at
 from stockloom.operators.chat import SEND_ORDER, draft_events
 from stockloom.operators.joins import lookup, without
-from stockloom.operators.keys import assign_ids, highest_id
+from stockloom.operators.keys import assign_ids
 from stockloom.operators.merge import update_rows, with_defaults
 from stockloom.operators.workflow import ASKING_STATES, FINAL_STATES, PAUSED
 from stockloom.schema import DRAFT_SESSION, USER_SESSIONS
@@ -228,10 +228,10 @@ def update_sessions(sessions: DataFrame, writes: DataFrame) -> DataFrame:
     return update_rows(sessions, renewed, SESSION_KEY)
 
 
-def upsert_sessions(sessions: DataFrame, writes: DataFrame) -> DataFrame:
-    """Like ``update_sessions``, but a write for a missing session creates it."""
+def upsert_sessions(sessions: DataFrame, writes: DataFrame, last_id: int) -> DataFrame:
+    """Like ``update_sessions``, but a write for a missing session creates it, with an id after ``last_id``."""
     missing = writes.join(sessions, list(SESSION_KEY), "left_anti")
-    created = assign_ids(missing, SESSION_KEY, highest_id(sessions.select("id")))
+    created = assign_ids(missing, SESSION_KEY, last_id)
     return update_sessions(sessions, writes).unionByName(with_defaults(created, USER_SESSIONS, F.col("updated_at")))
 
 

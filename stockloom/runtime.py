@@ -107,7 +107,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     column pruning, and gives the planner a true size on which to base its choice of join.
     """
     spark = session or rows.sparkSession
-    return _written(spark, rows, _step_folder(spark))
+    return _written(spark, rows, step_folder(spark))
 
 
 def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -123,14 +123,15 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     @wraps(operator)
     def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
         spark = rows.sparkSession
-        folder = _step_folder(spark)
+        folder = step_folder(spark)
         with scratch_scope(spark), session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
             return _written(spark, operator(rows, *args, **kwargs), folder)
 
     return run
 
 
-def _step_folder(spark: SparkSession) -> str:
+def step_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table. It goes with the enclosing ``scratch_scope``, or with the application."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 

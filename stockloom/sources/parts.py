@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.runtime import hadoop_path
+from stockloom.runtime import hadoop_path, shuffle_partitions
 
 _PART = "part"
 _SMALLEST_PART = 1024
@@ -17,11 +17,15 @@ _SMALLEST_PART = 1024
 
 @dataclass(frozen=True)
 class Parts:
-    """The ``count`` parts of a table that is dealt by ``key``, or only the ``chosen`` ones."""
+    """The ``count`` parts of a table that is dealt by ``key``, or only the ``chosen`` ones.
+
+    ``clustered`` tells that the rows to write come part by part already, which spares them a shuffle.
+    """
 
     key: str
     count: int
     chosen: frozenset[int] | None = None
+    clustered: bool = field(default=False, compare=False)
 
     @classmethod
     def fitting(cls, key: str, rows: int) -> Parts:
@@ -45,6 +49,10 @@ class Parts:
         """The parts in which some rows belong. The driver gets at most one number per part."""
         return self.only(number for (number,) in keys.select(self.number()).distinct().collect())
 
+    def differing(self, folders: Iterable[str], other_folders: Iterable[str]) -> Parts:
+        """The parts that were rewritten between two versions of a table."""
+        return self.only(map(_number_of, set(folders) ^ set(other_folders)))
+
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """The rows that belong in these parts."""
         if self.chosen is None or len(self.chosen) == self.count:
@@ -54,12 +62,18 @@ class Parts:
 
     def covers(self, folder: str) -> bool:
         """Whether a folder that ``write`` returned is one of these parts."""
-        return self.chosen is None or int(folder.rpartition("=")[2]) in self.chosen
+        return self.chosen is None or _number_of(folder) in self.chosen
 
     def write(self, rows: DataFrame, target: str) -> list[str]:
         """Write these parts of ``rows`` under the new ``target``, each sorted by key, and return their folders."""
-        dealt = self.rows_of(rows).withColumn(_PART, self.number()).repartition(_PART)
+        dealt = self.rows_of(rows).withColumn(_PART, self.number())
+        if not self.clustered:
+            dealt = dealt.repartitionById(min(self.count, shuffle_partitions(rows.sparkSession)), _PART)
         dealt.sortWithinPartitions(_PART, self.key).write.partitionBy(_PART).parquet(target)
         file_system, path = hadoop_path(rows.sparkSession, target)
         entries = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return [f"{target}/{name}" for name in entries if name.startswith(f"{_PART}=")]
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -31,6 +31,9 @@ Tables = Mapping[str, DataFrame]
 # So many folders of appended rows are merged into one, and so many of those again, like the digits of a counter.
 FOLDERS_PER_MERGE = 32
 
+# A table is dealt anew once it should have this many times its parts.
+_OUTGROWN = 4
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job published after this one had read the warehouse."""
@@ -102,6 +105,16 @@ class Warehouse:
         dealt = self._manifest.tables.get(name, {}).get("parts")
         return Parts(*dealt) if dealt else None
 
+    def parts_to_change(self, name: str, key: str, keys: DataFrame | None) -> Parts:
+        """The parts that a job must read and replace in order to change the rows with some values of ``key``.
+
+        These are all parts if ``keys`` is None, or if the table has yet to be dealt to suit its size.
+        """
+        stored, fitting = self.parts(name), Parts.fitting(key, self.table(name).count() if self.has(name) else 0)
+        if not stored or stored.key != key or fitting.count >= _OUTGROWN * stored.count:
+            return fitting
+        return stored if keys is None else stored.holding(keys)
+
     def table(self, name: str, layout: str | None = None) -> DataFrame:
         """The table as last published. One never written is empty, in its declared or the given layout."""
         if name in self._manifest.tables:
@@ -110,11 +123,11 @@ class Warehouse:
             return read_table(self.spark, self._manifest.seed_dir, name)
         return self._no_rows(layout or STORED_TABLES[name].ddl)
 
-    def rows_in(self, name: str, parts: Parts) -> DataFrame:
+    def rows_in(self, name: str, parts: Parts, layout: str | None = None) -> DataFrame:
         """The table's rows in some parts. If it is dealt that way, no other file is opened."""
         if self._is_dealt(name, parts):
             return self._scan(name, list(filter(parts.covers, self.folders(name))))
-        return parts.rows_of(self.table(name))
+        return parts.rows_of(self.table(name, layout))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""

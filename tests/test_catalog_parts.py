@@ -1,20 +1,23 @@
-"""The sync rewrites only the parts that it touches, and hands on what it changed."""
+"""Jobs rewrite only the parts that they touch, and the sync hands on what it changed."""
 
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from stockloom.jobs import chat, transfer
 from stockloom.jobs.inventory import SyncOptions, catalog_changes, deal_catalog, sync_inventory
 from stockloom.operators.inventory import WATCHED_FIELDS
 from stockloom.operators.merge import with_defaults
 from stockloom.plans import inventory as queries
-from stockloom.schema import PRODUCTS
+from stockloom.schema import PRODUCTS, USER_SESSIONS
 from stockloom.sources.parts import Parts
 from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
 from tests.sequential import Inventory
 from tests.support import NOW, assert_same_rows, at, stored, table, tuples
+from tests.test_chat import dialogue
 from tests.test_inventory import expected_stock_list, expected_sync
 
 WITH_FEED = SyncOptions(change_feed=True)
@@ -127,3 +130,27 @@ def test_other_jobs_keep_a_table_dealt(spark, tmp_path):
 
     warehouse.publish({"numbers": spark.range(0)})
     assert warehouse.parts("numbers") == parts and tuples(warehouse.table("numbers")) == []
+
+
+def test_one_chat_user_costs_one_part_of_the_sessions(spark, tmp_path):
+    columns = ("id", "id AS chat_id", "id + 2 AS user_id", "'add_product' AS session_type", "'{}' AS state")
+    others = with_defaults(spark.range(20_000).selectExpr(*columns), USER_SESSIONS, NOW)
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish({chat.SESSIONS: others}, parts={chat.SESSIONS: Parts("user_id", 16)})
+    folders = set(warehouse.folders(chat.SESSIONS))
+
+    chat.continue_product_entry(warehouse, dialogue(spark, ["/add", "a-1"]))
+    assert len(folders - set(warehouse.folders(chat.SESSIONS))) == 1
+    assert tuples(warehouse.table(chat.SESSIONS).subtract(others), "id", "user_id") == [(20_000, 1)]
+    assert warehouse.table(chat.SESSIONS).count() == 20_001
+
+
+def test_writing_back_compares_only_the_rewritten_parts(spark, tmp_path):
+    warehouse, database = stocked(spark, tmp_path, 9000), Mock()
+    deal_catalog(warehouse)
+    transfer.write_back(warehouse, database, ["products"], NOW)
+    sync_inventory(warehouse, table(spark, "feed_rows", [product_row(NOW, 2, "p1", 1)]))
+    changes = transfer.write_back(warehouse, database, ["products"], NOW)
+    deletions = database.apply.call_args.args[2]["products"]
+    assert tuples(changes["products"], "sku", "stock_count") == [("p1", 6)]
+    assert deletions.isEmpty() and len(deletions.inputFiles()) == 2

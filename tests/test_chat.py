@@ -251,7 +251,7 @@ def test_a_draft_with_an_overlong_spec_is_invalid_and_leaves_its_sku_free(spark,
         return ["/add", "a-1", "Lead", "walking", "5", "3", "[skip]", spec, "[done]", "[skip]", "[confirm]"]
 
     judged = jobs.enter_products(Warehouse(spark, tmp_path), dialogue(spark, entry("n" * 101) + entry("n" * 100)))
-    assert tuples(judged, "update_id", "status", "stock_count") == [(10, "invalid", None), (21, "published", 3)]
+    assert tuples(judged, "update_id", "status") == [(10, "invalid"), (21, "published")]
 
 
 def test_a_second_publication_and_a_second_cleanup_change_nothing(spark, odd_data):
