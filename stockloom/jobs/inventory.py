@@ -65,12 +65,15 @@ class SyncOptions:
     ``roll_up_all_variants`` totals every stored variant of a parent instead of those in the run.
     ``slug_batch_size`` keeps slugs unique only within batches of that many SKUs instead of the run.
     ``change_feed`` logs the old and new values of every touched row, for ``catalog_changes``.
+    ``skip_unchanged`` touches only rows of which a value differs. The others keep their ``updated_at`` and cost no
+    write, so a sheet may list the whole catalog in every run. Counts and cell patches are the same either way.
     """
 
     sheets: tuple[str, ...] = SHEETS
     roll_up_all_variants: bool = False
     slug_batch_size: int | None = None
     change_feed: bool = False
+    skip_unchanged: bool = False
 
     def __post_init__(self) -> None:
         if not set(self.sheets) <= set(SHEETS):
@@ -177,17 +180,17 @@ def _refuse_late_rows(warehouse: Warehouse, feed: DataFrame, first_run: datetime
 
 
 class _Changes:
-    """What some runs do to the ``stored`` rows in the given ``parts`` of one table.
+    """The ``values`` that some runs set on their ``skus``, among the ``stored`` rows in some ``parts`` of a table.
 
     For several runs the timeline is dealt into those parts once. Each run then copies the parts that it touches
     from there, without a shuffle.
     """
 
     def __init__(
-        self, table: Table, parts: Parts, stored: DataFrame, verdicts: DataFrame, values: DataFrame, runs: int
+        self, table: Table, parts: Parts, stored: DataFrame, skus: DataFrame, values: DataFrame, runs: int
     ) -> None:
         self._table, self._parts = table, Parts(parts.key, parts.count, clustered=runs > 1)
-        self._timeline, self._skus = inventory.timeline(stored, table, values), inventory.touched_skus(verdicts)
+        self._timeline, self._skus = inventory.timeline(stored, table, values), skus
         per_run = self._skus.groupBy(F.unix_micros("run_at")).agg(F.collect_set(parts.number()))
         with in_background(stored.sparkSession, per_run.collect) as numbers:
             self._folders = parts.write(self._timeline, step_folder(stored.sparkSession)) if runs > 1 else None
@@ -248,6 +251,15 @@ def _apply_runs(
         last_id = max(highest_id(stored.select("id"), *referring), highest_retired_id(warehouse, table.name))
         return inventory.new_keys(verdicts, stored, length, last_id)
 
+    def prepare(table: Table, parts: Parts, stored: DataFrame, verdicts: DataFrame, values: DataFrame) -> _Changes:
+        if not options.skip_unchanged:
+            return _Changes(table, parts, stored, inventory.touched_skus(verdicts), values, len(runs))
+        values = materialize(inventory.effective(values, stored))
+        if parts.chosen is not None:
+            parts = parts.holding(values)
+            stored = warehouse.rows_in(table.name, parts)
+        return _Changes(table, parts, stored, values.select("run_at", "sku"), values, len(runs))
+
     with in_background(spark, new_slugs) as slugs:
         verdicts = inventory.judge(listed, variant_rows, products, variants, options.roll_up_all_variants)
     with in_background(spark, lambda: _by_run(inventory.ledger(feed, verdicts))) as ledger:
@@ -263,7 +275,7 @@ def _apply_runs(
             parents = products.select(*product_keys.columns).unionByName(product_keys)
             values = inventory.variant_changes(verdicts.variants, parents, variant_keys)
             steps[PRODUCT_VARIANTS] = (variant_parts, variants, verdicts.variants, values)
-        prepared = concurrently(spark, *(partial(_Changes, table, *step, len(runs)) for table, step in steps.items()))
+        prepared = concurrently(spark, *(partial(prepare, table, *step) for table, step in steps.items()))
         changes = {table.name: own for table, own in zip(steps, prepared)}
 
     for run_at in runs:

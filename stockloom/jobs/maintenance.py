@@ -58,7 +58,7 @@ def delete_rows(warehouse: Warehouse, name: str, condition: Column) -> Deletion:
         f"{owner}_retired_id": max(highest_id(tables[owner].select("id")), highest_retired_id(warehouse, owner))
         for owner in deletion.remaining.keys() & {"products", "product_variants"}
     }
-    warehouse.publish(deletion.remaining, progress=retired)
+    warehouse.publish(deletion.remaining, progress=retired, parts=warehouse.parts_holding(deletion.deleted))
     return deletion
 
 
@@ -115,6 +115,7 @@ def backfill_variant_ids(warehouse: Warehouse) -> None:
     """Give a public id to every variant that has none."""
     (variants,) = warehouse.require("product_variants")
     with scratch_scope(warehouse.spark):
-        kept = variants.where("uuid IS NOT NULL")
-        named = assign_public_ids(variants.where("uuid IS NULL"), "id", VARIANT_ID_LENGTH, kept.select("uuid"))
-        warehouse.publish({"product_variants": kept.unionByName(named)})
+        kept, lacking = variants.where("uuid IS NOT NULL"), variants.where("uuid IS NULL")
+        named = assign_public_ids(lacking, "id", VARIANT_ID_LENGTH, kept.select("uuid"))
+        parts = warehouse.parts_holding({"product_variants": lacking})
+        warehouse.publish({"product_variants": kept.unionByName(named)}, parts=parts)

@@ -221,14 +221,24 @@ def variant_changes(verdicts: DataFrame, parents: DataFrame, keys: DataFrame) ->
     return placed.select("run_at", "outcome", "sku", "id", "uuid", "product_id", "name", "price", "stock_count")
 
 
+def effective(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that insert a row, or alter a value that is stored or that an earlier run has set."""
+    values = _values_of(changes)
+    earlier = "OVER (PARTITION BY sku ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    altered = f"{{0}} IS NOT NULL AND NOT {{0}} <=> coalesce(last({{0}}, true) {earlier}, stored.{{0}})"
+    compared = changes.join(stored.select("sku", F.struct(*values).alias("stored")), "sku", "left")
+    marked = compared.withColumn("alters", F.expr(" OR ".join(map(altered.format, values))))
+    return marked.where("alters").select(*changes.columns)
+
+
 def timeline(stored: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
     """The stored and the inserted rows, each with the run ``since`` which it exists and its ``updates`` in order.
 
     This is the only join of the wide table, however many runs there are.
     """
     inserted = with_defaults(changes.where(_INSERTED), table, F.col("run_at")).withColumn("since", F.col("created_at"))
-    values = changes.drop("run_at", "outcome", "sku", "id", "uuid").columns
-    in_order = F.expr(f"sort_array(collect_list(struct(run_at AS updated_at, {', '.join(values)}))) AS updates")
+    values = ", ".join(_values_of(changes))
+    in_order = F.expr(f"sort_array(collect_list(struct(run_at AS updated_at, {values}))) AS updates")
     updates = changes.where(f"NOT {_INSERTED}").groupBy("sku").agg(in_order)
     return stored.unionByName(inserted, allowMissingColumns=True).join(updates, "sku", "left")
 
@@ -293,6 +303,10 @@ def stock_drift(products: DataFrame, variants: DataFrame, as_of: datetime) -> Da
     )
 
 
+def _values_of(changes: DataFrame) -> list[str]:
+    return changes.drop("run_at", "outcome", "sku", "id", "uuid").columns
+
+
 def _creatable(listed: DataFrame, products: DataFrame) -> DataFrame:
     """The rows that would insert their SKU if no earlier run had."""
     return listed.where(f"{_FAULT} IS NULL AND delta {_VALID_STOCK}").join(products, "sku", "left_anti")

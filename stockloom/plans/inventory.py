@@ -40,10 +40,12 @@ def inventory_sync_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog in parts, run the full job on it, and list each run's touched rows with old and new values."""
-    warehouse = Warehouse.trial(spark, data_dir)
-    deal_catalog(warehouse)
-    sync_inventory(warehouse, read_table(spark, data_dir, "feed_rows", strict=True), SyncOptions(change_feed=True))
-    return catalog_changes(warehouse).drop("revision")
+    return _changes(spark, data_dir, SyncOptions(change_feed=True))
+
+
+def catalog_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full job so that it writes only rows that are new or differ, and list those with old and new values."""
+    return _changes(spark, data_dir, SyncOptions(change_feed=True, skip_unchanged=True))
 
 
 def sync_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +115,12 @@ def _synced(spark: SparkSession, data_dir: str, options: SyncOptions) -> Warehou
     return warehouse
 
 
+def _changes(spark: SparkSession, data_dir: str, options: SyncOptions) -> DataFrame:
+    warehouse = Warehouse.trial(spark, data_dir)
+    deal_catalog(warehouse)
+    sync_inventory(warehouse, read_table(spark, data_dir, "feed_rows", strict=True), options)
+    return catalog_changes(warehouse).drop("revision")
+
+
 def _preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.preview(*read_tables(spark, data_dir, "feed_rows", "products", "product_variants"))

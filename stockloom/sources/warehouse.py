@@ -115,6 +115,10 @@ class Warehouse:
             return fitting
         return stored if keys is None else stored.holding(keys)
 
+    def parts_holding(self, changed: Tables) -> dict[str, Parts]:
+        """The parts in which the changed rows of dealt tables lie. Given these, ``publish`` keeps all others."""
+        return {name: parts.holding(rows) for name, rows in changed.items() if (parts := self.parts(name))}
+
     def table(self, name: str, layout: str | None = None) -> DataFrame:
         """The table as last published. One never written is empty, in its declared or the given layout."""
         if name in self._manifest.tables:

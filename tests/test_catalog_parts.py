@@ -1,22 +1,26 @@
 """Jobs rewrite only the parts that they touch, and the sync hands on what it changed."""
 
 from decimal import Decimal
+from functools import reduce
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockloom.jobs import chat, transfer
-from stockloom.jobs.inventory import SyncOptions, catalog_changes, deal_catalog, sync_inventory
+from stockloom.jobs import chat, maintenance, transfer
+from stockloom.jobs.inventory import RUNS, SyncOptions, catalog_changes, deal_catalog, sync_inventory
 from stockloom.operators.inventory import WATCHED_FIELDS
 from stockloom.operators.merge import with_defaults
 from stockloom.plans import inventory as queries
-from stockloom.schema import PRODUCTS, USER_SESSIONS
+from stockloom.schema import PRODUCT_VARIANTS, PRODUCTS, USER_SESSIONS
 from stockloom.sources.parts import Parts
 from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
 from tests.sequential import Inventory
-from tests.support import NOW, assert_same_rows, at, stored, table, tuples
+from tests.support import NOW, assert_same_rows, at, only, stored, table, tuples
 from tests.test_chat import dialogue
 from tests.test_inventory import expected_stock_list, expected_sync
 
@@ -115,6 +119,57 @@ def test_a_run_that_touches_nothing_rewrites_nothing_and_an_outgrown_table_is_de
     assert warehouse.table("products").count() == 9000
 
 
+def test_sheets_that_list_everything_cost_only_the_parts_that_differ(spark, tmp_path):
+    warehouse, sparing = stocked(spark, tmp_path, 20_000), SyncOptions(change_feed=True, skip_unchanged=True)
+    as_listed = {"name": F.col("sku"), "slug": F.col("sku"), "short_desc": F.lit(""), "ready_for_sale": F.lit(True)}
+    warehouse.publish({"products": warehouse.table("products").withColumns(as_listed)})
+    deal_catalog(warehouse)
+    folders, version = set(warehouse.folders("products")), warehouse.version
+
+    def export(run_at, price_of_p7):
+        cells = f"array(sku, sku, 'Y', '', '', '', '0', '', '', '', '', if(sku = 'p7', '{price_of_p7}', '1'))"
+        rows = warehouse.table("products").selectExpr("'products' AS sheet", "id + 2 AS row_no", f"{cells} AS cells")
+        return rows.select(F.lit(run_at).alias("run_at"), "*")
+
+    # The last run sets the stored price again, which is a change after the run before it.
+    exports = [export(at(hours=hour), price) for hour, price in enumerate([1, 3, 3, 1], 1)]
+    sync_inventory(warehouse, reduce(DataFrame.union, exports), sparing)
+    versions = [folders, *(set(warehouse.as_of_version(version + run).folders("products")) for run in range(1, 5))]
+    assert [len(after - before) for before, after in pairwise(versions)] == [0, 1, 0, 1]
+    changes = tuples(catalog_changes(warehouse), "run_at", "sku", "changed_fields", "new_price")
+    assert changes == [(at(hours=2), "p7", "price", 3), (at(hours=4), "p7", "price", 1)]
+    assert tuples(warehouse.table("products").groupBy("updated_at").count()) == [(NOW, 19_999), (at(hours=4), 1)]
+    assert tuples(warehouse.table(RUNS).where("sheet = 'products'"), "updated") == [(20_000,)] * 4
+
+
+def test_skipping_unchanged_rows_gives_the_same_values_run_by_run(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(Parts, "fitting", lambda key, rows: Parts(key, 16))
+    monkeypatch.setattr("stockloom.jobs.inventory.RUNS_PER_PASS", 1)
+    warehouse, expected = Warehouse(spark, tmp_path, odd_data), expected_stock_list(expected_sync(odd_data))
+    sync_inventory(warehouse, read_table(spark, odd_data, "feed_rows"), SyncOptions(skip_unchanged=True))
+    values = queries.stock_list(warehouse).drop("updated_at")
+    assert_same_rows(values, only(expected, *values.columns))
+
+
+def test_a_delete_and_a_backfill_rewrite_only_their_parts(spark, tmp_path):
+    warehouse = stocked(spark, tmp_path, 9000)
+    public_ids = {"product_id": F.col("id"), "uuid": F.expr("if(id = 5, NULL, uuid)")}
+    variants = with_defaults(warehouse.table("products").withColumns(public_ids), PRODUCT_VARIANTS, NOW)
+    warehouse.publish({"product_variants": variants})
+    deal_catalog(warehouse)
+
+    def rewritten_by(job, *arguments):
+        before = {name: set(warehouse.folders(name)) for name in ("products", "product_variants")}
+        job(warehouse, *arguments)
+        return [len(folders - set(warehouse.folders(name))) for name, folders in before.items()]
+
+    assert rewritten_by(maintenance.delete_rows, "products", F.expr("id = 3")) == [1, 1]
+    assert rewritten_by(maintenance.backfill_variant_ids) == [0, 1]
+    assert rewritten_by(maintenance.backfill_variant_ids) == [0, 0]
+    for rows in warehouse.tables("products", "product_variants"):
+        assert tuples(rows.selectExpr("count(*)", "count(uuid)", "count_if(id = 3)")) == [(8999, 8999, 0)]
+
+
 def test_other_jobs_keep_a_table_dealt(spark, tmp_path):
     warehouse, parts = Warehouse(spark, tmp_path), Parts("id", 8)
     with pytest.raises(ValueError, match="not dealt"):
