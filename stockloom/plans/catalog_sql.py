@@ -110,3 +110,28 @@ FROM (
     FROM products
 )
 """
+
+# Recursive clauses that give the rows of ``named(scope, place, name)`` their ``slugs``. Only names that are alike
+# but for numbered endings can compete, so each such family takes its turns alone.
+SLUGS = rf"""
+queued AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY scope, stem ORDER BY place) AS turn
+    FROM (
+        SELECT scope, place, trim(regexp_replace(regexp_replace(regexp_replace(name, '/|{SPACE}', '-', 'g'),
+            '[<>"''`%{{}}|\\^\[\]\p{{Cc}}]', '', 'g'), '-+', '-', 'g'), '-') AS base_slug,
+            regexp_replace(base_slug, '(-[0-9]+)+\z', '') AS stem
+        FROM named
+    )
+), slugs AS (
+    SELECT *, base_slug AS slug, [base_slug] AS taken FROM queued WHERE turn = 1
+    UNION ALL
+    SELECT q.*, list_filter([concat(q.base_slug, -nullif(n, 0)) FOR n IN range(q.turn)],
+        lambda wish: NOT list_contains(s.taken, wish))[1] AS free, list_append(s.taken, free)
+    FROM slugs s JOIN queued q ON q.scope = s.scope AND q.stem = s.stem AND q.turn = s.turn + 1
+)
+"""
+
+UNIQUE_SLUGS = f"""
+WITH RECURSIVE named AS (SELECT 0 AS scope, id AS place, name FROM products), {SLUGS}
+SELECT place AS product_id, base_slug, slug FROM slugs
+"""

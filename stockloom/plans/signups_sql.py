@@ -49,8 +49,8 @@ SELECT delivery_id, outcome, if(well_formed, coalesce(j ->> '$.type', ''), NULL)
 FROM ({DELIVERIES})
 """
 
-USER_EVENT_PROFILES = f"""
-SELECT delivery_id, auth_provider_id,
+_PROFILES = f"""
+SELECT received_at, outcome, delivery_id, auth_provider_id,
     coalesce(nullif(concat(first, if(first != '' AND last IS NOT NULL, ' ', ''), last), ''), 'User') AS name,
     CASE WHEN len(entries) > 0
         THEN coalesce(if(len(verified) > 0, verified[1], entries[1]) ->> '$.email_address', '')
@@ -59,7 +59,7 @@ SELECT delivery_id, auth_provider_id,
     make_timestamptz(if(created BETWEEN -62135596800000 AND 253402300799999, created, NULL) * 1000) AS created_at,
     make_timestamptz(if(updated BETWEEN -62135596800000 AND 253402300799999, updated, NULL) * 1000) AS updated_at
 FROM (
-    SELECT delivery_id, entries, j ->> '$.data.id' AS auth_provider_id,
+    SELECT received_at, outcome, delivery_id, entries, j ->> '$.data.id' AS auth_provider_id,
         j ->> '$.data.first_name' AS first, j ->> '$.data.last_name' AS last,
         coalesce(TRY_CAST(j ->> '$.data.created_at' AS BIGINT), 0) AS created,
         coalesce(TRY_CAST(j ->> '$.data.updated_at' AS BIGINT), 0) AS updated,
@@ -67,3 +67,43 @@ FROM (
     FROM ({DELIVERIES}) WHERE well_formed
 ) WHERE auth_provider_id != ''
 """
+
+USER_EVENT_PROFILES = f"SELECT * EXCLUDE (received_at, outcome) FROM ({_PROFILES})"
+
+# Recursive clauses that find the ``created`` users. A claim is granted once no open claim before it wants its id or
+# its email, and that closes the later ones that do.
+_SIGNUPS = f"""
+applied AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY received_at, delivery_id) AS place
+    FROM ({_PROFILES}) ANTI JOIN (FROM shop_users WHERE auth_provider = 'clerk') USING (auth_provider_id)
+    WHERE outcome = 'ACCEPTED'
+), claims AS (
+    SELECT place, auth_provider_id, email, false AS granted FROM applied ANTI JOIN shop_users USING (email)
+    UNION ALL
+    SELECT place, auth_provider_id, email, place = min(place) OVER (PARTITION BY auth_provider_id)
+        AND (email IS NULL OR place = min(place) OVER (PARTITION BY email))
+    FROM claims
+    ANTI JOIN (FROM claims WHERE granted) USING (auth_provider_id) ANTI JOIN (FROM claims WHERE granted) USING (email)
+), created AS (
+    SELECT auth_provider_id, 'clerk' AS auth_provider,
+        (SELECT coalesce(max(id), 0) FROM shop_users) + row_number() OVER (ORDER BY place) AS id,
+        name, email, received_at AS created_at, delivery_id
+    FROM applied SEMI JOIN (FROM claims WHERE granted) USING (place)
+)
+"""
+
+USER_SIGNUP_INGEST = f"WITH RECURSIVE {_SIGNUPS} SELECT * FROM created"
+
+LOCKED_OUT_SIGNUPS = f"""
+WITH RECURSIVE {_SIGNUPS}, holders AS (
+    (SELECT DISTINCT ON (email) email, auth_provider_id AS holder_provider_id, false AS holder_is_new,
+        deleted_at IS NOT NULL AS holder_deleted
+    FROM shop_users ORDER BY id)
+    UNION ALL SELECT email, auth_provider_id, true, false FROM created
+)
+SELECT * FROM (
+    SELECT auth_provider_id, count(*) AS attempts, min(received_at) AS first_at, max(received_at) AS last_at,
+        arg_max(email, place) AS email
+    FROM applied ANTI JOIN created USING (auth_provider_id) GROUP BY auth_provider_id
+) JOIN holders USING (email)
+"""

@@ -1,8 +1,13 @@
 """What the streams end with, in DuckDB SQL over views named after the tables."""
 
 from stockloom.plans.chat_sql import DRAFTS, ROUTED_UPDATES, SPANS
+from stockloom.plans.inventory_sql import INVENTORY_SYNC_CYCLE
 from stockloom.plans.sales_sql import DAILY_UNITS_SOLD
-from stockloom.plans.signups_sql import DELIVERIES
+from stockloom.plans.signups_sql import DELIVERIES, USER_SIGNUP_INGEST
+
+STREAM_INVENTORY_SYNC = INVENTORY_SYNC_CYCLE
+
+STREAM_USER_SIGNUPS = f"SELECT * EXCLUDE (auth_provider) FROM ({USER_SIGNUP_INGEST})"
 
 STREAM_DAILY_UNITS_SOLD = DAILY_UNITS_SOLD
 
