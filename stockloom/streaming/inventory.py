@@ -8,6 +8,7 @@ still to come, so an exporter may add a *seal*: a row that states how many rows
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -86,20 +87,39 @@ def waiting_rows(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(WAITING_ROWS, LAYOUTS["feed_rows"])
 
 
+def backlog(warehouse: Warehouse, require_seals: bool = False) -> DataFrame:
+    """The ``sheet_arrivals`` of the runs that wait. The oldest sheet that is not complete holds up all of them."""
+    return sheet_arrivals(waiting_rows(warehouse), require_seals)
+
+
+def sheet_arrivals(rows: DataFrame, require_seals: bool = False) -> DataFrame:
+    """Both sheets of each run in some distinct rows and seals, with their ``arrived`` and ``announced`` rows.
+
+    ``status`` is complete, or else absent, partial, or unsealed if only a required seal can tell.
+    """
+    counts = (
+        F.struct(
+            F.lit(sheet).alias("sheet"),
+            _rows_of(sheet).alias("arrived"),
+            F.max(F.when(F.col("sheet") == sheet + SEAL_ENDING, F.col("row_no"))).alias("announced"),
+        )
+        for sheet in SHEETS
+    )
+    status = f"""CASE WHEN arrived >= announced THEN 'complete' WHEN arrived = 0 THEN 'absent'
+        WHEN arrived < announced THEN 'partial' ELSE '{"unsealed" if require_seals else "complete"}' END"""
+    per_run = rows.groupBy("run_at").agg(F.array(*counts).alias("sheets"))
+    return per_run.select("run_at", F.inline("sheets")).withColumn("status", F.expr(status))
+
+
 def _rows_of(sheet: str) -> Column:
     return F.count_if(F.col("sheet") == sheet)
 
 
 def _lacking_sheets(warehouse: Warehouse, rows: DataFrame, require_seals: bool) -> dict[datetime, list[str]]:
-    """The sheets that each run still waits for. The driver gets one row per run."""
-    arrivals = {}
-    for sheet in SHEETS:
-        announced = F.max(F.when(F.col("sheet") == sheet + SEAL_ENDING, F.col("row_no")))
-        arrivals[sheet] = _rows_of(sheet) >= (announced if require_seals else F.coalesce(announced, F.lit(1)))
-    per_run = rows.groupBy(F.unix_micros("run_at")).agg(*(is_in.alias(sheet) for sheet, is_in in arrivals.items()))
-    arrived = {from_micros(run[0]): run for run in per_run.collect()}
+    """The sheets that each run still waits for. The driver gets two rows per run."""
+    lacking = defaultdict(list)
+    arrivals = sheet_arrivals(rows, require_seals).select(F.unix_micros("run_at"), "sheet", "status")
+    for run, sheet, status in arrivals.collect():
+        lacking[from_micros(run)] += [] if status == "complete" else [sheet]
     # A part of a finished run may come again on its own.
-    finished = finished_sheets(warehouse, sorted(arrived))
-    return {
-        run_at: [sheet for sheet in SHEETS if not (run[sheet] or run_at in finished)] for run_at, run in arrived.items()
-    }
+    return lacking | {run_at: [] for run_at in finished_sheets(warehouse, sorted(lacking))}

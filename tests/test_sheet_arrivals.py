@@ -8,7 +8,14 @@ from pyspark.errors import StreamingQueryException
 from stockloom.jobs.inventory import QUARANTINE, RUNS, LateRows, sync_inventory
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.base import watch_folder
-from stockloom.streaming.inventory import SEAL_ENDING, start_inventory_sync, waiting_rows, with_seals
+from stockloom.streaming.inventory import (
+    SEAL_ENDING,
+    backlog,
+    sheet_arrivals,
+    start_inventory_sync,
+    waiting_rows,
+    with_seals,
+)
 from tests.support import NOW, at, table, tuples, write_rows
 
 
@@ -45,6 +52,7 @@ def test_a_run_and_those_after_it_wait_for_its_second_sheet(deliver):
     later = [product(at(minutes=30), 0), variant(at(minutes=30), -2)]
     warehouse = deliver(product(NOW, 50), *later)
     assert stock(warehouse) == [] and waiting_rows(warehouse).count() == 3
+    assert tuples(backlog(warehouse).where("status != 'complete'")) == [(NOW, "variants", 0, None, "absent")]
 
     # The variant sheet makes the product a parent, whose own delta is ignored, and the later run draws on its stock.
     warehouse = deliver(variant(NOW, 7), product(NOW, 50))
@@ -80,3 +88,18 @@ def test_rows_for_a_finished_sheet_are_quarantined_and_reported_once(spark, tmp_
 def test_seals_count_the_rows_of_both_sheets(spark):
     sealed = with_seals(table(spark, "feed_rows", [product(NOW, 1)]))
     assert tuples(sealed) == [product(NOW, 1), seal(NOW, "products", 1), seal(NOW, "variants", 0)]
+
+
+@pytest.mark.parametrize("require_seals, without_seal", [(False, "complete"), (True, "unsealed")])
+def test_arrivals_tell_an_empty_sheet_from_an_absent_one(spark, require_seals, without_seal):
+    second, third = at(hours=1), at(hours=2)
+    rows = [product(NOW, 1), product(second, 1), seal(second, "products", 2), seal(second, "variants", 0)]
+    rows += [seal(third, "products", 1), variant(third, 1), seal(third, "variants", 1)]
+    assert tuples(sheet_arrivals(table(spark, "feed_rows", rows), require_seals)) == [
+        (NOW, "products", 1, None, without_seal),
+        (NOW, "variants", 0, None, "absent"),
+        (second, "products", 1, 2, "partial"),
+        (second, "variants", 0, 0, "complete"),
+        (third, "products", 0, 1, "absent"),
+        (third, "variants", 1, 1, "complete"),
+    ]
