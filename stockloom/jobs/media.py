@@ -1,4 +1,4 @@
-"""Uploading folders of product pictures, and sweeping up the pictures that nothing shows."""
+"""Uploading folders of product pictures, and tidying up those that nothing shows or whose files are lost."""
 
 from __future__ import annotations
 
@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from stockloom.functions.text import ascii_lower
 from stockloom.operators import media
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
-from stockloom.operators.joins import not_yet_in
+from stockloom.operators.joins import matching, not_yet_in, without
 from stockloom.operators.media import ImageRows
 from stockloom.runtime import materialize, shuffle_partitions
 from stockloom.sources import media_tree
-from stockloom.sources.object_store import ObjectStore
+from stockloom.sources.object_store import OBJECTS, ObjectStore
 from stockloom.sources.warehouse import Warehouse
 
 REPORTS = "media_upload_reports"
 
+# If more of the store's images than this have no file, the storage is more likely misnamed or half restored.
+MAX_LOST_SHARE = 0.05
+
+
+class TooManyLost(RuntimeError):
+    """So many pictures lack their file that the catalog was left alone."""
+
 
 @dataclass(frozen=True)
 class MediaSource:
@@ -118,6 +125,47 @@ def sweep_orphan_media(warehouse: Warehouse) -> DataFrame:
     return report
 
 
+def repair_lost_pictures(
+    store: ObjectStore,
+    as_of: datetime,
+    dry_run: bool = False,
+    max_lost_share: float = MAX_LOST_SHARE,
+    files: DataFrame | None = None,
+) -> DataFrame:
+    """Take the images whose file the storage lacks out of the catalog, and return the report of ``drop_images``.
+
+    The store's table loses its keys without a file in the same step. No file is changed. ``files`` is a listing
+    that the caller has already; it must be younger than the last upload, whose pictures would otherwise count as lost.
+    """
+    stored = ImageRows(*store.warehouse.require("images", "image_entities"))
+    present = (store.files() if files is None else files).select("object_key")
+    lost = materialize(without(store.hosted(), present).select("id"))
+    remaining, report = media.drop_images(stored, lost, as_of)
+    if dry_run:
+        return report
+    count, hosted = lost.count(), store.hosted().count()
+    if count > max_lost_share * hosted:
+        raise TooManyLost(f"{count} of {hosted} images have no file in {store.root}")
+    replaced = remaining.as_tables() if count else {}
+    if not without(store.objects(), present).isEmpty():
+        replaced[OBJECTS] = matching(store.objects(), present)
+    if replaced:
+        store.warehouse.publish(replaced)
+    return report
+
+
+def request_removals(store: ObjectStore, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Write the pending keys of ``store.removals`` to a new folder for the storage's bulk removal, and return them all.
+
+    The files have one percent-encoded key per line. A later call finds the removed keys gone, and asks again only
+    for those that are left.
+    """
+    removals = materialize(store.removals(files))
+    encoded = F.expr("replace(replace(url_encode(object_key), '+', '%20'), '%2F', '/')")
+    removals.where("status = 'pending'").select(encoded).write.text(folder)
+    return removals
+
+
 def _with_status(files: DataFrame, success: str) -> DataFrame:
     status = f"CASE WHEN entity_id IS NULL THEN 'skipped' WHEN error IS NULL THEN '{success}' ELSE 'failed' END"
     return files.withColumn("status", F.expr(status)).withColumn("url", F.expr(f"if(status = '{success}', url, NULL)"))

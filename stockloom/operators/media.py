@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.operators.catalog import OWNER, Catalog, owners
 from stockloom.operators.joins import lookup, matching, without
 from stockloom.operators.keys import FILE_ID_LENGTH, assign_ids, assign_public_ids, highest_id
-from stockloom.operators.merge import with_defaults
+from stockloom.operators.merge import update_rows, with_defaults
 from stockloom.operators.ordering import hot_groups, ordered_groups
 from stockloom.runtime import materialize
 from stockloom.schema import IMAGE_ENTITIES, IMAGES, PRODUCT, VARIANT
@@ -132,6 +132,28 @@ def purge_owners(stored: ImageRows, cleaned: DataFrame) -> ImageRows:
     return ImageRows(without(stored.images, doomed), links)
 
 
+def drop_images(stored: ImageRows, lost: DataFrame, as_of: datetime) -> tuple[ImageRows, DataFrame]:
+    """What remains without the images whose ``id`` is ``lost``, and a report on each owner that showed one.
+
+    Where an owner loses all of its primaries, the first picture left in its gallery takes over. The report has
+    ``lost_links``, ``remaining_links`` and that ``promoted_link_id``. Links to unknown images stay and count nowhere.
+    """
+    marked = stored.images.select("id").join(lost.select("id", F.lit(True).alias("lost")), "id", "left")
+    links = materialize(lookup(stored.links, marked.selectExpr("id AS image_id", "lost <=> true AS lost"), "image_id"))
+    bereft = "count_if(is_primary AND lost) > 0 AND count_if(is_primary AND NOT lost) = 0"
+    first_left = "min_by(id, struct(sort_order IS NULL, sort_order, id)) FILTER (WHERE NOT lost)"
+    per_owner = links.groupBy(*OWNER).agg(
+        F.expr("count_if(lost) AS lost_links"),
+        F.expr("count_if(NOT lost) AS remaining_links"),
+        F.expr(f"if({bereft}, {first_left}, NULL) AS promoted_link_id"),
+    )
+    report = materialize(per_owner.where("lost_links > 0"))
+    promoted = report.selectExpr("promoted_link_id AS id", "true AS is_primary").dropna()
+    kept = links.where("lost IS NOT true").select(*stored.links.columns)
+    kept = update_rows(kept, promoted.withColumn("updated_at", F.lit(as_of)), "id")
+    return ImageRows(without(stored.images, lost.select("id")), kept), report
+
+
 def replica_owners(uploads: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Replace each upload's ``entity_id`` by the id that another catalog has for that type and SKU, or null."""
     return lookup(uploads.drop("entity_id"), owners(products, variants, "sku"), ["sku", "entity_type"])

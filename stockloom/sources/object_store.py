@@ -3,7 +3,8 @@
 The table, not a listing of the storage, says what the store holds. Objects join it in the same step as
 the catalog rows that point at them. Deleting takes an object off that table and logs it. The bytes
 are left to the storage's own expiry or bulk removal, fed from ``reclaimable``; a failed job can
-thus never leave the live catalog pointing at a file that is gone. ``reconcile`` checks both against the storage.
+thus never leave the live catalog pointing at a file that is gone. ``reconcile`` checks both against the storage,
+and ``removals`` asks it what has become of the deleted objects.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import matching, not_yet_in, without
-from stockloom.operators.media import ImageRows, hosted_images, reconcile_files
+from stockloom.operators.media import hosted_images, reconcile_files
 from stockloom.runtime import materialize, ship_package
 from stockloom.sources.files import arrow_uri, write_whole
 from stockloom.sources.listings import Listing
@@ -72,17 +73,16 @@ class ObjectStore:
         the key. A deleted key thus appears for as long as its bytes are not reclaimed. ``files`` is a listing of the
         storage that the caller has already, such as its provider's inventory report.
         """
-        stored = ImageRows(*self.warehouse.tables("images", "image_entities"))
         held, deleted = F.lit("held").alias("listed_as"), F.lit("deleted").alias("listed_as")
         sides = [
             self.files(skus) if files is None else files,
-            hosted_images(stored.images, self._url_prefix),
+            self.hosted(),
             self.objects().select("*", held).union(self._deleted().select("*", deleted)),
         ]
         if skus is not None:
             sides = [_in_folders(side, skus).drop("sku") for side in sides]
         found, images, listed = sides
-        both = reconcile_files(found, images, stored.links).join(listed, "object_key", "full")
+        both = reconcile_files(found, images, self.warehouse.table("image_entities")).join(listed, "object_key", "full")
         current = both.where("status IS NOT NULL OR listed_as = 'held'")
         return current.fillna({"status": "missing", "image_count": 0, "link_count": 0})
 
@@ -107,12 +107,30 @@ class ObjectStore:
         """The keys whose bytes the storage may drop: deleted, not stored again, and shown by no image."""
         return without(self._deleted(), self._shown())
 
+    def removals(self, files: DataFrame | None = None) -> DataFrame:
+        """Each deleted object that was not stored again, with its ``status`` and ``size_bytes`` in the storage.
+
+        It is gone if the storage has no such file, in_use while an image still shows the file, and otherwise pending.
+        Only the folders of deleted objects are listed, unless ``files`` is given as in ``reconcile``.
+        """
+        deleted = materialize(self._deleted())
+        if files is None:
+            files = self.files(deleted.select(F.substring_index("object_key", "/", 1).alias("sku")))
+        shown = self._shown().withColumn("shown", F.lit(True))
+        status = "CASE WHEN size_bytes IS NULL THEN 'gone' WHEN shown THEN 'in_use' ELSE 'pending' END AS status"
+        found = deleted.join(files, "object_key", "left").join(shown, "object_key", "left")
+        return found.selectExpr("object_key", status, "size_bytes")
+
+    def hosted(self) -> DataFrame:
+        """The catalog's images that this store serves, each with its ``object_key``."""
+        return hosted_images(self.warehouse.table("images"), self._url_prefix)
+
     def _deleted(self) -> DataFrame:
         logged = self.warehouse.table(DELETED_OBJECTS, "object_key string")
         return without(logged.select("object_key").distinct(), self.objects())
 
     def _shown(self) -> DataFrame:
-        return hosted_images(self.warehouse.table("images"), self._url_prefix).select("object_key").distinct()
+        return self.hosted().select("object_key").distinct()
 
     def put(self, objects: DataFrame, overwrite: bool = False) -> DataFrame:
         """Write ``(object_key, content)`` rows from the executors; return ``(object_key, error)`` for each.

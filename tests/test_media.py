@@ -6,13 +6,23 @@ from pathlib import Path
 
 import pytest
 
-from stockloom.jobs.media import REPORTS, MediaSource, ingest_media, scan_images, sweep_orphan_media
+from stockloom.jobs.media import (
+    REPORTS,
+    MediaSource,
+    TooManyLost,
+    ingest_media,
+    repair_lost_pictures,
+    request_removals,
+    scan_images,
+    sweep_orphan_media,
+)
+from stockloom.operators.media import ImageRows, drop_images
 from stockloom.plans import media as queries
 from stockloom.plans.media_sql import MEDIA_UPLOAD_REPORT, UPLOADS
 from stockloom.sources.object_store import ObjectStore
 from stockloom.sources.tables import read_table
 from stockloom.sources.warehouse import Warehouse
-from tests.support import NOW, assert_same_rows, frame, records, sql_records, stored, tuples, write_tables
+from tests.support import NOW, assert_same_rows, at, frame, records, sql_records, stored, table, tuples, write_tables
 
 BASE_URL = "https://media.example/products/"
 
@@ -143,6 +153,57 @@ def test_reconciling_finds_lost_unknown_and_unreclaimed_files(spark, store):
     assert held(store) == files and store.warehouse.version == version
 
 
+def test_removals_are_read_from_the_storage_and_only_pending_ones_requested(spark, store, tmp_path):
+    files = {"bed/old.jpg": b"old", "mat/a b+貓\n.jpg": b"", "mat/again.jpg": b"again", "bed-2/old.jpg": b"other"}
+    grow_tree(Path(store.root), files)
+    listed = frame(spark, "object_key string", [(key,) for key in (*files, "mat/removed.jpg")])
+    store.warehouse.publish(*store.list_changes(added=listed))
+    assert store.removals().isEmpty()
+    store.delete(frame(spark, "sku string", [("bed",), ("mat",)]))
+    store.warehouse.publish(*store.list_changes(added=listed.where("object_key = 'mat/again.jpg'")))
+
+    assert tuples(request_removals(store, f"{tmp_path}/request")) == [
+        ("bed/old.jpg", "in_use", 3), ("mat/a b+貓\n.jpg", "pending", 0), ("mat/removed.jpg", "gone", None)
+    ]
+    assert tuples(spark.read.text(f"{tmp_path}/request")) == [("mat/a%20b%2B%E8%B2%93%0A.jpg",)]
+    assert held(store) == files
+
+
+def test_a_repair_drops_lost_pictures_unless_too_many_are_lost(store):
+    grow_tree(Path(store.root), {"bed-2/old.jpg": b"x"})
+    report = [("product", 1, 1, 0, None), ("product", 2, 1, 1, None)]
+    assert tuples(repair_lost_pictures(store, NOW, dry_run=True)) == report
+    with pytest.raises(TooManyLost, match="1 of 2"):
+        repair_lost_pictures(store, NOW)
+    assert store.warehouse.version == 0
+
+    assert tuples(repair_lost_pictures(store, NOW, max_lost_share=0.5)) == report
+    assert gallery(store.warehouse) == [(2, 2, f"{BASE_URL}bed-2/old.jpg")]
+    assert tuples(store.reconcile(), "object_key", "status", "listed_as") == [("bed-2/old.jpg", "ok", "held")]
+    assert repair_lost_pictures(store, NOW).isEmpty() and store.warehouse.version == 1
+
+
+def test_the_first_picture_left_takes_over_only_from_the_last_primary(spark):
+    # Image 1 is lost, image 2 is sound and image 9 is unknown.
+    galleries = {
+        1: [(1, True, 0), (2, False, None), (2, False, 5), (2, False, 5), (9, True, 1)],
+        2: [(1, True, 0), (2, False, 1), (2, True, 2)],
+        3: [(1, False, 0), (2, False, 1)],
+        4: [(1, True, 0)],
+        5: [(2, False, 0)],
+    }
+    links = [
+        {"id": 10 * owner + place, "entity_id": owner, "image_id": image, "is_primary": primary, "sort_order": order}
+        for owner, shown in galleries.items()
+        for place, (image, primary, order) in enumerate(shown)
+    ]
+    before = ImageRows(table(spark, "images", [{"id": 1}, {"id": 2}]), table(spark, "image_entities", links))
+    after, report = drop_images(before, frame(spark, "id bigint", [(1,)]), at(days=1))
+    assert tuples(report.drop("entity_type")) == [(1, 1, 3, 12), (2, 1, 2, None), (3, 1, 1, None), (4, 1, 0, None)]
+    assert tuples(after.links.exceptAll(before.links), "id", "is_primary", "updated_at") == [(12, True, at(days=1))]
+    assert tuples(after.images, "id") == [(2,)] and after.links.count() == len(links) - 4
+
+
 def test_a_second_sweep_finds_nothing(spark, odd_data):
     warehouse = Warehouse.trial(spark, odd_data)
     swept = sweep_orphan_media(warehouse).count()
