@@ -24,6 +24,9 @@ _READING = {"lineSep": "\n", "ignoreCorruptFiles": "false", "ignoreMissingFiles"
 _RANGE_BITS = 12
 _PART_BYTES = 2**20
 
+# Far more than a spreadsheet lets a row hold. A longer record is the rest of a file behind a stray quote.
+MAX_RECORD_BYTES = 2**26
+
 # A cell as RFC 4180 has it, up to its comma and right after the cell before.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
@@ -49,7 +52,8 @@ def read_downloads(spark: SparkSession, folder: str, sheets: Collection[str] = S
 
     quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
     counted = ordered_groups(lines, _FILE, ["block", "place"]).running_sums(quotes=quotes)
-    numbered = counted.running_sums(row_no=1 - (F.col("quotes") - quotes) % 2).result()
+    numbered = materialize(counted.running_sums(row_no=1 - (F.col("quotes") - quotes) % 2).result())
+    _require_bounded_records(numbered)
     joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, chr(10))")
     records = numbered.groupBy(*ROW_KEY).agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
     split = records.withColumn("raw", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_CELL)))
@@ -87,6 +91,12 @@ def _require_one_file_each(lines: DataFrame, sheets: Collection[str]) -> None:
         raise FileNotFoundError(f"run {wrong.run_at} needs one file each for {sorted(sheets)}, but has {wrong.files}")
 
 
+def _require_bounded_records(lines: DataFrame) -> None:
+    sizes = lines.groupBy(*ROW_KEY).agg(F.sum(F.octet_length("line") + 1).alias("size"))
+    if endless := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
+        raise ValueError(f"row {endless.row_no} of the sheet {endless.sheet} opens a quote that does not close")
+
+
 def _unquoted() -> Column:
     """The text of each ``raw`` cell, provided that together they make up the whole ``record``."""
     inner = """replace(substring(cell, 2, length(cell) - 2), '""', '"')"""

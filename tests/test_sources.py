@@ -171,6 +171,12 @@ def test_an_unreadable_download_fails(spark, tmp_path, content):
         download(spark, tmp_path, content).collect()
 
 
+def test_a_stray_quote_fails_before_the_rest_of_the_file_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockloom.sources.downloads.MAX_RECORD_BYTES", 100)
+    with pytest.raises(ValueError, match="row 3 of the sheet products"):
+        download(spark, tmp_path, b'sku\na\n12" bowl\n' + b"b\n" * 50)
+
+
 def test_a_missing_download_fails(spark, tmp_path):
     download(spark, tmp_path, b"sku\n")
     with pytest.raises(FileNotFoundError, match="variants"):
