@@ -28,7 +28,7 @@ from stockloom.sources.tables import read_parquet, read_table
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import chat as chat_streams
 from stockloom.streaming.base import watch_folder
-from stockloom.streaming.inventory import start_inventory_sync
+from stockloom.streaming.inventory import backlog, start_inventory_sync
 from stockloom.streaming.sales import start_daily_units
 from stockloom.streaming.signups import start_signups, start_webhook_health
 
@@ -94,13 +94,17 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _sync(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Apply the sheet exports that the warehouse has not seen yet."""
     warehouse = _warehouse(spark, options)
-    how = inventory.SyncOptions(tuple(options.sheets), options.roll_up_all_variants, change_feed=options.change_feed)
+    how = _sync_options(options, sheets=tuple(options.sheets), roll_up_all_variants=options.roll_up_all_variants)
     apply = _sync_downloads if options.downloads else _sync_feed
     if not (runs := apply(warehouse, options, how)):
         return None
     return warehouse.table(inventory.RUNS).where(F.col("run_at").isin(runs)).orderBy("run_at", "sheet")
 
 
+def _sync_options(options: Namespace, **further: object) -> inventory.SyncOptions:
+    return inventory.SyncOptions(change_feed=options.change_feed, skip_unchanged=options.skip_unchanged, **further)
+
+
 def _sync_downloads(warehouse: Warehouse, options: Namespace, how: inventory.SyncOptions) -> list[datetime]:
     if not options.write_sheets:
         raise SystemExit("--downloads needs --write-sheets")
@@ -124,6 +128,11 @@ def _changes(spark: SparkSession, options: Namespace) -> DataFrame:
     return inventory.catalog_changes(_warehouse(spark, options), options.after_version)
 
 
+def _backlog(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the runs that the inventory stream holds back, and which of their sheets it waits for."""
+    return backlog(_warehouse(spark, options), options.require_seals).orderBy("run_at", "sheet")
+
+
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the pictures in folders named after SKUs and link them in the catalog."""
     store = ObjectStore(_warehouse(spark, options), options.store, options.base_url)
@@ -134,10 +143,25 @@ def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the pictures whose file is gone, and the files that nobody registered."""
-    listing = paged_listing(options.list_through.read_text().strip()) if options.list_through else None
-    store = ObjectStore(_warehouse(spark, options), options.store, options.base_url, listing)
     skus = spark.createDataFrame([(sku,) for sku in options.skus], "sku string") if options.skus else None
-    return store.reconcile(skus).where("status != 'ok'")
+    return _listed_store(spark, options).reconcile(skus).where("status != 'ok'")
+
+
+def _repair_pictures(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take the pictures whose file is gone out of the catalog, and let others become primary in their place."""
+    store = _listed_store(spark, options)
+    return media.repair_lost_pictures(store, options.as_of, options.dry_run, options.max_lost_share)
+
+
+def _removals(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Say of each deleted picture whether the storage has removed its file."""
+    store = _listed_store(spark, options)
+    return media.request_removals(store, options.request) if options.request else store.removals()
+
+
+def _listed_store(spark: SparkSession, options: Namespace) -> ObjectStore:
+    listing = paged_listing(options.list_through.read_text().strip()) if options.list_through else None
+    return ObjectStore(_warehouse(spark, options), options.store, options.base_url, listing)
 
 
 def _signups(spark: SparkSession, options: Namespace) -> None:
@@ -184,8 +208,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder and keep the warehouse current."""
     start, layout = STREAMS[options.name]
     if start is start_inventory_sync:
-        how = inventory.SyncOptions(change_feed=options.change_feed)
-        start = partial(start, options=how, require_seals=options.require_seals)
+        start = partial(start, options=_sync_options(options), require_seals=options.require_seals)
     start(watch_folder(spark, options.inbox, layout), _warehouse(spark, options), options.every).awaitTermination()
 
 
@@ -212,6 +235,13 @@ def _parser() -> ArgumentParser:
             added.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="the time to take for now")
         return added
 
+    def storage_command(name: str, run: Callable) -> ArgumentParser:
+        added = command(name, run)
+        added.add_argument("--store", required=True, help="where the pictures are served from")
+        added.add_argument("--base-url", default=DEFAULT_BASE_URL)
+        added.add_argument("--list-through", type=Path, help="a file with the store's signed blob or WebHDFS address")
+        return added
+
     query = command("query", _query, on_warehouse=False)
     query.add_argument("name", choices=sorted(plans.all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the folder with one <table>.parquet per table")
@@ -231,11 +261,14 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--sheets", nargs="+", choices=SHEETS, default=SHEETS)
     sync.add_argument("--roll-up-all-variants", action="store_true", help="count unlisted variants too")
     sync.add_argument("--change-feed", action="store_true", help="log old and new values for the changes command")
+    sync.add_argument("--skip-unchanged", action="store_true", help="write only the rows of which a value differs")
     sync.add_argument("--write-sheets", help="a new folder for the patched sheets, as CSV; downloads need it")
 
     changes = command("changes", _changes)
     changes.add_argument("--after-version", type=int, default=0, help="the last revision that was read before")
 
+    command("backlog", _backlog).add_argument("--require-seals", action="store_true", help="as the stream has it")
+
     upload = command("upload", _upload)
     upload.add_argument("--folder", required=True, help="the tree of picture folders")
     upload.add_argument("--store", required=True, help="where the pictures are served from")
@@ -244,11 +277,15 @@ def _parser() -> ArgumentParser:
     upload.add_argument("--clean-first", action="store_true", help="replace the owners' earlier pictures")
     upload.add_argument("--replica", help="a second warehouse that gets the same links")
 
-    reconcile = command("reconcile", _reconcile)
-    reconcile.add_argument("--store", required=True, help="where the pictures are served from")
-    reconcile.add_argument("--base-url", default=DEFAULT_BASE_URL)
+    reconcile = storage_command("reconcile", _reconcile)
     reconcile.add_argument("--skus", nargs="+", help="look only into the folders of these SKUs")
-    reconcile.add_argument("--list-through", type=Path, help="a file with the store's signed blob or WebHDFS address")
+
+    repair = storage_command("repair-pictures", _repair_pictures)
+    repair.add_argument("--dry-run", action="store_true", help="only report what would happen")
+    repair.add_argument("--max-lost-share", type=float, default=media.MAX_LOST_SHARE, help="fail if more are lost")
+
+    removals = storage_command("removals", _removals)
+    removals.add_argument("--request", help="a new folder for the keys that the storage should remove")
 
     command("signups", _signups).add_argument("--events", required=True, help="the webhook log, as Parquet")
 
@@ -271,5 +308,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which new Parquet files appear")
     stream.add_argument("--every", help='such as "30 minutes"; without it the stream ends when the inbox is drained')
     stream.add_argument("--change-feed", action="store_true", help="inventory: log old and new values")
+    stream.add_argument("--skip-unchanged", action="store_true", help="inventory: write only the rows that differ")
     stream.add_argument("--require-seals", action="store_true", help="inventory: wait for each sheet's row count")
     return parser

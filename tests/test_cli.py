@@ -41,8 +41,17 @@ def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, caps
     main(["reconcile", *shop, "--store", f"{tmp_path}/cdn", "--base-url", "/pictures", "--out", f"{tmp_path}/findings"])
     assert tuples(spark.read.parquet(f"{tmp_path}/findings"), "object_key") == [("bed/stray.jpg",)]
 
+    (tmp_path / "photos" / "bed" / "1.jpg").write_bytes(b"a better picture")
+    storage = [*shop, "--store", f"{tmp_path}/cdn", "--base-url", "/pictures"]
+    main(["upload", *storage, "--folder", f"{tmp_path}/photos", "--clean-first"])
+    main(["removals", *storage, "--request", f"{tmp_path}/request"])
+    assert tuples(spark.read.text(f"{tmp_path}/request")) == [(document["images"][0]["url"][len("/pictures/") :],)]
+    for command, options in {"repair-pictures": storage, "backlog": shop}.items():
+        main([command, *options, "--out", f"{tmp_path}/{command}"])
+        assert spark.read.parquet(f"{tmp_path}/{command}").isEmpty()
+
     write_rows(tmp_path / "next.parquet", "feed_rows", [(at(hours=1), "products", 2, ["bed", "Bed", "Y"])])
-    main(["sync", *shop, "--feed", f"{tmp_path}/next.parquet", "--change-feed"])
+    main(["sync", *shop, "--feed", f"{tmp_path}/next.parquet", "--change-feed", "--skip-unchanged"])
     main(["changes", *shop, "--out", f"{tmp_path}/changes"])
     assert tuples(spark.read.parquet(f"{tmp_path}/changes"), "sku", "changed_fields") == [("bed", "name,slug")]
     main(["export", *shop])
