@@ -5,7 +5,7 @@ like any other. A shard indexes each position and turn to the bitset of its conv
 its part of the trie depth first, by intersecting a node's bitset with those postings (the vertical bitmaps of
 Ayres, Flannick, Gehrke and Yiu, KDD 2002). Spark then adds up the shards' parts of each node.
 
-A node's key is the exclusive or of its turns' 128-bit digests, each salted with its position. A shard can thus
+A node's key is the sum of its turns' 128-bit digests, each salted with its position. A shard can thus
 start at any depth, and a very long conversation is cut into *segments* that different tasks work on.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from itertools import batched
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.llm.arrays import portions
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordering import ordered_groups
+from stockloom.operators.ordering import hot_groups, ordered_groups
 from stockloom.runtime import materialize, self_cleaning, ship_package
 
 SHARD_CONVERSATIONS = 1024
@@ -74,35 +75,38 @@ def prefix_trie(
 
 @self_cleaning
 def _segments(turns: DataFrame, conversations: DataFrame | None, segment_turns: int) -> DataFrame:
-    """Each conversation's ``turns`` in bounded lists, with the depth, key and code points from which they go on."""
+    """Each conversation's ``turns`` in bounded lists, with the depth, key and code points from which they go on.
+
+    A closing row after its turns marks a conversation's last segment, and gives a turnless one an empty segment.
+    """
     digest = "sha2(concat(sha2(coalesce(role, ''), 256), coalesce(text, '')), 256)"
-    digested = turns.where("conv_id IS NOT NULL").selectExpr(
-        "bigint(conv_id) AS conv_id", "turn", f"unhex({digest}) AS digest", "bigint(length(coalesce(text, ''))) chars"
-    )
-    numbered = ordered_groups(materialize(digested), ["conv_id"], ["turn", "digest"]).numbered("position").result()
-    salted = numbered.selectExpr(
-        "*",
-        f"position - 1 - (position - 1) % {segment_turns} AS depth",
-        "xxhash64(position, substring(digest, 1, 16)) AS high",
-        "xxhash64(position, substring(digest, 17, 16)) AS low",
+    digested = materialize(
+        turns.where("conv_id IS NOT NULL").selectExpr(
+            "bigint(conv_id) conv_id", "turn", f"unhex({digest}) AS digest", "bigint(length(coalesce(text, ''))) chars"
+        )
     )
-    totals = {"high": F.bit_xor("high"), "low": F.bit_xor("low"), "chars": F.sum("chars")}
-    listed = salted.groupBy("conv_id", "depth").agg(
-        F.expr("sort_array(collect_list(array(position, high, low, chars))) AS turns"),
-        *(total.alias(name) for name, total in totals.items()),
+    ids = digested.select("conv_id")
+    if conversations is not None:
+        ids = ids.union(conversations.selectExpr("bigint(conv_id)").dropna())
+    closed = digested.unionByName(ids.distinct().withColumn("closes", F.lit(True)), allowMissingColumns=True)
+    hot = hot_groups(digested, ["conv_id"])
+    numbered = ordered_groups(closed, ["conv_id"], ["closes", "turn", "digest"], hot).numbered("position").result()
+    salted = "xxhash64(position, substring(digest, 1, 16)), xxhash64(position, substring(digest, 17, 16))"
+    steps = numbered.selectExpr(
+        "conv_id",
+        f"greatest(position - if(closes, 2, 1), 0) DIV {segment_turns} * {segment_turns} AS depth",
+        f"if(closes, NULL, array(position, {salted}, chars)) AS step",
     )
-    in_order = Window.partitionBy("conv_id").orderBy("depth")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    entries = {name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in totals.items()}
-    whole = F.sum("chars").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    segments = listed.withColumns(entries | {"is_last": F.lead("depth").over(in_order).isNull(), "all_chars": whole})
-    if conversations is None:
-        return segments
-    ids = conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
-    turnless = ids.join(numbered.select("conv_id").distinct(), "conv_id", "left_anti").selectExpr(
-        "conv_id", "array() AS turns", "true AS is_last", *(f"0L AS {name}" for name in ("depth", "all_chars", *totals))
+    terms = {"high": "CAST(step[1] AS decimal(20))", "low": "CAST(step[2] AS decimal(20))", "chars": "step[3]"}
+    listed = steps.groupBy("conv_id", "depth").agg(
+        F.expr("sort_array(collect_list(step)) AS turns"),
+        F.expr("bool_or(step IS NULL) AS is_last"),
+        *(F.expr(f"coalesce(sum({term}), 0) AS own_{name}") for name, term in terms.items()),
     )
-    return segments.unionByName(turnless)
+    own = {name: F.col(f"own_{name}") for name in terms}
+    summed = ordered_groups(listed, ["conv_id"], ["depth"], hot).running_sums(**own).result()
+    entries = (f"{name} - own_{name} AS {name}" for name in terms)
+    return summed.selectExpr("conv_id", "depth", "turns", "is_last", "chars AS chars_after", *entries)
 
 
 @self_cleaning
@@ -115,9 +119,11 @@ def _nodes(segments: DataFrame, parts: DataFrame, shard_conversations: int) -> D
     owned = parts.groupBy("node", "chars_before").agg(
         F.min("conv_id").alias("conv_id"), F.expr("sum(n_convs - size(ends)) = 0 AS is_leaf")
     )
-    weights = owned.groupBy("conv_id").agg(F.expr("min(chars_before) AS shared"), F.expr("count_if(is_leaf) n_leaves"))
-    defaults = {"shared": F.coalesce("shared", "all_chars"), "n_leaves": F.coalesce("n_leaves", F.lit(0))}
-    weighed = materialize(segments.join(weights, "conv_id", "left").withColumns(defaults))
+    # A conversation that owns no node saves all of its turns.
+    wholes = segments.where("is_last").selectExpr("conv_id", "chars_after AS chars_before")
+    per_conversation = owned.unionByName(wholes, allowMissingColumns=True).groupBy("conv_id")
+    weights = per_conversation.agg(F.expr("min(chars_before) AS shared"), F.expr("count_if(is_leaf) AS n_leaves"))
+    weighed = materialize(lookup(segments, weights, "conv_id"))
     nodes = materialize(
         _walked(weighed, shard_conversations)
         .groupBy("node", "parent", "depth", "chars_before")
@@ -205,7 +211,7 @@ class _Shard:
             while unplaced:
                 position, high, low, length = self._first(unplaced)["turns"][depth - top]
                 child = members & self.postings[position, high, low]
-                waiting.append((part, child, position, key ^ _key(high, low), chars, chars + length))
+                waiting.append((part, child, position, _key(high, low, key), chars, chars + length))
                 unplaced ^= child
         for part, parent in reversed(visited[1:]):
             parent.shared += part.shared
@@ -221,5 +227,5 @@ class _Shard:
             members &= members - 1
 
 
-def _key(high: int, low: int) -> int:
-    return high % 2**64 << 64 | low % 2**64
+def _key(high: int | Decimal, low: int | Decimal, before: int = 0) -> int:
+    return (before + (int(high) << 64) + int(low)) % 2**128

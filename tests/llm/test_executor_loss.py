@@ -1,10 +1,11 @@
-"""Token files, sequence numbers and slots stay the same when shuffle output vanishes with an executor."""
+"""Token files, sequence numbers, slots, tries and neighbours stay the same when shuffle output vanishes with an executor."""
 
 import pytest
 
 from stockloom.llm import queries
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows
+from tests.llm.test_prefix_trie import LAYOUT, branching_rows
+from tests.support import assert_same_rows, frame
 
 
 @pytest.mark.parametrize("query", [queries.wavelet_token_shards, queries.sequence_packing, queries.balanced_shards])
@@ -12,3 +13,11 @@ def test_retried_stages_change_nothing(spark, tmp_path, with_losses, query):
     rows = [(doc_id, prose(doc_id % 40, 150)) for doc_id in range(100)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(with_losses(lambda: query(spark, str(tmp_path))), query(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("query", [queries.conversation_prefixes, queries.exact_top_k])
+def test_retried_shards_and_histograms_count_once(spark, tmp_path, with_losses, query):
+    frame(spark, LAYOUT, branching_rows()).write.parquet(str(tmp_path / "conversations.parquet"))
+    vectors = spark.range(200).selectExpr("id AS vec_id", "array(sin(id % 70), cos(id % 7)) AS embedding")
+    vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_same_rows(with_losses(lambda: query(spark, str(tmp_path))), query(spark, str(tmp_path)))

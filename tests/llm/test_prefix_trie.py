@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from stockloom.llm import queries
-from stockloom.llm.prefix_trie import prefix_trie
+from stockloom.llm.prefix_trie import _segments, prefix_trie
+from stockloom.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import assert_same_rows, frame, records, stored, tuples
 
@@ -94,6 +95,13 @@ def test_a_conversation_with_most_of_the_rows_is_split(spark, small_tasks):
     assert_same_rows(with_ends(prefix_trie(frame(spark, LAYOUT, rows))), trie_by_definition(in_order(rows)))
 
 
+def test_no_task_holds_all_segments_of_one_conversation(spark, small_tasks):
+    turns = spark.range(4000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'ok' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = tuples(_segments(turns, None, 8).groupBy("_metadata.file_name").count(), "count")
+    assert sum(count for (count,) in per_task) == 500 and per_task[-1][0] < 250
+
+
 def test_no_rows(spark):
     assert with_ends(prefix_trie(frame(spark, LAYOUT, []))) == []
 
