@@ -1,12 +1,15 @@
 """Near-duplicate embeddings by hashing to the E8 lattice (Jégou, Amsaleg, Schmid and Gros, ICASSP 2008).
 
 Each table projects the unit vectors at random onto blocks of eight dimensions and decodes every block to
-its nearest E8 point. A vector enters that cell and probes the nearest neighbouring ones. Vectors that
-meet in a cell are compared by exact cosine inside a task, which passes on only link counts and a spanning
-forest. A pair counts in the first cell that it shares, so it counts once.
+its nearest E8 point. A vector enters that cell and probes the nearest neighbouring ones, but only its id and a
+*code* of 256 random signs go there (Charikar, STOC 2002). Members whose codes are close become a *group* of suspects.
 
-The tables are searched in turn, each in a few passes over a share of its cells. A pass drops its shuffle
-files before the next begins, so the disk that a search needs does not grow with the number of tables.
+Only suspects fetch their vectors, once per distinct group however many cells that group met in. They are compared
+by exact cosine inside a task, which passes on only link counts and a spanning forest. A pair counts in the first
+group that it shares, so it counts once.
+
+Both steps go in passes, each of which drops its shuffle files before the next begins, so the disk that a search
+needs does not grow with the number of tables.
 
 Vectors within half the linking angle of a common centre are all linked with each other. Such centres
 are looked for in a sample, so the members of a huge group of copies need not be compared at all.
@@ -15,12 +18,14 @@ are looked for in a sample, so the members of a huge group of copies need not be
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +43,17 @@ _CELLS_PER_BLOCK = (16, 1024)
 _CALIBRATION_PAIRS = 4096
 _MIN_SAMPLED_COPIES = 4
 
-# One pass shuffles each vector about this many times.
-_CELLS_PER_PASS = 2
+_CODE_BITS = 256
+# The codes may cause this share of the misses that the recall allows, and the lattice the rest.
+_CODE_MISSES = 0.1
+
+# Small enough for the arrays of one step to stay in the processor's cache.
+_PAIRS_PER_STEP = 2**14
+_VECTORS_PER_STEP = 256
+
+# One pass shuffles about as much as this many copies of all vectors. A cell's entry weighs like so many components.
+_COPIES_PER_PASS = 2
+_ENTRY_COMPONENTS = 16
 
 
 @self_cleaning
@@ -70,15 +84,21 @@ def near_duplicate_vectors(
         raise ValueError("threshold and recall must lie between 0 and 1")
     vectors = _in_clans(embeddings, threshold, sample_rows)
     usable, in_balls = vectors.where("embedding IS NOT NULL"), vectors.where("in_ball")
-    lattice = Lattice.tuned(usable.count() * (probes + 1) / cell_rows, probes, threshold, recall)
+    count, components = usable.selectExpr("count(*)", "coalesce(avg(size(embedding)), 0)").first()
+    code_misses = _CODE_MISSES * (1 - recall)
+    lattice = Lattice.tuned(count * (probes + 1) / cell_rows, probes, threshold, recall + code_misses)
+    tables_per_pass = math.ceil(_COPIES_PER_PASS * max(components, 1) / (_ENTRY_COMPONENTS * (probes + 1)))
+    suspects = _suspects(usable, lattice, tables_per_pass, most_differing_bits(threshold, code_misses), block_rows)
 
     clans = in_balls.groupBy("clan").agg((F.count("*") - 1).alias("links"), F.min("id").alias("root"))
     parts = [materialize(lookup(in_balls, clans, "clan").select("id", "root", "links"))]
-    shares = math.ceil((probes + 1) / _CELLS_PER_PASS)
-    for table, share in product(range(lattice.tables), range(shares)):
-        entries = _entries(usable, lattice, table).where(F.pmod("bucket", F.lit(shares)) == share)
-        compare = partial(_links, lattice=lattice, table=table, threshold=threshold)
-        parts.append(materialize(compare_in_tiles(entries, compare, "id long, root long, links long", block_rows)))
+    members = suspects.selectExpr("*", "posexplode(groups) AS (earlier, bucket)").selectExpr(
+        "bucket", "id", "clan", "embedding", "slice(groups, 1, earlier) AS earlier_groups", "1 AS weight"
+    )
+    shares, compare = math.ceil(members.count() / max(_COPIES_PER_PASS * count, 1)), partial(_links, threshold)
+    for share in range(shares):
+        some = members.where(F.pmod("bucket", F.lit(shares)) == share)
+        parts.append(materialize(compare_in_tiles(some, compare, "id long, root long, links long", block_rows)))
     found = union_all(parts)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -120,7 +140,9 @@ class Lattice:
         """The keys of the cells that each unit vector enters in one table."""
         seed = 2 * (units.shape[1] << 16 | table)
         projected = self.scale * units @ _gaussian(seed, units.shape[1], 8 * self.blocks)
-        keys = self._probed_cells(projected + 2 * arrays.uniform(seed + 1, 8 * self.blocks))
+        shifted = projected + 2 * arrays.uniform(seed + 1, 8 * self.blocks)
+        steps = np.array_split(shifted, math.ceil(len(shifted) / _VECTORS_PER_STEP))
+        keys = np.concatenate([self._probed_cells(points) for points in steps])
         return arrays.mix(keys + seed).view(np.int64)
 
     def _probed_cells(self, points: np.ndarray) -> np.ndarray:
@@ -131,9 +153,12 @@ class Lattice:
         own = (2 * nearest).astype(np.int64).reshape(len(points), -1) @ weights.ravel()
         steps = (weights @ (2 * roots).astype(np.int64).T).ravel()
         # All roots are equally long, so the nearest neighbours lie where the residual points.
-        alignment = ((blocks - nearest) @ roots.T).reshape(len(points), -1)
-        closest = np.argpartition(-alignment, self.probes, axis=1)[:, : self.probes]
-        return np.column_stack([own, own[:, None] + steps[closest]])
+        alignment, cells = ((blocks - nearest) @ roots.T).reshape(len(points), -1), [own]
+        for _ in range(self.probes):
+            closest = alignment.argmax(axis=1)
+            alignment[np.arange(len(points)), closest] = -np.inf
+            cells.append(own + steps[closest])
+        return np.column_stack(cells)
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -158,6 +183,22 @@ def e8_roots() -> np.ndarray:
     return candidates[(np.square(candidates).sum(axis=1) == 2) & (candidates.sum(axis=1) % 2 == 0)]
 
 
+def codes(units: np.ndarray) -> np.ndarray:
+    """The signs of random projections, as 64-bit words. Two vectors differ in each with probability angle / π."""
+    length = units.shape[1]
+    return np.packbits(units @ _gaussian(-length, length, _CODE_BITS) > 0, axis=1).view(np.uint64)
+
+
+def most_differing_bits(threshold: float, misses: float) -> int:
+    """The distance that the codes of a pair at the threshold exceed with a probability of at most ``misses``."""
+    chance, tail = math.acos(threshold) / math.pi, 0.0
+    for bits in range(_CODE_BITS, 0, -1):
+        tail += math.comb(_CODE_BITS, bits) * chance**bits * (1 - chance) ** (_CODE_BITS - bits)
+        if tail > misses:
+            return bits
+    return 0
+
+
 @self_cleaning
 def _in_clans(embeddings: DataFrame, threshold: float, sample_rows: int) -> DataFrame:
     """Each ``id`` with its usable ``embedding``, if any, and a ``clan`` that those ``in_ball`` of a centre share."""
@@ -179,18 +220,68 @@ def _in_clans(embeddings: DataFrame, threshold: float, sample_rows: int) -> Data
     return map_portions(vectors, place, f"{vectors.schema.toDDL()}, clan long, in_ball boolean", by="embedding")
 
 
-def _entries(vectors: DataFrame, lattice: Lattice, table: int) -> DataFrame:
-    """Each vector once per cell that it enters in one table, as a member of that ``bucket``."""
-    members = vectors.select("id", "clan", "embedding")
+@self_cleaning
+def _suspects(vectors: DataFrame, lattice: Lattice, tables_per_pass: int, max_bits: int, block_rows: int) -> DataFrame:
+    """The vectors that meet a close code in some cell, each with its sorted ``groups``: at most two per cell."""
+    passes = batched(range(lattice.tables), tables_per_pass)
+    found = union_all(_searched(vectors, lattice, tables, max_bits, block_rows) for tables in passes)
+    groups = found.groupBy("id").agg(F.expr("sort_array(collect_set(name)) AS groups"))
+    return vectors.join(groups.hint("shuffle_hash"), "id")
+
+
+@self_cleaning
+def _searched(vectors: DataFrame, lattice: Lattice, tables: Sequence[int], max_bits: int, block_rows: int) -> DataFrame:
+    """The ``id`` of each suspect in some tables, with the ``name`` of its group. A vector is hashed once per table."""
 
     def place(rows: pa.RecordBatch) -> dict:
-        cells = np.empty((len(rows), lattice.probes + 1), np.int64)
+        cells = np.empty((len(rows), len(tables) * (lattice.probes + 1)), np.int64)
+        words = np.empty((len(rows), _CODE_BITS // 64), np.uint64)
         for index, units in _units_by_length(rows["embedding"]):
-            cells[index] = lattice.cells(units, table)
-        return {name: rows[name] for name in rows.column_names} | {"cells": arrays.rows_to_lists(cells)}
+            cells[index], words[index] = np.hstack([lattice.cells(units, table) for table in tables]), codes(units)
+        code = arrays.rows_to_lists(words.view(np.int64))
+        return {"id": rows["id"], "clan": rows["clan"], "code": code, "cells": arrays.rows_to_lists(cells)}
 
-    placed = map_portions(members, place, f"{members.schema.toDDL()}, cells array<long>", by="embedding")
-    return placed.selectExpr("explode(cells) AS bucket", *members.columns, "1 AS weight")
+    layout = "id long, clan long, code array<long>, cells array<long>"
+    placed = materialize(map_portions(vectors, place, layout, by="embedding"))
+    entries = placed.selectExpr("explode(cells) AS bucket", "id", "clan", "code", "1 AS weight")
+    return compare_in_tiles(entries, partial(_groups, max_bits), "id long, name long", block_rows)
+
+
+def _groups(max_bits: int, tile: Tile) -> dict | None:
+    """Put each two members of a tile whose codes are close into a common group.
+
+    Within a block, a group is a connected set of them and is named by its members, so it has the same name in every
+    cell. Suspects between the blocks of a crowded cell form one group, which is named after that cell.
+    """
+    is_one_block, a = tile.left is tile.right, _code_words(tile.left)
+    left, right = _close_pairs(a, a if is_one_block else _code_words(tile.right), max_bits)
+    unsettled = tile.left["clan"].to_numpy()[left] != tile.right["clan"].to_numpy()[right]
+    if not unsettled.any():
+        return None
+    left, right = tile.left["id"].to_numpy()[left[unsettled]], tile.right["id"].to_numpy()[right[unsettled]]
+    if not is_one_block:
+        ids = pc.unique(np.concatenate([left, right]))
+        return {"id": ids, "name": np.full(len(ids), tile.left["bucket"][0].as_py())}
+    ids, roots, _ = forest(left, right)
+    group, names = np.searchsorted(ids, roots), np.zeros(len(ids), np.uint64)
+    np.add.at(names, group, arrays.mix(ids))
+    return {"id": ids, "name": names[group].view(np.int64)}
+
+
+def _code_words(members: pa.RecordBatch) -> np.ndarray:
+    """The members' codes, one per column."""
+    return members["code"].flatten().to_numpy().view(np.uint64).reshape(len(members), -1).T.copy()
+
+
+def _close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """The pairs of codes that differ in at most so many bits. If ``a`` is ``b``, most come in one order only."""
+    step, pairs = max(_PAIRS_PER_STEP // b.shape[1], 1), []
+    for top in range(0, a.shape[1], step):
+        first = top if a is b else 0
+        distances = np.bitwise_count(a[:, top : top + step, None] ^ b[:, None, first:]).sum(axis=0, dtype=np.uint16)
+        rows, columns = divmod(np.flatnonzero(distances <= max_bits), distances.shape[1])
+        pairs.append([top + rows, first + columns])
+    return np.concatenate(pairs, axis=1)
 
 
 def _centres(sample: pa.Table, threshold: float) -> dict[int, np.ndarray]:
@@ -207,26 +298,17 @@ def _centres(sample: pa.Table, threshold: float) -> dict[int, np.ndarray]:
     return centres
 
 
-def _links(tile: Tile, lattice: Lattice, table: int, threshold: float) -> dict | None:
-    """The links in one tile whose ends share no cell in an earlier table, and none with a smaller key in this one.
-
-    Those cells are worked out again for the few vectors that have links, rather than shuffled with all.
-    """
+def _links(threshold: float, tile: Tile) -> dict | None:
+    """The links in one tile of a group whose ends share no earlier group."""
     a, b = _matrix(tile.left["embedding"]), _matrix(tile.right["embedding"])
     a_squares, b_squares = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
-    left, right = np.nonzero(tile.wanted & (a @ b.T / np.sqrt(np.outer(a_squares, b_squares)) >= threshold))
-
-    def earlier_cells(vectors: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-        cells = lattice.cells(_units(vectors), number)
-        earlier = (number < table) | (cells < tile.left["bucket"][0].as_py())
-        return cells[earlier], arrays.offsets_of(earlier.sum(axis=1))
-
-    for number in range(table + 1):
-        if not len(left):
-            return None
-        (lefts, rows), (rights, columns) = (np.unique(side, return_inverse=True) for side in (left, right))
-        new = overlaps(earlier_cells(a[lefts], number), earlier_cells(b[rights], number))[rows, columns] == 0
-        left, right = left[new], right[new]
+    linked = tile.wanted & (a @ b.T / np.sqrt(np.outer(a_squares, b_squares)) >= threshold)
+    if not linked.any():
+        return None
+    earlier = [arrays.from_lists(side["earlier_groups"]) for side in (tile.left, tile.right)]
+    if all(len(names) for names, _ in earlier):
+        linked &= overlaps(*earlier) == 0
+    left, right = np.nonzero(linked)
     ids, roots, links = forest(tile.left["id"].to_numpy()[left], tile.right["id"].to_numpy()[right])
     return {"id": ids, "root": roots, "links": links}
 

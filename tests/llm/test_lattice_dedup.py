@@ -1,8 +1,16 @@
 import numpy as np
 import pytest
 
-from stockloom.llm import queries
-from stockloom.llm.lattice_dedup import Lattice, e8_roots, near_duplicate_vectors, nearest_e8
+from stockloom.llm import lattice_dedup, queries
+from stockloom.llm.lattice_dedup import (
+    Lattice,
+    codes,
+    e8_roots,
+    most_differing_bits,
+    near_duplicate_vectors,
+    nearest_e8,
+)
+from stockloom.llm.tiles import compare_in_tiles
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import frame, stored, tuples
 
@@ -45,6 +53,30 @@ def test_recall_at_the_threshold_holds_for_coarse_and_fine_lattices(cells):
     assert np.mean(own[1:, ::4] == own[:-1, ::4]) < 3 / max(cells, 16) + 0.001
 
 
+@pytest.mark.parametrize("misses", [0.05, 0.001])
+def test_codes_lose_no_more_pairs_than_allowed_and_rule_out_distant_ones(misses):
+    draw, limit = np.random.default_rng(5), most_differing_bits(0.9, misses)
+    vectors = unit(draw.normal(size=(20_000, 64)))
+    near, far = (
+        np.bitwise_count(codes(vectors) ^ codes(partners(vectors, cosine, draw))).sum(axis=1) for cosine in (0.9, 0.5)
+    )
+    assert np.mean(near > limit) < 1.5 * misses and np.mean(far <= limit) < 0.001
+
+
+def test_only_suspects_move_their_vectors_and_a_lone_pair_only_once(spark, monkeypatch):
+    draw, moved = np.random.default_rng(6), []
+    spread = unit(draw.normal(size=(2000, 64)))
+    vectors = np.vstack([spread, partners(spread[:50], 0.97, draw)])
+
+    def counting(members, *arguments):
+        moved.append(members.count() if "embedding" in members.columns else 0)
+        return compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(lattice_dedup, "compare_in_tiles", counting)
+    found = near_duplicate_vectors(frame(spark, LAYOUT, enumerate(vectors.tolist())))
+    assert tuples(found) == brute_force(range(len(vectors)), vectors) and sum(moved) == 100
+
+
 @pytest.mark.parametrize(("block_rows", "sample_rows"), [(2048, 2048), (60, 2048), (150, 1)])
 def test_crowded_cells_match_brute_force(spark, block_rows, sample_rows):
     draw = np.random.default_rng(2)
