@@ -81,7 +81,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Null, empty and letterless texts are ``und`` with score 0, as is every text if nothing was learned. A tie
     goes to the first language by name. Every row is judged on its own, whatever its id or label, and no
-    rows give no rows.
+    rows give no rows. Result columns replace input columns of the same names; others stay.
     """
     return with_fields(docs, _prediction(docs, model))
 

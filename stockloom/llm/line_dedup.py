@@ -26,7 +26,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     A null text stays null and has no lines; an empty one has one blank line. Texts with too few lines
     for a window stay as they are, and texts of any length are read whole. Rows without an id stay as
     they are and remove nothing elsewhere. Rows that share an id tie, so repeated rows get equal results.
-    No rows give no rows.
+    No rows give no rows. Result columns replace input columns of the same names; others stay.
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")

@@ -41,6 +41,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null text gives null and an empty one no ids. Characters outside the vocabulary become their bytes, or
     one unknown id each in a model without byte pieces. Of equally good paths the one that ends with the
     longer piece wins. Every row is encoded on its own, whatever its id, and no rows give no rows.
+    An input column ``ids`` is replaced; others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn("ids", computed(lambda texts: shared.value.encode(texts), "array<int>", "text"))

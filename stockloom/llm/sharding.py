@@ -32,6 +32,7 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.01, range_bytes
     Null and empty texts have size 8, and a null id sorts first among equal texts. Repeated rows get
     neighbouring slots in one shard. A document is never split, so with very long or very few documents
     some shards may stay empty. No rows give no rows.
+    Result columns replace input columns of the same names; others stay.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -43,6 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A null text stays null and, like an empty one, has no words. Texts of any length are read whole.
     Rows without an id stay as they are and remove nothing elsewhere. Rows that share an id remove
     nothing from each other, so repeated rows get equal results. No rows give no rows.
+    Result columns replace input columns of the same names; others stay.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

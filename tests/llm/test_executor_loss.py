@@ -1,4 +1,4 @@
-"""Token files, sequence numbers, slots, tries and neighbours stay the same when shuffle output vanishes with an executor."""
+"""Token files, sequences, slots, tries and neighbours stay the same when shuffle output vanishes with an executor."""
 
 import pytest
 
