@@ -22,7 +22,7 @@ from stockloom.plans.integrity import SNAPSHOT_TABLES
 from stockloom.runtime import build_session, scratch_scope
 from stockloom.sources import sheets
 from stockloom.sources.database import Database
-from stockloom.sources.listings import paged_listing
+from stockloom.sources.listings import Listing, paged_listing
 from stockloom.sources.object_store import DEFAULT_BASE_URL, ObjectStore
 from stockloom.sources.tables import read_parquet, read_table
 from stockloom.sources.warehouse import Warehouse
@@ -136,7 +136,7 @@ def _backlog(spark: SparkSession, options: Namespace) -> DataFrame:
 def _upload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the pictures in folders named after SKUs and link them in the catalog."""
     store = ObjectStore(_warehouse(spark, options), options.store, options.base_url)
-    source = media.MediaSource.tree(spark, options.folder)
+    source = media.MediaSource.tree(spark, options.folder, options.list_through)
     replica = Warehouse(spark, options.replica) if options.replica else None
     return media.ingest_media(store, source, options.as_of, options.dry_run, options.clean_first, replica).report()
 
@@ -160,8 +160,7 @@ def _removals(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _listed_store(spark: SparkSession, options: Namespace) -> ObjectStore:
-    listing = paged_listing(options.list_through.read_text().strip()) if options.list_through else None
-    return ObjectStore(_warehouse(spark, options), options.store, options.base_url, listing)
+    return ObjectStore(_warehouse(spark, options), options.store, options.base_url, options.list_through)
 
 
 def _signups(spark: SparkSession, options: Namespace) -> None:
@@ -221,6 +220,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _listing(file: str) -> Listing:
+    """The address comes from a file, since its signature must not show among a process's arguments."""
+    return paged_listing(Path(file).read_text().strip())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stockloom", description="Catalog, inventory and sales jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -239,7 +243,7 @@ def _parser() -> ArgumentParser:
         added = command(name, run)
         added.add_argument("--store", required=True, help="where the pictures are served from")
         added.add_argument("--base-url", default=DEFAULT_BASE_URL)
-        added.add_argument("--list-through", type=Path, help="a file with the store's signed blob or WebHDFS address")
+        added.add_argument("--list-through", type=_listing, help="a file with the store's blob or WebHDFS address")
         return added
 
     query = command("query", _query, on_warehouse=False)
@@ -271,6 +275,7 @@ def _parser() -> ArgumentParser:
 
     upload = command("upload", _upload)
     upload.add_argument("--folder", required=True, help="the tree of picture folders")
+    upload.add_argument("--list-through", type=_listing, help="a file with that tree's blob or WebHDFS address")
     upload.add_argument("--store", required=True, help="where the pictures are served from")
     upload.add_argument("--base-url", default=DEFAULT_BASE_URL)
     upload.add_argument("--dry-run", action="store_true", help="only report what would happen")

@@ -16,6 +16,7 @@ from stockloom.operators.joins import matching, not_yet_in, without
 from stockloom.operators.media import ImageRows
 from stockloom.runtime import materialize, shuffle_partitions
 from stockloom.sources import media_tree
+from stockloom.sources.listings import Listing
 from stockloom.sources.object_store import OBJECTS, ObjectStore
 from stockloom.sources.warehouse import Warehouse
 
@@ -46,9 +47,13 @@ class MediaSource:
         return cls(files, lambda rows: contents.join(rows, "path").repartition(tasks, "path"))
 
     @classmethod
-    def tree(cls, spark: SparkSession, root: str) -> MediaSource:
-        """Files in a folder tree. Their bytes go straight from there to the store, past any shuffle."""
-        return cls(media_tree.list_files(spark, root), lambda rows: media_tree.read_files(rows, root, tolerant=True))
+    def tree(cls, spark: SparkSession, root: str, paged: Listing | None = None) -> MediaSource:
+        """Files in a folder tree. Their bytes go straight from there to the store, past any shuffle.
+
+        ``paged`` lists the same root page by page, for a remote tree with crowded folders.
+        """
+        files = media_tree.list_files(spark, paged or root)
+        return cls(files, lambda rows: media_tree.read_files(rows, root, tolerant=True))
 
 
 @dataclass(frozen=True)
@@ -70,9 +75,9 @@ class Upload:
         return media.upload_report(self.files).join(misses, "entity_type", "left").fillna({"replica_misses": 0})
 
 
-def scan_images(spark: SparkSession, root: str) -> DataFrame:
-    """The usable images in a folder tree, with the size and SHA-256 of their bytes. Only they are read."""
-    images = media_tree.read_files(media.image_files(media_tree.list_files(spark, root)), root)
+def scan_images(spark: SparkSession, root: str, paged: Listing | None = None) -> DataFrame:
+    """The usable images in a ``MediaSource.tree``, with the size and SHA-256 of their bytes. Only they are read."""
+    images = media_tree.read_files(media.image_files(media_tree.list_files(spark, paged or root)), root)
     return images.withColumn("extension", ascii_lower("extension")).selectExpr(
         "path", "sku", "extension", "bigint(octet_length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
     )

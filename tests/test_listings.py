@@ -8,9 +8,11 @@ from urllib.parse import parse_qsl, quote, unquote, urlsplit
 import pytest
 from pyspark import cloudpickle
 
+from stockloom.jobs.media import MediaSource, scan_images
 from stockloom.sources.listings import BlobListing, WebHdfsListing, paged_listing
 from stockloom.sources.media_tree import list_files
 from tests.support import NOW, frame, tuples
+from tests.test_media import grow_tree
 
 PATHS = sorted(["top.jpg", "bed/a & b/貓 1+1%.png", "bed-2/.x", "mat/_1.jpg", *(f"bed/{n}.jpg" for n in range(8))])
 
@@ -69,6 +71,14 @@ def test_all_pages_of_all_or_of_chosen_folders_are_listed(spark, listing):
     assert type(paged_listing(listing.url)) is type(listing) and "made-up" not in repr(listing)
 
 
+def test_an_upload_tree_is_listed_by_pages_and_read_where_it_lies(spark, tmp_path):
+    root = grow_tree(tmp_path, dict.fromkeys([*PATHS, "bed/not on any page.jpg"], b"abc"))
+    paged = WebHdfsListing(NAME_NODE, name_node)
+    assert tuples(scan_images(spark, root, paged), "path") == [(path,) for path in PATHS if "/" in path and "g" in path]
+    source = MediaSource.tree(spark, root, paged)
+    assert tuples(source.with_content(source.listing), "path", "content") == [(path, b"abc") for path in PATHS]
+
+
 def test_a_missing_container_fails_even_if_only_some_folders_are_wanted(spark):
     listing = BlobListing(CONTAINER.replace("pictures", "other"), fetch=blob_service)
     with pytest.raises(NotADirectoryError):
