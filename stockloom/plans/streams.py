@@ -56,6 +56,11 @@ def stream_session_expiry(spark: SparkSession, data_dir: str, instalments: int =
     return chat.tracked_sessions(_backfill(spark, data_dir, "chat_updates", chat.start_session_expiry, instalments))
 
 
+def stream_late_updates(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
+    """The chat updates that the session stream left out because they took a day or more to arrive."""
+    return chat.SESSION_STREAM.late(_backfill(spark, data_dir, "chat_updates", chat.start_session_expiry, instalments))
+
+
 def stream_reply_matching(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """The chat replies that answer the prompt which a live session awaits."""
     return chat.matched_replies(_backfill(spark, data_dir, "chat_updates", chat.start_reply_matching, instalments))

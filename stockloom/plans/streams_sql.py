@@ -27,6 +27,10 @@ SELECT user_id, opened_at, expires_at, events, expires_at <= (SELECT max(receive
 FROM ({SPANS})
 """
 
+STREAM_LATE_UPDATES = """
+SELECT DISTINCT update_id, received_at FROM chat_updates WHERE received_at >= sent_at + INTERVAL 24 HOURS
+"""
+
 STREAM_REPLY_MATCHING = """
 SELECT DISTINCT update_id, s.id AS session_id, user_id, sent_at, text
 FROM chat_updates JOIN user_sessions s USING (user_id)

@@ -74,14 +74,12 @@ def start_session_expiry(updates: DataFrame, warehouse: Warehouse, every: str |
 
 def tracked_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions seen so far, and whether each had expired when the latest update arrived."""
-    remaining = _extended(_recent_sessions(warehouse), sessions.daily_activity(SESSION_STREAM.unsettled(warehouse)))
-    return remaining.unionByName(warehouse.table(EXPIRED_SESSIONS, _SESSION_LAYOUT)).select(
-        "user_id",
-        "opened_at",
-        shifted("last.sent_at", SESSION_LIFETIME).alias("expires_at"),
-        "events",
-        (F.col(UNTIL) <= SESSION_STREAM.published(warehouse).latest).alias("expired"),
-    )
+    return _shown(warehouse, _unretired(warehouse).unionByName(warehouse.table(EXPIRED_SESSIONS, _SESSION_LAYOUT)))
+
+
+def live_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions that had not expired when the latest update arrived. No older history is read for them."""
+    return _shown(warehouse, _unretired(warehouse)).where("NOT expired").drop("expired")
 
 
 def start_reply_matching(updates: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -124,6 +122,17 @@ def _touched_drafts(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return touched.withColumns(marks).select(*logged.columns)
 
 
+def _shown(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
+    expired = F.col(UNTIL) <= SESSION_STREAM.published(warehouse).latest
+    expires_at = shifted("last.sent_at", SESSION_LIFETIME)
+    return merged.select("user_id", "opened_at", expires_at.alias("expires_at"), "events", expired.alias("expired"))
+
+
+def _unretired(warehouse: Warehouse) -> DataFrame:
+    """The sessions that were open at the horizon or began since, with the held-back events applied."""
+    return _extended(_recent_sessions(warehouse), sessions.daily_activity(SESSION_STREAM.unsettled(warehouse)))
+
+
 def _recent_sessions(warehouse: Warehouse) -> DataFrame:
     """Versions of the sessions that were open at the horizon, among them the newest of each."""
     logged = warehouse.table(SESSION_VERSIONS, _SESSION_LAYOUT)

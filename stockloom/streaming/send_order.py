@@ -85,6 +85,12 @@ class SendOrder:
         known = self.published(warehouse)
         return replace(known, late_updates=known.late_updates + self._held(warehouse).where("late").count())
 
+    def late(self, warehouse: Warehouse) -> DataFrame:
+        """``update_id, received_at`` of the updates that were left out, so that their senders can be asked again."""
+        logged = warehouse.table(f"{self.name}_late", f"update_id bigint, {UNTIL} bigint")
+        settled = logged.select("update_id", F.timestamp_micros(UNTIL).alias("received_at"))
+        return settled.union(self._held(warehouse).where("late").select(*settled.columns))
+
     def unsettled(self, warehouse: Warehouse) -> DataFrame:
         """The events that may yet be overtaken, read from the state as of the last published batch."""
         postdated = self._postdated(warehouse).where(F.col(UNTIL) > self.published(warehouse).horizon)
@@ -121,28 +127,35 @@ class SendOrder:
         self, warehouse: Warehouse, rows: DataFrame, number: int, apply: Callable[[DataFrame, int], Tables]
     ) -> None:
         before, appended = self.published(warehouse), {}
-        after, postdated = _advanced(rows, before)
+        per_update = _per_update(rows, before.watermark)
+        after, postdated = _advanced(per_update, before)
         released = self._events(rows.where("released"))
         if after.horizon > before.horizon:
             passed = F.col(UNTIL).between(before.horizon + 1, after.horizon)
             appended |= apply(released.unionByName(self._postdated(warehouse)).where(passed).drop(UNTIL), after.horizon)
         if postdated:
             appended[f"{self.name}_postdated"] = released.where(F.col(UNTIL) > after.horizon)
+        if after.late_updates > before.late_updates:
+            appended[f"{self.name}_late"] = per_update.where("late").selectExpr("update_id", f"received_at AS {UNTIL}")
         progress = {self.name: number, f"{self.name}_arrivals": asdict(after)}
         warehouse.publish(append=appended, progress=progress, sort_by=dict.fromkeys(appended, UNTIL))
 
 
-def _advanced(rows: DataFrame, before: Arrivals) -> tuple[Arrivals, int]:
-    """The progress after a batch, and how many of its released events are dated beyond the new horizon.
+def _per_update(rows: DataFrame, horizon: int) -> DataFrame:
+    """Each update of a batch with its times in epoch microseconds, and whether it now counts as ``late``.
 
     In a log that keeps its order nothing arrives behind the watermark. Should it happen, the update is counted
     as late, copy or not, instead of disturbing the settled past.
     """
-    horizon = before.watermark
-    per_update = rows.groupBy("update_id").agg(
+    return rows.groupBy("update_id").agg(
         *(F.max(F.unix_micros(time)).alias(time) for time in ("received_at", "due_at", "sent_at")),
         F.expr(f"if(bool_or(released), bool_or(late), max(unix_micros(due_at)) <= {horizon}) AS late"),
     )
+
+
+def _advanced(per_update: DataFrame, before: Arrivals) -> tuple[Arrivals, int]:
+    """The progress after a batch, and how many of its released events are dated beyond the new horizon."""
+    horizon = before.watermark
     latest, watermark, late_updates, postdated = per_update.selectExpr(
         f"greatest(max(received_at), {before.latest})",
         # Spark keeps its watermark in whole milliseconds.

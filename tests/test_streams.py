@@ -102,6 +102,7 @@ def test_drafts_follow_the_order_of_sending(odd_data, feed_stream):
     ), late_ids(updates)
     assert_same_rows(chat.current_drafts(warehouse), draft_rows(row for row in updates if row["update_id"] not in late))
     assert chat.DRAFT_STREAM.arrivals(warehouse).late_updates == len(late) > 0
+    assert [update_id for update_id, _ in tuples(chat.DRAFT_STREAM.late(warehouse))] == sorted(late)
     assert chat.DRAFT_STREAM.unsettled(warehouse).count() < len(updates) / 4
 
 
@@ -110,6 +111,8 @@ def test_session_expiry(odd_data, feed_stream):
     warehouse = feed_stream(chat.start_session_expiry, "chat_updates", in_three(updates, "received_at"))
     assert_same_rows(chat.tracked_sessions(warehouse), sql_records(odd_data, streams_sql.STREAM_SESSION_EXPIRY))
     assert chat.SESSION_STREAM.arrivals(warehouse).late_updates == len(late_ids(updates))
+    live = f"SELECT * EXCLUDE (expired) FROM ({streams_sql.STREAM_SESSION_EXPIRY}) WHERE NOT expired"
+    assert_same_rows(chat.live_sessions(warehouse), sql_records(odd_data, live))
     assert warehouse.table(chat.SESSION_VERSIONS).count() < warehouse.table(chat.EXPIRED_SESSIONS).count()
 
 
@@ -122,5 +125,5 @@ def test_copies_count_once_and_a_log_that_comes_days_late_is_counted(feed_stream
     batches = [[first, *[recent] * 500], [recent] * 500, [straggler] * 2]
     warehouse = feed_stream(chat.start_session_expiry, "chat_updates", batches)
     assert tuples(chat.tracked_sessions(warehouse), "opened_at", "events") == [(at(), 1), (at(days=5), 1)]
-    assert chat.SESSION_STREAM.arrivals(warehouse).late_updates == 1
+    assert chat.SESSION_STREAM.arrivals(warehouse).late_updates == chat.SESSION_STREAM.late(warehouse).count() == 1
     assert tuples(chat.SESSION_STREAM.unsettled(warehouse), "update_id") == [(3,)]
