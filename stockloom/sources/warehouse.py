@@ -171,8 +171,10 @@ class Warehouse:
         replace, append, parts, sort_by = (given or {} for given in (replace, append, parts, sort_by))
         attempt, writes = f"{self.version + 1:010d}-{uuid.uuid4().hex}", {}
         for name, rows in replace.items():
-            rows = rows.unionByName(append[name]) if name in append else rows
-            writes[name] = partial(self._replaced, name, rows, attempt, file_format, parts.get(name, self.parts(name)))
+            rewritten = parts.get(name, self.parts(name))
+            if name in append:
+                rows, rewritten = self._extended(name, rows, rewritten, append[name])
+            writes[name] = partial(self._replaced, name, rows, attempt, file_format, rewritten)
         for name in append.keys() - replace.keys():
             writes[name] = partial(self._appended, name, append[name], attempt, file_format, sort_by.get(name))
         after = self._after(writes)
@@ -196,6 +198,16 @@ class Warehouse:
         after._manifest = _Manifest(before.seed_dir, before.tables | written, before.progress)
         return after
 
+    def _extended(
+        self, name: str, rows: DataFrame, parts: Parts | None, added: DataFrame
+    ) -> tuple[DataFrame, Parts | None]:
+        """A replacement of some parts, widened by the ``added`` rows and by the other parts in which they belong."""
+        if not parts or parts.chosen is None:
+            return rows.unionByName(added), parts
+        others = parts.only(parts.holding(added := materialize(added)).chosen - parts.chosen)
+        kept = parts.rows_of(rows).unionByName(self.rows_in(name, others))
+        return kept.unionByName(added), parts.only(parts.chosen | others.chosen)
+
     def _replaced(self, name: str, rows: DataFrame, attempt: str, file_format: str, parts: Parts | None) -> _Files:
         target = f"{self.root}/{name}/{attempt}"
         layout = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)

@@ -187,6 +187,18 @@ def test_other_jobs_keep_a_table_dealt(spark, tmp_path):
     assert warehouse.parts("numbers") == parts and tuples(warehouse.table("numbers")) == []
 
 
+@pytest.mark.parametrize("whole_table", [False, True])
+def test_rows_appended_beside_a_partial_replacement_reach_their_own_parts(spark, tmp_path, whole_table):
+    warehouse, parts = Warehouse(spark, tmp_path), Parts("id", 16)
+    warehouse.publish({"numbers": spark.range(200)}, parts={"numbers": parts})
+    folders, chosen = set(warehouse.folders("numbers")), parts.holding(spark.range(1))
+    rows = warehouse.rows_in("numbers", parts if whole_table else chosen).where("id != 0")
+
+    warehouse.publish({"numbers": rows}, {"numbers": spark.range(200, 204)}, parts={"numbers": chosen})
+    assert tuples(warehouse.table("numbers")) == [(number,) for number in range(1, 204)]
+    assert 1 < len(folders - set(warehouse.folders("numbers"))) <= 5
+
+
 def test_one_chat_user_costs_one_part_of_the_sessions(spark, tmp_path):
     columns = ("id", "id AS chat_id", "id + 2 AS user_id", "'add_product' AS session_type", "'{}' AS state")
     others = with_defaults(spark.range(20_000).selectExpr(*columns), USER_SESSIONS, NOW)
