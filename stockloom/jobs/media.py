@@ -1,4 +1,7 @@
-"""Uploading folders of product pictures, and tidying up those that nothing shows or whose files are lost."""
+"""Uploading folders of product pictures, and tidying up those that nothing shows or whose files are lost.
+
+After ``deal_pictures``, each of these jobs rewrites only the parts of the picture tables in which it changes a row.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,8 @@ from stockloom.operators.media import ImageRows
 from stockloom.runtime import materialize, shuffle_partitions
 from stockloom.sources import media_tree
 from stockloom.sources.listings import Listing
-from stockloom.sources.object_store import OBJECTS, ObjectStore
+from stockloom.sources.object_store import FOLDER, OBJECTS, ObjectStore
+from stockloom.sources.parts import Parts
 from stockloom.sources.warehouse import Warehouse
 
 REPORTS = "media_upload_reports"
@@ -25,6 +29,9 @@ REPORTS = "media_upload_reports"
 # If more of the store's images than this have no file, the storage is more likely misnamed or half restored.
 MAX_LOST_SHARE = 0.05
 
+# A part holds about so many stretches of consecutive image ids. More even out the parts, fewer make uploads cheaper.
+_STRETCHES_PER_PART = 8
+
 
 class TooManyLost(RuntimeError):
     """So many pictures lack their file that the catalog was left alone."""
@@ -83,6 +90,24 @@ def scan_images(spark: SparkSession, root: str, paged: Listing | None = None) ->
     )
 
 
+def deal_pictures(store: ObjectStore) -> None:
+    """Store images, links and the list of objects in parts that suit their size. Run it again once they have grown.
+
+    An upload numbers its images owner by owner, so images and links go by stretches of image ids: a gallery then
+    lies in one or two parts, and new rows gather in a few. Objects go by their SKU's folder.
+    """
+    stored, objects = ImageRows(*store.warehouse.require("images", "image_entities")), store.objects()
+    images = stored.images.count()
+    count = Parts.fitting("id", images).count
+    stretch = max(images // (_STRETCHES_PER_PART * count), 1)
+    parts = {
+        "images": Parts(f"id DIV {stretch}", count),
+        "image_entities": Parts(f"image_id DIV {stretch}", count),
+        OBJECTS: Parts.fitting(FOLDER, objects.count()),
+    }
+    store.warehouse.publish(stored.as_tables() | {OBJECTS: objects}, parts=parts)
+
+
 def ingest_media(
     store: ObjectStore,
     source: MediaSource,
@@ -114,10 +139,13 @@ def ingest_media(
     upload = Upload(files, _in_replica(replica, files.where("status = 'stored'")) if replica else None)
 
     replaced, appended = store.list_changes(added=written)
+    parts = {}
     if clean_first:
         replaced |= media.purge_owners(stored, owned).as_tables()
+        parts = _parts_of(warehouse, media.shown_by(stored.links, owned))
     appended |= media.new_image_rows(owned.join(written, "object_key"), stored, as_of).as_tables()
-    warehouse.publish(replaced, appended | {REPORTS: upload.report().withColumn("uploaded_at", F.lit(as_of))})
+    appended[REPORTS] = upload.report().withColumn("uploaded_at", F.lit(as_of))
+    warehouse.publish(replaced, appended, parts=parts)
     if replica:
         _register_in_replica(replica, upload.replicated, owned if clean_first else None, as_of)
     return upload
@@ -125,8 +153,10 @@ def ingest_media(
 
 def sweep_orphan_media(warehouse: Warehouse) -> DataFrame:
     """Delete the links of lost owners and then the unused images, and report on each deleted image."""
-    remaining, report = media.sweep_orphans(Catalog(*warehouse.require(*CATALOG_TABLES)))
-    warehouse.publish(remaining.as_tables())
+    catalog = Catalog(*warehouse.require(*CATALOG_TABLES))
+    remaining, report = media.sweep_orphans(catalog)
+    touched = report.select("image_id").union(media.orphan_links(catalog).select("image_id"))
+    warehouse.publish(remaining.as_tables(), parts=_parts_of(warehouse, touched))
     return report
 
 
@@ -151,11 +181,12 @@ def repair_lost_pictures(
     count, hosted = lost.count(), store.hosted().count()
     if count > max_lost_share * hosted:
         raise TooManyLost(f"{count} of {hosted} images have no file in {store.root}")
-    replaced = remaining.as_tables() if count else {}
-    if not without(store.objects(), present).isEmpty():
+    replaced, fileless = remaining.as_tables() if count else {}, without(store.objects(), present)
+    if not fileless.isEmpty():
         replaced[OBJECTS] = matching(store.objects(), present)
     if replaced:
-        store.warehouse.publish(replaced)
+        parts = _parts_of(store.warehouse, lost.union(media.shown_by(stored.links, report)))
+        store.warehouse.publish(replaced, parts=parts | store.warehouse.parts_holding({OBJECTS: fileless}))
     return report
 
 
@@ -171,6 +202,11 @@ def request_removals(store: ObjectStore, folder: str, files: DataFrame | None =
     return removals
 
 
+def _parts_of(warehouse: Warehouse, image_ids: DataFrame) -> dict[str, Parts]:
+    """The parts that hold some images and all links to them, for those of the two tables that are dealt."""
+    return warehouse.parts_holding(ImageRows(image_ids.toDF("id"), image_ids.toDF("image_id")).as_tables())
+
+
 def _with_status(files: DataFrame, success: str) -> DataFrame:
     status = f"CASE WHEN entity_id IS NULL THEN 'skipped' WHEN error IS NULL THEN '{success}' ELSE 'failed' END"
     return files.withColumn("status", F.expr(status)).withColumn("url", F.expr(f"if(status = '{success}', url, NULL)"))
@@ -187,9 +223,11 @@ def _in_replica(replica: Warehouse, files: DataFrame) -> DataFrame:
 def _register_in_replica(replica: Warehouse, uploads: DataFrame, cleaned: DataFrame | None, as_of: datetime) -> None:
     """Link the uploads in the second catalog. If pictures were deleted, it must stop showing them too."""
     stored = ImageRows(*replica.tables("images", "image_entities"))
-    wanted, replaced = uploads.where("entity_id IS NOT NULL"), {}
+    wanted, replaced, parts = uploads.where("entity_id IS NOT NULL"), {}, {}
     if cleaned is None:
         wanted = _unregistered(wanted, stored)
     else:
-        replaced = media.purge_owners(stored, _in_replica(replica, cleaned)).as_tables()
-    replica.publish(replaced, media.new_image_rows(wanted, stored, as_of).as_tables())
+        cleaned = _in_replica(replica, cleaned)
+        replaced = media.purge_owners(stored, cleaned).as_tables()
+        parts = _parts_of(replica, media.shown_by(stored.links, cleaned))
+    replica.publish(replaced, media.new_image_rows(wanted, stored, as_of).as_tables(), parts=parts)

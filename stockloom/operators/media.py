@@ -123,11 +123,20 @@ def new_image_rows(entries: DataFrame, stored: ImageRows, created_at: Column | d
     return ImageRows(with_defaults(numbered, IMAGES, created_at), with_defaults(numbered, IMAGE_ENTITIES, created_at))
 
 
+def shown_by(links: DataFrame, some_owners: DataFrame) -> DataFrame:
+    """The distinct ``id`` of the images to which some owners have links, whether or not those images exist."""
+    return matching(links, some_owners.select(*OWNER).distinct()).selectExpr("image_id AS id").distinct()
+
+
+def orphan_links(catalog: Catalog) -> DataFrame:
+    """The links whose owner is gone."""
+    return without(catalog.links, owners(catalog.products, catalog.variants).select(*OWNER))
+
+
 def purge_owners(stored: ImageRows, cleaned: DataFrame) -> ImageRows:
     """Delete the links and images of the ``cleaned`` owners, and other owners' links to those images."""
     cleaned = materialize(cleaned.select(*OWNER).distinct())
-    shown = matching(stored.links, cleaned).selectExpr("image_id AS id").distinct()
-    doomed = materialize(matching(stored.images.select("id"), shown))
+    doomed = materialize(matching(stored.images.select("id"), shown_by(stored.links, cleaned)))
     links = without(without(stored.links, cleaned), doomed.toDF("image_id"))
     return ImageRows(without(stored.images, doomed), links)
 

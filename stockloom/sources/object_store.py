@@ -29,6 +29,9 @@ OBJECTS = "stored_objects"
 DELETED_OBJECTS = "deleted_objects"
 DEFAULT_BASE_URL = "https://media.example/products/"
 
+# The SKU in whose folder an object lies.
+FOLDER = "substring_index(object_key, '/', 1)"
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -57,8 +60,9 @@ class ObjectStore:
         return self._shown()
 
     def objects_of(self, skus: DataFrame) -> DataFrame:
-        """``object_key, sku`` of the objects in the folders of the given SKUs."""
-        return _in_folders(self.objects(), skus)
+        """``object_key, sku`` of the objects in the given SKUs' folders. Of a dealt list, only their parts are read."""
+        parts = self.warehouse.parts_holding({OBJECTS: skus.selectExpr("concat(sku, '/') AS object_key")})
+        return _in_folders(self.warehouse.rows_in(OBJECTS, parts[OBJECTS]) if parts else self.objects(), skus)
 
     def files(self, skus: DataFrame | None = None) -> DataFrame:
         """``object_key, size_bytes`` of what the storage itself holds, in all or in the given SKUs' folders."""
@@ -90,7 +94,8 @@ class ObjectStore:
         """Delete ``objects_of`` the SKUs and return them. A dry run only returns them."""
         doomed = materialize(self.objects_of(skus))
         if not dry_run:
-            self.warehouse.publish(*self.list_changes(deleted=doomed))
+            parts = self.warehouse.parts_holding({OBJECTS: doomed})
+            self.warehouse.publish(*self.list_changes(deleted=doomed), parts=parts)
         return doomed
 
     def list_changes(self, deleted: DataFrame | None = None, added: DataFrame | None = None) -> tuple[dict, dict]:
@@ -115,7 +120,7 @@ class ObjectStore:
         """
         deleted = materialize(self._deleted())
         if files is None:
-            files = self.files(deleted.select(F.substring_index("object_key", "/", 1).alias("sku")))
+            files = self.files(deleted.selectExpr(f"{FOLDER} AS sku"))
         shown = self._shown().withColumn("shown", F.lit(True))
         status = "CASE WHEN size_bytes IS NULL THEN 'gone' WHEN shown THEN 'in_use' ELSE 'pending' END AS status"
         found = deleted.join(files, "object_key", "left").join(shown, "object_key", "left")
@@ -166,5 +171,5 @@ class ObjectStore:
 
 def _in_folders(objects: DataFrame, skus: DataFrame) -> DataFrame:
     """The rows whose ``object_key`` lies under one of the SKUs, with that ``sku``."""
-    by_sku = objects.where("contains(object_key, '/')").withColumn("sku", F.substring_index("object_key", "/", 1))
+    by_sku = objects.where("contains(object_key, '/')").withColumn("sku", F.expr(FOLDER))
     return matching(by_sku, skus.select("sku").distinct())

@@ -19,6 +19,7 @@ _SMALLEST_PART = 1024
 class Parts:
     """The ``count`` parts of a table that is dealt by ``key``, or only the ``chosen`` ones.
 
+    ``key`` is a column, or an SQL expression that rows which tend to change together have in common.
     ``clustered`` tells that the rows to write come part by part already, which spares them a shuffle.
     """
 
@@ -39,7 +40,7 @@ class Parts:
 
     def number(self) -> Column:
         """The part in which each row belongs."""
-        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int")
+        return F.pmod(F.xxhash64(F.expr(self.key)), F.lit(self.count)).cast("int")
 
     def only(self, numbers: Iterable[int]) -> Parts:
         """The parts with these numbers."""
@@ -69,7 +70,7 @@ class Parts:
         dealt = self.rows_of(rows).withColumn(_PART, self.number())
         if not self.clustered:
             dealt = dealt.repartitionById(min(self.count, shuffle_partitions(rows.sparkSession)), _PART)
-        dealt.sortWithinPartitions(_PART, self.key).write.partitionBy(_PART).parquet(target)
+        dealt.sortWithinPartitions(_PART, F.expr(self.key)).write.partitionBy(_PART).parquet(target)
         file_system, path = hadoop_path(rows.sparkSession, target)
         entries = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return [f"{target}/{name}" for name in entries if name.startswith(f"{_PART}=")]
