@@ -159,6 +159,11 @@ def _removals(spark: SparkSession, options: Namespace) -> DataFrame:
     return media.request_removals(store, options.request) if options.request else store.removals()
 
 
+def _deal_pictures(spark: SparkSession, options: Namespace) -> None:
+    """Store the picture tables in parts, so that later jobs rewrite only those that they touch."""
+    media.deal_pictures(_listed_store(spark, options))
+
+
 def _listed_store(spark: SparkSession, options: Namespace) -> ObjectStore:
     return ObjectStore(_warehouse(spark, options), options.store, options.base_url, options.list_through)
 
@@ -289,6 +294,8 @@ def _parser() -> ArgumentParser:
     repair.add_argument("--dry-run", action="store_true", help="only report what would happen")
     repair.add_argument("--max-lost-share", type=float, default=media.MAX_LOST_SHARE, help="fail if more are lost")
 
+    storage_command("deal-pictures", _deal_pictures)
+
     removals = storage_command("removals", _removals)
     removals.add_argument("--request", help="a new folder for the keys that the storage should remove")
 

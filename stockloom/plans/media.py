@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.jobs.media import MediaSource, ingest_media, sweep_orphan_media
+from stockloom.jobs.media import MediaSource, deal_pictures, ingest_media, sweep_orphan_media
 from stockloom.operators import media
 from stockloom.operators.catalog import OWNER
 from stockloom.operators.joins import lookup
@@ -43,13 +43,14 @@ def media_ingest_clean_first(spark: SparkSession, data_dir: str, as_of: datetime
 
     A link that survived shows its id, and a new one the file that it came from.
     """
+    return _links_after_clean_upload(trial_store(spark, data_dir), data_dir, as_of)
+
+
+def media_replacement_in_parts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Store the picture tables in parts, replace the uploaded galleries there, and list all image links afterwards."""
     store = trial_store(spark, data_dir)
-    source = MediaSource.table(read_table(spark, data_dir, "media_files"))
-    earlier = store.warehouse.table("image_entities").selectExpr("id", "id AS kept_link_id")
-    files = ingest_media(store, source, as_of, clean_first=True).files.where("status = 'stored'")
-    links = store.warehouse.table("image_entities").join(earlier, "id", "left")
-    traced = lookup(links, files.select(*OWNER, "sort_order", "path"), [*OWNER, "sort_order"])
-    return traced.select("kept_link_id", "path", *OWNER, "sort_order", "is_primary", "alt_text")
+    deal_pictures(store)
+    return _links_after_clean_upload(store, data_dir, as_of)
 
 
 def media_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,15 @@ def orphan_media_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_orphan_media(Warehouse.trial(spark, data_dir))
 
 
+def _links_after_clean_upload(store: ObjectStore, data_dir: str, as_of: datetime) -> DataFrame:
+    source = MediaSource.table(read_table(store.warehouse.spark, data_dir, "media_files"))
+    earlier = store.warehouse.table("image_entities").selectExpr("id", "id AS kept_link_id")
+    files = ingest_media(store, source, as_of, clean_first=True).files.where("status = 'stored'")
+    links = store.warehouse.table("image_entities").join(earlier, "id", "left")
+    traced = lookup(links, files.select(*OWNER, "sort_order", "path"), [*OWNER, "sort_order"])
+    return traced.select("kept_link_id", "path", *OWNER, "sort_order", "is_primary", "alt_text")
+
+
 def _owned_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files, products, variants = read_tables(spark, data_dir, "media_files", "products", "product_variants")
     listing = files.selectExpr("path", "size_bytes", "content IS NOT NULL AS readable")

@@ -43,6 +43,7 @@ def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, caps
 
     (tmp_path / "photos" / "bed" / "1.jpg").write_bytes(b"a better picture")
     storage = [*shop, "--store", f"{tmp_path}/cdn", "--base-url", "/pictures"]
+    main(["deal-pictures", *storage])
     main(["upload", *storage, "--folder", f"{tmp_path}/photos", "--clean-first"])
     main(["removals", *storage, "--request", f"{tmp_path}/request"])
     assert tuples(spark.read.text(f"{tmp_path}/request")) == [(document["images"][0]["url"][len("/pictures/") :],)]
