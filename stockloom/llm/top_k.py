@@ -35,6 +35,7 @@ BIN_BITS = 8
 _BLOCKS_PER_WAVE = 4
 _SMALLEST_BLOCK = 1024
 _SCORES_PER_STEP = 2**18
+_STEPS_PER_BATCH = 64
 _HIGHEST_SCORE = 2**63 - 1
 
 
@@ -110,8 +111,9 @@ def _selected(searches: DataFrame, grid: _Grid, k: int, score_bits: int, bin_bit
     """Fix the bits of each query's k-th score from the highest on, then fetch and rank what reaches that score."""
     from_the_top = Window.partitionBy("id").orderBy(F.desc("bin"))
     for open_bits in range(score_bits, 0, -bin_bits):
-        count = partial(_histograms, open_bits, min(bin_bits, open_bits), open_bits == score_bits)
-        local = grid.scored(searches, count, "id long, needed long, bin long, scores long")
+        bits = min(bin_bits, open_bits)
+        count = partial(_histograms, open_bits, bits, open_bits == score_bits)
+        local = grid.scored(searches, count, "id long, needed long, bin long, scores long", bins=2**bits)
         bins = local.groupBy("id", "needed", "bin").agg(F.sum("scores").alias("scores"))
         needed = F.col("needed") - F.sum("scores").over(from_the_top) + F.col("scores")
         reached = bins.withColumn("needed", needed).where("needed > 0")
@@ -160,14 +162,15 @@ class _Grid(NamedTuple):
     columns: int
     rows: int
 
-    def scored(self, searches: DataFrame, report: Callable[[_Scores], dict], schema: str) -> DataFrame:
-        """What ``report`` makes of all scores. Each pair of blocks is a task of its own."""
+    def scored(self, searches: DataFrame, report: Callable[[_Scores], dict], schema: str, bins: int = 1) -> DataFrame:
+        """What ``report`` makes of all scores, with so many ``bins`` per query. Each pair of blocks is a task."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in arrays.sorted_groups(batches, "tile"):
                 if len(tile) == 2:
                     held, asked = (dict(np.load(io.BytesIO(block))) for block in tile["content"].to_pylist())
-                    yield pa.concat_batches([pa.record_batch(report(some)) for some in _scores(asked, held)])
+                    reports = (pa.record_batch(report(some)) for some in _scores(asked, held, bins))
+                    yield from map(pa.concat_batches, batched(reports, _STEPS_PER_BATCH))
 
         first = f"block % {_BLOCKS_PER_WAVE} * {self.columns}"
         across = f"explode(sequence({first}, {first} + {self.columns - 1})) AS tile"
@@ -178,8 +181,8 @@ class _Grid(NamedTuple):
         return tiles.mapInArrow(arrays.releasing(score), schema)
 
 
-def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray]) -> Iterator[_Scores]:
-    """All scores of two blocks, a few queries at a time.
+def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray], bins: int) -> Iterator[_Scores]:
+    """All scores of two blocks, for so few queries at a time that their scores and their ``bins`` stay small.
 
     Floating-point products are exact while the product of two lengths fits the mantissa. The pairs for which it
     does not are computed again with unbounded integers.
@@ -189,7 +192,7 @@ def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray]) -> Iterat
     left_lengths, right_lengths = (np.linalg.norm(side.astype(float), axis=1) for side in (left, right))
     bound = left_lengths.max() * right_lengths.max()
     columns = np.ascontiguousarray(right.T, np.float32 if bound < 2**23 else np.float64)
-    step = max(_SCORES_PER_STEP // len(right), 16)
+    step = max(_SCORES_PER_STEP // max(len(right), bins), 16)
     for some in (slice(start, start + step) for start in range(0, len(left), step)):
         products = left[some].astype(columns.dtype) @ columns
         if bound < 2**52:

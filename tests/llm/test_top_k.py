@@ -1,11 +1,12 @@
 """Histogram selection against sorting all scores. The vectors are made up for the tests."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from stockloom.llm import queries
+from stockloom.llm import queries, top_k
 from stockloom.llm.queries_sql import HIGHEST_INNER_PRODUCTS
 from stockloom.llm.top_k import nearest_neighbours
 from tests.support import assert_same_rows, frame, sql_records, tuples
@@ -63,5 +64,16 @@ def test_few_rows_with_scores_of_zero(spark, asked, held):
     assert tuples(found) == by_sorting(rows[:asked], rows[:held], 20)
 
 
+def test_many_queries_against_few_candidates_need_little_memory():
+    ids = np.arange(300_000)
+    asked = {"id": ids, "vector": np.ones((len(ids), 2), np.int8), "prefix": 0 * ids, "needed": np.full(len(ids), 20)}
+    held = {"id": np.array([-2, -1]), "vector": np.ones((2, 2), np.int8)}
+    tracemalloc.start()
+    counted = sum(top_k._histograms(8, 8, True, some)["scores"].sum() for some in top_k._scores(asked, held, 2**8))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == 2 * len(ids) and peak < 32 * 2**20
+
+
 def test_query_matches_sql(spark, sample_data):
     assert_same_rows(queries.exact_top_k(spark, sample_data), sql_records(sample_data, HIGHEST_INNER_PRODUCTS))
