@@ -50,10 +50,6 @@ class Parts:
         """The parts in which some rows belong. The driver gets at most one number per part."""
         return self.only(number for (number,) in keys.select(self.number()).distinct().collect())
 
-    def differing(self, folders: Iterable[str], other_folders: Iterable[str]) -> Parts:
-        """The parts that were rewritten between two versions of a table."""
-        return self.only(map(_number_of, set(folders) ^ set(other_folders)))
-
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """The rows that belong in these parts."""
         if self.chosen is None or len(self.chosen) == self.count:

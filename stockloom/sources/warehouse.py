@@ -133,6 +133,14 @@ class Warehouse:
             return self._scan(name, list(filter(parts.covers, self.folders(name))))
         return parts.rows_of(self.table(name, layout))
 
+    def rewritten_since(self, name: str, earlier: Warehouse) -> tuple[DataFrame, DataFrame]:
+        """The table in an ``earlier`` version and in this one, without the published folders that both share."""
+        if name not in earlier._manifest.tables:
+            before, after = earlier.table(name), self.table(name)
+            return (before, after) if name in self._manifest.tables else (before.limit(0), after.limit(0))
+        old, new = set(earlier.folders(name)), set(self.folders(name))
+        return earlier._scan(name, sorted(old - new)), self._scan(name, sorted(new - old))
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables of the same version."""
         return [self.table(name) for name in names]
