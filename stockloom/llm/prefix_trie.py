@@ -32,6 +32,8 @@ from stockloom.runtime import materialize, self_cleaning, ship_package
 SHARD_CONVERSATIONS = 1024
 SEGMENT_TURNS = 64
 
+TURN_DIGEST = "unhex(sha2(concat(sha2(coalesce(role, ''), 256), coalesce(text, '')), 256))"
+
 _PARTS = (
     "node binary, parent binary, depth bigint, chars_before bigint, conv_id bigint, n_convs bigint, "
     "ends array<bigint>, own_shared bigint, shared bigint, n_leaves bigint"
@@ -79,10 +81,9 @@ def _segments(turns: DataFrame, conversations: DataFrame | None, segment_turns:
 
     A closing row after its turns marks a conversation's last segment, and gives a turnless one an empty segment.
     """
-    digest = "sha2(concat(sha2(coalesce(role, ''), 256), coalesce(text, '')), 256)"
     digested = materialize(
         turns.where("conv_id IS NOT NULL").selectExpr(
-            "bigint(conv_id) conv_id", "turn", f"unhex({digest}) AS digest", "bigint(length(coalesce(text, ''))) chars"
+            "bigint(conv_id) conv_id", "turn", f"{TURN_DIGEST} AS digest", "bigint(length(coalesce(text, ''))) chars"
         )
     )
     ids = digested.select("conv_id")
