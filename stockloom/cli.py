@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom import plans
-from stockloom.jobs import chat, export, inventory, maintenance, media, signups, transfer
+from stockloom.jobs import chat, export, inventory, maintenance, media, signups, storefront, transfer
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
 from stockloom.operators.feeds import SHEETS
 from stockloom.plans.integrity import SNAPSHOT_TABLES
@@ -193,6 +193,13 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     print(export.export_documents(warehouse, Catalog(*warehouse.tables(*CATALOG_TABLES))))
 
 
+def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Render the product pages that are stale, and list those that were added, changed or removed."""
+    warehouse = _warehouse(spark, options)
+    latest = storefront.refresh_pages(warehouse)
+    return latest if options.after_version is None else storefront.page_changes(warehouse, options.after_version)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite tables that many appends have spread over small files."""
     _warehouse(spark, options).compact(*options.tables)
@@ -307,6 +314,7 @@ def _parser() -> ArgumentParser:
 
     command("maintain", _maintain).add_argument("task", choices=MAINTENANCE_TASKS)
     command("export", _export)
+    command("pages", _pages).add_argument("--after-version", type=int, help="also list earlier changes after this")
     command("compact", _compact).add_argument("tables", nargs="+")
 
     database = command("database", _transfer)

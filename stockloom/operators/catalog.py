@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.json_shapes import TEXT, decode_json
@@ -245,8 +245,13 @@ def product_documents(catalog: Catalog, uuids: Iterable[str] | DataFrame | None
 
 def json_responses(rows: DataFrame) -> DataFrame:
     """Each row as the storefront API's ``{"data": ..., "errors": null}``, keeping nulls and empty lists."""
-    response = F.struct(F.struct(*rows.columns).alias("data"), F.lit(None).cast("string").alias("errors"))
-    return rows.select(F.to_json(response, {"ignoreNullFields": "false"}).alias("document"))
+    return rows.select(json_response(rows.columns))
+
+
+def json_response(columns: Iterable[str]) -> Column:
+    """The ``document`` of ``json_responses`` whose data are these columns."""
+    response = F.struct(F.struct(*columns).alias("data"), F.lit(None).cast("string").alias("errors"))
+    return F.to_json(response, {"ignoreNullFields": "false"}).alias("document")
 
 
 def image_coverage_problems(catalog: Catalog) -> DataFrame:

@@ -6,14 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.jobs import maintenance
+from stockloom.jobs import maintenance, storefront
 from stockloom.jobs.inventory import SyncOptions, catalog_changes, deal_catalog, sync_inventory
 from stockloom.operators import feeds, inventory
 from stockloom.operators.feeds import PRODUCT_SHEET, VARIANT_SHEET
 from stockloom.operators.joins import lookup
 from stockloom.plans.clock import SNAPSHOT_TIME
 from stockloom.runtime import scratch_folder
-from stockloom.schema import PRODUCT, VARIANT
+from stockloom.schema import PRICE, PRODUCT, VARIANT
 from stockloom.sources.sheets import archive_sheets
 from stockloom.sources.tables import read_table, read_tables
 from stockloom.sources.warehouse import Warehouse
@@ -48,6 +48,19 @@ def catalog_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changes(spark, data_dir, SyncOptions(change_feed=True, skip_unchanged=True))
 
 
+def storefront_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render all pages, run the full job, and list the pages that a refresh then changes, as they are stored."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    storefront.refresh_pages(warehouse)
+    sync_inventory(warehouse, read_table(spark, data_dir, "feed_rows", strict=True))
+    changes = storefront.refresh_pages(warehouse)
+    layout = f"data struct<price: {PRICE}, stock_count: int, variants: array<string>>"
+    pages = storefront.stored_pages(warehouse, changes).selectExpr("uuid", f"from_json(document, '{layout}').data data")
+    return changes.join(pages, "uuid", "left").selectExpr(
+        "sku", "action", "data.price", "data.stock_count", "array_size(data.variants) AS variant_count"
+    )
+
+
 def sync_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the full job does with each feed row, with the stock before and after."""
     return inventory.change_log(_preview(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the sync and the stock repair return, in DuckDB SQL over views named after the tables."""
 
-from stockloom.plans.catalog_sql import SLUGS
+from stockloom.plans.catalog_sql import PARSED_SPECS, SLUGS
 from stockloom.plans.feeds_sql import TYPED_ROWS
 
 # What becomes of a SKU's ``old`` values, if it has any, and of its counted sheet row, if it has one.
@@ -101,6 +101,30 @@ FROM history JOIN runs USING (run) WHERE coalesce(stock_after, rolled_up) IS NOT
 
 CATALOG_NET_CHANGES = f"SELECT * FROM ({CATALOG_CHANGE_FEED}) WHERE action = 'inserted' OR changed_fields != ''"
 
+STOREFRONT_PAGE_CHANGES = f"""
+WITH RECURSIVE {HISTORY},
+sides AS MATERIALIZED (
+    SELECT synced, sheet, sku, new AS item FROM (SELECT *, unnest([false, true]) AS synced FROM history)
+    WHERE new IS NOT NULL AND run = if(synced, (SELECT count(*) FROM runs), 0)
+),
+families AS (
+    SELECT synced, item.parent_sku, list((sku, item.name, item.price, item.stock_count) ORDER BY sku) AS variants
+    FROM sides WHERE sheet = 'variants' GROUP BY ALL
+),
+shown AS MATERIALIZED (
+    SELECT s.synced, sku, item.price, item.stock_count, coalesce(len(variants), 0)::INT AS variant_count,
+        (item.name, coalesce(item.slug, ''), coalesce(item.short_desc, ''), item.price, item.stock_count, variants) page
+    FROM sides s LEFT JOIN families f ON f.synced = s.synced AND f.parent_sku = sku
+    WHERE sheet = 'products' AND item.ready_for_sale
+        AND sku NOT IN (SELECT sku FROM products JOIN ({PARSED_SPECS}) USING (id) WHERE NOT well_formed)
+)
+SELECT coalesce(a.sku, b.sku) AS sku,
+    CASE WHEN a.sku IS NULL THEN 'added' WHEN b.sku IS NULL THEN 'removed' ELSE 'changed' END AS action,
+    b.price, b.stock_count, b.variant_count
+FROM (FROM shown WHERE NOT synced) a FULL JOIN (FROM shown WHERE synced) b ON a.sku = b.sku
+WHERE a.page IS DISTINCT FROM b.page
+"""
+
 SYNC_ROW_OUTCOMES = f"""
 WITH RECURSIVE {HISTORY}
 SELECT run_at, t.sheet, t.row_no, t.sku,

@@ -57,6 +57,9 @@ def test_from_a_sheet_and_a_photo_to_the_storefront_export(spark, tmp_path, caps
     assert tuples(spark.read.parquet(f"{tmp_path}/changes"), "sku", "changed_fields") == [("bed", "name,slug")]
     main(["export", *shop])
     assert [json.loads(line)["data"]["slug"] for (line,) in tuples(read_export(spark, f"{tmp_path}/shop"))] == ["Bed"]
+    main(["pages", *shop])
+    main(["pages", *shop, "--after-version", "0", "--out", f"{tmp_path}/pages"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/pages"), "sku", "action") == [("bed", "added")]
 
 
 def test_downloads_come_back_patched_in_place_and_apply_once(spark, tmp_path):
