@@ -5,6 +5,9 @@ leave their task. It reports only how many fall into each bin, Spark adds up the
 a query's k-th score is cut into finer bins in the next pass, until it is a single value. A last pass lets through
 the scores above that value, and as many of the smallest ids at it as are still needed.
 
+Only the first pass scores everything. It also reports each query's best score in each block, and from then on a query
+meets only the blocks whose best reaches its bin: without ties little more than k, however many blocks there are.
+
 Blocks are dealt by the hash of the id, so a vector that a third of the rows share crowds no task, and its ties
 cost one count per task. Nothing is broadcast, and the driver sees only the sizes of the two tables.
 """
@@ -37,6 +40,7 @@ _SMALLEST_BLOCK = 1024
 _SCORES_PER_STEP = 2**18
 _STEPS_PER_BATCH = 64
 _HIGHEST_SCORE = 2**63 - 1
+_HISTOGRAM = "id long, needed long, bin long, scores long, tile int, best long"
 
 
 class _Side(NamedTuple):
@@ -52,7 +56,7 @@ class _Scores(NamedTuple):
     """The scores of some queries against a block of ascending ``ids``, and where the queries' searches stand.
 
     The k-th score starts with the bits of ``prefix``, and is the ``needed``-th highest of those that do.
-    ``others`` is false where a query meets its own row.
+    ``others`` is false where a query meets its own row. ``tile`` numbers the pair of blocks.
     """
 
     query_ids: np.ndarray
@@ -61,6 +65,7 @@ class _Scores(NamedTuple):
     ids: np.ndarray
     values: np.ndarray
     others: np.ndarray
+    tile: int
 
 
 def nearest_neighbours(
@@ -109,25 +114,35 @@ def _search(queries: DataFrame, rows: DataFrame, k: int, scale: float, block_val
 @self_cleaning
 def _selected(searches: DataFrame, grid: _Grid, k: int, score_bits: int, bin_bits: int) -> DataFrame:
     """Fix the bits of each query's k-th score from the highest on, then fetch and rank what reaches that score."""
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("bin"))
+    asked, contenders = grid.everywhere(searches), None
     for open_bits in range(score_bits, 0, -bin_bits):
         bits = min(bin_bits, open_bits)
-        count = partial(_histograms, open_bits, bits, open_bits == score_bits)
-        local = grid.scored(searches, count, "id long, needed long, bin long, scores long", bins=2**bits)
-        bins = local.groupBy("id", "needed", "bin").agg(F.sum("scores").alias("scores"))
-        needed = F.col("needed") - F.sum("scores").over(from_the_top) + F.col("scores")
-        reached = bins.withColumn("needed", needed).where("needed > 0")
-        lowest = reached.groupBy("id").agg(F.min("bin").alias("prefix"), F.min("needed").alias("needed"))
-        searches = materialize(searches.drop("prefix", "needed").join(lowest, "id"))
-    survivors = grid.scored(searches, _survivors, "query_id long, vec_id long, score long")
+        local = grid.scored(asked, partial(_histograms, open_bits, bits, contenders is None), _HISTOGRAM, bins=2**bits)
+        if contenders is None:
+            local = materialize(local)
+            contenders = local.where("best IS NOT NULL").select("id", "tile", "best")
+        searches = materialize(searches.drop("prefix", "needed").join(_located(local), "id"))
+        reaching = contenders.join(searches, "id").where(f"shiftright(best, {open_bits - bits}) >= prefix")
+        asked = _packed(reaching.withColumn("block", F.col("tile")).drop("tile", "best")).toDF("tile", "content")
+    survivors = grid.scored(asked, _survivors, "query_id long, vec_id long, score long")
     ranked = top_per_group(survivors, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
 
 
+def _located(histograms: DataFrame) -> DataFrame:
+    """Each query's bin that holds its k-th score, as the new ``prefix``, and how many of its scores are ``needed``."""
+    bins = histograms.groupBy("id", "needed", "bin").agg(F.sum("scores").alias("scores"))
+    from_the_top = Window.partitionBy("id").orderBy(F.desc("bin"))
+    needed = F.col("needed") - F.sum("scores").over(from_the_top) + F.col("scores")
+    reached = bins.withColumn("needed", needed).where("needed > 0")
+    return reached.groupBy("id").agg(F.min("bin").alias("prefix"), F.min("needed").alias("needed"))
+
+
 def _histograms(open_bits: int, bits: int, is_first: bool, scores: _Scores) -> dict:
     """Count the scores that start with a query's prefix by their next ``bits``.
 
-    A bin is left out if this block alone has enough scores above it, since the k-th score cannot be that low.
+    A bin is left out if this block alone has enough scores above it, since the k-th score cannot be that low. In the
+    first pass, a query's highest bin comes with a ``best`` that none of its scores in this block exceeds.
     """
     bins, count = 2**bits, len(scores.query_ids)
     lowest = np.full(count, -bins // 2) if is_first else scores.prefix << bits
@@ -137,11 +152,16 @@ def _histograms(open_bits: int, bits: int, is_first: bool, scores: _Scores) -> d
     counts = np.bincount(places[inside], minlength=count * bins).reshape(count, bins)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     rows, columns = np.nonzero((counts > 0) & (above < scores.needed[:, None]))
+    best = pa.nulls(len(rows), pa.int64())
+    if is_first:
+        best = pa.array(scores.values.max(axis=1)[rows], mask=above[rows, columns] > 0)
     return {
         "id": scores.query_ids[rows],
         "needed": scores.needed[rows],
         "bin": lowest[rows] + columns,
         "scores": counts[rows, columns],
+        "tile": np.full(len(rows), scores.tile, np.int32),
+        "best": best,
     }
 
 
@@ -162,26 +182,31 @@ class _Grid(NamedTuple):
     columns: int
     rows: int
 
-    def scored(self, searches: DataFrame, report: Callable[[_Scores], dict], schema: str, bins: int = 1) -> DataFrame:
-        """What ``report`` makes of all scores, with so many ``bins`` per query. Each pair of blocks is a task."""
+    def everywhere(self, searches: DataFrame) -> DataFrame:
+        """``tile, content``: each block of queries, once for every block of candidates."""
+        first = f"block % {_BLOCKS_PER_WAVE} * {self.columns}"
+        across = f"explode(sequence({first}, {first} + {self.columns - 1})) AS tile"
+        return _packed(searches).selectExpr(across, "content")
+
+    def scored(self, queries: DataFrame, report: Callable[[_Scores], dict], schema: str, bins: int = 1) -> DataFrame:
+        """What ``report`` makes of the scores of each tile's packed ``queries``, with so many ``bins`` per query."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in arrays.sorted_groups(batches, "tile"):
                 if len(tile) == 2:
                     held, asked = (dict(np.load(io.BytesIO(block))) for block in tile["content"].to_pylist())
-                    reports = (pa.record_batch(report(some)) for some in _scores(asked, held, bins))
+                    steps = _scores(asked, held, bins, tile["tile"][0].as_py())
+                    reports = (pa.record_batch(report(some)) for some in steps)
                     yield from map(pa.concat_batches, batched(reports, _STEPS_PER_BATCH))
 
-        first = f"block % {_BLOCKS_PER_WAVE} * {self.columns}"
-        across = f"explode(sequence({first}, {first} + {self.columns - 1})) AS tile"
         down = f"explode(sequence(block, block + {(self.rows - 1) * self.columns}, {self.columns})) AS tile"
-        asked = _packed(searches).selectExpr(across, "true AS is_query", "content")
+        asked = queries.selectExpr("tile", "true AS is_query", "content")
         blocks = asked.unionByName(self.candidates.selectExpr(down, "false AS is_query", "content"))
         tiles = blocks.repartitionById(self.rows * self.columns, "tile").sortWithinPartitions("tile", "is_query")
         return tiles.mapInArrow(arrays.releasing(score), schema)
 
 
-def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray], bins: int) -> Iterator[_Scores]:
+def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray], bins: int, tile: int = 0) -> Iterator[_Scores]:
     """All scores of two blocks, for so few queries at a time that their scores and their ``bins`` stay small.
 
     Floating-point products are exact while the product of two lengths fits the mantissa. The pairs for which it
@@ -204,7 +229,7 @@ def _scores(asked: dict[str, np.ndarray], held: dict[str, np.ndarray], bins: int
                 exact = right[inexact[row]].astype(object) @ left[some][row].astype(object)
                 values[row, inexact[row]] = np.clip(exact, -_HIGHEST_SCORE - 1, _HIGHEST_SCORE)
         others = asked["id"][some, None] != held["id"]
-        yield _Scores(asked["id"][some], asked["prefix"][some], asked["needed"][some], held["id"], values, others)
+        yield _Scores(asked["id"][some], asked["prefix"][some], asked["needed"][some], held["id"], values, others, tile)
 
 
 def _quantized(vectors: DataFrame, scale: float) -> _Side:

@@ -1,5 +1,6 @@
 """Histogram selection against sorting all scores. The vectors are made up for the tests."""
 
+import io
 import math
 import tracemalloc
 
@@ -64,6 +65,20 @@ def test_few_rows_with_scores_of_zero(spark, asked, held):
     assert tuples(found) == by_sorting(rows[:asked], rows[:held], 20)
 
 
+def test_later_passes_skip_the_blocks_that_cannot_reach_the_top(spark, monkeypatch):
+    rows = list(enumerate((np.random.default_rng(2).normal(size=(640, 16)) / 4).tolist()))
+    asked, blocks, k, meetings, scored = rows[::40], 16, 2, [], top_k._Grid.scored
+
+    def counting(grid, packed, *rest, **named):
+        meetings.append(sum(len(np.load(io.BytesIO(content))["id"]) for _, content in packed.collect()))
+        return scored(grid, packed, *rest, **named)
+
+    monkeypatch.setattr(top_k._Grid, "scored", counting)
+    found = nearest_neighbours(frame(spark, LAYOUT, asked), frame(spark, LAYOUT, rows), k, 64, 640 * 16 // blocks)
+    assert tuples(found) == by_sorting(asked, rows, k)
+    assert meetings[0] == blocks * len(asked) and max(meetings[1:]) < 1.5 * k * len(asked)
+
+
 def test_many_queries_against_few_candidates_need_little_memory():
     ids = np.arange(300_000)
     asked = {"id": ids, "vector": np.ones((len(ids), 2), np.int8), "prefix": 0 * ids, "needed": np.full(len(ids), 20)}
