@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockloom.operators import drafts, publishing, sessions
 from stockloom.operators.chat import draft_events
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, without
 from stockloom.operators.keys import highest_id
 from stockloom.operators.merge import update_rows, upsert_rows
 from stockloom.operators.ordering import top_per_group
@@ -145,8 +145,12 @@ def record_prompts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
 
 def clean_sessions(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Delete the sessions whose draft is finished or was cancelled in the chat."""
-    warehouse.publish({SESSIONS: sessions.without_finished(warehouse.table(SESSIONS), updates)})
+    """Delete the sessions whose draft is finished or was cancelled in the chat. Only their parts are rewritten."""
+    stored = warehouse.table(SESSIONS)
+    remaining = sessions.without_finished(stored, updates)
+    if parts := warehouse.parts_holding({SESSIONS: without(stored, remaining.select("id"))}):
+        remaining = sessions.without_finished(warehouse.rows_in(SESSIONS, parts[SESSIONS]), updates)
+    warehouse.publish({SESSIONS: remaining}, parts=parts)
 
 
 def _of_senders(

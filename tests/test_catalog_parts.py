@@ -211,6 +211,11 @@ def test_one_chat_user_costs_one_part_of_the_sessions(spark, tmp_path):
     assert tuples(warehouse.table(chat.SESSIONS).subtract(others), "id", "user_id") == [(20_000, 1)]
     assert warehouse.table(chat.SESSIONS).count() == 20_001
 
+    folders = set(warehouse.folders(chat.SESSIONS))
+    chat.clean_sessions(warehouse, dialogue(spark, ["[cancel]"], start=2))
+    assert len(folders - set(warehouse.folders(chat.SESSIONS))) == 1
+    assert tuples(warehouse.table(chat.SESSIONS), "id") == tuples(others, "id")
+
 
 def test_writing_back_compares_only_the_rewritten_parts(spark, tmp_path):
     warehouse, database = stocked(spark, tmp_path, 9000), Mock()
