@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators import signups
-from stockloom.operators.joins import not_yet_in
+from stockloom.operators.joins import around, not_yet_in
 from stockloom.operators.keys import assign_ids, highest_id
 from stockloom.operators.merge import with_defaults
 from stockloom.runtime import materialize, scratch_scope
@@ -21,7 +21,7 @@ def ingest_signups(warehouse: Warehouse, events: DataFrame) -> None:
     """Append a user for each new identity, and quarantine the failed deliveries with a reason.
 
     The users table itself remembers which ids and emails are claimed, so events that come again,
-    however much later, add nothing.
+    however much later, add nothing. The quarantine is sorted by delivery and read only around the new failures.
     """
     (users,) = warehouse.require(SHOP_USERS.name)
     with scratch_scope(warehouse.spark):
@@ -31,13 +31,16 @@ def ingest_signups(warehouse: Warehouse, events: DataFrame) -> None:
         created = assign_ids(created, signups.ARRIVAL_ORDER, highest_id(users.select("id")))
         refused = signups.refusals(deliveries, applied, created)
         if warehouse.has(QUARANTINE):
-            refused = not_yet_in(materialize(refused), warehouse.table(QUARANTINE).select("delivery_id"))
+            refused = materialize(refused)
+            nearby = warehouse.table(QUARANTINE).where(around(refused, "delivery_id"))
+            refused = not_yet_in(refused, nearby.select("delivery_id"))
         warehouse.publish(
             append={
                 SHOP_USERS.name: with_defaults(created, SHOP_USERS, F.col("received_at")),
                 ORIGINS: created.select("id", "delivery_id"),
                 QUARANTINE: refused,
-            }
+            },
+            sort_by={QUARANTINE: "delivery_id"},
         )
 
 

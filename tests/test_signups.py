@@ -3,14 +3,17 @@
 import json
 from collections import defaultdict
 from operator import itemgetter
+from unittest.mock import Mock
 
 from stockloom.jobs.signups import QUARANTINE, ingest_signups
 from stockloom.operators import signups
+from stockloom.operators.joins import not_yet_in
 from stockloom.plans import signups as queries
 from stockloom.plans.signups_sql import DELIVERIES, USER_EVENT_PROFILES
 from stockloom.sources.warehouse import Warehouse
 from tests import sequential
 from tests.support import assert_same_rows, at, only, records, sql_records, stored, table, tuples
+from tests.test_stream_growth import rows_scanned
 
 CREATED_COLUMNS = ("auth_provider_id", "name", "email", "created_at", "delivery_id")
 
@@ -110,3 +113,17 @@ def test_failures_are_quarantined_once_and_a_replay_adds_nobody(spark, tmp_path)
             (6, "FAILED_TO_DECODE_WEBHOOK"),
             (7, "UNSUPPORTED_EVENT_TYPE"),
         ]
+
+
+def test_new_failures_read_only_the_quarantine_around_their_ids(spark, tmp_path, monkeypatch):
+    def deliver(*numbers):
+        # The cut-off bodies are made up for the test.
+        ingest_signups(warehouse, table(spark, "user_events", [(number, at(), "{") for number in numbers]))
+
+    warehouse, comparison = Warehouse(spark, tmp_path), Mock(wraps=not_yet_in)
+    deliver(*range(10))
+    deliver(*range(1000, 6000))
+    monkeypatch.setattr("stockloom.jobs.signups.not_yet_in", comparison)
+    deliver(3, 6000)
+    assert 0 < rows_scanned(comparison.call_args.args[1]) <= 10
+    assert warehouse.table(QUARANTINE).count() == 5011
