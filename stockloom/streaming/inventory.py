@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.instants import from_micros
 from stockloom.jobs.inventory import FULL_SYNC, SyncOptions, finished_sheets, sync_inventory
+from stockloom.jobs.storefront import PAGES, refresh_pages
 from stockloom.operators.feeds import SHEETS
 from stockloom.runtime import materialize
 from stockloom.schema import LAYOUTS
@@ -60,7 +61,7 @@ def start_inventory_sync(
     with the next files.
 
     The warehouse records finished runs, so a stop inside a batch resumes at the next run, and an
-    export that is delivered again changes nothing.
+    export that is delivered again changes nothing. If it holds rendered pages, each batch refreshes them.
     """
 
     def apply_runs(batch: DataFrame, number: int) -> None:
@@ -71,6 +72,8 @@ def start_inventory_sync(
         blocked = min((run_at for run_at, sheets in lacking.items() if sheets), default=None)
         is_ready = F.col("run_at") < blocked if blocked else F.lit(True)
         sync_inventory(warehouse, rows.where(is_ready), options)
+        if warehouse.has(PAGES):
+            refresh_pages(warehouse)
         held = {WAITING_ROWS: rows.where(~is_ready)} if blocked or warehouse.has(WAITING_ROWS) else {}
         warehouse.publish(held, progress={STREAM: number})
         if blocked:

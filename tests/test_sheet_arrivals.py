@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockloom.jobs.inventory import QUARANTINE, RUNS, LateRows, sync_inventory
+from stockloom.jobs.storefront import page_changes, refresh_pages
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.base import watch_folder
 from stockloom.streaming.inventory import (
@@ -103,3 +104,9 @@ def test_arrivals_tell_an_empty_sheet_from_an_absent_one(spark, require_seals, w
         (third, "products", 0, 1, "absent"),
         (third, "variants", 1, 1, "complete"),
     ]
+
+
+def test_rendered_pages_follow_the_stream_and_never_show_half_a_run(spark, tmp_path, deliver):
+    refresh_pages(Warehouse(spark, tmp_path))
+    assert page_changes(deliver(product(NOW, 5))).isEmpty()
+    assert tuples(page_changes(deliver(variant(NOW, 3))), "sku", "action") == [("bed", "added")]
