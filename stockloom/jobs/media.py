@@ -91,7 +91,7 @@ def scan_images(spark: SparkSession, root: str, paged: Listing | None = None) ->
 
 
 def deal_pictures(store: ObjectStore) -> None:
-    """Store images, links and the list of objects in parts that suit their size. Run it again once they have grown.
+    """Store images, links and the list of objects in parts that suit their size. Uploads keep them so.
 
     An upload numbers its images owner by owner, so images and links go by stretches of image ids: a gallery then
     lies in one or two parts, and new rows gather in a few. Objects go by their SKU's folder.
@@ -148,6 +148,8 @@ def ingest_media(
     warehouse.publish(replaced, appended, parts=parts)
     if replica:
         _register_in_replica(replica, upload.replicated, owned if clean_first else None, as_of)
+    if any(map(warehouse.has_outgrown, ("images", OBJECTS))):
+        deal_pictures(store)
     return upload
 
 

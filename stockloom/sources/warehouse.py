@@ -115,6 +115,12 @@ class Warehouse:
             return fitting
         return stored if keys is None else stored.holding(keys)
 
+    def has_outgrown(self, name: str) -> bool:
+        """Whether a dealt table has grown so much that it should be dealt anew."""
+        if not (parts := self.parts(name)):
+            return False
+        return Parts.fitting(parts.key, self.table(name).count()).count >= _OUTGROWN * parts.count
+
     def parts_holding(self, changed: Tables) -> dict[str, Parts]:
         """The parts in which the changed rows of dealt tables lie. Given these, ``publish`` keeps all others."""
         return {name: parts.holding(rows) for name, rows in changed.items() if (parts := self.parts(name))}

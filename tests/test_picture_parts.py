@@ -6,6 +6,7 @@ import pytest
 
 from stockloom.jobs.media import MediaSource, deal_pictures, ingest_media, repair_lost_pictures, sweep_orphan_media
 from stockloom.sources.object_store import OBJECTS, ObjectStore
+from stockloom.sources.parts import Parts
 from stockloom.sources.warehouse import Warehouse
 from tests.support import NOW, at, frame, tuples, write_tables
 from tests.test_media import BASE_URL, grow_tree
@@ -87,3 +88,14 @@ def test_a_repair_reaches_the_promoted_link_in_another_part(stores):
         for store in stores:
             report = repair_lost_pictures(store, at(days=1), files=files)
             assert tuples(report, "entity_id", "promoted_link_id") == [(4000, PRODUCTS * GALLERY + 1)]
+
+
+def test_an_upload_deals_outgrown_tables_anew(spark, seed, tmp_path, monkeypatch):
+    store = ObjectStore(Warehouse(spark, tmp_path / "shop", seed), f"{tmp_path}/files")
+    with monkeypatch.context() as patch:
+        patch.setattr(Parts, "fitting", lambda key, rows: Parts(key, 2))
+        deal_pictures(store)
+    before = [rows.count() for rows in store.warehouse.tables(*TABLES)]
+    ingest_media(store, MediaSource.tree(spark, grow_tree(tmp_path / "inbox", {"p7/new.jpg": b"x"})), NOW)
+    assert [len(store.warehouse.folders(name)) for name in TABLES] == [PARTS] * 3
+    assert [rows.count() - 1 for rows in store.warehouse.tables(*TABLES)] == before
