@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockloom.operators import drafts, publishing, sessions
 from stockloom.operators.chat import draft_events
-from stockloom.operators.joins import lookup, without
+from stockloom.operators.joins import lookup, matching, shuffled, without
 from stockloom.operators.keys import highest_id
 from stockloom.operators.merge import update_rows, upsert_rows
 from stockloom.operators.ordering import top_per_group
@@ -44,16 +44,17 @@ def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFram
     """
     (products,), (stored, parts) = warehouse.require("products"), _of_senders(warehouse, updates)
     cursors, cursor_parts = _of_senders(warehouse, updates, CURSORS, sessions.CURSOR_LAYOUT)
+    addressed = materialize(matching(stored, shuffled(draft_events(updates, "user_id").distinct())))
     before, waiting = concurrently(
         warehouse.spark,
-        lambda: materialize(sessions.standings(stored, cursors)),
-        lambda: materialize(sessions.open_drafts(stored)),
+        lambda: materialize(sessions.standings(addressed, cursors)),
+        lambda: materialize(sessions.open_drafts(addressed)),
     )
     known = before.selectExpr("user_id", "last_event", "prompt_id AS earlier_prompt")
-    events = lookup(draft_events(updates), known, "user_id").where(_UNSEEN).drop("last_event")
+    events = materialize(lookup(draft_events(updates), shuffled(known), "user_id").where(_UNSEEN).drop("last_event"))
     origins = before.where("NOT began_afresh").selectExpr("user_id", "0 AS draft_no", "session_id")
     replayed = drafts.replay(events, waiting, awaited_only=True)
-    entered = materialize(lookup(replayed, origins, ["user_id", "draft_no"]))
+    entered = materialize(lookup(replayed, shuffled(origins), ["user_id", "draft_no"]))
     submitted = publishing.chat_submissions(entered, "session_id")
     judged, moved = concurrently(
         warehouse.spark,
@@ -67,7 +68,10 @@ def continue_product_entry(warehouse: Warehouse, updates: DataFrame) -> DataFram
     )
     # A reply that was not awaited renews no session, but the prompt that answered it is awaited next.
     prompts = moved.selectExpr("user_id", f"'{DRAFT_SESSION}' session_type", "prompt_id expected_reply_message_id")
-    replaced = {SESSIONS: update_rows(saved, prompts, SESSION_KEY), CURSORS: upsert_rows(cursors, moved, "user_id")}
+    replaced = {
+        SESSIONS: update_rows(saved, shuffled(prompts), SESSION_KEY),
+        CURSORS: upsert_rows(shuffled(cursors), moved, "user_id"),
+    }
     warehouse.publish(replaced, append=added | {CONFIRMED_DRAFTS: judged}, parts=parts | cursor_parts)
     return judged
 

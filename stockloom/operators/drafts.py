@@ -14,7 +14,7 @@ from stockloom.functions.instants import shifted
 from stockloom.operators import workflow
 from stockloom.operators.chat import SEND_ORDER
 from stockloom.operators.folds import running_state
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, shuffled
 from stockloom.operators.ordering import hot_groups, ordered_groups
 from stockloom.operators.sessions import SESSION_LIFETIME
 from stockloom.operators.workflow import FINAL_STATES, MAX_PHOTOS, PLACES, SIGNALS, STATES, Place
@@ -49,7 +49,7 @@ def label_events(events: DataFrame, earlier: DataFrame | None = None, awaited_on
         rows = rows.selectExpr("*", "CAST(NULL AS struct<place: int, last_at: timestamp, draft_no: int>) AS seed")
     else:
         seeds = earlier.select("user_id", F.struct(_place().alias("place"), "last_at", "draft_no").alias("seed"))
-        rows = lookup(rows, seeds, "user_id")
+        rows = lookup(rows, shuffled(seeds), "user_id")
 
     users = ordered_groups(rows, ["user_id"], SEND_ORDER, hot_groups(events, ["user_id"]))
     if awaited_only:
@@ -177,7 +177,7 @@ def _continued(drafts: DataFrame, earlier: DataFrame) -> DataFrame:
     """Put what the earlier drafts held before what the events added, unless they were restarted."""
     held = f"struct({', '.join(TEXT_FIELDS)}, specs, file_ids) AS held"
     key = ["user_id", "draft_no"]
-    both = drafts.join(earlier.selectExpr(*key, "first_at AS began", held), key, "left")
+    both = drafts.join(shuffled(earlier.selectExpr(*key, "first_at AS began", held)), key, "left")
     photos = f"slice(concat(held.file_ids, file_ids), 1, greatest(size(held.file_ids), {MAX_PHOTOS}))"
     merged = {field: f"coalesce({field}, held.{field})" for field in TEXT_FIELDS} | {
         "specs": "coalesce(concat(held.specs, specs), specs)",

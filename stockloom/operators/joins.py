@@ -27,6 +27,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join with ``table`` shuffle both sides, so that neither passes through the driver.
+
+    Spark judges a Parquet table by its compressed size and the share of its columns that is read. A few columns
+    of a million rows can thus look small enough to broadcast, and are then collected anew for every join.
+    """
+    return table.hint("merge")
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns. Nulls match nothing.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.json_shapes import INTEGER, decode_json, number_at
 from stockloom.operators.integrity import column_rules
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, shuffled
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, assign_ids, assign_public_ids, highest_id
 from stockloom.operators.media import ImageRows, new_image_rows
 from stockloom.operators.merge import with_defaults
@@ -80,9 +80,9 @@ def judge(submissions: DataFrame, products: DataFrame, order: Sequence[str]) ->
         "*", f"NOT ('' IN (sku, name, category) OR {broken}) AS valid", f"struct({', '.join(order)}) AS turn"
     )
     firsts = checked.where("valid").groupBy("sku").agg(F.min("turn").alias("first_turn"))
-    free = firsts.join(products, "sku", "left_anti")
+    free = firsts.join(shuffled(products), "sku", "left_anti")
     status = "CASE WHEN NOT valid THEN 'invalid' WHEN turn = first_turn THEN 'published' ELSE 'sku_taken' END"
-    return lookup(checked, free, "sku").selectExpr(*submissions.columns, f"{status} AS status")
+    return lookup(checked, shuffled(free), "sku").selectExpr(*submissions.columns, f"{status} AS status")
 
 
 def catalog_rows(published: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.instants import period_number, shifted
 from stockloom.functions.json_shapes import ANY, TEXT, Shape, decode_json, string_at, texts_at
 from stockloom.operators.chat import SEND_ORDER, draft_events
-from stockloom.operators.joins import lookup, without
+from stockloom.operators.joins import lookup, shuffled, without
 from stockloom.operators.keys import assign_ids
 from stockloom.operators.merge import update_rows, with_defaults
 from stockloom.operators.workflow import ASKING_STATES, FINAL_STATES, PAUSED
@@ -144,7 +144,7 @@ def moved_cursors(events: DataFrame, before: DataFrame, drafts: DataFrame) -> Da
         F.expr("max_by(prompt_id, turn) FILTER (WHERE prompt_id IS NOT NULL) AS prompt"),
         F.expr("count_if(draft_no > 0) > 0 AS began"),
     )
-    return seen.join(before, "user_id", "left").selectExpr(
+    return seen.join(shuffled(before), "user_id", "left").selectExpr(
         "user_id",
         "turn AS last_event",
         "coalesce(prompt, prompt_id) AS prompt_id",
@@ -225,12 +225,12 @@ def update_sessions(sessions: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply one write per key to the stored sessions and renew their expiry. Id and creation time stay."""
     changed = [column for column in writes.columns if column in sessions.columns and column != "created_at"]
     renewed = writes.select(*changed, shifted("updated_at", SESSION_LIFETIME).alias("expires_at"))
-    return update_rows(sessions, renewed, SESSION_KEY)
+    return update_rows(sessions, shuffled(renewed), SESSION_KEY)
 
 
 def upsert_sessions(sessions: DataFrame, writes: DataFrame, last_id: int) -> DataFrame:
     """Like ``update_sessions``, but a write for a missing session creates it, with an id after ``last_id``."""
-    missing = writes.join(sessions, list(SESSION_KEY), "left_anti")
+    missing = writes.join(shuffled(sessions), list(SESSION_KEY), "left_anti")
     created = assign_ids(missing, SESSION_KEY, last_id)
     return update_sessions(sessions, writes).unionByName(with_defaults(created, USER_SESSIONS, F.col("updated_at")))
 
@@ -259,7 +259,7 @@ def awaited_replies(updates: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def delete_sessions(sessions: DataFrame, keys: DataFrame) -> DataFrame:
     """The sessions without those whose user and type are in ``keys``."""
-    return without(sessions, keys.select(*SESSION_KEY).distinct())
+    return without(sessions, shuffled(keys.select(*SESSION_KEY).distinct()))
 
 
 def without_finished(sessions: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Product entry from one chat log to the next, against one uninterrupted dialogue. All chats are made up."""
 
 import json
+import re
 from datetime import timedelta
 from decimal import Decimal
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stockloom.jobs import chat as jobs
 from stockloom.plans import chat as queries
 from stockloom.sources.warehouse import Warehouse
 from tests.sequential import STEPS, Draft, events_by_user
-from tests.support import NOW, assert_same_rows, at, only, stored, tuples, write_tables
+from tests.support import NOW, assert_same_rows, at, final_plan, only, stored, tuples, write_tables
 from tests.test_chat import dialogue, saved_draft, status_of, submission
 
 
@@ -89,6 +91,27 @@ def test_a_dialogue_cut_at_any_event_gives_one_product_and_a_rerun_none(spark, t
     assert warehouse.table(jobs.SESSIONS).isEmpty()
 
 
+def test_no_table_of_users_or_skus_passes_through_the_driver(spark, tmp_path, monkeypatch):
+    state = json.dumps({"product": {}, "fsm_state": "sku"})
+    session = {"session_type": "add_product", "state": state, "expires_at": at(days=1)}
+    sessions = [session | {"id": user, "user_id": user} for user in range(20)]
+    seed = write_tables(tmp_path, user_sessions=sessions, products=[{"id": 1, "sku": "old"}])
+    steps = ["[restart]", "m-1", "Mat", "beds", "7", "4", "soft", "[done]", "[done]", "[confirm]", "/add"]
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, folder):
+        plans.append(final_plan(writer._df))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    updates = dialogue(spark, steps).selectExpr("* EXCEPT (user_id)", "explode(array(3L, 4L)) AS user_id")
+    updates = updates.where(f"user_id = 3 OR update_id < {len(steps) - 1}")
+    updates = updates.selectExpr("* EXCEPT (update_id)", "update_id + 100 * user_id AS update_id")
+    judged = jobs.continue_product_entry(Warehouse.trial(spark, seed), updates)
+    assert tuples(judged, "session_id", "status") == [(3, "published"), (4, "sku_taken")]
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"place"}
+
+
 def test_overlong_details_make_a_stored_draft_invalid_only_if_they_would_be_written(spark, tmp_path):
     drafts = [
         ({"specs": ["n" * 101 + ":v"]}, "invalid"),
