@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import groupby
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.instants import from_micros
 from stockloom.jobs.maintenance import highest_retired_id
 from stockloom.operators import feeds, inventory
-from stockloom.operators.feeds import PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
+from stockloom.operators.feeds import CELL_KEY, PRODUCT_SHEET, ROW_KEY, SHEETS, VARIANT_SHEET
 from stockloom.operators.joins import matching, union_all, without
 from stockloom.operators.keys import PRODUCT_ID_LENGTH, VARIANT_ID_LENGTH, highest_id
 from stockloom.runtime import concurrently, in_background, materialize, scratch_scope, step_folder
@@ -146,7 +146,8 @@ def sync_downloads(
         applied = sync_inventory(warehouse, union_all(parts), options)
         if warehouse.has(PATCHES):
             patches = matching(warehouse.table(PATCHES), downloads.select("run_at").distinct())
-            newest = patches.groupBy(*ROW_KEY, "letter").agg(F.max_by("value", "revision").alias("value"))
+            # One shuffle by row serves the choice among revisions, the gathering of each row's patches and the join.
+            newest = patches.repartition(*ROW_KEY).groupBy(*CELL_KEY).agg(F.max_by("value", "revision").alias("value"))
             downloads = feeds.apply_cell_patches(downloads, newest)
         write_downloads(downloads, patched_folder)
     return applied
@@ -182,18 +183,19 @@ def _refuse_late_rows(warehouse: Warehouse, feed: DataFrame, first_run: datetime
 class _Changes:
     """The ``values`` that some runs set on their ``skus``, among the ``stored`` rows in some ``parts`` of a table.
 
-    For several runs the timeline is dealt into those parts once. Each run then copies the parts that it touches
-    from there, without a shuffle.
+    The timeline is built part by part, and for several runs it is written down. Each run then copies the parts that
+    it touches from there, without a shuffle.
     """
 
     def __init__(
         self, table: Table, parts: Parts, stored: DataFrame, skus: DataFrame, values: DataFrame, runs: int
     ) -> None:
-        self._table, self._parts = table, Parts(parts.key, parts.count, clustered=runs > 1)
-        self._timeline, self._skus = inventory.timeline(stored, table, values), skus
+        self._table, self._parts = table, Parts(parts.key, parts.count, clustered=True)
+        self._timeline, self._skus = inventory.timeline(stored, table, values, parts.dealt), skus
         per_run = self._skus.groupBy(F.unix_micros("run_at")).agg(F.collect_set(parts.number()))
         with in_background(stored.sparkSession, per_run.collect) as numbers:
-            self._folders = parts.write(self._timeline, step_folder(stored.sparkSession)) if runs > 1 else None
+            in_place = replace(parts, clustered=True)
+            self._folders = in_place.write(self._timeline, step_folder(stored.sparkSession)) if runs > 1 else None
         self._touched = {from_micros(run): self._parts.only(own) for run, own in numbers.result()}
 
     def touches(self, run_at: datetime) -> bool:

@@ -19,6 +19,8 @@ VARIANT_SHEET = "variants"
 SHEETS = (PRODUCT_SHEET, VARIANT_SHEET)
 
 ROW_KEY = ("run_at", "sheet", "row_no")
+# A sort is fastest if its first column tells most rows apart.
+CELL_KEY = ("row_no", "run_at", "sheet", "letter")
 
 # The column letter of each field. The stock column is only ever written.
 PRODUCT_LETTERS = {"sku": "A", "name": "B", "ready": "C", "short_desc": "D", "delta": "G", "stock": "H", "price": "L"}
@@ -145,9 +147,10 @@ def patched_rows(rows: DataFrame) -> DataFrame:
 def apply_cell_patches(feed: DataFrame, *patch_sets: DataFrame) -> DataFrame:
     """Write ``(run_at, sheet, row_no, letter, value)`` patches into a feed. Later sets override earlier ones."""
     ranked = union_all(patches.withColumn("rank", F.lit(rank)) for rank, patches in enumerate(patch_sets))
-    final = ranked.groupBy(*ROW_KEY, "letter").agg(F.max_by("value", "rank").alias("value"))
-    per_row = final.groupBy(*ROW_KEY).agg(F.expr("map_from_entries(collect_list(struct(letter, value))) AS patches"))
-    return patched_rows(feed.join(per_row, list(ROW_KEY), "left"))
+    final = ranked.groupBy(*CELL_KEY).agg(F.max_by("value", "rank").alias("value"))
+    patches = F.expr("map_from_entries(collect_list(struct(letter, value))) AS patches")
+    per_row = final.groupBy(*CELL_KEY[:-1]).agg(patches)
+    return patched_rows(feed.join(per_row.hint("shuffle_hash"), list(ROW_KEY), "left"))
 
 
 def _typed(feed: DataFrame, sheet: str, letters: dict[str, str]) -> DataFrame:

@@ -3,6 +3,9 @@
 Such a file has no row numbers, so a record's position is its row and empty lines count. Spark's CSV reader
 skips those, and cannot split a file whose cells hold line breaks. Here the file is read as lines, by many
 tasks: a line starts a record exactly if an even number of quotes stands before it.
+
+Lines are counted in *pieces*, both for the case that a piece begins inside a quoted cell and that it does not. One
+summary row per piece then tells which case holds, so the text is shuffled and written down only once.
 """
 
 from __future__ import annotations
@@ -13,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.operators.feeds import ROW_KEY, SHEETS
-from stockloom.operators.ordering import ordered_groups
 from stockloom.runtime import materialize
 from stockloom.schema import LAYOUTS
 
 _FILE = ["run_at", "sheet"]
 _READING = {"lineSep": "\n", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# A piece holds up to 2 ** _PIECE_BITS consecutive lines of one block of a file.
+_PIECE = ["piece", "block", *_FILE]
+_PIECE_BITS = 15
+
 # Rows are sorted in ranges of 2 ** _RANGE_BITS row numbers, and each range is cut into parts of about this size.
 _RANGE_BITS = 12
 _PART_BYTES = 2**20
@@ -39,27 +45,23 @@ def read_downloads(spark: SparkSession, folder: str, sheets: Collection[str] = S
     if not spark.read.text(folder).inputFiles():
         return spark.createDataFrame([], LAYOUTS["feed_rows"])
     text = spark.read.schema("value string, run_at bigint, sheet string").options(**_READING).text(folder)
-    lines = materialize(
-        text.where(F.col("sheet").isin(*sheets)).selectExpr(
-            *_FILE,
-            "_metadata.file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS place",
-            "validate_utf8(value) AS line",
-        )
+    lines = text.where(F.col("sheet").isin(*sheets)).selectExpr(
+        *_FILE,
+        "_metadata.file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "validate_utf8(value) AS line",
     )
+    lines = materialize(_counted_in_pieces(lines))
     _require_one_file_each(lines, sheets)
 
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    counted = ordered_groups(lines, _FILE, ["block", "place"]).running_sums(quotes=quotes)
-    numbered = materialize(counted.running_sums(row_no=1 - (F.col("quotes") - quotes) % 2).result())
-    _require_bounded_records(numbered)
-    joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, chr(10))")
-    records = numbered.groupBy(*ROW_KEY).agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-    split = records.withColumn("raw", F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_CELL)))
-    rows = split.select(F.timestamp_micros("run_at").alias("run_at"), "sheet", "row_no", _unquoted().alias("cells"))
-    width = "array_max(transform(cells, (cell, index) -> if(cell = '', 0, index + 1)))"
-    return rows.withColumn("cells", F.expr(f"slice(cells, 1, {width})"))
+    numbered = _numbered(lines)
+    _require_bounded_records(numbered.where(f"NOT is_record OR octet_length(line) >= {MAX_RECORD_BYTES}"))
+    joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, chr(10)) AS line")
+    of_several_lines = numbered.where("NOT is_record").groupBy(*ROW_KEY).agg(joined)
+    records = numbered.where("is_record").select(*ROW_KEY, "line").unionByName(of_several_lines)
+    rows = _with_cells(records.withColumn("record", F.regexp_replace("line", r"\r\z", "")))
+    return rows.select(F.timestamp_micros("run_at").alias("run_at"), "sheet", "row_no", "cells")
 
 
 def write_downloads(feed: DataFrame, folder: str) -> None:
@@ -84,6 +86,40 @@ def write_downloads(feed: DataFrame, folder: str) -> None:
     in_order.write.partitionBy(*_FILE).option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
 
 
+def _counted_in_pieces(lines: DataFrame) -> DataFrame:
+    """Add the ``parity`` of the quotes before each line in its piece, and how many lines so far had either one."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    placed = lines.withColumns({"piece": F.shiftright("place", _PIECE_BITS), "unpaired": quotes % 2})
+    so_far = Window.partitionBy(*_PIECE).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = placed.withColumn("parity", (F.sum("unpaired").over(so_far) - F.col("unpaired")) % 2)
+    return marked.withColumns({"evens": F.sum(1 - F.col("parity")).over(so_far), "odds": F.sum("parity").over(so_far)})
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add the ``row_no`` of each counted line's record, and ``is_record`` if the line is all of it."""
+    key, started = F.struct(*_PIECE).alias("key"), "if(opening = 0, evens, odds)"
+    earlier = Window.partitionBy(*_FILE).orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ("sum(unpaired) AS unpaired", "max(evens) AS evens", "max(odds) AS odds")
+    pieces = lines.groupBy(*_PIECE).agg(*map(F.expr, totals))
+    pieces = pieces.withColumn("opening", F.coalesce(F.sum("unpaired").over(earlier) % 2, F.lit(0)))
+    rows_before = F.coalesce(F.sum(F.expr(started)).over(earlier), F.lit(0))
+    pieces = materialize(pieces.select(key, "opening", rows_before.alias("rows_before")))
+    return lines.select("*", key).join(F.broadcast(pieces), "key").selectExpr(
+        "*", f"rows_before + {started} AS row_no", "parity = opening AND unpaired = 0 AS is_record"
+    )
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Add each ``record``'s cells, without trailing empty ones. One without quotes is simply cut at its commas."""
+    has_quotes = F.col("record").contains('"')
+    raw = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_CELL))
+    rows = records.withColumn("raw", F.when(has_quotes, raw)).withColumn("cells", F.when(has_quotes, _unquoted()))
+    width = "array_max(transform(cells, (cell, index) -> if(cell = '', 0, index + 1)))"
+    filled = "trim(TRAILING ',' FROM record)"
+    plain = F.expr(f"if({filled} = '', array(), split({filled}, ','))")
+    return rows.withColumn("cells", F.when(has_quotes, F.expr(f"slice(cells, 1, {width})")).otherwise(plain))
+
+
 def _require_one_file_each(lines: DataFrame, sheets: Collection[str]) -> None:
     per_run = lines.select(*_FILE, "file_name").distinct().groupBy("run_at")
     found = per_run.agg(F.sort_array(F.collect_list("sheet")).alias("files"))

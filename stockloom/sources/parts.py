@@ -61,11 +61,15 @@ class Parts:
         """Whether a folder that ``write`` returned is one of these parts."""
         return self.chosen is None or _number_of(folder) in self.chosen
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``part`` as a column, shuffled so that each part lies in one task."""
+        tasks = min(self.count, shuffle_partitions(rows.sparkSession))
+        return rows.withColumn(_PART, self.number()).repartitionById(tasks, _PART)
+
     def write(self, rows: DataFrame, target: str) -> list[str]:
         """Write these parts of ``rows`` under the new ``target``, each sorted by key, and return their folders."""
-        dealt = self.rows_of(rows).withColumn(_PART, self.number())
-        if not self.clustered:
-            dealt = dealt.repartitionById(min(self.count, shuffle_partitions(rows.sparkSession)), _PART)
+        rows = self.rows_of(rows)
+        dealt = rows.withColumn(_PART, self.number()) if self.clustered else self.dealt(rows)
         dealt.sortWithinPartitions(_PART, F.expr(self.key)).write.partitionBy(_PART).parquet(target)
         file_system, path = hadoop_path(rows.sparkSession, target)
         entries = (entry.getPath().getName() for entry in file_system.listStatus(path))

@@ -4,9 +4,13 @@ import re
 
 from pyspark.sql import functions as F
 
+from stockloom.operators import inventory
 from stockloom.operators.joins import lookup
 from stockloom.plans import catalog, chat, media, sales, signups
 from stockloom.runtime import session_settings
+from stockloom.schema import PRODUCTS
+from stockloom.sources.parts import Parts
+from stockloom.sources.tables import read_table, read_tables
 from tests.support import final_plan
 
 EAGER_SKEW_HANDLING = {
@@ -48,6 +52,22 @@ def test_documents_shuffle_the_wide_product_rows_once(spark, sample_data):
     assert above_product_scan.count("Exchange") == 1
 
 
+def test_the_timeline_is_joined_in_the_parts_in_which_it_is_stored(spark, sample_data):
+    products = read_table(spark, sample_data, "products")
+    outcome = "if(id % 2 = 0, 'inserted', 'updated') AS outcome"
+    changes = products.selectExpr("updated_at AS run_at", outcome, "sku", "id", "uuid", "name", "price", "stock_count")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(inventory.timeline(products, PRODUCTS, changes, Parts("sku", 4).dealt))
+    assert plan.count("Exchange") == 2 and "hashpartitioning" not in plan
+
+
+def test_the_ledger_shuffles_no_sheet_row_by_its_parent(spark, sample_data):
+    tables = read_tables(spark, sample_data, "feed_rows", "products", "product_variants")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        plan = final_plan(inventory.preview(*tables))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"sku"}
+
+
 def test_the_fold_reuses_the_shuffle_and_sort_of_the_windows_below_it(spark, sample_data):
     below_fold = final_plan(chat.draft_workflow(spark, sample_data)).partition("MapInArrow")[2]
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L, 8\)", below_fold)) == 1

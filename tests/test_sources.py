@@ -152,6 +152,22 @@ def test_downloads_keep_every_cell_when_many_tasks_read_one_file(spark, tmp_path
         assert tuples(read_downloads(spark, str(tmp_path / "out"), ["products"])) == rows
 
 
+def test_a_long_download_is_written_down_once(spark, tmp_path, small_tasks):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        feed = download(spark, tmp_path, b"".join(b"p%d,,x,,\r\n" % row for row in range(1, 201)))
+    assert tuples(feed, "row_no", "cells") == [(row, [f"p{row}", "", "x"]) for row in range(1, 201)]
+    assert sum("line" in call.args[0]._df.columns for call in write.call_args_list) == 1
+
+
+def test_records_may_span_the_pieces_in_which_lines_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockloom.sources.downloads._PIECE_BITS", 2)
+    cells = {row: [str(row), 'a"\n' * (row % 7), "\n" * (row % 3), "end"] if row % 5 else [] for row in range(1, 99)}
+    rows = [(NOW, "products", *row) for row in cells.items()]
+    write_downloads(table(spark, "feed_rows", rows), str(tmp_path / "out"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert tuples(read_downloads(spark, str(tmp_path / "out"), ["products"])) == rows
+
+
 def test_the_task_that_writes_a_download_only_joins_its_parts(spark, tmp_path):
     cells = {row: [str(row) * (10_000 if 0 < row < 200 else 1)] if row % 9 else None for row in range(-5, 18_001)}
     feed = table(spark, "feed_rows", [(NOW, "products", row, own) for row, own in cells.items()])
