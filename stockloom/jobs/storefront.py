@@ -48,8 +48,13 @@ def page_changes(warehouse: Warehouse, after_version: int = 0) -> DataFrame:
 def stored_pages(warehouse: Warehouse, uuids: DataFrame) -> DataFrame:
     """The pages of the public ids in the column ``uuid``. Only the parts that hold them are opened."""
     wanted = uuids.select("uuid").distinct()
-    parts = warehouse.parts_holding({PAGES: wanted})
-    return matching(warehouse.rows_in(PAGES, parts[PAGES]) if parts else warehouse.table(PAGES, _PAGE_LAYOUT), wanted)
+    return matching(_pages_around(warehouse, wanted), wanted)
+
+
+def _pages_around(warehouse: Warehouse, uuids: DataFrame) -> DataFrame:
+    """All pages in the parts that hold some public ids."""
+    parts = warehouse.parts_holding({PAGES: uuids})
+    return warehouse.rows_in(PAGES, parts[PAGES]) if parts else warehouse.table(PAGES, _PAGE_LAYOUT)
 
 
 def _render_all(warehouse: Warehouse, catalog: Catalog) -> None:
@@ -67,7 +72,7 @@ def _render_stale(warehouse: Warehouse, catalog: Catalog, earlier: Warehouse) ->
         return
     before, after = zip(*(warehouse.rewritten_since(name, earlier) for name in CATALOG_TABLES))
     stale = materialize(stale_uuids(Catalog(*before), Catalog(*after), catalog))
-    changes = materialize(compared_pages(stored_pages(warehouse, stale), rendered_pages(catalog, stale)))
+    changes = materialize(compared_pages(_pages_around(warehouse, stale), rendered_pages(catalog, stale), stale))
     parts, revision = warehouse.parts_to_change(PAGES, "uuid", changes), warehouse.version + 1
     kept = without(warehouse.rows_in(PAGES, parts), changes.select("uuid"))
     warehouse.publish(

@@ -221,11 +221,15 @@ def nested(children: DataFrame, parent: str, order: str, fields: str) -> DataFra
 
 def product_documents(catalog: Catalog, uuids: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """One nested row per sellable product with well-formed specs, optionally only for some uuids."""
-    catalog = catalog.with_uuids(uuids)
-    shown = with_parsed_specs(sellable(catalog.products)).where("well_formed")
+    products = catalog.products if uuids is None else find_by_key(catalog.products, "uuid", uuids)
+    shown = with_parsed_specs(sellable(products)).where("well_formed")
     # Lists are built for these products only, so a huge gallery of any other product costs no memory.
-    links = matching(catalog.links.where(F.col("entity_type") == PRODUCT), shown.selectExpr("id AS entity_id"))
-    children = replace(catalog, variants=matching(catalog.variants, shown.selectExpr("id AS product_id")))
+    if uuids is None:
+        links = matching(catalog.links.where(F.col("entity_type") == PRODUCT), shown.selectExpr("id AS entity_id"))
+        children = replace(catalog, variants=matching(catalog.variants, shown.selectExpr("id AS product_id")))
+    else:
+        children = catalog.narrowed_to(shown)
+        shown, links = children.products, children.links.where(F.col("entity_type") == PRODUCT)
     gallery = nested(linked_images(links, catalog.images), "entity_id", _LINK_ORDER, "url, is_primary")
     variant_fields = "name, sku, stock_count, image_url, price, uuid"
     variants = nested(variants_with_image(children), "product_id", "name, id", variant_fields)

@@ -61,7 +61,8 @@ def fitted(rows: DataFrame) -> DataFrame:
 def named_parents(feed: DataFrame) -> DataFrame:
     """The SKUs that each run's variant sheet names as a parent, and in how many rows."""
     parents = variant_rows(feed).selectExpr("run_at", "parent_sku AS sku")
-    return parents.groupBy("run_at", "sku").agg(F.count("*").alias("variant_rows")).where("sku != ''")
+    counted = parents.groupBy("sku", "run_at").agg(F.count("*").alias("variant_rows"))
+    return counted.where("sku != ''").select("run_at", "sku", "variant_rows")
 
 
 def resolve_parents(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def resolve_parents(rows: DataFrame, products: DataFrame) -> DataFrame:
 def last_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """Per run and non-blank SKU, the last row's number and columns, the first row's number and the copies."""
     last = F.expr(f"max_by(struct(row_no, {', '.join(columns)}), row_no) AS last")
-    per_sku = rows.where("sku != ''").groupBy("run_at", "sku")
+    # This aggregation sorts, so the column that tells most rows apart comes first.
+    per_sku = rows.where("sku != ''").groupBy("sku", "run_at")
     counted = per_sku.agg(last, F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
     return counted.selectExpr("run_at", "sku", "last.*", "first_row_no", "copies")
 

@@ -44,20 +44,25 @@ def stale_uuids(before: Catalog, after: Catalog, current: Catalog) -> DataFrame:
     return products.union(reached.select("uuid")).distinct()
 
 
-def compared_pages(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The pages that were ``added``, ``changed`` or ``removed``, as ``action``, with their new ``document`` if any."""
-    earlier = old.selectExpr("uuid", "sku AS old_sku", "sha2(document, 256) AS old_digest")
-    differing = new.join(earlier, "uuid", "full").where("NOT old_digest <=> sha2(document, 256)")
+def compared_pages(old: DataFrame, new: DataFrame, uuids: DataFrame | None = None) -> DataFrame:
+    """The pages that were ``added``, ``changed`` or ``removed``, as ``action``, with their new ``document`` if any.
+
+    With ``uuids``, only those ``old`` pages count. They are picked as digests, so no old document is shuffled.
+    """
+    digest = "unhex(sha2(document, 256))"
+    earlier = old.selectExpr("uuid", "sku AS old_sku", f"{digest} AS old_digest")
+    # The optimizer would move a semi join below the digest.
+    earlier = earlier if uuids is None else earlier.join(uuids.select("uuid").distinct(), "uuid")
+    differing = new.join(earlier.hint("shuffle_hash"), "uuid", "full").where(f"NOT old_digest <=> {digest}")
     action = "CASE WHEN old_digest IS NULL THEN 'added' WHEN document IS NULL THEN 'removed' ELSE 'changed' END"
     return differing.selectExpr("uuid", "coalesce(sku, old_sku) AS sku", f"{action} AS action", "document")
 
 
 def _differing(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
-    """The distinct ``keys`` of the rows that only one version has. Long texts are shuffled as digests."""
-    shown = F.struct(*after.drop(*_UNSHOWN).columns)
-    signed = union_all(
-        side.select(*keys, F.unhex(F.sha2(F.to_json(shown), 256)).alias("digest"), F.lit(sign).alias("sign"))
-        for side, sign in ((before, -1), (after, 1))
-    )
-    balances = signed.groupBy(*keys, "digest").agg(F.sum("sign").alias("balance"))
+    """The distinct ``keys`` of the rows that only one version has. Rows are shuffled as two 64-bit hashes."""
+    # The hash skips nulls, so a value that moved to the next column would go unnoticed without the flags.
+    shown = ", ".join(f"isnull(`{column}`), `{column}`" for column in after.drop(*_UNSHOWN).columns)
+    hashes = (f"xxhash64(1, {shown}) AS high", f"xxhash64(2, {shown}) AS low")
+    signed = union_all(side.selectExpr(*keys, *hashes, f"{sign} AS sign") for side, sign in ((before, -1), (after, 1)))
+    balances = signed.groupBy(*keys, "high", "low").agg(F.sum("sign").alias("balance"))
     return balances.where("balance != 0").select(*keys).distinct()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stockloom.jobs.inventory import deal_catalog, sync_inventory
 from stockloom.jobs.storefront import PAGES, page_changes, refresh_pages, stored_pages
 from stockloom.operators.catalog import CATALOG_TABLES, Catalog
-from stockloom.operators.pages import rendered_pages, stale_uuids
+from stockloom.operators.pages import compared_pages, rendered_pages, stale_uuids
+from stockloom.runtime import materialize
 from stockloom.sources.parts import Parts
 from stockloom.sources.warehouse import Warehouse
-from tests.support import NOW, at, frame, table, tuples, write_tables
+from tests.support import NOW, at, final_plan, frame, table, tuples, write_tables
 from tests.test_catalog_parts import bytes_under, product_row, stocked
 
 # Product n has variant 9 - n, so that ids overlap. Picture 1 is shared, and picture 4 does not exist.
@@ -66,6 +67,29 @@ def test_an_edit_makes_just_the_pages_that_show_it_stale(spark, edit):
     assert tuples(stale_uuids(catalog_of(spark, SHOP), after, after)) == [(f"u{number}",) for number in stale]
 
 
+def test_a_text_that_moves_to_the_next_column_makes_its_page_stale(spark):
+    shops = (edited(SHOP, "products", 1, {column: "mat"}) for column in ("short_desc", "slug"))
+    before, after = (catalog_of(spark, shop) for shop in shops)
+    assert tuples(stale_uuids(before, after, after)) == [("u1",)]
+
+
+def test_stale_pages_are_rendered_without_parsing_or_picking_their_rows_again(spark):
+    catalog = catalog_of(spark, SHOP)
+    pages = rendered_pages(catalog, frame(spark, "uuid string", [("u1",), ("u8",), ("u9",)]))
+    plan = final_plan(pages)
+    assert "from_json" not in plan and "LeftSemi" not in plan
+    assert tuples(pages) == [page for page in tuples(rendered_pages(catalog)) if page[0] in ("u1", "u8")]
+
+
+def test_old_pages_are_picked_as_digests(spark):
+    layout = "uuid string, sku string, document string"
+    old = materialize(frame(spark, layout, [(uuid, "p", "old") for uuid in "abcd"]))
+    new = frame(spark, layout, [("a", "p", "old"), ("b", "p", "new"), ("e", "p", "new")])
+    changes = compared_pages(old, new, frame(spark, "uuid string", [(uuid,) for uuid in "abce"]))
+    assert tuples(changes, "uuid", "action") == [("b", "changed"), ("c", "removed"), ("e", "added")]
+    assert "sha2" in final_plan(changes).partition("Inner")[2]
+
+
 def test_one_refresh_catches_up_with_many_jobs_and_survives_a_crash(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Parts, "fitting", lambda key, rows: Parts(key, 8))
     warehouse, shop = Warehouse(spark, tmp_path / "shop", write_tables(tmp_path / "seed", **SHOP)), SHOP
